@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from meterhouse.functions.expressions import money, named
+from meterhouse.operators import skew
 from meterhouse.operators.detail import latest_snapshot
-from meterhouse.operators.skew import ROWS_PER_TASK, heavy_keys, salted_join
 from meterhouse.scratch import stage
 
 _OWN_SHARE = {"users": "1L", "payers": "if(own_revenue > 0, 1L, 0L)", "revenue": "CAST(own_revenue AS decimal(38,6))"}
@@ -126,6 +126,6 @@ def _totals_in_loops(looped: DataFrame, users: DataFrame, size: int) -> DataFram
 
 def _look_up(users: DataFrame, ancestors: DataFrame, how: str, size: int | None = None) -> DataFrame:
     """Join users to their ``ancestor``'s row. One inviter may stand above most users, so this salts."""
-    fits_one_task = size is not None and size <= ROWS_PER_TASK
-    heavy = {} if fits_one_task else heavy_keys(users, "ancestor")
-    return salted_join(users, ancestors, ["ancestor"], how, heavy=heavy, spread_by="user_id")
+    fits_one_task = size is not None and size <= skew.ROWS_PER_TASK
+    heavy = {} if fits_one_task else skew.heavy_keys(users, "ancestor")
+    return skew.salted_join(users, ancestors, ["ancestor"], how, heavy=heavy, spread_by="user_id")

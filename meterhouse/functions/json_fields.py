@@ -21,12 +21,22 @@ _SURROGATE_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
 def parse_object(text: ColumnOrName, fields: str) -> Column:
     """The declared ``fields`` of ``text``, or null unless it is one complete JSON object.
 
-    Spark's parser stops at the end of the first value and ignores what follows. Nesting the text
-    before a closing field makes the parser account for all of it.
+    Spark's parser is lenient in two ways. It ignores whatever follows the first value, so the text
+    is nested before a closing field that must be reached. And it carries on after a field that it
+    cannot read, even for a syntax error, so the rare text with such a field is checked again.
+
+    Give the result a column of its own before taking it apart: Spark parses the text again for
+    every mention of the expression.
     """
     nested = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(nested, f"value struct<{fields}>, complete boolean", STANDARD_JSON)
-    return F.when(parsed["complete"], parsed["value"])
+    options = {**STANDARD_JSON, "columnNameOfCorruptRecord": "flawed"}
+    parsed = F.from_json(nested, f"value struct<{fields}>, complete boolean, flawed string", options)
+
+    def is_whole(outer: Column) -> Column:
+        is_valid = F.json_array_length(F.concat(F.lit("["), outer["flawed"], F.lit("]"))) == 1
+        return outer["complete"] & (outer["flawed"].isNull() | is_valid)
+
+    return F.get(F.filter(F.array(parsed), is_whole), 0)["value"]
 
 
 def strictly(variant: str, kind: str) -> str:
@@ -40,13 +50,17 @@ def truthy(variant: str) -> str:
     return f"schema_of_variant({variant}) <> 'STRING' AND (try_cast({variant} AS boolean) IS TRUE)"
 
 
-def billing_fields(other: ColumnOrName) -> dict[str, Column]:
-    """The billing and prompt-cache fields of a log's ``other`` text. A bad field nulls only itself."""
-    parsed = parse_object(other, BILLING_SCHEMA)
-    source = parsed["billing_source"]
+def parse_billing(other: ColumnOrName) -> Column:
+    """A log's ``other`` text, parsed for :func:`billing_fields`."""
+    return parse_object(other, BILLING_SCHEMA)
+
+
+def billing_fields(parsed: str) -> dict[str, str]:
+    """SQL for the billing and prompt-cache fields in the column ``parsed``. A bad field nulls only itself."""
+    numbers = ("cache_tokens", "cache_ratio", "model_ratio", "group_ratio")
     return {
-        "billing_source": F.when(F.schema_of_variant(source) == "STRING", source.cast("string")),
-        **{name: parsed[name] for name in ("cache_tokens", "cache_ratio", "model_ratio", "group_ratio")},
+        "billing_source": strictly(f"{parsed}.billing_source", "string"),
+        **{name: f"{parsed}.{name}" for name in numbers},
     }
 
 

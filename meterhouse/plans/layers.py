@@ -14,6 +14,7 @@ from meterhouse.functions.expressions import named
 from meterhouse.functions.times import today_in
 from meterhouse.operators import detail, metrics, usage, users
 from meterhouse.operators.gaps import days_out_of_step
+from meterhouse.operators.keyed import without_copies
 from meterhouse.operators.totals import daily_totals
 from meterhouse.scratch import staged
 from meterhouse.session import in_parallel
@@ -32,7 +33,7 @@ DATED_ANALYSES = (tables.ADS_ACTIVATION_ANALYSIS, tables.ADS_REPURCHASE_ANALYSIS
 
 def convert_logs(warehouse: Warehouse, raw_logs: DataFrame) -> None:
     """Append the logs that the detail table lacks, whatever their id, and set unusable ones aside."""
-    cleaned = detail.clean_logs(raw_logs, warehouse.zone).dropDuplicates(["log_id"])
+    cleaned = without_copies(detail.clean_logs(raw_logs, warehouse.zone), ["log_id"])
     in_parallel(
         warehouse.spark,
         lambda: warehouse.insert_missing(tables.DWD_LOGS, cleaned),

@@ -13,6 +13,7 @@ from meterhouse.days import Days
 from meterhouse.functions.times import day_bounds
 from meterhouse.operators import gaps
 from meterhouse.operators.detail import clean_logs
+from meterhouse.operators.keyed import without_copies
 from meterhouse.plans import layers
 from meterhouse.plans.export import export_dashboard
 from meterhouse.scratch import stage
@@ -54,7 +55,7 @@ def backfill_day(
     """Rebuild one day's detail rows, aggregates and funnel row from the raw logs. Other days stay."""
     logs = clean_logs(raw_logs.where(F.col("created_at").between(*day_bounds(day, warehouse.zone))), warehouse.zone)
     that_day = Days(day, day)
-    warehouse.replace(tables.DWD_LOGS, logs.dropDuplicates(["log_id"]), that_day)
+    warehouse.replace(tables.DWD_LOGS, without_copies(logs, ["log_id"]), that_day)
     layers.build_aggregates(warehouse, Days.of({day} | layers.unaggregated_days(warehouse)), as_of)
     layers.build_metrics(warehouse, that_day, only=(tables.ADS_FUNNEL_DAILY,))
     export_dashboard(warehouse, document)

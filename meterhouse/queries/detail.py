@@ -8,7 +8,7 @@ from meterhouse import tables
 from meterhouse.analysis.traffic import model_name_merges
 from meterhouse.functions import masking
 from meterhouse.functions.expressions import named
-from meterhouse.functions.json_fields import billing_fields
+from meterhouse.functions.json_fields import billing_fields, parse_billing
 from meterhouse.functions.text import topup_amount
 from meterhouse.functions.times import time_dimensions
 from meterhouse.operators.detail import clean_logs, use_dates
@@ -76,7 +76,8 @@ def topup_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billing_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billing and cache fields in the JSON text of each raw log."""
-    return landed(spark, data_dir).select(*named(log_id="id", **billing_fields("other"))).distinct()
+    parsed = landed(spark, data_dir).withColumn("billing", parse_billing("other"))
+    return parsed.select(*named(log_id="id", **billing_fields("billing"))).distinct()
 
 
 def hashed_identities(spark: SparkSession, data_dir: str) -> DataFrame:

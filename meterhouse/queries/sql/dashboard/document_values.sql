@@ -10,7 +10,7 @@ WITH entries(section, entry, object) AS (
     UNION ALL SELECT 'retention_trends', rank() OVER (ORDER BY stat_date), to_json(t) FROM retention_trends t
     UNION ALL SELECT 'user_segments', rank() OVER (ORDER BY user_segment), to_json(t) FROM user_segments t
     UNION ALL SELECT 'model_usage', "position", to_json(t) FROM model_usage t
-    UNION ALL SELECT 'activation_analysis', "position", to_json(t) FROM latest_activation t
+    UNION ALL SELECT 'activation_analysis', rank() OVER (ORDER BY "position"), to_json(t) FROM latest_activation t
     UNION ALL SELECT 'channel_attribution', "position", to_json(t) FROM top_channels t
     UNION ALL SELECT 'channel_details', "position", to_json(t) FROM channel_details t
     UNION ALL SELECT 'funnel', '', to_json(t) FROM latest_funnel t

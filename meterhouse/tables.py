@@ -7,17 +7,26 @@ The layers are: ``ods`` raw records as the gateway gave them, ``dwd`` cleaned an
 from __future__ import annotations
 
 from dataclasses import dataclass
+from enum import Enum, auto
+
+
+class Split(Enum):
+    """What one partition of a table holds: a day or a month of its date column, or all its rows."""
+
+    DAY = auto()
+    MONTH = auto()
+    NONE = auto()
 
 
 @dataclass(frozen=True)
 class Table:
-    """A declared table. ``by_day`` tables have one partition for each value of ``date_column``."""
+    """A declared table. In ``schema``, a space follows only the commas between columns."""
 
     name: str
     schema: str
     key: tuple[str, ...]
     date_column: str | None = None
-    by_day: bool = False
+    split: Split = Split.NONE
 
     @property
     def types(self) -> dict[str, str]:
@@ -50,7 +59,7 @@ ODS_LOGS = Table(
     f"ip string, request_id string, other string, {_LANDED}",
     key=("id",),
     date_column="sync_date",
-    by_day=True,
+    split=Split.DAY,
 )
 ODS_USERS = Table(
     "ods_users",
@@ -59,7 +68,7 @@ ODS_USERS = Table(
     f"aff_count int, inviter_id bigint, {_LANDED}",
     key=("id", "sync_date"),
     date_column="sync_date",
-    by_day=True,
+    split=Split.DAY,
 )
 ODS_CHANNELS = Table(
     "ods_channels",
@@ -67,7 +76,7 @@ ODS_CHANNELS = Table(
     f"balance bigint, balance_updated_time bigint, models string, {_LANDED}",
     key=("id", "sync_date"),
     date_column="sync_date",
-    by_day=True,
+    split=Split.DAY,
 )
 ODS_LOOKUPS = Table(
     "ods_lookups",
@@ -88,7 +97,7 @@ DWD_LOGS = Table(
     "log_hour int, log_weekday int, log_week int, log_month int, log_year int",
     key=("log_id",),
     date_column="log_date",
-    by_day=True,
+    split=Split.DAY,
 )
 DWD_REJECTED_LOGS = Table(
     "dwd_rejected_logs",
@@ -105,7 +114,7 @@ DWD_USERS = Table(
     date_column="first_use_date",
 )
 
-# Aggregate layer.
+# Aggregate layer. Models and channels are few, so a day of them is too small for a file of its own.
 DWS_USER_DAILY = Table(
     "dws_user_daily",
     "stat_date date, user_id bigint, call_count bigint, total_quota bigint, "
@@ -113,7 +122,7 @@ DWS_USER_DAILY = Table(
     "total_use_time bigint, model_count bigint, channel_count bigint",
     key=("stat_date", "user_id"),
     date_column="stat_date",
-    by_day=True,
+    split=Split.DAY,
 )
 DWS_MODEL_DAILY = Table(
     "dws_model_daily",
@@ -121,7 +130,7 @@ DWS_MODEL_DAILY = Table(
     "total_tokens bigint, avg_tokens_per_call double, avg_use_time double",
     key=("stat_date", "model_name"),
     date_column="stat_date",
-    by_day=True,
+    split=Split.MONTH,
 )
 DWS_CHANNEL_DAILY = Table(
     "dws_channel_daily",
@@ -129,7 +138,7 @@ DWS_CHANNEL_DAILY = Table(
     "total_quota bigint, avg_response_time double",
     key=("stat_date", "channel_id"),
     date_column="stat_date",
-    by_day=True,
+    split=Split.MONTH,
 )
 DWS_USER_LIFECYCLE = Table(
     "dws_user_lifecycle",
@@ -157,7 +166,7 @@ DWS_USER_ACTIVITY = Table(
     "first_call struct<log_datetime:timestamp_ntz,log_id:bigint,model_name:string,channel_id:bigint>",
     key=("stat_date", "user_id"),
     date_column="stat_date",
-    by_day=True,
+    split=Split.DAY,
 )
 DWS_DAILY_TOTALS = Table(
     "dws_daily_totals",

@@ -2,13 +2,14 @@
 
 Rewrites use Spark's dynamic partition overwrite, which swaps partitions in only once the whole
 job has succeeded. A job may therefore read the table it rewrites, and a failed job leaves the
-old rows in place. Tables that are not split by day get the same guarantee from having the single
+old rows in place. Tables that are not split get the same guarantee from having the single
 partition ``part=all``. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from calendar import monthrange
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from meterhouse.days import ALL_DAYS, Days, days_in
 from meterhouse.files import Files
 from meterhouse.operators.keyed import last_per_key, within_id_span
-from meterhouse.tables import Table
+from meterhouse.tables import Split, Table
 from meterhouse.vocabulary import BUSINESS_ZONE
 
 
@@ -47,13 +48,7 @@ class Warehouse:
 
     def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
         """The stored rows under the declared schema. Only the partitions of ``days`` are listed."""
-        folders = self._partitions(table, days)
-        if not folders:
-            return self._no_rows(table)
-        reader = self.spark.read.schema(table.schema)
-        if table.by_day:
-            return reader.option("basePath", self.path(table)).parquet(*folders).selectExpr(*table.columns)
-        return reader.parquet(*folders).where(days.cover(table.date_column))
+        return self._scan(table, self._partitions(table, days)).where(days.cover(table.date_column))
 
     def missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key, which must begin with an id, is not stored."""
@@ -63,7 +58,7 @@ class Warehouse:
         return rows.join(stored.select(*table.key), list(table.key), "left_anti")
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, "append")
+        self._write(table, _conform(table, rows), "append")
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
         """Store those of ``rows``, one per key, that the table lacks. Stored rows never change."""
@@ -71,20 +66,21 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, days: Days = ALL_DAYS) -> None:
         """Make ``rows`` the table's whole content on ``days``. Other days stay as they are."""
-        rows = rows.where(days.cover(table.date_column))
-        if not table.by_day and days != ALL_DAYS:
-            kept = self.read(table).where(~days.cover(table.date_column).eqNullSafe(True))
-            rows = kept.union(_conform(table, rows))
+        covered = days.cover(table.date_column)
+        rows = _conform(table, rows).where(covered)
+        folders = self._partitions(table, days)
+        if folders and table.split != Split.DAY and days != ALL_DAYS:
+            rows = rows.union(self._scan(table, folders).where(~covered.eqNullSafe(True)))
         # Spark passes over a partition that gets no new rows; an old file that survives reveals it.
-        old_files = {folder: next(self.files.names(folder), None) for folder in self._partitions(table, days)}
+        old_files = {folder: next(self.files.names(folder), None) for folder in folders}
         self._write(table, rows, "overwrite")
         for folder, name in old_files.items():
             if name and self.files.exists(f"{folder}/{name}"):
-                self._no_rows(table).drop(_partition_column(table)).write.parquet(folder, "overwrite")
+                self._scan(table, []).drop(_partition_column(table)).write.parquet(folder, "overwrite")
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Store ``rows``, one per key, each replacing whole any stored row with its key."""
-        if table.by_day:
+        if table.split == Split.DAY:
             days = Days.of(self._days_holding(table, rows))
             kept = self.read(table, days).join(rows.select(*table.key), list(table.key), "left_anti")
             self.replace(table, kept.unionByName(_conform(table, rows)), days)
@@ -105,30 +101,40 @@ class Warehouse:
         return days_in(dates, table.date_column)
 
     def _partitions(self, table: Table, days: Days) -> list[str]:
+        """The stored partition folders that can hold rows of ``days``."""
         prefix = f"{_partition_column(table)}="
-        names = [name for name in self.files.names(self.path(table)) if name.startswith(prefix)]
-        if table.by_day:
-            names = [name for name in names if date.fromisoformat(name.removeprefix(prefix)) in days]
-        return [f"{self.path(table)}/{name}" for name in names]
+        names = (name for name in self.files.names(self.path(table)) if name.startswith(prefix))
+        return [f"{self.path(table)}/{name}" for name in names if _overlaps(table, name.removeprefix(prefix), days)]
 
-    def _no_rows(self, table: Table) -> DataFrame:
-        columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items()]
-        return self.spark.range(1).selectExpr(*columns).limit(0)
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items())
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
+        reader = self.spark.read.schema(table.schema).option("basePath", self.path(table))
+        return reader.parquet(*folders).selectExpr(*table.columns)
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
-        rows = _conform(table, rows)
-        if table.by_day:
-            # Rebalancing merges small days and splits large ones; key order makes id probes prunable.
-            order = dict.fromkeys((table.date_column, *table.key))
-            rows = rows.hint("rebalance", table.date_column).sortWithinPartitions(*order)
+        partition = _partition_column(table)
+        if table.split == Split.NONE:
+            rows = rows.hint("rebalance").withColumn(partition, F.lit("all"))
         else:
-            rows = rows.hint("rebalance").withColumn("part", F.lit("all"))
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table), mode, partitionBy=_partition_column(table))
+            if table.split == Split.MONTH:
+                rows = rows.withColumn(partition, F.trunc(table.date_column, "month"))
+            # Rebalancing merges small partitions and splits large ones; key order makes probes prunable.
+            rows = rows.hint("rebalance", partition).sortWithinPartitions(*dict.fromkeys((partition, *table.key)))
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), mode, partition)
 
 
 def _partition_column(table: Table) -> str:
-    return table.date_column if table.by_day else "part"
+    return {Split.DAY: table.date_column, Split.MONTH: "month", Split.NONE: "part"}[table.split]
+
+
+def _overlaps(table: Table, partition_value: str, days: Days) -> bool:
+    if table.split == Split.NONE:
+        return True
+    first = date.fromisoformat(partition_value)
+    length = monthrange(first.year, first.month)[1] if table.split == Split.MONTH else 1
+    return any(first + timedelta(days=offset) in days for offset in range(length))
 
 
 def _conform(table: Table, rows: DataFrame) -> DataFrame:
