@@ -20,7 +20,8 @@ def attribute_history(snapshots: DataFrame) -> DataFrame:
         snapshots.selectExpr("id AS user_id", "sync_date", *attributes)
         .distinct()
         .selectExpr("*", f"NOT ({state} <=> lag({state}) {_BY_SNAPSHOT}) AS changed")
-        .selectExpr("*", f"int(count_if(changed) {_BY_SNAPSHOT}) AS version", f"lead(sync_date) {_BY_SNAPSHOT} AS next_date")
+        .selectExpr("*", f"int(count_if(changed) {_BY_SNAPSHOT}) AS version")
+        .selectExpr("*", f"lead(sync_date) {_BY_SNAPSHOT} AS next_date")
     )
     periods = versions.groupBy("user_id", "version", *attributes).agg(
         *named(valid_from="min(sync_date)", valid_to="max_by(next_date, sync_date)", last_seen="max(sync_date)")
@@ -41,7 +42,7 @@ def quota_reconciliation(snapshots: DataFrame, raw_logs: DataFrame) -> DataFrame
     logged = (
         _calls_between_readings(raw_logs, readings)
         .unionByName(readings, allowMissingColumns=True)
-        .select("*", *named(calls_so_far=f"coalesce(sum(calls) {so_far}, 0)", quota_so_far=f"coalesce(sum(quota) {so_far}, 0)"))
+        .selectExpr("*", *(f"coalesce(sum({name}) {so_far}, 0) AS {name}_so_far" for name in ("calls", "quota")))
         .where("sync_date IS NOT NULL")
     )
 

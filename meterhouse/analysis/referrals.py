@@ -3,20 +3,21 @@
 Chains may be of any length and may loop. Both analyses use pointer doubling: every pass replaces
 a user's known ancestor by that ancestor's, so a chain of depth d takes about log2(d) passes, and
 no pass has more rows than there are users. Each pass is staged, and a user whose chain has ended
-drops out of the later ones.
+stops climbing.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from meterhouse.functions.expressions import money, named
 from meterhouse.operators import skew
 from meterhouse.operators.detail import latest_snapshot
 from meterhouse.scratch import stage
 
+# What one user adds to the totals of those above them, and how such shares add up.
 _OWN_SHARE = {"users": "1L", "payers": "if(own_revenue > 0, 1L, 0L)", "revenue": "CAST(own_revenue AS decimal(38,6))"}
 _SUMS = {name: f"sum({name})" for name in _OWN_SHARE}
 
@@ -24,28 +25,33 @@ _SUMS = {name: f"sum({name})" for name in _OWN_SHARE}
 def invitations(snapshots: DataFrame) -> DataFrame:
     """Each current ``user_id`` with their ``inviter_id``, null unless that is another current user."""
     users = latest_snapshot(snapshots.select("id", "inviter_id", "sync_date"))
-    named_inviter = "inviter_id <> 0 AND inviter_id <> id"
-    claims = users.where(named_inviter).selectExpr("id AS user_id", "inviter_id AS ancestor")
+    names_inviter = "(inviter_id <> 0 AND inviter_id <> id)"
+    claims = users.where(names_inviter).selectExpr("id AS user_id", "inviter_id AS ancestor")
     checked = _look_up(claims, users.selectExpr("id AS ancestor", "id AS inviter_id"), "left")
-    uninvited = users.where(f"({named_inviter}) IS NOT TRUE").selectExpr("id AS user_id", "bigint(NULL) AS inviter_id")
+    uninvited = users.where(f"{names_inviter} IS NOT TRUE").selectExpr("id", "NULL")
     return stage(checked.select("user_id", "inviter_id").union(uninvited))
 
 
 def roots(invited: DataFrame) -> DataFrame:
     """The user at the top of each user's chain and the links up to them, unless the chain loops."""
     start = invited.select(
-        "user_id",
         *named(
-            ancestor="coalesce(inviter_id, user_id)", depth="if(inviter_id IS NULL, 0L, 1L)", rooted="inviter_id IS NULL"
-        ),
+            user_id="user_id",
+            ancestor="coalesce(inviter_id, user_id)",
+            depth="if(inviter_id IS NULL, 0L, 1L)",
+            rooted="inviter_id IS NULL",
+        )
     )
     finished, climbing = start.where("rooted"), start.where("NOT rooted")
     remaining, before = climbing.count(), None
     # Any chain that ends has a member that finishes in the next pass; without one, only loops remain.
     while remaining not in (0, before):
         above = finished.union(climbing).toDF("ancestor", "next_ancestor", "next_depth", "next_rooted")
-        doubled = _look_up(climbing, above, "inner", remaining)
-        doubled = stage(doubled.selectExpr("user_id", "next_ancestor", "depth + next_depth", "next_rooted").toDF(*start.columns))
+        doubled = stage(
+            _look_up(climbing, above, "inner", remaining).select(
+                "user_id", *named(ancestor="next_ancestor", depth="depth + next_depth", rooted="next_rooted")
+            )
+        )
         finished, climbing = finished.union(doubled.where("rooted")), doubled.where("NOT rooted")
         remaining, before = climbing.count(), remaining
     return finished.union(climbing).select(
@@ -59,19 +65,21 @@ def downlines(invited: DataFrame, revenue: DataFrame) -> DataFrame:
 
     ``revenue`` has one row per paying user. No list of (inviter, descendant) pairs is ever formed.
     """
-    users = stage(invited.join(revenue, "user_id", "left").select(*invited.columns, *named(own_revenue=money("revenue"))))
-    direct = users.where("inviter_id IS NOT NULL").groupBy(*named(user_id="inviter_id")).agg(*named(invitees="count(*)"))
+    with_revenue = invited.join(revenue, "user_id", "left")
+    users = stage(with_revenue.select(*invited.columns, *named(own_revenue=money("revenue"))))
+    inviters = users.where("inviter_id IS NOT NULL").groupBy(*named(user_id="inviter_id"))
     return (
-        direct.join(_subtree_totals(users), "user_id")
+        inviters.agg(*named(direct_invitees="count(*)"))
+        .join(_subtree_totals(users), "user_id")
         .join(users, "user_id")
         .select(
+            "user_id",
+            "direct_invitees",
             *named(
-                user_id="user_id",
-                direct_invitees="invitees",
                 downline_users="users - 1",
                 downline_payers=f"payers - {_OWN_SHARE['payers']}",
                 downline_revenue=money("revenue - own_revenue"),
-            )
+            ),
         )
     )
 
@@ -80,7 +88,8 @@ def _subtree_totals(users: DataFrame) -> DataFrame:
     """Totals over each user and all whose chain reaches them.
 
     After k passes a user holds the totals of the 2^k levels from themself down, and hands them to
-    the ancestor 2^k levels up, which doubles that ancestor's reach.
+    the ancestor 2^k levels up, which doubles that ancestor's reach. ``least_id`` is the least id
+    passed on the way up, which ends up naming a loop.
     """
     start = users.select("user_id", *named(ancestor="inviter_id", least_id="user_id", **_OWN_SHARE))
     passes, state, before = [start], _progress(start), None
@@ -90,8 +99,8 @@ def _subtree_totals(users: DataFrame) -> DataFrame:
         kept = _look_up(climbing, above, "left", state.climbers).selectExpr(
             "user_id", "next_ancestor AS ancestor", "least(least_id, next_least_id) AS least_id", *_SUMS
         )
-        handed_up = climbing.selectExpr("ancestor", "NULL", "NULL", *_SUMS)
-        merged = kept.union(handed_up).groupBy("user_id")
+        handed_up = climbing.selectExpr("ancestor AS user_id", *_SUMS)
+        merged = kept.unionByName(handed_up, allowMissingColumns=True).groupBy("user_id")
         passes.append(stage(merged.agg(*named(ancestor="max(ancestor)", least_id="min(least_id)", **_SUMS))))
         state, before = _progress(passes[-1]), state
 
@@ -101,7 +110,7 @@ def _subtree_totals(users: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, shares).groupBy("user_id").agg(*named(**_SUMS))
 
 
-def _progress(rows: DataFrame):
+def _progress(rows: DataFrame) -> Row:
     """Figures that stop changing once every ancestor lies on a loop and knows that loop's least id."""
     climbing = rows.where("ancestor IS NOT NULL")
     return climbing.agg(

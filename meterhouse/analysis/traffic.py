@@ -67,7 +67,7 @@ def channel_reliability(logs: DataFrame, channel_snapshots: DataFrame) -> DataFr
 
 def model_name_merges(raw_logs: DataFrame) -> DataFrame:
     """Each raw model name's calls, beside those of all names that clean to the same model."""
-    calls = raw_logs.where(f"{CONVERTIBLE} AND type = {CALL}").selectExpr("id", "coalesce(model_name, '') AS model_name")
+    calls = raw_logs.where(f"{CONVERTIBLE} AND type = {CALL}").fillna({"model_name": ""})
     names = count_ids(calls, ["model_name"]).select(
         "model_name", *named(clean_name=clean_model_name("model_name"), call_count="id_count")
     )

@@ -114,7 +114,8 @@ def _book_loads(args: Namespace) -> None:
 
 def _status(args: Namespace) -> None:
     """show the extent of the raw layer and the size of every table"""
-    _show(quality.sync_overview(*map(args.warehouse.read, tables.RAW_LAYER)), reports.all_layers(args.warehouse))
+    overview = quality.sync_overview(*map(args.warehouse.read, tables.RAW_LAYER), args.zone)
+    _show(overview, reports.all_layers(args.warehouse))
 
 
 def _verify(args: Namespace) -> int:
@@ -147,8 +148,8 @@ def _build_aggregates(args: Namespace) -> None:
 
 def _build_metrics(args: Namespace) -> None:
     """build the business metric tables"""
-    layers.build_metrics(args.warehouse, Days(args.start, args.end))
-    _show(reports.metric_layer(args.warehouse), reports.headline(args.warehouse))
+    layers.build_current_metrics(args.warehouse, Days(args.start, args.end), args.today)
+    _show(reports.metric_layer(args.warehouse))
 
 
 def _full_load(args: Namespace) -> None:
@@ -166,7 +167,8 @@ def _daily(args: Namespace) -> None:
 def _repair(args: Namespace) -> None:
     """find and mend gaps between the layers"""
     found = repair.repair_warehouse(args.warehouse, args.warehouse.read(tables.ODS_LOGS), args.today, args.document)
-    _show(reports.repaired_days(args.warehouse, found).where("logs_added > 0 OR funnel_was_missing").orderBy("log_date"))
+    days = reports.repaired_days(args.warehouse, found)
+    _show(days.where("logs_added > 0 OR funnel_was_missing").orderBy("log_date"))
 
 
 def _backfill(args: Namespace) -> None:
@@ -212,7 +214,7 @@ COMMANDS = {
     "gaps": (_gaps, "--warehouse"),
     "build-detail": (_build_detail, "--warehouse"),
     "build-aggregates": (_build_aggregates, "--warehouse --start --end --today"),
-    "build-metrics": (_build_metrics, "--warehouse --start --end"),
+    "build-metrics": (_build_metrics, "--warehouse --start --end --today"),
     "full-load": (_full_load, "--warehouse --landing --today --document"),
     "daily": (_daily, "--warehouse --landing --today --document"),
     "repair": (_repair, "--warehouse --today --document"),

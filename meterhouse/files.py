@@ -63,6 +63,9 @@ class Files:
         system, located = self._locate(target)
         if system.isDirectory(located):
             raise IsADirectoryError(target)
+        if not system.exists(located) and system.rename(self._path(source), located):
+            return
+        # Only FileContext can rename onto an existing file in one step.
         rename = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
         options = self._jvm.java.lang.reflect.Array.newInstance(rename.OVERWRITE.getClass(), 1)
         options[0] = rename.OVERWRITE

@@ -2,66 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.expressions import ColumnOrName
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Spark would read any JSON value as a string, so the one text field is checked as a variant.
-BILLING_SCHEMA = (
-    "billing_source: variant, cache_tokens: bigint, cache_ratio: double, model_ratio: double, "
-    "group_ratio: double"
-)
+# The billing and prompt-cache fields of a log's ``other`` text.
+BILLING_FIELDS = {
+    "billing_source": "string",
+    "cache_tokens": "bigint",
+    "cache_ratio": "double",
+    "model_ratio": "double",
+    "group_ratio": "double",
+}
 
 _SURROGATE_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
 
 
-def parse_object(text: ColumnOrName, fields: str) -> Column:
-    """The declared ``fields`` of ``text``, or null unless it is one complete JSON object.
+def with_object(rows: DataFrame, name: str, text: str, schema: str) -> DataFrame:
+    """Add the column ``text`` parsed as ``schema``; null unless it is one complete JSON object.
 
     Spark's parser is lenient in two ways. It ignores whatever follows the first value, so the text
-    is nested before a closing field that must be reached. And it carries on after a field that it
+    is nested before a last field that must be reached. And it carries on after a field that it
     cannot read, even for a syntax error, so the rare text with such a field is checked again.
-
-    Give the result a column of its own before taking it apart: Spark parses the text again for
-    every mention of the expression.
     """
     nested = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
     options = {**STANDARD_JSON, "columnNameOfCorruptRecord": "flawed"}
-    parsed = F.from_json(nested, f"value struct<{fields}>, complete boolean, flawed string", options)
-
-    def is_whole(outer: Column) -> Column:
-        is_valid = F.json_array_length(F.concat(F.lit("["), outer["flawed"], F.lit("]"))) == 1
-        return outer["complete"] & (outer["flawed"].isNull() | is_valid)
-
-    return F.get(F.filter(F.array(parsed), is_whole), 0)["value"]
-
-
-def strictly(variant: str, kind: str) -> str:
-    """SQL for a variant as a string, int or bigint; null if JSON gave it any other kind."""
-    json_kind = "STRING" if kind == "string" else "BIGINT"
-    return f"if(schema_of_variant({variant}) = '{json_kind}', try_cast({variant} AS {kind}), NULL)"
-
-
-def truthy(variant: str) -> str:
-    """SQL that is true for JSON's ``true`` and for any number but 0, and otherwise false."""
-    return f"schema_of_variant({variant}) <> 'STRING' AND (try_cast({variant} AS boolean) IS TRUE)"
-
-
-def parse_billing(other: ColumnOrName) -> Column:
-    """A log's ``other`` text, parsed for :func:`billing_fields`."""
-    return parse_object(other, BILLING_SCHEMA)
-
-
-def billing_fields(parsed: str) -> dict[str, str]:
-    """SQL for the billing and prompt-cache fields in the column ``parsed``. A bad field nulls only itself."""
-    numbers = ("cache_tokens", "cache_ratio", "model_ratio", "group_ratio")
-    return {
-        "billing_source": strictly(f"{parsed}.billing_source", "string"),
-        **{name: f"{parsed}.{name}" for name in numbers},
-    }
+    outer = F.from_json(nested, f"value struct<{schema}>, complete boolean, flawed string", options)
+    is_valid = f"{name}.flawed IS NULL OR json_array_length('[' || {text} || ']') = 1"
+    # Two steps, because within one Spark would parse the text again at every mention.
+    parsed = rows.withColumn(name, outer)
+    return parsed.withColumn(name, F.expr(f"if({name}.complete AND ({is_valid}), {name}.value, NULL)"))
+
+
+def with_billing_fields(raw_logs: DataFrame) -> DataFrame:
+    """Add the :data:`BILLING_FIELDS` of each log. A field of the wrong kind nulls only itself."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in BILLING_FIELDS.items())
+    fields = {name: f"billing.{name}" for name in BILLING_FIELDS}
+    # Spark reads any JSON value into a string column, so one that could be another kind is checked.
+    could_be_other = "billing.billing_source RLIKE '^([-0-9{\\\\[]|true$|false$)'"
+    kind = "schema_of_variant(from_json(other, 'billing_source variant').billing_source)"
+    fields["billing_source"] = f"if(({could_be_other}) IS TRUE AND {kind} <> 'STRING', NULL, billing.billing_source)"
+    parsed = with_object(raw_logs, "billing", "other", schema)
+    return parsed.selectExpr("* EXCEPT (billing)", *(f"{value} AS {name}" for name, value in fields.items()))
 
 
 def with_plain_emoji(json_text: ColumnOrName) -> Column:

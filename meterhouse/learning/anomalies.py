@@ -55,8 +55,8 @@ def _hourly_events(logs: DataFrame) -> DataFrame:
     busy = logs.groupBy(*named(hour="unix_date(log_date) * 24 + log_hour")).agg(
         *named(calls=f"count_if(log_type = {CALL})", payments="count_if(topup_amount > 0)", revenue="sum(topup_amount)")
     )
-    last_silent = f"least(lead(hour, 1, NULL) OVER (ORDER BY hour) - 1, hour + {24 * 2 * NEIGHBOUR_DAYS})"
-    spans = busy.selectExpr("*", f"if(hour = max(hour) OVER (), hour, {last_silent}) AS until")
+    silent_hours = "coalesce(lead(hour) OVER (ORDER BY hour) - hour - 1, 0)"
+    spans = busy.selectExpr("*", f"hour + least({silent_hours}, {24 * 2 * NEIGHBOUR_DAYS}) AS until")
     grid = spans.selectExpr("*", "posexplode(sequence(hour, until)) AS (silence, grid_hour)")
     metrics = "stack(2, 'calls', calls, double(calls), 'revenue', payments, double(revenue)) AS (metric, events, value)"
     return grid.selectExpr("grid_hour", "silence", metrics).select(
@@ -77,7 +77,8 @@ def _with_expectation(hours: DataFrame) -> DataFrame:
     ``burstiness`` is that excess on a typical day, and discounts the evidence accordingly.
     """
     metric, day = "OVER (PARTITION BY metric)", "OVER (PARTITION BY metric, day)"
-    nearby = f"OVER (PARTITION BY metric ORDER BY day RANGE BETWEEN {NEIGHBOUR_DAYS} PRECEDING AND {NEIGHBOUR_DAYS} FOLLOWING)"
+    span = f"RANGE BETWEEN {NEIGHBOUR_DAYS} PRECEDING AND {NEIGHBOUR_DAYS} FOLLOWING"
+    nearby = f"OVER (PARTITION BY metric ORDER BY day {span})"
     shaped = hours.select(
         "*",
         *named(

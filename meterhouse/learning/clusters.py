@@ -38,15 +38,15 @@ def behavior_clusters(counts: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     others, so the model is fitted on the distinct points, weighted by their users.
     """
     users = stage(counts)
-    points = stage(users.groupBy(*COUNTS).agg(*named(users="count(*)")))
+    points = stage(users.groupBy(*COUNTS).agg(*named(users="count(*)")).sortWithinPartitions(*COUNTS))
     moments = {name: f"struct(avg(log1p({name})) AS mean, stddev_pop(log1p({name})) AS spread)" for name in COUNTS}
     scales = users.agg(*named(**moments)).first()
     wanted = min(clusters, points.count())
     if wanted < 2:
         return users.withColumn("cluster_id", F.lit(0))
 
-    varying = {name: scale for name, scale in scales.asDict().items() if scale.spread > 0}
-    features = array_to_vector(F.array(*((F.log1p(name) - scale.mean) / scale.spread for name, scale in varying.items())))
+    standardised = [(F.log1p(name) - mean) / spread for name, (mean, spread) in zip(COUNTS, scales) if spread > 0]
+    features = array_to_vector(F.array(*standardised))
     points = points.withColumn("features", features)
     for seed in SEEDS:
         model = KMeans(k=wanted, weightCol="users", initSteps=wanted, maxIter=100, tol=1e-3, seed=seed).fit(points)

@@ -45,8 +45,8 @@ def forecast_week(model_calls: DataFrame, cutoff: date) -> DataFrame:
             calls="map_from_entries(collect_list(struct(day, call_count)))",
         )
     )
-    ahead = models.where("weighted_calls > 0").select("*", F.posexplode(F.lit(per_weighted_call)).alias("step", "factor"))
-    return ahead.select(
+    ahead = models.select("*", F.posexplode(F.lit(per_weighted_call)).alias("step", "factor"))
+    return ahead.where("weighted_calls > 0").select(
         "model_name",
         *named(
             stat_date=f"date_add(DATE '{cutoff}', step + 1)",

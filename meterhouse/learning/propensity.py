@@ -52,8 +52,20 @@ class Question:
     happens: str
 
 
-CHURN = Question("churned", "churn_score", 14, eligible="calls_30d > 0", happens="calls_ahead = 0")
-CONVERSION = Question("converted", "conversion_score", 30, eligible="calls > 0 AND topups = 0", happens="topups_ahead > 0")
+CHURN = Question(
+    outcome="churned",
+    score="churn_score",
+    horizon=14,
+    eligible="calls_30d > 0",
+    happens="calls_ahead = 0",
+)
+CONVERSION = Question(
+    outcome="converted",
+    score="conversion_score",
+    horizon=30,
+    eligible="calls > 0 AND topups = 0",
+    happens="topups_ahead > 0",
+)
 
 
 def score_users(activity: DataFrame, question: Question, cutoff: date) -> DataFrame:

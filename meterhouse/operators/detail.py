@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions import masking
 from meterhouse.functions.expressions import named
-from meterhouse.functions.json_fields import billing_fields, parse_billing
+from meterhouse.functions.json_fields import with_billing_fields
 from meterhouse.functions.text import topup_amount
 from meterhouse.functions.times import FIRST_SECOND, LAST_SECOND, local_date, time_dimensions
 from meterhouse.operators.keyed import last_per_key
@@ -24,8 +24,7 @@ CONVERTIBLE = f"(user_id IS NOT NULL AND type IS NOT NULL AND {HAS_TIME})"
 
 def clean_logs(raw_logs: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
     """The detail row of every convertible raw row. This is a projection: repeats pass through."""
-    parsed = raw_logs.where(CONVERTIBLE).withColumn("billing", parse_billing("other"))
-    return parsed.select(*_detail_columns(zone))
+    return with_billing_fields(raw_logs.where(CONVERTIBLE)).select(*_detail_columns(zone))
 
 
 def once_each(logs: DataFrame, *text_columns: str) -> DataFrame:
@@ -51,7 +50,6 @@ def _detail_columns(zone: str) -> tuple[Column, ...]:
         "completion_tokens": "coalesce(completion_tokens, 0)",
         "total_tokens": "coalesce(prompt_tokens, 0L) + coalesce(completion_tokens, 0L)",
         "topup_amount": F.when(F.col("type") == TOPUP, topup_amount("content")),
-        **billing_fields("billing"),
         **time_dimensions("created_at", zone),
     }
     return tuple(named(**{name: derived.get(name, name) for name in DWD_LOGS.columns}))
@@ -63,13 +61,13 @@ def raw_calls(raw_logs: DataFrame, *columns: str) -> DataFrame:
 
 
 def rejected_logs(raw_logs: DataFrame) -> DataFrame:
-    """The logs that cannot be converted, each once, with the fields it lacks and no personal data."""
+    """The logs that cannot be converted, each with the fields it lacks and no personal data."""
     lacks = (
         "concat_ws(',', if(user_id IS NULL, 'user_id', NULL), if(type IS NULL, 'type', NULL), "
         f"if({HAS_TIME}, NULL, 'created_at')) AS lacks"
     )
     rejected = raw_logs.where(f"NOT {CONVERTIBLE}")
-    return rejected.selectExpr("id AS log_id", "user_id", "type AS log_type", "created_at", lacks, "sync_date").distinct()
+    return rejected.selectExpr("id AS log_id", "user_id", "type AS log_type", "created_at", lacks, "sync_date")
 
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:

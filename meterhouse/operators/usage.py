@@ -18,7 +18,7 @@ _TOKENS = "sum(prompt_tokens + completion_tokens)"
 _MEAN_TIME = ratio("sum(use_time)", "sum(timed_calls)")
 
 
-def call_tallies(logs: DataFrame, by: Sequence[str] = ("model_name", "channel_id")) -> DataFrame:
+def call_tallies(logs: DataFrame, by: Sequence[str] = ("model_name", "channel_id", "channel_name")) -> DataFrame:
     """Subtotals of the calls per day, user and the columns ``by``."""
     calls = logs.where(f"log_type = {CALL}")
     return calls.groupBy(*named(stat_date="log_date"), "user_id", *by).agg(
@@ -29,14 +29,16 @@ def call_tallies(logs: DataFrame, by: Sequence[str] = ("model_name", "channel_id
             completion_tokens="sum(completion_tokens)",
             use_time="sum(use_time)",
             timed_calls="count(use_time)",
-            channel_name="max(channel_name)",
         )
     )
 
 
 def user_daily(tallies: DataFrame) -> DataFrame:
     """What each user consumed each day, and across how many models and channels."""
-    return tallies.groupBy("stat_date", "user_id").agg(
+    # Numbering a user-day's few tallies by channel spares the extra shuffle of a second distinct count.
+    channel_no = "dense_rank() OVER (PARTITION BY stat_date, user_id ORDER BY channel_id NULLS LAST)"
+    numbered = tallies.select("*", *named(channel_no=channel_no))
+    return numbered.groupBy("stat_date", "user_id").agg(
         *named(
             call_count="sum(calls)",
             total_quota="sum(quota)",
@@ -45,7 +47,7 @@ def user_daily(tallies: DataFrame) -> DataFrame:
             total_tokens=_TOKENS,
             total_use_time="sum(use_time)",
             model_count="count(DISTINCT model_name)",
-            channel_count="count(DISTINCT channel_id)",
+            channel_count="max(if(channel_id IS NULL, 0L, channel_no))",
         )
     )
 

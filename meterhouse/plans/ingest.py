@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from meterhouse import tables
 from meterhouse.days import Days, days_in
 from meterhouse.functions.expressions import named
-from meterhouse.operators.keyed import without_copies
 from meterhouse.operators.quality import highest_id
 from meterhouse.scratch import stage, staged
 from meterhouse.session import in_parallel
@@ -58,7 +57,7 @@ def import_raw_tables(warehouse: Warehouse, landing: Landing, *raw_tables: Table
     """Take over raw tables that were exported from another store, by default all three."""
 
     def take_over(table: Table) -> None:
-        warehouse.insert_missing(table, without_copies(landing.read(table), table.key))
+        warehouse.insert_missing(table, landing.read(table))
 
     in_parallel(warehouse.spark, *(partial(take_over, table) for table in raw_tables or tables.RAW_LAYER))
 
@@ -124,7 +123,7 @@ def count_pages(items: DataFrame) -> PageCounts:
         ).first()
     )
     if counts.failed_pages or counts.items_without_id:
-        log.warning("passing over %d failed pages and %d items without id", counts.failed_pages, counts.items_without_id)
+        log.warning("ignoring %d failed pages, %d items without id", counts.failed_pages, counts.items_without_id)
     return counts
 
 

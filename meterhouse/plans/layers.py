@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from functools import partial
 
@@ -12,15 +13,16 @@ from meterhouse import tables
 from meterhouse.days import ALL_DAYS, Days, days_in
 from meterhouse.functions.expressions import named
 from meterhouse.functions.times import today_in
-from meterhouse.operators import detail, metrics, usage, users
+from meterhouse.operators import dashboard, detail, metrics, usage, users
 from meterhouse.operators.gaps import days_out_of_step
-from meterhouse.operators.keyed import without_copies
 from meterhouse.operators.totals import daily_totals
 from meterhouse.scratch import staged
 from meterhouse.session import in_parallel
 from meterhouse.tables import Table
 from meterhouse.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 DAILY_USAGE = {
     tables.DWS_USER_DAILY: usage.user_daily,
     tables.DWS_MODEL_DAILY: usage.model_daily,
@@ -33,14 +35,19 @@ DATED_ANALYSES = (tables.ADS_ACTIVATION_ANALYSIS, tables.ADS_REPURCHASE_ANALYSIS
 
 def convert_logs(warehouse: Warehouse, raw_logs: DataFrame) -> None:
     """Append the logs that the detail table lacks, whatever their id, and set unusable ones aside."""
-    cleaned = without_copies(detail.clean_logs(raw_logs, warehouse.zone), ["log_id"])
+    cleaned = detail.clean_logs(raw_logs, warehouse.zone)
     in_parallel(
         warehouse.spark,
         lambda: warehouse.insert_missing(tables.DWD_LOGS, cleaned),
-        lambda: warehouse.insert_missing(tables.DWD_REJECTED_LOGS, detail.rejected_logs(raw_logs)),
+        lambda: set_aside(warehouse, raw_logs),
     )
 
 
+def set_aside(warehouse: Warehouse, raw_logs: DataFrame) -> None:
+    """Note each log that cannot be converted, so that raw logs equal detail logs plus rejected ones."""
+    warehouse.insert_missing(tables.DWD_REJECTED_LOGS, detail.rejected_logs(raw_logs))
+
+
 def convert_load(warehouse: Warehouse, raw_logs: DataFrame) -> DataFrame:
     """:func:`convert_logs`, reporting per day the rows added and those that came under a passed id."""
     before = warehouse.read(tables.DWD_LOGS)
@@ -108,8 +115,8 @@ def build_aggregates(warehouse: Warehouse, days: Days = ALL_DAYS, as_of: date |
 
     def build_usage() -> None:
         with staged(usage.call_tallies(logs)) as tallies:
-            writes = (partial(warehouse.replace, table, roll_up(tallies), days) for table, roll_up in DAILY_USAGE.items())
-            in_parallel(spark, *writes)
+            rows = {table: roll_up(tallies) for table, roll_up in DAILY_USAGE.items()}
+            in_parallel(spark, *(partial(warehouse.replace, table, rows[table], days) for table in rows))
 
     def build_lifetimes() -> DataFrame:
         warehouse.replace(tables.DWS_USER_ACTIVITY, users.daily_activity(logs), days)
@@ -149,8 +156,16 @@ def build_metrics(warehouse: Warehouse, days: Days = ALL_DAYS, only: tuple[Table
     in_parallel(warehouse.spark, *(partial(write, table) for table in only))
 
 
+def build_current_metrics(warehouse: Warehouse, days: Days = ALL_DAYS, as_of: date | None = None) -> None:
+    """:func:`build_metrics` as a job of its own: first catch up any aggregates that lag the detail table."""
+    if lagging := unaggregated_days(warehouse):
+        build_aggregates(warehouse, Days.of(lagging), as_of)
+    build_metrics(warehouse, days)
+    log.info("latest day: %s", dashboard.daily_trends(warehouse.read(tables.ADS_DAILY_SUMMARY), days=1).first())
+
+
 def store_analysis(warehouse: Warehouse, table: Table, analysis: DataFrame) -> None:
     """Store an analysis in place of any other of its date, so that no row of that one lingers."""
-    both = analysis.withColumn("is_new", F.lit(True)).unionByName(warehouse.read(table).withColumn("is_new", F.lit(False)))
-    newest = both.selectExpr("*", "max(is_new) OVER (PARTITION BY stat_date) AS has_new")
-    warehouse.replace(table, newest.where("is_new = has_new"))
+    both = analysis.selectExpr("*", "true AS is_new").unionByName(warehouse.read(table), allowMissingColumns=True)
+    dated = both.selectExpr("*", "max(is_new) OVER (PARTITION BY stat_date) AS has_new")
+    warehouse.replace(table, dated.where("is_new OR has_new IS NULL"))

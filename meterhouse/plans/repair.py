@@ -39,9 +39,10 @@ def repair_warehouse(
     """
     unconverted = stage(gaps.unconverted_logs(raw_logs, warehouse.read(tables.DWD_LOGS)))
     layers.convert_logs(warehouse, raw_logs.join(unconverted.select("id"), "id", "left_semi"))
+    logs, funnel = warehouse.read(tables.DWD_LOGS), warehouse.read(tables.ADS_FUNNEL_DAILY)
     lacking, _ = in_parallel(
         warehouse.spark,
-        lambda: stage(gaps.days_without_funnel(warehouse.read(tables.DWD_LOGS), warehouse.read(tables.ADS_FUNNEL_DAILY))),
+        lambda: stage(gaps.days_without_funnel(logs, funnel)),
         lambda: layers.build_aggregates(warehouse, Days.of(layers.unaggregated_days(warehouse)), as_of),
     )
     layers.build_metrics(warehouse)

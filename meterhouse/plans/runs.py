@@ -35,7 +35,9 @@ def build_all(warehouse: Warehouse, as_of: date | None = None) -> None:
     _build_above_detail(warehouse, ALL_DAYS, ALL_DAYS, as_of)
 
 
-def daily_update(warehouse: Warehouse, landing: Landing, today: date | None = None, document: str | None = None) -> Days:
+def daily_update(
+    warehouse: Warehouse, landing: Landing, today: date | None = None, document: str | None = None
+) -> Days:
     """Load the new pages, restate recent days in place and export the dashboard.
 
     Aggregates are also restated on any older day that gained logs. Metrics of older days stay as
@@ -55,8 +57,9 @@ def daily_update(warehouse: Warehouse, landing: Landing, today: date | None = No
 def _build_above_detail(warehouse: Warehouse, aggregate_days: Days, metric_days: Days, as_of: date | None) -> None:
     layers.build_aggregates(warehouse, aggregate_days, as_of)
     # The lifecycle has every user's dates of use, which spares the user table a scan of all logs.
+    used = warehouse.read(tables.DWS_USER_LIFECYCLE)
     in_parallel(
         warehouse.spark,
-        lambda: layers.convert_users(warehouse, warehouse.read(tables.ODS_USERS), warehouse.read(tables.DWS_USER_LIFECYCLE)),
+        lambda: layers.convert_users(warehouse, warehouse.read(tables.ODS_USERS), used),
         lambda: layers.build_metrics(warehouse, metric_days),
     )

@@ -19,7 +19,7 @@ def user_daily(
     spark: SparkSession, data_dir: str, days: Days = ALL_DAYS, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Calls, charge, tokens and time per user and day."""
-    tallies = usage.call_tallies(detail_logs(spark, data_dir, "model_name"))
+    tallies = usage.call_tallies(detail_logs(spark, data_dir, "model_name"), by=["model_name", "channel_id"])
     return stored(tables.DWS_USER_DAILY, usage.user_daily(tallies), days, warehouse)
 
 
@@ -35,7 +35,7 @@ def channel_daily(
     spark: SparkSession, data_dir: str, days: Days = ALL_DAYS, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Calls, users, charge and mean response time per upstream channel and day."""
-    tallies = usage.call_tallies(detail_logs(spark, data_dir, "channel_name"), by=["channel_id"])
+    tallies = usage.call_tallies(detail_logs(spark, data_dir, "channel_name"), by=["channel_id", "channel_name"])
     return stored(tables.DWS_CHANNEL_DAILY, usage.channel_daily(tallies), days, warehouse)
 
 

@@ -28,7 +28,7 @@ def aggregate_layer(spark: SparkSession, data_dir: str, as_of: date = date(2025,
 def metric_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the metric layer and give each table's size, users and date span."""
     warehouse = _aggregated(spark, data_dir)
-    layers.build_metrics(warehouse)
+    layers.build_current_metrics(warehouse)
     return reports.metric_layer(warehouse)
 
 

@@ -93,7 +93,11 @@ def document_values(spark: SparkSession, data_dir: str, path: str | None = None)
         lambda: stage(users.daily_activity(detail_logs(spark, data_dir, "model_name"))),
         lambda: stage(_model_daily(spark, data_dir).select("model_name", "call_count", "user_count")),
     )
-    totals, profiles = in_parallel(spark, lambda: stage(daily_totals(activity)), lambda: stage(users.profiles(activity)))
+    totals, profiles = in_parallel(
+        spark,
+        lambda: stage(daily_totals(activity)),
+        lambda: stage(users.profiles(activity)),
+    )
     rows = {
         tables.DWS_DAILY_TOTALS: totals,
         tables.DWS_MODEL_DAILY: model_daily,

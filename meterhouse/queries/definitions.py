@@ -2,7 +2,8 @@
 
 The files in ``sql/<module>/<query>.sql`` favour being obviously right over being fast, and the
 tests compare the Spark queries with them. They expect a view for each landed table. A file's
-``-- uses:`` line names the other files whose results it reads, each under its file name.
+``-- uses:`` line names the other files whose results it reads, each under its file name. A file
+named in double braces is inserted as a subquery instead, and so sees tables redefined around it.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ def definition(name: str) -> str:
 def self_contained(statement: str) -> str:
     """Put the files that ``statement`` uses before it, as common table expressions."""
     views = [f"{Path(name).name} AS (\n{_text(name)})" for name in _used_by(statement)]
-    return f"WITH {', '.join(views)}\nFROM (\n{statement})" if views else statement
+    body = re.sub(r"\{\{(.+?)}}", lambda name: f"({definition(name[1])})", statement)
+    return f"WITH {', '.join(views)}\nFROM (\n{body})" if views else body
 
 
 def _text(name: str) -> str:

@@ -8,7 +8,7 @@ from meterhouse import tables
 from meterhouse.analysis.traffic import model_name_merges
 from meterhouse.functions import masking
 from meterhouse.functions.expressions import named
-from meterhouse.functions.json_fields import billing_fields, parse_billing
+from meterhouse.functions.json_fields import BILLING_FIELDS, with_billing_fields
 from meterhouse.functions.text import topup_amount
 from meterhouse.functions.times import time_dimensions
 from meterhouse.operators.detail import clean_logs, use_dates
@@ -40,6 +40,13 @@ def cleaned_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.DWD_LOGS)
 
 
+def rejected_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of logs that cannot be converted, as written."""
+    warehouse = new_warehouse(spark)
+    layers.set_aside(warehouse, landed(spark, data_dir))
+    return warehouse.read(tables.DWD_REJECTED_LOGS)
+
+
 def current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The masked user table as written from the newest snapshot alone."""
     warehouse = new_warehouse(spark)
@@ -76,8 +83,7 @@ def topup_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billing_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billing and cache fields in the JSON text of each raw log."""
-    parsed = landed(spark, data_dir).withColumn("billing", parse_billing("other"))
-    return parsed.select(*named(log_id="id", **billing_fields("billing"))).distinct()
+    return with_billing_fields(landed(spark, data_dir)).selectExpr("id AS log_id", *BILLING_FIELDS).distinct()
 
 
 def hashed_identities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +105,8 @@ def masked_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_times(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
     """The time dimensions of each raw log in a time zone."""
-    return landed(spark, data_dir).select("id", "created_at").distinct().select(
-        *named(log_id="id", **time_dimensions("created_at", zone))
-    )
+    times = landed(spark, data_dir).select("id", "created_at").distinct()
+    return times.select(*named(log_id="id", **time_dimensions("created_at", zone)))
 
 
 def clean_model_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,5 +51,6 @@ def load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored(spark: SparkSession, data_dir: str, question: propensity.Question, cutoff: date) -> DataFrame:
     scored = propensity.score_users(daily_activity(detail_logs(spark, data_dir)), question, cutoff)
-    log.info("%s on the outcomes after %s: %s", question.score, cutoff, propensity.score_quality(scored, question).first())
+    quality = propensity.score_quality(scored, question).first()
+    log.info("%s on the outcomes after %s: %s", question.score, cutoff, quality.asDict())
     return scored

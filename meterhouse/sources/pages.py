@@ -13,21 +13,12 @@ from pyspark.sql import functions as F
 
 from meterhouse import tables
 from meterhouse.functions.expressions import named
-from meterhouse.functions.json_fields import (
-    STANDARD_JSON,
-    parse_object,
-    strictly,
-    truthy,
-    with_plain_emoji,
-)
+from meterhouse.functions.json_fields import STANDARD_JSON, with_object, with_plain_emoji
 from meterhouse.operators.keyed import first_per_key, last_per_key
 from meterhouse.tables import Table
 
 # Items stay text until the page is opened, so that one odd item cannot spoil its neighbours.
-ENVELOPE = (
-    "error: boolean, status_code: int, data: struct<total: bigint, items: array<string>>, "
-    "logs: array<string>"
-)
+ENVELOPE = "error boolean, status_code int, data struct<total: bigint, items: array<string>>, logs array<string>"
 BARE_ENVELOPE = "data array<string>"
 
 # Columns whose field in the gateway's answers has another name.
@@ -66,8 +57,7 @@ LOOKUP_ITEM = ItemShape(tables.ODS_LOOKUPS, ("id", "user_id"))
 def open_pages(pages: DataFrame, shape: ItemShape) -> DataFrame:
     """Replace each page's body by its ``status``, ``status_code``, ``source_total`` and ``items``.
 
-    The status is malformed, error, empty or ok. The fields of an item are variants, which tell
-    an absent field from a null one and a number from its text.
+    The status is malformed, error, empty or ok.
     """
     listed = [F.col("answer.data.items")]
     if shape.bare_lists:
@@ -75,7 +65,7 @@ def open_pages(pages: DataFrame, shape: ItemShape) -> DataFrame:
         listed += [F.when(F.size(bare) > 0, bare), F.col("answer.logs")]
     usable = F.expr("answer IS NOT NULL AND answer.error IS NOT TRUE")
     items = F.transform(F.coalesce(*listed), lambda text: _parse_item(text, shape))
-    opened = pages.withColumn("answer", parse_object("body", ENVELOPE)).withColumn("items", F.when(usable, items))
+    opened = with_object(_over_all_cores(pages), "answer", "body", ENVELOPE).withColumn("items", F.when(usable, items))
     return opened.select(
         *pages.drop("body").columns,
         "items",
@@ -120,10 +110,7 @@ def last_fetched(items: DataFrame, shape: ItemShape) -> DataFrame:
 
 def audit_log_pages(pages: DataFrame) -> DataFrame:
     """Account for every log page: its status, its items and the ids and times they span."""
-    stamp = f"named_struct('id', {strictly('item.id', 'bigint')}, 'at', {strictly('item.created_at', 'bigint')})"
-    opened = open_pages(pages, LOG_STAMP).withColumn(
-        "stamps", F.expr(f"filter(transform(items, item -> {stamp}), stamp -> stamp.id IS NOT NULL)")
-    )
+    opened = open_pages(pages, LOG_STAMP).selectExpr("*", "filter(items.value, item -> item.id IS NOT NULL) AS stamps")
     return opened.select(
         "page_id",
         "status",
@@ -134,34 +121,52 @@ def audit_log_pages(pages: DataFrame) -> DataFrame:
             rejected_count="coalesce(array_size(items) - array_size(stamps), 0L)",
             min_id="array_min(stamps.id)",
             max_id="array_max(stamps.id)",
-            min_created_at="array_min(stamps.at)",
-            max_created_at="array_max(stamps.at)",
+            min_created_at="array_min(stamps.created_at)",
+            max_created_at="array_max(stamps.created_at)",
         ),
     )
 
 
+def _over_all_cores(pages: DataFrame) -> DataFrame:
+    """Pages compress so well that a night's worth can be one input split, yet parsing them is slow."""
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    return pages.repartition(cores, "page_id") if pages.rdd.getNumPartitions() < cores else pages
+
+
 def _identified(items: DataFrame) -> DataFrame:
     return items.where("id IS NOT NULL").drop("page_status")
 
 
 def _parse_item(text: Column, shape: ItemShape) -> Column:
-    schema = ", ".join(f"`{FIELD_NAMES.get(name, name)}` variant" for name in shape.fields)
-    item = F.from_json(text, schema, STANDARD_JSON)
-    for name in shape.kept_as_json:
-        # A variant would sort an object's keys; read as a string, the JSON keeps its order.
-        item = item.withField(f"{name}_json", F.from_json(text, f"{name} string", STANDARD_JSON)[name])
-    return item
+    """An item as its typed ``value`` and, for the fields that need it, as the ``raw`` variants.
+
+    Only a variant tells an absent field from a null one, and a string from other JSON read as text.
+    """
+    typed = {name: "string" if kind == "boolean" else kind for name, kind in shape.fields.items()}
+    raw = {name: "variant" for name in shape.fields if name not in shape.null_if_absent}
+
+    def parse(fields: dict[str, str]) -> Column:
+        return F.from_json(text, ", ".join(f"{_field(name)} {kind}" for name, kind in fields.items()), STANDARD_JSON)
+
+    return F.struct(*named(value=parse(typed), raw=parse(raw) if raw else "NULL"))
+
+
+def _field(column: str) -> str:
+    return f"`{FIELD_NAMES.get(column, column)}`"
 
 
 def _field_value(name: str, kind: str, shape: ItemShape) -> Column | str:
-    field = f"item.`{FIELD_NAMES.get(name, name)}`"
-    if kind == "boolean":
-        return truthy(field)
+    value, raw = f"item.value.{_field(name)}", f"item.raw.{_field(name)}"
+    is_string = f"schema_of_variant({raw}) = 'STRING'"
     if name in shape.null_if_absent:
-        return strictly(field, kind)
-    default = "''" if kind == "string" else "0"
-    value = f"if({field} IS NULL, {default}, {strictly(field, kind)})"
+        return value
+    if kind == "boolean":
+        is_set = f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false ELSE try_cast({value} AS double) <> 0 END"
+        return f"({is_set} AND NOT {is_string}) IS TRUE"
+    if kind != "string":
+        return f"if({raw} IS NULL, 0, {value})"
+    text = f"CASE WHEN {raw} IS NULL THEN '' WHEN {is_string} THEN {value} END"
     if name in shape.kept_as_json:
-        is_nested = F.expr(f"schema_of_variant({field}) RLIKE '^(ARRAY|OBJECT)'")
-        return F.when(is_nested, with_plain_emoji(f"item.{name}_json")).otherwise(F.expr(value))
-    return value
+        is_nested = F.expr(f"schema_of_variant({raw}) RLIKE '^(ARRAY|OBJECT)'")
+        return F.when(is_nested, with_plain_emoji(value)).otherwise(F.expr(text))
+    return text

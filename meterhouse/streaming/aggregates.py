@@ -13,46 +13,49 @@ from meterhouse.days import Days, days_in
 from meterhouse.functions.expressions import named
 from meterhouse.functions.labels import numbered_type_name
 from meterhouse.operators import metrics, usage, users
-from meterhouse.operators.detail import clean_logs, once_each
+from meterhouse.operators.detail import clean_logs
 from meterhouse.operators.keyed import count_ids, merged_extremes
 from meterhouse.operators.quality import LOG_EXTENT
 from meterhouse.operators.totals import SAME_DAY_TOTALS
 from meterhouse.session import in_parallel
 from meterhouse.streaming.runner import Stream
 from meterhouse.streaming.state import BatchState
+from meterhouse.vocabulary import CALL
 from meterhouse.warehouse import Warehouse
 
+_SHARED_COLUMNS = ("log_id AS id", "log_date", "log_type", "user_id", "model_name", "channel_id", "quota")
 _PROGRESS_EXTREMES = {**LOG_EXTENT, "last_sync_time": "max(sync_time)"}
 
 
-def update_user_daily(warehouse: Warehouse, state: BatchState, raw_logs: DataFrame) -> None:
+def update_user_daily(warehouse: Warehouse, state: BatchState, logs: DataFrame) -> None:
     """Restate the usage per user on the days that the batch touches."""
-    tallies, days = _touched_days(state, usage.call_tallies(_new_logs(warehouse, state, raw_logs)))
+    new_tallies = usage.call_tallies(state.unseen(logs), by=["model_name", "channel_id"])
+    tallies, days = _touched_days(state, new_tallies)
     warehouse.replace(tables.DWS_USER_DAILY, usage.user_daily(tallies), days)
 
 
-def update_model_daily(warehouse: Warehouse, state: BatchState, raw_logs: DataFrame) -> None:
+def update_model_daily(warehouse: Warehouse, state: BatchState, logs: DataFrame) -> None:
     """Restate the usage per model on the days that the batch touches."""
-    new_tallies = usage.call_tallies(_new_logs(warehouse, state, raw_logs), by=["model_name"])
+    new_tallies = usage.call_tallies(state.unseen(logs), by=["model_name"])
     tallies, days = _touched_days(state, new_tallies)
     warehouse.replace(tables.DWS_MODEL_DAILY, usage.model_daily(tallies), days)
 
 
-def update_profiles(warehouse: Warehouse, state: BatchState, raw_logs: DataFrame) -> None:
+def update_profiles(warehouse: Warehouse, state: BatchState, logs: DataFrame) -> None:
     """Add the batch to each user's lifetime totals, and upsert the users it changed."""
-    new_activity = users.merge_activity(users.log_activity(_new_logs(warehouse, state, raw_logs)), "user_id")
+    new_activity = users.merge_activity(users.log_activity(state.unseen(logs)), "user_id")
     lifetimes = state.carry("users", new_activity, lambda old, new: users.merge_activity(old.union(new), "user_id"))
-    changed = lifetimes.join(raw_logs.select("user_id").distinct(), "user_id", "left_semi")
+    changed = lifetimes.join(logs.select("user_id").distinct(), "user_id", "left_semi")
     warehouse.upsert(tables.DWS_USER_PROFILE, users.profiles(changed))
 
 
-def update_summary(warehouse: Warehouse, state: BatchState, raw_logs: DataFrame) -> None:
+def update_summary(warehouse: Warehouse, state: BatchState, logs: DataFrame) -> None:
     """Restate the daily summary.
 
     Only the touched days are counted again. A late log also moves its user's first day and every
     later running total, so the summary, one row per day, is then derived anew from the counts.
     """
-    subtotals, days = _touched_days(state, users.daily_activity(_new_logs(warehouse, state, raw_logs)))
+    subtotals, days = _touched_days(state, users.daily_activity(state.unseen(logs)))
     activity = users.merge_activity(subtotals, "stat_date", "user_id")
 
     def earliest(rows: DataFrame) -> DataFrame:
@@ -75,26 +78,37 @@ def update_progress(warehouse: Warehouse, state: BatchState, raw_logs: DataFrame
     """Publish how many logs of each type have landed so far, and the ids and times they span."""
 
     def merge(old: DataFrame, new: DataFrame) -> DataFrame:
-        return old.union(new).groupBy("type").agg(*named(id_count="sum(id_count)", **merged_extremes(_PROGRESS_EXTREMES)))
+        merged = named(id_count="sum(id_count)", **merged_extremes(_PROGRESS_EXTREMES))
+        return old.union(new).groupBy("type").agg(*merged)
 
     totals = state.carry("types", count_ids(state.unseen(raw_logs), ["type"], **_PROGRESS_EXTREMES), merge)
     figures = totals.select("*", *named(type_name=numbered_type_name("type"), log_count="id_count"))
     warehouse.replace(tables.SYNC_PROGRESS, figures)
 
 
-def _new_logs(warehouse: Warehouse, state: BatchState, raw_logs: DataFrame) -> DataFrame:
-    return once_each(clean_logs(state.unseen(raw_logs), warehouse.zone), "model_name")
+def _calls(warehouse: Warehouse, raw_logs: DataFrame) -> DataFrame:
+    calls = clean_logs(raw_logs, warehouse.zone).where(f"log_type = {CALL}")
+    return calls.selectExpr(*_SHARED_COLUMNS, "prompt_tokens", "completion_tokens", "use_time")
+
+
+def _all_logs(warehouse: Warehouse, raw_logs: DataFrame) -> DataFrame:
+    logs = clean_logs(raw_logs, warehouse.zone)
+    return logs.selectExpr(*_SHARED_COLUMNS, "log_id", "log_datetime", "total_tokens", "topup_amount")
+
+
+def _stamps(_: Warehouse, raw_logs: DataFrame) -> DataFrame:
+    return raw_logs.select("id", "type", "created_at", "sync_time")
 
 
 def _touched_days(state: BatchState, new_subtotals: DataFrame) -> tuple[DataFrame, Days]:
     """Record a batch's subtotals. Return those of all batches on the days it touches, and those days."""
-    recorded = state.record("subtotals", new_subtotals.drop("channel_name").sortWithinPartitions("stat_date"))
+    recorded = state.record("subtotals", new_subtotals.sortWithinPartitions("stat_date"))
     days = Days.of(days_in(recorded, "stat_date"))
     return state.earlier("subtotals", recorded).where(days.cover("stat_date")).union(recorded), days
 
 
-USER_DAILY = Stream(tables.ODS_LOGS, tables.DWS_USER_DAILY, update_user_daily)
-MODEL_DAILY = Stream(tables.ODS_LOGS, tables.DWS_MODEL_DAILY, update_model_daily)
-USER_PROFILES = Stream(tables.ODS_LOGS, tables.DWS_USER_PROFILE, update_profiles)
-DAILY_SUMMARY = Stream(tables.ODS_LOGS, tables.ADS_DAILY_SUMMARY, update_summary)
-SYNC_PROGRESS = Stream(tables.ODS_LOGS, tables.SYNC_PROGRESS, update_progress)
+USER_DAILY = Stream(tables.ODS_LOGS, tables.DWS_USER_DAILY, update_user_daily, _calls)
+MODEL_DAILY = Stream(tables.ODS_LOGS, tables.DWS_MODEL_DAILY, update_model_daily, _calls)
+USER_PROFILES = Stream(tables.ODS_LOGS, tables.DWS_USER_PROFILE, update_profiles, _all_logs)
+DAILY_SUMMARY = Stream(tables.ODS_LOGS, tables.ADS_DAILY_SUMMARY, update_summary, _all_logs)
+SYNC_PROGRESS = Stream(tables.ODS_LOGS, tables.SYNC_PROGRESS, update_progress, _stamps)

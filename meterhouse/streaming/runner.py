@@ -18,18 +18,24 @@ from meterhouse.warehouse import Warehouse
 class Stream:
     """A stream that keeps ``target`` current by handing each batch of ``source`` to ``apply``.
 
-    Its checkpoint and state live in the warehouse, so starting it again resumes it.
+    Its checkpoint and state live in the warehouse, so starting it again resumes it. Spark cannot
+    prune a batch once it has handed it over, so filters and projections belong in ``narrow``.
     """
 
     source: Table
     target: Table
     apply: Callable[[Warehouse, BatchState, DataFrame], None]
+    narrow: Callable[[Warehouse, DataFrame], DataFrame] | None = None
 
     def folder(self, warehouse: Warehouse) -> str:
         return f"{warehouse.root}/streams/{self.target.name}"
 
     def start(
-        self, warehouse: Warehouse, landing: Landing, files_per_batch: int | None = None, poll_seconds: int | None = None
+        self,
+        warehouse: Warehouse,
+        landing: Landing,
+        files_per_batch: int | None = None,
+        poll_seconds: int | None = None,
     ) -> StreamingQuery:
         """Look for new files every ``poll_seconds``, or else stop after those that are there now."""
         folder = self.folder(warehouse)
@@ -37,7 +43,8 @@ class Stream:
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             self.apply(warehouse, BatchState(warehouse.spark, folder, batch_id), batch)
 
-        writer = landing.stream(self.source, files_per_batch).writeStream.foreachBatch(on_batch)
+        rows = landing.stream(self.source, files_per_batch)
+        writer = (self.narrow(warehouse, rows) if self.narrow else rows).writeStream.foreachBatch(on_batch)
         trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
         return writer.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint").start()
 

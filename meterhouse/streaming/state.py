@@ -44,7 +44,8 @@ class BatchState:
         """All that earlier batches recorded in a history whose rows are ``like`` the given ones."""
         if self._batch_id == 0:
             return like.limit(0)
-        return history(self._spark, self._folder, name, like.schema).where(F.col("batch") < self._batch_id).drop("batch")
+        recorded = history(self._spark, self._folder, name, like.schema)
+        return recorded.where(F.col("batch") < self._batch_id).drop("batch")
 
     def carry(self, name: str, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """Keep and return ``merge(previous, rows)`` as a running value; the first batch keeps ``rows``.
@@ -57,12 +58,12 @@ class BatchState:
         value.write.parquet(current, "overwrite")
         return reader.parquet(current)
 
-    def unseen(self, raw_logs: DataFrame) -> DataFrame:
-        """The rows whose id no earlier batch had. Ids are remembered as bitmaps, 64 to a row."""
-        words = self.record("ids", id_bitmaps(raw_logs).sortWithinPartitions("word"))
+    def unseen(self, logs: DataFrame) -> DataFrame:
+        """One copy of each log whose ``id`` no earlier batch had. Ids are kept as bitmaps, 64 to a row."""
+        words = self.record("ids", id_bitmaps(logs).sortWithinPartitions("word"))
         if self._batch_id == 0:
-            return raw_logs
+            return logs.distinct()
         nearby = within_id_span(self.earlier("ids", words), words, "word")
         seen = nearby.groupBy("word").agg(*named(bits="bit_or(bits)"))
-        probed = raw_logs.dropDuplicates(["id"]).withColumn("word", F.shiftright("id", 6)).join(seen, "word", "left")
+        probed = logs.distinct().withColumn("word", F.shiftright("id", 6)).join(seen, "word", "left")
         return probed.where("bits IS NULL OR getbit(bits, CAST(id & 63 AS int)) = 0").drop("word", "bits")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from meterhouse.days import ALL_DAYS, Days, days_in
 from meterhouse.files import Files
-from meterhouse.operators.keyed import last_per_key, within_id_span
+from meterhouse.operators.keyed import last_per_key, within_id_span, without_copies
+from meterhouse.operators.layout import into_day_files, measure_load
 from meterhouse.tables import Split, Table
 from meterhouse.vocabulary import BUSINESS_ZONE
 
@@ -24,8 +25,8 @@ from meterhouse.vocabulary import BUSINESS_ZONE
 class Warehouse:
     """The tables under ``root``, whose business days are those of the time zone ``zone``.
 
-    :meth:`missing`, and :meth:`upsert` into a table split by day, read ``rows`` more than once:
-    stage rows that are costly to compute.
+    :meth:`missing`, :meth:`insert_missing` and :meth:`upsert` may read the key and date columns
+    of ``rows`` more than once: stage rows whose keys are costly to compute.
     """
 
     def __init__(self, spark: SparkSession, root: str, zone: str = BUSINESS_ZONE) -> None:
@@ -58,11 +59,18 @@ class Warehouse:
         return rows.join(stored.select(*table.key), list(table.key), "left_anti")
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, _conform(table, rows), "append")
+        self._write(table, _rebalanced(table, _conform(table, rows)), "append")
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
-        """Store those of ``rows``, one per key, that the table lacks. Stored rows never change."""
-        self.append(table, self.missing(table, rows))
+        """Store one copy of each of ``rows`` that the table lacks. Stored rows never change."""
+        rows = _conform(table, rows)
+        if table.split != Split.DAY:
+            self.append(table, self.missing(table, without_copies(rows, table.key)))
+            return
+        size = measure_load(table, rows)
+        if size.is_flooded:
+            rows = without_copies(rows, table.key)
+        self._write(table, into_day_files(table, self.missing(table, rows), size), "append")
 
     def replace(self, table: Table, rows: DataFrame, days: Days = ALL_DAYS) -> None:
         """Make ``rows`` the table's whole content on ``days``. Other days stay as they are."""
@@ -73,7 +81,7 @@ class Warehouse:
             rows = rows.union(self._scan(table, folders).where(~covered.eqNullSafe(True)))
         # Spark passes over a partition that gets no new rows; an old file that survives reveals it.
         old_files = {folder: next(self.files.names(folder), None) for folder in folders}
-        self._write(table, rows, "overwrite")
+        self._write(table, _rebalanced(table, rows), "overwrite")
         for folder, name in old_files.items():
             if name and self.files.exists(f"{folder}/{name}"):
                 self._scan(table, []).drop(_partition_column(table)).write.parquet(folder, "overwrite")
@@ -114,15 +122,18 @@ class Warehouse:
         return reader.parquet(*folders).selectExpr(*table.columns)
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
-        partition = _partition_column(table)
-        if table.split == Split.NONE:
-            rows = rows.hint("rebalance").withColumn(partition, F.lit("all"))
-        else:
-            if table.split == Split.MONTH:
-                rows = rows.withColumn(partition, F.trunc(table.date_column, "month"))
-            # Rebalancing merges small partitions and splits large ones; key order makes probes prunable.
-            rows = rows.hint("rebalance", partition).sortWithinPartitions(*dict.fromkeys((partition, *table.key)))
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path(table), mode, partition)
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path(table), mode, partitionBy=_partition_column(table))
+
+
+def _rebalanced(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows with their partition column, in tasks that merge small partitions and split large ones."""
+    partition = _partition_column(table)
+    if table.split == Split.NONE:
+        return rows.hint("rebalance").withColumn(partition, F.lit("all"))
+    if table.split == Split.MONTH:
+        rows = rows.withColumn(partition, F.trunc(table.date_column, "month"))
+    return rows.hint("rebalance", partition).sortWithinPartitions(*dict.fromkeys((partition, *table.key)))
 
 
 def _partition_column(table: Table) -> str:

@@ -99,6 +99,9 @@ def awkward_tables(seed):
         repeated = unique + rng.choices(unique, k=len(unique) // 5) + unique[:1] * (len(unique) // 3)
         return rng.sample(repeated, len(repeated))
 
+    def snapshots(table, ids):
+        return with_repeats([row(table, id=no, **landing()) for no in ids], table.key)
+
     def item(table, ids):
         fields = row(table, id=rng.choice(ids))
         fields["group"] = fields.pop("group_name", None)
@@ -128,8 +131,8 @@ def awkward_tables(seed):
     return {
         "ods_logs": with_repeats([row(tables.ODS_LOGS, id=log_id, **landing()) for log_id in log_ids], ["id"]),
         "log_refetch": with_repeats(refetched, tables.LOG_REFETCH.key),
-        "ods_users": with_repeats([row(tables.ODS_USERS, id=user, **landing()) for user in USERS * 12], ["id", "sync_date"]),
-        "ods_channels": with_repeats([row(tables.ODS_CHANNELS, id=no, **landing()) for no in [1, 2] * 4], ["id", "sync_date"]),
+        "ods_users": snapshots(tables.ODS_USERS, USERS * 12),
+        "ods_channels": snapshots(tables.ODS_CHANNELS, [1, 2] * 4),
         "log_pages": pages(tables.ODS_LOGS, fetched_ids),
         "user_pages": pages(tables.ODS_USERS, USERS),
         "channel_pages": pages(tables.ODS_CHANNELS, list(range(20))),

@@ -98,13 +98,6 @@ def connect(folder):
     return connection
 
 
-def redefine(connection, view, statement):
-    """Freeze the result of a statement and let ``view`` stand for it from now on."""
-    frozen = f"frozen_{len(connection.execute('SHOW TABLES').fetchall())}"
-    connection.execute(f"CREATE TABLE {frozen} AS {statement}")
-    connection.execute(f"CREATE OR REPLACE VIEW {view} AS FROM {frozen}")
-
-
 def in_order(rows):
     def key(row):
         return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]

@@ -21,7 +21,8 @@ def test_a_warehouse_is_run_from_the_command_line(warehouse, land, tmp_path, cap
     def run(command, *arguments):
         used.add(command)
         places = {"--warehouse": warehouse.root, "--landing": landing.folder}
-        return cli.main([command, *(f"{o}={v}" for o, v in places.items() if o in cli.COMMANDS[command][1]), *arguments])
+        needed = [f"{option}={folder}" for option, folder in places.items() if option in cli.COMMANDS[command][1]]
+        return cli.main([command, *needed, *arguments])
 
     assert [run("import"), run("sync-incremental"), run("verify")] == [0, 0, 1]
     steps = [

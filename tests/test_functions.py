@@ -17,8 +17,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from meterhouse.functions import labels, masking, text, times
-from meterhouse.functions.expressions import named, percent, ratio
-from meterhouse.functions.json_fields import billing_fields, parse_billing
+from meterhouse.functions.expressions import percent, ratio
+from meterhouse.functions.json_fields import with_billing_fields
 from tests.support import at, day
 
 
@@ -106,7 +106,8 @@ def test_segments_and_ranges_at_their_edges(spark):
     check(spark, labels.paying_segment("value"), segments)
     ranges = {0: "<5次", 4: "<5次", 5: "5-15次", 14: "5-15次", 15: "15-50次", 50: "50-100次", 99: "50-100次", 100: ">100次"}
     check(spark, labels.call_range("value"), ranges)
-    tiers = {0: None, 1: "single_purchase", 5: "low_frequency", 6: "mid_frequency", 20: "mid_frequency", 21: "high_frequency"}
+    tiers = {0: None, 1: "single_purchase", 2: "low_frequency", 5: "low_frequency"}
+    tiers |= {6: "mid_frequency", 20: "mid_frequency", 21: "high_frequency"}
     check(spark, labels.purchase_tier("value"), tiers)
 
 
@@ -119,11 +120,13 @@ def test_type_names(spark):
 def test_time_dimensions_agree_with_the_standard_library(spark, zone):
     def expected(second):
         moment = datetime.fromtimestamp(second, ZoneInfo(zone)).replace(tzinfo=None)
-        return moment.date(), moment, moment.hour, moment.weekday(), moment.isocalendar().week, moment.month, moment.year
+        week = moment.isocalendar().week
+        return moment.date(), moment, moment.hour, moment.weekday(), week, moment.month, moment.year
 
     clock_change, new_year = at("2025-03-09 15:00"), at("2024-12-30 00:00")
     seconds = [0, -1, new_year - 1, new_year, *range(clock_change - 86_400, clock_change + 86_400, 1_800)]
-    check(spark, F.struct(*times.time_dimensions("value", zone).values()), {second: expected(second) for second in seconds})
+    dimensions = F.struct(*times.time_dimensions("value", zone).values())
+    check(spark, dimensions, {second: expected(second) for second in seconds})
 
 
 def test_numbers_outside_the_calendar_are_not_times(spark):
@@ -169,14 +172,18 @@ def test_billing_fields_of_damaged_json_agree_with_a_strict_parser(spark):
         return tuple(fields.get(name) if type(fields.get(name)) in allowed else None for name, allowed in kinds.items())
 
     whole = [
-        '{"billing_source":"a\\"b","cache_tokens":12,"cache_ratio":0.5,"x":{"y":[1,{}]},"model_ratio":2,"group_ratio":1e-1}',
-        '{"cache_tokens":[1,{"a":2}],"billing_source":{"b":[3,"c"]},"model_ratio":"4","group_ratio":5,"cache_ratio":null}',
+        '{"billing_source":"a\\"b","cache_tokens":12,"cache_ratio":0.5,"x":{"y":[1,{}]},'
+        '"model_ratio":2,"group_ratio":1e-1}',
+        '{"cache_tokens":[1,{"a":2}],"billing_source":{"b":[3,"c"]},'
+        '"model_ratio":"4","group_ratio":5,"cache_ratio":null}',
+        ' {"billing_source":"12","cache_tokens":-0} ',
+        '{"billing_source":true,"model_ratio":1}',
     ]
     rng, texts = random.Random(0), set(whole)
     for other in whole:
         for place in range(len(other) + 1):
             texts |= {other[:place], other[:place] + other[place + 1 :]}
             texts |= {other[:place] + stray + other[place:] for stray in rng.sample("{}[]\",:' 0.-x\n", 6)}
-    rows = spark.createDataFrame(pa.table({"other": sorted(texts)})).withColumn("parsed", parse_billing("other"))
-    parsed = {other: tuple(fields) for other, *fields in rows.select("other", *named(**billing_fields("parsed"))).collect()}
+    rows = with_billing_fields(spark.createDataFrame(pa.table({"other": sorted(texts)})))
+    parsed = {other: tuple(fields) for other, *fields in rows.collect()}
     assert {other: fields for other, fields in parsed.items() if fields != expected(other)} == {}

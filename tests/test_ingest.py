@@ -35,7 +35,8 @@ def test_a_sweep_fills_holes_keeps_stored_rows_and_accounts_for_every_item(wareh
 def test_the_nightly_sync_looks_only_above_the_mark(warehouse, landing):
     old_files = data_files(warehouse, ODS_USERS)
     sync = ingest.sync_incremental(warehouse, landing)
-    assert rows_of(sync.snapshot_changes) == [("ods_channels", day("2025-01-11"), 1, 0), ("ods_users", day("2025-01-11"), 1, 1)]
+    fetch_day = day("2025-01-11")
+    assert rows_of(sync.snapshot_changes) == [("ods_channels", fetch_day, 1, 0), ("ods_users", fetch_day, 1, 1)]
     assert ingest.sync_incremental(warehouse, landing).logs.added == 0
     assert rows_of(warehouse.read(ODS_LOGS), "id") == [(1,), (5,), (6,), (7,)]
     assert [name.partition("/")[0] for name in old_files & data_files(warehouse, ODS_USERS)] == ["sync_date=2025-01-09"]
@@ -76,7 +77,8 @@ def test_a_reload_takes_the_latest_fetch_within_inclusive_bounds(spark, warehous
     for outcome in ("inserted", "replaced"):
         outcomes = reload.reload_time_range(warehouse, refetched, "2025-01-10 12:00:00", "2025-01-10 13:00:00")
         assert rows_of(outcomes) == [(1, "replaced"), (3, outcome)]
-        assert rows_of(warehouse.read(ODS_LOGS), "id", "quota", "ip") == [(1, None, None), (2, 1, "10.0.0.2"), (3, 3, None)]
+        store = rows_of(warehouse.read(ODS_LOGS), "id", "quota", "ip")
+        assert store == [(1, None, None), (2, 1, "10.0.0.2"), (3, 3, None)]
 
 
 def test_a_reload_refuses_backwards_bounds(spark, warehouse):
@@ -100,9 +102,11 @@ def test_booking_adds_to_the_totals_and_counts_a_load_once(spark, warehouse):
 
 
 @pytest.mark.parametrize(
-    ("stored", "verdict"), [([1, 2, 3], (True, True, True)), ([1, 3], (False, True, False)), ([1, 2], (True, False, False))]
+    ("stored", "verdict"),
+    [([1, 2, 3], (True, True, True)), ([1, 3], (False, True, False)), ([1, 2], (True, False, False))],
 )
 def test_verification_needs_continuous_ids_and_the_newest_logs(spark, stored, verdict):
-    checks = reports.verify_sync(frame(spark, ODS_LOGS, map(call, stored)), frame(spark, tables.LOG_PAGES, [page(1, [as_item(call(3))])]))
+    pages = frame(spark, tables.LOG_PAGES, [page(1, [as_item(call(3))])])
+    checks = reports.verify_sync(frame(spark, ODS_LOGS, map(call, stored)), pages)
     assert rows_of(checks["verdict"], "ids_ok", "source_ok", "passed") == [verdict]
     assert checks["nulls"].first().total == checks["types"].first().log_count == len(stored)

@@ -10,38 +10,19 @@ from meterhouse.learning import anomalies, clusters, demand, propensity
 from meterhouse.operators.detail import clean_logs, once_each
 from meterhouse.operators.users import daily_activity
 from meterhouse.queries import learning
-from meterhouse.queries.definitions import self_contained
-from tests.support import assert_matches_sql, at, connect, rows_of
+from tests.support import assert_as_defined, at, frame, rows_of
 
 QUESTIONS = {
-    "churn": (
-        learning.churn_scores,
-        propensity.CHURN,
-        date(2025, 2, 13),
-        0.85,
-        "SELECT user_id, NOT bool_or(type = 2 AND day BETWEEN '2025-02-14' AND '2025-02-27') AS churned FROM logs "
-        "GROUP BY user_id HAVING bool_or(type = 2 AND day BETWEEN '2025-01-15' AND '2025-02-13')",
-    ),
-    "conversion": (
-        learning.conversion_scores,
-        propensity.CONVERSION,
-        date(2025, 1, 28),
-        0.8,
-        "SELECT user_id, bool_or(type = 1 AND day <= '2025-02-27') AS converted FROM logs GROUP BY user_id "
-        "HAVING bool_or(type = 2 AND day <= '2025-01-28') AND NOT bool_or(type = 1 AND day <= '2025-01-28')",
-    ),
+    "churn": (learning.churn_scores, propensity.CHURN, date(2025, 2, 13), 0.85),
+    "conversion": (learning.conversion_scores, propensity.CONVERSION, date(2025, 1, 28), 0.8),
 }
 
 
-def over_logs(statement):
-    return self_contained(f"-- uses: shared/logs\n{statement}")
-
-
 @pytest.mark.parametrize("name", QUESTIONS)
 def test_scores_rank_later_outcomes_well_without_having_seen_them(spark, data_dir, name):
-    query, question, cutoff, least_auc, outcomes = QUESTIONS[name]
+    query, question, cutoff, least_auc = QUESTIONS[name]
     scored = query(spark, data_dir)
-    assert_matches_sql(scored.drop(question.score), connect(data_dir), over_logs(outcomes))
+    assert_as_defined(scored.drop(question.score), data_dir, f"learning/{name}_outcomes")
 
     _, happened, scores = map(np.array, zip(*rows_of(scored)))
     auc = (np.sign(scores[happened][:, None] - scores[~happened]).mean() + 1) / 2
@@ -66,12 +47,7 @@ def test_models_cope_with_too_little_to_learn_from(spark, request, folder):
 
 def test_clusters_are_tight_stable_and_numbered_by_calls(spark, data_dir):
     clustered = learning.behavior_clusters(spark, data_dir)
-    counts = (
-        "SELECT user_id, count(*) FILTER (type = 2) AS call_count, count(DISTINCT day) FILTER (type = 2) AS active_days, "
-        "count(DISTINCT model_name) FILTER (type = 2) AS model_count, count(*) FILTER (type = 1) AS topup_count "
-        "FROM logs GROUP BY user_id"
-    )
-    assert_matches_sql(clustered.drop("cluster_id"), connect(data_dir), over_logs(counts))
+    assert_as_defined(clustered.drop("cluster_id"), data_dir, "learning/behavior_counts")
 
     table = np.array(rows_of(clustered))
     points, cluster = np.log1p(table[:, 1:5]), table[:, 5]
@@ -95,12 +71,7 @@ def test_a_few_distinct_users_each_get_a_cluster(spark, calls):
 
 def test_forecast_beats_last_week_without_seeing_the_future(spark, data_dir, tmp_path):
     forecast = learning.demand_forecast(spark, data_dir)
-    actuals = (
-        "SELECT model_name, DATE '2025-02-20' + ahead::INT AS stat_date, count(*) FILTER (day = stat_date) AS actual_calls, "
-        "count(*) FILTER (day = stat_date - 7) AS last_week_calls FROM logs, range(1, 8) t(ahead) "
-        "WHERE type = 2 AND model_name IS NOT NULL GROUP BY 1, 2 HAVING bool_or(day BETWEEN '2025-01-24' AND '2025-02-20')"
-    )
-    assert_matches_sql(forecast.drop("forecast_calls"), connect(data_dir), over_logs(actuals))
+    assert_as_defined(forecast.drop("forecast_calls"), data_dir, "learning/actual_demand")
     actual, last_week, predicted = np.array([row[2:] for row in rows_of(forecast)]).T
     assert np.abs(predicted - actual).sum() < 0.85 * np.abs(last_week - actual).sum()
 
@@ -119,18 +90,19 @@ def test_only_planted_outages_are_flagged(spark):
         return f"(created_at >= {at(start)} AND created_at < {at(end)})"
 
     # Made-up traffic: four weeks that grow steadily, with nights at a fifth of the daytime rate.
+    elapsed = "(sqrt(1 + 3 * pmod(xxhash64(id), 1000003) / 1000003) - 1) * 28 * 86400"
     raw_logs = spark.range(90_000).selectExpr(
         "id",
         "1L AS user_id",
-        f"{at('2025-01-01 00:00')} + bigint((sqrt(1 + 3 * pmod(xxhash64(id), 1000003) / 1000003) - 1) * 28 * 86400) AS created_at",
+        f"{at('2025-01-01 00:00')} + bigint({elapsed}) AS created_at",
         "if(id % 20 = 0, 1, 2) AS type",
     )
     raw_logs = raw_logs.where("pmod(created_at + 8 * 3600, 86400) >= 7 * 3600 OR pmod(hash(id), 5) = 0")
 
     def flagged(rows, content="'$2'"):
         rows = rows.selectExpr("*", f"{content} AS content")
-        absent = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in tables.ODS_LOGS.types.items() if name not in rows.columns)
-        return rows_of(anomalies.load_anomalies(clean_logs(rows.selectExpr("*", *absent))), "metric", "start_time", "end_time")
+        logs = clean_logs(rows.unionByName(frame(spark, tables.ODS_LOGS, []), allowMissingColumns=True))
+        return rows_of(anomalies.load_anomalies(logs), "metric", "start_time", "end_time")
 
     assert flagged(raw_logs) == []
     (calls, revenue) = flagged(

@@ -67,18 +67,20 @@ def test_damaged_pages_are_malformed_exactly_when_a_strict_parser_says_so(spark)
     whole = [
         '{"data":{"total":2,"items":[{"id":1,"a":[{}]},{"id":2}]},"error":false}',
         '{"data":[{"id":1},{"id":2}],"logs":[{"id":3},{"id":4}],"status_code":200}',
+        " { } ",
     ]
     rng, bodies = random.Random(0), list(whole)
     for body in whole:
         for place in range(len(body) + 1):
             bodies += [body[:place], body[:place] + body[place + 1 :]]
             bodies += [body[:place] + stray + body[place:] for stray in rng.sample('{}[]",: 0x', 5)]
-    audit = pages.audit_log_pages(frame(spark, tables.LOG_PAGES, [page(no, body=body) for no, body in enumerate(bodies)]))
-    assert [bodies[row.page_id] for row in audit.collect() if (row.status != "malformed") != is_object(bodies[row.page_id])] == []
+    fetched = frame(spark, tables.LOG_PAGES, [page(no, body=body) for no, body in enumerate(bodies)])
+    statuses = {bodies[row.page_id]: row.status for row in pages.audit_log_pages(fetched).collect()}
+    assert [body for body, status in statuses.items() if (status != "malformed") != is_object(body)] == []
 
 
 def test_search_filters_are_off_when_falsy_and_never_pass_null(spark):
-    logs = [call(1, created_at=10, model_name="m"), call(2, created_at=20), call(2, created_at=20), call(3, created_at=None)]
+    logs = [call(1, created_at=10, model_name="m"), *[call(2, created_at=20)] * 2, call(3, created_at=None)]
     requests = {
         "all": LogFilter(user_id=0, model_name="", start_time=0),
         "span": LogFilter(start_time=10, end_time=20),

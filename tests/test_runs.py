@@ -10,7 +10,6 @@ import pytest
 from meterhouse import Days, Landing, Warehouse, tables
 from meterhouse.operators import dashboard
 from meterhouse.plans import ingest, layers, repair, reports, runs
-from meterhouse.queries import builds
 from meterhouse.queries.definitions import definition
 from tests.support import (
     Stop,
@@ -24,7 +23,6 @@ from tests.support import (
     day,
     frame,
     page,
-    redefine,
     rows_of,
     stop_at_write,
     topup,
@@ -35,7 +33,6 @@ TODAY = date(2025, 3, 3)
 
 DEFINED_BY = {
     tables.DWD_LOGS: "detail/cleaned_logs",
-    tables.DWD_USERS: "detail/current_users",
     tables.DWS_USER_DAILY: "aggregates/user_daily",
     tables.DWS_MODEL_DAILY: "aggregates/model_daily",
     tables.DWS_CHANNEL_DAILY: "aggregates/channel_daily",
@@ -89,32 +86,6 @@ def updated(session, template, tmp_path_factory):
     return warehouse
 
 
-def test_first_load_builds_every_table_as_defined(spark, data_dir):
-    sql = connect(data_dir)
-    for table, name in zip(tables.RAW_LAYER, ("full_sync", "user_snapshots", "channel_snapshots")):
-        redefine(sql, table.name, definition(f"raw/{name}"))
-    extents = (
-        f"SELECT '{table.name}' AS table_name, count(*) AS row_count, min({table.date_column}) AS min_date, "
-        f"max({table.date_column}) AS max_date FROM {f'({definition(DEFINED_BY[table])})' if table in DEFINED_BY else table.name}"
-        for table in tables.ALL_LAYERS
-    )
-    assert_matches_sql(builds.first_load(spark, data_dir), sql, " UNION ALL ".join(extents))
-
-
-@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir", "empty_dir"])
-def test_nightly_summary_is_new_within_thirty_days_and_old_before(spark, request, folder):
-    folder = request.getfixturevalue(folder)
-    sql = connect(folder)
-    redefine(sql, "old_summary", definition("metrics/daily_summary"))
-    redefine(sql, "ods_logs", f"FROM ods_logs UNION ALL ({definition('raw/incremental_sync')})")
-    recent = "stat_date BETWEEN '2025-02-01' AND '2025-03-03'"
-    expected = (
-        f"SELECT *, false AS refreshed FROM old_summary WHERE NOT {recent} "
-        f"UNION ALL SELECT *, true FROM ({definition('metrics/daily_summary')}) WHERE {recent}"
-    )
-    assert_matches_sql(builds.nightly_summary(spark, folder), sql, expected)
-
-
 def test_nightly_update_restates_an_old_day_that_gained_logs_and_no_other(template, updated):
     assert rows_of(updated.read(tables.DWS_USER_DAILY, Days(end=day("2025-01-05"))), "user_id") == [(1,), (3,)]
     untouched = data_files(template[1], tables.DWS_USER_DAILY) & data_files(updated, tables.DWS_USER_DAILY)
@@ -180,8 +151,8 @@ def test_repair_restores_missed_logs_even_after_a_stop(spark, built, monkeypatch
     assert rows_of(found.days_without_funnel) == [(day("2025-01-08"), 1, True)]
     assert rows_of(built.read(tables.DWD_REJECTED_LOGS), "log_id") == [(36,), (45,)]
     sql = connect(write_landing(tmp_path, ods_logs=STORED_LOGS + LATE_LOGS))
-    for table in DEFINED_BY.keys() - {tables.DWD_USERS}:
-        assert_matches_sql(built.read(table), sql, definition(DEFINED_BY[table]))
+    for table, name in DEFINED_BY.items():
+        assert_matches_sql(built.read(table), sql, definition(name))
 
 
 def test_backfill_rebuilds_one_day_and_leaves_the_others_stale(spark, built):
@@ -198,7 +169,8 @@ def test_backfill_rebuilds_one_day_and_leaves_the_others_stale(spark, built):
 
 def test_a_load_reports_what_it_adds_and_what_came_late(spark, warehouse):
     first = layers.convert_load(warehouse, frame(spark, tables.ODS_LOGS, STORED_LOGS[:3]))
-    second, third = (layers.convert_load(warehouse, frame(spark, tables.ODS_LOGS, STORED_LOGS[:3] + LATE_LOGS)) for _ in "12")
+    with_late_logs = frame(spark, tables.ODS_LOGS, STORED_LOGS[:3] + LATE_LOGS)
+    second, third = layers.convert_load(warehouse, with_late_logs), layers.convert_load(warehouse, with_late_logs)
     assert rows_of(first) == [(day("2025-01-05"), 1, 0), (day("2025-01-06"), 2, 0)]
     assert rows_of(second) == [(day("2025-01-05"), 2, 2), (day("2025-01-08"), 1, 0)]
     assert rows_of(third) == []

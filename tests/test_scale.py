@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from decimal import Decimal
 from itertools import accumulate
 
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 
 from meterhouse import tables
 from meterhouse.analysis import referrals
+from meterhouse.operators import layout, skew
 from meterhouse.operators import quality as checks
-from meterhouse.operators import skew
 from meterhouse.operators.keyed import count_ids
 from meterhouse.operators.ordered import with_preceding
 from meterhouse.queries import analysis, dashboard, detail, quality, raw
-from tests.support import account, assert_as_defined, frame, rows_of
+from tests.support import account, assert_as_defined, call, data_files, frame, rows_of
 
 
 @pytest.fixture
@@ -30,12 +31,34 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
-def test_a_heavy_key_is_spread_over_many_tasks(spark, tiny_tasks):
+@pytest.fixture
+def uncoalesced(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.mark.parametrize("copies", [2, 500])
+def test_a_large_day_is_split_into_files_and_a_flood_of_copies_is_combined_first(spark, warehouse, monkeypatch, copies):
+    monkeypatch.setattr(layout, "ROWS_PER_FILE", 20)
+    monkeypatch.setattr(layout, "BLOCK_BITS", 2)
+    logs = [call(no, synced="2025-01-10" if no < 200 else "2025-01-11") for no in range(210)]
+    rows = frame(spark, tables.ODS_LOGS, logs + logs[:1] * copies)
+    assert layout.measure_load(tables.ODS_LOGS, rows).is_flooded == (copies == 500)
+
+    warehouse.insert_missing(tables.ODS_LOGS, rows)
+    assert rows_of(warehouse.read(tables.ODS_LOGS), "id") == [(no,) for no in range(210)]
+    files = Counter(name.partition("/")[0] for name in data_files(warehouse, tables.ODS_LOGS))
+    assert files["sync_date=2025-01-10"] > 2 and files["sync_date=2025-01-11"] == 1
+
+
+def test_a_heavy_key_is_spread_over_many_tasks(spark, tiny_tasks, uncoalesced):
     rows = spark.range(600).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     heavy = skew.heavy_keys(rows, "key")
     lookup = spark.range(500).selectExpr("id AS key", "-id AS value").hint("merge")
     joined = skew.salted_join(rows, lookup, ["key"], "left", heavy=heavy, spread_by="id")
     assert heavy == {0: 40}
+    assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 2
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
 
 
@@ -50,7 +73,8 @@ def test_running_totals_carry_across_ranges_but_not_across_groups(spark):
     for kind, ids in {"big": range(249, -1, -1), "small": range(299, 249, -1)}.items():
         amounts = [no % 7 - 3 for no in ids]
         expected = zip(ids, [0, *accumulate(amounts)], [None, *accumulate(amounts, max)], [sum(amounts)] * len(ids))
-        assert rows_of(result.where(f"kind = '{kind}'"), "id", "sum_before", "top_before", "sum_total") == sorted(expected)
+        group = result.where(f"kind = '{kind}'")
+        assert rows_of(group, "id", "sum_before", "top_before", "sum_total") == sorted(expected)
 
 
 def test_id_bitmaps_are_exact_across_word_edges_signs_and_wide_gaps(spark):

@@ -76,7 +76,8 @@ def test_a_batch_rewrites_only_the_days_it_touches(warehouse, land):
 
 def test_a_running_stream_restates_every_day_that_late_logs_affect(warehouse, land):
     def summary():
-        return rows_of(warehouse.read(tables.ADS_DAILY_SUMMARY), "stat_date", "total_users", "new_users", "total_revenue")
+        table = warehouse.read(tables.ADS_DAILY_SUMMARY)
+        return rows_of(table, "stat_date", "total_users", "new_users", "total_revenue")
 
     landing = land(ods_logs=[call(9, 1, "2025-02-20 10:00")])
     query = aggregates.DAILY_SUMMARY.start(warehouse, landing, poll_seconds=1)
