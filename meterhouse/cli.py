@@ -17,7 +17,7 @@ from meterhouse.plans import ingest, layers, reload, repair, reports, runs
 from meterhouse.plans.bookkeeping import book_loads
 from meterhouse.plans.export import export_dashboard
 from meterhouse.scratch import leaving_nothing_behind
-from meterhouse.session import build_session
+from meterhouse.session import build_session, mute_window_warnings
 from meterhouse.sinks.csv_files import write_csv
 from meterhouse.sources.landing import Landing
 from meterhouse.streaming import aggregates, loads
@@ -244,6 +244,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("meterhouse").setLevel(logging.INFO)
     spark = build_session()
+    mute_window_warnings(spark)
     if "warehouse" in args:
         args.warehouse = Warehouse(spark, args.warehouse, args.zone)
     if "landing" in args:

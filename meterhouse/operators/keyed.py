@@ -47,6 +47,15 @@ def id_bitmaps(rows: DataFrame, by: Sequence[str] = (), **measures: str) -> Data
     return rows.groupBy(*by, *named(word="shiftright(id, 6)")).agg(*named(bits=bits, **measures))
 
 
+def not_in_bitmaps(rows: DataFrame, bitmaps: DataFrame, id_column: str = "id") -> DataFrame:
+    """The rows whose id is not set in :func:`id_bitmaps`, within any groups that those have."""
+    groups = bitmaps.drop("word", "bits").columns
+    terms = [f"shiftright({id_column}, 6) = known_word", f"getbit(known_bits, int({id_column} & 63)) = 1"]
+    terms += [f"{name} = known_{name}" for name in groups]
+    known = bitmaps.toDF(*(f"known_{name}" for name in bitmaps.columns))
+    return rows.join(known, F.expr(" AND ".join(terms)), "left_anti")
+
+
 def count_ids(rows: DataFrame, by: Sequence[str] = (), **extremes: str) -> DataFrame:
     """The exact number of distinct ids of each group, as ``id_count``.
 

@@ -28,6 +28,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def mute_window_warnings(spark: SparkSession) -> None:
+    """Spark warns of every window without a partition, hundreds of times in a run.
+
+    Here those windows only ever span a row per day, log type or range, which one task should take.
+    """
+    log4j = spark._jvm.org.apache.logging.log4j
+    log4j.core.config.Configurator.setLevel("org.apache.spark.sql.execution.window.WindowExec", log4j.Level.ERROR)
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that write different tables at once, and return their results in order.
 

@@ -128,9 +128,9 @@ def audit_log_pages(pages: DataFrame) -> DataFrame:
 
 
 def _over_all_cores(pages: DataFrame) -> DataFrame:
-    """Pages compress so well that a night's worth can be one input split, yet parsing them is slow."""
+    """Pages compress so well that a night's worth can be one small file, yet parsing them is slow."""
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(cores, "page_id") if pages.rdd.getNumPartitions() < cores else pages
+    return pages.repartition(cores, "page_id") if 0 < len(pages.inputFiles()) < cores else pages
 
 
 def _identified(items: DataFrame) -> DataFrame:

@@ -29,14 +29,13 @@ def ingest_log_pages(warehouse: Warehouse, state: BatchState, pages: DataFrame)
         offered = items.where("id IS NOT NULL").groupBy("id").agg(*named(fetch_order="min(fetch_order)"))
         own = within_id_span(state.earlier("taken", offered), items, "id")
         standing = own.groupBy("id").agg(*named(standing="min(fetch_order)"))
-        stored = within_id_span(warehouse.read(tables.ODS_LOGS), items, "id").selectExpr("id", "true AS is_stored")
-        compared = offered.join(standing, "id", "left").join(stored, "id", "left")
-        wins = compared.where("is_stored IS NULL OR fetch_order < standing")
-        taken = state.record("taken", wins.select("id", "fetch_order", "is_stored"))
+        earlier_fetches = offered.join(standing, "id").where("fetch_order < standing")
+        unstored = warehouse.missing(tables.ODS_LOGS, offered)
+        taken = state.record("taken", earlier_fetches.unionByName(unstored, allowMissingColumns=True))
 
         rows = first_fetched(items, LOG_ITEM)
-        new, superseding = taken.where("is_stored IS NULL"), taken.where("is_stored")
-        warehouse.append(tables.ODS_LOGS, rows.join(new, "id", "left_semi").join(stored, "id", "left_anti"))
+        warehouse.append(tables.ODS_LOGS, rows.join(unstored, "id", "left_semi"))
+        superseding = taken.where("standing IS NOT NULL")
         if not superseding.isEmpty():
             warehouse.upsert(tables.ODS_LOGS, rows.join(superseding, "id", "left_semi"))
 

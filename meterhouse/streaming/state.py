@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from meterhouse.files import Files
 from meterhouse.functions.expressions import named
-from meterhouse.operators.keyed import id_bitmaps, within_id_span
+from meterhouse.operators.keyed import id_bitmaps, not_in_bitmaps, within_id_span
 
 
 def history(spark: SparkSession, folder: str, name: str, schema: StructType | str) -> DataFrame:
@@ -64,6 +64,4 @@ class BatchState:
         if self._batch_id == 0:
             return logs.distinct()
         nearby = within_id_span(self.earlier("ids", words), words, "word")
-        seen = nearby.groupBy("word").agg(*named(bits="bit_or(bits)"))
-        probed = logs.distinct().withColumn("word", F.shiftright("id", 6)).join(seen, "word", "left")
-        return probed.where("bits IS NULL OR getbit(bits, CAST(id & 63 AS int)) = 0").drop("word", "bits")
+        return not_in_bitmaps(logs.distinct(), nearby.groupBy("word").agg(*named(bits="bit_or(bits)")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.days import ALL_DAYS, Days, days_in
 from meterhouse.files import Files
-from meterhouse.operators.keyed import last_per_key, within_id_span, without_copies
+from meterhouse.operators.keyed import id_bitmaps, last_per_key, not_in_bitmaps, within_id_span, without_copies
 from meterhouse.operators.layout import into_day_files, measure_load
 from meterhouse.tables import Split, Table
 from meterhouse.vocabulary import BUSINESS_ZONE
@@ -55,8 +55,9 @@ class Warehouse:
         """Those of ``rows`` whose key, which must begin with an id, is not stored."""
         if not self.is_written(table):
             return rows
-        stored = within_id_span(self.read(table), rows, table.key[0])
-        return rows.join(stored.select(*table.key), list(table.key), "left_anti")
+        id_column, *rest = table.key
+        stored = within_id_span(self.read(table), rows, id_column).selectExpr(f"{id_column} AS id", *rest)
+        return not_in_bitmaps(rows, id_bitmaps(stored, rest), id_column)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self._write(table, _rebalanced(table, _conform(table, rows)), "append")
