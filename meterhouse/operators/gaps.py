@@ -11,8 +11,8 @@ from meterhouse.vocabulary import CALL
 
 
 def unconverted_logs(raw_logs: DataFrame, detail_logs: DataFrame) -> DataFrame:
-    """The id and time of each raw log that the detail table lacks, and whether it is ``convertible``."""
-    raw = raw_logs.selectExpr("id", "created_at", f"{CONVERTIBLE} AS convertible").dropDuplicates(["id"])
+    """The id, time and load of each raw log that the detail table lacks, and if it is ``convertible``."""
+    raw = raw_logs.selectExpr("id", "created_at", "sync_date", f"{CONVERTIBLE} AS convertible").dropDuplicates(["id"])
     return raw.join(detail_logs.selectExpr("log_id AS id"), "id", "left_anti")
 
 

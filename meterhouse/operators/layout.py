@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from meterhouse.functions.expressions import named
 from meterhouse.tables import Table
 
+# A load too small to give every core a full file is cut finer, down to a quarter of this.
 ROWS_PER_FILE = 1_000_000
 
 # Blocks of 2^16 consecutive ids stay in one file, which lets a probe for ids skip most pages.
@@ -33,8 +34,10 @@ def measure_load(table: Table, rows: DataFrame) -> LoadSize:
     """Size up a load from its day and id columns alone."""
     blocks = rows.groupBy(*named(day=table.date_column, block=_block(table))).count()
     days = blocks.groupBy("day").agg(*named(size="sum(count)", fullest_block="max(count)")).collect()
+    per_core = sum(row.size for row in days) / rows.sparkSession.sparkContext.defaultParallelism
+    per_file = min(ROWS_PER_FILE, max(per_core, ROWS_PER_FILE / 4))
     return LoadSize(
-        {row.day: math.ceil(row.size / ROWS_PER_FILE) for row in days},
+        {row.day: math.ceil(row.size / per_file) for row in days},
         is_flooded=any(row.fullest_block > 2 << BLOCK_BITS for row in days),
     )
 

@@ -35,12 +35,11 @@ DATED_ANALYSES = (tables.ADS_ACTIVATION_ANALYSIS, tables.ADS_REPURCHASE_ANALYSIS
 
 def convert_logs(warehouse: Warehouse, raw_logs: DataFrame) -> None:
     """Append the logs that the detail table lacks, whatever their id, and set unusable ones aside."""
-    cleaned = detail.clean_logs(raw_logs, warehouse.zone)
-    in_parallel(
-        warehouse.spark,
-        lambda: warehouse.insert_missing(tables.DWD_LOGS, cleaned),
-        lambda: set_aside(warehouse, raw_logs),
-    )
+    in_parallel(warehouse.spark, lambda: add_to_detail(warehouse, raw_logs), lambda: set_aside(warehouse, raw_logs))
+
+
+def add_to_detail(warehouse: Warehouse, raw_logs: DataFrame) -> None:
+    warehouse.insert_missing(tables.DWD_LOGS, detail.clean_logs(raw_logs, warehouse.zone))
 
 
 def set_aside(warehouse: Warehouse, raw_logs: DataFrame) -> None:

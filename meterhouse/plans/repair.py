@@ -20,6 +20,8 @@ from meterhouse.scratch import stage
 from meterhouse.session import in_parallel
 from meterhouse.warehouse import Warehouse
 
+MAX_BROADCAST_IDS = 5_000_000
+
 
 @dataclass(frozen=True)
 class Repair:
@@ -34,11 +36,15 @@ def repair_warehouse(
 ) -> Repair:
     """Convert every raw log that the detail table missed, and restate all that depends on it.
 
-    The layers are compared on ids alone; whole rows are shuffled only for the missing logs. One
-    restored log can change cumulative figures ever after, so the metrics are restated in full.
+    The layers are compared on ids alone. One restored log can change cumulative figures ever
+    after, so the metrics are restated in full.
     """
-    unconverted = stage(gaps.unconverted_logs(raw_logs, warehouse.read(tables.DWD_LOGS)))
-    layers.convert_logs(warehouse, raw_logs.join(unconverted.select("id"), "id", "left_semi"))
+    unconverted, _ = in_parallel(
+        warehouse.spark,
+        lambda: stage(gaps.unconverted_logs(raw_logs, warehouse.read(tables.DWD_LOGS))),
+        lambda: layers.set_aside(warehouse, raw_logs),
+    )
+    layers.add_to_detail(warehouse, _narrowed_to(raw_logs, unconverted.where("convertible")))
     logs, funnel = warehouse.read(tables.DWD_LOGS), warehouse.read(tables.ADS_FUNNEL_DAILY)
     lacking, _ = in_parallel(
         warehouse.spark,
@@ -50,6 +56,15 @@ def repair_warehouse(
     return Repair(unconverted, lacking)
 
 
+def _narrowed_to(raw_logs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The loads that hold the ``wanted`` ids, and just those rows if the ids are few enough to broadcast."""
+    per_load = dict(wanted.groupBy("sync_date").count().collect())
+    loads = raw_logs.where(Days.of(per_load).cover("sync_date"))
+    if sum(per_load.values()) > MAX_BROADCAST_IDS:
+        return loads
+    return loads.join(F.broadcast(wanted.select("id")), "id", "left_semi")
+
+
 def backfill_day(
     warehouse: Warehouse, raw_logs: DataFrame, day: date, as_of: date | None = None, document: str | None = None
 ) -> None:

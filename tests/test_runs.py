@@ -140,7 +140,9 @@ LATE_LOGS = [
 ]
 
 
-def test_repair_restores_missed_logs_even_after_a_stop(spark, built, monkeypatch, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [0, repair.MAX_BROADCAST_IDS])
+def test_repair_restores_missed_logs_even_after_a_stop(spark, built, monkeypatch, tmp_path, broadcast_limit):
+    monkeypatch.setattr(repair, "MAX_BROADCAST_IDS", broadcast_limit)
     raw_logs = frame(spark, tables.ODS_LOGS, STORED_LOGS + LATE_LOGS * 2)
     stop_at_write(monkeypatch, built, tables.DWS_MODEL_DAILY)
     with pytest.raises(Stop):
