@@ -140,6 +140,12 @@ def _build_detail(args: Namespace) -> None:
     _show(reports.detail_layer(args.warehouse).orderBy("log_type"))
 
 
+def _convert(args: Namespace) -> None:
+    """convert just the raw logs that landed on a range of days"""
+    raw_logs = args.warehouse.read(tables.ODS_LOGS, Days(args.start, args.end))
+    _show(layers.convert_load(args.warehouse, raw_logs).orderBy("log_date"))
+
+
 def _build_aggregates(args: Namespace) -> None:
     """build the daily aggregates and the lifecycle"""
     layers.build_aggregates(args.warehouse, Days(args.start, args.end), args.today)
@@ -213,6 +219,7 @@ COMMANDS = {
     "verify": (_verify, "--warehouse --landing"),
     "gaps": (_gaps, "--warehouse"),
     "build-detail": (_build_detail, "--warehouse"),
+    "convert": (_convert, "--warehouse --start --end"),
     "build-aggregates": (_build_aggregates, "--warehouse --start --end --today"),
     "build-metrics": (_build_metrics, "--warehouse --start --end --today"),
     "full-load": (_full_load, "--warehouse --landing --today --document"),

@@ -18,6 +18,7 @@ BILLING_FIELDS = {
     "group_ratio": "double",
 }
 
+_NOT_SURELY_A_STRING = r"^([-0-9{\[]|true$|false$)"
 _SURROGATE_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
 
 
@@ -40,13 +41,12 @@ def with_object(rows: DataFrame, name: str, text: str, schema: str) -> DataFrame
 def with_billing_fields(raw_logs: DataFrame) -> DataFrame:
     """Add the :data:`BILLING_FIELDS` of each log. A field of the wrong kind nulls only itself."""
     schema = ", ".join(f"{name} {kind}" for name, kind in BILLING_FIELDS.items())
-    fields = {name: f"billing.{name}" for name in BILLING_FIELDS}
-    # Spark reads any JSON value into a string column, so one that could be another kind is checked.
-    could_be_other = "billing.billing_source RLIKE '^([-0-9{\\\\[]|true$|false$)'"
-    kind = "schema_of_variant(from_json(other, 'billing_source variant').billing_source)"
-    fields["billing_source"] = f"if(({could_be_other}) IS TRUE AND {kind} <> 'STRING', NULL, billing.billing_source)"
-    parsed = with_object(raw_logs, "billing", "other", schema)
-    return parsed.selectExpr("* EXCEPT (billing)", *(f"{value} AS {name}" for name, value in fields.items()))
+    parsed = with_object(raw_logs, "billing", "other", schema).selectExpr("* EXCEPT (billing)", "billing.*")
+    # Spark reads any JSON value into a string column, so text that could be another kind is checked.
+    source = F.col("billing_source")
+    kind = F.expr("schema_of_variant(from_json(other, 'billing_source variant').billing_source)")
+    is_string = F.when(source.rlike(_NOT_SURELY_A_STRING), kind == "STRING").otherwise(True)
+    return parsed.withColumn("billing_source", F.when(is_string, source))
 
 
 def with_plain_emoji(json_text: ColumnOrName) -> Column:

@@ -1,8 +1,11 @@
 """Finding the stretches of hours in which logs seem to be missing.
 
-An hour's normal count is its day's level, the median of the days around it, times the share that
-this hour of the day usually has. A broken sync shows as consecutive hours far below normal. A
-single quiet night hour proves nothing, so the evidence of a whole stretch is weighed together.
+An hour's normal count is its day's level times the share that this hour of the day usually has.
+The level is the median of the days around it, which follows growth, or that of the week before if
+higher, which a long outage cannot drag down. The very first day has no level and is not judged.
+
+A broken sync shows as consecutive hours far below normal. A single quiet night hour proves
+nothing, so the evidence of a whole stretch is weighed together.
 """
 
 from __future__ import annotations
@@ -77,8 +80,6 @@ def _with_expectation(hours: DataFrame) -> DataFrame:
     ``burstiness`` is that excess on a typical day, and discounts the evidence accordingly.
     """
     metric, day = "OVER (PARTITION BY metric)", "OVER (PARTITION BY metric, day)"
-    span = f"RANGE BETWEEN {NEIGHBOUR_DAYS} PRECEDING AND {NEIGHBOUR_DAYS} FOLLOWING"
-    nearby = f"OVER (PARTITION BY metric ORDER BY day {span})"
     shaped = hours.select(
         "*",
         *named(
@@ -87,8 +88,20 @@ def _with_expectation(hours: DataFrame) -> DataFrame:
             value_per_event=f"try_divide(sum(value) {metric}, sum(events) {metric})",
         ),
     )
+    week_before, around = _from_a_week_ago("1 PRECEDING"), _from_a_week_ago(f"{NEIGHBOUR_DAYS} FOLLOWING")
+    levels = named(
+        history=f"count(day_total) {week_before}",
+        week_before=f"percentile(day_total, 0.5) {week_before}",
+        around=f"percentile(day_total, 0.5) {around}",
+    )
+    level = f"CASE WHEN history >= {NEIGHBOUR_DAYS} THEN greatest(around, week_before) WHEN history > 0 THEN around END"
     return (
-        shaped.selectExpr("*", f"share * percentile(day_total, 0.5) {nearby} AS normal")
+        shaped.select("*", *levels)
+        .selectExpr("*", f"share * {level} AS normal")
         .selectExpr("*", f"try_divide(sum(pow(events - normal, 2)) {day}, sum(normal) {day}) AS scatter")
         .selectExpr("*", f"greatest(1, percentile(scatter, 0.5) {metric}) AS burstiness")
     )
+
+
+def _from_a_week_ago(until: str) -> str:
+    return f"OVER (PARTITION BY metric ORDER BY day RANGE BETWEEN {NEIGHBOUR_DAYS} PRECEDING AND {until})"

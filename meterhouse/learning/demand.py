@@ -23,8 +23,8 @@ WEEK = 7
 # A day's weight in a model's share halves every week.
 DAILY_DECAY = 0.5 ** (1 / WEEK)
 
-# Four sightings of each weekday are thin evidence, so only this much of its effect is believed.
-WEEKDAY_TRUST = 0.5
+# Four weeks are thin evidence, so only this much of the trend and of a weekday's effect is believed.
+TRUST = 0.5
 
 
 def forecast_week(model_calls: DataFrame, cutoff: date) -> DataFrame:
@@ -57,18 +57,21 @@ def forecast_week(model_calls: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def total_outlook(totals: Mapping[int, int]) -> list[float]:
+def total_outlook(totals: Mapping[int, int], trust: float = TRUST) -> list[float]:
     """Extend daily totals, keyed by day up to 0, to the days 1 to 7.
 
-    The trend is a Theil-Sen line and weekday effects are medians, so an outage or the catch-up
-    after it bends neither. A day without any call is taken for an outage and must be left out.
+    The trend is a Theil-Sen line, and the recent level and weekday effects are medians, so an
+    outage or the catch-up after it bends none of them. Days without any call must be left out.
     """
-    slopes = [(totals[later] - totals[day]) / (later - day) for day, later in combinations(sorted(totals), 2)]
-    slope = median(slopes) if len(totals) >= WEEK else 0.0
-    level = median(calls - slope * day for day, calls in totals.items())
+    days = sorted(totals)
+    slopes = [(totals[later] - totals[day]) / (later - day) for day, later in combinations(days, 2)]
+    slope = median(slopes) if len(days) >= WEEK else 0.0
+    detrended = {day: totals[day] - slope * day for day in days}
+    usual = median(detrended.values())
+    level = median(totals[day] - trust * slope * day for day in days[-2 * WEEK :])
 
     def forecast(day: int) -> float:
-        surprises = [calls - level - slope * seen for seen, calls in totals.items() if (day - seen) % WEEK == 0]
-        return max(0.0, level + slope * day + WEEKDAY_TRUST * median(surprises or [0.0]))
+        weekday_effect = median([detrended[seen] for seen in days if (day - seen) % WEEK == 0] or [usual]) - usual
+        return max(0.0, level + trust * (slope * day + weekday_effect))
 
     return [forecast(day) for day in range(1, WEEK + 1)]

@@ -73,12 +73,15 @@ def new_user_conversion(totals: DataFrame) -> DataFrame:
     return cohorts.select(*named(cohort_date="stat_date", new_users="first_callers"), *payers.values(), *named(**rates))
 
 
-def user_segment_daily(activity: DataFrame) -> DataFrame:
-    """Each day's callers and their top-ups of that day, by the segment they are in today."""
-    lifetime = activity.selectExpr("*", "sum(topup_amount) OVER (PARTITION BY user_id) AS lifetime_amount")
+def user_segment_daily(activity: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each day's callers and their top-ups of that day, by the segment they are in today.
+
+    ``activity`` has one row per day and user. ``profiles`` may leave out users who never paid.
+    """
     return (
-        lifetime.where("call_count > 0")
-        .groupBy("stat_date", *named(segment=paying_segment("lifetime_amount")))
+        activity.where("call_count > 0")
+        .join(profiles.where("total_topup_amount > 0").select("user_id", "total_topup_amount"), "user_id", "left")
+        .groupBy("stat_date", *named(segment=paying_segment("total_topup_amount")))
         .agg(
             *named(
                 user_count="count(*)",

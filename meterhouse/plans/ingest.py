@@ -105,7 +105,7 @@ def load_new_logs(warehouse: Warehouse, pages: DataFrame) -> LogLoad:
     """
     note = f"{warehouse.path(ODS_LOGS)}/_unfinished_above"
     noted = warehouse.files.exists(note) and warehouse.files.read_text(note)
-    mark = int(noted) if noted else highest_id(warehouse.read(ODS_LOGS))
+    mark = int(noted) if noted else _highest_stored_id(warehouse)
     if not noted:
         warehouse.files.write_text(note, str(mark))
     load = load_logs(warehouse, pages, above=mark)
@@ -113,6 +113,13 @@ def load_new_logs(warehouse: Warehouse, pages: DataFrame) -> LogLoad:
     return load
 
 
+def _highest_stored_id(warehouse: Warehouse) -> int:
+    """The last load nearly always has it, and with that as a bound file statistics rule out the rest."""
+    (bound,) = warehouse.read_last_partition(ODS_LOGS).agg(F.max("id")).first()
+    stored = warehouse.read(ODS_LOGS)
+    return highest_id(stored if bound is None else stored.where(F.col("id") >= bound))
+
+
 def count_pages(items: DataFrame) -> PageCounts:
     """Count the rows of :func:`meterhouse.sources.pages.page_items`, and warn of what is unusable."""
     counts = PageCounts(

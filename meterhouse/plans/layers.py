@@ -39,6 +39,7 @@ def convert_logs(warehouse: Warehouse, raw_logs: DataFrame) -> None:
 
 
 def add_to_detail(warehouse: Warehouse, raw_logs: DataFrame) -> None:
+    """Clean and append each convertible log that the detail table lacks."""
     warehouse.insert_missing(tables.DWD_LOGS, detail.clean_logs(raw_logs, warehouse.zone))
 
 
@@ -132,7 +133,7 @@ def metric_tables(totals: DataFrame, activity: DataFrame, profiles: DataFrame) -
     return {
         tables.ADS_DAILY_SUMMARY: metrics.daily_summary(totals),
         tables.ADS_FUNNEL_DAILY: metrics.funnel_daily(totals),
-        tables.ADS_USER_SEGMENT_DAILY: metrics.user_segment_daily(activity),
+        tables.ADS_USER_SEGMENT_DAILY: metrics.user_segment_daily(activity, profiles),
         tables.ADS_ACTIVATION_ANALYSIS: metrics.activation_analysis(profiles),
         tables.ADS_CHANNEL_ATTRIBUTION: metrics.channel_attribution(profiles),
         tables.ADS_NEW_USER_CONVERSION: metrics.new_user_conversion(totals),

@@ -10,6 +10,7 @@ from meterhouse.operators import metrics
 from meterhouse.operators.users import daily_activity
 from meterhouse.plans.layers import store_analysis
 from meterhouse.queries.inputs import detail_logs, new_warehouse, payments_and_visits, profiles_of, stored, totals_of
+from meterhouse.vocabulary import TOPUP
 from meterhouse.warehouse import Warehouse
 
 
@@ -33,7 +34,8 @@ def user_segment_daily(
     spark: SparkSession, data_dir: str, days: Days = ALL_DAYS, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Activity and same-day revenue of each day's callers, by paying segment."""
-    rows = metrics.user_segment_daily(daily_activity(detail_logs(spark, data_dir)))
+    logs = detail_logs(spark, data_dir)
+    rows = metrics.user_segment_daily(daily_activity(logs), profiles_of(logs.where(f"log_type = {TOPUP}")))
     return stored(tables.ADS_USER_SEGMENT_DAILY, rows, days, warehouse)
 
 

@@ -51,6 +51,10 @@ class Warehouse:
         """The stored rows under the declared schema. Only the partitions of ``days`` are listed."""
         return self._scan(table, self._partitions(table, days)).where(days.cover(table.date_column))
 
+    def read_last_partition(self, table: Table) -> DataFrame:
+        """The rows of the table's latest day or month, without listing any others."""
+        return self._scan(table, sorted(self._partitions(table, ALL_DAYS))[-1:])
+
     def missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key, which must begin with an id, is not stored."""
         if not self.is_written(table):

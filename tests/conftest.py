@@ -9,8 +9,10 @@ from tests.support import write_landing
 
 
 @pytest.fixture(scope="session")
-def session(tmp_path_factory):
+def spark(tmp_path_factory):
+    """A session in a time zone that is neither UTC nor the business's, which no result may notice."""
     settings = {
+        "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.ui.showConsoleProgress": "false",
@@ -21,13 +23,6 @@ def session(tmp_path_factory):
     return spark
 
 
-@pytest.fixture
-def spark(session):
-    """The session, in a time zone that is neither UTC nor the business's, which no result may notice."""
-    session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-    return session
-
-
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -146,7 +146,7 @@ def test_malformed_local_times_are_refused(bound):
 
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.tuples(st.integers(-(10**11), 10**11), st.integers(-4000, 4000)), min_size=200))
-def test_quotients_are_exact_and_ties_go_away_from_zero(session, pairs):
+def test_quotients_are_exact_and_ties_go_away_from_zero(spark, pairs):
     def expected(top, bottom):
         if bottom == 0:
             return None
@@ -154,7 +154,7 @@ def test_quotients_are_exact_and_ties_go_away_from_zero(session, pairs):
         return (hundredths if top * bottom >= 0 else -hundredths) / 100
 
     tops, bottoms = zip(*pairs, (201, 200), (-201, 200), (107, 40), (1, 20_000), (5, 0))
-    rows = session.createDataFrame(pa.table({"top": tops, "bottom": bottoms}))
+    rows = spark.createDataFrame(pa.table({"top": tops, "bottom": bottoms}))
     for top, bottom, plain, share in rows.selectExpr("*", ratio("top", "bottom"), percent("top", "bottom")).collect():
         assert (plain, share) == (expected(top, bottom), expected(100 * top, bottom))
 

@@ -42,6 +42,11 @@ def test_the_nightly_sync_looks_only_above_the_mark(warehouse, landing):
     assert [name.partition("/")[0] for name in old_files & data_files(warehouse, ODS_USERS)] == ["sync_date=2025-01-09"]
 
 
+def test_the_mark_holds_when_the_last_load_brought_only_late_logs(spark, warehouse, landing):
+    warehouse.append(ODS_LOGS, frame(spark, ODS_LOGS, [call(2, synced="2025-01-20")]))
+    assert ingest.load_new_logs(warehouse, landing.read(tables.LOG_PAGES)).mark == 5
+
+
 def test_a_nightly_sync_that_stops_half_committed_leaves_no_hole(warehouse, landing, monkeypatch):
     append = warehouse.append
 

@@ -82,7 +82,10 @@ def test_forecast_beats_last_week_without_seeing_the_future(spark, data_dir, tmp
 
 def test_the_trend_is_not_bent_by_an_outage_and_its_catch_up():
     totals = {day: 1000 + 10 * day for day in range(-27, 1) if day != -3} | {-2: 2000}
-    assert demand.total_outlook(totals) == pytest.approx([1000 + 10 * day for day in range(1, 8)])
+    line = [1000 + 10 * day for day in range(1, 8)]
+    assert demand.total_outlook(totals, trust=1) == pytest.approx(line)
+    unbroken = {day: 1000 + 10 * day for day in range(-27, 1)}
+    assert demand.total_outlook(totals) == pytest.approx(demand.total_outlook(unbroken), rel=0.01)
 
 
 def test_only_planted_outages_are_flagged(spark):
@@ -111,6 +114,8 @@ def test_only_planted_outages_are_flagged(spark):
     )
     assert calls == ("calls", datetime(2025, 1, 10, 13), datetime(2025, 1, 10, 16))
     assert revenue == ("revenue", datetime(2025, 1, 20, 9), datetime(2025, 1, 21, 15))
+    ten_days = flagged(raw_logs.where(f"type = 1 OR NOT {between('2025-01-10 00:00', '2025-01-20 00:00')}"))
+    assert ten_days == [("calls", datetime(2025, 1, 10), datetime(2025, 1, 20))]
 
 
 def test_the_known_holes_in_the_tables_are_found(spark, data_dir):

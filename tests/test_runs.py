@@ -54,7 +54,7 @@ FETCHED_LOGS = [
 
 
 @pytest.fixture(scope="module")
-def template(session, tmp_path_factory):
+def template(spark, tmp_path_factory):
     """A landing folder, and a warehouse built from its raw tables but not yet from its pages."""
     folder = write_landing(
         tmp_path_factory.mktemp("landing"),
@@ -63,7 +63,7 @@ def template(session, tmp_path_factory):
         ods_users=[account(1, "2025-02-20"), account(9, "2025-02-20")],
         user_pages=[page(1, [{"id": 1}, {"id": 2}], "2025-03-02 18:00")],
     )
-    landing, warehouse = Landing(session, folder), Warehouse(session, tmp_path_factory.mktemp("built"))
+    landing, warehouse = Landing(spark, folder), Warehouse(spark, tmp_path_factory.mktemp("built"))
     ingest.import_raw_tables(warehouse, landing)
     runs.build_all(warehouse, day("2025-02-21"))
     return landing, warehouse
@@ -80,8 +80,8 @@ def built(spark, template, tmp_path):
 
 
 @pytest.fixture(scope="module")
-def updated(session, template, tmp_path_factory):
-    warehouse = Warehouse(session, shutil.copytree(template[1].root, tmp_path_factory.mktemp("updated") / "tables"))
+def updated(spark, template, tmp_path_factory):
+    warehouse = Warehouse(spark, shutil.copytree(template[1].root, tmp_path_factory.mktemp("updated") / "tables"))
     runs.daily_update(warehouse, template[0], TODAY)
     return warehouse
 
@@ -169,6 +169,12 @@ def test_backfill_rebuilds_one_day_and_leaves_the_others_stale(spark, built):
         assert rows_of(funnel)[1:] == old_funnel[1:]
 
 
+def test_building_metrics_first_catches_up_aggregates_that_lag(spark, built):
+    layers.convert_logs(built, frame(spark, tables.ODS_LOGS, LATE_LOGS))
+    layers.build_current_metrics(built)
+    assert (day("2025-01-08"), 3) in rows_of(built.read(tables.ADS_DAILY_SUMMARY), "stat_date", "total_users")
+
+
 def test_a_load_reports_what_it_adds_and_what_came_late(spark, warehouse):
     first = layers.convert_load(warehouse, frame(spark, tables.ODS_LOGS, STORED_LOGS[:3]))
     with_late_logs = frame(spark, tables.ODS_LOGS, STORED_LOGS[:3] + LATE_LOGS)
