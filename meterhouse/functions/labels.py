@@ -16,11 +16,13 @@ def _tier(column: str, lowest_values: Mapping[str, int]) -> str:
 
 
 def paying_segment(lifetime_amount: str) -> Column:
+    """The segment for a column of lifetime top-up amounts; null and 0 are unpaid."""
     paid = _tier(lifetime_amount, vocabulary.PAID_SEGMENTS)
     return F.expr(f"if({lifetime_amount} > 0, {paid}, '{vocabulary.UNPAID_SEGMENT}')")
 
 
 def call_range(lifetime_calls: str) -> Column:
+    """The range for a column of lifetime calls. A range includes its lower end only."""
     return F.expr(_tier(lifetime_calls, vocabulary.CALL_RANGES))
 
 

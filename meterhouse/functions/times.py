@@ -26,10 +26,12 @@ def _local_seconds(epoch: ColumnOrName, zone: str) -> Column:
 
 
 def local_date(epoch: ColumnOrName, zone: str) -> Column:
+    """The day in ``zone`` of an epoch second; null if the number is not a time."""
     return F.date_from_unix_date(F.floor(_local_seconds(epoch, zone) / SECONDS_PER_DAY).cast("int"))
 
 
 def local_datetime(epoch: ColumnOrName, zone: str) -> Column:
+    """The wall-clock time in ``zone`` of an epoch second, as a timestamp without a zone."""
     return F.expr(EPOCH) + _local_seconds(epoch, zone).cast("interval second")
 
 

@@ -57,23 +57,28 @@ def registration_activation(totals: DataFrame, days: int = TREND_DAYS) -> DataFr
 
 
 def daily_trends(summary: DataFrame, days: int = TREND_DAYS) -> DataFrame:
+    """Trend of active users, calls, revenue so far, revenue per user and conversion."""
     columns = ("stat_date", "active_users AS dau", "total_calls", "total_revenue", "arpu", "conversion_rate")
     return _latest(summary.selectExpr(*columns), days)
 
 
 def user_growth(summary: DataFrame, days: int = TREND_DAYS) -> DataFrame:
+    """Trend of first callers, active users and payers."""
     return _latest(summary.select("stat_date", "new_users", "active_users", "paying_users"), days)
 
 
 def retention_trends(funnel: DataFrame, days: int = TREND_DAYS) -> DataFrame:
+    """Trend of 7-day retention, conversion and repurchase."""
     return _latest(funnel.select("stat_date", "retention_rate", "conversion_rate", "repurchase_rate"), days)
 
 
 def recent_cohorts(conversion: DataFrame, days: int = TREND_DAYS) -> DataFrame:
+    """The newest first-call cohorts. Young ones count the top-ups that exist so far."""
     return _latest(conversion, days, "cohort_date")
 
 
 def latest_funnel(funnel: DataFrame) -> DataFrame:
+    """The newest day's funnel stages, even though that day is incomplete."""
     return _latest(funnel, 1).select(
         "registered_users",
         "active_users",
@@ -86,6 +91,7 @@ def latest_funnel(funnel: DataFrame) -> DataFrame:
 
 
 def latest_repurchase(repurchase: DataFrame) -> DataFrame:
+    """The newest of the stored repurchase analyses."""
     return _latest(repurchase, 1)
 
 
@@ -97,6 +103,7 @@ def latest_activation(activation: DataFrame) -> DataFrame:
 
 
 def user_segments(profiles: DataFrame) -> DataFrame:
+    """Users, lifetime calls and lifetime revenue of each paying segment."""
     return profiles.groupBy("user_segment").agg(
         *named(
             user_count="count(*)",

@@ -38,7 +38,7 @@ def measure_load(table: Table, rows: DataFrame) -> LoadSize:
     per_file = min(ROWS_PER_FILE, max(per_core, ROWS_PER_FILE / 4))
     return LoadSize(
         {row.day: math.ceil(row.size / per_file) for row in days},
-        is_flooded=any(row.fullest_block > 2 << BLOCK_BITS for row in days),
+        is_flooded=any(row.fullest_block > 2 * 2**BLOCK_BITS for row in days),
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -36,9 +37,9 @@ class PageCounts:
 
 @dataclass(frozen=True)
 class LogLoad:
-    """The ``rows`` that a load appended. Skipped items were copies, stored already or below the mark."""
+    """The ``ids`` that a load appended. Skipped items were copies, stored already or not above the ``mark``."""
 
-    rows: DataFrame
+    ids: DataFrame
     added: int
     skipped: int
     mark: int | None
@@ -64,35 +65,33 @@ def import_raw_tables(warehouse: Warehouse, landing: Landing, *raw_tables: Table
 
 def sync_full(warehouse: Warehouse, landing: Landing) -> Sync:
     """Sweep all pages: add every log that the store lacks, however old, and refresh the snapshots."""
-    return Sync(
-        *in_parallel(
-            warehouse.spark,
-            lambda: load_logs(warehouse, landing.read(tables.LOG_PAGES)),
-            lambda: refresh_snapshots(warehouse, landing),
-        )
-    )
+    return _sync(warehouse, landing, load_logs)
 
 
 def sync_incremental(warehouse: Warehouse, landing: Landing) -> Sync:
     """The nightly sync: add the logs above the store's highest id, and refresh the snapshots."""
-    return Sync(
-        *in_parallel(
-            warehouse.spark,
-            lambda: load_new_logs(warehouse, landing.read(tables.LOG_PAGES)),
-            lambda: refresh_snapshots(warehouse, landing),
-        )
+    return _sync(warehouse, landing, load_new_logs)
+
+
+def _sync(warehouse: Warehouse, landing: Landing, load: Callable[[Warehouse, DataFrame], LogLoad]) -> Sync:
+    """Load logs and snapshots side by side, so that a failure of one leaves the other in place."""
+    logs, snapshot_changes = in_parallel(
+        warehouse.spark,
+        lambda: load(warehouse, landing.read(tables.LOG_PAGES)),
+        lambda: refresh_snapshots(warehouse, landing),
     )
+    return Sync(logs, snapshot_changes)
 
 
 def load_logs(warehouse: Warehouse, pages: DataFrame, above: int | None = None) -> LogLoad:
     """Append the first copy of each log that the store lacks, if need be only ids ``above`` a mark."""
     with staged(paged.page_items(pages, paged.LOG_ITEM)) as items:
         counts = count_pages(items)
-        wanted = items if above is None else items.where(F.col("id") > above)
-        rows = stage(warehouse.missing(ODS_LOGS, paged.first_fetched(wanted, paged.LOG_ITEM)).drop("fetch_order"))
-    warehouse.append(ODS_LOGS, rows)
-    added = rows.count()
-    load = LogLoad(rows, added, counts.items - counts.items_without_id - added, above, counts)
+        wanted = items.where(F.col("id").isNotNull() if above is None else F.col("id") > above)
+        ids = stage(warehouse.missing(ODS_LOGS, wanted.select("id").distinct()))
+        warehouse.append(ODS_LOGS, paged.first_fetched(wanted, paged.LOG_ITEM).join(ids, "id", "left_semi"))
+    added = ids.count()
+    load = LogLoad(ids, added, counts.items - counts.items_without_id - added, above, counts)
     log.info("logs: %d added, %d skipped", load.added, load.skipped)
     return load
 
@@ -149,12 +148,11 @@ def load_snapshot(warehouse: Warehouse, pages: DataFrame, shape: paged.ItemShape
     table = shape.table
     with staged(paged.last_fetched(paged.page_items(pages, shape), shape)) as rows:
         stored = warehouse.read(table, Days.of(days_in(rows, "sync_date"))).selectExpr(*table.key, "true AS was_stored")
-        changes = (
+        changes = stage(
             rows.join(stored, list(table.key), "left")
             .groupBy(*named(table_name=f"'{table.name}'"), "sync_date")
             .agg(*named(inserted_count="count_if(was_stored IS NULL)", replaced_count="count(was_stored)"))
         )
-        changes = stage(changes)
         warehouse.upsert(table, rows)
     return changes
 

@@ -68,7 +68,10 @@ def _narrowed_to(raw_logs: DataFrame, wanted: DataFrame) -> DataFrame:
 def backfill_day(
     warehouse: Warehouse, raw_logs: DataFrame, day: date, as_of: date | None = None, document: str | None = None
 ) -> None:
-    """Rebuild one day's detail rows, aggregates and funnel row from the raw logs. Other days stay."""
+    """Rebuild one day's detail rows, aggregates and funnel row from the raw logs.
+
+    Other days stay as they are, so if a correction moved a log to another day, backfill both.
+    """
     logs = clean_logs(raw_logs.where(F.col("created_at").between(*day_bounds(day, warehouse.zone))), warehouse.zone)
     that_day = Days(day, day)
     warehouse.replace(tables.DWD_LOGS, without_copies(logs, ["log_id"]), that_day)

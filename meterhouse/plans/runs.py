@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import logging
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 from meterhouse import tables
@@ -24,14 +27,17 @@ METRIC_DAYS = 30
 def full_load(warehouse: Warehouse, landing: Landing, as_of: date | None = None, document: str | None = None) -> None:
     """Load every fetched page, build every table over all days and export the dashboard."""
     warehouse.create(*tables.ALL_LAYERS)
-    ingest.sync_full(warehouse, landing)
+    with _step("raw layer"):
+        ingest.sync_full(warehouse, landing)
     build_all(warehouse, as_of)
-    export_dashboard(warehouse, document)
+    with _step("dashboard"):
+        export_dashboard(warehouse, document)
 
 
 def build_all(warehouse: Warehouse, as_of: date | None = None) -> None:
     """Build the three later layers from the stored raw tables, over all days."""
-    layers.convert_pending_loads(warehouse)
+    with _step("detail logs"):
+        layers.convert_pending_loads(warehouse)
     _build_above_detail(warehouse, ALL_DAYS, ALL_DAYS, as_of)
 
 
@@ -45,21 +51,35 @@ def daily_update(
     """
     today = today or today_in(warehouse.zone)
     metric_days = Days(today - timedelta(days=METRIC_DAYS), today)
-    ingest.sync_incremental(warehouse, landing)
-    layers.convert_pending_loads(warehouse)
+    with _step("raw layer"):
+        ingest.sync_incremental(warehouse, landing)
+    with _step("detail logs"):
+        layers.convert_pending_loads(warehouse)
     aggregate_days = days_back(today, AGGREGATE_DAYS) | layers.unaggregated_days(warehouse)
     log.info("restating the aggregates of %d days", len(aggregate_days))
     _build_above_detail(warehouse, Days.of(aggregate_days), metric_days, today)
-    export_dashboard(warehouse, document)
+    with _step("dashboard"):
+        export_dashboard(warehouse, document)
     return metric_days
 
 
 def _build_above_detail(warehouse: Warehouse, aggregate_days: Days, metric_days: Days, as_of: date | None) -> None:
-    layers.build_aggregates(warehouse, aggregate_days, as_of)
+    with _step("aggregates"):
+        layers.build_aggregates(warehouse, aggregate_days, as_of)
     # The lifecycle has every user's dates of use, which spares the user table a scan of all logs.
     used = warehouse.read(tables.DWS_USER_LIFECYCLE)
-    in_parallel(
-        warehouse.spark,
-        lambda: layers.convert_users(warehouse, warehouse.read(tables.ODS_USERS), used),
-        lambda: layers.build_metrics(warehouse, metric_days),
-    )
+    with _step("detail users and metrics"):
+        in_parallel(
+            warehouse.spark,
+            lambda: layers.convert_users(warehouse, warehouse.read(tables.ODS_USERS), used),
+            lambda: layers.build_metrics(warehouse, metric_days),
+        )
+
+
+@contextmanager
+def _step(name: str) -> Iterator[None]:
+    """Log a step's start and duration. A failure passes through and ends the run."""
+    log.info("%s: started", name)
+    started = time.monotonic()
+    yield
+    log.info("%s: done in %.1f s", name, time.monotonic() - started)

@@ -37,14 +37,17 @@ def payments_and_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def totals_of(logs: DataFrame) -> DataFrame:
+    """The daily totals, straight from detail logs."""
     return daily_totals(users.daily_activity(logs))
 
 
 def profiles_of(logs: DataFrame) -> DataFrame:
+    """The users' lifetime profiles, straight from detail logs."""
     return users.profiles(users.log_activity(logs))
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in the shared checkpoint folder."""
     return Warehouse(spark, new_folder(spark, "warehouse"))
 
 

@@ -58,7 +58,7 @@ def latest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw store after a sweep of all pages; ``is_new`` marks the logs that it added."""
     warehouse = imported_warehouse(spark, data_dir)
-    added = ingest.sync_full(warehouse, Landing(spark, data_dir)).logs.rows
+    added = ingest.sync_full(warehouse, Landing(spark, data_dir)).logs.ids
     return _marked_store(warehouse, added.selectExpr("id", "true AS is_new"), is_new=False)
 
 
