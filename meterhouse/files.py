@@ -42,15 +42,18 @@ class Files:
             if not name.startswith(("_", ".")):
                 yield name
 
-    def read_text(self, path: str) -> str:
+    def read_note(self, path: str) -> str:
+        """The text of a small file, or '' if there is none."""
         system, located = self._locate(path)
+        if not system.exists(located):
+            return ""
         stream = system.open(located)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_note(self, path: str, text: str) -> None:
         system, located = self._locate(path)
         stream = system.create(located, True)
         try:
@@ -73,12 +76,15 @@ class Files:
         context.rename(system.makeQualified(self._path(source)), system.makeQualified(located), options)
 
     @contextmanager
-    def temporary_folder(self, parent: str) -> Iterator[str]:
+    def temporary_folder(self, parent: str, keep_on_failure: bool = False) -> Iterator[str]:
         """Make a folder with a new name and remove it again when the block ends."""
         folder = f"{parent}/tmp-{uuid4().hex}"
         self.make_folder(folder)
+        keep = keep_on_failure
         try:
             yield folder
+            keep = False
         finally:
-            system, located = self._locate(folder)
-            system.delete(located, True)
+            if not keep:
+                system, located = self._locate(folder)
+                system.delete(located, True)

@@ -103,12 +103,12 @@ def load_new_logs(warehouse: Warehouse, pages: DataFrame) -> LogLoad:
     mark is therefore noted until the load is complete, and a rerun starts from the noted one.
     """
     note = f"{warehouse.path(ODS_LOGS)}/_unfinished_above"
-    noted = warehouse.files.exists(note) and warehouse.files.read_text(note)
+    noted = warehouse.files.read_note(note)
     mark = int(noted) if noted else _highest_stored_id(warehouse)
     if not noted:
-        warehouse.files.write_text(note, str(mark))
+        warehouse.files.write_note(note, str(mark))
     load = load_logs(warehouse, pages, above=mark)
-    warehouse.files.write_text(note, "")
+    warehouse.files.write_note(note, "")
     return load
 
 

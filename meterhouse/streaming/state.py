@@ -37,7 +37,7 @@ class BatchState:
         path = f"{self._folder}/{name}/batch={self._batch_id}"
         if not self._files.exists(f"{path}/_recorded"):
             rows.write.parquet(path, "overwrite")
-            self._files.write_text(f"{path}/_recorded", "")
+            self._files.write_note(f"{path}/_recorded", "")
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def earlier(self, name: str, like: DataFrame) -> DataFrame:

@@ -94,9 +94,7 @@ class Warehouse:
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Store ``rows``, one per key, each replacing whole any stored row with its key."""
         if table.split == Split.DAY:
-            days = Days.of(self._days_holding(table, rows))
-            kept = self.read(table, days).join(rows.select(*table.key), list(table.key), "left_anti")
-            self.replace(table, kept.unionByName(_conform(table, rows)), days)
+            self._upsert_by_day(table, _conform(table, rows))
         elif self.is_written(table):
             old = self.read(table).withColumn("is_new", F.lit(False))
             new = _conform(table, rows).withColumn("is_new", F.lit(True))
@@ -104,6 +102,27 @@ class Warehouse:
         else:
             self.replace(table, rows)
 
+    def _upsert_by_day(self, table: Table, rows: DataFrame) -> None:
+        """Rewrite the days that change, from a copy that is kept until they are all in place.
+
+        These are the raw tables, which cannot be rebuilt, and a kill in the middle of swapping a
+        partition can lose it. The next upsert then puts back from the copy whatever is missing.
+        """
+        note, reader = f"{self.path(table)}/_rewriting_from", self.spark.read.schema(table.schema)
+        if copy := self.files.read_note(note):
+            self.insert_missing(table, reader.parquet(self.root + copy))
+            self.files.write_note(note, "")
+        days = Days.of(self._days_holding(table, rows))
+        if not self._partitions(table, days):
+            self.append(table, rows)
+            return
+        kept = self.read(table, days).join(rows.select(*table.key), list(table.key), "left_anti")
+        with self.files.temporary_folder(f"{self.path(table)}/_copies", keep_on_failure=True) as folder:
+            rows.unionByName(kept).write.parquet(f"{folder}/rows")
+            self.files.write_note(note, f"{folder}/rows".removeprefix(self.root))
+            self.replace(table, reader.parquet(f"{folder}/rows"), days)
+            self.files.write_note(note, "")
+
     def _days_holding(self, table: Table, rows: DataFrame) -> set[date]:
         """The days of ``rows`` and of the stored rows that they replace."""
         dates = rows.select(table.date_column)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterhouse import Days, scratch
 from meterhouse.session import in_parallel
 from meterhouse.tables import Split, Table
-from tests.support import data_files, frame, rows_of
+from tests.support import Stop, data_files, frame, rows_of
 
 JAN_1, JAN_2, JAN_3, FEB_1 = date(2025, 1, 1), date(2025, 1, 2), date(2025, 1, 3), date(2025, 2, 1)
 STORED = [(1, JAN_1, "old"), (2, JAN_2, "old"), (3, JAN_3, "old"), (4, FEB_1, "old")]
@@ -72,6 +72,22 @@ def test_a_failed_rewrite_leaves_the_old_rows(warehouse, table, rows):
     assert rows_of(warehouse.read(table)) == STORED
 
 
+@pytest.mark.parametrize("table", [Split.DAY], indirect=True)
+def test_an_upsert_killed_while_swapping_a_day_loses_no_row(warehouse, table, rows, monkeypatch):
+    replace = warehouse.replace
+
+    def lose_the_day(table, _, days):
+        replace(table, rows(), days)
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(warehouse, "replace", lose_the_day)
+        warehouse.upsert(table, rows((5, JAN_2, "new")))
+    assert warehouse.read(table, Days.of([JAN_2])).isEmpty()
+    warehouse.upsert(table, rows((5, JAN_2, "newer")))
+    assert rows_of(warehouse.read(table)) == [*STORED, (5, JAN_2, "newer")]
+
+
 def test_a_backwards_range_is_refused():
     with pytest.raises(ValueError, match="after its end"):
         Days(JAN_2, JAN_1)
