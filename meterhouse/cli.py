@@ -65,6 +65,7 @@ OPTIONS = {
     "last_id": {"type": int},
     "table": {"choices": EXPORTABLE, "metavar": "table", "help": "one of: %(choices)s"},
     "folder": {"help": "a folder that does not exist yet"},
+    "statement": {"help": "for example 'SELECT * FROM ads_daily_summary'"},
     "stream": {"choices": STREAMS},
     "query": {"type": _ready_made_query, "help": "module.function in meterhouse.queries, such as quality.id_gaps"},
 }
@@ -199,11 +200,12 @@ def _stream(args: Namespace) -> None:
 
 def _query(args: Namespace) -> None:
     """run a ready-made query on the landing folder"""
-    rows = args.query(args.landing.spark, args.landing.folder)
-    if args.output:
-        rows.write.parquet(args.output, "errorifexists")
-    else:
-        _show(rows)
+    _deliver(args.query(args.landing.spark, args.landing.folder), args.output)
+
+
+def _sql(args: Namespace) -> None:
+    """run Spark SQL on the warehouse's tables"""
+    _deliver(args.warehouse.sql(args.statement), args.output)
 
 
 COMMANDS = {
@@ -230,6 +232,7 @@ COMMANDS = {
     "export-csv": (_export_csv, "--warehouse --start --end table folder"),
     "stream": (_stream, "--warehouse --landing --poll-seconds --files-per-batch stream"),
     "query": (_query, "--landing --output query"),
+    "sql": (_sql, "--warehouse --output statement"),
 }
 
 
@@ -260,6 +263,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         return args.run(args) or 0
 
 
+def _deliver(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        rows.write.parquet(folder, "errorifexists")
+    else:
+        _show(rows)
+
+
 def _show(*results: DataFrame) -> None:
     for rows in results:
         rows.show(SHOWN_ROWS, truncate=False)

@@ -70,10 +70,15 @@ def merged_extremes(extremes: Mapping[str, str]) -> dict[str, str]:
     return {name: f"{extreme.partition('(')[0]}({name})" for name, extreme in extremes.items()}
 
 
-def within_id_span(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
-    """Narrow ``stored`` to the span of the incoming ids, so that a probe skips most of its files."""
+def id_span(incoming: DataFrame, column: str) -> Column:
+    """A predicate of literals for the span of the incoming ids, by which a scan can skip most files."""
     low, high = incoming.selectExpr(f"min({column})", f"max({column})").first()
-    return stored.where("false" if low is None else F.col(column).between(low, high))
+    return F.lit(False) if low is None else F.col(column).between(low, high)
+
+
+def within_id_span(stored: DataFrame, incoming: DataFrame, column: str) -> DataFrame:
+    """The stored rows that can match an incoming id."""
+    return stored.where(id_span(incoming, column))
 
 
 def side_by_side(*single_rows: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from meterhouse.tables import Table
 # A load too small to give every core a full file is cut finer, down to a quarter of this.
 ROWS_PER_FILE = 1_000_000
 
-# Blocks of 2^16 consecutive ids stay in one file, which lets a probe for ids skip most pages.
-BLOCK_BITS = 16
+# Blocks of 2^12 consecutive ids stay in one file, so that its ids pack into full bitmaps when probed.
+BLOCK_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ def measure_load(table: Table, rows: DataFrame) -> LoadSize:
     per_file = min(ROWS_PER_FILE, max(per_core, ROWS_PER_FILE / 4))
     return LoadSize(
         {row.day: math.ceil(row.size / per_file) for row in days},
-        is_flooded=any(row.fullest_block > 2 * 2**BLOCK_BITS for row in days),
+        is_flooded=any(row.fullest_block > per_file / 2 for row in days),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterhouse import tables
 from meterhouse.functions.times import day_bounds
 from meterhouse.operators.detail import latest_snapshot
+from meterhouse.operators.keyed import id_span
 from meterhouse.plans import ingest, reload, reports
 from meterhouse.plans.bookkeeping import book_loads
 from meterhouse.queries.inputs import imported_warehouse, landed, new_warehouse
@@ -120,4 +121,7 @@ def _loaded_snapshots(spark: SparkSession, data_dir: str, source: tables.Table)
 
 
 def _marked_store(warehouse: Warehouse, marks: DataFrame, **unmarked: bool | str) -> DataFrame:
-    return warehouse.read(tables.ODS_LOGS).join(marks, "id", "left").fillna(unmarked)
+    """The raw store with a mark per id. Only the span of the marked ids takes part in the join."""
+    store, span = warehouse.read(tables.ODS_LOGS), id_span(marks, "id")
+    marked = store.where(span).join(marks, "id", "left")
+    return marked.unionByName(store.where(~span), allowMissingColumns=True).fillna(unmarked)

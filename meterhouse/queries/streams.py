@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import tables
+from meterhouse.operators.keyed import within_id_span
 from meterhouse.queries.inputs import imported_warehouse, new_warehouse
 from meterhouse.sources.landing import Landing
 from meterhouse.streaming import aggregates, loads
@@ -14,7 +15,8 @@ def ingested_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs that streaming the pages adds to the raw store, as stored."""
     warehouse = imported_warehouse(spark, data_dir, tables.ODS_LOGS)
     store = loads.RAW_LOGS.drain(warehouse, Landing(spark, data_dir))
-    return store.join(loads.ingested_ids(warehouse), "id", "left_semi")
+    added = loads.ingested_ids(warehouse)
+    return within_id_span(store, added, "id").join(added, "id", "left_semi")
 
 
 def user_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

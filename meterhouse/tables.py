@@ -149,6 +149,8 @@ DWS_USER_LIFECYCLE = Table(
     key=("user_id",),
     date_column="first_use_date",
 )
+
+# The lifecycle as a stream can keep it, without the columns that change with the mere passing of days.
 DWS_USER_PROFILE = Table(
     "dws_user_profile",
     "user_id bigint, first_use_date date, first_model string, first_channel_id bigint, "
@@ -275,3 +277,14 @@ METRIC_LAYER = (
     ADS_REPURCHASE_ANALYSIS,
 )
 ALL_LAYERS = RAW_LAYER + DETAIL_LAYER + AGGREGATE_LAYER + METRIC_LAYER
+SUPPORTING_TABLES = (
+    ODS_LOOKUPS,
+    DWD_REJECTED_LOGS,
+    DWS_USER_PROFILE,
+    DWS_USER_ACTIVITY,
+    DWS_DAILY_TOTALS,
+    SYNC_LOADS,
+    SYNC_RECORDS,
+    SYNC_PROGRESS,
+    CONVERTED_LOADS,
+)

@@ -18,7 +18,7 @@ from meterhouse.days import ALL_DAYS, Days, days_in
 from meterhouse.files import Files
 from meterhouse.operators.keyed import id_bitmaps, last_per_key, not_in_bitmaps, within_id_span, without_copies
 from meterhouse.operators.layout import into_day_files, measure_load
-from meterhouse.tables import Split, Table
+from meterhouse.tables import ALL_LAYERS, SUPPORTING_TABLES, Split, Table
 from meterhouse.vocabulary import BUSINESS_ZONE
 
 
@@ -39,9 +39,11 @@ class Warehouse:
         return f"{self.root}/{table.name}"
 
     def create(self, *tables: Table) -> None:
-        """Create the tables that do not exist yet, empty."""
+        """Create the tables that do not exist yet, empty, each with its declared schema in ``_schema``."""
         for table in tables:
-            self.files.make_folder(self.path(table))
+            declaration = f"{self.path(table)}/_schema"
+            if self.files.read_note(declaration) != table.schema:
+                self.files.write_note(declaration, table.schema)
 
     def is_written(self, table: Table) -> bool:
         """Whether any job has stored rows in the table."""
@@ -55,6 +57,13 @@ class Warehouse:
         """The rows of the table's latest day or month, without listing any others."""
         return self._scan(table, sorted(self._partitions(table, ALL_DAYS))[-1:])
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL in which the tables go by their names. Only those it names are listed."""
+        for table in ALL_LAYERS + SUPPORTING_TABLES:
+            if table.name in statement.lower():
+                self.read(table).createOrReplaceTempView(table.name)
+        return self.spark.sql(statement)
+
     def missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key, which must begin with an id, is not stored."""
         if not self.is_written(table):

@@ -47,11 +47,13 @@ def test_a_warehouse_is_run_from_the_command_line(warehouse, land, tmp_path, cap
         ["export-csv", "ads_daily_summary", f"{tmp_path}/csv"],
         ["stream", "sync-progress"],
         ["query", "quality.id_gaps"],
+        ["sql", "SELECT sum(topup_amount) AS paid FROM DWD_LOGS", "--output", f"{tmp_path}/paid"],
     ]
     assert [run(*step) for step in steps] == [0] * len(steps)
     assert used == set(cli.COMMANDS)
     assert rows_of(warehouse.read(tables.DWD_LOGS), "log_id") == [(1,), (2,), (3,), (4,), (5,)]
     assert [row["total_calls"] for row in json.loads((tmp_path / "board.json").read_bytes())["daily_trends"]] == [3, 1]
+    assert rows_of(warehouse.spark.read.parquet(f"{tmp_path}/paid")) == [(12,)]
     assert "gap_start" in capsys.readouterr().out
 
 

@@ -34,6 +34,7 @@ def rows(spark, table, warehouse):
 
 def test_a_table_that_was_never_written_is_empty_and_typed(warehouse, table):
     warehouse.create(table)
+    assert Path(warehouse.path(table), "_schema").read_text() == table.schema
     assert warehouse.read(table).dtypes == list(table.types.items())
     assert warehouse.read(table).isEmpty()
 
