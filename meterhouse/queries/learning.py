@@ -20,12 +20,12 @@ log = logging.getLogger(__name__)
 
 
 def churn_scores(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 2, 13)) -> DataFrame:
-    """Each recent caller's chance of making no call in the next two weeks, and whether they did not."""
+    """Each recent caller's chance of making no call in the next two weeks, beside the true outcome."""
     return _scored(spark, data_dir, propensity.CHURN, cutoff)
 
 
 def conversion_scores(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 28)) -> DataFrame:
-    """Each unpaid caller's chance of topping up in the next 30 days, and whether they did."""
+    """Each unpaid caller's chance of topping up in the next 30 days, beside the true outcome."""
     return _scored(spark, data_dir, propensity.CONVERSION, cutoff)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,11 +45,11 @@ def lookup_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.ODS_LOOKUPS)
 
 
-def searched_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logs of the saved searches, and those of the token that was used last."""
+def searched_logs(spark: SparkSession, data_dir: str, searches: Mapping[str, LogFilter] = SAVED_SEARCHES) -> DataFrame:
+    """The logs of the named ``searches``, and as ``latest_token`` those of the token that was used last."""
     raw_logs = landed(spark, data_dir)
     latest = latest_token_filter(raw_logs)
-    return extract_logs(raw_logs, SAVED_SEARCHES | ({"latest_token": latest} if latest else {}))
+    return extract_logs(raw_logs, {**searches, "latest_token": latest} if latest else searches)
 
 
 def latest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
