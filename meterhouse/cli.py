@@ -147,6 +147,11 @@ def _convert(args: Namespace) -> None:
     _show(layers.convert_load(args.warehouse, raw_logs).orderBy("log_date"))
 
 
+def _replay_users(args: Namespace) -> None:
+    """build the masked user table from every snapshot, deleted accounts included"""
+    layers.replay_user_snapshots(args.warehouse, *map(args.warehouse.read, (tables.ODS_USERS, tables.ODS_LOGS)))
+
+
 def _build_aggregates(args: Namespace) -> None:
     """build the daily aggregates and the lifecycle"""
     layers.build_aggregates(args.warehouse, Days(args.start, args.end), args.today)
@@ -222,6 +227,7 @@ COMMANDS = {
     "gaps": (_gaps, "--warehouse"),
     "build-detail": (_build_detail, "--warehouse"),
     "convert": (_convert, "--warehouse --start --end"),
+    "replay-users": (_replay_users, "--warehouse"),
     "build-aggregates": (_build_aggregates, "--warehouse --start --end --today"),
     "build-metrics": (_build_metrics, "--warehouse --start --end --today"),
     "full-load": (_full_load, "--warehouse --landing --today --document"),

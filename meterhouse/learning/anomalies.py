@@ -10,6 +10,8 @@ nothing, so the evidence of a whole stretch is weighed together.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from meterhouse.functions.expressions import named
@@ -25,14 +27,17 @@ LOW_SHARE = 0.25
 ALARM_SCORE = 9.0
 
 
-def load_anomalies(logs: DataFrame) -> DataFrame:
+def load_anomalies(logs: DataFrame, until: datetime | None = None) -> DataFrame:
     """One row per suspect stretch of the ``metric`` calls or revenue; ``end_time`` is exclusive.
 
     ``observed`` and ``expected`` are in calls or in money. Revenue is judged by the number of
     paid top-ups, because single amounts vary too much; that also catches top-ups whose text has
     stopped yielding an amount.
+
+    ``until`` is the local time up to which logs should have landed. Without it the check ends at
+    the last log, and cannot see a sync that is still broken.
     """
-    hours = _with_expectation(_hourly_events(logs))
+    hours = _with_expectation(_hourly_events(logs, until))
     in_order = "OVER (PARTITION BY metric ORDER BY hour)"
     low = hours.where(f"events <= {LOW_SHARE} * normal").selectExpr("*", f"hour - row_number() {in_order} AS stretch")
     shortfall = "sum(normal - events) + coalesce(sum(events) * ln(try_divide(sum(events), sum(normal))), 0)"
@@ -49,7 +54,7 @@ def load_anomalies(logs: DataFrame) -> DataFrame:
     return stretches.where(f"score >= {ALARM_SCORE}").drop("stretch")
 
 
-def _hourly_events(logs: DataFrame) -> DataFrame:
+def _hourly_events(logs: DataFrame, until: datetime | None) -> DataFrame:
     """Events and their value per metric and local hour since 1970, silent hours included.
 
     This is the only step whose input grows with the logs. A silence is filled in only as far as a
@@ -58,9 +63,10 @@ def _hourly_events(logs: DataFrame) -> DataFrame:
     busy = logs.groupBy(*named(hour="unix_date(log_date) * 24 + log_hour")).agg(
         *named(calls=f"count_if(log_type = {CALL})", payments="count_if(topup_amount > 0)", revenue="sum(topup_amount)")
     )
-    silent_hours = "coalesce(lead(hour) OVER (ORDER BY hour) - hour - 1, 0)"
-    spans = busy.selectExpr("*", f"hour + least({silent_hours}, {24 * 2 * NEIGHBOUR_DAYS}) AS until")
-    grid = spans.selectExpr("*", "posexplode(sequence(hour, until)) AS (silence, grid_hour)")
+    end_hour = f"timestampdiff(HOUR, {EPOCH}, TIMESTAMP_NTZ '{until}')" if until else "NULL"
+    silent_hours = f"greatest(coalesce(lead(hour) OVER (ORDER BY hour), {end_hour}) - hour - 1, 0)"
+    spans = busy.selectExpr("*", f"hour + least({silent_hours}, {24 * 2 * NEIGHBOUR_DAYS}) AS last_hour")
+    grid = spans.selectExpr("*", "posexplode(sequence(hour, last_hour)) AS (silence, grid_hour)")
     metrics = "stack(2, 'calls', calls, double(calls), 'revenue', payments, double(revenue)) AS (metric, events, value)"
     return grid.selectExpr("grid_hour", "silence", metrics).select(
         "metric",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +44,9 @@ def demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2025
     return demand.forecast_week(model_calls, cutoff)
 
 
-def load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_anomalies(spark: SparkSession, data_dir: str, until: datetime | None = None) -> DataFrame:
     """The stretches of hours whose calls or revenue fall so far short that a sync seems broken."""
-    return anomalies.load_anomalies(detail_logs(spark, data_dir))
+    return anomalies.load_anomalies(detail_logs(spark, data_dir), until)
 
 
 def _scored(spark: SparkSession, data_dir: str, question: propensity.Question, cutoff: date) -> DataFrame:

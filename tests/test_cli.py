@@ -27,6 +27,7 @@ def test_a_warehouse_is_run_from_the_command_line(warehouse, land, tmp_path, cap
     assert [run("import"), run("sync-incremental"), run("verify")] == [0, 0, 1]
     steps = [
         ["convert", "--end", "2025-01-10"],
+        ["replay-users"],
         ["build-detail"],
         ["build-aggregates", "--today", "2025-01-12"],
         ["build-metrics", "--start", "2025-01-10"],

@@ -123,3 +123,9 @@ def test_the_known_holes_in_the_tables_are_found(spark, data_dir):
     holes = [datetime(2024, 12, 2, 12), datetime(2025, 2, 5, 12), datetime(2025, 2, 18, 17)]
     assert sorted(hole for hole in holes for row in found if row.start_time <= hole < row.end_time) == holes
     assert len(found) == len(holes)
+
+
+def test_a_sync_that_is_still_broken_is_found_given_the_time(spark, data_dir):
+    now = datetime(2025, 2, 28, 14, 30)
+    found = learning.load_anomalies(spark, data_dir, until=now).where("metric = 'calls'")
+    assert rows_of(found, "start_time", "end_time")[-1] == (datetime(2025, 2, 28, 2), datetime(2025, 2, 28, 14))
