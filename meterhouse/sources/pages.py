@@ -15,6 +15,7 @@ from meterhouse import tables
 from meterhouse.functions.expressions import named
 from meterhouse.functions.json_fields import STANDARD_JSON, with_object, with_plain_emoji
 from meterhouse.operators.keyed import first_per_key, last_per_key
+from meterhouse.session import estimated_bytes
 from meterhouse.tables import Table
 
 # Items stay text until the page is opened, so that one odd item cannot spoil its neighbours.
@@ -24,6 +25,9 @@ BARE_ENVELOPE = "data array<string>"
 # Columns whose field in the gateway's answers has another name.
 FIELD_NAMES = {"group_name": "group"}
 
+# Larger inputs come in enough splits of their own, and are parsed without a shuffle.
+SMALL_INPUT_BYTES = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class ItemShape:
@@ -129,8 +133,9 @@ def audit_log_pages(pages: DataFrame) -> DataFrame:
 
 def _over_all_cores(pages: DataFrame) -> DataFrame:
     """Pages compress so well that a night's worth can be one small file, yet parsing them is slow."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(cores, "page_id") if 0 < len(pages.inputFiles()) < cores else pages
+    if estimated_bytes(pages) > SMALL_INPUT_BYTES:
+        return pages
+    return pages.repartition(pages.sparkSession.sparkContext.defaultParallelism, "page_id")
 
 
 def _identified(items: DataFrame) -> DataFrame:
