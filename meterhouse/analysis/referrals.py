@@ -2,8 +2,8 @@
 
 Chains may be of any length and may loop. Both analyses use pointer doubling: every pass replaces
 a user's known ancestor by that ancestor's, so a chain of depth d takes about log2(d) passes, and
-no pass has more rows than there are users. Each pass is staged, and a user whose chain has ended
-stops climbing.
+no pass has more rows than there are users. Each pass is staged until the result is, and a user
+whose chain has ended stops climbing.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row
 from meterhouse.functions.expressions import money, named
 from meterhouse.operators import skew
 from meterhouse.operators.detail import latest_snapshot
-from meterhouse.scratch import stage
+from meterhouse.scratch import Stager, stage, workspace
 
 # What one user adds to the totals of those above them, and how such shares add up.
 _OWN_SHARE = {"users": "1L", "payers": "if(own_revenue > 0, 1L, 0L)", "revenue": "CAST(own_revenue AS decimal(38,6))"}
@@ -34,6 +34,11 @@ def invitations(snapshots: DataFrame) -> DataFrame:
 
 def roots(invited: DataFrame) -> DataFrame:
     """The user at the top of each user's chain and the links up to them, unless the chain loops."""
+    with workspace(invited.sparkSession) as keep:
+        return stage(_climb_to_roots(invited, keep))
+
+
+def _climb_to_roots(invited: DataFrame, keep: Stager) -> DataFrame:
     start = invited.select(
         *named(
             user_id="user_id",
@@ -47,7 +52,7 @@ def roots(invited: DataFrame) -> DataFrame:
     # Any chain that ends has a member that finishes in the next pass; without one, only loops remain.
     while remaining not in (0, before):
         above = finished.union(climbing).toDF("ancestor", "next_ancestor", "next_depth", "next_rooted")
-        doubled = stage(
+        doubled = keep(
             _look_up(climbing, above, "inner", remaining).select(
                 "user_id", *named(ancestor="next_ancestor", depth="depth + next_depth", rooted="next_rooted")
             )
@@ -68,9 +73,11 @@ def downlines(invited: DataFrame, revenue: DataFrame) -> DataFrame:
     with_revenue = invited.join(revenue, "user_id", "left")
     users = stage(with_revenue.select(*invited.columns, *named(own_revenue=money("revenue"))))
     inviters = users.where("inviter_id IS NOT NULL").groupBy(*named(user_id="inviter_id"))
+    with workspace(invited.sparkSession) as keep:
+        subtrees = stage(_subtree_totals(users, keep))
     return (
         inviters.agg(*named(direct_invitees="count(*)"))
-        .join(_subtree_totals(users), "user_id")
+        .join(subtrees, "user_id")
         .join(users, "user_id")
         .select(
             "user_id",
@@ -84,7 +91,7 @@ def downlines(invited: DataFrame, revenue: DataFrame) -> DataFrame:
     )
 
 
-def _subtree_totals(users: DataFrame) -> DataFrame:
+def _subtree_totals(users: DataFrame, keep: Stager) -> DataFrame:
     """Totals over each user and all whose chain reaches them.
 
     After k passes a user holds the totals of the 2^k levels from themself down, and hands them to
@@ -101,7 +108,7 @@ def _subtree_totals(users: DataFrame) -> DataFrame:
         )
         handed_up = climbing.selectExpr("ancestor AS user_id", *_SUMS)
         merged = kept.unionByName(handed_up, allowMissingColumns=True).groupBy("user_id")
-        passes.append(stage(merged.agg(*named(ancestor="max(ancestor)", least_id="min(least_id)", **_SUMS))))
+        passes.append(keep(merged.agg(*named(ancestor="max(ancestor)", least_id="min(least_id)", **_SUMS))))
         state, before = _progress(passes[-1]), state
 
     shares = [rows.where("ancestor IS NULL").select("user_id", *_SUMS) for rows in passes]
@@ -136,5 +143,5 @@ def _totals_in_loops(looped: DataFrame, users: DataFrame, size: int) -> DataFram
 def _look_up(users: DataFrame, ancestors: DataFrame, how: str, size: int | None = None) -> DataFrame:
     """Join users to their ``ancestor``'s row. One inviter may stand above most users, so this salts."""
     fits_one_task = size is not None and size <= skew.ROWS_PER_TASK
-    heavy = {} if fits_one_task else skew.heavy_keys(users, "ancestor")
+    heavy = None if fits_one_task else skew.heavy_keys(users, "ancestor")
     return skew.salted_join(users, ancestors, ["ancestor"], how, heavy=heavy, spread_by="user_id")

@@ -30,6 +30,19 @@ class Files:
         if not system.mkdirs(located):
             raise OSError(f"cannot create the folder {path}")
 
+    def folder_until_exit(self, parent: str) -> str:
+        """Make a folder with a new name, which is removed when the application ends."""
+        folder = f"{parent}/meterhouse-{uuid4().hex}"
+        self.make_folder(folder)
+        system, located = self._locate(folder)
+        system.deleteOnExit(located)
+        return folder
+
+    def uri(self, path: str) -> str:
+        """The path in full, with its scheme, as libraries outside Spark need it."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toUri().toASCIIString()
+
     def parent(self, path: str) -> str:
         system, located = self._locate(path)
         return system.makeQualified(located).getParent().toString()
@@ -54,10 +67,13 @@ class Files:
             stream.close()
 
     def write_note(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         system, located = self._locate(path)
         stream = system.create(located, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

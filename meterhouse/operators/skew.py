@@ -1,44 +1,65 @@
 """Joins that stay balanced when a few keys, such as a reseller's account, hold most of the rows.
 
 Adaptive execution only splits a skewed join whose sides both come straight from a shuffle, which
-a lookup into an aggregate does not. Here the heavy keys are salted explicitly.
+a lookup into an aggregate does not. Here the heavy keys are salted explicitly, however many there are.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.scratch import stage
+
 ROWS_PER_TASK = 500_000
 
-# Any further key holds under 1% of the rows and is joined in one piece.
-MAX_SALTED_KEYS = 100
+# So many rows of a few fixed-width columns take some tens of megabytes as a hash table.
+BROADCAST_ROWS = 500_000
+
 
+def broadcast_if_few(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark narrow rows for broadcast if their count allows it. Pass staged rows, which are cheap to count."""
+    count = rows.count() if count is None else count
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
 
-def heavy_keys(rows: DataFrame, key: str, weight: str = "1") -> dict[int, int]:
-    """The integer keys with too many rows for one task, each with the number of tasks it needs.
+
+def heavy_keys(rows: DataFrame, key: str, weight: str = "1", limit: int | None = None) -> DataFrame | None:
+    """Each ``key`` with too many rows for one task and the ``splits`` it needs, or None if there is none.
 
     ``weight`` says how many rows each row stands for, where they have been counted already.
     """
+    limit = limit or ROWS_PER_TASK
     sizes = rows.where(f"{key} IS NOT NULL").groupBy(key).agg(F.expr(f"sum({weight}) AS size"))
-    heaviest = sizes.where(f"size > {ROWS_PER_TASK}").orderBy(F.desc("size")).take(MAX_SALTED_KEYS)
-    return {value: math.ceil(size / ROWS_PER_TASK) for value, size in heaviest}
+    heavy = stage(sizes.where(f"size > {limit}").selectExpr(key, f"int(ceil(size / {limit})) AS splits"))
+    count = heavy.count()
+    return broadcast_if_few(heavy, count) if count else None
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, *, heavy: dict[int, int], spread_by: str
+    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, *, heavy: DataFrame | None, spread_by: str
 ) -> DataFrame:
     """An inner or left join on ``on``, whose first column has the ``heavy`` keys.
 
-    The rows of a heavy key are spread by the column ``spread_by``, and only that key's lookup
+    The rows of a heavy key are spread by the columns ``spread_by``, and only that key's lookup
     rows are copied. The result is that of a plain join whatever ``heavy`` holds.
     """
-    if not heavy:
+    if heavy is None:
         return rows.join(lookup, on, how)
-    cases = " ".join(f"WHEN {value} THEN {tasks}" for value, tasks in heavy.items())
-    splits = f"CASE {on[0]} {cases} ELSE 1 END"
-    spread = rows.selectExpr("*", f"pmod(hash({spread_by}), {splits}) AS salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {splits} - 1)) AS salt")
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(heavy, on[0], "left").selectExpr(*side.columns, f"{salt} AS salt")
+
+    spread = salted(rows, f"pmod(hash({spread_by}), coalesce(splits, 1))")
+    copies = salted(lookup, "explode(sequence(0, coalesce(splits, 1) - 1))")
     return spread.join(copies, [*on, "salt"], how).drop("salt")
+
+
+def look_up(rows: DataFrame, lookup: DataFrame, key: str, how: str, *, uses: str, spread_by: str) -> DataFrame:
+    """Join ``rows`` to a staged, narrow ``lookup`` whose column ``uses`` counts the rows of each key.
+
+    A short lookup is broadcast. Otherwise both sides are shuffled, with the heavy keys salted.
+    """
+    if lookup.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup.drop(uses)), key, how)
+    heavy = heavy_keys(lookup, key, weight=uses)
+    return salted_join(rows, lookup.drop(uses), [key], how, heavy=heavy, spread_by=spread_by)

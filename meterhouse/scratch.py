@@ -1,13 +1,14 @@
 """Intermediate results, kept as Parquet in the cluster's shared checkpoint folder.
 
 A staged result outlives any executor, has no lineage, and has a true size from which Spark
-decides whether a join may broadcast it.
+decides whether a join may broadcast it. An application keeps all of them in one folder of its
+own, which goes when the application ends.
 """
 
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
@@ -19,24 +20,25 @@ from meterhouse.files import Files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER_SETTING = "spark.meterhouse.runFolder"
 
+Stager = Callable[[DataFrame], DataFrame]
 
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may go without one."""
-    configured = (
-        spark.conf.get(_RUN_FOLDER_SETTING, None)
-        or spark.conf.get(CHECKPOINT_SETTING, None)
-        or spark.sparkContext.getCheckpointDir()
-    )
-    if configured:
-        return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+
+def application_folder(spark: SparkSession) -> str:
+    """This application's part of the checkpoint folder. Only a single-machine session may go without one."""
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not configured and spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return _single_machine_folder()
+    return _own_folder(spark, (configured or tempfile.gettempdir()).rstrip("/"))
 
 
 @cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="meterhouse-")
+def _own_folder(spark: SparkSession, parent: str) -> str:
+    return Files(spark).folder_until_exit(parent)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """Where intermediate results go just now."""
+    return spark.conf.get(_RUN_FOLDER_SETTING, None) or application_folder(spark)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -45,16 +47,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return the written copy. Like a checkpoint, it stays in place."""
+    """Compute ``rows`` once and return the written copy, which lasts as long as the application."""
     return _copy(rows, new_folder(rows.sparkSession, "stage"))
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`stage`, for a copy that is removed when the block ends."""
-    spark = rows.sparkSession
+def workspace(spark: SparkSession) -> Iterator[Stager]:
+    """A function like :func:`stage`, whose copies are all removed when the block ends."""
     with Files(spark).temporary_folder(shared_folder(spark)) as folder:
-        yield _copy(rows, f"{folder}/rows")
+        yield lambda rows: _copy(rows, f"{folder}/{uuid4().hex}")
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`stage`, for one copy that is removed when the block ends."""
+    with workspace(rows.sparkSession) as keep:
+        yield keep(rows)
 
 
 @contextmanager

@@ -57,11 +57,26 @@ def test_a_heavy_key_is_spread_over_many_tasks(spark, tiny_tasks, uncoalesced):
     heavy = skew.heavy_keys(rows, "key")
     lookup = spark.range(500).selectExpr("id AS key", "-id AS value").hint("merge")
     joined = skew.salted_join(rows, lookup, ["key"], "left", heavy=heavy, spread_by="id")
-    assert heavy == {0: 40}
+    assert rows_of(heavy) == [(0, 40)]
     assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 2
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_every_heavy_key_is_split_however_many_there_are(spark, tiny_tasks, uncoalesced, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    rows = spark.range(300 * 100).selectExpr("id", "id % 300 AS key")
+    lookup = spark.range(300).selectExpr("id AS key", "-id AS value").hint("merge")
+    joined = skew.salted_join(rows, lookup, ["key"], "inner", heavy=skew.heavy_keys(rows, "key"), spread_by="id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        placed = rows_of(joined.select("id", "key", "value", F.spark_partition_id()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [row[:3] for row in placed] == [(no, no % 300, -(no % 300)) for no in range(300 * 100)]
+    assert min(Counter(key for key, _ in {(row[1], row[3]) for row in placed}).values()) > 2
+
+
 @pytest.mark.parametrize("query", [analysis.calls_before_first_topup, analysis.quota_reconciliation])
 def test_salting_changes_no_result(spark, awkward_dir, tiny_tasks, query):
     assert_as_defined(query(spark, awkward_dir), awkward_dir, f"analysis/{query.__name__}")
