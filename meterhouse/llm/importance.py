@@ -23,32 +23,33 @@ from meterhouse.operators.ordered import with_preceding
 from meterhouse.scratch import stage
 
 _CHUNK_BYTES = 2 << 20
+_BUCKETS_PER_BLOCK = 4096
+_BLOCKS = "block long, counts array<long>"
 
 
-def fit_log_ratios(raw: DataFrame, target: DataFrame, *, bucket_bits: int = 18, prior: float = 10.0) -> np.ndarray:
+def fit_log_ratios(raw: DataFrame, target: DataFrame, *, bucket_bits: int = 20, smoothing: float = 4.0) -> np.ndarray:
     """For each of ``2 ** bucket_bits`` buckets, the log of its probability in the target over that in the raw text.
 
-    Every row of both is counted. The target's model is drawn towards the raw one with the weight
-    of ``prior`` features per bucket, so that the noise of a small target does not count as
-    evidence. Without any target text all ratios are 1.
+    Every row of both is counted. The raw counts are scaled to the size of the target, and both get
+    ``smoothing`` added, so a bucket that is too rare to judge is no evidence either way. Without any
+    target text all ratios are 1.
     """
     raw_counts, target_counts = (_bucket_counts(docs, bucket_bits) for docs in (raw, target))
-    raw_model = (raw_counts + 1) / (raw_counts + 1).sum()
-    smoothed = target_counts + prior * len(raw_model) * raw_model
-    return np.log(smoothed / smoothed.sum() / raw_model)
+    expected = raw_counts * (target_counts.sum() / max(raw_counts.sum(), 1))
+    return np.log((target_counts + smoothing) / (expected + smoothing))
 
 
 def importance_weights(docs: DataFrame, log_ratios: np.ndarray, *, example_features: int = 512) -> DataFrame:
     """The ``log_weight`` of each ``doc_id``, from all the ``n_features`` of its text.
 
-    A ratio of probabilities grows with the length of a text, so a long one gets the weight of an
+    A ratio of probabilities grows with the length of a text, so each gets the weight of an
     average stretch of ``example_features``. Null and empty texts have the log weight 0. Rows without
     an id are left out, and of rows sharing one the greatest text counts. No documents give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
     sums = map_batches(texts(identified(docs)), _weigh, "doc_id long, n_features long, total double", ratios=shared)
-    scale = f"{example_features} / greatest(n_features, {example_features})"
-    return stage(sums.select("doc_id", "n_features", *named(log_weight=f"total * ({scale})")))
+    log_weight = f"{example_features} * total / greatest(n_features, 1)"
+    return stage(sums.select("doc_id", "n_features", *named(log_weight=log_weight)))
 
 
 def resample(weights: DataFrame, size: int, *, seed: int = 0) -> DataFrame:
@@ -64,11 +65,10 @@ def resample(weights: DataFrame, size: int, *, seed: int = 0) -> DataFrame:
 
 
 def _bucket_counts(docs: DataFrame, bits: int) -> np.ndarray:
-    partial = map_batches(texts(docs), _count, "bucket long, features long", bits=bits)
-    totals = partial.groupBy("bucket").agg(*named(features="sum(features)")).toArrow()
-    counts = np.zeros(1 << bits)
-    counts[totals["bucket"].to_numpy()] = totals["features"].to_numpy()
-    return counts
+    """Each task counts into a vector of its own, and the vectors are added up block by block."""
+    partial = map_batches(texts(docs), _count, _BLOCKS, bits=bits)
+    totals = map_batches(partial.repartition("block"), _add_up, _BLOCKS).toArrow().sort_by("block")
+    return pc.list_flatten(totals["counts"]).to_numpy() if len(totals) else np.zeros(1 << bits)
 
 
 def _features(some_texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +85,20 @@ def _count(batches: Batches, bits: int) -> Batches:
     counts = np.zeros(1 << bits, np.int64)
     for chunk in chunks(batches, _CHUNK_BYTES):
         counts += np.bincount(_features(chunk["text"], bits)[0], minlength=len(counts))
-    yield pa.record_batch({"bucket": np.flatnonzero(counts), "features": counts[counts > 0]})
+    yield _as_blocks(dict(enumerate(counts.reshape(-1, min(_BUCKETS_PER_BLOCK, len(counts))))))
+
+
+def _add_up(batches: Batches) -> Batches:
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, counts in zip(batch["block"].to_pylist(), batch["counts"]):
+            totals[block] = totals.get(block, 0) + counts.values.to_numpy()
+    if totals:
+        yield _as_blocks(totals)
+
+
+def _as_blocks(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.record_batch({"block": list(blocks), "counts": list(blocks.values())})
 
 
 def _weigh(batches: Batches, ratios: Broadcast[np.ndarray]) -> Batches:
