@@ -25,17 +25,16 @@ _SURROGATE_PAIR = r"\\uD[89AB]\p{XDigit}{2}\\uD[C-F]\p{XDigit}{2}"
 def with_object(rows: DataFrame, name: str, text: str, schema: str) -> DataFrame:
     """Add the column ``text`` parsed as ``schema``; null unless it is one complete JSON object.
 
-    Spark's parser is lenient in two ways. It ignores whatever follows the first value, so the text
-    is nested before a last field that must be reached. And it carries on after a field that it
-    cannot read, even for a syntax error, so the rare text with such a field is checked again.
+    Spark's parser ignores whatever follows the first value, and carries on after a field that it
+    cannot read. So the text must both lead up to a last field when nested in an object, and be the
+    only element when nested in an array. Anything after its value breaks one of the two.
     """
     nested = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    options = {**STANDARD_JSON, "columnNameOfCorruptRecord": "flawed"}
-    outer = F.from_json(nested, f"value struct<{schema}>, complete boolean, flawed string", options)
-    is_valid = f"{name}.flawed IS NULL OR json_array_length('[' || {text} || ']') = 1"
+    outer = F.from_json(nested, f"value struct<{schema}>, complete boolean", STANDARD_JSON)
+    is_one_value = f"{name}.complete AND json_array_length('[' || {text} || ']') = 1"
     # Two steps, because within one Spark would parse the text again at every mention.
     parsed = rows.withColumn(name, outer)
-    return parsed.withColumn(name, F.expr(f"if({name}.complete AND ({is_valid}), {name}.value, NULL)"))
+    return parsed.withColumn(name, F.expr(f"if({is_one_value}, {name}.value, NULL)"))
 
 
 def with_billing_fields(raw_logs: DataFrame) -> DataFrame:

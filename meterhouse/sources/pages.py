@@ -19,8 +19,11 @@ from meterhouse.session import estimated_bytes
 from meterhouse.tables import Table
 
 # Items stay text until the page is opened, so that one odd item cannot spoil its neighbours.
-ENVELOPE = "error boolean, status_code int, data struct<total: bigint, items: array<string>>, logs array<string>"
-BARE_ENVELOPE = "data array<string>"
+ENVELOPE = "error boolean, status_code int, data struct<total: bigint, items: array<{item}>>, logs array<{item}>"
+BARE_ENVELOPE = "data array<{item}>"
+
+# A list element that is a string, and whose content could be taken for an object.
+_QUOTED_OBJECT = r'[\[,]\s*"\s*[{\\]'
 
 # Columns whose field in the gateway's answers has another name.
 FIELD_NAMES = {"group_name": "group"}
@@ -63,13 +66,10 @@ def open_pages(pages: DataFrame, shape: ItemShape) -> DataFrame:
 
     The status is malformed, error, empty or ok.
     """
-    listed = [F.col("answer.data.items")]
-    if shape.bare_lists:
-        bare = F.from_json("body", BARE_ENVELOPE, STANDARD_JSON)["data"]
-        listed += [F.when(F.size(bare) > 0, bare), F.col("answer.logs")]
     usable = F.expr("answer IS NOT NULL AND answer.error IS NOT TRUE")
-    items = F.transform(F.coalesce(*listed), lambda text: _parse_item(text, shape))
-    opened = with_object(_over_all_cores(pages), "answer", "body", ENVELOPE).withColumn("items", F.when(usable, items))
+    items = F.transform(_item_texts(shape), lambda text: _parse_item(text, shape))
+    opened = with_object(_over_all_cores(pages), "answer", "body", ENVELOPE.format(item="string"))
+    opened = opened.withColumn("items", F.when(usable, items))
     return opened.select(
         *pages.drop("body").columns,
         "items",
@@ -138,6 +138,28 @@ def _over_all_cores(pages: DataFrame) -> DataFrame:
     return pages.repartition(pages.sparkSession.sparkContext.defaultParallelism, "page_id")
 
 
+def _listed(answer: Column, item: str, shape: ItemShape) -> Column:
+    """An answer's list of items, read as the type ``item``, from whichever envelope has it."""
+    if not shape.bare_lists:
+        return answer["data"]["items"]
+    bare = F.from_json("body", BARE_ENVELOPE.format(item=item), STANDARD_JSON)["data"]
+    return F.coalesce(answer["data"]["items"], F.when(F.size(bare) > 0, bare), answer["logs"])
+
+
+def _item_texts(shape: ItemShape) -> Column:
+    """The JSON text of each item, but null for a string, which loses its quotes when read as text.
+
+    Only the rare page on which that could matter is parsed again, for the kinds of its items.
+    """
+    with_kinds = F.from_json("body", ENVELOPE.format(item="variant"), STANDARD_JSON)
+    kinds = F.when(F.col("body").rlike(_QUOTED_OBJECT), _listed(with_kinds, "variant", shape))
+    return F.zip_with(
+        _listed(F.col("answer"), "string", shape),
+        F.coalesce(kinds, F.array()),
+        lambda text, kind: F.when(~F.schema_of_variant(kind).eqNullSafe("STRING"), text),
+    )
+
+
 def _identified(items: DataFrame) -> DataFrame:
     return items.where("id IS NOT NULL").drop("page_status")
 

@@ -31,6 +31,14 @@ ARROW_TYPES = {
 }
 
 
+# Made-up endings with which a JSON value could break out of an object or array that it is pasted into.
+BREAKOUTS = [
+    f"{middle}{end}"
+    for middle in ("", ',"x":1', ',"complete":true', ',"value":{}', ",{}", '},"x":{"y":1', "],[1", ',"x":[1', ',"x":"')
+    for end in ("", " ", "}", "]", "}}", "]}", "} junk", "{}")
+]
+
+
 def day(text):
     return date.fromisoformat(text)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions import labels, masking, text, times
 from meterhouse.functions.expressions import percent, ratio
 from meterhouse.functions.json_fields import with_billing_fields
-from tests.support import at, day
+from tests.support import BREAKOUTS, at, day
 
 
 def check(spark, expression, cases):
@@ -181,6 +181,7 @@ def test_billing_fields_of_damaged_json_agree_with_a_strict_parser(spark):
     ]
     rng, texts = random.Random(0), set(whole)
     for other in whole:
+        texts |= {other + suffix for suffix in BREAKOUTS}
         for place in range(len(other) + 1):
             texts |= {other[:place], other[:place] + other[place + 1 :]}
             texts |= {other[:place] + stray + other[place:] for stray in rng.sample("{}[]\",:' 0.-x\n", 6)}

@@ -6,7 +6,7 @@ import random
 from meterhouse import tables
 from meterhouse.sources import pages
 from meterhouse.sources.filters import LogFilter, extract_logs
-from tests.support import call, frame, page, rows_of
+from tests.support import BREAKOUTS, call, frame, page, rows_of
 
 
 def log_items(spark, *fetched):
@@ -71,6 +71,7 @@ def test_damaged_pages_are_malformed_exactly_when_a_strict_parser_says_so(spark)
     ]
     rng, bodies = random.Random(0), list(whole)
     for body in whole:
+        bodies += [body + suffix for suffix in BREAKOUTS]
         for place in range(len(body) + 1):
             bodies += [body[:place], body[:place] + body[place + 1 :]]
             bodies += [body[:place] + stray + body[place:] for stray in rng.sample('{}[]",: 0x', 5)]
@@ -79,6 +80,23 @@ def test_damaged_pages_are_malformed_exactly_when_a_strict_parser_says_so(spark)
     assert [body for body, status in statuses.items() if (status != "malformed") != is_object(body)] == []
 
 
+def test_a_string_that_spells_an_object_is_not_an_item(spark):
+    listed = '["{\\"id\\": 2}", {"id": 1}, "\\u007b\\"id\\": 3}", [{"id": 4}], 5, null]'
+    bodies = [f'{{"data":{{"items":{listed}}}}}', f'{{"data":{listed}}}', f'{{"data":null,"logs":{listed}}}']
+    fetched = frame(spark, tables.LOG_PAGES, [page(no, body=body) for no, body in enumerate(bodies)])
+    assert rows_of(pages.audit_log_pages(fetched), "item_count", "rejected_count", "max_id") == [(6, 5, 1)] * 3
+    assert rows_of(pages.page_items(fetched, pages.USER_ITEM).where("id IS NOT NULL"), "id") == [(1,)]
+
+
+def test_a_large_input_gives_the_same_items_without_a_shuffle(spark, monkeypatch, capsys):
+    fetched = [page(no, [{"id": no}, {"id": -no}]) for no in range(9)]
+    expected = rows_of(log_items(spark, *fetched))
+    monkeypatch.setattr(pages, "SMALL_INPUT_BYTES", 0)
+    log_items(spark, *fetched).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert rows_of(log_items(spark, *fetched)) == expected
+
+
 def test_search_filters_are_off_when_falsy_and_never_pass_null(spark):
     logs = [call(1, created_at=10, model_name="m"), *[call(2, created_at=20)] * 2, call(3, created_at=None)]
     requests = {
