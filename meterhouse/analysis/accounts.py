@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from meterhouse.functions.expressions import named
-from meterhouse.functions.times import EPOCH, SECONDS_PER_DAY
+from meterhouse.functions.times import SECONDS_PER_DAY, seconds_since_1970
 from meterhouse.operators.detail import raw_calls
 from meterhouse.operators.skew import heavy_keys, salted_join
 
@@ -36,7 +36,7 @@ def quota_reconciliation(snapshots: DataFrame, raw_logs: DataFrame) -> DataFrame
     A mismatch points to lost logs. The calls up to each snapshot are summed along one timeline
     per user, and an interval's calls are the difference between two such sums.
     """
-    taken_at = f"timestampdiff(SECOND, {EPOCH}, sync_time) AS second"
+    taken_at = f"bigint(floor({seconds_since_1970('sync_time')})) AS second"
     readings = snapshots.selectExpr("id AS user_id", "sync_date", taken_at, "used_quota", "request_count").distinct()
     so_far = "OVER (PARTITION BY user_id ORDER BY second)"
     logged = (

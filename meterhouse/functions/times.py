@@ -49,6 +49,11 @@ def time_dimensions(epoch: ColumnOrName, zone: str) -> dict[str, Column]:
     }
 
 
+def seconds_since_1970(moment: str) -> str:
+    """SQL for the exact seconds of a time without a zone. ``timestampdiff`` would read it in the session's."""
+    return f"CAST({moment} - {EPOCH} AS decimal(19,6))"
+
+
 def epoch_of(local_time: str, zone: str) -> int:
     """The epoch second of a wall-clock time such as ``2025-02-18 15:00:00``."""
     try:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.expressions import named, percent
 from meterhouse.functions.labels import numbered_type_name
-from meterhouse.functions.times import local_date, local_datetime
+from meterhouse.functions.times import local_date, local_datetime, seconds_since_1970
 from meterhouse.operators.keyed import count_ids, id_bitmaps, side_by_side, within_id_span
 from meterhouse.operators.ordered import with_preceding
 from meterhouse.vocabulary import BUSINESS_ZONE
@@ -103,7 +103,7 @@ def load_rate(raw_logs: DataFrame) -> DataFrame:
         commits, ["sync_time"], within=["sync_date"], sums={"rows": "rows_added"}, maxima={"time": "sync_time"}
     )
     loaded = "(rows_before + rows_added)"
-    speed = "(rows_added / (timestampdiff(MICROSECOND, time_before, sync_time) / 1e6))"
+    speed = f"(rows_added / double({seconds_since_1970('sync_time')} - {seconds_since_1970('time_before')}))"
     return progress.select(
         "sync_date",
         "sync_time",
