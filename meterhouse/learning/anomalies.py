@@ -1,8 +1,9 @@
 """Finding the stretches of hours in which logs seem to be missing.
 
 An hour's normal count is its day's level times the share that this hour of the day usually has.
-The level is the median of the days around it, which follows growth, or that of the week before if
-higher, which a long outage cannot drag down. The very first day has no level and is not judged.
+The level is the median of the healthy days around it, which follows growth, or that of the last
+seven healthy days if higher. Days far below that are not healthy, so the level holds through an
+outage of any length. The very first day has no level and is not judged.
 
 A broken sync shows as consecutive hours far below normal. A single quiet night hour proves
 nothing, so the evidence of a whole stretch is weighed together.
@@ -10,23 +11,42 @@ nothing, so the evidence of a whole stretch is weighed together.
 
 from __future__ import annotations
 
-from datetime import datetime
+import json
+import math
+from collections import deque
+from datetime import datetime, timedelta
+from statistics import median
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterhouse.functions.expressions import named
 from meterhouse.functions.times import EPOCH
+from meterhouse.scratch import stage
 from meterhouse.vocabulary import CALL
 
+METRICS = ("calls", "revenue")
 NEIGHBOUR_DAYS = 7
 
 # An hour is low when it has at most this share of its normal count.
 LOW_SHARE = 0.25
 
+# Days with at most this share of the level do not count towards it, unless chance explains them.
+UNHEALTHY_SHARE = 0.5
+
 # The score is a log-likelihood ratio: chance reaches 9 about once in 8,000 stretches.
 ALARM_SCORE = 9.0
 
 
+class _Span(NamedTuple):
+    """One day with logs, or all the silent ``days`` between two such."""
+
+    day: int
+    days: int
+    events: int
+
+
 def load_anomalies(logs: DataFrame, until: datetime | None = None) -> DataFrame:
     """One row per suspect stretch of the ``metric`` calls or revenue; ``end_time`` is exclusive.
 
@@ -35,17 +55,17 @@ def load_anomalies(logs: DataFrame, until: datetime | None = None) -> DataFrame:
     stopped yielding an amount.
 
     ``until`` is the local time up to which logs should have landed. Without it the check ends at
-    the last log, and cannot see a sync that is still broken.
+    the last log that is not dated in the future, and cannot see a sync that is still broken.
     """
-    hours = _with_expectation(_hourly_events(logs, until))
-    in_order = "OVER (PARTITION BY metric ORDER BY hour)"
-    low = hours.where(f"events <= {LOW_SHARE} * normal").selectExpr("*", f"hour - row_number() {in_order} AS stretch")
+    is_low = f"events <= {LOW_SHARE} * normal"
+    stretch = f"count_if(({is_low}) IS NOT TRUE) OVER (PARTITION BY metric ORDER BY hour)"
+    low = _with_expectation(_timeline(logs, until)).select("*", *named(stretch=stretch)).where(is_low)
     shortfall = "sum(normal - events) + coalesce(sum(events) * ln(try_divide(sum(events), sum(normal))), 0)"
     stretches = low.groupBy("metric", "stretch").agg(
         *named(
-            start_time=f"timestampadd(HOUR, min(hour), {EPOCH})",
-            end_time=f"timestampadd(HOUR, max(hour) + 1, {EPOCH})",
-            hours="int(count(*))",
+            start_time=f"{EPOCH} + CAST(min(hour) AS interval hour)",
+            end_time=f"{EPOCH} + CAST(max(hour + length) AS interval hour)",
+            hours="int(sum(length))",
             observed="round(sum(value), 2)",
             expected="round(sum(normal * value_per_event), 2)",
             score=f"round(({shortfall}) / max(burstiness), 2)",
@@ -54,60 +74,87 @@ def load_anomalies(logs: DataFrame, until: datetime | None = None) -> DataFrame:
     return stretches.where(f"score >= {ALARM_SCORE}").drop("stretch")
 
 
-def _hourly_events(logs: DataFrame, until: datetime | None) -> DataFrame:
-    """Events and their value per metric and local hour since 1970, silent hours included.
+def _timeline(logs: DataFrame, until: datetime | None) -> DataFrame:
+    """Events, their value and the day's level, per metric and local ``hour`` since 1970.
 
-    This is the only step whose input grows with the logs. A silence is filled in only as far as a
-    normal level can reach into it, so one stray time stamp cannot stretch the grid over decades.
+    Whole days of silence are a single row with their ``length`` in hours. Only the first step reads
+    the logs; the levels are worked out from one total per day.
     """
-    busy = logs.groupBy(*named(hour="unix_date(log_date) * 24 + log_hour")).agg(
+    end_hour = ((until or datetime.now() + timedelta(days=2)) - datetime(1970, 1, 1)) // timedelta(hours=1)
+    hourly = logs.groupBy(*named(hour="unix_date(log_date) * 24L + log_hour")).agg(
         *named(calls=f"count_if(log_type = {CALL})", payments="count_if(topup_amount > 0)", revenue="sum(topup_amount)")
     )
-    end_hour = f"timestampdiff(HOUR, {EPOCH}, TIMESTAMP_NTZ '{until}')" if until else "NULL"
-    silent_hours = f"greatest(coalesce(lead(hour) OVER (ORDER BY hour), {end_hour}) - hour - 1, 0)"
-    spans = busy.selectExpr("*", f"hour + least({silent_hours}, {24 * 2 * NEIGHBOUR_DAYS}) AS last_hour")
-    grid = spans.selectExpr("*", "posexplode(sequence(hour, last_hour)) AS (silence, grid_hour)")
     metrics = "stack(2, 'calls', calls, double(calls), 'revenue', payments, double(revenue)) AS (metric, events, value)"
-    return grid.selectExpr("grid_hour", "silence", metrics).select(
-        "metric",
-        *named(
-            hour="grid_hour",
-            day="floor(grid_hour / 24)",
-            events="if(silence = 0, events, 0)",
-            value="if(silence = 0, coalesce(value, 0), 0)",
-        ),
+    busy = stage(hourly.where(f"hour < {end_hour}").selectExpr("hour", metrics))
+    days = busy.groupBy("metric", *named(day="floor(hour / 24)")).agg(
+        *named(events="sum(events)", first_hour="min(hour)", last_hour="max(hour)")
     )
+    days = days.collect()
+    first_hour = min((row.first_hour for row in days), default=end_hour - 1)
+    last_hour = end_hour - 1 if until else max((row.last_hour for row in days), default=first_hour)
+
+    levels = [
+        {"metric": metric, **level}
+        for metric in METRICS
+        for level in _levels({last_hour // 24: 0} | {row.day: row.events for row in days if row.metric == metric})
+    ]
+    schema = "array<struct<metric: string, day: long, days: long, level: double, healthy: boolean>>"
+    spans = logs.sparkSession.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(levels)), schema)))
+    hours = f"sequence(greatest(day * 24, {first_hour}), least(day * 24 + if(days = 1, 23, 0), {last_hour}))"
+    grid = spans.selectExpr("*", f"explode({hours}) AS hour", "if(days = 1, 1, days * 24) AS length")
+    return grid.join(busy, ["metric", "hour"], "left").fillna(0, ["events", "value"])
+
+
+def _levels(events_per_day: dict[int, int]) -> list[dict]:
+    """Each span's normal events a day, and whether it is healthy."""
+    spans: list[_Span] = []
+    for day, events in sorted(events_per_day.items()):
+        if spans and (silent := day - spans[-1].day - 1):
+            spans.append(_Span(day - silent, silent, 0))
+        spans.append(_Span(day, 1, events))
+    healthy, usual = _healthy_days(spans)
+
+    def level(span: _Span) -> float | None:
+        nearby = range(span.day - NEIGHBOUR_DAYS, span.day + NEIGHBOUR_DAYS + 1)
+        around = [healthy[day] for day in nearby if day in healthy]
+        return None if span is spans[0] else max(usual[span], median(around or [0]))
+
+    return [{"day": span.day, "days": span.days, "level": level(span), "healthy": span.day in healthy} for span in spans]
+
+
+def _healthy_days(spans: list[_Span]) -> tuple[dict[int, int], dict[_Span, float]]:
+    """The events of the healthy days, and for each span the median of the last week of them, 0 if there is none."""
+    healthy: dict[int, int] = {}
+    usual: dict[_Span, float] = {}
+    recent: deque[int] = deque(maxlen=NEIGHBOUR_DAYS)
+    doubtful: list[_Span] = []
+    for span in spans:
+        usual[span] = median(recent) if len(recent) == NEIGHBOUR_DAYS else 0
+        if usual[span] and span.events <= UNHEALTHY_SHARE * usual[span]:
+            doubtful.append(span)
+            continue
+        seen, expected = sum(low.events for low in doubtful), usual[span] * sum(low.days for low in doubtful)
+        is_chance = expected - seen + (seen * math.log(seen / expected) if seen else 0) < ALARM_SCORE
+        for accepted in [*doubtful, span] if is_chance else [span]:
+            days = range(accepted.day, accepted.day + accepted.days)
+            recent.extend([accepted.events] * len(days[:NEIGHBOUR_DAYS]))
+            # Only the ends of a long silence are near any other day.
+            healthy |= dict.fromkeys([*days[: NEIGHBOUR_DAYS + 1], *days[-NEIGHBOUR_DAYS:]], accepted.events)
+        doubtful = []
+    return healthy, usual
 
 
 def _with_expectation(hours: DataFrame) -> DataFrame:
-    """Add each hour's ``normal`` events, and each metric's ``value_per_event`` and ``burstiness``.
+    """Add each row's ``normal`` events, and each metric's ``value_per_event`` and ``burstiness``.
 
     Calls come in sessions, so their counts scatter more than independent events would.
-    ``burstiness`` is that excess on a typical day, and discounts the evidence accordingly.
+    ``burstiness`` is that excess on a typical healthy day, and discounts the evidence accordingly.
     """
     metric, day = "OVER (PARTITION BY metric)", "OVER (PARTITION BY metric, day)"
-    shaped = hours.select(
-        "*",
-        *named(
-            day_total=f"if(hour = min(hour) {day}, sum(events) {day}, NULL)",
-            share=f"try_divide(sum(events) OVER (PARTITION BY metric, pmod(hour, 24)), sum(events) {metric})",
-            value_per_event=f"try_divide(sum(value) {metric}, sum(events) {metric})",
-        ),
-    )
-    week_before, around = _from_a_week_ago("1 PRECEDING"), _from_a_week_ago(f"{NEIGHBOUR_DAYS} FOLLOWING")
-    levels = named(
-        history=f"count(day_total) {week_before}",
-        week_before=f"percentile(day_total, 0.5) {week_before}",
-        around=f"percentile(day_total, 0.5) {around}",
-    )
-    level = f"CASE WHEN history >= {NEIGHBOUR_DAYS} THEN greatest(around, week_before) WHEN history > 0 THEN around END"
+    share = f"try_divide(sum(events) OVER (PARTITION BY metric, pmod(hour, 24)), sum(events) {metric})"
+    value_per_event = f"try_divide(sum(value) {metric}, sum(events) {metric})"
     return (
-        shaped.select("*", *levels)
-        .selectExpr("*", f"share * {level} AS normal")
+        hours.select("*", *named(normal=f"level * if(days = 1, {share}, days)", value_per_event=value_per_event))
         .selectExpr("*", f"try_divide(sum(pow(events - normal, 2)) {day}, sum(normal) {day}) AS scatter")
-        .selectExpr("*", f"greatest(1, percentile(scatter, 0.5) {metric}) AS burstiness")
+        .selectExpr("*", f"greatest(1, percentile(if(healthy, scatter, NULL), 0.5) {metric}) AS burstiness")
     )
-
-
-def _from_a_week_ago(until: str) -> str:
-    return f"OVER (PARTITION BY metric ORDER BY day RANGE BETWEEN {NEIGHBOUR_DAYS} PRECEDING AND {until})"

@@ -118,6 +118,18 @@ def test_only_planted_outages_are_flagged(spark):
     assert ten_days == [("calls", datetime(2025, 1, 10), datetime(2025, 1, 20))]
 
 
+@pytest.mark.parametrize(("left", "observed"), [("false", 0), ("id % 10 = 0", 2880)])
+def test_a_long_outage_keeps_its_true_end_and_level_whatever_stray_times_there_are(spark, left, observed):
+    # Made-up traffic of one call a minute, with one time of 0 and one in milliseconds.
+    minutes = spark.range(60 * 1440).selectExpr("id", f"{at('2025-01-10 00:00')} + 60 * id AS created_at")
+    kept = minutes.where(f"created_at < {at('2025-02-01 00:00')} OR created_at >= {at('2025-02-21 00:00')} OR {left}")
+    strays = spark.range(2).selectExpr("-1 - id", "id * 1739980800000")
+    calls = kept.union(strays).selectExpr("*", "1L AS user_id", "2 AS type")
+    logs = clean_logs(calls.unionByName(frame(spark, tables.ODS_LOGS, []), allowMissingColumns=True))
+    found = rows_of(anomalies.load_anomalies(logs).drop("score"))
+    assert found == [("calls", datetime(2025, 2, 1), datetime(2025, 2, 21), 480, observed, 28_800)]
+
+
 def test_the_known_holes_in_the_tables_are_found(spark, data_dir):
     found = learning.load_anomalies(spark, data_dir).where("metric = 'calls'").collect()
     holes = [datetime(2024, 12, 2, 12), datetime(2025, 2, 5, 12), datetime(2025, 2, 18, 17)]
