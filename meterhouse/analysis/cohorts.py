@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 
 from meterhouse.functions.expressions import named, percent
 
+_DAYS_PER_STRETCH = 1024
+
 
 def retention_triangle(activity: DataFrame) -> DataFrame:
     """The share of each sign-up day's users who called on every later day, quiet days included.
@@ -21,7 +23,11 @@ def retention_triangle(activity: DataFrame) -> DataFrame:
             last_day="max(max(stat_date)) OVER ()",
         )
     )
-    days = cohorts.selectExpr("*", "explode(sequence(0, datediff(last_day, cohort_date))) AS day_offset")
+    # One stray time stamp can make a life millions of days long, so it is laid out a stretch at a time.
+    age = "datediff(last_day, cohort_date)"
+    stretches = cohorts.selectExpr("*", f"explode(sequence(0, {age}, {_DAYS_PER_STRETCH})) AS first")
+    offsets = f"sequence(first, least(first + {_DAYS_PER_STRETCH - 1}, {age}))"
+    days = stretches.repartition("cohort_date", "first").selectExpr("*", f"explode({offsets}) AS day_offset")
     active = "coalesce(callers[day_offset], 0)"
     return days.select(
         "cohort_date",

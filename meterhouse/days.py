@@ -1,56 +1,83 @@
-"""The calendar days that a job reads or rewrites."""
+"""The calendar days that a job reads or rewrites.
+
+Spark's dates reach far beyond Python's year 9999, and a time stamp in milliseconds gets there. So
+days that come from the data are handled as numbers, counted from 1970-01-01.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_DAYS_IN_400_YEARS = 146_097
+
+
+def day_number(day: date | int | str) -> int:
+    """The number of a date, or of one as Spark writes it, such as ``2025-02-20`` or ``+57107-10-20``."""
+    if isinstance(day, str):
+        year, month, day_of_month = map(int, day.rsplit("-", 2))
+        cycles, year = divmod(year - 1, 400)
+        return day_number(date(year + 1, month, day_of_month)) + cycles * _DAYS_IN_400_YEARS
+    return day if isinstance(day, int) else (day - date(1970, 1, 1)).days
+
 
 @dataclass(frozen=True)
 class Days:
-    """An inclusive date range, open where an end is left out, or a set of listed days."""
+    """An inclusive date range, open where an end is left out, or a set of listed day numbers."""
 
     start: date | None = None
     end: date | None = None
-    listed: frozenset[date] | None = None
+    listed: frozenset[int] | None = None
 
     def __post_init__(self) -> None:
         if self.start and self.end and self.start > self.end:
             raise ValueError(f"the range starts on {self.start}, after its end on {self.end}")
 
     @classmethod
-    def of(cls, days: Iterable[date]) -> Days:
-        return cls(listed=frozenset(days))
+    def of(cls, days: Iterable[date | int]) -> Days:
+        return cls(listed=frozenset(map(day_number, days)))
 
-    def __contains__(self, day: date) -> bool:
-        in_range = (self.start or date.min) <= day <= (self.end or date.max)
+    def __contains__(self, day: date | int) -> bool:
+        day = day_number(day)
+        in_range = day_number(self.start or day) <= day <= day_number(self.end or day)
         return in_range and (self.listed is None or day in self.listed)
 
     def cover(self, column: str) -> Column:
-        """A predicate of literals on a date column, which Spark can prune partitions with."""
+        """A predicate of constants on a date column, which Spark can prune partitions with."""
         terms = ["true"]
         if self.start:
             terms.append(f"{column} >= DATE '{self.start}'")
         if self.end:
             terms.append(f"{column} <= DATE '{self.end}'")
         if self.listed is not None:
-            literals = ", ".join(f"DATE '{day}'" for day in sorted(self.listed))
-            terms.append(f"{column} IN ({literals})" if literals else "false")
+            dates = ", ".join(f"date_from_unix_date({day})" for day in sorted(self.listed))
+            terms.append(f"{column} IN ({dates})" if dates else "false")
+        return F.expr(" AND ".join(terms))
+
+    def cover_seconds(self, column: str) -> Column:
+        """A predicate of constants on epoch seconds. It spans these days in every zone, and so a day more."""
+        firsts = [day_number(self.start)] if self.start else self.listed
+        lasts = [day_number(self.end)] if self.end else self.listed
+        terms = ["true"]
+        if firsts:
+            terms.append(f"{column} >= {(min(firsts) - 1) * 86_400}")
+        if lasts:
+            terms.append(f"{column} < {(max(lasts) + 2) * 86_400}")
         return F.expr(" AND ".join(terms))
 
 
 ALL_DAYS = Days()
 
 
-def days_back(last: date, count: int) -> set[date]:
+def days_back(last: date, count: int) -> set[int]:
     """``last`` and the ``count`` days before it."""
-    return {last - timedelta(days=back) for back in range(count + 1)}
+    return {day_number(last) - back for back in range(count + 1)}
 
 
-def days_in(rows: DataFrame, column: str) -> set[date]:
-    """The distinct dates of a column; the calendar bounds how many there are."""
-    return {row[0] for row in rows.select(column).dropna().distinct().collect()}
+def days_in(rows: DataFrame, column: str) -> set[int]:
+    """The distinct days of a date column; the calendar bounds how many there are."""
+    return {row[0] for row in rows.selectExpr(f"unix_date({column}) AS day").dropna().distinct().collect()}

@@ -69,6 +69,11 @@ class Files:
     def write_note(self, path: str, text: str) -> None:
         self.write_bytes(path, text.encode())
 
+    def replace_note(self, path: str, text: str) -> None:
+        """Like :meth:`write_note`, but a stop cannot leave half of the text."""
+        self.write_note(f"{path}.new", text)
+        self.publish(f"{path}.new", path)
+
     def write_bytes(self, path: str, content: bytes) -> None:
         system, located = self._locate(path)
         stream = system.create(located, True)

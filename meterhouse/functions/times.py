@@ -14,8 +14,9 @@ SECONDS_PER_DAY = 86_400
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 LOCAL_TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
 
-# Epoch seconds that fall in the years 1 to 9999 in every time zone. Others are not times.
-FIRST_SECOND, LAST_SECOND = -62_135_510_400, 253_402_214_399
+# The epoch seconds that a timestamp can hold in every zone: some 292,000 years either side of 1970.
+LAST_SECOND = (2**63 - 1) // 1_000_000 - SECONDS_PER_DAY
+FIRST_SECOND = -LAST_SECOND
 
 
 def _local_seconds(epoch: ColumnOrName, zone: str) -> Column:
@@ -26,7 +27,7 @@ def _local_seconds(epoch: ColumnOrName, zone: str) -> Column:
 
 
 def local_date(epoch: ColumnOrName, zone: str) -> Column:
-    """The day in ``zone`` of an epoch second; null if the number is not a time."""
+    """The day in ``zone`` of an epoch second; null if no timestamp can hold it."""
     return F.date_from_unix_date(F.floor(_local_seconds(epoch, zone) / SECONDS_PER_DAY).cast("int"))
 
 

@@ -21,6 +21,10 @@ HAS_TIME = f"created_at IS NOT NULL AND created_at BETWEEN {FIRST_SECOND} AND {L
 # A raw log can enter the detail layer only if it says who did what, and when.
 CONVERTIBLE = f"(user_id IS NOT NULL AND type IS NOT NULL AND {HAS_TIME})"
 
+# What keeps a raw log out of the detail layer; '' for one that is convertible.
+LACKS = f"""concat_ws(',', if(user_id IS NULL, 'user_id', NULL), if(type IS NULL, 'type', NULL),
+    CASE WHEN created_at IS NULL THEN 'created_at' WHEN NOT ({HAS_TIME}) THEN 'representable_time' END)"""
+
 
 def clean_logs(raw_logs: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
     """The detail row of every convertible raw row. This is a projection: repeats pass through."""
@@ -62,12 +66,10 @@ def raw_calls(raw_logs: DataFrame, *columns: str) -> DataFrame:
 
 def rejected_logs(raw_logs: DataFrame) -> DataFrame:
     """The logs that cannot be converted, each with the fields it lacks and no personal data."""
-    lacks = (
-        "concat_ws(',', if(user_id IS NULL, 'user_id', NULL), if(type IS NULL, 'type', NULL), "
-        f"if({HAS_TIME}, NULL, 'created_at')) AS lacks"
-    )
     rejected = raw_logs.where(f"NOT {CONVERTIBLE}")
-    return rejected.selectExpr("id AS log_id", "user_id", "type AS log_type", "created_at", lacks, "sync_date")
+    return rejected.selectExpr(
+        "id AS log_id", "user_id", "type AS log_type", "created_at", f"{LACKS} AS lacks", "sync_date"
+    )
 
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from meterhouse.functions.expressions import named
 from meterhouse.functions.times import local_date
 from meterhouse.operators.detail import CONVERTIBLE
+from meterhouse.tables import Table
 from meterhouse.vocabulary import CALL
 
 
@@ -28,7 +29,21 @@ def days_without_funnel(detail_logs: DataFrame, funnel: DataFrame) -> DataFrame:
     return days.join(funnel.selectExpr("stat_date AS log_date"), "log_date", "left_anti")
 
 
-def days_out_of_step(sizes: DataFrame, accounted: DataFrame) -> DataFrame:
-    """Each ``day`` on which two frames of (day, number of rows) disagree, a day left out counting 0."""
-    signed = sizes.toDF("day", "size").union(accounted.toDF("day", "size").selectExpr("day", "-size"))
-    return signed.groupBy("day").agg(*named(surplus="sum(size)")).where("surplus <> 0")
+def compare_by_day(table: Table, stored: DataFrame, true_rows: DataFrame) -> DataFrame:
+    """Match two versions of a table by key, and count per day the rows that are equal, changed, missing or surplus.
+
+    A day has to be ``restated`` unless all its rows are equal. Null equals only null.
+    """
+    sides = stored.selectExpr(*table.key, "struct(*) AS was", "NULL AS should_be").union(
+        true_rows.selectExpr(*table.key, "NULL", "struct(*)")
+    )
+    matched = sides.groupBy(*table.key).agg(*named(was="max(was)", should_be="max(should_be)"))
+    return matched.groupBy(*named(table_name=f"'{table.name}'", stat_date=table.date_column)).agg(
+        *named(
+            equal_rows="count_if(was = should_be)",
+            changed_rows="count_if(was <> should_be)",
+            missing_rows="count_if(was IS NULL)",
+            surplus_rows="count_if(should_be IS NULL)",
+            restated="NOT every(was <=> should_be)",
+        )
+    )

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -24,28 +23,33 @@ BLOCK_BITS = 12
 
 @dataclass(frozen=True)
 class LoadSize:
-    """How many files each day needs, and whether copies of a few rows would overfill one."""
+    """Each day's files and span of ids, and whether copies of a few rows would overfill a file."""
 
-    files_per_day: dict[date, int]
+    files_per_day: dict[int, int]
+    ids_per_day: dict[int, tuple[int, int]]
     is_flooded: bool
 
 
 def measure_load(table: Table, rows: DataFrame) -> LoadSize:
     """Size up a load from its day and id columns alone."""
-    blocks = rows.groupBy(*named(day=table.date_column, block=_block(table))).count()
-    days = blocks.groupBy("day").agg(*named(size="sum(count)", fullest_block="max(count)")).collect()
+    blocks = rows.groupBy(*named(day=f"unix_date({table.date_column})", block=_block(table))).agg(
+        *named(size="count(*)", low=f"min({table.key[0]})", high=f"max({table.key[0]})")
+    )
+    totals = named(size="sum(size)", fullest_block="max(size)", low="min(low)", high="max(high)")
+    days = blocks.groupBy("day").agg(*totals).collect()
     per_core = sum(row.size for row in days) / rows.sparkSession.sparkContext.defaultParallelism
     per_file = min(ROWS_PER_FILE, max(per_core, ROWS_PER_FILE / 4))
     return LoadSize(
         {row.day: math.ceil(row.size / per_file) for row in days},
+        {row.day: (row.low, row.high) for row in days},
         is_flooded=any(row.fullest_block > per_file / 2 for row in days),
     )
 
 
 def into_day_files(table: Table, rows: DataFrame, size: LoadSize) -> DataFrame:
     """One copy of each row, partitioned and sorted for writing. Large days are split evenly."""
-    large_days = ", ".join(f"DATE '{day}', {files}" for day, files in size.files_per_day.items() if files > 1)
-    files_that_day = f"coalesce(map({large_days})[{table.date_column}], 1)" if large_days else "1"
+    large_days = ", ".join(f"{day}, {files}" for day, files in size.files_per_day.items() if files > 1)
+    files_that_day = f"coalesce(map({large_days})[unix_date({table.date_column})], 1)" if large_days else "1"
     numbered = rows.selectExpr("*", f"pmod(hash({_block(table)}), {files_that_day}) AS file_no")
 
     file = (table.date_column, "file_no")

@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame
 from meterhouse.functions.expressions import named, ratio
 from meterhouse.vocabulary import CALL
 
+_SUBTOTALS = {
+    "calls": "count(*)",
+    **{name: f"sum({name})" for name in ("quota", "prompt_tokens", "completion_tokens", "use_time")},
+    "timed_calls": "count(use_time)",
+}
 _TOKENS = "sum(prompt_tokens + completion_tokens)"
 _MEAN_TIME = ratio("sum(use_time)", "sum(timed_calls)")
 
@@ -21,24 +26,19 @@ _MEAN_TIME = ratio("sum(use_time)", "sum(timed_calls)")
 def call_tallies(logs: DataFrame, by: Sequence[str] = ("model_name", "channel_id", "channel_name")) -> DataFrame:
     """Subtotals of the calls per day, user and the columns ``by``."""
     calls = logs.where(f"log_type = {CALL}")
-    return calls.groupBy(*named(stat_date="log_date"), "user_id", *by).agg(
-        *named(
-            calls="count(*)",
-            quota="sum(quota)",
-            prompt_tokens="sum(prompt_tokens)",
-            completion_tokens="sum(completion_tokens)",
-            use_time="sum(use_time)",
-            timed_calls="count(use_time)",
-        )
-    )
+    return calls.groupBy(*named(stat_date="log_date"), "user_id", *by).agg(*named(**_SUBTOTALS))
+
+
+def merge_tallies(tallies: DataFrame) -> DataFrame:
+    """One tally in place of all that are for the same day, user and other keys."""
+    keys = tallies.drop(*_SUBTOTALS).columns
+    return tallies.groupBy(*keys).agg(*named(**{name: f"sum({name})" for name in _SUBTOTALS}))
 
 
 def user_daily(tallies: DataFrame) -> DataFrame:
     """What each user consumed each day, and across how many models and channels."""
-    # Numbering a user-day's few tallies by channel spares the extra shuffle of a second distinct count.
-    channel_no = "dense_rank() OVER (PARTITION BY stat_date, user_id ORDER BY channel_id NULLS LAST)"
-    numbered = tallies.select("*", *named(channel_no=channel_no))
-    return numbered.groupBy("stat_date", "user_id").agg(
+    # Sets of a user-day's few models and channels spare the extra shuffle of two distinct counts.
+    return tallies.groupBy("stat_date", "user_id").agg(
         *named(
             call_count="sum(calls)",
             total_quota="sum(quota)",
@@ -46,8 +46,8 @@ def user_daily(tallies: DataFrame) -> DataFrame:
             total_completion_tokens="sum(completion_tokens)",
             total_tokens=_TOKENS,
             total_use_time="sum(use_time)",
-            model_count="count(DISTINCT model_name)",
-            channel_count="max(if(channel_id IS NULL, 0L, channel_no))",
+            model_count="bigint(size(collect_set(model_name)))",
+            channel_count="bigint(size(collect_set(channel_id)))",
         )
     )
 

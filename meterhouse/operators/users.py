@@ -12,9 +12,16 @@ from pyspark.sql import DataFrame
 
 from meterhouse.functions.expressions import money, named
 from meterhouse.functions.labels import paying_segment
+from meterhouse.functions.times import seconds_since_1970
 from meterhouse.tables import DWS_USER_LIFECYCLE
 from meterhouse.vocabulary import CALL, TOPUP
 
+_FIXED_WIDTH_TOTALS = {
+    **{name: f"sum({name})" for name in ("log_count", "call_count", "call_quota", "call_tokens", "topup_count")},
+    "topup_amount": money("sum(topup_amount)"),
+    "last_call_date": "max(last_call_date)",
+}
+
 
 def log_activity(logs: DataFrame) -> DataFrame:
     """Each detail log as an activity row of its own."""
@@ -37,25 +44,31 @@ def log_activity(logs: DataFrame) -> DataFrame:
 
 def merge_activity(activity: DataFrame, *by: str) -> DataFrame:
     """One activity row for each value of the columns ``by``."""
-    return activity.groupBy(*by).agg(
-        *named(
-            log_count="sum(log_count)",
-            call_count="sum(call_count)",
-            call_quota="sum(call_quota)",
-            call_tokens="sum(call_tokens)",
-            topup_count="sum(topup_count)",
-            topup_amount=money("sum(topup_amount)"),
-            last_call_date="max(last_call_date)",
-            first_call="min(first_call)",
-        )
-    )
+    return activity.groupBy(*by).agg(*named(**_FIXED_WIDTH_TOTALS, first_call="min(first_call)"))
 
 
 def daily_activity(logs: DataFrame) -> DataFrame:
-    """One activity row per day and user with a log of any type."""
+    """One activity row per day and user with a log of any type. Use :func:`full_activity` for ``first_call``."""
     return merge_activity(log_activity(logs), "stat_date", "user_id")
 
 
+def full_activity(logs: DataFrame, *by: str) -> DataFrame:
+    """One activity row for each value of the columns ``by``, without sorting the logs.
+
+    Spark sorts its input for the least of a struct such as ``first_call``. So the logs are first hashed
+    by model and channel too, which leaves only numbers to choose, and just those subtotals are sorted.
+    """
+    moment, log_id = "first_call.log_datetime", "first_call.log_id"
+    order = f"CAST({seconds_since_1970(moment)} AS decimal(13,0)) * {2**64}BD + {log_id}"
+    subtotals = (
+        log_activity(logs)
+        .groupBy(*by, *named(model_name="first_call.model_name", channel_id="first_call.channel_id"))
+        .agg(*named(**_FIXED_WIDTH_TOTALS, log_datetime=f"min({moment})", log_id=f"min_by({log_id}, {order})"))
+    )
+    first_call = "if(call_count > 0, struct(log_datetime, log_id, model_name, channel_id), NULL)"
+    return merge_activity(subtotals.select("*", *named(first_call=first_call)), *by)
+
+
 def profiles(activity: DataFrame) -> DataFrame:
     """Each user's first touch, last use, lifetime totals and paying segment."""
     return merge_activity(activity, "user_id").select(

@@ -3,20 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from meterhouse.days import Days
 from meterhouse.operators.inventory import load_totals, loads
-from meterhouse.tables import SYNC_LOADS, SYNC_RECORDS, Table
+from meterhouse.tables import RAW_LAYER, SYNC_LOADS, SYNC_RECORDS, Table
 from meterhouse.warehouse import Warehouse
 
 
 def book_loads(warehouse: Warehouse, loaded: Mapping[Table, DataFrame]) -> None:
     """Add whole daily loads of raw tables to the stored totals.
 
-    Each load is entered in a ledger under its table and day, and the totals follow from the
-    ledger, so booking a load again corrects its entry instead of counting it twice.
+    Each load is entered under its table and day, and the totals follow from those entries,
+    so booking a load again corrects its entry instead of counting it twice.
     """
     warehouse.upsert(SYNC_LOADS, reduce(DataFrame.union, (loads(table, rows) for table, rows in loaded.items())))
     warehouse.replace(SYNC_RECORDS, load_totals(warehouse.read(SYNC_LOADS)))
+
+
+def book_new_loads(warehouse: Warehouse) -> None:
+    """Book the stored loads that were written since they were last booked, and strike those left empty."""
+    with ExitStack() as following:
+        pending = {table: following.enter_context(warehouse.ledger(table).following("books")) for table in RAW_LAYER}
+        if not any(pending.values()):
+            return
+        booked = warehouse.read(SYNC_LOADS)
+        for table, days in zip(pending, map(Days.of, pending.values())):
+            unchanged = booked.where((booked["table_name"] != table.name) | ~days.cover("sync_date"))
+            booked = unchanged.union(loads(table, warehouse.read(table, days)))
+        warehouse.replace(SYNC_LOADS, booked)
+        warehouse.replace(SYNC_RECORDS, load_totals(warehouse.read(SYNC_LOADS)))

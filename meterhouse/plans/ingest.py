@@ -14,7 +14,8 @@ from meterhouse import tables
 from meterhouse.days import Days, days_in
 from meterhouse.functions.expressions import named
 from meterhouse.operators.quality import highest_id
-from meterhouse.scratch import stage, staged
+from meterhouse.operators.skew import broadcast_if_few
+from meterhouse.scratch import stage, staged, workspace
 from meterhouse.session import in_parallel
 from meterhouse.sources import pages as paged
 from meterhouse.sources.landing import Landing
@@ -53,6 +54,12 @@ class Sync:
     logs: LogLoad
     snapshot_changes: DataFrame
 
+    def loaded_rows(self) -> dict[str, int]:
+        """How many rows of each raw table were appended or replaced."""
+        changed = self.snapshot_changes.groupBy("table_name").agg(F.expr("sum(inserted_count + replaced_count)"))
+        loaded = {ODS_LOGS.name: self.logs.added, **dict(changed.collect())}
+        return {table.name: loaded.get(table.name, 0) for table in tables.RAW_LAYER}
+
 
 def import_raw_tables(warehouse: Warehouse, landing: Landing, *raw_tables: Table) -> None:
     """Take over raw tables that were exported from another store, by default all three."""
@@ -84,13 +91,21 @@ def _sync(warehouse: Warehouse, landing: Landing, load: Callable[[Warehouse, Dat
 
 
 def load_logs(warehouse: Warehouse, pages: DataFrame, above: int | None = None) -> LogLoad:
-    """Append the first copy of each log that the store lacks, if need be only ids ``above`` a mark."""
-    with staged(paged.page_items(pages, paged.LOG_ITEM)) as items:
-        counts = count_pages(items)
-        wanted = items.where(F.col("id").isNotNull() if above is None else F.col("id") > above)
-        ids = stage(warehouse.missing(ODS_LOGS, wanted.select("id").distinct()))
-        warehouse.append(ODS_LOGS, paged.first_fetched(wanted, paged.LOG_ITEM).join(ids, "id", "left_semi"))
-    added = ids.count()
+    """Append the first copy of each log that the store lacks, if need be only ids ``above`` a mark.
+
+    The choice is made on ids alone. Only the pages that hold a chosen copy are then parsed in full.
+    """
+    with workspace(warehouse.spark) as keep:
+        stamps = keep(paged.page_items(pages, paged.LOG_STAMP))
+        counts = count_pages(stamps)
+        wanted = stamps.where(F.col("id").isNotNull() if above is None else F.col("id") > above)
+        chosen = stage(warehouse.missing(ODS_LOGS, wanted).groupBy("id").agg(*named(fetch_order="min(fetch_order)")))
+        ids = chosen.select("id")
+        if added := ids.count():
+            page_ids = broadcast_if_few(chosen.select("fetch_order.page_id").distinct(), added)
+            items = paged.page_items(pages.join(page_ids, "page_id", "left_semi"), paged.LOG_ITEM)
+            new = keep(items.join(broadcast_if_few(chosen, added), ["id", "fetch_order"], "left_semi"))
+            warehouse.append(ODS_LOGS, paged.first_fetched(new, paged.LOG_ITEM))
     load = LogLoad(ids, added, counts.items - counts.items_without_id - added, above, counts)
     log.info("logs: %d added, %d skipped", load.added, load.skipped)
     return load
@@ -113,10 +128,9 @@ def load_new_logs(warehouse: Warehouse, pages: DataFrame) -> LogLoad:
 
 
 def _highest_stored_id(warehouse: Warehouse) -> int:
-    """The last load nearly always has it, and with that as a bound file statistics rule out the rest."""
+    """The last load nearly always has it, and with that as a bound the ledger rules out the others."""
     (bound,) = warehouse.read_last_partition(ODS_LOGS).agg(F.max("id")).first()
-    stored = warehouse.read(ODS_LOGS)
-    return highest_id(stored if bound is None else stored.where(F.col("id") >= bound))
+    return highest_id(warehouse.read(ODS_LOGS) if bound is None else warehouse.read_ids(ODS_LOGS, low=bound))
 
 
 def count_pages(items: DataFrame) -> PageCounts:

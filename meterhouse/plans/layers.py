@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse import tables
-from meterhouse.days import ALL_DAYS, Days, days_in
+from meterhouse.days import ALL_DAYS, Days
 from meterhouse.functions.expressions import named
 from meterhouse.functions.times import today_in
 from meterhouse.operators import dashboard, detail, metrics, usage, users
-from meterhouse.operators.gaps import days_out_of_step
 from meterhouse.operators.totals import daily_totals
 from meterhouse.scratch import staged
-from meterhouse.session import in_parallel
+from meterhouse.session import in_parallel, log_rows
 from meterhouse.tables import Table
 from meterhouse.warehouse import Warehouse
 
@@ -29,6 +28,9 @@ DAILY_USAGE = {
     tables.DWS_CHANNEL_DAILY: usage.channel_daily,
 }
 
+# The names under which jobs follow the ledgers of the raw and the detail logs.
+DETAIL, USAGE, AGGREGATES = "detail", "usage", "aggregates"
+
 # Analyses of the present state. Each run adds its own under the latest day and keeps earlier ones.
 DATED_ANALYSES = (tables.ADS_ACTIVATION_ANALYSIS, tables.ADS_REPURCHASE_ANALYSIS)
 
@@ -44,8 +46,18 @@ def add_to_detail(warehouse: Warehouse, raw_logs: DataFrame) -> None:
 
 
 def set_aside(warehouse: Warehouse, raw_logs: DataFrame) -> None:
-    """Note each log that cannot be converted, so that raw logs equal detail logs plus rejected ones."""
-    warehouse.insert_missing(tables.DWD_REJECTED_LOGS, detail.rejected_logs(raw_logs))
+    """Note each log that cannot be converted, so that every raw log is either a detail log or a rejected one.
+
+    A log that has been corrected since loses its note. One that was converted before a reload
+    spoilt it keeps its detail row instead of getting one.
+    """
+    table = tables.DWD_REJECTED_LOGS
+    if warehouse.is_written(table):
+        now = raw_logs.selectExpr("id AS log_id", f"{detail.LACKS} AS lacks_now")
+        changed = warehouse.read_around(table, now).join(now, "log_id").where("lacks <> lacks_now")
+        if not changed.isEmpty():
+            warehouse.replace(table, warehouse.read(table).join(changed.select("log_id"), "log_id", "left_anti"))
+    warehouse.insert_missing(table, warehouse.missing(tables.DWD_LOGS, detail.rejected_logs(raw_logs)))
 
 
 def convert_load(warehouse: Warehouse, raw_logs: DataFrame) -> DataFrame:
@@ -61,16 +73,10 @@ def convert_load(warehouse: Warehouse, raw_logs: DataFrame) -> DataFrame:
 
 
 def convert_pending_loads(warehouse: Warehouse) -> None:
-    """Convert the raw partitions that have changed in size since they were last converted.
-
-    Sizes are recorded only after the conversion, so a stopped run is simply done again.
-    """
-    landed = warehouse.read(tables.ODS_LOGS).groupBy("sync_date").agg(*named(raw_rows="count(*)"))
-    with staged(landed) as sizes:
-        pending = days_in(days_out_of_step(sizes, warehouse.read(tables.CONVERTED_LOADS)), "day")
-        if pending:
-            convert_logs(warehouse, warehouse.read(tables.ODS_LOGS, Days.of(pending)))
-            warehouse.replace(tables.CONVERTED_LOADS, sizes)
+    """Convert the raw partitions that were written since they were last converted. A stopped run is done again."""
+    with warehouse.ledger(tables.ODS_LOGS).following(DETAIL) as loads:
+        if loads:
+            convert_logs(warehouse, warehouse.read(tables.ODS_LOGS, Days.of(loads)))
 
 
 def convert_users(warehouse: Warehouse, snapshots: DataFrame, used: DataFrame) -> None:
@@ -97,35 +103,41 @@ def build_detail(warehouse: Warehouse, raw_logs: DataFrame, snapshots: DataFrame
     convert_users(warehouse, snapshots, detail.use_dates(warehouse.read(tables.DWD_LOGS)))
 
 
-def unaggregated_days(warehouse: Warehouse) -> set[date]:
-    """The days whose detail logs the aggregate layer does not account for."""
-    sizes = warehouse.read(tables.DWD_LOGS).groupBy("log_date").count()
-    accounted = warehouse.read(tables.DWS_DAILY_TOTALS).select("stat_date", "log_count")
-    return days_in(days_out_of_step(sizes, accounted), "day")
+def unaggregated_days(warehouse: Warehouse) -> set[int]:
+    """The days whose detail logs were written since the aggregate layer last took them in."""
+    return warehouse.ledger(tables.DWD_LOGS).pending(AGGREGATES)
+
+
+def build_usage(warehouse: Warehouse, days: Days) -> None:
+    """Replace ``days`` of the usage per user, model and channel, from one pass over their logs."""
+    with (
+        warehouse.ledger(tables.DWD_LOGS).following(USAGE, days),
+        staged(usage.call_tallies(warehouse.read(tables.DWD_LOGS, days))) as tallies,
+    ):
+        writes = (partial(warehouse.replace, table, roll_up(tallies), days) for table, roll_up in DAILY_USAGE.items())
+        in_parallel(warehouse.spark, *writes)
 
 
 def build_aggregates(warehouse: Warehouse, days: Days = ALL_DAYS, as_of: date | None = None) -> None:
     """Replace ``days`` of the daily aggregates, and rebuild the lifecycle as of a day, by default today.
 
-    Only the logs of ``days`` are read; lifetime figures come from the stored daily activity. The
-    daily totals are written last, so that they vouch for the whole layer.
+    Only the logs of ``days`` are read; lifetime figures come from the stored daily activity.
     """
     warehouse.create(*tables.AGGREGATE_LAYER)
-    spark, logs = warehouse.spark, warehouse.read(tables.DWD_LOGS, days)
-
-    def build_usage() -> None:
-        with staged(usage.call_tallies(logs)) as tallies:
-            rows = {table: roll_up(tallies) for table, roll_up in DAILY_USAGE.items()}
-            in_parallel(spark, *(partial(warehouse.replace, table, rows[table], days) for table in rows))
+    spark, as_of = warehouse.spark, as_of or today_in(warehouse.zone)
 
-    def build_lifetimes() -> DataFrame:
-        warehouse.replace(tables.DWS_USER_ACTIVITY, users.daily_activity(logs), days)
+    def build_lifetimes() -> None:
+        logs = warehouse.read(tables.DWD_LOGS, days)
+        warehouse.replace(tables.DWS_USER_ACTIVITY, users.full_activity(logs, "stat_date", "user_id"), days)
         activity = warehouse.read(tables.DWS_USER_ACTIVITY)
-        warehouse.replace(tables.DWS_USER_LIFECYCLE, users.lifecycle(activity, as_of or today_in(warehouse.zone)))
-        return activity
+        in_parallel(
+            spark,
+            lambda: warehouse.replace(tables.DWS_USER_LIFECYCLE, users.lifecycle(activity, as_of)),
+            lambda: warehouse.replace(tables.DWS_DAILY_TOTALS, daily_totals(activity)),
+        )
 
-    _, activity = in_parallel(spark, build_usage, build_lifetimes)
-    warehouse.replace(tables.DWS_DAILY_TOTALS, daily_totals(activity))
+    with warehouse.ledger(tables.DWD_LOGS).following(AGGREGATES, days):
+        in_parallel(spark, lambda: build_usage(warehouse, days), build_lifetimes)
 
 
 def metric_tables(totals: DataFrame, activity: DataFrame, profiles: DataFrame) -> dict[Table, DataFrame]:
@@ -141,11 +153,16 @@ def metric_tables(totals: DataFrame, activity: DataFrame, profiles: DataFrame) -
     }
 
 
+def current_metrics(warehouse: Warehouse) -> dict[Table, DataFrame]:
+    """What each metric table should hold, going by the stored aggregates."""
+    inputs = (tables.DWS_DAILY_TOTALS, tables.DWS_USER_ACTIVITY, tables.DWS_USER_LIFECYCLE)
+    return metric_tables(*map(warehouse.read, inputs))
+
+
 def build_metrics(warehouse: Warehouse, days: Days = ALL_DAYS, only: tuple[Table, ...] = tables.METRIC_LAYER) -> None:
     """Replace ``days`` of the daily metric tables, and add the current activation and repurchase rows."""
     warehouse.create(*tables.METRIC_LAYER)
-    inputs = (tables.DWS_DAILY_TOTALS, tables.DWS_USER_ACTIVITY, tables.DWS_USER_LIFECYCLE)
-    rows = metric_tables(*map(warehouse.read, inputs))
+    rows = current_metrics(warehouse)
 
     def write(table: Table) -> None:
         if table in DATED_ANALYSES:
@@ -161,7 +178,7 @@ def build_current_metrics(warehouse: Warehouse, days: Days = ALL_DAYS, as_of: da
     if lagging := unaggregated_days(warehouse):
         build_aggregates(warehouse, Days.of(lagging), as_of)
     build_metrics(warehouse, days)
-    log.info("latest day: %s", dashboard.daily_trends(warehouse.read(tables.ADS_DAILY_SUMMARY), days=1).first())
+    log_rows(log, "latest day", dashboard.daily_trends(warehouse.read(tables.ADS_DAILY_SUMMARY), days=1))
 
 
 def store_analysis(warehouse: Warehouse, table: Table, analysis: DataFrame) -> None:

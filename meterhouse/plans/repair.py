@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,13 +14,15 @@ from meterhouse.days import Days
 from meterhouse.functions.times import day_bounds
 from meterhouse.operators import gaps
 from meterhouse.operators.detail import clean_logs
-from meterhouse.operators.keyed import without_copies
+from meterhouse.operators.keyed import within_id_span, without_copies
 from meterhouse.plans import layers
 from meterhouse.plans.export import export_dashboard
-from meterhouse.scratch import stage
+from meterhouse.scratch import stage, staged
 from meterhouse.session import in_parallel
 from meterhouse.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 MAX_BROADCAST_IDS = 5_000_000
 
 
@@ -58,7 +61,7 @@ def repair_warehouse(
 
 def _narrowed_to(raw_logs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The loads that hold the ``wanted`` ids, and just those rows if the ids are few enough to broadcast."""
-    per_load = dict(wanted.groupBy("sync_date").count().collect())
+    per_load = dict(wanted.groupBy(F.unix_date("sync_date")).count().collect())
     loads = raw_logs.where(Days.of(per_load).cover("sync_date"))
     if sum(per_load.values()) > MAX_BROADCAST_IDS:
         return loads
@@ -67,14 +70,29 @@ def _narrowed_to(raw_logs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def backfill_day(
     warehouse: Warehouse, raw_logs: DataFrame, day: date, as_of: date | None = None, document: str | None = None
-) -> None:
+) -> list[str]:
     """Rebuild one day's detail rows, aggregates and funnel row from the raw logs.
 
-    Other days stay as they are, so if a correction moved a log to another day, backfill both.
+    Other days stay as they are. If a correction moved a log to or from this day, it now counts twice
+    or not at all. The days that need a backfill for that reason are returned, and logged.
     """
     logs = clean_logs(raw_logs.where(F.col("created_at").between(*day_bounds(day, warehouse.zone))), warehouse.zone)
     that_day = Days(day, day)
+    related = _days_sharing_logs(warehouse, raw_logs, logs, that_day)
+    if related:
+        log.warning("logs have moved between %s and other days; backfill these too: %s", day, ", ".join(related))
     warehouse.replace(tables.DWD_LOGS, without_copies(logs, ["log_id"]), that_day)
     layers.build_aggregates(warehouse, Days.of({day} | layers.unaggregated_days(warehouse)), as_of)
     layers.build_metrics(warehouse, that_day, only=(tables.ADS_FUNNEL_DAILY,))
     export_dashboard(warehouse, document)
+    return related
+
+
+def _days_sharing_logs(warehouse: Warehouse, raw_logs: DataFrame, rebuilt: DataFrame, days: Days) -> list[str]:
+    """The other days that still hold a log which the ``rebuilt`` ones gain, or should hold one that they lose."""
+    before, after = warehouse.read(tables.DWD_LOGS, days).select("log_id"), rebuilt.select("log_id")
+    with staged(after.subtract(before).union(before.subtract(after))) as moved:
+        raw_rows = within_id_span(raw_logs, moved.toDF("id"), "id")
+        places = warehouse.read_around(tables.DWD_LOGS, moved).unionByName(clean_logs(raw_rows, warehouse.zone))
+        others = places.where(~days.cover("log_date")).join(moved, "log_id", "left_semi")
+        return sorted(row[0] for row in others.selectExpr("string(log_date)").distinct().collect())

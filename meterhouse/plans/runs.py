@@ -6,12 +6,14 @@ import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from meterhouse import tables
 from meterhouse.days import ALL_DAYS, Days, days_back
 from meterhouse.functions.times import today_in
 from meterhouse.plans import ingest, layers
+from meterhouse.plans.bookkeeping import book_new_loads
 from meterhouse.plans.export import export_dashboard
 from meterhouse.session import in_parallel
 from meterhouse.sources.landing import Landing
@@ -24,12 +26,20 @@ AGGREGATE_DAYS = 7
 METRIC_DAYS = 30
 
 
+@dataclass(frozen=True)
+class Night:
+    """What a nightly update loaded, and the days whose metrics it restated."""
+
+    sync: ingest.Sync
+    metric_days: Days
+
+
 def full_load(warehouse: Warehouse, landing: Landing, as_of: date | None = None, document: str | None = None) -> None:
     """Load every fetched page, build every table over all days and export the dashboard."""
     warehouse.create(*tables.ALL_LAYERS)
     with _step("raw layer"):
         ingest.sync_full(warehouse, landing)
-    build_all(warehouse, as_of)
+    in_parallel(warehouse.spark, lambda: build_all(warehouse, as_of), lambda: book_new_loads(warehouse))
     with _step("dashboard"):
         export_dashboard(warehouse, document)
 
@@ -41,26 +51,40 @@ def build_all(warehouse: Warehouse, as_of: date | None = None) -> None:
     _build_above_detail(warehouse, ALL_DAYS, ALL_DAYS, as_of)
 
 
+def catch_up(warehouse: Warehouse, as_of: date | None = None) -> None:
+    """Carry whatever has changed in the raw logs through the later layers, and restate all metrics."""
+    with _step("detail logs"):
+        layers.convert_pending_loads(warehouse)
+    _build_above_detail(warehouse, Days.of(layers.unaggregated_days(warehouse)), ALL_DAYS, as_of)
+
+
+def nightly_ingest(warehouse: Warehouse, landing: Landing) -> ingest.Sync:
+    """Load the new logs and both snapshots, book them, and log how many rows that were."""
+    with _step("raw layer"):
+        sync = ingest.sync_incremental(warehouse, landing)
+        book_new_loads(warehouse)
+    log.info("loaded %d logs, %d users and %d channels", *sync.loaded_rows().values())
+    return sync
+
+
 def daily_update(
     warehouse: Warehouse, landing: Landing, today: date | None = None, document: str | None = None
-) -> Days:
+) -> Night:
     """Load the new pages, restate recent days in place and export the dashboard.
 
     Aggregates are also restated on any older day that gained logs. Metrics of older days stay as
-    they were published. Returns the days whose metrics were restated.
+    they were published. Old partitions of the logs are opened only if they can hold a new log's id.
     """
     today = today or today_in(warehouse.zone)
-    metric_days = Days(today - timedelta(days=METRIC_DAYS), today)
-    with _step("raw layer"):
-        ingest.sync_incremental(warehouse, landing)
+    night = Night(nightly_ingest(warehouse, landing), Days(today - timedelta(days=METRIC_DAYS), today))
     with _step("detail logs"):
         layers.convert_pending_loads(warehouse)
     aggregate_days = days_back(today, AGGREGATE_DAYS) | layers.unaggregated_days(warehouse)
     log.info("restating the aggregates of %d days", len(aggregate_days))
-    _build_above_detail(warehouse, Days.of(aggregate_days), metric_days, today)
+    _build_above_detail(warehouse, Days.of(aggregate_days), night.metric_days, today)
     with _step("dashboard"):
         export_dashboard(warehouse, document)
-    return metric_days
+    return night
 
 
 def _build_above_detail(warehouse: Warehouse, aggregate_days: Days, metric_days: Days, as_of: date | None) -> None:
@@ -71,7 +95,7 @@ def _build_above_detail(warehouse: Warehouse, aggregate_days: Days, metric_days:
     with _step("detail users and metrics"):
         in_parallel(
             warehouse.spark,
-            lambda: layers.convert_users(warehouse, warehouse.read(tables.ODS_USERS), used),
+            lambda: layers.convert_users(warehouse, warehouse.read_last_partition(tables.ODS_USERS), used),
             lambda: layers.build_metrics(warehouse, metric_days),
         )
 

@@ -17,6 +17,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -41,6 +42,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def log_rows(logger: logging.Logger, title: str, rows: DataFrame, most: int = 100) -> None:
+    """Log the first rows of a report, one line of JSON each."""
+    for (line,) in rows.selectExpr("to_json(struct(*))").take(most):
+        logger.info("%s: %s", title, line)
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run steps that write different tables at once, and return their results in order.
 

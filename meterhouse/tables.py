@@ -9,24 +9,41 @@ from __future__ import annotations
 from dataclasses import dataclass
 from enum import Enum, auto
 
+# Of a table split by key, and of what the streams remember per user.
+BUCKETS = 32
+
+
+def bucket_of(key: str) -> str:
+    """SQL for the bucket of an id."""
+    return f"pmod(hash({key}), {BUCKETS})"
+
 
 class Split(Enum):
-    """What one partition of a table holds: a day or a month of its date column, or all its rows."""
+    """What one partition of a table holds: a day of its date column, a bucket of its ids, or all its rows."""
 
     DAY = auto()
-    MONTH = auto()
+    BUCKET = auto()
     NONE = auto()
 
 
 @dataclass(frozen=True)
 class Table:
-    """A declared table. In ``schema``, a space follows only the commas between columns."""
+    """A declared table. In ``schema``, a space follows only the commas between columns.
+
+    A table that ``has_ledger`` is split by day, and its writers note which days and ids they touch.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...]
     date_column: str | None = None
     split: Split = Split.NONE
+    has_ledger: bool = False
+
+    @property
+    def part(self) -> str:
+        """SQL for a row's partition, if the table is not split by day."""
+        return bucket_of(self.key[0]) if self.split == Split.BUCKET else "'all'"
 
     @property
     def types(self) -> dict[str, str]:
@@ -60,6 +77,7 @@ ODS_LOGS = Table(
     key=("id",),
     date_column="sync_date",
     split=Split.DAY,
+    has_ledger=True,
 )
 ODS_USERS = Table(
     "ods_users",
@@ -69,6 +87,7 @@ ODS_USERS = Table(
     key=("id", "sync_date"),
     date_column="sync_date",
     split=Split.DAY,
+    has_ledger=True,
 )
 ODS_CHANNELS = Table(
     "ods_channels",
@@ -77,6 +96,7 @@ ODS_CHANNELS = Table(
     key=("id", "sync_date"),
     date_column="sync_date",
     split=Split.DAY,
+    has_ledger=True,
 )
 ODS_LOOKUPS = Table(
     "ods_lookups",
@@ -98,6 +118,7 @@ DWD_LOGS = Table(
     key=("log_id",),
     date_column="log_date",
     split=Split.DAY,
+    has_ledger=True,
 )
 DWD_REJECTED_LOGS = Table(
     "dwd_rejected_logs",
@@ -114,7 +135,7 @@ DWD_USERS = Table(
     date_column="first_use_date",
 )
 
-# Aggregate layer. Models and channels are few, so a day of them is too small for a file of its own.
+# Aggregate layer.
 DWS_USER_DAILY = Table(
     "dws_user_daily",
     "stat_date date, user_id bigint, call_count bigint, total_quota bigint, "
@@ -130,7 +151,7 @@ DWS_MODEL_DAILY = Table(
     "total_tokens bigint, avg_tokens_per_call double, avg_use_time double",
     key=("stat_date", "model_name"),
     date_column="stat_date",
-    split=Split.MONTH,
+    split=Split.DAY,
 )
 DWS_CHANNEL_DAILY = Table(
     "dws_channel_daily",
@@ -138,7 +159,7 @@ DWS_CHANNEL_DAILY = Table(
     "total_quota bigint, avg_response_time double",
     key=("stat_date", "channel_id"),
     date_column="stat_date",
-    split=Split.MONTH,
+    split=Split.DAY,
 )
 DWS_USER_LIFECYCLE = Table(
     "dws_user_lifecycle",
@@ -158,6 +179,7 @@ DWS_USER_PROFILE = Table(
     "total_topup_amount decimal(28,6), user_segment string",
     key=("user_id",),
     date_column="first_use_date",
+    split=Split.BUCKET,
 )
 
 # Working aggregates. They let lifetime and cumulative figures be rebuilt without rereading logs.
@@ -260,9 +282,6 @@ SYNC_PROGRESS = Table(
     "min_created_at bigint, max_created_at bigint, last_sync_time timestamp_ntz",
     key=("type",),
 )
-CONVERTED_LOADS = Table(
-    "converted_loads", "sync_date date, raw_rows bigint", key=("sync_date",), date_column="sync_date"
-)
 
 RAW_LAYER = (ODS_LOGS, ODS_USERS, ODS_CHANNELS)
 DETAIL_LAYER = (DWD_LOGS, DWD_USERS)
@@ -286,5 +305,4 @@ SUPPORTING_TABLES = (
     SYNC_LOADS,
     SYNC_RECORDS,
     SYNC_PROGRESS,
-    CONVERTED_LOADS,
 )

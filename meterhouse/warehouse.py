@@ -8,16 +8,17 @@ partition ``part=all``. A table takes one writer at a time.
 
 from __future__ import annotations
 
-from calendar import monthrange
-from datetime import date, timedelta
+from collections.abc import Iterable
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.days import ALL_DAYS, Days, days_in
+from meterhouse.days import ALL_DAYS, Days, day_number, days_in
 from meterhouse.files import Files
-from meterhouse.operators.keyed import id_bitmaps, last_per_key, not_in_bitmaps, within_id_span, without_copies
-from meterhouse.operators.layout import into_day_files, measure_load
+from meterhouse.ledger import Ledger
+from meterhouse.operators.keyed import id_bitmaps, last_per_key, not_in_bitmaps, without_copies
+from meterhouse.operators.layout import LoadSize, into_day_files, measure_load
 from meterhouse.tables import ALL_LAYERS, SUPPORTING_TABLES, Split, Table
 from meterhouse.vocabulary import BUSINESS_ZONE
 
@@ -25,8 +26,8 @@ from meterhouse.vocabulary import BUSINESS_ZONE
 class Warehouse:
     """The tables under ``root``, whose business days are those of the time zone ``zone``.
 
-    :meth:`missing`, :meth:`insert_missing` and :meth:`upsert` may read the key and date columns
-    of ``rows`` more than once: stage rows whose keys are costly to compute.
+    Writes may read the key and date columns of ``rows`` more than once: stage rows whose keys are
+    costly to compute.
     """
 
     def __init__(self, spark: SparkSession, root: str, zone: str = BUSINESS_ZONE) -> None:
@@ -38,6 +39,10 @@ class Warehouse:
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
+    def ledger(self, table: Table) -> Ledger:
+        """What has been written to each day of a table that ``has_ledger``."""
+        return Ledger(self.files, self.path(table), lambda: self._day_folders(table))
+
     def create(self, *tables: Table) -> None:
         """Create the tables that do not exist yet, empty, each with its declared schema in ``_schema``."""
         for table in tables:
@@ -54,8 +59,26 @@ class Warehouse:
         return self._scan(table, self._partitions(table, days)).where(days.cover(table.date_column))
 
     def read_last_partition(self, table: Table) -> DataFrame:
-        """The rows of the table's latest day or month, without listing any others."""
-        return self._scan(table, sorted(self._partitions(table, ALL_DAYS))[-1:])
+        """The rows of the latest day of a table that is split by day, without listing any others."""
+        return self._scan(table, [folder for _, folder in sorted(self._day_folders(table).items())[-1:]])
+
+    def read_ids(self, table: Table, low: int = -(2**63), high: int = 2**63 - 1) -> DataFrame:
+        """The rows whose key begins with an id in a span. With a ledger, only days that can hold one are listed."""
+        days = Days.of(self.ledger(table).days_with_ids(low, high)) if table.has_ledger else ALL_DAYS
+        return self._scan(table, self._partitions(table, days)).where(F.col(table.key[0]).between(low, high))
+
+    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows that can match the id of any of ``rows``."""
+        low, high = rows.selectExpr(f"min({table.key[0]})", f"max({table.key[0]})").first()
+        return self._scan(table, []) if low is None else self.read_ids(table, low, high)
+
+    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+        """The rows of a raw table as they are stored. Those of a day that is rewritten come again."""
+        self.create(table)
+        reader = self.spark.readStream.schema(table.schema).option("ignoreMissingFiles", True)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(self.path(table))
 
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL in which the tables go by their names. Only those it names are listed."""
@@ -66,50 +89,60 @@ class Warehouse:
 
     def missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key, which must begin with an id, is not stored."""
-        if not self.is_written(table):
-            return rows
-        id_column, *rest = table.key
-        stored = within_id_span(self.read(table), rows, id_column).selectExpr(f"{id_column} AS id", *rest)
-        return not_in_bitmaps(rows, id_bitmaps(stored, rest), id_column)
+        return _not_among(table, rows, self.read_around(table, rows)) if self.is_written(table) else rows
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, _rebalanced(table, _conform(table, rows)), "append")
+        rows = conform(table, rows)
+        with self._noting(table, rows):
+            self._write(table, _rebalanced(table, rows), "append")
 
     def insert_missing(self, table: Table, rows: DataFrame) -> None:
         """Store one copy of each of ``rows`` that the table lacks. Stored rows never change."""
-        rows = _conform(table, rows)
+        rows = conform(table, rows)
         if table.split != Split.DAY:
             self.append(table, self.missing(table, without_copies(rows, table.key)))
             return
         size = measure_load(table, rows)
+        if not size.ids_per_day:
+            return
         if size.is_flooded:
             rows = without_copies(rows, table.key)
-        self._write(table, into_day_files(table, self.missing(table, rows), size), "append")
+        if self.is_written(table):
+            lows, highs = zip(*size.ids_per_day.values())
+            rows = _not_among(table, rows, self.read_ids(table, min(lows), max(highs)))
+        with self._noting(table, rows, size):
+            self._write(table, into_day_files(table, rows, size), "append")
 
     def replace(self, table: Table, rows: DataFrame, days: Days = ALL_DAYS) -> None:
         """Make ``rows`` the table's whole content on ``days``. Other days stay as they are."""
         covered = days.cover(table.date_column)
-        rows = _conform(table, rows).where(covered)
+        rows = conform(table, rows).where(covered)
         folders = self._partitions(table, days)
         if folders and table.split != Split.DAY and days != ALL_DAYS:
             rows = rows.union(self._scan(table, folders).where(~covered.eqNullSafe(True)))
         # Spark passes over a partition that gets no new rows; an old file that survives reveals it.
         old_files = {folder: next(self.files.names(folder), None) for folder in folders}
-        self._write(table, _rebalanced(table, rows), "overwrite")
-        for folder, name in old_files.items():
-            if name and self.files.exists(f"{folder}/{name}"):
-                self._scan(table, []).drop(_partition_column(table)).write.parquet(folder, "overwrite")
+        with self._noting(table, rows, replaced=folders):
+            self._write(table, _rebalanced(table, rows), "overwrite")
+            for folder, name in old_files.items():
+                if name and self.files.exists(f"{folder}/{name}"):
+                    self._scan(table, []).drop(_partition_column(table)).write.parquet(folder, "overwrite")
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Store ``rows``, one per key, each replacing whole any stored row with its key."""
+        """Store ``rows``, one per key, each replacing whole any stored row with its key.
+
+        Only the partitions that gain or lose a row are rewritten.
+        """
+        rows = conform(table, rows)
         if table.split == Split.DAY:
-            self._upsert_by_day(table, _conform(table, rows))
-        elif self.is_written(table):
-            old = self.read(table).withColumn("is_new", F.lit(False))
-            new = _conform(table, rows).withColumn("is_new", F.lit(True))
-            self.replace(table, last_per_key(old.union(new), table.key, "is_new"))
-        else:
-            self.replace(table, rows)
+            self._upsert_by_day(table, rows)
+            return
+        if self.is_written(table):
+            parts = {f"{self.path(table)}/part={row[0]}" for row in rows.selectExpr(table.part).distinct().collect()}
+            old = self._scan(table, [folder for folder in self._partitions(table, ALL_DAYS) if folder in parts])
+            both = old.withColumn("is_new", F.lit(False)).union(rows.withColumn("is_new", F.lit(True)))
+            rows = last_per_key(both, table.key, "is_new").drop("is_new")
+        self._write(table, _rebalanced(table, rows), "overwrite")
 
     def _upsert_by_day(self, table: Table, rows: DataFrame) -> None:
         """Rewrite the days that change, from a copy that is kept until they are all in place.
@@ -132,20 +165,32 @@ class Warehouse:
             self.replace(table, reader.parquet(f"{folder}/rows"), days)
             self.files.write_note(note, "")
 
-    def _days_holding(self, table: Table, rows: DataFrame) -> set[date]:
+    def _days_holding(self, table: Table, rows: DataFrame) -> set[int]:
         """The days of ``rows`` and of the stored rows that they replace."""
         dates = rows.select(table.date_column)
         if table.date_column not in table.key:
-            (key,) = table.key
-            replaced = within_id_span(self.read(table), rows, key).join(rows.select(key), key, "left_semi")
+            replaced = self.read_around(table, rows).join(rows.select(*table.key), list(table.key), "left_semi")
             dates = dates.union(replaced.select(table.date_column))
         return days_in(dates, table.date_column)
 
+    def _noting(
+        self, table: Table, rows: DataFrame, size: LoadSize | None = None, replaced: Iterable[str] = ()
+    ) -> AbstractContextManager[None]:
+        """Enter a write of ``rows``, in place of the ``replaced`` folders, in the table's ledger."""
+        if not table.has_ledger:
+            return nullcontext()
+        ledger = self.ledger(table)
+        if unknown := ledger.unknown_days():
+            ledger.adopt(measure_load(table, self.read(table, Days.of(unknown))).ids_per_day)
+        return ledger.writing((size or measure_load(table, rows)).ids_per_day, list(map(_day_of, replaced)))
+
     def _partitions(self, table: Table, days: Days) -> list[str]:
         """The stored partition folders that can hold rows of ``days``."""
-        prefix = f"{_partition_column(table)}="
-        names = (name for name in self.files.names(self.path(table)) if name.startswith(prefix))
-        return [f"{self.path(table)}/{name}" for name in names if _overlaps(table, name.removeprefix(prefix), days)]
+        names = (name for name in self.files.names(self.path(table)) if name.startswith(f"{_partition_column(table)}="))
+        return [f"{self.path(table)}/{name}" for name in names if table.split != Split.DAY or _day_of(name) in days]
+
+    def _day_folders(self, table: Table) -> dict[int, str]:
+        return {_day_of(folder): folder for folder in self._partitions(table, ALL_DAYS)}
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -159,27 +204,29 @@ class Warehouse:
         writer.parquet(self.path(table), mode, partitionBy=_partition_column(table))
 
 
+def conform(table: Table, rows: DataFrame) -> DataFrame:
+    """The columns of ``rows`` as the table stores them."""
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()))
+
+
+def _not_among(table: Table, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    id_column, *rest = table.key
+    return not_in_bitmaps(rows, id_bitmaps(stored.selectExpr(f"{id_column} AS id", *rest), rest), id_column)
+
+
 def _rebalanced(table: Table, rows: DataFrame) -> DataFrame:
     """Rows with their partition column, in tasks that merge small partitions and split large ones."""
     partition = _partition_column(table)
     if table.split == Split.NONE:
-        return rows.hint("rebalance").withColumn(partition, F.lit("all"))
-    if table.split == Split.MONTH:
-        rows = rows.withColumn(partition, F.trunc(table.date_column, "month"))
+        return rows.hint("rebalance").withColumn(partition, F.expr(table.part))
+    if table.split == Split.BUCKET:
+        rows = rows.withColumn(partition, F.expr(table.part))
     return rows.hint("rebalance", partition).sortWithinPartitions(*dict.fromkeys((partition, *table.key)))
 
 
 def _partition_column(table: Table) -> str:
-    return {Split.DAY: table.date_column, Split.MONTH: "month", Split.NONE: "part"}[table.split]
+    return table.date_column if table.split == Split.DAY else "part"
 
 
-def _overlaps(table: Table, partition_value: str, days: Days) -> bool:
-    if table.split == Split.NONE:
-        return True
-    first = date.fromisoformat(partition_value)
-    length = monthrange(first.year, first.month)[1] if table.split == Split.MONTH else 1
-    return any(first + timedelta(days=offset) in days for offset in range(length))
-
-
-def _conform(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()))
+def _day_of(folder: str) -> int:
+    return day_number(folder.rpartition("=")[2])

@@ -129,8 +129,10 @@ def test_time_dimensions_agree_with_the_standard_library(spark, zone):
     check(spark, dimensions, {second: expected(second) for second in seconds})
 
 
-def test_numbers_outside_the_calendar_are_not_times(spark):
-    check(spark, times.local_date("value", "UTC"), {2**63 - 1: None, -(2**63): None, 1_700_000_000_000: None})
+def test_every_number_that_a_timestamp_can_hold_is_a_time(spark):
+    cases = {1_700_000_000_000: "+55840-11-08", times.LAST_SECOND: "+294247-01-09", times.FIRST_SECOND: "-290308-12-22"}
+    cases |= dict.fromkeys([2**63 - 1, -(2**63), times.LAST_SECOND + 1])
+    check(spark, times.local_date("value", "UTC").cast("string"), cases)
 
 
 def test_day_bounds_follow_clock_changes():

@@ -2,7 +2,7 @@
 
 import pytest
 
-from meterhouse import Landing, tables
+from meterhouse import Landing, scratch, tables
 from meterhouse.plans import ingest, reload, reports
 from meterhouse.plans.bookkeeping import book_loads
 from meterhouse.tables import ODS_CHANNELS, ODS_LOGS, ODS_USERS
@@ -42,6 +42,20 @@ def test_the_nightly_sync_looks_only_above_the_mark(warehouse, landing):
     assert [name.partition("/")[0] for name in old_files & data_files(warehouse, ODS_USERS)] == ["sync_date=2025-01-09"]
 
 
+def test_the_nightly_sync_stages_no_full_item_at_or_below_the_mark(warehouse, landing, monkeypatch):
+    copy, staged_ids = scratch._copy, []
+
+    def watching(rows, path):
+        written = copy(rows, path)
+        if "content" in written.columns:
+            staged_ids.extend(rows_of(written, "id"))
+        return written
+
+    monkeypatch.setattr(scratch, "_copy", watching)
+    ingest.load_new_logs(warehouse, landing.read(tables.LOG_PAGES))
+    assert staged_ids == [(6,), (7,)]
+
+
 def test_the_mark_holds_when_the_last_load_brought_only_late_logs(spark, warehouse, landing):
     warehouse.append(ODS_LOGS, frame(spark, ODS_LOGS, [call(2, synced="2025-01-20")]))
     assert ingest.load_new_logs(warehouse, landing.read(tables.LOG_PAGES)).mark == 5

@@ -4,10 +4,11 @@ from datetime import datetime, timezone
 
 import pytest
 
-from meterhouse import tables
+from meterhouse import Days, tables
 from meterhouse.analysis.accounts import quota_reconciliation
 from meterhouse.operators import quality
-from tests.support import account, call, frame, rows_of
+from meterhouse.plans import ingest, layers, runs
+from tests.support import account, as_item, call, day, frame, page, rows_of
 
 
 @pytest.mark.parametrize("date", ["2025-03-09", "2025-11-02"])
@@ -27,3 +28,22 @@ def test_a_snapshot_takes_in_the_calls_up_to_its_time_in_utc(spark, date):
     calls = [call(no, created_at=second(time), quota=1) for no, time in enumerate(["01:30", "02:00", "02:30"])]
     checked = quota_reconciliation(frame(spark, tables.ODS_USERS, snapshots), frame(spark, tables.ODS_LOGS, calls))
     assert rows_of(checked, "logged_calls", "verdict") == [(1, "match"), (2, "match")]
+
+
+def test_a_stamp_in_milliseconds_gets_a_day_of_its_own_in_every_layer(warehouse, land):
+    stamps = {1: 1_739_980_800, 2: 1_739_980_800_000, 3: -(10**11), 4: 1_739_980_800_000_000}
+    logs = [call(no, created_at=stamp, model_name="m", channel=1) for no, stamp in stamps.items()]
+    landing = land(ods_logs=logs, log_pages=[page(1, [as_item(logs[1] | {"id": 5})])])
+    ingest.import_raw_tables(warehouse, landing)
+    runs.build_all(warehouse)
+    runs.daily_update(warehouse, landing, day("2025-02-21"))
+    layers.build_current_metrics(warehouse)
+
+    expected = [("+57107-10-20", 2), ("-1199-02-15", 1), ("2025-02-20", 1)]
+    assert rows_of(warehouse.read(tables.DWD_LOGS).selectExpr("string(log_date) AS day").groupBy("day").count()) == expected
+    for table in layers.DAILY_USAGE:
+        assert rows_of(warehouse.read(table).selectExpr("string(stat_date)", "call_count")) == expected
+    assert rows_of(warehouse.read(tables.ADS_DAILY_SUMMARY).selectExpr("string(stat_date)", "total_calls")) == expected
+    assert rows_of(warehouse.read(tables.DWD_LOGS, Days(start=day("2026-01-01"))), "log_id") == [(2,), (5,)]
+    assert rows_of(warehouse.read(tables.DWD_REJECTED_LOGS), "log_id", "lacks") == [(4, "representable_time")]
+    assert quality.daily_volume(warehouse.read(tables.ODS_LOGS)).where("utc_date IS NULL").first().log_count == 1

@@ -63,7 +63,13 @@ def test_replacing_a_range_empties_its_vanished_days_and_keeps_the_others(wareho
 def test_partitions_outside_the_range_are_not_rewritten(warehouse, table, rows):
     before = data_files(warehouse, table)
     warehouse.replace(table, rows((9, FEB_1, "new")), Days(start=FEB_1))
-    assert len(before & data_files(warehouse, table)) == {Split.DAY: 3, Split.MONTH: 1, Split.NONE: 0}[table.split]
+    assert len(before & data_files(warehouse, table)) == {Split.DAY: 3, Split.BUCKET: 0, Split.NONE: 0}[table.split]
+
+
+def test_an_upsert_rewrites_only_the_partitions_that_change(warehouse, table, rows):
+    before = data_files(warehouse, table)
+    warehouse.upsert(table, rows((4, FEB_1, "new")))
+    assert len(before - data_files(warehouse, table)) == 1
 
 
 def test_a_failed_rewrite_leaves_the_old_rows(warehouse, table, rows):
@@ -95,7 +101,8 @@ def test_a_backwards_range_is_refused():
 
 
 def test_staging_uses_the_checkpoint_folder_and_removes_only_its_own_files(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    shared = Path(scratch.application_folder(spark))
+    assert shared.parent == Path(spark.conf.get("spark.checkpoint.dir"))
     kept = scratch.stage(spark.range(3))
     before = set(shared.iterdir())
     with scratch.leaving_nothing_behind(spark), scratch.staged(spark.range(2)) as passing:
