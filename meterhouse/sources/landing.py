@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.tables import Table
+from meterhouse.tables import RAW_LAYER, Table
+from meterhouse.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -26,3 +27,17 @@ class Landing:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
         return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
+
+
+@dataclass(frozen=True)
+class LiveSource(Landing):
+    """A landing folder whose raw tables are those of a running ``warehouse``, for queries and streams to read."""
+
+    warehouse: Warehouse
+
+    def read(self, table: Table) -> DataFrame:
+        return self.warehouse.read(table) if table in RAW_LAYER else super().read(table)
+
+    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+        source = self.warehouse if table in RAW_LAYER else super()
+        return source.stream(table, files_per_batch)

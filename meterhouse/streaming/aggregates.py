@@ -19,58 +19,73 @@ from meterhouse.operators.quality import LOG_EXTENT
 from meterhouse.operators.totals import SAME_DAY_TOTALS
 from meterhouse.session import in_parallel
 from meterhouse.streaming.runner import Stream
-from meterhouse.streaming.state import BatchState
+from meterhouse.streaming.state import BatchState, Memory
 from meterhouse.vocabulary import CALL
 from meterhouse.warehouse import Warehouse
 
 _SHARED_COLUMNS = ("log_id AS id", "log_date", "log_type", "user_id", "model_name", "channel_id", "quota")
 _PROGRESS_EXTREMES = {**LOG_EXTENT, "last_sync_time": "max(sync_time)"}
+_NEWCOMERS = {"signups": "sum(signups)", "first_callers": "sum(first_callers)"}
+
+_DAY = "unix_date(stat_date)"
+_USER_BUCKET = tables.bucket_of("user_id")
+_TALLIES = Memory("subtotals", _DAY, usage.merge_tallies)
+_DAILY_ACTIVITY = Memory("subtotals", _DAY, lambda rows: users.merge_activity(rows, "stat_date", "user_id"))
+_LIFETIMES = Memory("users", _USER_BUCKET, lambda rows: users.merge_activity(rows, "user_id"))
+_FIRST_DAYS = Memory(
+    "users",
+    _USER_BUCKET,
+    lambda rows: rows.groupBy("user_id").agg(*named(signup="min(signup)", first_use="min(first_use)")),
+)
 
 
 def update_user_daily(warehouse: Warehouse, state: BatchState, logs: DataFrame) -> None:
     """Restate the usage per user on the days that the batch touches."""
-    new_tallies = usage.call_tallies(state.unseen(logs), by=["model_name", "channel_id"])
-    tallies, days = _touched_days(state, new_tallies)
-    warehouse.replace(tables.DWS_USER_DAILY, usage.user_daily(tallies), days)
+    _, tallies = state.add(_TALLIES, usage.call_tallies(state.unseen(logs), by=["model_name", "channel_id"]))
+    warehouse.replace(tables.DWS_USER_DAILY, usage.user_daily(tallies), _days_of(tallies))
 
 
 def update_model_daily(warehouse: Warehouse, state: BatchState, logs: DataFrame) -> None:
     """Restate the usage per model on the days that the batch touches."""
-    new_tallies = usage.call_tallies(state.unseen(logs), by=["model_name"])
-    tallies, days = _touched_days(state, new_tallies)
-    warehouse.replace(tables.DWS_MODEL_DAILY, usage.model_daily(tallies), days)
+    _, tallies = state.add(_TALLIES, usage.call_tallies(state.unseen(logs), by=["model_name"]))
+    warehouse.replace(tables.DWS_MODEL_DAILY, usage.model_daily(tallies), _days_of(tallies))
 
 
 def update_profiles(warehouse: Warehouse, state: BatchState, logs: DataFrame) -> None:
-    """Add the batch to each user's lifetime totals, and upsert the users it changed."""
-    new_activity = users.merge_activity(users.log_activity(state.unseen(logs)), "user_id")
-    lifetimes = state.carry("users", new_activity, lambda old, new: users.merge_activity(old.union(new), "user_id"))
-    changed = lifetimes.join(logs.select("user_id").distinct(), "user_id", "left_semi")
-    warehouse.upsert(tables.DWS_USER_PROFILE, users.profiles(changed))
+    """Add the batch to its users' lifetime totals, and restate the buckets that those users are in."""
+    _, lifetimes = state.add(_LIFETIMES, users.full_activity(state.unseen(logs), "user_id"))
+    warehouse.upsert(tables.DWS_USER_PROFILE, users.profiles(lifetimes))
 
 
 def update_summary(warehouse: Warehouse, state: BatchState, logs: DataFrame) -> None:
-    """Restate the daily summary.
+    """Add the batch to the activity of its days, and restate the daily summary."""
+    _, activity = state.add(_DAILY_ACTIVITY, users.full_activity(state.unseen(logs), "stat_date", "user_id"))
+    restate_summary(warehouse, state, activity, _days_of(activity))
+
 
-    Only the touched days are counted again. A late log also moves its user's first day and every
-    later running total, so the summary, one row per day, is then derived anew from the counts.
+def restate_summary(warehouse: Warehouse, state: BatchState, activity: DataFrame, days: Days) -> None:
+    """Restate the daily summary, given the whole ``activity`` of the ``days`` that have changed.
+
+    Only those days, and the buckets of their users, are counted again. A late log also moves its user's
+    first day and every later running total, so the summary, one row per day, is then derived anew.
     """
-    subtotals, days = _touched_days(state, users.daily_activity(state.unseen(logs)))
-    activity = users.merge_activity(subtotals, "stat_date", "user_id")
-
-    def earliest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("user_id").agg(*named(signup="min(signup)", first_use="min(first_use)"))
-
-    counted = activity.groupBy("stat_date").agg(*named(**SAME_DAY_TOTALS))
-    beginnings = earliest(subtotals.selectExpr("user_id", "stat_date AS signup", "last_call_date AS first_use"))
-    same_day, first_days = in_parallel(
-        warehouse.spark,
-        lambda: state.carry("days", counted, lambda old, new: old.where(~days.cover("stat_date")).union(new)),
-        lambda: state.carry("users", beginnings, lambda old, new: earliest(old.union(new))),
-    )
-    events = first_days.selectExpr("stack(2, signup, 1, 0, first_use, 0, 1) AS (stat_date, signed_up, first_called)")
-    newcomers = events.groupBy("stat_date").agg(*named(signups="sum(signed_up)", first_callers="sum(first_called)"))
-    totals = same_day.join(newcomers, "stat_date", "left").fillna(0, ["signups", "first_callers"])
+
+    def count_days() -> DataFrame:
+        counted = activity.groupBy("stat_date").agg(*named(**SAME_DAY_TOTALS))
+        return state.carry("days", counted, lambda old, new: old.where(~days.cover("stat_date")).union(new))
+
+    def count_newcomers() -> DataFrame:
+        seen = activity.selectExpr("user_id", "stat_date AS signup", "last_call_date AS first_use")
+        _, first_days = state.add(_FIRST_DAYS, _FIRST_DAYS.merge(seen))
+        events = first_days.selectExpr(
+            f"{_USER_BUCKET} AS bucket", "stack(2, signup, 1, 0, first_use, 0, 1) AS (stat_date, signups, first_callers)"
+        )
+        counted = events.groupBy("bucket", "stat_date").agg(*named(**_NEWCOMERS))
+        return state.carry("newcomers", counted, lambda old, new: old.join(new, "bucket", "left_anti").union(new))
+
+    same_day, per_bucket = in_parallel(warehouse.spark, count_days, count_newcomers)
+    newcomers = per_bucket.groupBy("stat_date").agg(*named(**_NEWCOMERS))
+    totals = same_day.join(newcomers, "stat_date", "left").fillna(0, list(_NEWCOMERS))
     warehouse.replace(tables.ADS_DAILY_SUMMARY, metrics.daily_summary(totals))
 
 
@@ -100,11 +115,8 @@ def _stamps(_: Warehouse, raw_logs: DataFrame) -> DataFrame:
     return raw_logs.select("id", "type", "created_at", "sync_time")
 
 
-def _touched_days(state: BatchState, new_subtotals: DataFrame) -> tuple[DataFrame, Days]:
-    """Record a batch's subtotals. Return those of all batches on the days it touches, and those days."""
-    recorded = state.record("subtotals", new_subtotals.sortWithinPartitions("stat_date"))
-    days = Days.of(days_in(recorded, "stat_date"))
-    return state.earlier("subtotals", recorded).where(days.cover("stat_date")).union(recorded), days
+def _days_of(subtotals: DataFrame) -> Days:
+    return Days.of(days_in(subtotals, "stat_date"))
 
 
 USER_DAILY = Stream(tables.ODS_LOGS, tables.DWS_USER_DAILY, update_user_daily, _calls)

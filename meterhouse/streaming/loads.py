@@ -5,17 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from meterhouse import tables
-from meterhouse.days import Days, days_in
 from meterhouse.functions.expressions import named
-from meterhouse.operators.keyed import within_id_span
 from meterhouse.plans.ingest import count_pages
 from meterhouse.plans.layers import convert_logs
 from meterhouse.scratch import staged
 from meterhouse.sources.pages import LOG_ITEM, USER_ITEM, first_fetched, last_fetched, page_items
 from meterhouse.streaming.runner import Stream
-from meterhouse.streaming.state import BatchState, history
+from meterhouse.streaming.state import BatchState, Memory, id_range
 from meterhouse.warehouse import Warehouse
 
+# The fetch that each log added by the stream came from, and that of each account in each day's snapshot.
+_LOG_FETCHES = Memory(
+    "fetches", id_range("id", 22), lambda rows: rows.groupBy("id").agg(*named(fetch_order="min(fetch_order)"))
+)
+_USER_FETCHES = Memory(
+    "fetches",
+    "unix_date(sync_date)",
+    lambda rows: rows.groupBy("id", "sync_date").agg(*named(fetch_order="max(fetch_order)")),
+)
+
 
 def ingest_log_pages(warehouse: Warehouse, state: BatchState, pages: DataFrame) -> None:
     """Add each new log to the raw store once.
@@ -27,11 +35,11 @@ def ingest_log_pages(warehouse: Warehouse, state: BatchState, pages: DataFrame)
     with staged(page_items(pages, LOG_ITEM)) as items:
         count_pages(items)
         offered = items.where("id IS NOT NULL").groupBy("id").agg(*named(fetch_order="min(fetch_order)"))
-        own = within_id_span(state.earlier("taken", offered), items, "id")
-        standing = own.groupBy("id").agg(*named(standing="min(fetch_order)"))
+        standing = state.recall(_LOG_FETCHES, offered).withColumnRenamed("fetch_order", "standing")
         earlier_fetches = offered.join(standing, "id").where("fetch_order < standing")
         unstored = warehouse.missing(tables.ODS_LOGS, offered)
-        taken = state.record("taken", earlier_fetches.unionByName(unstored, allowMissingColumns=True))
+        taken = state.decide("taken", earlier_fetches.unionByName(unstored, allowMissingColumns=True))
+        state.add(_LOG_FETCHES, taken.drop("standing"))
 
         rows = first_fetched(items, LOG_ITEM)
         warehouse.append(tables.ODS_LOGS, rows.join(unstored, "id", "left_semi"))
@@ -42,18 +50,14 @@ def ingest_log_pages(warehouse: Warehouse, state: BatchState, pages: DataFrame)
 
 def ingested_ids(warehouse: Warehouse) -> DataFrame:
     """The ``id`` of every log that the page stream has taken into the raw store."""
-    return history(warehouse.spark, RAW_LOGS.folder(warehouse), "taken", "id bigint").select("id")
+    return BatchState(warehouse.spark, RAW_LOGS.folder(warehouse), 0).everything(_LOG_FETCHES, "id bigint")
 
 
 def upsert_user_pages(warehouse: Warehouse, state: BatchState, pages: DataFrame) -> None:
     """Upsert accounts into their day's snapshot, unless a later fetch of that day came first."""
-    key = list(tables.ODS_USERS.key)
     with staged(last_fetched(page_items(pages, USER_ITEM), USER_ITEM)) as rows:
-        fetches = state.record("fetches", rows.select(*key, "fetch_order"))
-        same_days = state.earlier("fetches", fetches).where(Days.of(days_in(rows, "sync_date")).cover("sync_date"))
-        standing = same_days.groupBy(*key).agg(*named(standing="max(fetch_order)"))
-        newer = rows.join(standing, key, "left").where("standing IS NULL OR fetch_order > standing")
-        warehouse.upsert(tables.ODS_USERS, newer)
+        _, latest = state.add(_USER_FETCHES, rows.select("id", "sync_date", "fetch_order"))
+        warehouse.upsert(tables.ODS_USERS, rows.join(latest, latest.columns, "left_semi"))
 
 
 def convert_raw_logs(warehouse: Warehouse, _: BatchState, raw_logs: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""Running a stream from the landing folder into the warehouse."""
+"""Running a stream into the warehouse, from the landing folder or from the warehouse's own raw tables."""
 
 from __future__ import annotations
 
@@ -26,9 +26,10 @@ class Stream:
     target: Table
     apply: Callable[[Warehouse, BatchState, DataFrame], None]
     narrow: Callable[[Warehouse, DataFrame], DataFrame] | None = None
+    name: str | None = None
 
     def folder(self, warehouse: Warehouse) -> str:
-        return f"{warehouse.root}/streams/{self.target.name}"
+        return f"{warehouse.root}/streams/{self.name or self.target.name}"
 
     def start(
         self,

@@ -1,23 +1,28 @@
 """Streams give the batch result whatever the order, the batch boundaries and the stops."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from meterhouse import Landing, tables
+from meterhouse import Landing, LiveSource, tables
+from meterhouse.plans import reports
 from meterhouse.plans.ingest import import_raw_tables
 from meterhouse.queries.definitions import definition
-from meterhouse.streaming import aggregates, loads
+from meterhouse.streaming import aggregates, layers, loads
+from meterhouse.streaming.state import BatchState, Memory
 from tests.awkward import awkward_tables
 from tests.support import (
     Stop,
     add_file,
+    as_item,
     assert_matches_sql,
     call,
     connect,
     data_files,
     day,
+    page,
     rows_of,
     stop_at_write,
     topup,
@@ -61,17 +66,79 @@ def test_shuffled_batches_with_stops_and_replays_give_the_batch_result(spark, wa
     assert_matches_sql(stream.drain(warehouse, landing), connect(tmp_path), expected)
 
 
-def test_a_batch_rewrites_only_the_days_it_touches(warehouse, land):
-    landing = land(ods_logs=[call(1, when="2025-01-01 10:00"), call(2, when="2025-02-15 10:00")])
-    aggregates.USER_DAILY.drain(warehouse, landing)
-    before = data_files(warehouse, tables.DWS_USER_DAILY)
-    add_file(landing.folder, tables.ODS_LOGS, [call(2, when="2025-02-15 10:00"), call(3, when="2025-01-01 11:00")])
+@pytest.mark.parametrize("stream", [aggregates.USER_DAILY, aggregates.MODEL_DAILY])
+def test_a_batch_rewrites_only_the_days_it_touches(warehouse, land, stream):
+    times = ["2025-01-01 10:00", "2025-01-15 10:00", "2025-01-01 11:00"]
+    calls = [call(no, when=when, model_name="m") for no, when in enumerate(times)]
+    landing = land(ods_logs=calls[:2])
+    stream.drain(warehouse, landing)
+    before = data_files(warehouse, stream.target)
+    add_file(landing.folder, tables.ODS_LOGS, calls[1:])
     add_file(landing.folder, tables.ODS_LOGS, [])
 
-    table = aggregates.USER_DAILY.drain(warehouse, landing, files_per_batch=1)
-    assert rows_of(table, "stat_date", "call_count") == [(day("2025-01-01"), 2), (day("2025-02-15"), 1)]
-    (untouched,) = before & data_files(warehouse, tables.DWS_USER_DAILY)
-    assert untouched.startswith("stat_date=2025-02-15")
+    table = stream.drain(warehouse, landing, files_per_batch=1)
+    assert rows_of(table, "stat_date", "call_count") == [(day("2025-01-01"), 2), (day("2025-01-15"), 1)]
+    (untouched,) = before & data_files(warehouse, stream.target)
+    assert untouched.startswith("stat_date=2025-01-15")
+
+
+def test_a_batch_of_one_user_leaves_the_other_profiles_and_their_state_alone(warehouse, land):
+    def files():
+        return set(Path(warehouse.root).rglob("*.parquet"))
+
+    landing = land(ods_logs=[call(no, user_id=no) for no in range(300)])
+    aggregates.USER_PROFILES.drain(warehouse, landing)
+    before = files()
+    add_file(landing.folder, tables.ODS_LOGS, [call(300, user_id=7)])
+    profiles = aggregates.USER_PROFILES.drain(warehouse, landing)
+    assert rows_of(profiles, "user_id", "total_call_count") == [(no, 1 + (no == 7)) for no in range(300)]
+    assert len(before) > 2 * tables.BUCKETS and len(files() - before) == 3
+
+
+def test_state_does_not_grow_with_the_number_of_batches(spark, tmp_path):
+    memory = Memory("sums", "key", lambda rows: rows.groupBy("key").sum("value").toDF("key", "value"))
+    for batch_id in range(50):
+        state = BatchState(spark, str(tmp_path), batch_id)
+        state.add(memory, spark.range(1, numPartitions=1).selectExpr(f"{batch_id % 3} AS key", "1L AS value"))
+    assert rows_of(state.everything(memory, "key int, value bigint")) == [(0, 17), (1, 17), (2, 16)]
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2 * 3
+
+
+def test_a_landed_page_reaches_the_aggregates_by_streams_alone(spark, warehouse, land):
+    landing = land()
+    source = LiveSource(spark, landing.folder, warehouse)
+    query = aggregates.MODEL_DAILY.start(warehouse, source, poll_seconds=1)
+    try:
+        for no in (1, 2):
+            items = [as_item(call(log_id, model_name="m")) for log_id in range(no * 2)]
+            add_file(landing.folder, tables.LOG_PAGES, [page(no, items, f"2025-01-1{no} 02:00")])
+            loads.RAW_LOGS.drain(warehouse, source)
+            query.processAllAvailable()
+            assert rows_of(warehouse.read(tables.DWS_MODEL_DAILY), "model_name", "call_count") == [("m", no * 2)]
+    finally:
+        query.stop()
+
+
+def test_one_stream_feeds_all_layers_through_a_stop_in_each(warehouse, land, monkeypatch):
+    def fetched(no, *logs):
+        return page(no, [as_item(log | {"model_name": "m", "channel": 1}) for log in logs], f"2025-01-1{no} 02:00")
+
+    stored = [call(5, 1, "2025-01-05 10:00"), call(6, 2, "2025-01-06 10:00")]
+    first = fetched(1, call(7, 2), call(8, None), topup(2, 3, "2025-01-05 09:00", 4))
+    landing = land(ods_logs=stored, log_pages=[fetched(2, call(7, 9), call(1, 2, "2025-01-05 08:00")), first])
+    import_raw_tables(warehouse, landing, tables.ODS_LOGS)
+    for table in (tables.ODS_LOGS, tables.DWD_LOGS, tables.DWS_MODEL_DAILY, tables.ADS_DAILY_SUMMARY):
+        stop_at_write(monkeypatch, warehouse, table, after=table.has_ledger)
+        with pytest.raises(StreamingQueryException, match="Stop"):
+            layers.ALL_LAYERS.drain(warehouse, landing)
+    layers.ALL_LAYERS.drain(warehouse, landing)
+    before = data_files(warehouse, tables.DWS_USER_DAILY)
+    add_file(landing.folder, tables.LOG_PAGES, [fetched(3, call(9, 3, "2025-01-06 11:00"))])
+    layers.ALL_LAYERS.drain(warehouse, landing)
+
+    assert_matches_sql(reports.layers_by_day(warehouse), connect(landing.folder), definition("streams/all_layers"))
+    assert rows_of(warehouse.read(tables.DWD_REJECTED_LOGS), "log_id") == [(8,)]
+    assert len(before - data_files(warehouse, tables.DWS_USER_DAILY)) == 1
 
 
 def test_a_running_stream_restates_every_day_that_late_logs_affect(warehouse, land):
