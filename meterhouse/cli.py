@@ -5,22 +5,24 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from importlib import import_module
+from inspect import signature
 
 from pyspark.sql import DataFrame
 
 from meterhouse import tables
 from meterhouse.days import Days
 from meterhouse.operators import gaps, quality
-from meterhouse.plans import ingest, layers, reload, repair, reports, runs
+from meterhouse.plans import ingest, layers, recovery, reload, repair, reports, runs
 from meterhouse.plans.bookkeeping import book_loads
 from meterhouse.plans.export import export_dashboard
 from meterhouse.scratch import leaving_nothing_behind
 from meterhouse.session import build_session, mute_window_warnings
 from meterhouse.sinks.csv_files import write_csv
-from meterhouse.sources.landing import Landing
+from meterhouse.sources.landing import Landing, LiveSource
 from meterhouse.streaming import aggregates, loads
+from meterhouse.streaming.layers import ALL_LAYERS
 from meterhouse.vocabulary import BUSINESS_ZONE
 from meterhouse.warehouse import Warehouse
 
@@ -29,6 +31,7 @@ SHOWN_ROWS = 100
 EXPORTABLE = {table.name: table for table in tables.ALL_LAYERS}
 
 STREAMS = {
+    "all-layers": ALL_LAYERS,
     "raw-logs": loads.RAW_LOGS,
     "user-snapshots": loads.USER_SNAPSHOTS,
     "detail-logs": loads.DETAIL_LOGS,
@@ -39,6 +42,21 @@ STREAMS = {
     "sync-progress": aggregates.SYNC_PROGRESS,
 }
 
+# How to read the value of each parameter that a ready-made query may have.
+QUERY_PARAMETERS = {
+    **dict.fromkeys(("as_of", "today", "day", "cutoff"), date.fromisoformat),
+    **dict.fromkeys(("start", "end"), str),
+    "until": datetime.fromisoformat,
+    "days": lambda text: Days(*(date.fromisoformat(end) if end else None for end in text.split("..", 1))),
+}
+
+
+def _query_parameter(assignment: str) -> tuple[str, object]:
+    name, _, value = assignment.partition("=")
+    if name not in QUERY_PARAMETERS:
+        raise ArgumentTypeError(f"{name} is not one of {', '.join(QUERY_PARAMETERS)}")
+    return name, QUERY_PARAMETERS[name](value)
+
 
 def _ready_made_query(name: str) -> Callable[..., DataFrame]:
     module, _, function = name.partition(".")
@@ -58,6 +76,14 @@ OPTIONS = {
     "--poll-seconds": {"type": int, "help": "keep running and look for new files this often"},
     "--files-per-batch": {"type": int, "help": "the most files to take in one batch"},
     "--output": {"help": "a new folder for the whole result as Parquet; by default its first rows are shown"},
+    "--stored": {"action": "store_true", "help": "read raw logs from the warehouse, not from the landing folder"},
+    "--set": {
+        "type": _query_parameter,
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "a parameter of the query, such as cutoff=2025-02-13 or days=2025-02-01..2025-02-07",
+    },
     "day": {"type": date.fromisoformat, "help": "YYYY-MM-DD"},
     "start_time": {"help": "local time, 'YYYY-MM-DD HH:MM:SS', included"},
     "end_time": {"help": "local time, 'YYYY-MM-DD HH:MM:SS', included"},
@@ -114,20 +140,43 @@ def _book_loads(args: Namespace) -> None:
 
 
 def _status(args: Namespace) -> None:
-    """show the extent of the raw layer and the size of every table"""
+    """show the raw tables with their bookkeeping and log types, and the size of every table"""
     overview = quality.sync_overview(*map(args.warehouse.read, tables.RAW_LAYER), args.zone)
-    _show(overview, reports.all_layers(args.warehouse))
+    raw_tables = reports.raw_status(args.warehouse).drop("loaded_count").orderBy("table_name", "scope", "type")
+    _show(overview, raw_tables, reports.all_layers(args.warehouse))
 
 
 def _verify(args: Namespace) -> int:
-    """check that the raw ids are continuous and have caught up with the source"""
+    """check that the raw ids are continuous and have caught up with the source, and list the gaps"""
     checks = reports.verify_sync(args.warehouse.read(tables.ODS_LOGS), args.landing.read(tables.LOG_PAGES))
     verdict = checks.pop("verdict").first()
     _show(*checks.values())
+    if verdict.missing_ids:
+        _deliver(quality.id_gaps(args.warehouse.read(tables.ODS_LOGS)).orderBy("gap_start"), args.output)
     print(*(f"{name}: {value}" for name, value in verdict.asDict().items()), sep="\n")
     return 0 if verdict.passed else 1
 
 
+def _plan_recovery(args: Namespace) -> None:
+    """list the ids that the raw store lacks, with where and from when to get them"""
+    pages, refetched = map(args.landing.read, (tables.LOG_PAGES, tables.LOG_REFETCH))
+    _deliver(recovery.plan_recovery(args.warehouse, pages, refetched).orderBy("first_id"), args.output)
+
+
+def _recover(args: Namespace) -> None:
+    """reload the refetched logs of a time range, and carry them up to the dashboard"""
+    refetched, times = args.landing.read(tables.LOG_REFETCH), (args.start_time, args.end_time)
+    fates = recovery.recover_outage(args.warehouse, refetched, *times, args.today, args.document)
+    days = reports.recovered_days(args.warehouse, fates)
+    _show(days.where("restored_count + corrected_count + kept_count > 0").orderBy("log_date"))
+
+
+def _restate(args: Namespace) -> None:
+    """find and restate the metric days that are out of date"""
+    found = recovery.restate_stale_metrics(args.warehouse, args.today, args.document)
+    _show(found.where("restated").orderBy("table_name", "stat_date"))
+
+
 def _gaps(args: Namespace) -> None:
     """show what a repair would mend, changing nothing"""
     raw_logs, logs, funnel = map(args.warehouse.read, (tables.ODS_LOGS, tables.DWD_LOGS, tables.ADS_FUNNEL_DAILY))
@@ -172,7 +221,8 @@ def _full_load(args: Namespace) -> None:
 
 def _daily(args: Namespace) -> None:
     """run the nightly update, from pages to dashboard"""
-    runs.daily_update(args.warehouse, args.landing, args.today, args.document)
+    night = runs.daily_update(args.warehouse, args.landing, args.today, args.document)
+    print(*(f"{table}: {rows} loaded" for table, rows in night.sync.loaded_rows().items()), sep="\n")
     _show(reports.headline(args.warehouse))
 
 
@@ -199,13 +249,16 @@ def _export_csv(args: Namespace) -> None:
 
 
 def _stream(args: Namespace) -> None:
-    """keep one table current as files land, resuming where the stream last stopped"""
-    STREAMS[args.stream].start(args.warehouse, args.landing, args.files_per_batch, args.poll_seconds).awaitTermination()
+    """keep tables current as files land, resuming where the stream last stopped"""
+    source = LiveSource(args.landing.spark, args.landing.folder, args.warehouse) if args.stored else args.landing
+    STREAMS[args.stream].start(args.warehouse, source, args.files_per_batch, args.poll_seconds).awaitTermination()
 
 
 def _query(args: Namespace) -> None:
-    """run a ready-made query on the landing folder"""
-    _deliver(args.query(args.landing.spark, args.landing.folder), args.output)
+    """run a ready-made query on the landing folder, or on a warehouse's raw tables if one is given"""
+    spark, folder = args.landing.spark, args.landing.folder
+    source = LiveSource(spark, folder, args.warehouse) if args.warehouse else folder
+    _deliver(args.query(spark, source, **dict(args.set)), args.output)
 
 
 def _sql(args: Namespace) -> None:
@@ -213,6 +266,7 @@ def _sql(args: Namespace) -> None:
     _deliver(args.warehouse.sql(args.statement), args.output)
 
 
+# An option in brackets may be left out.
 COMMANDS = {
     "import": (_import, "--warehouse --landing"),
     "sync-full": (_sync_full, "--warehouse --landing"),
@@ -223,7 +277,10 @@ COMMANDS = {
     "reload-ids": (_reload_ids, "--warehouse --landing first_id last_id"),
     "book-loads": (_book_loads, "--warehouse --start --end"),
     "status": (_status, "--warehouse"),
-    "verify": (_verify, "--warehouse --landing"),
+    "verify": (_verify, "--warehouse --landing --output"),
+    "plan-recovery": (_plan_recovery, "--warehouse --landing --output"),
+    "recover": (_recover, "--warehouse --landing --today --document start_time end_time"),
+    "restate": (_restate, "--warehouse --today --document"),
     "gaps": (_gaps, "--warehouse"),
     "build-detail": (_build_detail, "--warehouse"),
     "convert": (_convert, "--warehouse --start --end"),
@@ -236,8 +293,8 @@ COMMANDS = {
     "backfill": (_backfill, "--warehouse --today --document day"),
     "dashboard": (_dashboard, "--warehouse --document"),
     "export-csv": (_export_csv, "--warehouse --start --end table folder"),
-    "stream": (_stream, "--warehouse --landing --poll-seconds --files-per-batch stream"),
-    "query": (_query, "--landing --output query"),
+    "stream": (_stream, "--warehouse --landing --stored --poll-seconds --files-per-batch stream"),
+    "query": (_query, "[--warehouse] --landing --set --output query"),
     "sql": (_sql, "--warehouse --output statement"),
 }
 
@@ -249,19 +306,26 @@ def build_parser() -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in options.split():
-            command.add_argument(option, **OPTIONS[option])
+            flag = option.strip("[]")
+            command.add_argument(flag, **OPTIONS[flag] | ({} if flag == option else {"required": False}))
         if "--warehouse" in options:
             command.add_argument("--zone", default=BUSINESS_ZONE, help="the time zone of business days (%(default)s)")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if "query" in args:
+        try:
+            signature(args.query).bind("spark", "data_dir", **dict(args.set))
+        except TypeError as error:
+            parser.error(f"{args.query.__name__}: {error}; parameters are given as --set NAME=VALUE")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("meterhouse").setLevel(logging.INFO)
     spark = build_session()
     mute_window_warnings(spark)
-    if "warehouse" in args:
+    if getattr(args, "warehouse", None):
         args.warehouse = Warehouse(spark, args.warehouse, args.zone)
     if "landing" in args:
         args.landing = Landing(spark, args.landing)

@@ -30,22 +30,26 @@ def highest_id(raw_logs: DataFrame) -> int:
     return raw_logs.selectExpr("coalesce(max(id), 0)").first()[0]
 
 
-def id_gaps(raw_logs: DataFrame) -> DataFrame:
-    """Every stretch of ids missing between the least and the greatest.
-
-    The work follows the runs of ids that are present, so the width of a gap costs nothing.
-    """
+def id_runs(rows: DataFrame) -> DataFrame:
+    """The ids as runs of consecutive ones, ``first_id`` through ``last_id``, cut at multiples of 64."""
 
     def offsets(mask: str) -> str:
         return f"filter(sequence(0, 63), bit -> getbit({mask}, bit) = 1)"
 
-    edges = id_bitmaps(raw_logs).select(
+    edges = id_bitmaps(rows).select(
         *named(base="word * 64", starts="bits & ~shiftleft(bits, 1)", ends="bits & ~shiftrightunsigned(bits, 1)")
     )
     runs = edges.selectExpr("base", f"inline(arrays_zip({offsets('starts')}, {offsets('ends')})) AS (low, high)")
-    runs = runs.selectExpr("base + low AS first_id", "base + high AS last_id")
+    return runs.selectExpr("base + low AS first_id", "base + high AS last_id")
+
+
+def id_gaps(raw_logs: DataFrame) -> DataFrame:
+    """Every stretch of ids missing between the least and the greatest.
+
+    The work follows the runs of ids that are present, so the width of a gap costs nothing.
+    """
     return (
-        with_preceding(runs, ["first_id"], maxima={"id": "last_id"})
+        with_preceding(id_runs(raw_logs), ["first_id"], maxima={"id": "last_id"})
         .where("id_before + 1 < first_id")
         .select(*named(gap_start="id_before + 1", gap_end="first_id - 1", missing_count="first_id - id_before - 1"))
     )

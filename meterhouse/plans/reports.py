@@ -12,6 +12,10 @@ from meterhouse.functions.expressions import money, named
 from meterhouse.functions.times import local_date
 from meterhouse.operators import dashboard, quality
 from meterhouse.operators.inventory import log_types, table_extent
+from meterhouse.operators.keyed import count_ids, merged_extremes, side_by_side
+from meterhouse.operators.skew import broadcast_if_few
+from meterhouse.plans.ingest import Sync
+from meterhouse.plans.layers import DAILY_USAGE
 from meterhouse.plans.repair import Repair
 from meterhouse.scratch import stage
 from meterhouse.session import in_parallel
@@ -73,6 +77,59 @@ def snapshots(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     return sizes.join(changes, ["table_name", "sync_date"], "left").fillna(0)
 
 
+def raw_status(warehouse: Warehouse, sync: Sync | None = None) -> DataFrame:
+    """Each raw table's size, extent and bookkeeping row, and the logs again by type.
+
+    ``loaded_count`` is what ``sync`` appended or replaced, and 0 without one.
+    """
+    logs = warehouse.read(tables.ODS_LOGS).select("id", "type", "created_at", *named(is_loaded="false"))
+    if sync:
+        loaded = warehouse.read_around(tables.ODS_LOGS, sync.logs.ids).join(sync.logs.ids, "id", "left_semi")
+        logs = logs.union(loaded.selectExpr("id", "type", "created_at", "true"))
+    counts = {"row_count": "count_if(NOT is_loaded)", "loaded_count": "count_if(is_loaded)"}
+    types = stage(logs.groupBy("type").agg(*named(**counts, **quality.LOG_EXTENT)))
+    sums = {name: f"nvl(sum({name}), 0)" for name in counts}
+    whole = types.agg(*named(**sums, **merged_extremes(quality.LOG_EXTENT)))
+    parts = [
+        rows.select("*", *named(table_name=f"'{tables.ODS_LOGS.name}'", scope=f"'{scope}'", id_count="row_count"))
+        for scope, rows in {"table": whole, "type": types}.items()
+    ]
+    loaded_rows = sync.loaded_rows() if sync else {}
+    for table in (tables.ODS_USERS, tables.ODS_CHANNELS):
+        rows = warehouse.read(table)
+        sizes = side_by_side(rows.agg(*named(row_count="count(*)")), count_ids(rows, min_id="min(id)", max_id="max(id)"))
+        labels = named(table_name=f"'{table.name}'", scope="'table'", loaded_count=f"{loaded_rows.get(table.name, 0)}L")
+        parts.append(sizes.select("*", *labels))
+
+    books = warehouse.read(tables.SYNC_RECORDS).select("*", *named(scope="'table'"))
+    status = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    return status.join(books, ["table_name", "scope"], "left").select(
+        *("table_name", "scope", "type", "row_count", "id_count", "loaded_count", *quality.LOG_EXTENT),
+        *("total_records", "last_sync_time", "last_max_created_at"),
+    )
+
+
+def recovered_days(warehouse: Warehouse, fates: DataFrame) -> DataFrame:
+    """Each detail day's logs by their ``fate`` in a recovery, and its summary. A last row counts any rejected logs."""
+    fates = broadcast_if_few(fates).withColumnRenamed("id", "log_id")
+    reloaded = warehouse.read_around(tables.DWD_LOGS, fates).join(fates, "log_id").select("log_date", "fate")
+    logs = warehouse.read(tables.DWD_LOGS).selectExpr("log_date", "string(NULL) AS fate")
+    by_fate = {f"{fate}_count": f"count_if(fate = '{fate}')" for fate in ("restored", "corrected", "kept")}
+    days = logs.union(reloaded).groupBy("log_date").agg(*named(log_count="count_if(fate IS NULL)", **by_fate))
+    summary = _summary_counts(warehouse).drop("total_tokens").withColumnRenamed("stat_date", "log_date")
+    rejected = warehouse.read(tables.DWD_REJECTED_LOGS).agg(*named(log_count="count(*)")).where("log_count > 0")
+    return days.join(summary, "log_date", "left").unionByName(rejected, allowMissingColumns=True)
+
+
+def layers_by_day(warehouse: Warehouse) -> DataFrame:
+    """Each day of the summary, after the rows and calls that the detail and usage tables hold for it."""
+    sizes = warehouse.read(tables.DWD_LOGS).groupBy(*named(stat_date="log_date")).agg(*named(detail_logs="count(*)"))
+    for kind, table in zip(("user", "model", "channel"), DAILY_USAGE):
+        counts = named(**{f"{kind}_rows": "count(*)", f"{kind}_calls": "sum(call_count)"})
+        sizes = sizes.join(warehouse.read(table).groupBy("stat_date").agg(*counts), "stat_date", "full")
+    return sizes.join(_summary_counts(warehouse), "stat_date", "right").fillna(0, sizes.columns[1:])
+
+
 def detail_and_funnel_days(warehouse: Warehouse, *funnel_columns: str) -> DataFrame:
     """Each detail day's logs and revenue beside columns of its funnel row, null if it has none."""
     logs = warehouse.read(tables.DWD_LOGS)
@@ -115,6 +172,10 @@ def verify_sync(raw_logs: DataFrame, log_pages: DataFrame) -> dict[str, DataFram
     }
 
 
+def _summary_counts(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(tables.ADS_DAILY_SUMMARY).drop("arpu", "arppu", "conversion_rate", "activation_rate")
+
+
 def _extents(warehouse: Warehouse, layer: Iterable[Table], **control_totals: dict[Table, str]) -> DataFrame:
     def extent(table: Table) -> DataFrame:
         totals = {name: columns[table] for name, columns in control_totals.items()}

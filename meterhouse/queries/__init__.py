@@ -2,4 +2,5 @@
 
 They need no warehouse, which suits one-off analysis and trying a job out. A query that runs a job
 does so in a new warehouse under ``spark.checkpoint.dir``; the landing folder is never written.
+To ask about a running warehouse instead, pass a ``LiveSource`` as ``data_dir``.
 """

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import tables
 from meterhouse.days import ALL_DAYS, Days
+from meterhouse.functions.times import today_in
 from meterhouse.operators import usage, users
 from meterhouse.operators.detail import clean_logs
-from meterhouse.queries.inputs import detail_logs, landed, profiles_of, stored
-from meterhouse.vocabulary import CALL
+from meterhouse.queries.inputs import detail_logs, first_touches, landed, stored
+from meterhouse.vocabulary import BUSINESS_ZONE, CALL
 from meterhouse.warehouse import Warehouse
 
 
@@ -19,7 +20,8 @@ def user_daily(
     spark: SparkSession, data_dir: str, days: Days = ALL_DAYS, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Calls, charge, tokens and time per user and day."""
-    tallies = usage.call_tallies(detail_logs(spark, data_dir, "model_name"), by=["model_name", "channel_id"])
+    logs = detail_logs(spark, data_dir, "model_name", days=days)
+    tallies = usage.call_tallies(logs, by=["model_name", "channel_id"])
     return stored(tables.DWS_USER_DAILY, usage.user_daily(tallies), days, warehouse)
 
 
@@ -27,7 +29,8 @@ def model_daily(
     spark: SparkSession, data_dir: str, days: Days = ALL_DAYS, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Calls, users, charge and averages per model and day."""
-    tallies = usage.call_tallies(detail_logs(spark, data_dir, "model_name"), by=["model_name"])
+    logs = detail_logs(spark, data_dir, "model_name", days=days)
+    tallies = usage.call_tallies(logs, by=["model_name"])
     return stored(tables.DWS_MODEL_DAILY, usage.model_daily(tallies), days, warehouse)
 
 
@@ -35,22 +38,24 @@ def channel_daily(
     spark: SparkSession, data_dir: str, days: Days = ALL_DAYS, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Calls, users, charge and mean response time per upstream channel and day."""
-    tallies = usage.call_tallies(detail_logs(spark, data_dir, "channel_name"), by=["channel_id", "channel_name"])
+    logs = detail_logs(spark, data_dir, "channel_name", days=days)
+    tallies = usage.call_tallies(logs, by=["channel_id", "channel_name"])
     return stored(tables.DWS_CHANNEL_DAILY, usage.channel_daily(tallies), days, warehouse)
 
 
 def user_lifecycle(
-    spark: SparkSession, data_dir: str, as_of: date = date(2025, 2, 28), warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, as_of: date | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Each user's first touch, lifetime totals, recency on ``as_of`` and paying segment."""
-    activity = users.log_activity(detail_logs(spark, data_dir, "model_name"))
-    return stored(tables.DWS_USER_LIFECYCLE, users.lifecycle(activity, as_of), warehouse=warehouse)
+    """Each user's first touch, lifetime totals, paying segment, and recency on ``as_of``, by default today."""
+    activity = users.full_activity(detail_logs(spark, data_dir, "model_name"), "user_id")
+    rows = users.lifecycle(activity, as_of or today_in(BUSINESS_ZONE))
+    return stored(tables.DWS_USER_LIFECYCLE, rows, warehouse=warehouse)
 
 
 def first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day, model and channel of each calling user's first call."""
     calls = clean_logs(landed(spark, data_dir)).where(f"log_type = {CALL}")
-    return profiles_of(calls).select("user_id", "first_use_date", "first_model", "first_channel_id")
+    return first_touches(calls).select("user_id", "first_use_date", "first_model", "first_channel_id")
 
 
 def daily_favorites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Whole layers and end-to-end runs, each in a new warehouse, with the report it ends on."""
+"""Whole layers and end-to-end runs, each in a new warehouse, with the report it ends on.
+
+A run takes place today unless it is given another day.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import tables
-from meterhouse.plans import layers, reports, runs
-from meterhouse.queries.inputs import imported_warehouse, landed, new_warehouse
-from meterhouse.sources.landing import Landing
+from meterhouse.plans import layers, recovery, reports, runs
+from meterhouse.queries.inputs import imported_warehouse, landed, new_warehouse, source
 from meterhouse.warehouse import Warehouse
 
 
@@ -20,7 +22,7 @@ def detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.detail_layer(warehouse)
 
 
-def aggregate_layer(spark: SparkSession, data_dir: str, as_of: date = date(2025, 2, 28)) -> DataFrame:
+def aggregate_layer(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Build the aggregate layer and give each table's size, calls and date span."""
     return reports.aggregate_layer(_aggregated(spark, data_dir, as_of))
 
@@ -32,22 +34,40 @@ def metric_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.metric_layer(warehouse)
 
 
-def first_load(spark: SparkSession, data_dir: str, as_of: date = date(2025, 3, 3)) -> DataFrame:
+def first_load(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Run the first load from pages to dashboard, and give each table's size and date span."""
     warehouse = imported_warehouse(spark, data_dir)
-    runs.full_load(warehouse, Landing(spark, data_dir), as_of)
+    runs.full_load(warehouse, source(spark, data_dir), as_of)
     return reports.all_layers(warehouse)
 
 
-def nightly_summary(spark: SparkSession, data_dir: str, today: date = date(2025, 3, 3)) -> DataFrame:
+def nightly_summary(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Build a warehouse from the raw tables, run one nightly update on it and return the daily summary.
 
     ``refreshed`` marks the rows that the update restated.
     """
+    warehouse, night = _after_a_night(spark, data_dir, today)
+    return warehouse.read(tables.ADS_DAILY_SUMMARY).withColumn("refreshed", night.metric_days.cover("stat_date"))
+
+
+def stale_metrics(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
+    """Restate the metric days that a nightly update leaves out of date, and count what was wrong on each day."""
+    warehouse, _ = _after_a_night(spark, data_dir, today)
+    return recovery.restate_stale_metrics(warehouse, today)
+
+
+def outage_recovery(spark: SparkSession, data_dir: str, start: str, end: str, as_of: date | None = None) -> DataFrame:
+    """Build a warehouse from the raw logs, recover a range of local times, and describe each day afterwards."""
+    warehouse = imported_warehouse(spark, data_dir, tables.ODS_LOGS)
+    runs.build_all(warehouse, as_of)
+    fates = recovery.recover_outage(warehouse, landed(spark, data_dir, tables.LOG_REFETCH), start, end, as_of)
+    return reports.recovered_days(warehouse, fates)
+
+
+def _after_a_night(spark: SparkSession, data_dir: str, today: date | None) -> tuple[Warehouse, runs.Night]:
     warehouse = imported_warehouse(spark, data_dir)
     runs.build_all(warehouse, today)
-    restated = runs.daily_update(warehouse, Landing(spark, data_dir), today)
-    return warehouse.read(tables.ADS_DAILY_SUMMARY).withColumn("refreshed", restated.cover("stat_date"))
+    return warehouse, runs.daily_update(warehouse, source(spark, data_dir), today)
 
 
 def _aggregated(spark: SparkSession, data_dir: str, as_of: date | None = None) -> Warehouse:

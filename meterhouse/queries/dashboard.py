@@ -9,7 +9,7 @@ from meterhouse.operators import dashboard, metrics, usage, users
 from meterhouse.operators.totals import daily_totals
 from meterhouse.plans.export import dashboard_layout
 from meterhouse.plans.layers import metric_tables
-from meterhouse.queries.inputs import detail_logs, payments_and_visits, profiles_of, totals_of
+from meterhouse.queries.inputs import detail_logs, first_touches, payments_and_visits, profiles_of, totals_of
 from meterhouse.scratch import new_folder, stage
 from meterhouse.session import in_parallel
 from meterhouse.sinks.document import read_leaves, write_document
@@ -77,12 +77,12 @@ def latest_repurchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten first-touch models that brought most users."""
-    return dashboard.top_channels(metrics.channel_attribution(profiles_of(payments_and_visits(spark, data_dir))))
+    return dashboard.top_channels(metrics.channel_attribution(first_touches(payments_and_visits(spark, data_dir))))
 
 
 def channel_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """All first-touch models with their users, payers, revenue and conversion."""
-    return dashboard.channel_details(metrics.channel_attribution(profiles_of(payments_and_visits(spark, data_dir))))
+    return dashboard.channel_details(metrics.channel_attribution(first_touches(payments_and_visits(spark, data_dir))))
 
 
 def document_values(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -90,7 +90,7 @@ def document_values(spark: SparkSession, data_dir: str, path: str | None = None)
     path = path or f"{new_folder(spark, 'dashboard')}/dashboard.json"
     activity, model_daily = in_parallel(
         spark,
-        lambda: stage(users.daily_activity(detail_logs(spark, data_dir, "model_name"))),
+        lambda: stage(users.full_activity(detail_logs(spark, data_dir, "model_name"), "stat_date", "user_id")),
         lambda: stage(_model_daily(spark, data_dir).select("model_name", "call_count", "user_count")),
     )
     totals, profiles = in_parallel(

@@ -16,14 +16,20 @@ from meterhouse.vocabulary import TOPUP
 from meterhouse.warehouse import Warehouse
 
 
+def source(spark: SparkSession, data_dir: str | Landing) -> Landing:
+    """The landing folder at a path, or whatever has been passed in its place."""
+    return data_dir if isinstance(data_dir, Landing) else Landing(spark, data_dir)
+
+
 def landed(spark: SparkSession, data_dir: str, table: Table = ODS_LOGS) -> DataFrame:
     """A table of the landing folder, by default the raw logs."""
-    return Landing(spark, data_dir).read(table)
+    return source(spark, data_dir).read(table)
 
 
-def detail_logs(spark: SparkSession, data_dir: str, *text_columns: str) -> DataFrame:
-    """The detail table as a view of the raw logs. Name the ``text_columns`` that will be used."""
-    return once_each(clean_logs(landed(spark, data_dir)), *text_columns)
+def detail_logs(spark: SparkSession, data_dir: str, *text_columns: str, days: Days = ALL_DAYS) -> DataFrame:
+    """The detail rows of ``days``, as a view of the raw logs. Name the ``text_columns`` that will be used."""
+    raw_logs = landed(spark, data_dir).where(days.cover_seconds("created_at"))
+    return once_each(clean_logs(raw_logs), *text_columns).where(days.cover("log_date"))
 
 
 def payments_and_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +52,11 @@ def profiles_of(logs: DataFrame) -> DataFrame:
     return users.profiles(users.log_activity(logs))
 
 
+def first_touches(logs: DataFrame) -> DataFrame:
+    """Like :func:`profiles_of`, for a query that needs the users' first calls."""
+    return users.profiles(users.full_activity(logs, "user_id"))
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the shared checkpoint folder."""
     return Warehouse(spark, new_folder(spark, "warehouse"))
@@ -54,7 +65,7 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 def imported_warehouse(spark: SparkSession, data_dir: str, *raw_tables: Table) -> Warehouse:
     """A new warehouse that holds the landed raw tables, by default all three."""
     warehouse = new_warehouse(spark)
-    import_raw_tables(warehouse, Landing(spark, data_dir), *raw_tables)
+    import_raw_tables(warehouse, source(spark, data_dir), *raw_tables)
     return warehouse
 
 

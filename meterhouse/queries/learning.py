@@ -19,12 +19,12 @@ from meterhouse.vocabulary import BUSINESS_ZONE, CALL
 log = logging.getLogger(__name__)
 
 
-def churn_scores(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 2, 13)) -> DataFrame:
+def churn_scores(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
     """Each recent caller's chance of making no call in the next two weeks, beside the true outcome."""
     return _scored(spark, data_dir, propensity.CHURN, cutoff)
 
 
-def conversion_scores(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 28)) -> DataFrame:
+def conversion_scores(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
     """Each unpaid caller's chance of topping up in the next 30 days, beside the true outcome."""
     return _scored(spark, data_dir, propensity.CONVERSION, cutoff)
 
@@ -34,7 +34,7 @@ def behavior_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.behavior_clusters(clusters.behavior_counts(detail_logs(spark, data_dir, "model_name")))
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 2, 20)) -> DataFrame:
+def demand_forecast(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
     """Each model's forecast calls on the next seven days, beside the actual ones."""
     start, _ = day_bounds(cutoff - timedelta(days=demand.HISTORY_DAYS - 1), BUSINESS_ZONE)
     _, end = day_bounds(cutoff + timedelta(days=demand.WEEK), BUSINESS_ZONE)

@@ -9,7 +9,7 @@ from meterhouse.days import ALL_DAYS, Days
 from meterhouse.operators import metrics
 from meterhouse.operators.users import daily_activity
 from meterhouse.plans.layers import store_analysis
-from meterhouse.queries.inputs import detail_logs, new_warehouse, payments_and_visits, profiles_of, stored, totals_of
+from meterhouse.queries.inputs import detail_logs, first_touches, new_warehouse, payments_and_visits, profiles_of, stored, totals_of
 from meterhouse.vocabulary import TOPUP
 from meterhouse.warehouse import Warehouse
 
@@ -43,7 +43,7 @@ def channel_attribution(
     spark: SparkSession, data_dir: str, days: Days = ALL_DAYS, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """New users and their lifetime revenue by the day and model of their first call."""
-    rows = metrics.channel_attribution(profiles_of(payments_and_visits(spark, data_dir)))
+    rows = metrics.channel_attribution(first_touches(payments_and_visits(spark, data_dir)))
     return stored(tables.ADS_CHANNEL_ATTRIBUTION, rows, days, warehouse)
 
 

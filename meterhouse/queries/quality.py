@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import tables
 from meterhouse.operators import quality
+from meterhouse.plans.ingest import load_new_logs
+from meterhouse.plans.recovery import plan_recovery
 from meterhouse.plans.reports import verify_sync
-from meterhouse.queries.inputs import landed
+from meterhouse.queries.inputs import imported_warehouse, landed
 from meterhouse.scratch import stage
+from meterhouse.session import in_parallel, log_rows
 from meterhouse.sources.pages import LOG_STAMP, first_fetched, page_items
 
+log = logging.getLogger(__name__)
+
 
 def sync_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the raw store's ids are continuous and have caught up with the source."""
-    return verify_sync(landed(spark, data_dir), landed(spark, data_dir, tables.LOG_PAGES))["verdict"]
+    """Whether the raw store's ids are continuous and have caught up with the source.
+
+    Its nulls, recent days and types are logged.
+    """
+    checks = verify_sync(landed(spark, data_dir), landed(spark, data_dir, tables.LOG_PAGES))
+    in_parallel(spark, *(partial(log_rows, log, name, checks[name]) for name in ("nulls", "recent_days", "types")))
+    return checks["verdict"]
 
 
 def id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +35,13 @@ def id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.id_gaps(landed(spark, data_dir))
 
 
+def recovery_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that a warehouse still lacks after the nightly ingest, with where and from when to get them."""
+    warehouse, pages = imported_warehouse(spark, data_dir, tables.ODS_LOGS), landed(spark, data_dir, tables.LOG_PAGES)
+    load_new_logs(warehouse, pages)
+    return plan_recovery(warehouse, pages, landed(spark, data_dir, tables.LOG_REFETCH))
+
+
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw logs lack a required field or any content."""
     return quality.null_audit(landed(spark, data_dir))

@@ -12,20 +12,13 @@ from meterhouse import tables
 from meterhouse.functions.times import day_bounds
 from meterhouse.operators.detail import latest_snapshot
 from meterhouse.operators.keyed import id_span
-from meterhouse.plans import ingest, reload, reports
+from meterhouse.plans import ingest, reload, reports, runs
 from meterhouse.plans.bookkeeping import book_loads
-from meterhouse.queries.inputs import imported_warehouse, landed, new_warehouse
+from meterhouse.queries.inputs import imported_warehouse, landed, new_warehouse, source
 from meterhouse.sources import pages
 from meterhouse.sources.filters import LogFilter, extract_logs, latest_token_filter
-from meterhouse.sources.landing import Landing
-from meterhouse.vocabulary import CALL, TOPUP
 from meterhouse.warehouse import Warehouse
 
-SAVED_SEARCHES = {
-    "model_window": LogFilter(start_time=1738339200, end_time=1739980800, model_name="velmora-3", type=CALL),
-    "topups": LogFilter(type=TOPUP, user_id=0, model_name=""),
-}
-
 
 def page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched log page as usable, empty, refused or broken, with what it holds."""
@@ -45,7 +38,7 @@ def lookup_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.ODS_LOOKUPS)
 
 
-def searched_logs(spark: SparkSession, data_dir: str, searches: Mapping[str, LogFilter] = SAVED_SEARCHES) -> DataFrame:
+def searched_logs(spark: SparkSession, data_dir: str, searches: Mapping[str, LogFilter]) -> DataFrame:
     """The logs of the named ``searches``, and as ``latest_token`` those of the token that was used last."""
     raw_logs = landed(spark, data_dir)
     latest = latest_token_filter(raw_logs)
@@ -60,21 +53,27 @@ def latest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw store after a sweep of all pages; ``is_new`` marks the logs that it added."""
     warehouse = imported_warehouse(spark, data_dir)
-    added = ingest.sync_full(warehouse, Landing(spark, data_dir)).logs.ids
+    added = ingest.sync_full(warehouse, source(spark, data_dir)).logs.ids
     return _marked_store(warehouse, added.selectExpr("id", "true AS is_new"), is_new=False)
 
 
 def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs that the nightly sync appends, as stored."""
     warehouse = imported_warehouse(spark, data_dir)
-    load = ingest.sync_incremental(warehouse, Landing(spark, data_dir)).logs
+    load = ingest.sync_incremental(warehouse, source(spark, data_dir)).logs
     return warehouse.read(tables.ODS_LOGS).where(F.col("id") > load.mark)
 
 
+def nightly_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw tables after a nightly ingest: rows stored and loaded, logs by type, and the bookkeeping."""
+    warehouse = imported_warehouse(spark, data_dir)
+    return reports.raw_status(warehouse, runs.nightly_ingest(warehouse, source(spark, data_dir)))
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each user and channel snapshot after loading their pages, and what that changed."""
     warehouse = imported_warehouse(spark, data_dir, tables.ODS_USERS, tables.ODS_CHANNELS)
-    return reports.snapshots(warehouse, ingest.refresh_snapshots(warehouse, Landing(spark, data_dir)))
+    return reports.snapshots(warehouse, ingest.refresh_snapshots(warehouse, source(spark, data_dir)))
 
 
 def user_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,16 +86,14 @@ def channel_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded_snapshots(spark, data_dir, tables.CHANNEL_PAGES)
 
 
-def time_range_reload(
-    spark: SparkSession, data_dir: str, start: str = "2025-02-18 15:00:00", end: str = "2025-02-20 00:00:00"
-) -> DataFrame:
+def time_range_reload(spark: SparkSession, data_dir: str, start: str, end: str) -> DataFrame:
     """The raw store after reloading a range of local times, with the ``outcome`` for each log."""
     warehouse = imported_warehouse(spark, data_dir, tables.ODS_LOGS)
     outcomes = reload.reload_time_range(warehouse, landed(spark, data_dir, tables.LOG_REFETCH), start, end)
     return _marked_store(warehouse, outcomes, outcome="kept")
 
 
-def id_range_reload(spark: SparkSession, data_dir: str, day: date = date(2025, 2, 18)) -> DataFrame:
+def id_range_reload(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
     """The raw store after reloading the ids that one day's stored logs span, with each ``outcome``."""
     warehouse = imported_warehouse(spark, data_dir, tables.ODS_LOGS)
     that_day = landed(spark, data_dir).where(F.col("created_at").between(*day_bounds(day, warehouse.zone)))
@@ -114,10 +111,10 @@ def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.SYNC_RECORDS)
 
 
-def _loaded_snapshots(spark: SparkSession, data_dir: str, source: tables.Table) -> DataFrame:
-    shape = ingest.SNAPSHOT_SOURCES[source]
+def _loaded_snapshots(spark: SparkSession, data_dir: str, paged: tables.Table) -> DataFrame:
+    shape = ingest.SNAPSHOT_SOURCES[paged]
     warehouse = imported_warehouse(spark, data_dir, shape.table)
-    ingest.load_snapshot(warehouse, landed(spark, data_dir, source), shape)
+    ingest.load_snapshot(warehouse, landed(spark, data_dir, paged), shape)
     return warehouse.read(shape.table)
 
 

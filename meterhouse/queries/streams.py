@@ -5,51 +5,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import tables
-from meterhouse.operators.keyed import within_id_span
-from meterhouse.queries.inputs import imported_warehouse, new_warehouse
-from meterhouse.sources.landing import Landing
-from meterhouse.streaming import aggregates, loads
+from meterhouse.plans import reports, runs
+from meterhouse.queries.inputs import imported_warehouse, new_warehouse, source
+from meterhouse.streaming import aggregates, layers, loads
 
 
 def ingested_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs that streaming the pages adds to the raw store, as stored."""
     warehouse = imported_warehouse(spark, data_dir, tables.ODS_LOGS)
-    store = loads.RAW_LOGS.drain(warehouse, Landing(spark, data_dir))
+    loads.RAW_LOGS.drain(warehouse, source(spark, data_dir))
     added = loads.ingested_ids(warehouse)
-    return within_id_span(store, added, "id").join(added, "id", "left_semi")
+    return warehouse.read_around(tables.ODS_LOGS, added).join(added, "id", "left_semi")
 
 
 def user_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """All user snapshots after streaming the account pages into them."""
     warehouse = imported_warehouse(spark, data_dir, tables.ODS_USERS)
-    return loads.USER_SNAPSHOTS.drain(warehouse, Landing(spark, data_dir))
+    return loads.USER_SNAPSHOTS.drain(warehouse, source(spark, data_dir))
 
 
 def cleaned_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail table, built from the stream of raw logs."""
-    return loads.DETAIL_LOGS.drain(new_warehouse(spark), Landing(spark, data_dir))
+    return loads.DETAIL_LOGS.drain(new_warehouse(spark), source(spark, data_dir))
 
 
 def user_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily usage per user, kept up from the stream of raw logs."""
-    return aggregates.USER_DAILY.drain(new_warehouse(spark), Landing(spark, data_dir))
+    return aggregates.USER_DAILY.drain(new_warehouse(spark), source(spark, data_dir))
 
 
 def model_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily usage per model, kept up from the stream of raw logs."""
-    return aggregates.MODEL_DAILY.drain(new_warehouse(spark), Landing(spark, data_dir))
+    return aggregates.MODEL_DAILY.drain(new_warehouse(spark), source(spark, data_dir))
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily headline metrics, restated as late logs stream in."""
-    return aggregates.DAILY_SUMMARY.drain(new_warehouse(spark), Landing(spark, data_dir))
+    return aggregates.DAILY_SUMMARY.drain(new_warehouse(spark), source(spark, data_dir))
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's first touch, lifetime totals and segment, kept up from the stream of raw logs."""
-    return aggregates.USER_PROFILES.drain(new_warehouse(spark), Landing(spark, data_dir))
+    return aggregates.USER_PROFILES.drain(new_warehouse(spark), source(spark, data_dir))
 
 
 def sync_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live figures of a running sync: logs landed per type, with their ids and times."""
-    return aggregates.SYNC_PROGRESS.drain(new_warehouse(spark), Landing(spark, data_dir))
+    return aggregates.SYNC_PROGRESS.drain(new_warehouse(spark), source(spark, data_dir))
+
+
+def all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse from the raw logs, stream the pages through it, and describe each day in each layer."""
+    warehouse = imported_warehouse(spark, data_dir, tables.ODS_LOGS)
+    runs.build_all(warehouse)
+    layers.ALL_LAYERS.drain(warehouse, source(spark, data_dir))
+    return reports.layers_by_day(warehouse)

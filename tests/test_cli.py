@@ -1,6 +1,7 @@
 """Every command, as an operator would run them one after another."""
 
 import json
+import re
 
 import pytest
 
@@ -25,6 +26,9 @@ def test_a_warehouse_is_run_from_the_command_line(warehouse, land, tmp_path, cap
         return cli.main([command, *needed, *arguments])
 
     assert [run("import"), run("sync-incremental"), run("verify")] == [0, 0, 1]
+    assert re.search(r"gap_start.*\|2 +\|3 +\|2 +\|", capsys.readouterr().out, re.DOTALL)
+    assert run("plan-recovery") == 0
+    assert re.search(r"\|2 +\|2 +\|1 +\|sweep.*\|3 +\|3 +\|1 +\|reload", capsys.readouterr().out, re.DOTALL)
     steps = [
         ["convert", "--end", "2025-01-10"],
         ["replay-users"],
@@ -42,11 +46,14 @@ def test_a_warehouse_is_run_from_the_command_line(warehouse, land, tmp_path, cap
         ["repair"],
         ["full-load"],
         ["daily", "--today", "2025-01-12"],
+        ["recover", "2025-01-10 00:00:00", "2025-01-11 00:00:00"],
+        ["restate"],
         ["book-loads"],
         ["status"],
         ["dashboard", "--document", f"{tmp_path}/board.json"],
         ["export-csv", "ads_daily_summary", f"{tmp_path}/csv"],
-        ["stream", "sync-progress"],
+        ["stream", "sync-progress", "--stored"],
+        ["query", "aggregates.user_daily", "--set", "days=2025-01-11..", "--output", f"{tmp_path}/days"],
         ["query", "quality.id_gaps"],
         ["sql", "SELECT sum(topup_amount) AS paid FROM DWD_LOGS", "--output", f"{tmp_path}/paid"],
     ]
@@ -55,12 +62,22 @@ def test_a_warehouse_is_run_from_the_command_line(warehouse, land, tmp_path, cap
     assert rows_of(warehouse.read(tables.DWD_LOGS), "log_id") == [(1,), (2,), (3,), (4,), (5,)]
     assert [row["total_calls"] for row in json.loads((tmp_path / "board.json").read_bytes())["daily_trends"]] == [3, 1]
     assert rows_of(warehouse.spark.read.parquet(f"{tmp_path}/paid")) == [(12,)]
-    assert "gap_start" in capsys.readouterr().out
+    assert rows_of(warehouse.spark.read.parquet(f"{tmp_path}/days"), "user_id", "call_count") == [(2, 1)]
+    assert rows_of(warehouse.read(tables.SYNC_PROGRESS), "type", "log_count") == [(1, 1), (2, 4)]
+    shown = capsys.readouterr().out
+    assert all(text in shown for text in ("gap_start", "ods_logs: 0 loaded", "total_records"))
 
 
 @pytest.mark.parametrize(
     "arguments",
-    [[], ["daily"], ["backfill", "--warehouse=w", "someday"], ["query", "--landing=l", "quality.nothing"]],
+    [
+        [],
+        ["daily"],
+        ["backfill", "--warehouse=w", "someday"],
+        ["query", "--landing=l", "quality.nothing"],
+        ["query", "--landing=l", "learning.churn_scores"],
+        ["query", "--landing=l", "quality.id_gaps", "--set", "cutoff=2025-01-01"],
+    ],
 )
 def test_bad_arguments_are_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit, match="2"):

@@ -9,12 +9,12 @@ from meterhouse import Landing, tables
 from meterhouse.learning import anomalies, clusters, demand, propensity
 from meterhouse.operators.detail import clean_logs, once_each
 from meterhouse.operators.users import daily_activity
-from meterhouse.queries import learning
+from meterhouse.queries import examples, learning
 from tests.support import assert_as_defined, at, frame, rows_of
 
 QUESTIONS = {
-    "churn": (learning.churn_scores, propensity.CHURN, date(2025, 2, 13), 0.85),
-    "conversion": (learning.conversion_scores, propensity.CONVERSION, date(2025, 1, 28), 0.8),
+    "churn": (examples.churn_scores, propensity.CHURN, date(2025, 2, 13), 0.85),
+    "conversion": (examples.conversion_scores, propensity.CONVERSION, date(2025, 1, 28), 0.8),
 }
 
 
@@ -38,9 +38,9 @@ def test_scores_rank_later_outcomes_well_without_having_seen_them(spark, data_di
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
 def test_models_cope_with_too_little_to_learn_from(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    for query in (learning.churn_scores, learning.conversion_scores):
+    for query in (examples.churn_scores, examples.conversion_scores):
         assert all(0 <= score <= 1 for *_, score in rows_of(query(spark, folder)))
-    assert all(0 <= calls < float("inf") for *_, calls in rows_of(learning.demand_forecast(spark, folder)))
+    assert all(0 <= calls < float("inf") for *_, calls in rows_of(examples.demand_forecast(spark, folder)))
     assert all(0 <= cluster < 4 for *_, cluster in rows_of(learning.behavior_clusters(spark, folder)))
     assert learning.load_anomalies(spark, folder).isEmpty()
 
@@ -70,14 +70,14 @@ def test_a_few_distinct_users_each_get_a_cluster(spark, calls):
 
 
 def test_forecast_beats_last_week_without_seeing_the_future(spark, data_dir, tmp_path):
-    forecast = learning.demand_forecast(spark, data_dir)
+    forecast = examples.demand_forecast(spark, data_dir)
     assert_as_defined(forecast.drop("forecast_calls"), data_dir, "learning/actual_demand")
     actual, last_week, predicted = np.array([row[2:] for row in rows_of(forecast)]).T
     assert np.abs(predicted - actual).sum() < 0.85 * np.abs(last_week - actual).sum()
 
     known = Landing(spark, data_dir).read(tables.ODS_LOGS).where(f"created_at < {at('2025-02-21 00:00')}")
     known.write.parquet(f"{tmp_path}/ods_logs.parquet")
-    assert [row[-1] for row in rows_of(learning.demand_forecast(spark, str(tmp_path)))] == list(predicted)
+    assert [row[-1] for row in rows_of(examples.demand_forecast(spark, str(tmp_path)))] == list(predicted)
 
 
 def test_the_trend_is_not_bent_by_an_outage_and_its_catch_up():

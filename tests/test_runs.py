@@ -9,7 +9,8 @@ import pytest
 
 from meterhouse import Days, Landing, Warehouse, tables
 from meterhouse.operators import dashboard
-from meterhouse.plans import ingest, layers, repair, reports, runs
+from meterhouse.plans import ingest, layers, recovery, repair, reports, runs
+from meterhouse.plans.bookkeeping import book_new_loads
 from meterhouse.queries.definitions import definition
 from tests.support import (
     Stop,
@@ -169,6 +170,52 @@ def test_backfill_rebuilds_one_day_and_leaves_the_others_stale(spark, built):
         assert rows_of(funnel)[1:] == old_funnel[1:]
 
 
+def test_a_backfill_names_the_days_between_which_a_correction_moved_a_log(spark, built):
+    moved = [call(10, 1, "2025-01-09 10:00"), call(20, 2, "2025-01-05 12:00")]
+    raw_logs = frame(spark, tables.ODS_LOGS, moved + STORED_LOGS[2:])
+    assert repair.backfill_day(built, raw_logs, day("2025-01-05")) == ["2025-01-06", "2025-01-09"]
+
+
+def test_a_nightly_update_opens_no_old_partition_that_it_does_not_touch(built, landing, updated):
+    book_new_loads(built)
+    # Deliberately corrupt those files, so that opening any of them fails the run.
+    for partition in ("ods_logs/sync_date=2025-01-10", "dwd_logs/log_date=2025-01-06", "dwd_logs/log_date=2025-02-20"):
+        (path,) = Path(built.root, partition).glob("*.parquet")
+        path.write_bytes(b"not Parquet")
+    night = runs.daily_update(built, landing, TODAY)
+    assert night.sync.loaded_rows() == {"ods_logs": 3, "ods_users": 2, "ods_channels": 0}
+    kept = (*tables.AGGREGATE_LAYER, *tables.METRIC_LAYER, tables.SYNC_RECORDS)
+    assert contents(built, kept) == contents(updated, kept)
+
+
+def test_restating_mends_stale_days_through_a_stop_and_then_finds_none(spark, updated, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, shutil.copytree(updated.root, tmp_path / "tables"))
+    stop_at_write(monkeypatch, warehouse, tables.ADS_DAILY_SUMMARY)
+    with pytest.raises(Stop):
+        recovery.restate_stale_metrics(warehouse)
+    stale = rows_of(recovery.restate_stale_metrics(warehouse).where("restated"), "table_name", "stat_date")
+    assert stale == [("ads_daily_summary", day("2025-01-05")), ("ads_daily_summary", day("2025-01-06"))]
+    assert recovery.restate_stale_metrics(warehouse).where("restated").isEmpty()
+    sql = connect(write_landing(tmp_path, ods_logs=[row.asDict() for row in warehouse.read(tables.ODS_LOGS).collect()]))
+    for table in set(tables.METRIC_LAYER) - set(layers.DATED_ANALYSES):
+        assert_matches_sql(warehouse.read(table), sql, definition(DEFINED_BY[table]))
+
+
+def test_a_recovery_restores_and_corrects_logs_through_a_stop(spark, built, monkeypatch, tmp_path):
+    restored, corrected = (call(no, 5, "2025-02-20 11:00", "2025-02-22") for no in (41, 45))
+    refetched = frame(spark, tables.LOG_REFETCH, [restored, corrected, call(40, None, "2025-02-20 10:00", "2025-02-22")])
+    times = ("2025-02-20 00:00:00", "2025-02-21 00:00:00")
+    stop_at_write(monkeypatch, built, tables.DWD_REJECTED_LOGS)
+    with pytest.raises(Stop):
+        recovery.recover_outage(built, refetched, *times)
+    recovery.recover_outage(built, refetched, *times, as_of=day("2025-02-28"))
+
+    assert built.read(tables.DWD_REJECTED_LOGS).isEmpty()
+    sql = connect(write_landing(tmp_path, ods_logs=[*STORED_LOGS[:4], restored, corrected]))
+    for table, name in DEFINED_BY.items():
+        assert_matches_sql(built.read(table), sql, definition(name))
+
+
 def test_building_metrics_first_catches_up_aggregates_that_lag(spark, built):
     layers.convert_logs(built, frame(spark, tables.ODS_LOGS, LATE_LOGS))
     layers.build_current_metrics(built)

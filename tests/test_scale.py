@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from datetime import date
 from decimal import Decimal
 from itertools import accumulate
 
@@ -10,14 +11,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from meterhouse import tables
+from meterhouse import Days, tables
 from meterhouse.analysis import referrals
-from meterhouse.operators import layout, skew
+from meterhouse.operators import layout, skew, users
 from meterhouse.operators import quality as checks
+from meterhouse.operators.detail import clean_logs
 from meterhouse.operators.keyed import count_ids
 from meterhouse.operators.ordered import with_preceding
-from meterhouse.queries import analysis, dashboard, detail, quality, raw
-from tests.support import account, assert_as_defined, call, data_files, frame, rows_of
+from meterhouse.queries import aggregates, analysis, dashboard, detail, quality, raw
+from tests.support import account, assert_as_defined, at, call, data_files, frame, rows_of
 
 
 @pytest.fixture
@@ -151,3 +153,22 @@ def test_scans_read_only_what_is_needed_and_stay_in_the_jvm(spark, data_dir, cap
 @pytest.mark.parametrize("query", [detail.billing_details, analysis.cache_billing, raw.fetched_logs])
 def test_json_text_is_parsed_once(spark, data_dir, capsys, query):
     assert plan_of(query(spark, data_dir), capsys).count('"complete":true') == 1
+
+
+@pytest.mark.parametrize("query", [aggregates.user_daily, aggregates.model_daily, aggregates.channel_daily])
+def test_requested_days_reach_the_scan_of_the_raw_logs(spark, data_dir, warehouse, capsys, monkeypatch, query):
+    plans = []
+    monkeypatch.setattr(warehouse, "replace", lambda table, rows, days: plans.append(plan_of(rows, capsys)))
+    query(spark, data_dir, Days(date(2025, 2, 10), date(2025, 2, 10)), warehouse)
+    (pushed,) = re.findall(r"PushedFilters: (.*)", plans[0])
+    assert f"GreaterThanOrEqual(created_at,{at('2025-02-09 08:00')})" in pushed
+    assert f"LessThan(created_at,{at('2025-02-12 08:00')})" in pushed
+    assert "Window" not in plans[0]
+
+
+def test_first_calls_are_found_without_sorting_the_logs(spark, capsys):
+    logs = [call(no, model_name=name) for no, name in [(2**63 - 1, "a"), (-(2**63), "b"), (3, "b")]]
+    logs = clean_logs(frame(spark, tables.ODS_LOGS, [*logs, call(-9, when="2025-01-10 12:00:01", model_name="b")]))
+    activity = users.full_activity(logs, "stat_date", "user_id")
+    assert re.search(r"\(\d+\) (\w+Aggregate)", plan_of(activity, capsys))[1] == "HashAggregate"
+    assert rows_of(activity) == rows_of(users.daily_activity(logs))
