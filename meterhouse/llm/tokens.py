@@ -15,7 +15,9 @@ from meterhouse.llm.batches import as_bytes, split_words
 # What a worker remembers of the words it has met. Beyond this it keeps those of the current texts only.
 CACHE_BYTES = 64 << 20
 
-_TEXTS_PER_CALL = 256
+_TEXTS_PER_CALL = 16
+_WORDS_PER_TEXT = 48
+_DIVIDER = "^"
 _IDS = pa.list_(pa.uint32())
 _SPACING_PROBE = " One  word's\tend,\n\n42 \r\nnaïve\x0b-\x0c中文 "
 
@@ -64,6 +66,24 @@ class TextEncoder:
             parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
         return pa.concat_arrays(parts)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Like :meth:`_encode_each`, at half the cost: words are strung together and cut apart at a divider.
+
+        The few words that contain the divider go alone, and all do if the tokenizer blurs it.
+        """
+        divider = self._tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
+        goes_alone = pc.match_substring(words, _DIVIDER)
+        strung = words.filter(pc.invert(goes_alone))
+        groups = pa.ListArray.from_arrays([*range(0, len(strung), _WORDS_PER_TEXT), len(strung)], strung)
+        texts = pc.binary_join_element_wise(pc.binary_join(groups, f" {_DIVIDER} "), _DIVIDER, " ")
+        ids = self._encode_each(texts).flatten().to_numpy()
+        ends = np.flatnonzero(np.isin(ids, divider))
+        if len(divider) != 1 or len(ends) != len(strung):
+            return self._encode_each(words)
+        cut = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+        places = np.argsort(goes_alone.to_numpy(zero_copy_only=False), kind="stable").argsort(kind="stable")
+        return pa.concat_arrays([cut, self._encode_each(words.filter(goes_alone))]).take(places)
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of some distinct words, encoding only those not met before."""
         places = pc.index_in(self._words, value_set=words)
@@ -72,7 +92,7 @@ class TextEncoder:
         new = np.flatnonzero(slots < 0)
         slots[new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_each(words.take(new))])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(words.take(new))])
         ids = self._word_ids.take(slots)
         if self._words.nbytes + self._word_ids.nbytes > CACHE_BYTES:
             self._words, self._word_ids = words, ids

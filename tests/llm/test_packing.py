@@ -35,7 +35,7 @@ def pieces(spark):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text() | st.text(" \n\t\x1c\x85\xa0aJ's.1̌́Σİ中"), min_size=1, max_size=5))
+@given(st.lists(st.text() | st.text(" \n\t\x1c\x85\xa0aJ's.1^̌́Σİ中"), min_size=1, max_size=5))
 def test_remembered_words_give_the_ids_of_the_whole_text(both_encoders, texts):
     encoder, tokenizer = both_encoders
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
