@@ -47,12 +47,13 @@ def map_batches(rows: DataFrame, task: Callable[..., Iterator[pa.RecordBatch]],
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each job in the block as soon as its result is written."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP) == "true"
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if not was_on:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def _locate(uri: str) -> tuple[pa.fs.FileSystem, str]:

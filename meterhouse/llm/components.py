@@ -13,9 +13,9 @@ def connected_components(links: DataFrame, keep: Stager) -> DataFrame:
     """Each ``node`` that can reach a smaller one, with the smallest as its ``component_id``.
 
     ``links`` has the columns ``one`` and ``other``. Edges point from a node to a smaller parent. In
-    each round a node's edge to its least parent jumps to that parent's least parent, and its other
+    each pass a node's edge to its least parent jumps to that parent's least parent, and its other
     edges move to the least parents of both ends (Liu and Tarjan, 2019). Paths halve, edges never
-    multiply, and the rounds end when only stars are left. Each round is staged with ``keep``.
+    multiply, and the passes end when only stars are left. Each pass is staged with ``keep``.
     """
     edges = keep(_directed(links))
     while True:
@@ -31,7 +31,8 @@ def connected_components(links: DataFrame, keep: Stager) -> DataFrame:
 
 
 def _directed(links: DataFrame) -> DataFrame:
-    return links.where("one <> other").select(*named(node="greatest(one, other)", parent="least(one, other)")).distinct()
+    edges = links.select(*named(node="greatest(one, other)", parent="least(one, other)"))
+    return edges.where("node <> parent").distinct()
 
 
 def _degrees(edges: DataFrame) -> DataFrame:

@@ -71,7 +71,8 @@ def _find(docs: DataFrame, benchmark: DataFrame, window_words: int, max_pattern_
         raise ValueError("window_words must be positive")
     items = benchmark.select(*named(item_id="string(item_id)", text="coalesce(text, '')"))
     schema, scans = from_arrow_schema(_FOUND), []
-    with staged(map_batches(items, _windows, "item_id string, pattern binary", width=window_words).distinct()) as windows:
+    windows = map_batches(items, _windows, "item_id string, pattern binary", width=window_words)
+    with staged(windows.distinct()) as windows:
         size = windows.selectExpr("sum(length(pattern) + nvl(octet_length(item_id), 0))").first()[0]
         parts = math.ceil((size or 1) / max_pattern_bytes)
         for part in range(parts):

@@ -98,7 +98,8 @@ def _assessment(docs: DataFrame, rules: QualityRules) -> Column:
         return pa.array(found, _ASSESSMENT)
 
     ship_library(docs.sparkSession)
-    return assess(whole_text())
+    # Marked so, the function is not evaluated a second time for a filter on its result.
+    return assess.asNondeterministic()(whole_text())
 
 
 def _assess(text: bytes, rules: QualityRules, compressor: zstandard.ZstdCompressor) -> dict:

@@ -58,6 +58,7 @@ _RECORDS = pa.schema(
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
 _FRAMES_READ_TOGETHER = 32
+_RECORDS_PER_TASK = 20_000
 _CHUNK_BYTES = 4 << 20
 
 
@@ -81,7 +82,7 @@ def write_archive(
     """
     spark = pages.sparkSession
     pages = spread(identified(pages, "page_id", "html")).select(
-        *named(page_id="bigint(page_id)", url="string(url)", payload="binary(coalesce(html, ''))")
+        *named(page_id="bigint(page_id)", url="make_valid_utf8(url)", payload="binary(coalesce(html, ''))")
     )
     with workspace(spark) as keep:
         revisits = broadcast_if_few(keep(_revisits(pages, min_revisit_bytes, keep)))
@@ -112,9 +113,11 @@ def read_archive(spark: SparkSession, folder: str, record_ids: DataFrame | None
     index = read_index(spark, folder)
     if record_ids is not None:
         index = index.join(record_ids.select("record_id").distinct(), "record_id", "left_semi")
+    # Index rows are tiny beside their records, so Spark would size the tasks far too large.
+    tasks = max(spark.sparkContext.defaultParallelism, index.count() // _RECORDS_PER_TASK)
     places = (
         index.select("bundle", "frame", "offset", "length")
-        .repartition("bundle", F.expr(f"frame div {_FRAMES_READ_TOGETHER}"))
+        .repartition(tasks, "bundle", F.expr(f"frame div {_FRAMES_READ_TOGETHER}"))
         .sortWithinPartitions("bundle", "frame")
     )
     return map_batches(places, _read_frames, from_arrow_schema(_RECORDS), folder=Files(spark).uri(f"{folder}/bundles"))

@@ -19,7 +19,8 @@ from tests.llm.samples import (
 def corpus(seed):
     """Made-up texts from few lines, so that every line has many different neighbours."""
     rng = random.Random(seed)
-    lines = ["", " ", "home", " home\r", "menu", "né 😀", *(prose(no, size, 99) for no, size in enumerate([20, 30, 49, 50]))]
+    paragraphs = [prose(no, size, per_line=99) for no, size in enumerate([20, 30, 49, 50])]
+    lines = ["", " ", "home", " home\r", "menu", "né 😀", *paragraphs]
     texts = [*ODD_TEXTS, *("\n".join(rng.choices(lines, k=rng.randint(1, 14))) for _ in range(70)), "x\n" * 9]
     return dict(zip(rng.sample(range(-20, 300), len(texts)), texts))
 

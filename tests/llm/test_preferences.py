@@ -74,7 +74,8 @@ def test_nulls_ties_repeats_and_other_columns(spark):
     # Made-up turns.
     start = [(1, None, None, "first"), (1, 0, "user", None), (1, 0, "user", None), (1, 0, "system", "s")]
     chosen = table(spark, [*start, (1, 1, "bot", "good"), (None, 0, "user", "lost"), (2, 0, "bot", "alone")], TURNS)
-    rejected = with_clashing_columns(table(spark, [*start[::-1], (1, 1, "bot", "bad")], TURNS), "side", "part", "chosen")
+    rejected = table(spark, [*start[::-1], (1, 1, "bot", "bad")], TURNS)
+    rejected = with_clashing_columns(rejected, "side", "part", "chosen")
     found = by_id(format_preferences(chosen, rejected, ChatTemplate("[", "] ", "'\\", ("bot",))), "conv_id")
     assert joined([found[1]]) == {
         "prompt_turns": 3,

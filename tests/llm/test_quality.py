@@ -58,7 +58,8 @@ def test_each_kind_of_junk_gets_its_reason(spark):
         (NOISE + LOG[:4000], "odd_chunks"),
     ]
     found = by_id(quality.assess_quality(documents(spark, [(no, text) for no, (text, _) in enumerate(cases)])))
-    assert [(found[no]["reason"], found[no]["kept"]) for no in range(len(cases))] == [(why, not why) for _, why in cases]
+    verdicts = [(row["reason"], row["kept"]) for _, row in sorted(found.items())]
+    assert verdicts == [(reason, not reason) for _, reason in cases]
 
 
 def test_rows_are_judged_alone_and_keep_their_columns(spark):

@@ -30,7 +30,8 @@ ROWS = [
 def archive(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("web") / "an archive"
     fetched_at = datetime(2025, 3, 1, tzinfo=timezone.utc)
-    warc.write_archive(table(spark, ROWS, PAGES), str(folder), fetched_at=fetched_at, frame_bytes=5000, bundle_records=9)
+    pages = table(spark, ROWS, PAGES)
+    warc.write_archive(pages, str(folder), fetched_at=fetched_at, frame_bytes=5000, bundle_records=9)
     return folder
 
 
@@ -72,7 +73,7 @@ def test_fetching_reads_only_its_own_frame_and_damage_is_noticed(spark, tmp_path
     bundle.write_bytes(bundle.read_bytes()[:100] + bytes(20) + bundle.read_bytes()[120:])
     bundle.with_name("stray.warc.zst").write_bytes(b"unfinished")
 
-    wanted = table(spark, [(index[3].record_id,)] * 2 + [("urn:nothing",), (None,)], pa.schema({"record_id": pa.string()}))
+    wanted = spark.createDataFrame(pa.table({"record_id": [index[3].record_id] * 2 + ["urn:nothing", None]}))
     assert [row.page_id for row in warc.read_archive(spark, str(tmp_path), wanted).collect()] == [index[3].page_id]
     with pytest.raises((ValueError, zstandard.ZstdError)):
         SeekableReader(pa.BufferReader(bundle.read_bytes())).frame(0)
