@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.llm import decontamination, line_dedup, packing, quality, simhash
 from meterhouse.llm.queries import END_OF_DOCUMENT, default_tokenizer, read_table, scheduled_pieces
-from meterhouse.scratch import stage, workspace
+from meterhouse.scratch import workspace
 from meterhouse.session import build_session
 
 
@@ -64,7 +64,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with workspace(spark) as keep:
         for _, step in cleaning:
             docs = keep(step(spark, docs, sf_dir))
-        return stage(last(spark, docs, sf_dir))
+        # Packing stores its own pieces, so its result outlives the workspace.
+        return last(spark, docs, sf_dir)
 
 
 if __name__ == "__main__":
