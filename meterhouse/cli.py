@@ -104,12 +104,12 @@ def _import(args: Namespace) -> None:
 
 def _sync_full(args: Namespace) -> None:
     """add every fetched log that the raw store lacks, and both snapshots"""
-    _show(ingest.sync_full(args.warehouse, args.landing).snapshot_changes)
+    _show_loaded(ingest.sync_full(args.warehouse, args.landing))
 
 
 def _sync_incremental(args: Namespace) -> None:
     """add the logs above the raw store's highest id, and both snapshots"""
-    _show(ingest.sync_incremental(args.warehouse, args.landing).snapshot_changes)
+    _show_loaded(runs.nightly_ingest(args.warehouse, args.landing))
 
 
 def _sync_snapshots(args: Namespace) -> None:
@@ -221,8 +221,7 @@ def _full_load(args: Namespace) -> None:
 
 def _daily(args: Namespace) -> None:
     """run the nightly update, from pages to dashboard"""
-    night = runs.daily_update(args.warehouse, args.landing, args.today, args.document)
-    print(*(f"{table}: {rows} loaded" for table, rows in night.sync.loaded_rows().items()), sep="\n")
+    _show_loaded(runs.daily_update(args.warehouse, args.landing, args.today, args.document).sync)
     _show(reports.headline(args.warehouse))
 
 
@@ -340,6 +339,11 @@ def _deliver(rows: DataFrame, folder: str | None) -> None:
         _show(rows)
 
 
+def _show_loaded(sync: ingest.Sync) -> None:
+    print(*(f"{table}: {rows} loaded" for table, rows in sync.loaded_rows().items()), sep="\n")
+    _show(sync.snapshot_changes)
+
+
 def _show(*results: DataFrame) -> None:
     for rows in results:
         rows.show(SHOWN_ROWS, truncate=False)

@@ -119,7 +119,7 @@ def _levels(events_per_day: dict[int, int]) -> list[dict]:
         around = [healthy[day] for day in nearby if day in healthy]
         return None if span is spans[0] else max(usual[span], median(around or [0]))
 
-    return [{"day": span.day, "days": span.days, "level": level(span), "healthy": span.day in healthy} for span in spans]
+    return [{**span._asdict(), "level": level(span), "healthy": span.day in healthy} for span in spans]
 
 
 def _healthy_days(spans: list[_Span]) -> tuple[dict[int, int], dict[_Span, float]]:

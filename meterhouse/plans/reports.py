@@ -97,7 +97,8 @@ def raw_status(warehouse: Warehouse, sync: Sync | None = None) -> DataFrame:
     loaded_rows = sync.loaded_rows() if sync else {}
     for table in (tables.ODS_USERS, tables.ODS_CHANNELS):
         rows = warehouse.read(table)
-        sizes = side_by_side(rows.agg(*named(row_count="count(*)")), count_ids(rows, min_id="min(id)", max_id="max(id)"))
+        ids = count_ids(rows, min_id="min(id)", max_id="max(id)")
+        sizes = side_by_side(rows.agg(*named(row_count="count(*)")), ids)
         labels = named(table_name=f"'{table.name}'", scope="'table'", loaded_count=f"{loaded_rows.get(table.name, 0)}L")
         parts.append(sizes.select("*", *labels))
 

@@ -9,7 +9,15 @@ from meterhouse.days import ALL_DAYS, Days
 from meterhouse.operators import metrics
 from meterhouse.operators.users import daily_activity
 from meterhouse.plans.layers import store_analysis
-from meterhouse.queries.inputs import detail_logs, first_touches, new_warehouse, payments_and_visits, profiles_of, stored, totals_of
+from meterhouse.queries.inputs import (
+    detail_logs,
+    first_touches,
+    new_warehouse,
+    payments_and_visits,
+    profiles_of,
+    stored,
+    totals_of,
+)
 from meterhouse.vocabulary import TOPUP
 from meterhouse.warehouse import Warehouse
 

@@ -10,9 +10,9 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.files import Files
@@ -20,20 +20,21 @@ from meterhouse.files import Files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER_SETTING = "spark.meterhouse.runFolder"
 
+# By context rather than by session, since a stream hands over each batch in a session of its own.
+_OWN_FOLDERS: dict[tuple[SparkContext, str], str] = {}
+
 Stager = Callable[[DataFrame], DataFrame]
 
 
 def application_folder(spark: SparkSession) -> str:
     """This application's part of the checkpoint folder. Only a single-machine session may go without one."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not configured and spark.sparkContext.master.partition("[")[0] != "local":
+    if not configured and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return _own_folder(spark, (configured or tempfile.gettempdir()).rstrip("/"))
-
-
-@cache
-def _own_folder(spark: SparkSession, parent: str) -> str:
-    return Files(spark).folder_until_exit(parent)
+    parent = (configured or tempfile.gettempdir()).rstrip("/")
+    if (spark.sparkContext, parent) not in _OWN_FOLDERS:
+        _OWN_FOLDERS[spark.sparkContext, parent] = Files(spark).folder_until_exit(parent)
+    return _OWN_FOLDERS[spark.sparkContext, parent]
 
 
 def shared_folder(spark: SparkSession) -> str:

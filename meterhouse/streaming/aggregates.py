@@ -78,7 +78,8 @@ def restate_summary(warehouse: Warehouse, state: BatchState, activity: DataFrame
         seen = activity.selectExpr("user_id", "stat_date AS signup", "last_call_date AS first_use")
         _, first_days = state.add(_FIRST_DAYS, _FIRST_DAYS.merge(seen))
         events = first_days.selectExpr(
-            f"{_USER_BUCKET} AS bucket", "stack(2, signup, 1, 0, first_use, 0, 1) AS (stat_date, signups, first_callers)"
+            f"{_USER_BUCKET} AS bucket",
+            "stack(2, signup, 1, 0, first_use, 0, 1) AS (stat_date, signups, first_callers)",
         )
         counted = events.groupBy("bucket", "stat_date").agg(*named(**_NEWCOMERS))
         return state.carry("newcomers", counted, lambda old, new: old.join(new, "bucket", "left_anti").union(new))

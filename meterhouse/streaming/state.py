@@ -116,6 +116,8 @@ class BatchState:
             raise RuntimeError(f"{self.folder}/{memory.name} lacks the state of batch {self._batch_id - 1}")
         return slots
 
-    def _read(self, memory: Memory, slots: dict[int, int], shards: Iterable[int], schema: StructType | str) -> DataFrame:
+    def _read(
+        self, memory: Memory, slots: dict[int, int], shards: Iterable[int], schema: StructType | str
+    ) -> DataFrame:
         paths = (f"{self.folder}/{memory.name}/shard={shard}/slot={slots[shard]}" for shard in shards if shard in slots)
         return self._spark.read.schema(schema).parquet(*paths)

@@ -203,7 +203,8 @@ def test_restating_mends_stale_days_through_a_stop_and_then_finds_none(spark, up
 
 def test_a_recovery_restores_and_corrects_logs_through_a_stop(spark, built, monkeypatch, tmp_path):
     restored, corrected = (call(no, 5, "2025-02-20 11:00", "2025-02-22") for no in (41, 45))
-    refetched = frame(spark, tables.LOG_REFETCH, [restored, corrected, call(40, None, "2025-02-20 10:00", "2025-02-22")])
+    spoilt = call(40, None, "2025-02-20 10:00", "2025-02-22")
+    refetched = frame(spark, tables.LOG_REFETCH, [restored, corrected, spoilt])
     times = ("2025-02-20 00:00:00", "2025-02-21 00:00:00")
     stop_at_write(monkeypatch, built, tables.DWD_REJECTED_LOGS)
     with pytest.raises(Stop):

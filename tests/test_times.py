@@ -40,7 +40,8 @@ def test_a_stamp_in_milliseconds_gets_a_day_of_its_own_in_every_layer(warehouse,
     layers.build_current_metrics(warehouse)
 
     expected = [("+57107-10-20", 2), ("-1199-02-15", 1), ("2025-02-20", 1)]
-    assert rows_of(warehouse.read(tables.DWD_LOGS).selectExpr("string(log_date) AS day").groupBy("day").count()) == expected
+    detail_days = warehouse.read(tables.DWD_LOGS).selectExpr("string(log_date) AS day")
+    assert rows_of(detail_days.groupBy("day").count()) == expected
     for table in layers.DAILY_USAGE:
         assert rows_of(warehouse.read(table).selectExpr("string(stat_date)", "call_count")) == expected
     assert rows_of(warehouse.read(tables.ADS_DAILY_SUMMARY).selectExpr("string(stat_date)", "total_calls")) == expected
