@@ -60,8 +60,11 @@ class HashArrays:
             writer.write(batch)
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        """The counts of the given hashes, one array per column, with zeros for those that are absent."""
-        found = np.zeros((len(hashes), self.columns), np.int64)
+        """The counts of the given hashes, one array per column, with zeros for those that are absent.
+
+        They come in the narrowest unsigned type that holds them.
+        """
+        rows, places, filled = [np.zeros((1, self.columns), np.uint8)], np.zeros(len(hashes), np.int64), 1
         shards = _narrow(hashes >> 64 - self.shard_bits)
         order = np.argsort(shards, kind="stable")
         for start, stop in pairwise([*run_starts(shards[order]), len(order)]):
@@ -69,8 +72,10 @@ class HashArrays:
             shard = self._map(int(shards[asked[0]]))
             if len(shard.remainders):
                 present, entries = self._search(shard, hashes[asked])
-                found[asked[present]] = shard.rows.reshape(-1, self.columns).take(shard.row_numbers[entries], axis=0)
-        return found.T
+                rows.append(shard.rows.reshape(-1, self.columns).take(shard.row_numbers[entries], axis=0))
+                places[asked[present]] = filled + np.arange(len(entries))
+                filled += len(entries)
+        return np.concatenate(rows).take(places, axis=0).T
 
     def frequencies(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """The first count of each of a shard's distinct rows, and the number of entries with that row."""

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.files import Files
@@ -101,16 +102,18 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     for table in model.tables:
         mount(docs.sparkSession, table.uri)
     schema = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
-    scores = map_batches(texts(docs), _score, schema, model=model)
+    # Only names and summaries are sent. A worker keeps what is broadcast, and so its mappings, between tasks.
+    scores = map_batches(texts(docs), _score, schema, shared=docs.sparkSession.sparkContext.broadcast(model))
     return scores.select("*", *named(perplexity="pow(10, -score / n_tokens)"))
 
 
-def _score(batches: Batches, model: LanguageModel) -> Batches:
+def _score(batches: Batches, shared: Broadcast[LanguageModel]) -> Batches:
+    model = shared.value
     padding = model.order - 1
     for chunk in chunks(batches, CHUNK_BYTES):
         tokens = tokenize(chunk["text"], padding)
         occurrences, ids = model.tables[0].look_up(hash_rows([tokens.hashes]))
-        baseline = np.log10((occurrences + 1) / (model.training_tokens + model.distinct_tokens + 1))
+        baseline = np.log10((occurrences + 1.0) / (model.training_tokens + model.distinct_tokens + 1))
         is_token = tokens.index != tokens.begin
         scored, n_tokens = tokens.index[is_token], tokens.per_text - padding
         probabilities = _probabilities(model, ids.astype(np.uint64), tokens.index)[is_token[padding:]]
@@ -126,7 +129,7 @@ def _probabilities(model: LanguageModel, ids: np.ndarray, index: np.ndarray) ->
     uniform = np.full(len(ids), 1 / (model.distinct_tokens + 1))
     found = model.tables[1].look_up(hash_rows([ids]))
     probabilities = _interpolate(found[0], no_context, model.discounts(1), uniform)[index]
-    found, sequence = found.T[index].T, ids[index]
+    found, sequence = found.T.take(index, axis=0).T, ids[index]
     for n in range(2, model.order + 1):
         contexts = found[1:, :-1]
         found = model.tables[n].look_up(hash_rows(sliding(sequence, n)))
@@ -138,5 +141,5 @@ def _interpolate(counts: np.ndarray, contexts: np.ndarray, discounts: tuple[floa
     """Share out what the discounts free by the ``lower`` order, which an unseen context leaves as it is."""
     total, *continuations = contexts
     freed = sum(discount * number for discount, number in zip(discounts, continuations))
-    kept = counts - np.array([0, *discounts]).take(counts, mode="clip")
+    kept = counts - np.array([0, *discounts])[np.minimum(counts, len(discounts))]
     return np.where(total > 0, (kept + freed * lower) / np.maximum(total, 1), lower)
