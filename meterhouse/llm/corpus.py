@@ -34,6 +34,14 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return _matching(docs, stage(unwanted.select("doc_id")), "doc_id", "left_anti")
 
 
+def with_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join a row of lists to each document, by a shuffle at every size.
+
+    Lists of positions have no bound and compress well, so a small file does not show that they can be broadcast.
+    """
+    return docs.join(findings.hint("merge"), "doc_id", how)
+
+
 def _matching(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
     return rows.join(broadcast_if_few(ids), rows[key] == ids[key], how)
 

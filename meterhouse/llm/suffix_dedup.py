@@ -5,14 +5,17 @@ starts, so equal windows have equal anchors at equal offsets. Consecutive window
 anchor, and together form a segment.
 
 1. Segments whose anchor is unique in the corpus repeat nothing, and take no further part.
-2. The others are cut out of their texts, and the earliest stands for all that are identical.
+2. The others are suspects. They are cut out of their texts, and the earliest stands for all identical ones.
 3. Segments meet by anchor. The suffixes at the anchors are sorted, forwards and backwards, and the
    common extensions of neighbours tell which windows occur for the first time.
-4. The other windows of step 2 are repeats, and the bytes that they cover go.
+4. All other windows of the suspects are repeats, and the bytes that they cover go.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +28,7 @@ from meterhouse.llm.batches import (
     as_bytes,
     chunks,
     flat_bytes,
+    hash_rows,
     merged,
     ranges,
     run_bounds,
@@ -32,20 +36,22 @@ from meterhouse.llm.batches import (
     whole_groups,
 )
 from meterhouse.llm.cluster import map_batches, releasing_shuffles
-from meterhouse.llm.corpus import identified, texts
+from meterhouse.llm.corpus import identified, texts, with_findings
 from meterhouse.llm.suffix_sort import powers, sort_suffixes
-from meterhouse.operators.skew import heavy_keys, look_up
-from meterhouse.scratch import stage, staged, workspace
+from meterhouse.operators.skew import heavy_keys
+from meterhouse.scratch import stage, workspace
 
 # An anchor with more distinct segments than this is split up by the content of its windows.
 BUCKET_SIZE = 16_384
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 8 << 20
 _WINDOWS_AT_ONCE = 1 << 14
 _SEGMENTS_AT_ONCE = 1 << 13
 
-# A segment has the given number of windows from its start on, and its anchor lies ``lead`` bytes in.
-_PLACES = "anchor long, doc_id long, start int, lead int, windows int"
+# Runs of windows, each named by the byte at which it starts.
+_RUNS = "doc_id long, start int, stop int"
+_STRETCHES = "doc_id long, start int, bytes binary"
+# A segment's anchor lies ``lead`` bytes into it.
 _SEGMENTS = "anchor long, doc_id long, start int, lead int, bytes binary"
 _RESULT = pa.schema(
     {
@@ -72,24 +78,27 @@ def remove_repeated_strings(docs: DataFrame, *, min_bytes: int = 100) -> DataFra
         raise ValueError("min_bytes must be positive")
     spark, corpus = docs.sparkSession, texts(identified(docs))
     with workspace(spark) as keep, releasing_shuffles(spark):
-        with staged(map_batches(corpus, _place_segments, _PLACES, length=min_bytes)) as places:
-            shared = keep(places.groupBy("anchor").count().where("count > 1"))
-            suspects = keep(look_up(places, shared, "anchor", "inner", uses="count", spread_by="doc_id, start"))
+        marks = map_batches(corpus, _mark_segments, f"{_RUNS}, anchor long, is_shared boolean", length=min_bytes)
+        shared = marks.selectExpr("*", "count(*) OVER (PARTITION BY anchor) AS n").where("is_shared OR n > 1")
+        suspects = keep(_edges(_steps(shared, 1)))
 
-        wanted = suspects.groupBy("doc_id").agg(*named(places="collect_list(struct(anchor, start, lead, windows))"))
-        segments = keep(_earliest(map_batches(corpus.join(wanted, "doc_id"), _cut_out, _SEGMENTS, length=min_bytes)))
-        buckets = _in_bounded_buckets(segments, min_bytes).repartition("anchor")
+        stretches = map_batches(with_findings(corpus, suspects, "inner"), _cut_stretches, _STRETCHES, length=min_bytes)
+        segments = map_batches(keep(_earliest(stretches)), _cut_segments, _SEGMENTS, length=min_bytes)
+        buckets = _in_bounded_buckets(keep(_earliest(segments)), min_bytes).repartition("anchor")
         in_order = buckets.sortWithinPartitions("anchor", "doc_id", "start")
-        firsts = map_batches(in_order, _first_windows, "doc_id long, start int, windows int", length=min_bytes)
-        repeats = stage(_difference(suspects, firsts))
+        firsts = map_batches(in_order, _first_windows, _RUNS, length=min_bytes)
+
+        suspected = suspects.selectExpr("doc_id", "inline(transform(edges, (edge, no) -> (edge, 1 - no % 2 * 2)))")
+        repeats = stage(_edges(_steps(firsts, -1).union(suspected)))
 
-    cut = map_batches(corpus.join(repeats, "doc_id", "left"), _remove, from_arrow_schema(_RESULT), length=min_bytes)
+    cut = map_batches(with_findings(corpus, repeats, "left"), _remove, from_arrow_schema(_RESULT), length=min_bytes)
     return cut.select("*", *named(text="make_valid_utf8(string(kept))"))
 
 
-def _earliest(segments: DataFrame) -> DataFrame:
-    alike = segments.groupBy("anchor", "lead", "bytes").agg(*named(first="min(struct(doc_id, start))"))
-    return alike.select("anchor", "first.doc_id", "first.start", "lead", "bytes")
+def _earliest(pieces: DataFrame) -> DataFrame:
+    """Of the pieces of text that are equal but for their place, the first."""
+    content = pieces.drop("doc_id", "start").columns
+    return pieces.groupBy(*content).agg(*named(first="min(struct(doc_id, start))")).select("first.*", *content)
 
 
 def _in_bounded_buckets(segments: DataFrame, length: int) -> DataFrame:
@@ -106,37 +115,36 @@ def _in_bounded_buckets(segments: DataFrame, length: int) -> DataFrame:
     return segments.join(crowded, "anchor", "left_anti").unionByName(_earliest(windows))
 
 
-def _difference(suspects: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Per document, the sorted ``edges`` at which runs of suspect windows that are not firsts start and stop."""
-    steps = [
-        runs.selectExpr("doc_id", f"stack(2, start, {sign}, start + windows, {-sign}) AS (edge, step)")
-        for runs, sign in ((suspects, 1), (firsts, -1))
-    ]
-    left = steps[0].union(steps[1]).groupBy("doc_id", "edge").agg(*named(step="sum(step)")).where("step <> 0")
+def _steps(runs: DataFrame, sign: int) -> DataFrame:
+    return runs.selectExpr("doc_id", f"stack(2, start, {sign}, stop, {-sign}) AS (edge, step)")
+
+
+def _edges(steps: DataFrame) -> DataFrame:
+    """Add up signed runs. Per document, the sorted ``edges`` at which what is left starts and stops, in turn."""
+    left = steps.groupBy("doc_id", "edge").agg(*named(step="sum(step)")).where("step <> 0")
     return left.groupBy("doc_id").agg(*named(edges="sort_array(collect_list(edge))"))
 
 
-def _place_segments(batches: Batches, length: int) -> Batches:
-    for chunk in chunks(batches, _CHUNK_BYTES):
-        data, offsets = flat_bytes(chunk["text"])
-        if len(data) < length:
-            continue
-        changes, anchors, hashes = _anchors(data, length)
-        # The texts were read in a row, so segments are cut where one begins and trimmed where it ends.
-        starts = np.sort(np.concatenate([changes, offsets[offsets < len(data)]]))
-        doc = np.searchsorted(offsets, starts, "right") - 1
-        windows = np.minimum(np.append(starts[1:], len(data)), offsets[doc + 1] - length + 1) - starts
-        starts, doc, windows = starts[windows > 0], doc[windows > 0], windows[windows > 0]
-        run = np.searchsorted(changes, starts, "right") - 1
-        yield pa.record_batch(
-            {
-                "anchor": hashes[run].view(np.int64),
-                "doc_id": chunk["doc_id"].take(doc),
-                "start": (starts - offsets[doc]).astype(np.int32),
-                "lead": (anchors[run] - starts).astype(np.int32),
-                "windows": windows.astype(np.int32),
-            }
-        )
+class _Segments(NamedTuple):
+    """Of some texts: whose each segment is, its run of windows there, and its anchor's place and hash."""
+
+    owner: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
+    lead: np.ndarray
+    anchor: np.ndarray
+
+
+def _segments(data: np.ndarray, offsets: np.ndarray, length: int) -> _Segments:
+    changes, places, hashes = _anchors(np.pad(data, (0, max(length - len(data), 0))), length)
+    # The texts were read in a row, so segments are cut where one begins and trimmed where it ends.
+    starts = np.sort(np.concatenate([changes, offsets[:-1]]))
+    owner = np.searchsorted(offsets[:-1], starts, "right") - 1
+    stops = np.minimum(np.append(starts[1:], len(data)), offsets[owner + 1] - length + 1)
+    owner, starts, stops = (values[stops > starts] for values in (owner, starts, stops))
+    run = np.searchsorted(changes, starts, "right") - 1
+    bounds = (starts - offsets[owner], stops - offsets[owner], places[run] - starts)
+    return _Segments(owner, *(values.astype(np.int32) for values in bounds), hashes[run].view(np.int64))
 
 
 def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,18 +171,53 @@ def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
     return changes[new], anchors[new], hashes[new]
 
 
-def _cut_out(batches: Batches, length: int) -> Batches:
+def _mark_segments(batches: Batches, length: int) -> Batches:
+    """Every segment, under its anchor if it is the chunk's first with that one, so that no anchor is hot.
+
+    The later ones are known to be shared already. They are joined into runs and spread by their place.
+    """
+    for chunk in chunks(batches, _CHUNK_BYTES):
+        owner, start, stop, _, anchor = _segments(*flat_bytes(chunk["text"]), length)
+        ids, names = chunk["doc_id"].to_numpy()[owner], ["doc_id", "start", "stop", "anchor", "is_shared"]
+        distinct, first, counts = np.unique(anchor, return_index=True, return_counts=True)
+        firsts = pa.record_batch([ids[first], start[first], stop[first], distinct, counts > 1], names)
+        yield firsts.take(first.argsort())
+
+        later = np.delete(np.arange(len(anchor)), first)
+        begins = run_starts(later - np.arange(len(later)), owner[later])
+        head, tail = later[begins], later[np.roll(begins, -1) - 1]
+        place = hash_rows([ids[head].view(np.uint64), start[head].astype(np.uint64)]).view(np.int64)
+        yield pa.record_batch([ids[head], start[head], stop[tail], place, np.ones(len(head), bool)], names)
+
+
+def _cut_stretches(batches: Batches, length: int) -> Batches:
     for chunk in chunks(batches, _CHUNK_BYTES):
-        data, offsets = flat_bytes(chunk["text"])
-        all_places, owners = chunk["places"].flatten(), chunk["places"].value_parent_indices().to_numpy()
-        for done in range(0, len(owners), _SEGMENTS_AT_ONCE):
-            doc = owners[done : done + _SEGMENTS_AT_ONCE]
-            anchor, start, lead, windows = all_places.slice(done, len(doc)).flatten()
-            sizes = windows.to_numpy() + (length - 1)
-            buffers = np.append(0, np.cumsum(sizes)).astype(np.int32), data[ranges(offsets[doc] + start, sizes)]
-            segments = pa.Array.from_buffers(pa.binary(), len(doc), [None, *map(pa.py_buffer, buffers)])
+        rows = [
+            (doc_id, start, text[start : stop + length - 1])
+            for doc_id, text, edges in _documents(chunk)
+            for start, stop in zip(edges[::2], edges[1::2])
+        ]
+        ids, starts, stretches = zip(*rows)
+        yield pa.record_batch({"doc_id": ids, "start": np.array(starts, np.int32), "bytes": stretches})
+
+
+def _cut_segments(batches: Batches, length: int) -> Batches:
+    """An anchor depends on its window alone, so a stretch falls into the segments that it had in its text."""
+    for chunk in chunks(batches, _CHUNK_BYTES, "bytes"):
+        data, offsets = flat_bytes(chunk["bytes"])
+        segments = _segments(data, offsets, length)
+        for done in range(0, len(segments.owner), _SEGMENTS_AT_ONCE):
+            owner, start, stop, lead, anchor = (values[done : done + _SEGMENTS_AT_ONCE] for values in segments)
+            sizes = stop - start + (length - 1)
+            buffers = np.append(0, np.cumsum(sizes)).astype(np.int32), data[ranges(offsets[owner] + start, sizes)]
             yield pa.record_batch(
-                {"anchor": anchor, "doc_id": chunk["doc_id"].take(doc), "start": start, "lead": lead, "bytes": segments}
+                {
+                    "anchor": anchor,
+                    "doc_id": chunk["doc_id"].take(owner),
+                    "start": chunk["start"].to_numpy()[owner] + start,
+                    "lead": lead,
+                    "bytes": pa.Array.from_buffers(pa.binary(), len(owner), [None, *map(pa.py_buffer, buffers)]),
+                }
             )
 
 
@@ -197,19 +240,18 @@ def _first_windows(batches: Batches, length: int) -> Batches:
             is_first[earliest, lead[earliest] - back] = True
 
         owners, edges = np.nonzero(np.diff(is_first, axis=1, prepend=False, append=False))
-        yield pa.record_batch(
-            {
-                "doc_id": segments["doc_id"].take(owners[::2]),
-                "start": (segments["start"].to_numpy()[owners[::2]] + edges[::2]).astype(np.int32),
-                "windows": (edges[1::2] - edges[::2]).astype(np.int32),
-            }
-        )
+        ids, edges = segments["doc_id"].take(owners[::2]), segments["start"].to_numpy()[owners] + edges.astype(np.int32)
+        yield pa.record_batch({"doc_id": ids, "start": edges[::2], "stop": edges[1::2]})
+
+
+def _documents(chunk: pa.RecordBatch) -> Iterator[tuple[int, bytes, list[int] | None]]:
+    return zip(chunk["doc_id"].to_pylist(), as_bytes(chunk["text"]), chunk["edges"].to_pylist())
 
 
 def _remove(batches: Batches, length: int) -> Batches:
     for chunk in chunks(batches, _CHUNK_BYTES):
         rows = []
-        for doc_id, text, edges in zip(chunk["doc_id"].to_pylist(), as_bytes(chunk["text"]), chunk["edges"].to_pylist()):
+        for doc_id, text, edges in _documents(chunk):
             spans = merged(zip(edges[::2], (stop + length - 1 for stop in edges[1::2]))) if edges else []
             bounds = [0, *(bound for span in spans for bound in span), len(text)]
             kept = b"".join(text[start:stop] for start, stop in zip(bounds[::2], bounds[1::2]))

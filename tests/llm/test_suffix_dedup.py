@@ -58,13 +58,13 @@ def test_removal_equals_checking_every_position(spark, length):
 
 def test_crowded_anchors_are_split_without_changing_the_result(spark, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "BUCKET_SIZE", 4)
-    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
     monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
     assert removed(documents(spark, corpus(100)), 100) == brute_force(corpus(100), 100)
 
 
-def test_no_documents_give_no_rows(spark):
-    assert removed(documents(spark, {}), 100) == {}
+@pytest.mark.parametrize("texts", [{}, {1: None, 2: "", 3: "short"}])
+def test_a_corpus_without_any_window_stays_as_it_is(spark, texts):
+    assert removed(documents(spark, texts), 100) == brute_force(texts, 100)
 
 
 def sort_all(text, group_size, bases=None):
