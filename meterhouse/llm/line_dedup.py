@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 from meterhouse.functions.expressions import named
 from meterhouse.llm.batches import Batches, as_bytes, chunks, merged
 from meterhouse.llm.cluster import map_batches
-from meterhouse.llm.corpus import identified, texts
+from meterhouse.llm.corpus import identified, texts, with_findings
 from meterhouse.operators.skew import heavy_keys, salted_join
 from meterhouse.scratch import Stager, stage, workspace
 
@@ -84,7 +84,7 @@ def _edited(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
         runs = stage(repeats.groupBy("doc_id").agg(*named(runs="collect_list(array(line - back, line + ahead + 1))")))
     # Marked so, the function is not evaluated a second time for a filter on its result.
     delete = F.arrow_udf(_delete_runs, from_arrow_type(_EDITED)).asNondeterministic()
-    joined = docs.select("doc_id", F.struct("*").alias("original")).join(runs, "doc_id", "left")
+    joined = with_findings(docs.select("doc_id", F.struct("*").alias("original")), runs, "left")
     return joined.select("doc_id", "original", delete(F.col("original.text").cast("string"), "runs").alias("edited"))
 
 
