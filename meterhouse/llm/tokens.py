@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from meterhouse.llm.batches import as_bytes, split_words
+from meterhouse.llm.batches import as_bytes, flat_bytes, ranges, split_words
 
 # What a worker remembers of the words it has met. Beyond this it keeps those of the current texts only.
 CACHE_BYTES = 64 << 20
@@ -19,14 +20,15 @@ _TEXTS_PER_CALL = 16
 _WORDS_PER_TEXT = 48
 _DIVIDER = "^"
 _IDS = pa.list_(pa.uint32())
-_SPACING_PROBE = " One  word's\tend,\n\n42 \r\nnaïve\x0b-\x0c中文 "
+_PROBE = " The quick  brown fox's\tjumps over,\n\n42 \r\nlazy dogs... e.g. naïve\x0b-\x0c中文 a^b incomprehensibly. "
 
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives without special tokens.
 
-    A tokenizer that ignores white space encodes a word alike wherever it stands. With such a one
-    each distinct word is encoded once and remembered, which is several times faster.
+    Word-level tokenizers drop white space, end a word at a comma or full stop, and hand a word of
+    a-z to their model as it is. If a probe shows that this one does, each distinct word is encoded
+    only once and remembered, which is several times faster. Any other gets the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -35,14 +37,13 @@ class TextEncoder:
         self._word_ids = pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        if self._ignores_spacing:
-            words = split_words(texts.cast(pa.string()))
-            ids = self._recall(words.distinct).take(words.index)
-            ends = ids.offsets.to_numpy()[np.cumsum(words.per_text)]
-        else:
-            ids = self._encode_each(texts)
-            ends = ids.offsets.to_numpy()[1:]
-        return np.split(ids.flatten().to_numpy(), ends[:-1])
+        ids = self._word_by_word(texts) if self.is_word_level else _encode_each(self._tokenizer, texts)
+        return np.split(ids.flatten().to_numpy(), ids.offsets.to_numpy()[1:-1])
+
+    @cached_property
+    def is_word_level(self) -> bool:
+        probe = pa.array([_PROBE, *(added.content for added in self._tokenizer.get_added_tokens_decoder().values())])
+        return self._word_by_word(probe) == _encode_each(self._tokenizer, probe)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -54,35 +55,18 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _ignores_spacing(self) -> bool:
-        whole, by_word = (self._encode_each(pa.array(parts)) for parts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
-        return whole.flatten() == by_word.flatten()
-
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], _IDS)]
-        for done in range(0, len(texts), _TEXTS_PER_CALL):
-            some = [text.decode(errors="replace") for text in as_bytes(texts.slice(done, _TEXTS_PER_CALL))]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        return pa.concat_arrays(parts)
+    def _model_alone(self) -> Tokenizer:
+        tokenizer = Tokenizer(self._tokenizer.model)
+        tokenizer.pre_tokenizer = WhitespaceSplit()
+        return tokenizer
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Like :meth:`_encode_each`, at half the cost: words are strung together and cut apart at a divider.
-
-        The few words that contain the divider go alone, and all do if the tokenizer blurs it.
-        """
-        divider = self._tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
-        goes_alone = pc.match_substring(words, _DIVIDER)
-        strung = words.filter(pc.invert(goes_alone))
-        groups = pa.ListArray.from_arrays([*range(0, len(strung), _WORDS_PER_TEXT), len(strung)], strung)
-        texts = pc.binary_join_element_wise(pc.binary_join(groups, f" {_DIVIDER} "), _DIVIDER, " ")
-        ids = self._encode_each(texts).flatten().to_numpy()
-        ends = np.flatnonzero(np.isin(ids, divider))
-        if len(divider) != 1 or len(ends) != len(strung):
-            return self._encode_each(words)
-        cut = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
-        places = np.argsort(goes_alone.to_numpy(zero_copy_only=False), kind="stable").argsort(kind="stable")
-        return pa.concat_arrays([cut, self._encode_each(words.filter(goes_alone))]).take(places)
+    def _word_by_word(self, texts: pa.Array) -> pa.ListArray:
+        words = split_words(_with_loose_punctuation(texts))
+        known = self._recall(words.distinct)
+        offsets = known.offsets.to_numpy()
+        sizes = np.diff(offsets)[words.index]
+        ids = known.flatten().to_numpy()[ranges(offsets[words.index], sizes)]
+        return pa.ListArray.from_arrays(_offsets(sizes)[_offsets(words.per_text)], ids)
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of some distinct words, encoding only those not met before."""
@@ -97,3 +81,48 @@ class TextEncoder:
         if self._words.nbytes + self._word_ids.nbytes > CACHE_BYTES:
             self._words, self._word_ids = words, ids
         return ids
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain, has_divider = pc.match_substring_regex(words, "^[a-z]+$"), pc.match_substring(words, _DIVIDER)
+        is_other = pc.invert(pc.or_(is_plain, has_divider))
+        parts = [
+            _encode_strung(self._model_alone, words.filter(is_plain)),
+            _encode_strung(self._tokenizer, words.filter(is_other)),
+            _encode_each(self._tokenizer, words.filter(has_divider)),
+        ]
+        origins = np.concatenate([pc.indices_nonzero(kind) for kind in (is_plain, is_other, has_divider)])
+        return pa.concat_arrays(parts).take(origins.argsort(kind="stable"))
+
+
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(sizes))
+
+
+def _with_loose_punctuation(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter of a-z and a comma or full stop."""
+    data, offsets = flat_bytes(texts)
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    marks = marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+    buffers = (offsets + np.searchsorted(marks, offsets)).astype(np.int32), np.insert(data, marks, ord(" "))
+    return pa.Array.from_buffers(pa.string(), len(texts), [None, *map(pa.py_buffer, buffers)])
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    parts = [pa.array([], _IDS)]
+    for done in range(0, len(texts), _TEXTS_PER_CALL):
+        some = [text.decode(errors="replace") for text in as_bytes(texts.slice(done, _TEXTS_PER_CALL))]
+        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+    return pa.concat_arrays(parts)
+
+
+def _encode_strung(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """Like :func:`_encode_each`, at half the cost: words are strung together and cut apart at a divider's id."""
+    groups = pa.ListArray.from_arrays([*range(0, len(words), _WORDS_PER_TEXT), len(words)], words)
+    texts = pc.binary_join_element_wise(pc.binary_join(groups, f" {_DIVIDER} "), _DIVIDER, " ")
+    ids = _encode_each(tokenizer, texts).flatten().to_numpy()
+    divider = tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
+    ends = np.flatnonzero(np.isin(ids, divider))
+    if len(divider) != 1 or len(ends) != len(words):
+        return _encode_each(tokenizer, words)
+    return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))

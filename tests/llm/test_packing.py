@@ -25,7 +25,9 @@ def tokenizer_file(name="word_bpe_49k.json"):
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
 def both_encoders(request):
     definition = tokenizer_file(request.param).read_text()
-    return tokens.TextEncoder(definition), Tokenizer.from_str(definition)
+    encoder = tokens.TextEncoder(definition)
+    assert encoder.is_word_level == request.param.startswith("word")
+    return encoder, Tokenizer.from_str(definition)
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +37,7 @@ def pieces(spark):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.text() | st.text(" \n\t\x1c\x85\xa0aJ's.1^̌́Σİ中"), min_size=1, max_size=5))
+@given(st.lists(st.text() | st.text(" \n\t\x1c\x85\xa0aJ's.,!1^̌́Σİ中"), min_size=1, max_size=5))
 def test_remembered_words_give_the_ids_of_the_whole_text(both_encoders, texts):
     encoder, tokenizer = both_encoders
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
