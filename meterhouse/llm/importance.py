@@ -27,28 +27,29 @@ _BUCKETS_PER_BLOCK = 4096
 _BLOCKS = "block long, counts array<long>"
 
 
-def fit_log_ratios(raw: DataFrame, target: DataFrame, *, bucket_bits: int = 20, smoothing: float = 4.0) -> np.ndarray:
+def fit_log_ratios(raw: DataFrame, target: DataFrame, *, bucket_bits: int = 20, shrinkage: float = 2.0) -> np.ndarray:
     """For each of ``2 ** bucket_bits`` buckets, the log of its probability in the target over that in the raw text.
 
-    Every row of both is counted. The raw counts are scaled to the size of the target, and both get
-    ``smoothing`` added, so a bucket that is too rare to judge is no evidence either way. Without any
-    target text all ratios are 1.
+    Every row of both is counted. The raw counts are scaled to the size of the target, and one is added
+    to both. Each log ratio is then moved towards 0 by ``shrinkage`` standard errors, or the chance
+    differences of many ordinary words would drown a few telling ones. Without any target text all are 0.
     """
     raw_counts, target_counts = (_bucket_counts(docs, bucket_bits) for docs in (raw, target))
-    expected = raw_counts * (target_counts.sum() / max(raw_counts.sum(), 1))
-    return np.log((target_counts + smoothing) / (expected + smoothing))
+    expected = raw_counts * (target_counts.sum() / max(raw_counts.sum(), 1)) + 1
+    log_ratios, margin = np.log((target_counts + 1) / expected), shrinkage / np.sqrt(expected)
+    return log_ratios - np.clip(log_ratios, -margin, margin)
 
 
 def importance_weights(docs: DataFrame, log_ratios: np.ndarray, *, example_features: int = 512) -> DataFrame:
     """The ``log_weight`` of each ``doc_id``, from all the ``n_features`` of its text.
 
     A ratio of probabilities grows with the length of a text, so each gets the weight of an
-    average stretch of ``example_features``. Null and empty texts have the log weight 0. Rows without
+    average stretch of ``example_features``. A text without words has a null weight. Rows without
     an id are left out, and of rows sharing one the greatest text counts. No documents give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
     sums = map_batches(texts(identified(docs)), _weigh, "doc_id long, n_features long, total double", ratios=shared)
-    log_weight = f"{example_features} * total / greatest(n_features, 1)"
+    log_weight = f"{example_features} * try_divide(total, n_features)"
     return stage(sums.select("doc_id", "n_features", *named(log_weight=log_weight)))
 
 
@@ -56,7 +57,8 @@ def resample(weights: DataFrame, size: int, *, seed: int = 0) -> DataFrame:
     """Add each document's ``sample_rank`` from 1, and mark the first ``size`` as ``kept``.
 
     The noise is a hash of the id and the seed, so a rerun or a retried task draws the same sample.
-    Ties go to the smaller id. Ranking is by ranges, and ``size`` may be most of the corpus.
+    Null weights come last, and ties go to the smaller id. Ranking is by ranges, so ``size`` may be most
+    of the corpus.
     """
     uniform = f"(shiftrightunsigned(xxhash64(doc_id, {seed}L), 12) + 0.5D) / {2**52}"
     noisy = weights.select("*", *named(sample_key=f"log_weight - ln(-ln({uniform}))"))

@@ -22,17 +22,22 @@ def features(text):
     return [*words, *zip(words, words[1:])]
 
 
-def test_weights_equal_the_ratio_of_plainly_counted_models(spark):
+@pytest.mark.parametrize("shrinkage", [0, 2])
+def test_weights_equal_the_ratio_of_plainly_counted_models(spark, shrinkage):
     raw = dict(enumerate([*ODD_TEXTS, prose(1, 40), prose(2, 40), "Buy NOW " * 100_000]))
     target = {0: prose(1, 40), 1: prose(3, 20), 2: None}
     in_raw, in_target = (Counter(seen for text in texts.values() for seen in features(text)) for texts in (raw, target))
     scale = in_target.total() / in_raw.total()
 
+    def log_ratio(feature):
+        expected = in_raw[feature] * scale + 1
+        plain = math.log((in_target[feature] + 1) / expected)
+        return math.copysign(max(abs(plain) - shrinkage / math.sqrt(expected), 0), plain)
+
     def log_weight(text):
-        terms = [math.log((in_target[seen] + 4) / (in_raw[seen] * scale + 4)) for seen in features(text)]
-        return 512 * sum(terms) / max(len(terms), 1)
+        return 512 * np.mean([log_ratio(seen) for seen in features(text)]) if features(text) else None
 
-    log_ratios = importance.fit_log_ratios(documents(spark, raw), documents(spark, target))
+    log_ratios = importance.fit_log_ratios(documents(spark, raw), documents(spark, target), shrinkage=shrinkage)
     docs = with_clashing_columns(documents(spark, untidy_rows(raw)), "log_weight", "block", "total")
     found = by_id(importance.importance_weights(docs, log_ratios))
     assert {no: row["n_features"] for no, row in found.items()} == {no: len(features(text)) for no, text in raw.items()}
@@ -53,13 +58,14 @@ def test_the_sample_follows_the_weights_and_depends_on_the_seed_alone(spark):
     assert drawn == sample(5, seed=1) != sample(5, seed=2)
 
 
-def test_held_out_junk_is_left_out_and_held_out_good_text_is_kept(spark, data_dir, tmp_path):
+def test_held_out_good_text_is_kept_and_junk_and_most_toxic_text_are_not(spark, data_dir, tmp_path):
     labels = queries.read_table(spark, data_dir, "labels")
     labels.where("doc_id % 3 > 0").write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
     held_out = queries.resampled_documents(spark, str(tmp_path)).join(labels.where("doc_id % 3 = 0"), "doc_id")
-    kept = dict(held_out.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
-    assert kept[0] < 0.05 and kept[1] > 0.8
+    kinds = held_out.selectExpr("if(quality = 0, 'junk', if(toxic = 1, 'toxic', 'good')) AS kind", "int(kept) AS kept")
+    kept = dict(kinds.groupBy("kind").avg("kept").collect())
+    assert kept["junk"] < 0.05 and kept["toxic"] < 0.5 and kept["good"] > 0.9
 
 
 def test_empty_tables_give_even_ratios_and_no_rows(spark):
