@@ -116,8 +116,8 @@ def _score(batches: Batches, shared: Broadcast[LanguageModel]) -> Batches:
         baseline = np.log10((occurrences + 1.0) / (model.training_tokens + model.distinct_tokens + 1))
         is_token = tokens.index != tokens.begin
         scored, n_tokens = tokens.index[is_token], tokens.per_text - padding
-        probabilities = _probabilities(model, ids.astype(np.uint64), tokens.index)[is_token[padding:]]
-        terms = {"n_known": (occurrences > 0)[scored], "unigram_score": baseline[scored], "score": np.log10(probabilities)}
+        scores = np.log10(_probabilities(model, ids.astype(np.uint64), tokens.index)[is_token[padding:]])
+        terms = {"n_known": (occurrences > 0)[scored], "unigram_score": baseline[scored], "score": scores}
         sums = {name: np.add.reduceat(values, np.cumsum(n_tokens) - n_tokens) for name, values in terms.items()}
         yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": n_tokens, **sums})
 
@@ -137,7 +137,9 @@ def _probabilities(model: LanguageModel, ids: np.ndarray, index: np.ndarray) ->
     return probabilities
 
 
-def _interpolate(counts: np.ndarray, contexts: np.ndarray, discounts: tuple[float, ...], lower: np.ndarray) -> np.ndarray:
+def _interpolate(
+    counts: np.ndarray, contexts: np.ndarray, discounts: tuple[float, ...], lower: np.ndarray
+) -> np.ndarray:
     """Share out what the discounts free by the ``lower`` order, which an unseen context leaves as it is."""
     total, *continuations = contexts
     freed = sum(discount * number for discount, number in zip(discounts, continuations))

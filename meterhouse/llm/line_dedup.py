@@ -77,9 +77,10 @@ def drop_repeated_lines(docs: DataFrame, *, min_lines: int = 3, min_words: int =
 def _edited(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     if min_lines < 1 or min_words < 1:
         raise ValueError("min_lines and min_words must be positive")
-    schema = from_arrow_schema(_POSITIONS)
+    limits = {"min_lines": min_lines, "min_words": min_words}
+    positions = map_batches(texts(docs), _winnow, from_arrow_schema(_POSITIONS), **limits)
     with workspace(docs.sparkSession) as keep:
-        matches = keep(_match(map_batches(texts(docs), _winnow, schema, min_lines=min_lines, min_words=min_words), keep))
+        matches = keep(_match(positions, keep))
         repeats = matches.union(_match(_uncovered_windows(matches), keep)).where("size(uncovered) < size(windows)")
         runs = stage(repeats.groupBy("doc_id").agg(*named(runs="collect_list(array(line - back, line + ahead + 1))")))
     # Marked so, the function is not evaluated a second time for a filter on its result.
@@ -91,8 +92,8 @@ def _edited(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
 def _match(positions: DataFrame, keep: Stager) -> DataFrame:
     """Join each later position with its fingerprint's earliest, and see how far ``back`` and ``ahead`` they agree."""
     positions = keep(positions)
-    earliest = positions.groupBy("fingerprint").agg(*named(first="min(struct(doc_id, line, before, after))", n="count(*)"))
-    earliest = keep(earliest.where("n > 1"))
+    summary = named(first="min(struct(doc_id, line, before, after))", n="count(*)")
+    earliest = keep(positions.groupBy("fingerprint").agg(*summary).where("n > 1"))
     heavy = heavy_keys(earliest, "fingerprint", weight="n")
     paired = salted_join(positions, earliest, ["fingerprint"], "inner", heavy=heavy, spread_by="doc_id, line")
 

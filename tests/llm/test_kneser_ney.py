@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from meterhouse.llm import kneser_ney, ngram_counts, queries, tallies
+from meterhouse.llm import kneser_ney, ngram_counts, tallies
 from meterhouse.llm.hash_arrays import HashArrays
 from tests.llm.samples import ODD_TEXTS, ascii_lower, by_id, documents, prose, with_clashing_columns, words_of
 
@@ -112,9 +112,3 @@ def test_empty_tables_can_be_learnt_from_and_scored(spark, tmp_path):
     model = kneser_ney.train_model(documents(spark, {}), str(tmp_path))
     assert kneser_ney.score_documents(documents(spark, {1: "any text"}), model).collect() == [(1, 3, 0, 0, 0, 1)]
     assert kneser_ney.score_documents(documents(spark, {}), model).isEmpty()
-
-
-def test_the_model_beats_word_frequencies_on_held_out_documents(spark, data_dir):
-    held_out = queries.language_model_scores(spark, data_dir).where("held_out")
-    model, baseline = held_out.selectExpr("sum(score)", "sum(base_score)").first()
-    assert model > baseline

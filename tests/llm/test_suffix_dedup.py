@@ -68,8 +68,8 @@ def test_a_corpus_without_any_window_stays_as_it_is(spark, texts):
 
 
 def sort_all(text, group_size, bases=None):
-    starts = np.arange(len(text))
-    return sort_suffixes(np.frombuffer(text, np.uint8), starts, len(text) - starts, run_bounds(starts // group_size), bases)
+    data, starts = np.frombuffer(text, np.uint8), np.arange(len(text))
+    return sort_suffixes(data, starts, len(text) - starts, run_bounds(starts // group_size), bases)
 
 
 @settings(max_examples=80, deadline=None)
