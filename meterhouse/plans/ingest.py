@@ -15,7 +15,7 @@ from meterhouse.days import Days, days_in
 from meterhouse.functions.expressions import named
 from meterhouse.operators.quality import highest_id
 from meterhouse.operators.skew import broadcast_if_few
-from meterhouse.scratch import stage, staged, workspace
+from meterhouse.scratch import Stager, stage, staged, workspace
 from meterhouse.session import in_parallel
 from meterhouse.sources import pages as paged
 from meterhouse.sources.landing import Landing
@@ -90,16 +90,17 @@ def _sync(warehouse: Warehouse, landing: Landing, load: Callable[[Warehouse, Dat
     return Sync(logs, snapshot_changes)
 
 
-def load_logs(warehouse: Warehouse, pages: DataFrame, above: int | None = None) -> LogLoad:
+def load_logs(warehouse: Warehouse, pages: DataFrame, above: int | None = None, keep_ids: Stager = stage) -> LogLoad:
     """Append the first copy of each log that the store lacks, if need be only ids ``above`` a mark.
 
     The choice is made on ids alone. Only the pages that hold a chosen copy are then parsed in full.
+    The ids that are returned are staged with ``keep_ids``.
     """
     with workspace(warehouse.spark) as keep:
         stamps = keep(paged.page_items(pages, paged.LOG_STAMP))
         counts = count_pages(stamps)
         wanted = stamps.where(F.col("id").isNotNull() if above is None else F.col("id") > above)
-        chosen = stage(warehouse.missing(ODS_LOGS, wanted).groupBy("id").agg(*named(fetch_order="min(fetch_order)")))
+        chosen = keep_ids(warehouse.missing(ODS_LOGS, wanted).groupBy("id").agg(*named(fetch_order="min(fetch_order)")))
         ids = chosen.select("id")
         if added := ids.count():
             page_ids = broadcast_if_few(chosen.select("fetch_order.page_id").distinct(), added)

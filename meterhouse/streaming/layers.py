@@ -13,7 +13,7 @@ from meterhouse import tables
 from meterhouse.days import Days, days_in
 from meterhouse.operators.users import daily_activity
 from meterhouse.plans import ingest, layers
-from meterhouse.scratch import staged
+from meterhouse.scratch import staged, workspace
 from meterhouse.session import in_parallel
 from meterhouse.streaming.aggregates import restate_summary
 from meterhouse.streaming.runner import Stream
@@ -25,7 +25,8 @@ def carry_through(warehouse: Warehouse, state: BatchState, pages: DataFrame) ->
     """Take the pages through all stages, one UTC fetch date at a time and the earliest first."""
     fetch_date = "CAST(fetched_at AS date)"
     for day in sorted(days_in(pages, fetch_date)):
-        ingest.load_logs(warehouse, pages.where(Days.of([day]).cover(fetch_date)))
+        with workspace(warehouse.spark) as keep:
+            ingest.load_logs(warehouse, pages.where(Days.of([day]).cover(fetch_date)), keep_ids=keep)
         layers.convert_pending_loads(warehouse)
         in_parallel(warehouse.spark, lambda: _update_usage(warehouse), lambda: _update_summary(warehouse, state.folder))
 
