@@ -50,6 +50,7 @@ def find_contamination(
     An item may have several rows, such as its question and its answer. One without an id marks
     words but is not listed. Null and empty texts have no words, and an empty benchmark hits nothing.
     Documents without an id are left out, and of rows sharing one the greatest text counts.
+    No documents give no rows. Texts of any length are read whole, and other columns are ignored.
 
     The automaton is broadcast, and takes some 50 times the size of its windows in each worker.
     Windows beyond ``max_pattern_bytes`` go to further automata, at one more scan each and with the

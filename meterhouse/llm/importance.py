@@ -46,6 +46,7 @@ def importance_weights(docs: DataFrame, log_ratios: np.ndarray, *, example_featu
     A ratio of probabilities grows with the length of a text, so each gets the weight of an
     average stretch of ``example_features``. A text without words has a null weight. Rows without
     an id are left out, and of rows sharing one the greatest text counts. No documents give no rows.
+    Texts of any length are read whole, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
     sums = map_batches(texts(identified(docs)), _weigh, "doc_id long, n_features long, total double", ratios=shared)

@@ -98,6 +98,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Of the ``n_tokens``, ``n_known`` occurred in training. ``unigram_score`` is a baseline, the same
     under word frequencies with one added to each. A null or empty text is the end mark alone. Every
     row is scored alone, whether its id is null or repeated, and no rows give no rows.
+    Texts of any length are read whole, and other columns are ignored.
     """
     for table in model.tables:
         mount(docs.sparkSession, table.uri)

@@ -60,6 +60,7 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3, min_words: int
 
     Null and empty texts stay as they are. Rows without an id are left out, and of rows sharing one
     the greatest text counts. No documents give no rows.
+    Texts of any length are read whole, and other columns are ignored.
     """
     return _edited(identified(docs), min_lines, min_words).select("doc_id", "edited.*")
 

@@ -49,11 +49,14 @@ def pack_documents(
 
     A null or empty text is the end id alone. Rows without an id are left out, and of rows sharing
     one the greatest text counts. No documents give no rows. Sequence ids are unique, not consecutive.
+    Texts of any length are read whole, and other columns are ignored.
     """
     if not tiers or min(tiers) < 1:
         raise ValueError("tiers must be positive context sizes")
     spark = docs.sparkSession
-    encoder = spark.sparkContext.broadcast(TextEncoder(Files(spark).read_note(tokenizer_file)))
+    if not (definition := Files(spark).read_note(tokenizer_file)):
+        raise FileNotFoundError(tokenizer_file)
+    encoder = spark.sparkContext.broadcast(TextEncoder(definition))
     settings = {"encoder": encoder, "end_id": end_id, "sizes": sorted(set(tiers))}
     # Staging fixes the sequences, which depend on how the input was split.
     return stage(map_batches(texts(identified(docs)), _pack, from_arrow_schema(_PIECES), **settings))

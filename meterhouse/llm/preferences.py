@@ -66,7 +66,7 @@ def format_preferences(
 
     Rows without a ``conv_id`` are left out, and repeated rows count once. A null text is empty and a
     null role is ``unknown``. Null turn numbers come first, and ties go by role, then text. Other
-    columns are ignored, and no rows give no rows.
+    columns are ignored, texts of any length are rendered whole, and no rows give no rows.
     """
     turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
     long_pairs = heavy_keys(turns, "conv_id", limit=turns_per_row)

@@ -80,6 +80,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     A value exactly on a limit passes. A null or empty text has no words and a null ratio. Every row
     is judged alone, whether its id is null or repeated, and no rows give no rows.
+    Texts of any length are read whole, and other columns are ignored.
     """
     assessed = spread(docs).select("doc_id", _assessment(docs, rules).alias("assessment"))
     return assessed.select("doc_id", "assessment.*")

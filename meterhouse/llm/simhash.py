@@ -42,6 +42,7 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 3, max_distan
     Shingles are runs of words with A-Z lower-cased; a text of fewer words is one shingle. Null and
     wordless texts get the fingerprint 0 and link like any other. Rows without an id are left out,
     and of rows sharing one the greatest text counts. No documents give no rows.
+    Texts of any length are read whole, and other columns are ignored.
     """
     return _groups(identified(docs), shingle_words, max_distance)
 

@@ -73,6 +73,7 @@ def remove_repeated_strings(docs: DataFrame, *, min_bytes: int = 100) -> DataFra
 
     A null text is empty, and a text shorter than ``min_bytes`` stays whole. Rows without an id are
     left out, and of rows sharing one the greatest text counts. No documents give no rows.
+    Texts of any length are read whole, and other columns are ignored.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

@@ -78,7 +78,8 @@ def write_archive(
     ``min_revisit_bytes``, that with the largest id is stored as a response and the others as
     revisits of it. A null url becomes ``about:blank``, and what a URI cannot hold is percent-encoded.
     Pages without an id are left out, and of rows sharing one the greatest html is written. No pages
-    give an empty archive. ``crawl`` keeps the record ids of different archives apart.
+    give an empty archive, a page larger than a frame gets one to itself, and other columns are
+    ignored. ``crawl`` keeps the record ids of different archives apart.
     """
     spark = pages.sparkSession
     pages = spread(identified(pages, "page_id", "html")).select(

@@ -9,6 +9,8 @@ from meterhouse.llm import kneser_ney, ngram_counts, tallies
 from meterhouse.llm.hash_arrays import HashArrays
 from tests.llm.samples import ODD_TEXTS, ascii_lower, by_id, documents, prose, with_clashing_columns, words_of
 
+pytestmark = pytest.mark.usefixtures("small_batches")
+
 BEGIN, END = " begin", " end"
 
 

@@ -15,6 +15,8 @@ from tests.llm.samples import (
     words_of,
 )
 
+pytestmark = pytest.mark.usefixtures("small_batches")
+
 
 def corpus(seed):
     """Made-up texts from few lines, so that every line has many different neighbours."""

@@ -93,6 +93,14 @@ def test_steps_give_each_device_equal_tokens_of_like_cost(pieces):
         assert costs == sorted(costs, reverse=True)
 
 
+def test_what_one_block_leaves_over_is_packed_with_the_next(spark, small_batches):
+    docs = documents(spark, TEXTS, partitions=1)
+    rows = packing.pack_documents(docs, str(tokenizer_file()), end_id=1, tiers=TIERS).collect()
+    tokens_in_all = sum(row.doc_tokens for row in rows if row.start == 0)
+    assert sum(row.length for row in rows) == tokens_in_all
+    assert 0 <= sum(row.tier for row in rows if row.offset == 0) - tokens_in_all < TIERS[0]
+
+
 def test_no_documents_give_no_pieces(spark):
     nothing = packing.pack_documents(documents(spark, {}), str(tokenizer_file()), end_id=1)
     assert nothing.isEmpty() and packing.balance_steps(nothing).isEmpty()

@@ -23,6 +23,8 @@ from tests.llm.samples import (
     words_of,
 )
 
+pytestmark = pytest.mark.usefixtures("small_batches")
+
 BASE = prose(1, 900)
 TEXTS = dict(
     enumerate(

@@ -12,6 +12,8 @@ from meterhouse.llm.suffix_sort import odd_bases, sort_suffixes
 from meterhouse.operators import skew
 from tests.llm.samples import ODD_TEXTS, by_id, documents, pairs_of, prose, runs_of, untidy_rows, with_clashing_columns
 
+pytestmark = pytest.mark.usefixtures("small_batches")
+
 
 def corpus(length):
     """Made-up texts with copies, edited copies, periodic stretches, and a phrase shared just under and at the limit."""

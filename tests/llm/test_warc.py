@@ -12,6 +12,8 @@ from meterhouse.llm.seekable import SeekableReader
 from meterhouse.operators import skew
 from tests.llm.samples import by_id, prose, table, with_clashing_columns
 
+pytestmark = pytest.mark.usefixtures("small_batches")
+
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 
 # Made-up pages; one imitates record headers in its url and its body.
