@@ -4,7 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 and ``benchmark.parquet``. It works on all that the stage before it kept, and all but the last return
 the columns that they were given. An empty table gives an empty table. Null and empty texts go in the
 first stage, for having no words. The later stages relate documents by id: they leave out rows
-without one, and of rows sharing one they keep that with the greatest text.
+without one, and of rows sharing one they keep that with the greatest text. Texts of any length
+are read whole, and further columns pass through whatever their names.
 """
 
 from __future__ import annotations
