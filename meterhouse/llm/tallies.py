@@ -63,17 +63,15 @@ class Tallies:
 
     def _summed(self, tally: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sorted hashes of the distinct keys and a row for each. Trailing columns of zeros may be left out."""
-        hashes = hash_rows(tally[: self.keys])
-        order = np.argsort(hashes)
-        hashes = hashes[order]
+        hashes, order = _sorted(hash_rows(tally[: self.keys]))
         starts = run_starts(hashes)
         summed = np.zeros((len(tally), len(starts)), "<u8")
         examples = order[starts]
         for number, column in enumerate(tally):
             if number < self.keys:
-                summed[number] = column[examples]
+                column.take(examples, out=summed[number], mode="clip")
             elif column.any():
-                summed[number] = np.add.reduceat(column[order], starts)
+                np.add.reduceat(column.take(order), starts, out=summed[number])
         return hashes[starts], summed
 
     def _address(self, hashes: np.ndarray, tally: np.ndarray, sender: int, settled_bits: int) -> pa.RecordBatch:
@@ -85,10 +83,10 @@ class Tallies:
         shards = hashes >> 64 - self.shard_bits + open_bits << open_bits | sender % (1 << open_bits)
         widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in tally]
         used = np.array([8 * column + byte for column, width in enumerate(widths) for byte in range(width)], np.uint8)
-        planes = _bytes_of(tally)[used // 8, :, used % 8]
+        planes = np.ascontiguousarray(_bytes_of(tally)[used // 8, :, used % 8])
         compress = zstandard.ZstdCompressor(level=1).compress
         rows = [
-            (int(shards[start]), stop - start, used.tobytes(), compress(planes[:, start:stop].tobytes()))
+            (int(shards[start]), stop - start, used.tobytes(), compress(planes[:, start:stop].copy()))
             for start, stop in pairwise([*run_starts(shards).tolist(), len(shards)])
         ]
         return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_PARCELS)))
@@ -106,5 +104,18 @@ class Tallies:
         return tally
 
 
+def _sorted(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in order, and where each was.
+
+    Values sort three times faster than places, so each place rides in the low bits of its hash. That
+    leaves next to nothing for the exact sort to do.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    rough = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    hashes = hashes.take(rough)
+    exact = np.argsort(hashes, kind="stable")
+    return hashes.take(exact), rough.take(exact)
+
+
 def _bytes_of(tally: np.ndarray) -> np.ndarray:
     return tally.view(np.uint8).reshape(*tally.shape, 8)
