@@ -60,9 +60,12 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_file: str | None =
 
 
 def scheduled_pieces(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum of their ids, and their sequence's step and device."""
+    """Packed pieces with a checksum of their ids, and their sequence's step and device.
+
+    The schedule grows with the corpus and is never broadcast. Merging also brings sequences out in order.
+    """
     checked = pieces.select("*", *named(ids_crc32="crc32(ids)"))
-    return checked.join(packing.balance_steps(pieces), ["sequence_id", "tier"]).select(
+    return checked.join(packing.balance_steps(pieces).hint("merge"), ["sequence_id", "tier"]).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "tier", "step", "device", "ids"
     )
 
