@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from meterhouse import tables
 from meterhouse.operators import dashboard
+from meterhouse.session import in_parallel
 from meterhouse.sinks.document import Array, Layout, Object, write_document
 from meterhouse.tables import Table
 from meterhouse.vocabulary import BUSINESS_ZONE
@@ -29,25 +30,28 @@ def dashboard_layout(read: Callable[[Table], DataFrame], zone: str = BUSINESS_ZO
     summary = read(tables.ADS_DAILY_SUMMARY)
     funnel = read(tables.ADS_FUNNEL_DAILY)
     attribution = read(tables.ADS_CHANNEL_ATTRIBUTION)
-    return {
-        "update_time": datetime.now(ZoneInfo(zone)).isoformat(timespec="seconds"),
-        "core_metrics": {
-            "health": _by_label(dashboard.core_health(totals)),
-            "growth": _by_label(dashboard.core_growth(totals)),
-        },
-        "daily_trends": Array(dashboard.daily_trends(summary), "stat_date"),
-        "user_growth": Array(dashboard.user_growth(summary), "stat_date"),
-        "retention_trends": Array(dashboard.retention_trends(funnel), "stat_date"),
-        "user_segments": Array(dashboard.user_segments(read(tables.DWS_USER_LIFECYCLE)), "user_segment"),
-        "model_usage": _by_position(dashboard.model_usage(read(tables.DWS_MODEL_DAILY))),
-        "activation_analysis": _by_position(dashboard.latest_activation(read(tables.ADS_ACTIVATION_ANALYSIS))),
-        "channel_attribution": _by_position(dashboard.top_channels(attribution)),
-        "channel_details": Array(dashboard.channel_totals(attribution), "new_users DESC, channel"),
-        "funnel": Object(dashboard.latest_funnel(funnel)),
-        "new_user_conversion": Array(dashboard.recent_cohorts(read(tables.ADS_NEW_USER_CONVERSION)), "cohort_date"),
-        "repurchase_analysis": Object(dashboard.latest_repurchase(read(tables.ADS_REPURCHASE_ANALYSIS))),
-        "registration_activation_analysis": Array(dashboard.registration_activation(totals), "stat_date"),
+    sections = {
+        "health": lambda: _by_label(dashboard.core_health(totals)),
+        "growth": lambda: _by_label(dashboard.core_growth(totals)),
+        "daily_trends": lambda: Array(dashboard.daily_trends(summary), "stat_date"),
+        "user_growth": lambda: Array(dashboard.user_growth(summary), "stat_date"),
+        "retention_trends": lambda: Array(dashboard.retention_trends(funnel), "stat_date"),
+        "user_segments": lambda: Array(dashboard.user_segments(read(tables.DWS_USER_LIFECYCLE)), "user_segment"),
+        "model_usage": lambda: _by_position(dashboard.model_usage(read(tables.DWS_MODEL_DAILY))),
+        "activation_analysis": lambda: _by_position(dashboard.latest_activation(read(tables.ADS_ACTIVATION_ANALYSIS))),
+        "channel_attribution": lambda: _by_position(dashboard.top_channels(attribution)),
+        "channel_details": lambda: Array(dashboard.channel_totals(attribution), "new_users DESC, channel"),
+        "funnel": lambda: Object(dashboard.latest_funnel(funnel)),
+        "new_user_conversion": lambda: Array(
+            dashboard.recent_cohorts(read(tables.ADS_NEW_USER_CONVERSION)), "cohort_date"
+        ),
+        "repurchase_analysis": lambda: Object(dashboard.latest_repurchase(read(tables.ADS_REPURCHASE_ANALYSIS))),
+        "registration_activation_analysis": lambda: Array(dashboard.registration_activation(totals), "stat_date"),
     }
+    # On tables this small, listing and planning take as long as running, so sections are planned side by side.
+    planned = dict(zip(sections, in_parallel(totals.sparkSession, *sections.values())))
+    cards = {name: planned.pop(name) for name in ("health", "growth")}
+    return {"update_time": datetime.now(ZoneInfo(zone)).isoformat(timespec="seconds"), "core_metrics": cards, **planned}
 
 
 def _by_position(rows: DataFrame) -> Array:

@@ -59,11 +59,9 @@ def catch_up(warehouse: Warehouse, as_of: date | None = None) -> None:
 
 
 def nightly_ingest(warehouse: Warehouse, landing: Landing) -> ingest.Sync:
-    """Load the new logs and both snapshots, book them, and log how many rows that were."""
-    with _step("raw layer"):
-        sync = ingest.sync_incremental(warehouse, landing)
-        book_new_loads(warehouse)
-    log.info("loaded %d logs, %d users and %d channels", *sync.loaded_rows().values())
+    """The raw layer's part of the nightly update alone: load the new logs and both snapshots, and book them."""
+    sync = _load_new_pages(warehouse, landing)
+    book_new_loads(warehouse)
     return sync
 
 
@@ -76,9 +74,9 @@ def daily_update(
     they were published. Old partitions of the logs are opened only if they can hold a new log's id.
     """
     today = today or today_in(warehouse.zone)
-    night = Night(nightly_ingest(warehouse, landing), Days(today - timedelta(days=METRIC_DAYS), today))
-    with _step("detail logs"):
-        layers.convert_pending_loads(warehouse)
+    night = Night(_load_new_pages(warehouse, landing), Days(today - timedelta(days=METRIC_DAYS), today))
+    with _step("detail logs and bookkeeping"):
+        in_parallel(warehouse.spark, lambda: layers.convert_pending_loads(warehouse), lambda: book_new_loads(warehouse))
     aggregate_days = days_back(today, AGGREGATE_DAYS) | layers.unaggregated_days(warehouse)
     log.info("restating the aggregates of %d days", len(aggregate_days))
     _build_above_detail(warehouse, Days.of(aggregate_days), night.metric_days, today)
@@ -87,6 +85,13 @@ def daily_update(
     return night
 
 
+def _load_new_pages(warehouse: Warehouse, landing: Landing) -> ingest.Sync:
+    with _step("raw layer"):
+        sync = ingest.sync_incremental(warehouse, landing)
+    log.info("loaded %d logs, %d users and %d channels", *sync.loaded_rows().values())
+    return sync
+
+
 def _build_above_detail(warehouse: Warehouse, aggregate_days: Days, metric_days: Days, as_of: date | None) -> None:
     with _step("aggregates"):
         layers.build_aggregates(warehouse, aggregate_days, as_of)

@@ -16,6 +16,8 @@ log = logging.getLogger(__name__)
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small table may have a file for each of many days, which one task would write one after the other.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -53,7 +55,7 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Every step runs to its end even if another one fails; the first failure is then raised.
     """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     failures = [future.exception() for future in futures if future.exception()]
     for failure in failures[1:]:

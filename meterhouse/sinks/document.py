@@ -9,13 +9,14 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.files import Files
 from meterhouse.functions.expressions import named
+from meterhouse.session import in_parallel
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ def write_document(spark: SparkSession, layout: Layout, path: str) -> None:
     frame = spark.range(1, numPartitions=1).select(
         F.inline(F.from_json(F.lit(fixed), "array<struct<piece: int, entry: int, line: string>>"))
     )
-    sections = (_lines(no, section) for no, section in pieces if not isinstance(section, str))
+    sections = in_parallel(spark, *(partial(_lines, no, part) for no, part in pieces if not isinstance(part, str)))
     lines = reduce(DataFrame.union, sections, frame).repartition(1).sortWithinPartitions("piece", "entry")
 
     files = Files(spark)
