@@ -1,9 +1,9 @@
 """Selects the documents that look like a target corpus, by importance resampling.
 
-The target and the raw corpus each get a generative model, a distribution over hashed words and
-word pairs. A document's importance weight is the ratio of its probabilities under the two. Adding
-Gumbel noise to the log weights and taking the top k samples without replacement in proportion to
-the weights (Xie et al., 2023).
+The target and the raw corpus each get a generative model, a distribution over hashed n-grams: words,
+word pairs and the leading characters of words. A document's importance weight is the ratio of its
+probabilities under the two. Adding Gumbel noise to the log weights and taking the top k samples
+without replacement in proportion to the weights (Xie et al., 2023).
 """
 
 from __future__ import annotations
@@ -22,22 +22,30 @@ from meterhouse.llm.corpus import identified, texts
 from meterhouse.operators.ordered import with_preceding
 from meterhouse.scratch import stage
 
+# In an inflected language each form of a word may be too rare to judge, but its forms begin alike.
+STEM_CHARS = (4, 6)
+
 _CHUNK_BYTES = 2 << 20
 _BUCKETS_PER_BLOCK = 4096
 _BLOCKS = "block long, counts array<long>"
 
 
-def fit_log_ratios(raw: DataFrame, target: DataFrame, *, bucket_bits: int = 20, shrinkage: float = 2.0) -> np.ndarray:
+def fit_log_ratios(
+    raw: DataFrame, target: DataFrame, *, bucket_bits: int = 20, shrinkage: float = 2.0, ceiling: float = np.inf
+) -> np.ndarray:
     """For each of ``2 ** bucket_bits`` buckets, the log of its probability in the target over that in the raw text.
 
     Every row of both is counted. The raw counts are scaled to the size of the target, and one is added
     to both. Each log ratio is then moved towards 0 by ``shrinkage`` standard errors, or the chance
     differences of many ordinary words would drown a few telling ones. Without any target text all are 0.
+
+    No log ratio exceeds ``ceiling``. Pass 0 to clean a corpus rather than to shift its topics: words that
+    the target favours then cannot make up for those that it shuns.
     """
     raw_counts, target_counts = (_bucket_counts(docs, bucket_bits) for docs in (raw, target))
     expected = raw_counts * (target_counts.sum() / max(raw_counts.sum(), 1)) + 1
     log_ratios, margin = np.log((target_counts + 1) / expected), shrinkage / np.sqrt(expected)
-    return log_ratios - np.clip(log_ratios, -margin, margin)
+    return np.minimum(log_ratios - np.clip(log_ratios, -margin, margin), ceiling)
 
 
 def importance_weights(docs: DataFrame, log_ratios: np.ndarray, *, example_features: int = 512) -> DataFrame:
@@ -49,7 +57,8 @@ def importance_weights(docs: DataFrame, log_ratios: np.ndarray, *, example_featu
     Texts of any length are read whole, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
-    sums = map_batches(texts(identified(docs)), _weigh, "doc_id long, n_features long, total double", ratios=shared)
+    schema = "doc_id long, n_features long, total double"
+    sums = map_batches(_valid_texts(identified(docs)), _weigh, schema, ratios=shared)
     log_weight = f"{example_features} * try_divide(total, n_features)"
     return stage(sums.select("doc_id", "n_features", *named(log_weight=log_weight)))
 
@@ -67,21 +76,34 @@ def resample(weights: DataFrame, size: int, *, seed: int = 0) -> DataFrame:
     return ranked.select(*weights.columns, *named(sample_rank="docs_before + 1", kept=f"docs_before < {size}"))
 
 
+def _valid_texts(docs: DataFrame) -> DataFrame:
+    """Stems are cut by code points, so bytes that are no UTF-8 become U+FFFD."""
+    return texts(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def _bucket_counts(docs: DataFrame, bits: int) -> np.ndarray:
     """Each task counts into a vector of its own, and the vectors are added up block by block."""
-    partial = map_batches(texts(docs), _count, _BLOCKS, bits=bits)
+    partial = map_batches(_valid_texts(docs), _count, _BLOCKS, bits=bits)
     totals = map_batches(partial.repartition("block"), _add_up, _BLOCKS).toArrow().sort_by("block")
     return pc.list_flatten(totals["counts"]).to_numpy() if len(totals) else np.zeros(1 << bits)
 
 
 def _features(some_texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of each lower-cased word and each pair of neighbours, and the number of its text."""
+    """The bucket of each lower-cased word, of its stems and of each pair of neighbours, and the number of its text."""
     words = split_words(pc.ascii_lower(some_texts))
     singles = hash_each(as_bytes(words.distinct))[words.index]
     owners = np.repeat(np.arange(len(some_texts)), words.per_text)
     in_one_text = owners[1:] == owners[:-1]
-    hashes = np.concatenate([singles, hash_rows(sliding(singles, 2))[in_one_text]])
-    return (hashes >> 64 - bits).view(np.int64), np.concatenate([owners, owners[1:][in_one_text]])
+    per_word = [singles, *(_stem_hashes(words.distinct, size)[words.index] for size in STEM_CHARS)]
+    hashes = np.concatenate([*per_word, hash_rows(sliding(singles, 2))[in_one_text]])
+    hashes >>= 64 - bits
+    return hashes.view(np.int64), np.concatenate([owners] * len(per_word) + [owners[1:][in_one_text]])
+
+
+def _stem_hashes(words: pa.Array, size: int) -> np.ndarray:
+    """A hash of the first ``size`` characters of each word, which differs from that of an equal whole word."""
+    stems = pc.utf8_slice_codeunits(words, 0, size).dictionary_encode()
+    return hash_rows([hash_each(as_bytes(stems.dictionary)) + size])[stems.indices.to_numpy()]
 
 
 def _count(batches: Batches, bits: int) -> Batches:

@@ -98,7 +98,7 @@ def resampled_documents(spark: SparkSession, folder: str, share: float | None =
     labels = read_table(spark, folder, "labels").where("doc_id IS NOT NULL AND quality IS NOT NULL")
     with staged(labels.groupBy("doc_id").agg(*named(good="every(quality = 1 AND NOT toxic <=> 1)"))) as verdicts:
         target = docs.join(broadcast_if_few(verdicts.where("good").select("doc_id")), "doc_id", "left_semi")
-        log_ratios = importance.fit_log_ratios(docs, target)
+        log_ratios = importance.fit_log_ratios(docs, target, ceiling=0)
         share = verdicts.selectExpr("nvl(avg(int(good)), 1)").first()[0] if share is None else share
     weights = importance.importance_weights(docs, log_ratios)
     return importance.resample(weights, round(share * weights.count()))

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -19,11 +20,11 @@ from tests.llm.samples import (
 
 def features(text):
     words = words_of(ascii_lower(text))
-    return [*words, *zip(words, words[1:])]
+    return [*words, *zip(words, words[1:]), *((size, word[:size]) for word in words for size in (4, 6))]
 
 
-@pytest.mark.parametrize("shrinkage", [0, 2])
-def test_weights_equal_the_ratio_of_plainly_counted_models(spark, shrinkage):
+@pytest.mark.parametrize(("shrinkage", "ceiling"), [(0, math.inf), (2, math.inf), (0, 0)])
+def test_weights_equal_the_ratio_of_plainly_counted_models(spark, shrinkage, ceiling):
     raw = dict(enumerate([*ODD_TEXTS, prose(1, 40), prose(2, 40), "Buy NOW " * 100_000]))
     target = {0: prose(1, 40), 1: prose(3, 20), 2: None}
     in_raw, in_target = (Counter(seen for text in texts.values() for seen in features(text)) for texts in (raw, target))
@@ -32,12 +33,13 @@ def test_weights_equal_the_ratio_of_plainly_counted_models(spark, shrinkage):
     def log_ratio(feature):
         expected = in_raw[feature] * scale + 1
         plain = math.log((in_target[feature] + 1) / expected)
-        return math.copysign(max(abs(plain) - shrinkage / math.sqrt(expected), 0), plain)
+        return min(math.copysign(max(abs(plain) - shrinkage / math.sqrt(expected), 0), plain), ceiling)
 
     def log_weight(text):
         return 512 * np.mean([log_ratio(seen) for seen in features(text)]) if features(text) else None
 
-    log_ratios = importance.fit_log_ratios(documents(spark, raw), documents(spark, target), shrinkage=shrinkage)
+    corpora = documents(spark, raw), documents(spark, target)
+    log_ratios = importance.fit_log_ratios(*corpora, shrinkage=shrinkage, ceiling=ceiling)
     docs = with_clashing_columns(documents(spark, untidy_rows(raw)), "log_weight", "block", "total")
     found = by_id(importance.importance_weights(docs, log_ratios))
     assert {no: row["n_features"] for no, row in found.items()} == {no: len(features(text)) for no, text in raw.items()}
@@ -58,14 +60,34 @@ def test_the_sample_follows_the_weights_and_depends_on_the_seed_alone(spark):
     assert drawn == sample(5, seed=1) != sample(5, seed=2)
 
 
-def test_held_out_good_text_is_kept_and_junk_and_most_toxic_text_are_not(spark, data_dir, tmp_path):
+@pytest.mark.parametrize(("scale", "most_toxic"), [("sf0.01", 0.25), ("sf0.1", 0.05)])
+def test_held_out_good_text_is_kept_and_junk_and_toxic_text_are_not(spark, data_dir, tmp_path, scale, most_toxic):
+    data_dir = str(Path(data_dir).with_name(scale))
     labels = queries.read_table(spark, data_dir, "labels")
     labels.where("doc_id % 3 > 0").write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
     held_out = queries.resampled_documents(spark, str(tmp_path)).join(labels.where("doc_id % 3 = 0"), "doc_id")
     kinds = held_out.selectExpr("if(quality = 0, 'junk', if(toxic = 1, 'toxic', 'good')) AS kind", "int(kept) AS kept")
     kept = dict(kinds.groupBy("kind").avg("kept").collect())
-    assert kept["junk"] < 0.05 and kept["toxic"] < 0.5 and kept["good"] > 0.9
+    assert kept["junk"] < 0.05 and kept["toxic"] < most_toxic and kept["good"] > 0.93
+
+
+def test_a_stem_condemns_forms_of_a_word_that_each_occur_once(spark):
+    # Made-up insults, all derived from one made-up root.
+    endings = iter(sorted(set(prose(99, 2000).split())))
+    clean = {no: prose(no, 400) for no in range(40)}
+    rude = {no: " ".join([prose(no, 400), *(f"grumbl{next(endings)}" for _ in range(8))]) for no in range(40, 50)}
+    docs = documents(spark, clean | rude)
+    log_ratios = importance.fit_log_ratios(docs, docs.where("doc_id < 20"), ceiling=0)
+    kept = importance.resample(importance.importance_weights(docs, log_ratios), len(clean)).where("kept")
+    assert set(by_id(kept)) == set(clean)
+
+
+def test_bytes_that_are_no_utf8_count_as_characters(spark):
+    # Text corrupted on purpose.
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'61ff8020e4b8') AS text")
+    log_ratios = importance.fit_log_ratios(docs, docs, bucket_bits=4)
+    assert importance.importance_weights(docs, log_ratios).collect() == [(1, 7, 0)]
 
 
 def test_empty_tables_give_even_ratios_and_no_rows(spark):
