@@ -10,19 +10,21 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterhouse.functions.expressions import named
 from meterhouse.llm.batches import Batches, as_bytes, chunks, merged
 from meterhouse.llm.cluster import map_batches
-from meterhouse.llm.corpus import identified, texts, without
+from meterhouse.llm.corpus import identified, spread, texts, whole_text, without
 from meterhouse.scratch import stage, staged
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -56,35 +58,60 @@ def find_contamination(
     Windows beyond ``max_pattern_bytes`` go to further automata, at one more scan each and with the
     same result.
     """
-    return _find(identified(docs), benchmark, window_words, max_pattern_bytes)
+    with _window_shares(benchmark, window_words, max_pattern_bytes) as shares:
+        return _find(identified(docs), shares)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, *, window_words: int = 10, max_pattern_bytes: int = 4 << 20
 ) -> DataFrame:
-    """The documents in which :func:`find_contamination` finds nothing, with all their columns."""
+    """The documents in which :func:`find_contamination` finds nothing, with all their columns.
+
+    With one automaton this is a filter on the scan, however many documents go.
+    """
     docs = identified(docs)
-    return without(docs, _find(docs, benchmark, window_words, max_pattern_bytes).where("n_hit > 0"))
+    with _window_shares(benchmark, window_words, max_pattern_bytes) as shares:
+        if len(shares) == 1:
+            return spread(docs).where(_is_clean(_broadcast_matcher(shares[0])))
+        return without(docs, _find(docs, shares).where("n_hit > 0"))
 
 
-def _find(docs: DataFrame, benchmark: DataFrame, window_words: int, max_pattern_bytes: int) -> DataFrame:
+@contextmanager
+def _window_shares(benchmark: DataFrame, window_words: int, max_pattern_bytes: int) -> Iterator[list[DataFrame]]:
+    """The benchmark's distinct windows, in shares that each fit one automaton."""
     if window_words < 1:
         raise ValueError("window_words must be positive")
     items = benchmark.select(*named(item_id="string(item_id)", text="coalesce(text, '')"))
-    schema, scans = from_arrow_schema(_FOUND), []
     windows = map_batches(items, _windows, "item_id string, pattern binary", width=window_words)
     with staged(windows.distinct()) as windows:
         size = windows.selectExpr("sum(length(pattern) + nvl(octet_length(item_id), 0))").first()[0]
         parts = math.ceil((size or 1) / max_pattern_bytes)
-        for part in range(parts):
-            share = windows.where(f"pmod(xxhash64(pattern, item_id), {parts}) = {part}")
-            matcher = docs.sparkSession.sparkContext.broadcast(_Matcher(share.toArrow()))
-            scans.append(map_batches(texts(docs), _scan, schema, matcher=matcher))
-            if parts > 1:
-                scans[-1] = stage(scans[-1])
-                matcher.destroy()
+        yield [windows.where(f"pmod(xxhash64(pattern, item_id), {parts}) = {part}") for part in range(parts)]
+
+
+def _broadcast_matcher(share: DataFrame) -> Broadcast[_Matcher]:
+    return share.sparkSession.sparkContext.broadcast(_Matcher(share.toArrow()))
+
+
+def _is_clean(matcher: Broadcast[_Matcher]) -> Column:
+    @F.arrow_udf("boolean")
+    def is_clean(some_texts: pa.Array) -> pa.Array:
+        normalised = (_spaced(_words(text.as_py())) for text in some_texts.cast(pa.large_binary()))
+        return pa.array([not any(matcher.value.matches(text)) for text in normalised], pa.bool_())
+
+    # Marked so, the function is not copied into other filters and evaluated a second time.
+    return is_clean.asNondeterministic()(whole_text())
+
+
+def _find(docs: DataFrame, shares: list[DataFrame]) -> DataFrame:
+    schema, scans = from_arrow_schema(_FOUND), []
+    for matcher in map(_broadcast_matcher, shares):
+        scans.append(map_batches(texts(docs), _scan, schema, matcher=matcher))
+        if len(shares) > 1:
+            scans[-1] = stage(scans[-1])
+            matcher.destroy()
     found = reduce(DataFrame.union, scans)
-    if parts > 1:
+    if len(shares) > 1:
         lists = {name: f"flatten(collect_list({name}))" for name in ("spans", "item_ids")}
         found = map_batches(found.groupBy("doc_id", "n_words").agg(*named(**lists)), _merge_scans, schema)
     hit_words = "aggregate(spans, 0L, (words, span) -> words + span.stop_word - span.first_word)"

@@ -63,13 +63,20 @@ def test_hits_and_offsets_equal_a_plain_search_with_one_automaton_or_several(spa
     assert found[len(ODD_TEXTS)][3] == ["10", "2"]
 
 
-def test_only_contaminated_documents_are_dropped(spark):
+@pytest.mark.parametrize("max_pattern_bytes", [1 << 20, 900])
+def test_only_contaminated_documents_are_dropped(spark, max_pattern_bytes):
     docs = with_clashing_columns(documents(spark, TEXTS), "n_hit")
-    left = drop_contaminated(docs, table(spark, ITEMS, BENCHMARK))
+    left = drop_contaminated(docs, table(spark, ITEMS, BENCHMARK), max_pattern_bytes=max_pattern_bytes)
     assert left.columns == docs.columns
     assert set(by_id(left)) == {no for no, text in TEXTS.items() if not searched(text)[1]}
 
 
+def test_dropping_with_one_automaton_needs_no_join(spark, capsys):
+    drop_contaminated(documents(spark, {1: QUESTION}), table(spark, ITEMS, BENCHMARK)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and not re.search("Join|Exchange", plan)
+
+
 def test_empty_tables_find_nothing(spark):
     assert find_contamination(documents(spark, {}), table(spark, ITEMS, BENCHMARK)).isEmpty()
     found = find_contamination(documents(spark, {1: QUESTION}), table(spark, [], BENCHMARK))
