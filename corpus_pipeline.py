@@ -11,13 +11,16 @@ are read whole, and further columns pass through whatever their names.
 from __future__ import annotations
 
 import argparse
+import json
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.files import Files
 from meterhouse.llm import decontamination, line_dedup, packing, quality, simhash
 from meterhouse.llm.queries import END_OF_DOCUMENT, default_tokenizer, read_table, scheduled_pieces
-from meterhouse.scratch import workspace
+from meterhouse.scratch import leaving_nothing_behind, workspace
 from meterhouse.session import build_session
 
 
@@ -64,14 +67,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *cleaning, (_, last) = STAGES
     with workspace(spark) as keep:
         for _, step in cleaning:
-            docs = keep(step(spark, docs, sf_dir))
+            with leaving_nothing_behind(spark):
+                docs = keep(step(spark, docs, sf_dir))
         # Packing stores its own pieces, so its result outlives the workspace.
         return last(spark, docs, sf_dir)
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like :func:`run`, but each stage's result stays in ``work_dir``, and a rerun goes on after the last one.
+
+    A stage counts as finished once its note names its folder, so a half-written one is never read.
+    Nothing in ``work_dir`` is removed. Take a new one whenever the tables change.
+    """
+    files, docs = Files(spark), read_table(spark, sf_dir, "documents")
+    for name, step in STAGES:
+        note = f"{work_dir}/{name}.json"
+        if not files.exists(note):
+            folder = f"{name}-{uuid4().hex}"
+            with leaving_nothing_behind(spark):
+                step(spark, docs, sf_dir).write.parquet(f"{work_dir}/{folder}")
+            files.replace_note(note, json.dumps({"tables": files.uri(sf_dir), "folder": folder}))
+        finished = json.loads(files.read_note(note))
+        if finished["tables"] != files.uri(sf_dir):
+            raise ValueError(f"{work_dir} holds a run over {finished['tables']}")
+        docs = spark.read.parquet(f"{work_dir}/{finished['folder']}")
+    return docs
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--work-dir", help="keep each stage's result here, so that a stopped run can go on")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    if arguments.work_dir:
+        pieces = run_resumably(build_session(), arguments.tables, arguments.work_dir)
+    else:
+        pieces = run(build_session(), arguments.tables)
+    pieces.write.parquet(arguments.output)

@@ -54,6 +54,22 @@ def test_a_run_packs_all_that_is_left(spark, folder):
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    def failing(spark, docs, folder):
+        return docs.where("raise_error('stopped') IS NULL")
+
+    (first, clean), (last, decontaminate) = corpus_pipeline.STAGES[0], corpus_pipeline.STAGES[3]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, clean), (last, failing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_resumably(spark, folder, f"{tmp_path}/work")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, failing), (last, decontaminate)])
+    assert sorted(by_id(corpus_pipeline.run_resumably(spark, folder, f"{tmp_path}/work"))) == [1, 2, 4, 5, 6, 9]
+
+    (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
+    with pytest.raises(ValueError, match="holds a run over"):
+        corpus_pipeline.run_resumably(spark, str(tmp_path), f"{tmp_path}/work")
+
+
 @pytest.mark.parametrize(("name", "step"), corpus_pipeline.STAGES)
 def test_every_stage_takes_untidy_and_empty_input(spark, folder, name, step):
     rows = untidy_rows({-1: prose(1, 100), **dict(enumerate(ODD_TEXTS))})
