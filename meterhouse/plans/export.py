@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from meterhouse import tables
 from meterhouse.operators import dashboard
 from meterhouse.session import in_parallel
-from meterhouse.sinks.document import Array, Layout, Object, write_document
+from meterhouse.sinks.document import Array, Layout, Object, ShortArray, write_document
 from meterhouse.tables import Table
 from meterhouse.vocabulary import BUSINESS_ZONE
 from meterhouse.warehouse import Warehouse
@@ -26,27 +26,27 @@ def export_dashboard(warehouse: Warehouse, path: str | None = None) -> str:
 
 def dashboard_layout(read: Callable[[Table], DataFrame], zone: str = BUSINESS_ZONE) -> Layout:
     """The document's time stamp and thirteen sections. ``read`` supplies aggregate and metric tables."""
-    totals = read(tables.DWS_DAILY_TOTALS)
-    summary = read(tables.ADS_DAILY_SUMMARY)
-    funnel = read(tables.ADS_FUNNEL_DAILY)
+    # These have a row per calendar day. In a single partition, their windows need no shuffle.
+    daily = (tables.DWS_DAILY_TOTALS, tables.ADS_DAILY_SUMMARY, tables.ADS_FUNNEL_DAILY)
+    totals, summary, funnel = (read(table).coalesce(1) for table in daily)
     attribution = read(tables.ADS_CHANNEL_ATTRIBUTION)
     sections = {
         "health": lambda: _by_label(dashboard.core_health(totals)),
         "growth": lambda: _by_label(dashboard.core_growth(totals)),
-        "daily_trends": lambda: Array(dashboard.daily_trends(summary), "stat_date"),
-        "user_growth": lambda: Array(dashboard.user_growth(summary), "stat_date"),
-        "retention_trends": lambda: Array(dashboard.retention_trends(funnel), "stat_date"),
-        "user_segments": lambda: Array(dashboard.user_segments(read(tables.DWS_USER_LIFECYCLE)), "user_segment"),
+        "daily_trends": lambda: ShortArray(dashboard.daily_trends(summary), "stat_date"),
+        "user_growth": lambda: ShortArray(dashboard.user_growth(summary), "stat_date"),
+        "retention_trends": lambda: ShortArray(dashboard.retention_trends(funnel), "stat_date"),
+        "user_segments": lambda: ShortArray(dashboard.user_segments(read(tables.DWS_USER_LIFECYCLE)), "user_segment"),
         "model_usage": lambda: _by_position(dashboard.model_usage(read(tables.DWS_MODEL_DAILY))),
         "activation_analysis": lambda: _by_position(dashboard.latest_activation(read(tables.ADS_ACTIVATION_ANALYSIS))),
         "channel_attribution": lambda: _by_position(dashboard.top_channels(attribution)),
         "channel_details": lambda: Array(dashboard.channel_totals(attribution), "new_users DESC, channel"),
         "funnel": lambda: Object(dashboard.latest_funnel(funnel)),
-        "new_user_conversion": lambda: Array(
+        "new_user_conversion": lambda: ShortArray(
             dashboard.recent_cohorts(read(tables.ADS_NEW_USER_CONVERSION)), "cohort_date"
         ),
         "repurchase_analysis": lambda: Object(dashboard.latest_repurchase(read(tables.ADS_REPURCHASE_ANALYSIS))),
-        "registration_activation_analysis": lambda: Array(dashboard.registration_activation(totals), "stat_date"),
+        "registration_activation_analysis": lambda: ShortArray(dashboard.registration_activation(totals), "stat_date"),
     }
     # On tables this small, listing and planning take as long as running, so sections are planned side by side.
     planned = dict(zip(sections, in_parallel(totals.sparkSession, *sections.values())))
@@ -54,8 +54,8 @@ def dashboard_layout(read: Callable[[Table], DataFrame], zone: str = BUSINESS_ZO
     return {"update_time": datetime.now(ZoneInfo(zone)).isoformat(timespec="seconds"), "core_metrics": cards, **planned}
 
 
-def _by_position(rows: DataFrame) -> Array:
-    return Array(rows, "position", hidden=("position",))
+def _by_position(rows: DataFrame) -> ShortArray:
+    return ShortArray(rows, "position", hidden=("position",))
 
 
 def _by_label(cards: DataFrame) -> Layout:

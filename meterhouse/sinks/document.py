@@ -1,7 +1,8 @@
 """One JSON document made of the rows of several DataFrames.
 
 Spark renders each row as a line, sorts these between the lines that hold the document's keys and
-brackets, and streams them into the file, so no section is ever held in memory as a whole.
+brackets, and streams them into the file, so a section may be of any size. Short sections cost more
+to plan than to run, so each is rendered in a job of its own, side by side, and joins the fixed text.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ class Array:
     hidden: tuple[str, ...] = ()
 
 
+class ShortArray(Array):
+    """An array whose number of rows does not grow with the data, such as a top ten or the last 30 days."""
+
+
 @dataclass(frozen=True)
 class Object:
     """At most one row, which becomes an object. No row gives ``{}``."""
@@ -41,13 +46,15 @@ Layout = Mapping[str, "Array | Object | str | Layout"]
 
 def write_document(spark: SparkSession, layout: Layout, path: str) -> None:
     """Write ``layout`` as one UTF-8 file. Readers see the earlier document until this one is whole."""
-    pieces = list(enumerate(_pieces(layout)))
-    fixed = json.dumps([{"piece": no, "entry": 0, "line": text} for no, text in pieces if isinstance(text, str)])
+    pieces = dict(enumerate(_pieces(layout)))
+    renderings = {no: partial(_render, no, piece) for no, piece in pieces.items() if not isinstance(piece, str)}
+    pieces.update(zip(renderings, in_parallel(spark, *renderings.values())))
+    fixed = [{"piece": no, "entry": 0, "line": text} for no, text in pieces.items() if isinstance(text, str)]
     frame = spark.range(1, numPartitions=1).select(
-        F.inline(F.from_json(F.lit(fixed), "array<struct<piece: int, entry: int, line: string>>"))
+        F.inline(F.from_json(F.lit(json.dumps(fixed)), "array<struct<piece: int, entry: int, line: string>>"))
     )
-    sections = in_parallel(spark, *(partial(_lines, no, part) for no, part in pieces if not isinstance(part, str)))
-    lines = reduce(DataFrame.union, sections, frame).repartition(1).sortWithinPartitions("piece", "entry")
+    streamed = (piece for piece in pieces.values() if not isinstance(piece, str))
+    lines = reduce(DataFrame.union, streamed, frame).coalesce(1).sortWithinPartitions("piece", "entry")
 
     files = Files(spark)
     with files.temporary_folder(files.parent(path)) as folder:
@@ -98,6 +105,14 @@ def _pieces(layout: Layout) -> Iterator[str | Array | Object]:
     yield "}"
 
 
+def _render(piece: int, section: Array | Object) -> DataFrame | str:
+    """The text of a short section, or the lines of any other, yet to be computed."""
+    lines = _lines(piece, section)
+    if isinstance(section, Object | ShortArray):
+        return "\n".join(row.line for row in sorted(lines.collect()))
+    return lines
+
+
 def _lines(piece: int, section: Array | Object) -> DataFrame:
     shown = ", ".join(f"`{name}`" for name in section.rows.columns if name not in section.hidden)
     text = f"to_json(struct({shown}), map('ignoreNullFields', 'false')) AS text"

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from meterhouse.sinks.csv_files import read_csv, write_csv
-from meterhouse.sinks.document import Array, Object, read_leaves, write_document
+from meterhouse.sinks.document import Array, Object, ShortArray, read_leaves, write_document
 from meterhouse.tables import Table
 from tests.support import frame, rows_of
 
@@ -37,15 +37,16 @@ def test_csv_export_never_replaces_a_folder(spark, tmp_path):
     assert (tmp_path / "precious").exists()
 
 
-def test_document_is_one_ordered_utf8_file_that_replaces_the_last(spark, tmp_path):
+@pytest.mark.parametrize("array", [Array, ShortArray])
+def test_document_is_one_ordered_utf8_file_that_replaces_the_last(spark, tmp_path, array):
     rows = spark.range(12).selectExpr("id", "if(id = 0, NULL, '重度') AS name", "-id AS place").repartition(3)
     path = tmp_path / "new folder" / "board.json"
     write_document(spark, {"earlier": "document"}, str(path))
     layout = {
         "stamp": "now",
-        "list": Array(rows, "place", hidden=("place",)),
+        "list": array(rows, "place", hidden=("place",)),
         "cards": {"one": Object(rows.where("id = 0"), hidden=("place",)), "none": Object(rows.limit(0))},
-        "nothing": Array(rows.limit(0), "id"),
+        "nothing": array(rows.limit(0), "id"),
     }
     write_document(spark, layout, str(path))
 
