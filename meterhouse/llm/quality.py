@@ -3,6 +3,10 @@
 Prose of a given length compresses to a narrow range of ratios. Far below lies repetitive text,
 and far above lie encoded blobs and noise. Fixed chunks are judged as well as the whole, because a
 repetitive half and a random half would average out.
+
+Where that range lies depends on language and script, so it is learned from the whole corpus: for
+each of those and each doubling of the length, from the median ratio and the median deviation from
+it, which a minority of junk hardly moves. Wide fixed limits hold besides, whatever the corpus is like.
 """
 
 from __future__ import annotations
@@ -13,26 +17,37 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from meterhouse.functions.expressions import named
 from meterhouse.llm.batches import hash_each, hash_rows, merged, sliding
 from meterhouse.llm.cluster import ship_library
 from meterhouse.llm.corpus import spread, whole_text
+from meterhouse.operators.skew import broadcast_if_few
+from meterhouse.scratch import stage, workspace
 
 _SYMBOLS = b"#*$%&|<>"
+_WHITE_SPACE = b" \t\n\v\f\r"
 # White space, and the bytes that continue a UTF-8 character.
-_NOT_WORD_CHARS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
+_NOT_WORD_CHARS = _WHITE_SPACE + bytes(range(0x80, 0xC0))
+
+# The standard deviation of a normal distribution, in median absolute deviations.
+_NORMAL_SCALE = 1.4826
+# No text is longer than 2 GB.
+_LAST_BIN = 31
 
-_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_chunks", "n_odd_chunks")
-_ASSESSMENT = pa.struct(
+_KIND = ["lang", "char_bytes"]
+_CELL = [*_KIND, "bin"]
+
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_chunks")
+_MEASURES = pa.struct(
     {
-        **dict.fromkeys(_COUNTS, pa.int64()),
-        "ratio": pa.float64(),
-        "base_failed": pa.bool_(),
-        "kept": pa.bool_(),
-        "reason": pa.string(),
+        **dict.fromkeys((*_COUNTS, "n_bytes", "char_bytes", "family"), pa.int64()),
+        **dict.fromkeys(("ratio", "outer_low", "outer_high"), pa.float64()),
+        "chunk_ratios": pa.list_(pa.float64()),
+        "base_fault": pa.string(),
     }
 )
 
@@ -44,6 +59,11 @@ class QualityRules:
     ``bands`` lists (bytes, lowest ratio, highest ratio), a ratio being compressed over plain size.
     Limits are interpolated on the logarithm of the length and constant beyond the ends. The default
     leaves room for scripts of one to three bytes a letter, and shuts out Base64 from 1 KB on.
+
+    Within those outer limits, a band is learned wherever ``min_peers`` unrelated texts share a language,
+    script and length. It reaches ``deviations_below`` and ``deviations_above`` robust standard deviations,
+    of at least ``min_deviation``, from their median log ratio. There is more room above, since names,
+    numbers and foreign quotations all raise the ratio of sound prose.
     """
 
     min_words: int = 20
@@ -62,9 +82,13 @@ class QualityRules:
     )
     chunk_bytes: int = 1024
     max_odd_chunk_percent: int = 30
+    min_peers: int = 20
+    deviations_below: float = 3.0
+    deviations_above: float = 6.0
+    min_deviation: float = 0.015
 
     def band(self, size: int) -> tuple[float, float]:
-        """The lowest and highest ratio that a text of ``size`` bytes may have."""
+        """The lowest and highest ratio that a text of ``size`` bytes may have in any corpus."""
         sizes, lows, highs = zip(*self.bands)
         at, knots = np.log(max(size, 1)), np.log(sizes)
         return float(np.interp(at, knots, lows)), float(np.interp(at, knots, highs))
@@ -79,60 +103,136 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     set ``base_failed``. Otherwise the ``ratio`` decides, and the ``n_odd_chunks`` outside their band.
 
     A value exactly on a limit passes. A null or empty text has no words and a null ratio. Every row
-    is judged alone, whether its id is null or repeated, and no rows give no rows.
+    gets its own verdict, whether its id is null or repeated, and no rows give no rows. The bands are
+    learned from all of ``docs``, by ``lang``; rows without one form a language of their own.
     Texts of any length are read whole, and other columns are ignored.
     """
-    assessed = spread(docs).select("doc_id", _assessment(docs, rules).alias("assessment"))
-    return assessed.select("doc_id", "assessment.*")
+    measured = stage(_measured(docs, F.col("doc_id"), rules))
+    judged = _judged(measured, _learn_bands(measured, rules), rules)
+    return judged.select("doc_id", *_COUNTS, "n_odd_chunks", "ratio", "base_failed", "kept", "reason")
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that :func:`assess_quality` keeps, with all their columns."""
-    return spread(docs).where(_assessment(docs, rules)["kept"])
+    """The rows that :func:`assess_quality` keeps, with all their columns.
+
+    Texts are measured twice, to learn and to judge, which spares storing a copy of the corpus.
+    """
+    measured = _measured(docs, F.struct("*").alias("original"), rules)
+    return _judged(measured, _learn_bands(measured, rules), rules).where("kept").select("original.*")
 
 
-def _assessment(docs: DataFrame, rules: QualityRules) -> Column:
-    @F.arrow_udf(from_arrow_type(_ASSESSMENT))
-    def assess(texts: pa.Array) -> pa.Array:
+def _measured(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
+    @F.arrow_udf(from_arrow_type(_MEASURES))
+    def measure(texts: pa.Array) -> pa.Array:
         compressor = zstandard.ZstdCompressor(level=rules.level)
-        found = [_assess(text.as_py(), rules, compressor) for text in texts.cast(pa.large_binary())]
-        return pa.array(found, _ASSESSMENT)
+        found = [_measure(text.as_py(), rules, compressor) for text in texts.cast(pa.large_binary())]
+        return pa.array(found, _MEASURES)
 
     ship_library(docs.sparkSession)
+    lang = "nvl(string(lang), '')" if "lang" in map(str.lower, docs.columns) else "''"
     # Marked so, the function is not evaluated a second time for a filter on its result.
-    return assess.asNondeterministic()(whole_text())
+    rows = spread(docs).select(carried, *named(lang=lang, measures=measure.asNondeterministic()(whole_text())))
+    rows = rows.select("*", "measures.*").drop("measures")
+    return rows.select("*", *named(log_size="log2(greatest(n_bytes, 1))")).select("*", *named(bin="int(log_size)"))
+
+
+def _learn_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """For each language, script and length bin, the ``fit`` that judges a text and the ``chunk_fit`` for its chunks.
+
+    A fit is a line of log ratio over log size, and the deviation around it. A bin with too few texts
+    borrows the nearest fit whose slope is known. Medians are exact over values rounded to three
+    places, which bounds their state however many texts there are.
+    """
+    sound = measured.where("base_fault IS NULL AND ratio BETWEEN outer_low AND outer_high")
+    with workspace(measured.sparkSession) as keep:
+        # Copies and near copies count once, or a text with enough of them would set the norm.
+        peers = keep(sound.groupBy(*_CELL, "family").agg(*named(x="avg(log_size)", y="avg(ln(ratio))")).drop("family"))
+        medians = named(n="count(*)", mid_x="median(round(x, 3))", mid_y="median(round(y, 3))")
+        centers = peers.groupBy(*_CELL).agg(*medians).where(F.col("n") >= rules.min_peers)
+        slope = F.try_divide(_across_neighbours("mid_y"), _across_neighbours("mid_x"))
+        lines = keep(centers.withColumn("slope", slope))
+
+        residual = "round(y - mid_y - nvl(slope, 0) * (x - mid_x), 3)"
+        scatter = named(shift=f"median({residual})", spread=f"{_NORMAL_SCALE} * median(abs({residual}))")
+        fits = peers.join(broadcast_if_few(lines), _CELL).groupBy(*lines.columns).agg(*scatter)
+        # A deviation seen in few texts is uncertain, so about one standard error is added to it.
+        deviation = f"greatest(spread, {rules.min_deviation}) * (1 + 1 / sqrt(n)) AS deviation"
+        offers = fits.selectExpr(
+            *_KIND,
+            f"struct(bin, mid_x, mid_y + shift AS mid_y, slope, {deviation}) AS fit",
+            f"explode(if(slope IS NULL, array(bin), sequence(0, {_LAST_BIN}))) AS bin",
+        )
+        nearest = offers.groupBy(*_CELL).agg(*named(fit="min_by(fit, array(abs(fit.bin - bin), fit.bin))"))
+        chunk_fit = F.max(F.when(F.col("bin") == rules.chunk_bytes.bit_length() - 1, F.col("fit")))
+        return stage(nearest.withColumn("chunk_fit", chunk_fit.over(Window.partitionBy(*_KIND))))
+
+
+def _across_neighbours(name: str) -> Column:
+    """How much a column grows from the bin before to the bin after, a bin at either end standing in for those."""
+    bins = Window.partitionBy(*_KIND).orderBy("bin")
+    return F.coalesce(F.lead(name).over(bins), name) - F.coalesce(F.lag(name).over(bins), name)
+
+
+def _limits(fit: str, log_size: str, outer_low: str, outer_high: str, rules: QualityRules) -> tuple[str, str]:
+    """The lowest and highest ratio, as SQL. The band widens beyond the fit's own bin; no fit gives the outer limits."""
+    slope = f"nvl({fit}.slope, 0)"
+    center = f"{fit}.mid_y + {slope} * ({log_size} - {fit}.mid_x)"
+    doubt = f"abs({slope}) * greatest({fit}.bin - {log_size}, {log_size} - {fit}.bin - 1, 0)"
+    return (
+        f"greatest({outer_low}, exp({center} - {doubt} - {rules.deviations_below} * {fit}.deviation))",
+        f"least({outer_high}, exp({center} + {doubt} + {rules.deviations_above} * {fit}.deviation))",
+    )
+
+
+def _judged(measured: DataFrame, bands: DataFrame, rules: QualityRules) -> DataFrame:
+    low, high = _limits("fit", "log_size", "outer_low", "outer_high", rules)
+    outer = (f"{limit!r}D" for limit in rules.band(rules.chunk_bytes))
+    chunk_low, chunk_high = _limits("chunk_fit", f"log2({rules.chunk_bytes})", *outer, rules)
+    reason = f"""CASE
+        WHEN base_fault IS NOT NULL THEN base_fault
+        WHEN ratio < {low} THEN 'repetitive'
+        WHEN ratio > {high} THEN 'incompressible'
+        WHEN 100 * n_odd_chunks > {rules.max_odd_chunk_percent} * n_chunks THEN 'odd_chunks' END"""
+    odd_chunks = "filter(chunk_ratios, chunk -> chunk < chunk_low OR chunk > chunk_high)"
+    return (
+        measured.join(broadcast_if_few(bands), _CELL, "left")
+        .select("*", *named(chunk_low=chunk_low, chunk_high=chunk_high))
+        .select("*", *named(n_odd_chunks=f"bigint(size({odd_chunks}))"))
+        .select("*", *named(reason=reason))
+        .select("*", *named(base_failed="base_fault IS NOT NULL", kept="reason IS NULL"))
+    )
 
 
-def _assess(text: bytes, rules: QualityRules, compressor: zstandard.ZstdCompressor) -> dict:
+def _measure(text: bytes, rules: QualityRules, compressor: zstandard.ZstdCompressor) -> dict:
+    """Bytes a character tell scripts apart. The least hash of a window names a ``family`` of near copies."""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
-    repeated = _repeated_words(words, rules.repeat_window_words)
+    hashes = hash_rows(sliding(hash_each(words), rules.repeat_window_words))
+    repeated = _repeated_words(words, hashes, rules.repeat_window_words)
+    word_chars = len(text.translate(None, _NOT_WORD_CHARS))
 
     low, high = rules.band(len(text))
-    packed = len(compressor.compress(text))
-    chunk_low, chunk_high = rules.band(rules.chunk_bytes)
     chunk_ratios = [len(compressor.compress(chunk)) / len(chunk) for chunk in _fixed_chunks(text, rules.chunk_bytes)]
-    odd_chunks = sum(not chunk_low <= ratio <= chunk_high for ratio in chunk_ratios)
 
     faults = {
         "too_short": len(words) < rules.min_words,
         "repeated_words": 100 * repeated > rules.max_repeat_percent * len(words),
-        "repetitive": packed < low * len(text),
-        "incompressible": packed > high * len(text),
-        "odd_chunks": 100 * odd_chunks > rules.max_odd_chunk_percent * len(chunk_ratios),
     }
     return {
         "n_words": len(words),
-        "word_chars": len(text.translate(None, _NOT_WORD_CHARS)),
+        "word_chars": word_chars,
         "n_symbols": len(text) - len(text.translate(None, _SYMBOLS)),
         "n_dup_lines": len(lines) - len(set(lines)),
         "n_repeat_words": repeated,
         "n_chunks": len(chunk_ratios),
-        "n_odd_chunks": odd_chunks,
-        "ratio": packed / len(text) if text else None,
-        "base_failed": faults["too_short"] or faults["repeated_words"],
-        "kept": not any(faults.values()),
-        "reason": next((name for name, found in faults.items() if found), None),
+        "n_bytes": len(text),
+        "char_bytes": round(len(text.translate(None, _WHITE_SPACE)) / max(word_chars, 1)),
+        "family": int(hashes.min()) >> 1 if len(hashes) else None,
+        "ratio": len(compressor.compress(text)) / len(text) if text else None,
+        "outer_low": low,
+        "outer_high": high,
+        "chunk_ratios": chunk_ratios,
+        "base_fault": next((name for name, found in faults.items() if found), None),
     }
 
 
@@ -142,9 +242,8 @@ def _fixed_chunks(text: bytes, size: int) -> list[memoryview]:
     return [memoryview(text)[start : start + size] for start in starts]
 
 
-def _repeated_words(words: list[bytes], width: int) -> int:
+def _repeated_words(words: list[bytes], hashes: np.ndarray, width: int) -> int:
     """Hashes find the windows that may recur, and only those are compared word for word."""
-    hashes = hash_rows(sliding(hash_each(words), width))
     in_order = np.sort(hashes)
     recurring = in_order[1:][in_order[1:] == in_order[:-1]]
     if not len(recurring):

@@ -75,3 +75,31 @@ def test_the_bands_leave_documents_labelled_good_alone(spark, data_dir):
     good = queries.read_table(spark, data_dir, "labels").where("quality = 1")
     verdicts = queries.quality_verdicts(spark, data_dir).join(good, "doc_id").where("NOT base_failed")
     assert verdicts.selectExpr("avg(int(kept))").first()[0] > 0.99
+
+
+def test_the_bands_reject_most_documents_labelled_junk(spark, data_dir):
+    junk = queries.read_table(spark, data_dir, "labels").where("quality = 0")
+    verdicts = queries.quality_verdicts(spark, data_dir).join(junk, "doc_id").where("NOT base_failed")
+    assert verdicts.selectExpr("avg(int(kept))").first()[0] < 0.5
+
+
+def test_bands_are_learned_by_language_and_script_and_copies_do_not_bend_them(spark):
+    def terse(seed):
+        return " ".join(random.Random(seed).choices(words_of(prose(0, 60)), k=700))
+
+    # All made up: prose, a language of few words, another script, near copies, and junk padded with symbols.
+    cyrillic = {letter: letter + 0x3CF for letter in range(ord("a"), ord("z") + 1)}
+    good = [
+        *((prose(no, 300 + 7 * no), "aa") for no in range(100)),
+        *((terse(no), "bb") for no in range(25)),
+        (terse(30), None),
+        (prose(200, 400).translate(cyrillic), "aa"),
+        *((f"{prose(201, 350)} {no}", "aa") for no in range(300)),
+        (prose(202, 20_000), "aa"),
+    ]
+    junk = [(prose(size, size).replace(" ", " ||| "), "aa") for size in (250, 500, 800)]
+    rows = [(no, *row) for no, row in enumerate(good + junk)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    rejected = {no: row["reason"] for no, row in by_id(quality.assess_quality(docs)).items() if not row["kept"]}
+    assert rejected == dict.fromkeys(range(len(good), len(rows)), "repetitive")
+    assert sorted(by_id(quality.drop_low_quality(docs.repartition(3)))) == list(range(len(good)))
