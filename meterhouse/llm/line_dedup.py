@@ -7,6 +7,9 @@ with the earliest, and the match is extended both ways over the hashes of the li
 A common line's earliest position may have other neighbours than two later ones have in common.
 Windows that the first match did not cover are therefore matched once more, among their equals. So
 nothing is missed, and no position ever has more than one partner.
+
+A run too short for a window may recur by chance, so it takes many documents to mark it as boilerplate.
+Such runs are counted exactly over the whole corpus.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from meterhouse.functions.expressions import named
 from meterhouse.llm.batches import Batches, as_bytes, chunks, merged
 from meterhouse.llm.cluster import map_batches
 from meterhouse.llm.corpus import identified, texts, with_findings
-from meterhouse.operators.skew import heavy_keys, salted_join
+from meterhouse.operators.skew import heavy_keys, look_up, salted_join
 from meterhouse.scratch import Stager, stage, workspace
 
 _CHUNK_BYTES = 1 << 20
@@ -40,6 +43,10 @@ _POSITIONS = pa.schema(
         "windows": pa.list_(pa.struct({"back": pa.int32(), "ahead": pa.int32()})),
     }
 )
+# A run of lines too short for a window, and whether its document has it here for the first time.
+_SHORT_RUNS = pa.schema(
+    {"fingerprint": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(), "stop": pa.int32(), "is_new": pa.bool_()}
+)
 _EDITED = pa.struct(
     {
         "n_lines": pa.int64(),
@@ -50,9 +57,19 @@ _EDITED = pa.struct(
 )
 
 
-def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame,
+    *,
+    min_lines: int = 3,
+    min_words: int = 50,
+    boilerplate_docs: int | None = 20,
+    boilerplate_words: int = 5,
+) -> DataFrame:
     """Delete each run of at least ``min_lines`` lines or ``min_words`` words that also starts earlier.
 
+    A shorter run goes likewise if it is boilerplate: it has at least ``boilerplate_words`` words and
+    occurs in at least ``boilerplate_docs`` documents. With None for the latter, all shorter runs stay.
+
     Earlier means in a document with a smaller id, or sooner in the same one, judged on the input.
     Lines end at \\n and are compared by 64-bit hashes, without the white space at their ends. Blank
     lines neither count nor interrupt a run, and go only from within one. Each ``doc_id`` gets its
@@ -62,28 +79,43 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3, min_words: int
     the greatest text counts. No documents give no rows.
     Texts of any length are read whole, and other columns are ignored.
     """
-    return _edited(identified(docs), min_lines, min_words).select("doc_id", "edited.*")
-
-
-def drop_repeated_lines(docs: DataFrame, *, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+    edited = _edited(identified(docs), min_lines, min_words, boilerplate_docs, boilerplate_words)
+    return edited.select("doc_id", "edited.*")
+
+
+def drop_repeated_lines(
+    docs: DataFrame,
+    *,
+    min_lines: int = 3,
+    min_words: int = 50,
+    boilerplate_docs: int | None = 20,
+    boilerplate_words: int = 5,
+) -> DataFrame:
     """The documents with all their columns and the text that :func:`remove_repeated_lines` leaves.
 
     A document that loses all its lines goes.
     """
-    edited = _edited(identified(docs), min_lines, min_words)
+    edited = _edited(identified(docs), min_lines, min_words, boilerplate_docs, boilerplate_words)
     left = edited.where("edited.n_removed = 0 OR edited.n_removed < edited.n_lines")
     return left.select(F.col("original").withField("text", F.col("edited.text")).alias("row")).select("row.*")
 
 
-def _edited(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    if min_lines < 1 or min_words < 1:
-        raise ValueError("min_lines and min_words must be positive")
+def _edited(
+    docs: DataFrame, min_lines: int, min_words: int, boilerplate_docs: int | None, boilerplate_words: int
+) -> DataFrame:
+    if min(min_lines, min_words, boilerplate_words) < 1:
+        raise ValueError("min_lines, min_words and boilerplate_words must be positive")
     limits = {"min_lines": min_lines, "min_words": min_words}
     positions = map_batches(texts(docs), _winnow, from_arrow_schema(_POSITIONS), **limits)
     with workspace(docs.sparkSession) as keep:
         matches = keep(_match(positions, keep))
         repeats = matches.union(_match(_uncovered_windows(matches), keep)).where("size(uncovered) < size(windows)")
-        runs = stage(repeats.groupBy("doc_id").agg(*named(runs="collect_list(array(line - back, line + ahead + 1))")))
+        spans = repeats.select("doc_id", *named(start="line - back", stop="line + ahead + 1"))
+        if boilerplate_docs is not None:
+            schema = from_arrow_schema(_SHORT_RUNS)
+            short_runs = keep(map_batches(texts(docs), _list_short_runs, schema, least=boilerplate_words, **limits))
+            spans = spans.union(_later_boilerplate(short_runs, boilerplate_docs, keep))
+        runs = stage(spans.groupBy("doc_id").agg(*named(runs="collect_list(array(start, stop))")))
     # Marked so, the function is not evaluated a second time for a filter on its result.
     delete = F.arrow_udf(_delete_runs, from_arrow_type(_EDITED)).asNondeterministic()
     joined = with_findings(docs.select("doc_id", F.struct("*").alias("original")), runs, "left")
@@ -120,6 +152,38 @@ def _uncovered_windows(matches: DataFrame) -> DataFrame:
     )
 
 
+def _later_boilerplate(short_runs: DataFrame, min_docs: int, keep: Stager) -> DataFrame:
+    """All but the earliest occurrence of each run that at least ``min_docs`` documents have."""
+    summary = named(n_docs="count_if(is_new)", first_doc="min(doc_id)", n="count(*)")
+    common = keep(short_runs.groupBy("fingerprint").agg(*summary).where(F.col("n_docs") >= min_docs))
+    found = look_up(short_runs, common, "fingerprint", "inner", uses="n", spread_by="doc_id, start")
+    return found.where("doc_id <> first_doc OR NOT is_new").select("doc_id", "start", "stop")
+
+
+def _list_short_runs(batches: Batches, **limits: int) -> Batches:
+    for chunk in chunks(batches, _CHUNK_BYTES):
+        documents = zip(chunk["doc_id"].to_pylist(), as_bytes(chunk["text"]))
+        rows = [row for doc_id, text in documents for row in _short_runs(doc_id, text, **limits)]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_SHORT_RUNS)))
+
+
+def _short_runs(doc_id: int, text: bytes, least: int, min_lines: int, min_words: int) -> Iterator[tuple]:
+    """Runs of ``least`` words or more that are no window. One that splits into two such runs goes when they do."""
+    lines = list(filter(None, map(bytes.strip, text.split(b"\n"))))
+    sizes = [len(line.split(maxsplit=min_words)) for line in lines]
+    seen = set()
+    for start in range(len(lines)):
+        head = tail = 0
+        for stop, size in enumerate(sizes[start : start + min_lines - 1], start + 1):
+            head, tail = (head + size, 0) if head < least else (head, tail + size)
+            if tail >= least or head + tail >= min_words:
+                break
+            if head >= least:
+                fingerprint = xxh3_64_intdigest(b"\n".join(lines[start:stop])) - (1 << 63)
+                yield fingerprint, doc_id, start, stop, fingerprint not in seen
+                seen.add(fingerprint)
+
+
 def _winnow(batches: Batches, min_lines: int, min_words: int) -> Batches:
     for chunk in chunks(batches, _CHUNK_BYTES):
         documents = zip(chunk["doc_id"].to_pylist(), as_bytes(chunk["text"]))

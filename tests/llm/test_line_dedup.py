@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -27,8 +28,16 @@ def corpus(seed):
     return dict(zip(rng.sample(range(-20, 300), len(texts)), texts))
 
 
-def brute_force(texts, min_lines, min_words):
-    seen, results = set(), {}
+def boilerplate(texts, min_lines):
+    holders = Counter()
+    for text in texts.values():
+        lines = [line.strip(" \t\r\v\f") for line in (text or "").split("\n") if words_of(line)]
+        holders.update({"\n".join(lines[at : at + size]) for at in range(len(lines)) for size in range(1, min_lines)})
+    return {run for run, count in holders.items() if count >= 20 and len(words_of(run)) >= 5}
+
+
+def brute_force(texts, min_lines, min_words, with_boilerplate=True):
+    seen, results, common = set(), {}, boilerplate(texts, min_lines) if with_boilerplate else ()
     for doc_id in sorted(texts):
         lines = (texts[doc_id] or "").split("\n")
         numbers = [number for number, line in enumerate(lines) if words_of(line)]
@@ -36,7 +45,7 @@ def brute_force(texts, min_lines, min_words):
         for start in range(len(counted)):
             for stop in range(start + 1, len(counted) + 1):
                 run = "\n".join(counted[start:stop])
-                if run in seen and (stop - start >= min_lines or len(words_of(run)) >= min_words):
+                if run in seen and (stop - start >= min_lines or len(words_of(run)) >= min_words or run in common):
                     gone[start:stop] = [True] * (stop - start)
                 seen.add(run)
         for start, stop in reversed(runs_of(gone)):
@@ -51,9 +60,26 @@ def test_deletions_equal_comparing_all_runs(spark, monkeypatch, min_lines, min_w
         monkeypatch.setattr(skew, "ROWS_PER_TASK", 5)
     texts = corpus(min_lines)
     docs = with_clashing_columns(documents(spark, untidy_rows(texts)), "runs", "edited", "original", "line")
-    found = by_id(remove_repeated_lines(docs, min_lines=min_lines, min_words=min_words))
+    found = by_id(remove_repeated_lines(docs, min_lines=min_lines, min_words=min_words, boilerplate_docs=None))
+    found = {no: (row["n_lines"], row["n_removed"], row["text"]) for no, row in found.items()}
+    assert found == brute_force(texts, min_lines, min_words, with_boilerplate=False)
+
+
+@pytest.mark.parametrize("salted", [False, True])
+def test_short_runs_go_once_enough_documents_have_them(spark, monkeypatch, salted):
+    if salted:
+        monkeypatch.setattr(skew, "ROWS_PER_TASK", 5)
+        monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    # Made-up page furniture: a line and a pair on both limits, a line a word short, and one a document short.
+    notice, pair, brief, rare = "we use cookies on here", "share this\nback to top", "read the next page", "a b c d e"
+    texts = corpus(3) | {no: f"{notice}\nown {no}\n{pair}\nmore {no}\n{brief}" for no in range(1000, 1020)}
+    texts |= {no: f"{rare}\nown {no}\n{rare}" for no in range(2000, 2019)}
+    first = texts[1000]
+    texts[1000] += f"\n{notice}"
+    found = by_id(remove_repeated_lines(documents(spark, texts)))
+    assert [found[no]["text"] for no in (1000, 1001, 2018)] == [first, f"own 1001\nmore 1001\n{brief}", texts[2018]]
     found = {no: (row["n_lines"], row["n_removed"], row["text"]) for no, row in found.items()}
-    assert found == brute_force(texts, min_lines, min_words)
+    assert found == brute_force(texts, 3, 50)
 
 
 def test_later_copies_go_and_other_documents_keep_their_columns(spark):
