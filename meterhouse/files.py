@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -82,6 +82,18 @@ class Files:
         finally:
             stream.close()
 
+    def concatenate(self, parts: Iterable[str | bytes], target: str) -> None:
+        """Write one file from ``parts``, each either bytes or the path of a file, which is streamed."""
+        system, located = self._locate(target)
+        with closing(system.create(located, True)) as stream:
+            for part in parts:
+                if isinstance(part, bytes):
+                    stream.write(part)
+                    continue
+                system, located = self._locate(part)
+                with closing(system.open(located)) as source:
+                    source.transferTo(stream)
+
     def publish(self, source: str, target: str) -> None:
         """Rename a finished file to ``target``, taking the place of an earlier file of that name."""
         system, located = self._locate(target)

@@ -1,24 +1,30 @@
 """One JSON document made of the rows of several DataFrames.
 
-Spark renders each row as a line, sorts these between the lines that hold the document's keys and
-brackets, and streams them into the file, so a section may be of any size. Short sections cost more
-to plan than to run, so each is rendered in a job of its own, side by side, and joins the fixed text.
+Spark renders each row as a line and writes these in sorted ranges. Their bytes are streamed into the
+file between the lines that hold the document's keys and brackets, so a section may be of any size.
+Short sections cost more to plan than to run, so each is rendered in a job of its own, side by side,
+and joins the fixed text.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.files import Files
 from meterhouse.functions.expressions import named
+from meterhouse.operators.ordered import with_position
 from meterhouse.session import in_parallel
 
+_OPENING_LINE = re.compile(r',?("(?:[^"\\]|\\.)*"): [\[{]?')
+_SORT_TERM = re.compile(r"(.+?)(?:\s+(ASC|DESC))?(?:\s+NULLS\s+(FIRST|LAST))?", re.IGNORECASE | re.DOTALL)
+
 
 @dataclass(frozen=True)
 class Array:
@@ -47,32 +53,34 @@ Layout = Mapping[str, "Array | Object | str | Layout"]
 def write_document(spark: SparkSession, layout: Layout, path: str) -> None:
     """Write ``layout`` as one UTF-8 file. Readers see the earlier document until this one is whole."""
     pieces = dict(enumerate(_pieces(layout)))
-    renderings = {no: partial(_render, no, piece) for no, piece in pieces.items() if not isinstance(piece, str)}
-    pieces.update(zip(renderings, in_parallel(spark, *renderings.values())))
-    fixed = [{"piece": no, "entry": 0, "line": text} for no, text in pieces.items() if isinstance(text, str)]
-    frame = spark.range(1, numPartitions=1).select(
-        F.inline(F.from_json(F.lit(json.dumps(fixed)), "array<struct<piece: int, entry: int, line: string>>"))
-    )
-    streamed = (piece for piece in pieces.values() if not isinstance(piece, str))
-    lines = reduce(DataFrame.union, streamed, frame).coalesce(1).sortWithinPartitions("piece", "entry")
+    sections = {no: piece for no, piece in pieces.items() if not isinstance(piece, str)}
+    parts = {no: [f"{text}\n".encode()] for no, text in pieces.items() if no not in sections}
 
     files = Files(spark)
     with files.temporary_folder(files.parent(path)) as folder:
-        lines.select("line").write.option("maxRecordsPerFile", 0).text(f"{folder}/text", compression="none")
-        (name,) = files.names(f"{folder}/text")
-        files.publish(f"{folder}/text/{name}", path)
+        renderings = (partial(_render, section, files, f"{folder}/{no}") for no, section in sections.items())
+        parts.update(zip(sections, in_parallel(spark, *renderings)))
+        files.concatenate((part for no in pieces for part in parts[no]), f"{folder}/document")
+        files.publish(f"{folder}/document", path)
 
 
 def read_leaves(spark: SparkSession, path: str, depth: int = 4) -> DataFrame:
     """A document of up to ``depth`` levels as one row per value in a section, to check or compare it.
 
     ``entry`` is the place in the section: an index from 1, a dotted path, or '' for its only object.
+    The entries of arrays are parsed line by line, as :func:`write_document` lays them out.
     """
     children = """coalesce(
         map_entries(try_cast(node AS map<string, variant>)),
         transform(try_cast(node AS array<variant>), (value, i) -> struct(string(i + 1) AS key, value)),
         array(struct(string(NULL) AS key, node AS value)))"""
-    nodes = spark.read.text(path, wholetext=True).selectExpr("array() AS steps", "parse_json(value) AS node")
+    places = named(block="_metadata.file_block_start", place="monotonically_increasing_id()")
+    lines = with_position(spark.read.text(path).select(*places, "value"), ["block", "place"])
+    is_entry = (F.col("position") > 1) & F.col("value").rlike(r"^,?\{.")
+    outline = sorted(lines.where(~is_entry).select("position", "value").collect())
+    rest = spark.range(1, numPartitions=1).select(F.array(), F.lit("\n".join(line for _, line in outline)))
+    entries = lines.where(is_entry).select(*named(steps=_entry_steps(outline), text="trim(LEADING ',' FROM value)"))
+    nodes = entries.union(rest).selectExpr("steps", "parse_json(text) AS node")
     for _ in range(depth):
         opened = nodes.selectExpr("steps", f"inline({children})")
         nodes = opened.selectExpr("if(key IS NULL, steps, concat(steps, array(key))) AS steps", "value AS node")
@@ -88,6 +96,20 @@ def read_leaves(spark: SparkSession, path: str, depth: int = 4) -> DataFrame:
     )
 
 
+def _entry_steps(outline: list[Row]) -> Column:
+    """The keys and the index that lead to the entry in line ``position``, given all the lines that are no entries."""
+    keys, steps = [], F.lit(None).cast("array<string>")
+    for position, line in outline:
+        if opening := _OPENING_LINE.fullmatch(line):
+            keys.append(json.loads(opening[1]))
+            if line.endswith("["):
+                index = F.col("position") - position
+                steps = F.when(index > 0, F.array(*map(F.lit, keys), index.cast("string"))).otherwise(steps)
+        elif line in ("]", "}"):
+            keys = keys[:-1]
+    return steps
+
+
 def _pieces(layout: Layout) -> Iterator[str | Array | Object]:
     """The document from top to bottom: fixed text, and the sections that fill it."""
     yield "{"
@@ -105,21 +127,38 @@ def _pieces(layout: Layout) -> Iterator[str | Array | Object]:
     yield "}"
 
 
-def _render(piece: int, section: Array | Object) -> DataFrame | str:
-    """The text of a short section, or the lines of any other, yet to be computed."""
-    lines = _lines(piece, section)
+def _render(section: Array | Object, files: Files, folder: str) -> list[bytes | str]:
+    """The text of a short section. Any other is written to ``folder``, and gives the paths of its parts in order."""
+    lines = _lines(section)
     if isinstance(section, Object | ShortArray):
-        return "\n".join(row.line for row in sorted(lines.collect()))
-    return lines
+        return [("\n".join(row.line for row in sorted(lines.collect())) + "\n").encode()]
+    ranges = lines.repartitionByRange("entry").sortWithinPartitions("entry")
+    ranges.select("line").write.option("maxRecordsPerFile", 0).text(folder, compression="none")
+    return [f"{folder}/{name}" for name in sorted(files.names(folder), key=lambda name: int(name.split("-")[1]))]
 
 
-def _lines(piece: int, section: Array | Object) -> DataFrame:
+def _lines(section: Array | Object) -> DataFrame:
     shown = ", ".join(f"`{name}`" for name in section.rows.columns if name not in section.hidden)
     text = f"to_json(struct({shown}), map('ignoreNullFields', 'false')) AS text"
     if isinstance(section, Object):
-        rendered = section.rows.selectExpr("1 AS entry", text)
-        line = "substring(text, 2, length(text) - 2)"
+        return section.rows.selectExpr(text).selectExpr("1 AS entry", "substring(text, 2, length(text) - 2) AS line")
+    if isinstance(section, ShortArray):
+        rendered = section.rows.selectExpr(f"row_number() OVER (ORDER BY {section.order}) AS position", text)
     else:
-        rendered = section.rows.selectExpr(f"row_number() OVER (ORDER BY {section.order}) AS entry", text)
-        line = "if(entry = 1, text, ',' || text)"
-    return rendered.selectExpr(f"{piece} AS piece", "entry", f"{line} AS line")
+        keys, order = zip(*_sort_keys(section.order))
+        rendered = with_position(section.rows.selectExpr(*keys, text), order)
+    return rendered.selectExpr("position AS entry", "if(position = 1, text, ',' || text) AS line")
+
+
+def _sort_keys(order: str) -> Iterator[tuple[str, Column]]:
+    """Each term of an SQL order as an expression with a name, and the same order on that name."""
+    term = ""
+    for no, part in enumerate(order.split(",")):
+        term += part
+        if term.count("(") > term.count(")"):
+            term += ","
+            continue
+        value, direction, nulls = _SORT_TERM.fullmatch(term.strip()).groups()
+        sort = getattr(F, f"{direction or 'asc'}{f'_nulls_{nulls}' if nulls else ''}".lower())
+        yield f"{value} AS key_{no}", sort(f"key_{no}")
+        term = ""

@@ -7,6 +7,7 @@ from itertools import product
 import pytest
 from pyspark.errors import AnalysisException
 
+from meterhouse.files import Files
 from meterhouse.sinks.csv_files import read_csv, write_csv
 from meterhouse.sinks.document import Array, Object, ShortArray, read_leaves, write_document
 from meterhouse.tables import Table
@@ -66,6 +67,28 @@ def test_document_is_one_ordered_utf8_file_that_replaces_the_last(spark, tmp_pat
     ]
 
 
+def test_a_long_section_is_written_and_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    spark, path = spark.newSession(), tmp_path / "board.json"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    parts, names = [], Files.names
+
+    def noted_names(files, folder):
+        parts.extend(names(files, folder))
+        return names(files, folder)
+
+    monkeypatch.setattr(Files, "names", noted_names)
+    rows = spark.range(3000).selectExpr("id", "id % 7 AS position")
+    write_document(spark, {"outer": {"list": Array(rows, "position DESC, id", hidden=("position",))}}, str(path))
+    ids = sorted(range(3000), key=lambda no: (-(no % 7), no))
+    assert json.loads(path.read_bytes()) == {"outer": {"list": [{"id": no} for no in ids]}}
+    assert len(parts) > 1
+
+    leaves = read_leaves(spark, str(path)).selectExpr("entry", "number_value", "spark_partition_id() AS task").collect()
+    assert sorted(leaf[:2] for leaf in leaves) == sorted((f"list.{at}", no) for at, no in enumerate(ids, 1))
+    assert len({leaf.task for leaf in leaves}) > 1
+
+
 def test_document_never_takes_the_place_of_a_folder(spark, tmp_path):
     (tmp_path / "folder").mkdir()
     with pytest.raises(IsADirectoryError):
