@@ -57,14 +57,12 @@ class Files:
 
     def read_note(self, path: str) -> str:
         """The text of a small file, or '' if there is none."""
+        return self.read_bytes(path).decode() if self.exists(path) else ""
+
+    def read_bytes(self, path: str) -> bytes:
         system, located = self._locate(path)
-        if not system.exists(located):
-            return ""
-        stream = system.open(located)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        with closing(system.open(located)) as stream:
+            return bytes(stream.readAllBytes())
 
     def write_note(self, path: str, text: str) -> None:
         self.write_bytes(path, text.encode())

@@ -47,9 +47,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return the written copy, which lasts as long as the application."""
-    return _copy(rows, new_folder(rows.sparkSession, "stage"))
+    return _copy(rows, new_folder(rows.sparkSession, "stage"), compression)
 
 
 @contextmanager
@@ -78,6 +78,6 @@ def leaving_nothing_behind(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_RUN_FOLDER_SETTING, outer)
 
 
-def _copy(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _copy(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -45,8 +45,8 @@ def test_the_nightly_sync_looks_only_above_the_mark(warehouse, landing):
 def test_the_nightly_sync_stages_no_full_item_at_or_below_the_mark(warehouse, landing, monkeypatch):
     copy, staged_ids = scratch._copy, []
 
-    def watching(rows, path):
-        written = copy(rows, path)
+    def watching(*arguments):
+        written = copy(*arguments)
         if "content" in written.columns:
             staged_ids.extend(rows_of(written, "id"))
         return written
