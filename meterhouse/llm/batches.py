@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,11 @@ def chunks(batches: Batches, max_bytes: int, column: str = "text") -> Batches:
             yield batch.slice(start, stop - start)
 
 
+def batched(rows: Iterator[tuple], schema: pa.Schema, size: int = 1024) -> Batches:
+    while some := list(islice(rows, size)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(schema)))
+
+
 def whole_groups(batches: Batches, *keys: str) -> Batches:
     """Cut batches that are sorted by ``keys`` anew, so that no group of rows spans two of them."""
     held = None
@@ -80,6 +85,12 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The reverse of :func:`flat_bytes`, without a copy of the bytes."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 class Words(NamedTuple):
     """The words of some texts: word ``i`` is ``distinct[index[i]]``, and ``per_text`` counts them."""
 
