@@ -11,11 +11,13 @@ from meterhouse.llm import (
     decontamination,
     importance,
     kneser_ney,
+    language_id,
     line_dedup,
     packing,
     quality,
     simhash,
     suffix_dedup,
+    token_alignment,
     warc,
 )
 from meterhouse.operators.skew import broadcast_if_few
@@ -23,19 +25,21 @@ from meterhouse.scratch import new_folder, staged
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 _HELD_OUT = "crc32(binary(string(doc_id))) % 7 <=> 2"
+_LABEL_HELD_OUT = "crc32(binary(string(doc_id))) % 3 <=> 1"
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def default_tokenizer() -> str:
-    """The tokenizer file in the local folder that the environment variable TOKENIZER_DIR names."""
+def default_tokenizer(name: str = TOKENIZER) -> str:
+    """A tokenizer file in the local folder that the environment variable TOKENIZER_DIR names."""
     if "TOKENIZER_DIR" not in os.environ:
-        raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER}")
-    return f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{TOKENIZER}"
+        raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
 
 
 def archived_pages(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
@@ -125,3 +129,19 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the runs of lines that occurred earlier, and where those lay."""
     return line_dedup.remove_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_files: tuple[str, str] | None = None) -> DataFrame:
+    """How well two tokenizers agree on each document, with a digest of its groups of tokens."""
+    files = tokenizer_files or map(default_tokenizer, ALIGNED_TOKENIZERS)
+    alignment = token_alignment.align_tokenizers(read_table(spark, folder, "documents"), *files)
+    digest = named(groups_sha256="if(n_groups = 0, '', sha2(groups, 256))")
+    return alignment.documents(*token_alignment.MEASURES, *digest)
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn the languages from the labels of two thirds of the documents, and predict those of all."""
+    docs = read_table(spark, folder, "documents")
+    model = language_id.train_identifier(docs.where(f"NOT ({_LABEL_HELD_OUT})"))
+    predicted = language_id.identify_languages(docs, model)
+    return predicted.select("doc_id", *named(held_out=_LABEL_HELD_OUT), "lang_pred", "score")

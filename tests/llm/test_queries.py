@@ -17,6 +17,7 @@ from tests.llm.test_decontamination import WORD
 from tests.llm.test_packing import tokenizer_file
 from tests.llm.test_quality import base_counts
 from tests.llm.test_simhash import components, fingerprint
+from tests.llm.test_token_alignment import plain_alignment
 
 
 def columns(data_dir, table, *names):
@@ -115,3 +116,18 @@ def test_repeated_strings(spark, data_dir, texts):
 def test_repeated_lines(spark, data_dir, texts):
     found = picked(queries.repeated_lines(spark, data_dir), "n_lines", "n_removed", "text")
     assert found == test_line_dedup.brute_force(texts, 3, 50)
+
+
+def test_aligned_tokens(spark, data_dir, texts):
+    expected, _ = plain_alignment(list(texts.items()))
+    digested = {(*row, groups and hashlib.sha256(groups.encode()).hexdigest()) for *row, groups in expected}
+    assert set(map(tuple, queries.aligned_tokens(spark, data_dir).collect())) == digested
+
+
+def test_predicted_languages(spark, data_dir):
+    truth = dict(columns(data_dir, "documents", "doc_id", "lang"))
+    found = by_id(queries.predicted_languages(spark, data_dir))
+    held_out = {no for no in truth if zlib.crc32(str(no).encode()) % 3 == 1}
+    assert found.keys() == truth.keys() and {no for no, row in found.items() if row["held_out"]} == held_out
+    assert all(0 <= row["score"] <= 1 for row in found.values())
+    assert np.mean([found[no]["lang_pred"] == truth[no] for no in held_out]) > 0.97
