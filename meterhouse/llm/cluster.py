@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sized
 from contextlib import contextmanager
 from functools import cache, partial
 from pathlib import Path
@@ -77,6 +77,28 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
     system.move(unfinished, path)
 
 
+def write_arrays(uri: str, arrays: Mapping[str, Sized]) -> None:
+    """Store named arrays of any lengths in one file."""
+    batch = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(own)], own) for name, own in arrays.items()})
+    with create_file(uri) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
+        writer.write(batch)
+
+
+def read_arrays(uri: str) -> dict[str, pa.Array]:
+    return _arrays_in(open_file(uri))
+
+
+def map_arrays(path: str) -> dict[str, pa.Array]:
+    """Like :func:`read_arrays` for a local file, whose pages the workers of a machine then share."""
+    return _arrays_in(pa.memory_map(path))
+
+
+def _arrays_in(file: pa.NativeFile) -> dict[str, pa.Array]:
+    with file:
+        batch = pa.ipc.open_file(file).get_batch(0)
+    return {name: batch[name].values for name in batch.column_names}
+
+
 def mount(spark: SparkSession, uri: str) -> None:
     """Give every executor a finished folder on a disk of its own, unless the folder is mounted there."""
     if urlparse(uri).scheme != "file":

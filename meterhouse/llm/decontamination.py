@@ -1,38 +1,40 @@
-"""Finds passages of a benchmark's questions and answers in a corpus, with an Aho-Corasick automaton.
+"""Finds passages of a benchmark's questions and answers in a corpus, with one Aho-Corasick automaton.
 
 Both sides are normalised alike: A-Z is lower-cased, and all other ASCII but letters and digits
-separates words. The automaton holds every window of every item and reads each text once, at a cost
-that does not depend on the number of items. No text is shuffled.
+separates words. The automaton holds every window of every item, so each text is read once however
+large the benchmark is. Workers memory-map it from the shared folder, and no text is shuffled.
 """
 
 from __future__ import annotations
 
-import math
-import string
-from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
+from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from meterhouse.files import Files
 from meterhouse.functions.expressions import named
-from meterhouse.llm.batches import Batches, as_bytes, chunks, merged
-from meterhouse.llm.cluster import map_batches
-from meterhouse.llm.corpus import identified, spread, texts, whole_text, without
-from meterhouse.scratch import stage, staged
-
-_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
-_NORMALISE = bytes.maketrans(
-    string.ascii_uppercase.encode() + _SEPARATORS, string.ascii_lowercase.encode() + b" " * len(_SEPARATORS)
-)
+from meterhouse.llm.automaton import UNKNOWN, Automaton, build_automaton
+from meterhouse.llm.batches import Batches, chunks, cut_bytes, flat_bytes, merged, ranges, run_starts
+from meterhouse.llm.cluster import map_arrays, map_batches, mount, mounted_path, ship_library, write_arrays
+from meterhouse.llm.corpus import identified, spread, texts, whole_text
+from meterhouse.scratch import new_folder
+
+# The automaton takes about 25 bytes for each byte of the benchmark, and building it twice as much.
+MAX_BENCHMARK_BYTES = 256 << 20
+
 _SPACE = ord(" ")
-_CHUNK_BYTES = 4 << 20
+_NORMALISED = np.array([_SPACE if code < 128 and not chr(code).isalnum() else code for code in range(256)], np.uint8)
+_NORMALISED[ord("A") : ord("Z") + 1] += ord("a") - ord("A")
+_CHUNK_BYTES = 2 << 20
+_FILE = "automaton.arrow"
 
 _SPAN = pa.struct(dict.fromkeys(("first_word", "stop_word", "start", "stop"), pa.int64()))
 _FOUND = pa.schema(
@@ -40,9 +42,7 @@ _FOUND = pa.schema(
 )
 
 
-def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, *, window_words: int = 10, max_pattern_bytes: int = 4 << 20
-) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window_words: int = 10) -> DataFrame:
     """For each ``doc_id``, the passages that equal a window of a benchmark row (item_id, text).
 
     A window is ``window_words`` consecutive words, or a whole item of fewer. Of the ``n_words``,
@@ -54,154 +54,130 @@ def find_contamination(
     Documents without an id are left out, and of rows sharing one the greatest text counts.
     No documents give no rows. Texts of any length are read whole, and other columns are ignored.
 
-    The automaton is broadcast, and takes some 50 times the size of its windows in each worker.
-    Windows beyond ``max_pattern_bytes`` go to further automata, at one more scan each and with the
-    same result.
+    The automaton is built on the driver, so a benchmark of over ``MAX_BENCHMARK_BYTES`` is refused.
     """
-    with _window_shares(benchmark, window_words, max_pattern_bytes) as shares:
-        return _find(identified(docs), shares)
+    matcher = _build_matcher(benchmark, window_words)
+    found = map_batches(texts(identified(docs)), _scan, from_arrow_schema(_FOUND), matcher=matcher)
+    hit_words = "aggregate(spans, 0L, (words, span) -> words + span.stop_word - span.first_word)"
+    return found.select("doc_id", "n_words", *named(n_hit=hit_words), "spans", "item_ids")
 
 
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, *, window_words: int = 10, max_pattern_bytes: int = 4 << 20
-) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window_words: int = 10) -> DataFrame:
     """The documents in which :func:`find_contamination` finds nothing, with all their columns.
 
-    With one automaton this is a filter on the scan, however many documents go.
+    This is a filter on the scan, however many documents go.
     """
-    docs = identified(docs)
-    with _window_shares(benchmark, window_words, max_pattern_bytes) as shares:
-        if len(shares) == 1:
-            return spread(docs).where(_is_clean(_broadcast_matcher(shares[0])))
-        return without(docs, _find(docs, shares).where("n_hit > 0"))
+    matcher = _build_matcher(benchmark, window_words)
 
+    @F.arrow_udf("boolean")
+    def is_clean(some_texts: pa.Array) -> pa.Array:
+        parts = chunks([pa.record_batch({"text": some_texts})], _CHUNK_BYTES)
+        hits = [np.bincount(matcher.search(part["text"]).owners, minlength=len(part)) for part in parts]
+        return pa.array(np.concatenate(hits) == 0)
 
-@contextmanager
-def _window_shares(benchmark: DataFrame, window_words: int, max_pattern_bytes: int) -> Iterator[list[DataFrame]]:
-    """The benchmark's distinct windows, in shares that each fit one automaton."""
-    if window_words < 1:
-        raise ValueError("window_words must be positive")
-    items = benchmark.select(*named(item_id="string(item_id)", text="coalesce(text, '')"))
-    windows = map_batches(items, _windows, "item_id string, pattern binary", width=window_words)
-    with staged(windows.distinct()) as windows:
-        size = windows.selectExpr("sum(length(pattern) + nvl(octet_length(item_id), 0))").first()[0]
-        parts = math.ceil((size or 1) / max_pattern_bytes)
-        yield [windows.where(f"pmod(xxhash64(pattern, item_id), {parts}) = {part}") for part in range(parts)]
+    ship_library(docs.sparkSession)
+    # Marked so, the function is not copied into other filters and evaluated a second time.
+    return spread(identified(docs)).where(is_clean.asNondeterministic()(whole_text()))
 
 
-def _broadcast_matcher(share: DataFrame) -> Broadcast[_Matcher]:
-    return share.sparkSession.sparkContext.broadcast(_Matcher(share.toArrow()))
+class _Words(NamedTuple):
+    """The normalised words of some texts, and the ``offsets`` between which those of each text lie."""
 
+    spellings: pa.Array
+    offsets: np.ndarray
 
-def _is_clean(matcher: Broadcast[_Matcher]) -> Column:
-    @F.arrow_udf("boolean")
-    def is_clean(some_texts: pa.Array) -> pa.Array:
-        normalised = (_spaced(_words(text.as_py())) for text in some_texts.cast(pa.large_binary()))
-        return pa.array([not any(matcher.value.matches(text)) for text in normalised], pa.bool_())
 
-    # Marked so, the function is not copied into other filters and evaluated a second time.
-    return is_clean.asNondeterministic()(whole_text())
-
-
-def _find(docs: DataFrame, shares: list[DataFrame]) -> DataFrame:
-    schema, scans = from_arrow_schema(_FOUND), []
-    for matcher in map(_broadcast_matcher, shares):
-        scans.append(map_batches(texts(docs), _scan, schema, matcher=matcher))
-        if len(shares) > 1:
-            scans[-1] = stage(scans[-1])
-            matcher.destroy()
-    found = reduce(DataFrame.union, scans)
-    if len(shares) > 1:
-        lists = {name: f"flatten(collect_list({name}))" for name in ("spans", "item_ids")}
-        found = map_batches(found.groupBy("doc_id", "n_words").agg(*named(**lists)), _merge_scans, schema)
-    hit_words = "aggregate(spans, 0L, (words, span) -> words + span.stop_word - span.first_word)"
-    return found.select("doc_id", "n_words", *named(n_hit=hit_words), "spans", "item_ids")
+class _Hits(NamedTuple):
+    """Each text's number of words, and for each occurrence of a window its text, words and state."""
 
+    n_words: np.ndarray
+    owners: np.ndarray
+    first_words: np.ndarray
+    stop_words: np.ndarray
+    states: np.ndarray
 
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMALISE).split()
 
+@dataclass
+class _Matcher:
+    """Travels as the name of its folder."""
 
-def _spaced(words: list[bytes]) -> bytes:
-    """With a space at either end, a pattern matches whole words only."""
-    return b" %b " % b" ".join(words)
+    uri: str
 
+    def search(self, some_texts: pa.Array) -> _Hits:
+        """The occurrences in order of their texts. An unknown word between two texts keeps them apart."""
+        automaton = Automaton(*(self._arrays[name].to_numpy() for name in Automaton._fields))
+        words = _split(some_texts)
+        numbers = pc.index_in(words.spellings, value_set=self._arrays["vocabulary"]).fill_null(-1).to_numpy() + 1
+        ends, states = automaton.find(np.insert(numbers, words.offsets[:-1], UNKNOWN))
+        order, text_starts = np.argsort(ends), words.offsets + np.arange(len(words.offsets))
+        owners = np.searchsorted(text_starts, ends[order]) - 1
+        stops = ends[order] - text_starts[owners]
+        return _Hits(np.diff(words.offsets), owners, stops - automaton.depths(states[order]), stops, states[order])
 
-def _windows(batches: Batches, width: int) -> Batches:
-    for chunk in chunks(batches, _CHUNK_BYTES // width):
-        ids, patterns = [], []
-        for item_id, words in zip(chunk["item_id"].to_pylist(), map(_words, as_bytes(chunk["text"]))):
-            starts = range(max(len(words) - width + 1, 1) if words else 0)
-            patterns += [_spaced(words[start : start + width]) for start in starts]
-            ids += [item_id] * len(starts)
-        yield pa.record_batch({"item_id": pa.array(ids, pa.string()), "pattern": pa.array(patterns, pa.binary())})
+    def items(self, states: np.ndarray) -> list[str]:
+        """The sorted ids of the items that have a window which ends in one of the states."""
+        window_states, window_items = (self._arrays[name].to_numpy() for name in ("window_states", "window_items"))
+        firsts, stops = (np.searchsorted(window_states, np.unique(states), side) for side in ("left", "right"))
+        return sorted(self._arrays["item_ids"].take(np.unique(window_items[ranges(firsts, stops - firsts)])).tolist())
 
+    @cached_property
+    def _arrays(self) -> dict[str, pa.Array]:
+        return map_arrays(f"{mounted_path(self.uri)}/{_FILE}")
 
-class _Matcher:
-    """Travels as a table of windows, from which each worker builds the automaton once."""
-
-    def __init__(self, windows: pa.Table) -> None:
-        self._windows = windows
-        self._automaton: ahocorasick.Automaton | None = None
-
-    def matches(self, spaced: bytes) -> Iterator[tuple[int, tuple[int, list[str]]]]:
-        """The last byte of each occurrence of a window, with the window's number of words and its items."""
-        if self._automaton is None:
-            self._automaton = self._build()
-        return self._automaton.iter(spaced.decode("latin-1")) if len(self._windows) else iter(())
-
-    def _build(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for item_id, pattern in zip(*self._windows.select(["item_id", "pattern"]).to_pydict().values()):
-            key = pattern.decode("latin-1")
-            if key not in automaton:
-                automaton.add_word(key, (key.count(" ") - 1, []))
-            if item_id is not None:
-                automaton.get(key)[1].append(item_id)
-        automaton.make_automaton()
-        return automaton
-
-
-def _scan(batches: Batches, matcher: Broadcast[_Matcher]) -> Batches:
+
+def _build_matcher(benchmark: DataFrame, window_words: int) -> _Matcher:
+    if window_words < 1:
+        raise ValueError("window_words must be positive")
+    spark, rows = benchmark.sparkSession, benchmark.select(*named(item_id="string(item_id)"), whole_text()).distinct()
+    size = rows.selectExpr("nvl(sum(1L + octet_length(text) + nvl(octet_length(item_id), 0)), 0)").first()[0]
+    if size > MAX_BENCHMARK_BYTES:
+        raise ValueError(f"the benchmark has {size} bytes, more than MAX_BENCHMARK_BYTES = {MAX_BENCHMARK_BYTES}")
+    item_ids, item_texts = (column.combine_chunks() for column in rows.toArrow().columns)
+    words, items = _split(item_texts), item_ids.dictionary_encode()
+    vocabulary, sizes = words.spellings.dictionary_encode(), np.diff(words.offsets)
+
+    windows = np.maximum(sizes - window_words + 1, sizes > 0)
+    starts, lengths = ranges(words.offsets[:-1], windows), np.repeat(np.minimum(sizes, window_words), windows)
+    automaton, states = build_automaton(vocabulary.indices.to_numpy() + 1, starts, lengths)
+    owners = np.repeat(items.indices.fill_null(-1).to_numpy(), windows)
+    named_windows = np.flatnonzero(owners >= 0)
+    order = named_windows[np.argsort(states[named_windows])]
+
+    uri = Files(spark).uri(new_folder(spark, "benchmark"))
+    lists = {"vocabulary": vocabulary.dictionary, "item_ids": items.dictionary}
+    by_state = {"window_states": states[order].astype(np.int32), "window_items": owners[order]}
+    write_arrays(f"{uri}/{_FILE}", {**automaton._asdict(), **lists, **by_state})
+    mount(spark, uri)
+    return _Matcher(uri)
+
+
+def _split(some_texts: pa.Array) -> _Words:
+    data, offsets = flat_bytes(some_texts)
+    data = _NORMALISED.take(data)
+    in_word = data != _SPACE
+    after_gap = np.append(True, ~in_word)
+    after_gap[offsets] = True
+    begins = in_word & after_gap[:-1]
+    letters = data[in_word]
+    spellings = cut_bytes(letters, np.append(np.flatnonzero(begins[in_word]), len(letters)))
+    return _Words(spellings, np.searchsorted(np.flatnonzero(begins), offsets))
+
+
+def _scan(batches: Batches, matcher: _Matcher) -> Batches:
     for chunk in chunks(batches, _CHUNK_BYTES):
-        documents = zip(chunk["doc_id"].to_pylist(), as_bytes(chunk["text"]))
-        rows = [{"doc_id": doc_id, **_scan_text(text, matcher.value)} for doc_id, text in documents]
-        yield pa.RecordBatch.from_pylist(rows, _FOUND)
-
-
-def _scan_text(text: bytes, matcher: _Matcher) -> dict:
-    words = _words(text)
-    spaced = _spaced(words)
-    matches = list(matcher.matches(spaced))
-    if not matches:
-        return {"n_words": len(words), "spans": [], "item_ids": []}
-    ends, windows = zip(*matches)
-    stop_words = np.searchsorted(np.flatnonzero(np.frombuffer(spaced, np.uint8) == _SPACE), ends).tolist()
-    runs = merged((stop - width, stop) for stop, (width, _) in zip(stop_words, windows))
-    starts, stops = _word_offsets(text)
-    return {
-        "n_words": len(words),
-        "spans": [(first, stop, starts[first], stops[stop - 1]) for first, stop in runs],
-        "item_ids": sorted({item for _, items in windows for item in items}),
-    }
-
-
-def _word_offsets(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        hits = matcher.search(chunk["text"])
+        spans, items = [[]] * len(chunk), [[]] * len(chunk)
+        for own in (slice(*bounds) for bounds in pairwise([*run_starts(hits.owners), len(hits.owners)])):
+            row = hits.owners[own.start]
+            starts, stops = _word_offsets(flat_bytes(chunk["text"].slice(row, 1))[0])
+            runs = merged(zip(hits.first_words[own].tolist(), hits.stop_words[own].tolist()))
+            spans[row] = [(first, stop, starts[first], stops[stop - 1]) for first, stop in runs]
+            items[row] = matcher.items(hits.states[own])
+        yield pa.record_batch([chunk["doc_id"], hits.n_words, spans, items], schema=_FOUND)
+
+
+def _word_offsets(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The code points of the original text at which each normalised word starts and stops."""
-    in_word = np.frombuffer(text.translate(_NORMALISE), np.uint8) != _SPACE
-    begins_character = np.frombuffer(text, np.uint8) & 0xC0 != 0x80
-    edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
-    edges = np.concatenate([[0], np.cumsum(begins_character)])[edges]
+    edges = np.flatnonzero(np.diff(_NORMALISED.take(text) != _SPACE, prepend=False, append=False))
+    edges = np.append(0, np.cumsum(text & 0xC0 != 0x80))[edges]
     return edges[0::2], edges[1::2]
-
-
-def _merge_scans(batches: Batches) -> Batches:
-    for batch in batches:
-        rows = batch.to_pylist()
-        for row in rows:
-            starts = {span["first_word"]: span["start"] for span in row["spans"]}
-            stops = {span["stop_word"]: span["stop"] for span in row["spans"]}
-            runs = merged((span["first_word"], span["stop_word"]) for span in row["spans"])
-            row["spans"] = [(first, stop, starts[first], stops[stop]) for first, stop in runs]
-            row["item_ids"] = sorted(set(row["item_ids"]))
-        yield pa.RecordBatch.from_pylist(rows, _FOUND)

@@ -1,8 +1,13 @@
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from meterhouse.llm import decontamination
+from meterhouse.llm.automaton import build_automaton
 from meterhouse.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.samples import (
     ODD_TEXTS,
@@ -39,10 +44,10 @@ TEXTS = dict(
 )
 
 
-def searched(text):
+def searched(text, benchmark=ITEMS):
     found = list(WORD.finditer(ascii_lower(text)))
     words, hit, items = [match[0] for match in found], [False] * len(found), set()
-    for item_id, item in ITEMS:
+    for item_id, item in benchmark:
         wanted = WORD.findall(ascii_lower(item))
         width = min(len(wanted), 10)
         windows = {tuple(wanted[at : at + width]) for at in range(len(wanted) - width + 1)} - {()}
@@ -53,25 +58,66 @@ def searched(text):
     return len(words), sum(hit), spans, sorted(map(str, items - {None}))
 
 
-@pytest.mark.parametrize("max_pattern_bytes", [1 << 20, 900])
-def test_hits_and_offsets_equal_a_plain_search_with_one_automaton_or_several(spark, max_pattern_bytes):
+def hits(result):
+    rows = by_id(result).items()
+    return {no: (row["n_words"], row["n_hit"], pairs_of(row["spans"]), row["item_ids"]) for no, row in rows}
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=6), max_size=8),
+    st.lists(st.integers(0, 3), max_size=40),
+)
+def test_the_automaton_finds_every_occurrence_across_its_lanes(patterns, text):
+    lengths, text = np.array(list(map(len, patterns)), int), text * 7
+    words = np.array([word for pattern in patterns for word in pattern] + [3])
+    automaton, states = build_automaton(words, np.cumsum(lengths) - lengths, lengths)
+    expected = {
+        (at + len(pattern) - 1, state)
+        for pattern, state in zip(patterns, states)
+        for at in range(len(text))
+        if text[at : at + len(pattern)] == pattern
+    }
+    assert sorted(zip(*automaton.find(np.array(text, int)))) == sorted(expected)
+
+
+def test_hits_and_offsets_equal_a_plain_search(spark):
     docs = with_clashing_columns(documents(spark, untidy_rows(TEXTS)), "n_hit", "item_id")
     benchmark = with_clashing_columns(table(spark, ITEMS, BENCHMARK), "pattern", "doc_id")
-    found = by_id(find_contamination(docs, benchmark, max_pattern_bytes=max_pattern_bytes))
-    found = {no: (row["n_words"], row["n_hit"], pairs_of(row["spans"]), row["item_ids"]) for no, row in found.items()}
+    found = hits(find_contamination(docs, benchmark))
     assert found == {no: searched(text) for no, text in TEXTS.items()}
     assert found[len(ODD_TEXTS)][3] == ["10", "2"]
 
 
-@pytest.mark.parametrize("max_pattern_bytes", [1 << 20, 900])
-def test_only_contaminated_documents_are_dropped(spark, max_pattern_bytes):
+def test_no_window_spans_two_documents(spark):
+    docs = documents(spark, {no: ("forty", "two")[no % 2] for no in range(60)}, partitions=1)
+    assert find_contamination(docs, table(spark, ITEMS, BENCHMARK)).where("n_hit > 0").isEmpty()
+
+
+def test_ten_thousand_items_take_one_scan(spark, capsys):
+    items = [(no, prose(no, 80, per_line=99)) for no in range(10_000)]
+    leaked = items[::500]
+    texts = {no: f"{prose(f'own {no}', 50)} {item[100:400]} é {item[:30]}" for no, item in leaked}
+    result = find_contamination(documents(spark, texts), table(spark, items, BENCHMARK))
+    result.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert hits(result) == {no: searched(text, leaked) for no, text in texts.items()}
+
+
+def test_a_benchmark_too_large_for_the_driver_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_BYTES", 100)
+    with pytest.raises(ValueError, match="MAX_BENCHMARK_BYTES"):
+        find_contamination(documents(spark, TEXTS), table(spark, ITEMS, BENCHMARK))
+
+
+def test_only_contaminated_documents_are_dropped(spark):
     docs = with_clashing_columns(documents(spark, TEXTS), "n_hit")
-    left = drop_contaminated(docs, table(spark, ITEMS, BENCHMARK), max_pattern_bytes=max_pattern_bytes)
+    left = drop_contaminated(docs, table(spark, ITEMS, BENCHMARK))
     assert left.columns == docs.columns
     assert set(by_id(left)) == {no for no, text in TEXTS.items() if not searched(text)[1]}
 
 
-def test_dropping_with_one_automaton_needs_no_join(spark, capsys):
+def test_dropping_needs_no_join(spark, capsys):
     drop_contaminated(documents(spark, {1: QUESTION}), table(spark, ITEMS, BENCHMARK)).explain()
     plan = capsys.readouterr().out
     assert plan.count("ArrowEvalPython") == 1 and not re.search("Join|Exchange", plan)
