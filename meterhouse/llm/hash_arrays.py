@@ -1,13 +1,17 @@
 """Read-only maps from 64-bit hashes to rows of counts, as sorted arrays that workers memory-map.
 
-The leading bits of a hash choose a file, and the next ones a short stretch of its sorted array, so
+The leading bits of a hash choose a shard, and the next ones a short stretch of its sorted array, so
 only 32 further bits are stored. An absent hash is taken for a present one about once in 300 million
 lookups, at any size; an exact map stores whole hashes instead. Few rows of counts are distinct, so
 an entry holds just the number of its row.
+
+Shards are as many as counting needs, but are then joined into a few files. All shards of a file are
+searched in one pass, so the cost of a lookup does not depend on their number.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
@@ -16,12 +20,10 @@ import numpy as np
 import pyarrow as pa
 
 from meterhouse.llm.batches import hash_rows, run_starts
-from meterhouse.llm.cluster import create_file, mounted_path
+from meterhouse.llm.cluster import create_file, mounted_path, read_arrays, write_arrays
 
 _ENTRIES_PER_STRETCH = 16
-
-# Of one map; an operating system allows a process only so many mappings.
-_MAX_MAPPED_FILES = 8192
+_MOST_FILE_BITS = 4
 
 
 class _Shard(NamedTuple):
@@ -33,18 +35,26 @@ class _Shard(NamedTuple):
 
 @dataclass
 class HashArrays:
-    """A map in ``2 ** shard_bits`` files under ``uri``, whose rows have ``columns`` counts."""
+    """A map under ``uri`` in ``2 ** shard_bits`` shards, whose rows have ``columns`` counts."""
 
     uri: str
     shard_bits: int
     columns: int
     exact: bool = False
-    _mapped: dict[int, _Shard] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _mapped: dict[int, np.ndarray] = field(default_factory=dict, init=False, repr=False, compare=False)
+
+    @property
+    def file_bits(self) -> int:
+        return min(self.shard_bits, _MOST_FILE_BITS)
+
+    @property
+    def _shards_per_file(self) -> int:
+        return 1 << self.shard_bits - self.file_bits
 
-    def write_shard(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
-        """Store a shard's sorted hashes, with one array of ``counts`` per column."""
+    def write_shard(self, staging: str, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
+        """Put a shard's sorted hashes, with one array of ``counts`` per column, in the folder ``staging``."""
         bits = (len(hashes) // _ENTRIES_PER_STRETCH).bit_length()
-        stretch, remainders = self._split(hashes, bits)
+        stretch, remainders = self._split(hashes, np.uint64(bits))
         encoded = pa.array(hash_rows(counts)).dictionary_encode()
         row_numbers = encoded.indices.to_numpy()
         examples = np.empty(len(encoded.dictionary), np.int64)
@@ -55,58 +65,72 @@ class HashArrays:
             _narrow(row_numbers),
             _narrow(counts[:, examples].T.ravel()),
         )
-        batch = pa.record_batch([pa.ListArray.from_arrays([0, len(array)], array) for array in arrays], _Shard._fields)
-        with create_file(f"{self.uri}/{shard}.arrow") as sink, pa.ipc.new_file(sink, batch.schema) as writer:
-            writer.write(batch)
+        write_arrays(f"{staging}/{shard}.arrow", arrays._asdict())
 
-    def look_up(self, hashes: np.ndarray) -> np.ndarray:
-        """The counts of the given hashes, one array per column, with zeros for those that are absent.
+    def join_shards(self, staging: str, file: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Write a file from its staged shards, one at a time. It ends in a directory of their arrays.
 
-        They come in the narrowest unsigned type that holds them.
+        Yields for each shard the first count of its distinct rows, and the number of entries with that row.
         """
-        rows, places, filled = [np.zeros((1, self.columns), np.uint8)], np.zeros(len(hashes), np.int64), 1
-        shards = _narrow(hashes >> 64 - self.shard_bits)
-        order = np.argsort(shards, kind="stable")
-        for start, stop in pairwise([*run_starts(shards[order]), len(order)]):
+        directory = []
+        with create_file(f"{self.uri}/{file}.bin") as sink:
+            for number in range(file * self._shards_per_file, (file + 1) * self._shards_per_file):
+                shard = _Shard(*(array.to_numpy() for array in read_arrays(f"{staging}/{number}.arrow").values()))
+                directory.append([(len(shard.stretches) - 1).bit_length() - 1])
+                for array in shard:
+                    directory[-1] += [sink.tell(), array.itemsize]
+                    sink.write(array.tobytes() + bytes(-array.nbytes % 8))
+                yield shard.rows[:: self.columns].astype(np.int64), np.bincount(shard.row_numbers)
+            sink.write(np.array(directory, np.int64).T.tobytes())
+
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        """The counts of the given hashes, one array per column, with zeros for those that are absent."""
+        counts = np.zeros((self.columns, len(hashes)), np.uint64)
+        files = _narrow(hashes >> 64 - self.file_bits)
+        order = np.argsort(files, kind="stable")
+        for start, stop in pairwise([*run_starts(files[order]), len(order)]):
             asked = order[start:stop]
-            shard = self._map(int(shards[asked[0]]))
-            if len(shard.remainders):
-                present, entries = self._search(shard, hashes[asked])
-                rows.append(shard.rows.reshape(-1, self.columns).take(shard.row_numbers[entries], axis=0))
-                places[asked[present]] = filled + np.arange(len(entries))
-                filled += len(entries)
-        return np.concatenate(rows).take(places, axis=0).T
-
-    def frequencies(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first count of each of a shard's distinct rows, and the number of entries with that row."""
-        arrays = self._map(shard)
-        return arrays.rows[:: self.columns].astype(np.int64), np.bincount(arrays.row_numbers)
-
-    def _split(self, hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+            present, found = self._search(self._map(int(files[asked[0]])), hashes[asked])
+            counts[:, asked[present]] = found
+        return counts
+
+    def _split(self, hashes: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         in_shard = hashes << self.shard_bits
         remainders = hashes if self.exact else (in_shard >> 32 - bits).astype(np.uint32)
         return (in_shard >> 64 - bits).view(np.int64), remainders
 
-    def _search(self, shard: _Shard, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A binary search for all hashes at once, each in its own stretch."""
-        stretch, wanted = self._split(hashes, (len(shard.stretches) - 1).bit_length() - 1)
-        at = shard.stretches[stretch].astype(np.int64)
-        size = shard.stretches[stretch + 1] - at
+    def _search(self, file: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are present, and their counts: a binary search for all at once, each in its own stretch."""
+        directory = file[-(1 + 2 * len(_Shard._fields)) * self._shards_per_file :].view(np.int64)
+        bits, arrays = directory[: self._shards_per_file].view(np.uint64), directory[self._shards_per_file :]
+        layout = _Shard(*arrays.reshape(-1, 2, self._shards_per_file))
+        shards = (hashes >> 64 - self.shard_bits).view(np.int64) & self._shards_per_file - 1
+
+        stretch, wanted = self._split(hashes, bits[shards])
+        first, stop = _numbers(file, layout.stretches, shards, np.stack([stretch, stretch + 1])).view(np.int64)
+        remainders, base = file.view(wanted.dtype), (layout.remainders[0] // wanted.itemsize)[shards]
+        at, size = base + first, stop - first
         for _ in range(int(size.max() - 1).bit_length()):
             half = size >> 1
-            at += half * (shard.remainders.take(at + half, mode="clip") <= wanted)
+            at += half * (remainders[at + half] <= wanted)
             size -= half
-        present = (size > 0) & (shard.remainders.take(at, mode="clip") == wanted)
-        return present, at[present]
-
-    def _map(self, shard: int) -> _Shard:
-        if shard not in self._mapped:
-            if len(self._mapped) >= _MAX_MAPPED_FILES:
-                self._mapped.popitem()
-            with pa.memory_map(f"{mounted_path(self.uri)}/{shard}.arrow") as source:
-                batch = pa.ipc.open_file(source).get_batch(0)
-            self._mapped[shard] = _Shard(*(column.values.to_numpy() for column in batch.columns))
-        return self._mapped[shard]
+        present = np.flatnonzero((size > 0) & (remainders[at] == wanted))
+        rows = _numbers(file, layout.row_numbers, shards[present], (at - base)[present]).view(np.int64)
+        cells = rows * self.columns + np.arange(self.columns)[:, None]
+        return present, _numbers(file, layout.rows, shards[present], cells)
+
+    def _map(self, file: int) -> np.ndarray:
+        if file not in self._mapped:
+            self._mapped[file] = np.asarray(np.memmap(f"{mounted_path(self.uri)}/{file}.bin", "<u8", mode="r"))
+        return self._mapped[file]
+
+
+def _numbers(file: np.ndarray, layout: np.ndarray, shards: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Read from one array of each of the ``shards``, for which ``layout`` has the first byte and the bytes a number."""
+    starts, widths = layout
+    masks = ~np.uint64(0) >> (64 - 8 * widths).view(np.uint64)
+    at = starts[shards] + places * widths[shards]
+    return file[at >> 3] >> (8 * (at & 7)).view(np.uint64) & masks[shards]
 
 
 def _narrow(values: np.ndarray) -> np.ndarray:

@@ -62,7 +62,7 @@ def train_model(docs: DataFrame, folder: str, *, order: int = 3) -> LanguageMode
     """Count every row's whole text, repeated rows included, and store the model in a new ``folder``.
 
     A null or empty text is the end mark alone. A model of no rows knows only the unknown word, and
-    gives every text the probability 1.
+    gives every text the probability 1. Texts may have any length, and ids and other columns are ignored.
     """
     files = Files(docs.sparkSession)
     if order < 1:

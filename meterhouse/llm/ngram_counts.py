@@ -11,6 +11,8 @@ occurrences. So only the few longer n-grams that do repeat send anything down: w
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
@@ -20,13 +22,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.files import Files
 from meterhouse.functions.expressions import named
 from meterhouse.llm import tallies
 from meterhouse.llm.batches import Batches, as_bytes, chunks, hash_each, hash_rows, ranges, sliding, split_words
 from meterhouse.llm.cluster import map_batches, mount, releasing_shuffles
 from meterhouse.llm.hash_arrays import HashArrays
 from meterhouse.llm.tallies import NO_PARCELS, PARCEL_SCHEMA, Tallies
-from meterhouse.scratch import workspace
+from meterhouse.scratch import shared_folder, workspace
 
 CHUNK_BYTES = 3 << 20
 TOKENS_PER_SHARD = 1_000_000
@@ -84,8 +87,9 @@ def count_ngrams(texts: DataFrame, uri: str, order: int) -> list[tuple[HashArray
 
     with workspace(spark) as keep, releasing_shuffles(spark):
         counted = map_batches(texts, _tally_words, PARCEL_SCHEMA, layout=words)
-        word_counts = keep(words.sum_shards(counted, partial(_store_words, vocabulary, unigrams)))
-        found = {0: (vocabulary, _publish(spark, vocabulary))}
+        with _staging_folder(spark) as staging:
+            word_counts = keep(words.sum_shards(counted, partial(_store_words, vocabulary, staging, unigrams)))
+            found = {0: (vocabulary, _publish(spark, vocabulary, staging))}
 
         bits = _shard_bits(found[0][1].total, TOKENS_PER_SHARD)
         layouts = {n: Tallies(n, 1 if n == order else _SUMS, bits, tallies.FAN_OUT_BITS) for n in range(2, order + 1)}
@@ -95,12 +99,19 @@ def count_ngrams(texts: DataFrame, uri: str, order: int) -> list[tuple[HashArray
             layout = layouts[n]
             counted = map_batches(texts, _tally_ngrams, PARCEL_SCHEMA, layout=layout, vocabulary=vocabulary)
             table = HashArrays(f"{uri}/{n}-grams-{model}", layout.shard_bits, columns=1 if n == order else 5)
-            store = partial(_store_ngrams, table, n, layouts.get(n - 1))
-            corrections = keep(layout.sum_shards((counted if n > 1 else word_counts).union(corrections), store))
-            found[n] = table, _publish(spark, table)
+            with _staging_folder(spark) as staging:
+                store = partial(_store_ngrams, table, staging, n, layouts.get(n - 1))
+                corrections = keep(layout.sum_shards((counted if n > 1 else word_counts).union(corrections), store))
+                found[n] = table, _publish(spark, table, staging)
     return [found[n] for n in range(order + 1)]
 
 
+@contextmanager
+def _staging_folder(spark: SparkSession) -> Iterator[str]:
+    with Files(spark).temporary_folder(shared_folder(spark)) as folder:
+        yield Files(spark).uri(folder)
+
+
 def _shard_bits(amount: int, per_shard: int) -> int:
     return (max(amount - 1, 0) // per_shard).bit_length()
 
@@ -113,14 +124,14 @@ def _tally_words(batches: Batches, layout: Tallies) -> Batches:
 
 
 def _store_words(
-    vocabulary: HashArrays, unigrams: Tallies, shard: int, hashes: np.ndarray, tally: np.ndarray
+    vocabulary: HashArrays, staging: str, unigrams: Tallies, shard: int, hashes: np.ndarray, tally: np.ndarray
 ) -> pa.RecordBatch:
     words, occurrences = tally
     ranks = np.empty(len(words), np.uint64)
     ranks[np.argsort(~occurrences, kind="stable")] = np.arange(len(words))
     is_token = words != hash_each([_BEGIN])
     ids = np.where(is_token, (ranks << vocabulary.shard_bits) + (shard + _FIRST_WORD_ID), BEGIN_ID)
-    vocabulary.write_shard(shard, hashes, np.stack([occurrences * is_token, ids]))
+    vocabulary.write_shard(staging, shard, hashes, np.stack([occurrences * is_token, ids]))
     return unigrams.parcels(np.stack([ids, occurrences]))
 
 
@@ -135,7 +146,7 @@ def _tally_ngrams(batches: Batches, layout: Tallies, vocabulary: HashArrays) ->
 
 
 def _store_ngrams(
-    table: HashArrays, n: int, shorter: Tallies | None, shard: int, hashes: np.ndarray, tally: np.ndarray
+    table: HashArrays, staging: str, n: int, shorter: Tallies | None, shard: int, hashes: np.ndarray, tally: np.ndarray
 ) -> pa.RecordBatch:
     """Write a shard of the n-grams, and return the corrections that they make to the next shorter ones."""
     ids, occurrences, corrections = tally[:n], tally[n], tally[n + 1 :]
@@ -145,7 +156,7 @@ def _store_ngrams(
         counts = np.concatenate([occurrences - corrections[:3], corrections[3:]])
     is_predicted = ids[-1] != BEGIN_ID
     counts[0] *= is_predicted
-    table.write_shard(shard, hashes, counts)
+    table.write_shard(staging, shard, hashes, counts)
     if shorter is None:
         return NO_PARCELS
 
@@ -157,16 +168,18 @@ def _store_ngrams(
     return shorter.parcels(np.concatenate([np.stack(to_suffix), np.stack(to_context)], axis=1))
 
 
-def _publish(spark: SparkSession, table: HashArrays) -> Summary:
-    """Make a finished table readable for the workers, and sum it up."""
-    mount(spark, table.uri)
-    found = map_batches(spark.range(1 << table.shard_bits), _frequencies, "count long, n long", table=table)
+def _publish(spark: SparkSession, table: HashArrays, staging: str) -> Summary:
+    """Join the staged shards of a table, sum it up on the way, and make it readable for the workers."""
+    files = spark.range(0, 1 << table.file_bits, numPartitions=1 << table.file_bits)
+    found = map_batches(files, _join_shards, "count long, n long", table=table, staging=staging)
     sums = {"total": "count * n", "entries": "if(count > 0, n, 0)"}
     sums |= {name: f"if(count = {count}, n, 0)" for count, name in enumerate(Summary._fields[2:], start=1)}
-    return Summary(*found.agg(*named(**{name: f"nvl(sum({value}), 0)" for name, value in sums.items()})).first())
+    summary = Summary(*found.agg(*named(**{name: f"nvl(sum({value}), 0)" for name, value in sums.items()})).first())
+    mount(spark, table.uri)
+    return summary
 
 
-def _frequencies(batches: Batches, table: HashArrays) -> Batches:
-    for batch in batches:
-        for shard in batch["id"].to_pylist():
-            yield pa.record_batch(list(table.frequencies(shard)), ["count", "n"])
+def _join_shards(batches: Batches, table: HashArrays, staging: str) -> Batches:
+    for file in (file for batch in batches for file in batch["id"].to_pylist()):
+        for frequencies in table.join_shards(staging, file):
+            yield pa.record_batch(list(frequencies), ["count", "n"])

@@ -87,13 +87,17 @@ def test_the_recursion_that_scores_are_held_to_is_a_distribution(context):
 
 
 @pytest.mark.parametrize("exact", [False, True])
-def test_hash_arrays_find_what_was_stored_and_nothing_else(tmp_path, exact):
+@pytest.mark.parametrize("shard_bits", [0, 2, 10])
+def test_hash_arrays_find_what_was_stored_and_nothing_else_in_few_files(tmp_path, exact, shard_bits):
     rng = np.random.default_rng(1)
     stored, absent = (np.sort(rng.integers(0, 3 << 62, 5000, np.uint64)) for _ in range(2))
-    counts = np.stack([rng.integers(1, 4, 5000, np.uint64), rng.integers(0, 2**40, 5000, np.uint64)])
-    arrays = HashArrays(tmp_path.as_uri(), shard_bits=2, columns=2, exact=exact)
-    for shard in range(4):
-        arrays.write_shard(shard, stored[stored >> 62 == shard], counts[:, stored >> 62 == shard])
+    counts = np.stack([rng.integers(1, 4, 5000, np.uint64), 1 << rng.integers(0, 40, 5000, np.uint64)])
+    arrays, staging = HashArrays((tmp_path / "map").as_uri(), shard_bits, 2, exact), (tmp_path / "shards").as_uri()
+    for shard in range(1 << shard_bits):
+        own = stored >> 64 - shard_bits == shard
+        arrays.write_shard(staging, shard, stored[own], counts[:, own])
+    sizes = [n.sum() for file in range(1 << arrays.file_bits) for _, n in arrays.join_shards(staging, file)]
+    assert sum(sizes) == 5000 and len(list((tmp_path / "map").iterdir())) <= 16
     assert (arrays.look_up(stored[::-1]) == counts[:, ::-1]).all()
     assert not arrays.look_up(np.concatenate([absent, ~absent])).any()
 
