@@ -2,14 +2,15 @@
 
 With the hashes of all prefixes of a text, any two substrings are compared in constant time. A
 binary search then finds how far two suffixes agree, and the next byte orders them. The finished
-order is verified against the bytes, and made again with another base if hashes collided, so the
-result is always exact.
+order is verified against the bytes, and made again with another base if hashes collided. Some long
+strings, such as Thue-Morse words, collide modulo 2**64 under every base, so the last resort is to
+compare the bytes themselves. The result is always exact.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import count
+from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,9 @@ from xxhash import xxh3_64_intdigest
 
 from meterhouse.llm.batches import ranges
 
+_BASES_TRIED = 2
+_BYTES_AT_ONCE = 1 << 20
+
 
 class SuffixArray(NamedTuple):
     """Suffix numbers in ``order``, each with the bytes in ``common`` with the one before, -1 if it has none."""
@@ -49,41 +53,43 @@ def sort_suffixes(
 ) -> SuffixArray:
     """Sort the suffixes of the given starts and lengths, each within its group of neighbours.
 
-    ``groups`` gives, for each suffix, the numbers at which its group starts and stops.
+    ``groups`` gives, for each suffix, the numbers at which its group starts and stops. If ``bases``
+    are given, only they are tried.
     """
-    followers = np.flatnonzero(np.arange(len(starts)) > groups[0])
-    for base in bases or odd_bases():
-        suffixes = _HashedSuffixes(data, starts, lengths, base)
-        order = _merge_sort(suffixes, *groups)
-        before, after = order[followers - 1], order[followers]
-        common = np.full(len(order), -1)
-        common[followers] = suffixes.common_extension(before, after)
-        if suffixes.verify(before, after, common[followers]):
-            return SuffixArray(order, common)
-    raise ValueError("hashes collided under every base")
+    for base in bases or islice(odd_bases(), _BASES_TRIED):
+        if found := _sort(_HashedSuffixes(data, starts, lengths, base), groups):
+            return found
+    if bases:
+        raise ValueError("hashes collided under every base")
+    return _sort(_Suffixes(data, starts, lengths), groups)
 
 
-class _HashedSuffixes:
-    """Compares many pairs of suffixes at once. They are named by their numbers."""
+def _sort(suffixes: _Suffixes, groups: tuple[np.ndarray, np.ndarray]) -> SuffixArray | None:
+    """None if the order fails its verification."""
+    order = _merge_sort(suffixes, *groups)
+    followers = np.flatnonzero(np.arange(len(order)) > groups[0])
+    before, after = order[followers - 1], order[followers]
+    common = np.full(len(order), -1)
+    common[followers] = suffixes.common_extension(before, after)
+    return SuffixArray(order, common) if suffixes.verify(before, after, common[followers]) else None
 
-    def __init__(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, base: int) -> None:
+
+class _Suffixes:
+    """Compares many pairs of suffixes at once, byte for byte. They are named by their numbers."""
+
+    def __init__(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
         self._data, self._starts, self._lengths = data, starts, lengths
-        self._powers = powers(base, len(data) + 1)
-        self._prefixes = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(data * self._powers[:-1], out=self._prefixes[1:])
 
     def common_extension(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-        one, other = self._starts[ones], self._starts[others]
-        before_one, before_other = self._prefixes[one], self._prefixes[other]
-        # A substring's hash carries the power of its position, so each side is scaled by the other's.
-        scale_one, scale_other = self._powers[other], self._powers[one]
-        low, high = np.zeros(len(ones), np.int64), np.minimum(self._lengths[ones], self._lengths[others])
-        for _ in range(int(high.max(initial=0)).bit_length()):
-            middle = (low + high + 1) >> 1
-            hash_one = (self._prefixes[one + middle] - before_one) * scale_one
-            agree = hash_one == (self._prefixes[other + middle] - before_other) * scale_other
-            low, high = np.where(agree, middle, low), np.where(agree, high, middle - 1)
-        return low
+        common, agreeing = np.zeros(len(ones), np.int64), np.arange(len(ones))
+        while len(agreeing):
+            width = min(_BYTES_AT_ONCE // len(agreeing), self._lengths[ones[agreeing]].max()) + 1
+            offsets = common[agreeing, None] + np.arange(width)
+            one, other = (self._byte(side[agreeing, None], offsets) for side in (ones, others))
+            equal_bytes = np.logical_and.accumulate((one == other) & (one >= 0), axis=1).sum(axis=1)
+            common[agreeing] += equal_bytes
+            agreeing = agreeing[equal_bytes == width]
+        return common
 
     def compare(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Negative where the one sorts first, 0 where both are equal, and positive otherwise."""
@@ -101,7 +107,28 @@ class _HashedSuffixes:
         return np.where(offsets < self._lengths[suffixes], found, -1)
 
 
-def _merge_sort(suffixes: _HashedSuffixes, group_starts: np.ndarray, group_stops: np.ndarray) -> np.ndarray:
+class _HashedSuffixes(_Suffixes):
+    def __init__(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, base: int) -> None:
+        super().__init__(data, starts, lengths)
+        self._powers = powers(base, len(data) + 1)
+        self._prefixes = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(data * self._powers[:-1], out=self._prefixes[1:])
+
+    def common_extension(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        one, other = self._starts[ones], self._starts[others]
+        before_one, before_other = self._prefixes[one], self._prefixes[other]
+        # A substring's hash carries the power of its position, so each side is scaled by the other's.
+        scale_one, scale_other = self._powers[other], self._powers[one]
+        low, high = np.zeros(len(ones), np.int64), np.minimum(self._lengths[ones], self._lengths[others])
+        for _ in range(int(high.max(initial=0)).bit_length()):
+            middle = (low + high + 1) >> 1
+            hash_one = (self._prefixes[one + middle] - before_one) * scale_one
+            agree = hash_one == (self._prefixes[other + middle] - before_other) * scale_other
+            low, high = np.where(agree, middle, low), np.where(agree, high, middle - 1)
+        return low
+
+
+def _merge_sort(suffixes: _Suffixes, group_starts: np.ndarray, group_stops: np.ndarray) -> np.ndarray:
     """Bottom-up and stable. In a merge, each suffix finds its rank in the other run by bisection."""
     order, width = np.arange(len(group_starts)), 1
     while len(places := np.flatnonzero(group_stops - group_starts > width)):

@@ -90,3 +90,12 @@ def test_a_collision_is_noticed_and_sorted_out_with_another_base():
         sort_all(text, 99, bases=[1])
     order, _ = sort_all(text, 99, bases=[1, next(odd_bases())])
     assert order.tolist() == sorted(range(len(text)), key=lambda at: text[at:])
+
+
+def test_strings_that_collide_under_every_base_are_still_told_apart(spark):
+    word, complement = ("".join(letters[at.bit_count() % 2] for at in range(2048)) for letters in ("ab", "ba"))
+    text, starts = (complement + word + word + complement).encode(), np.array([0, 4096])
+    order, common = sort_suffixes(np.frombuffer(text, np.uint8), starts, np.full(2, 4096), run_bounds(np.zeros(2)))
+    assert (order.tolist(), common.tolist()) == ([1, 0], [-1, 0])
+    texts = {1: word + complement + complement + word, 2: text.decode(), 3: f"{word}-{complement}"}
+    assert removed(documents(spark, texts), 4096) == brute_force(texts, 4096)
