@@ -6,7 +6,8 @@ repetitive half and a random half would average out.
 
 Where that range lies depends on language and script, so it is learned from the whole corpus: for
 each of those and each doubling of the length, from the median ratio and the median deviation from
-it, which a minority of junk hardly moves. Wide fixed limits hold besides, whatever the corpus is like.
+it, which a minority of junk hardly moves. A band that rests on few texts leans on that of its whole
+language, that one on all languages of its script, and those on wide fixed limits, which always hold.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from meterhouse.llm.batches import hash_each, hash_rows, merged, sliding
 from meterhouse.llm.cluster import ship_library
 from meterhouse.llm.corpus import spread, whole_text
 from meterhouse.operators.skew import broadcast_if_few
-from meterhouse.scratch import stage, workspace
+from meterhouse.scratch import stage, staged
 
 _SYMBOLS = b"#*$%&|<>"
 _WHITE_SPACE = b" \t\n\v\f\r"
@@ -37,6 +38,7 @@ _NOT_WORD_CHARS = _WHITE_SPACE + bytes(range(0x80, 0xC0))
 _NORMAL_SCALE = 1.4826
 # No text is longer than 2 GB.
 _LAST_BIN = 31
+_ANY_LENGTH = -1
 
 _KIND = ["lang", "char_bytes"]
 _CELL = [*_KIND, "bin"]
@@ -60,10 +62,10 @@ class QualityRules:
     Limits are interpolated on the logarithm of the length and constant beyond the ends. The default
     leaves room for scripts of one to three bytes a letter, and shuts out Base64 from 1 KB on.
 
-    Within those outer limits, a band is learned wherever ``min_peers`` unrelated texts share a language,
-    script and length. It reaches ``deviations_below`` and ``deviations_above`` robust standard deviations,
-    of at least ``min_deviation``, from their median log ratio. There is more room above, since names,
-    numbers and foreign quotations all raise the ratio of sound prose.
+    Within those outer limits, bands are learned. A band reaches ``deviations_below`` and ``deviations_above``
+    robust standard deviations, of at least ``min_deviation``, from the median log ratio of its texts. There
+    is more room above, since names, numbers and foreign quotations all raise the ratio of sound prose. With
+    n unrelated texts it has the weight n / (n + ``prior_texts``) against the pooled band that it leans on.
     """
 
     min_words: int = 20
@@ -82,7 +84,7 @@ class QualityRules:
     )
     chunk_bytes: int = 1024
     max_odd_chunk_percent: int = 30
-    min_peers: int = 20
+    prior_texts: float = 5.0
     deviations_below: float = 3.0
     deviations_above: float = 6.0
     min_deviation: float = 0.015
@@ -100,7 +102,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     The counts are ``n_words``, the code points in them (``word_chars``), ``n_symbols`` of
     ``#*$%&|<>``, the lines with a word that equal an earlier one (``n_dup_lines``), and the words in
     windows that occur twice or more (``n_repeat_words``). Too few words or too many repeated ones
-    set ``base_failed``. Otherwise the ``ratio`` decides, and the ``n_odd_chunks`` outside their band.
+    set ``base_failed``. Otherwise the ``ratio`` must lie from ``min_ratio`` to ``max_ratio``, and the
+    ``n_odd_chunks`` outside their own band must be few.
 
     A value exactly on a limit passes. A null or empty text has no words and a null ratio. Every row
     gets its own verdict, whether its id is null or repeated, and no rows give no rows. The bands are
@@ -109,16 +112,25 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     """
     measured = stage(_measured(docs, F.col("doc_id"), rules))
     judged = _judged(measured, _learn_bands(measured, rules), rules)
-    return judged.select("doc_id", *_COUNTS, "n_odd_chunks", "ratio", "base_failed", "kept", "reason")
+    ratios = ("ratio", "min_ratio", "max_ratio")
+    return judged.select("doc_id", *_COUNTS, "n_odd_chunks", *ratios, "base_failed", "kept", "reason")
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`assess_quality` keeps, with all their columns.
 
-    Texts are measured twice, to learn and to judge, which spares storing a copy of the corpus.
+    Texts are measured once, and only the ids and hashes of the rejected rows are joined back.
     """
-    measured = _measured(docs, F.struct("*").alias("original"), rules)
-    return _judged(measured, _learn_bands(measured, rules), rules).where("kept").select("original.*")
+    row_key = F.struct("doc_id", F.xxhash64(whole_text(), F.expr(_language(docs))).alias("content"))
+    with staged(_measured(docs, row_key.alias("row_key"), rules)) as measured:
+        judged = _judged(measured, _learn_bands(measured, rules), rules)
+        rejected = stage(judged.where("NOT kept").select("row_key").distinct())
+    rows = docs.select(row_key.alias("row_key"), F.struct("*").alias("original"))
+    return rows.join(broadcast_if_few(rejected), "row_key", "left_anti").select("original.*")
+
+
+def _language(docs: DataFrame) -> str:
+    return "nvl(string(lang), '')" if "lang" in map(str.lower, docs.columns) else "''"
 
 
 def _measured(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
@@ -129,74 +141,87 @@ def _measured(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFram
         return pa.array(found, _MEASURES)
 
     ship_library(docs.sparkSession)
-    lang = "nvl(string(lang), '')" if "lang" in map(str.lower, docs.columns) else "''"
     # Marked so, the function is not evaluated a second time for a filter on its result.
-    rows = spread(docs).select(carried, *named(lang=lang, measures=measure.asNondeterministic()(whole_text())))
-    rows = rows.select("*", "measures.*").drop("measures")
-    return rows.select("*", *named(log_size="log2(greatest(n_bytes, 1))")).select("*", *named(bin="int(log_size)"))
+    measures = measure.asNondeterministic()(whole_text())
+    rows = spread(docs).select(carried, *named(lang=_language(docs), measures=measures))
+    return rows.select("*", "measures.*", *named(bin="int(log2(greatest(measures.n_bytes, 1)))")).drop("measures")
 
 
 def _learn_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """For each language, script and length bin, the ``fit`` that judges a text and the ``chunk_fit`` for its chunks.
+    """For each language, script and length bin, the ``band`` that judges a text and the ``chunk_band`` for its chunks.
 
-    A fit is a line of log ratio over log size, and the deviation around it. A bin with too few texts
-    borrows the nearest fit whose slope is known. Medians are exact over values rounded to three
-    places, which bounds their state however many texts there are.
+    A band has a ``low`` and a ``high`` offset, and the weight that is ``left`` to the outer limits.
     """
-    sound = measured.where("base_fault IS NULL AND ratio BETWEEN outer_low AND outer_high")
-    with workspace(measured.sparkSession) as keep:
-        # Copies and near copies count once, or a text with enough of them would set the norm.
-        peers = keep(sound.groupBy(*_CELL, "family").agg(*named(x="avg(log_size)", y="avg(ln(ratio))")).drop("family"))
-        medians = named(n="count(*)", mid_x="median(round(x, 3))", mid_y="median(round(y, 3))")
-        centers = peers.groupBy(*_CELL).agg(*medians).where(F.col("n") >= rules.min_peers)
-        slope = F.try_divide(_across_neighbours("mid_y"), _across_neighbours("mid_x"))
-        lines = keep(centers.withColumn("slope", slope))
-
-        residual = "round(y - mid_y - nvl(slope, 0) * (x - mid_x), 3)"
-        scatter = named(shift=f"median({residual})", spread=f"{_NORMAL_SCALE} * median(abs({residual}))")
-        fits = peers.join(broadcast_if_few(lines), _CELL).groupBy(*lines.columns).agg(*scatter)
-        # A deviation seen in few texts is uncertain, so about one standard error is added to it.
-        deviation = f"greatest(spread, {rules.min_deviation}) * (1 + 1 / sqrt(n)) AS deviation"
-        offers = fits.selectExpr(
+
+    def blended(weight: str, mid: str, deviation: str, pooled: str) -> str:
+        low, high = f"{mid} - {rules.deviations_below} * {deviation}", f"{mid} + {rules.deviations_above} * {deviation}"
+        own = {"low": low, "high": high, "left": "0"}
+        mixed = (f"{weight} * ({value}) + (1 - {weight}) * {pooled}.{name} AS {name}" for name, value in own.items())
+        return f"struct({', '.join(mixed)})"
+
+    script = "OVER (PARTITION BY char_bytes)"
+    with staged(_scatter(measured, rules)) as cells:
+        # Each well-known language has one vote, so a script's band is as broad as its languages differ.
+        languages = cells.where(f"bin = {_ANY_LENGTH}").select(
+            "*",
+            *named(
+                votes=f"sum(weight) {script}",
+                mean=f"sum(weight * mid) {script} / sum(weight) {script}",
+                mean_square=f"sum(weight * (mid * mid + deviation * deviation)) {script} / sum(weight) {script}",
+                unlearned="struct(0D AS low, 0D AS high, 1D AS left)",
+            ),
+        )
+        of_script = blended("(votes / (votes + 1))", "mean", "sqrt(mean_square - mean * mean)", "unlearned")
+        pooled = languages.withColumn("of_script", F.expr(of_script)).select(
             *_KIND,
-            f"struct(bin, mid_x, mid_y + shift AS mid_y, slope, {deviation}) AS fit",
-            f"explode(if(slope IS NULL, array(bin), sequence(0, {_LAST_BIN}))) AS bin",
+            *named(pooled=blended("weight", "mid", "deviation", "of_script"), bin=f"explode(sequence(0, {_LAST_BIN}))"),
         )
-        nearest = offers.groupBy(*_CELL).agg(*named(fit="min_by(fit, array(abs(fit.bin - bin), fit.bin))"))
-        chunk_fit = F.max(F.when(F.col("bin") == rules.chunk_bytes.bit_length() - 1, F.col("fit")))
-        return stage(nearest.withColumn("chunk_fit", chunk_fit.over(Window.partitionBy(*_KIND))))
+        band = f"if(weight IS NULL, pooled, {blended('weight', 'mid', 'deviation', 'pooled')})"
+        bands = pooled.join(cells, _CELL, "left").select(*_CELL, *named(band=band))
+        chunk_band = F.max(F.when(F.col("bin") == rules.chunk_bytes.bit_length() - 1, F.col("band")))
+        return stage(bands.withColumn("chunk_band", chunk_band.over(Window.partitionBy(*_KIND))))
 
 
-def _across_neighbours(name: str) -> Column:
-    """How much a column grows from the bin before to the bin after, a bin at either end standing in for those."""
-    bins = Window.partitionBy(*_KIND).orderBy("bin")
-    return F.coalesce(F.lead(name).over(bins), name) - F.coalesce(F.lag(name).over(bins), name)
+def _scatter(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """The median offset, its deviation and their weight, for each length bin of a language and for all together.
+
+    A text's offset is the log of its ratio over the middle of its outer limits. Offsets are rounded to
+    three places and counted, which bounds the state of the exact medians however many texts there are.
+    """
+    sound = measured.where("base_fault IS NULL AND ratio BETWEEN outer_low AND outer_high")
+    # Copies and near copies count once, or a text with enough of them would set the norm.
+    peers = sound.groupBy(*_CELL, "family").agg(*named(offset="round(avg(ln(ratio / sqrt(outer_low * outer_high))), 3)"))
+    counts = peers.selectExpr(*_KIND, f"explode(array(bin, {_ANY_LENGTH})) AS bin", "offset")
+    counts = counts.groupBy(*_CELL, "offset").agg(*named(n="count(*)"))
+    centered = counts.withColumn("mid", F.expr("percentile(offset, 0.5, n)").over(Window.partitionBy(*_CELL)))
+    spread_seen = f"greatest({_NORMAL_SCALE} * percentile(abs(offset - mid), 0.5, n), {rules.min_deviation})"
+    # A deviation seen in few texts is uncertain, so about one standard error is added to it.
+    return centered.groupBy(*_CELL, "mid").agg(
+        *named(deviation=f"{spread_seen} * (1 + 1 / sqrt(sum(n)))", weight=f"sum(n) / (sum(n) + {rules.prior_texts}D)")
+    )
 
 
-def _limits(fit: str, log_size: str, outer_low: str, outer_high: str, rules: QualityRules) -> tuple[str, str]:
-    """The lowest and highest ratio, as SQL. The band widens beyond the fit's own bin; no fit gives the outer limits."""
-    slope = f"nvl({fit}.slope, 0)"
-    center = f"{fit}.mid_y + {slope} * ({log_size} - {fit}.mid_x)"
-    doubt = f"abs({slope}) * greatest({fit}.bin - {log_size}, {log_size} - {fit}.bin - 1, 0)"
+def _limits(band: str, outer_low: str, outer_high: str) -> tuple[str, str]:
+    """The lowest and highest ratio, as SQL. No band gives the outer limits."""
+    middle, room = f"sqrt({outer_low} * {outer_high})", f"ln({outer_high} / {outer_low}) / 2"
     return (
-        f"greatest({outer_low}, exp({center} - {doubt} - {rules.deviations_below} * {fit}.deviation))",
-        f"least({outer_high}, exp({center} + {doubt} + {rules.deviations_above} * {fit}.deviation))",
+        f"greatest({outer_low}, {middle} * exp({band}.low - {band}.left * {room}))",
+        f"least({outer_high}, {middle} * exp({band}.high + {band}.left * {room}))",
     )
 
 
 def _judged(measured: DataFrame, bands: DataFrame, rules: QualityRules) -> DataFrame:
-    low, high = _limits("fit", "log_size", "outer_low", "outer_high", rules)
-    outer = (f"{limit!r}D" for limit in rules.band(rules.chunk_bytes))
-    chunk_low, chunk_high = _limits("chunk_fit", f"log2({rules.chunk_bytes})", *outer, rules)
+    low, high = _limits("band", "outer_low", "outer_high")
+    chunk_low, chunk_high = _limits("chunk_band", *(f"{limit!r}D" for limit in rules.band(rules.chunk_bytes)))
     reason = f"""CASE
         WHEN base_fault IS NOT NULL THEN base_fault
-        WHEN ratio < {low} THEN 'repetitive'
-        WHEN ratio > {high} THEN 'incompressible'
+        WHEN ratio < min_ratio THEN 'repetitive'
+        WHEN ratio > max_ratio THEN 'incompressible'
         WHEN 100 * n_odd_chunks > {rules.max_odd_chunk_percent} * n_chunks THEN 'odd_chunks' END"""
     odd_chunks = "filter(chunk_ratios, chunk -> chunk < chunk_low OR chunk > chunk_high)"
     return (
         measured.join(broadcast_if_few(bands), _CELL, "left")
-        .select("*", *named(chunk_low=chunk_low, chunk_high=chunk_high))
+        .select("*", *named(min_ratio=low, max_ratio=high, chunk_low=chunk_low, chunk_high=chunk_high))
         .select("*", *named(n_odd_chunks=f"bigint(size({odd_chunks}))"))
         .select("*", *named(reason=reason))
         .select("*", *named(base_failed="base_fault IS NOT NULL", kept="reason IS NULL"))

@@ -1,8 +1,13 @@
 import base64
+import math
 import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
+import zstandard
+
 from meterhouse.llm import quality, queries
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words_of
 
@@ -103,3 +108,53 @@ def test_bands_are_learned_by_language_and_script_and_copies_do_not_bend_them(sp
     rejected = {no: row["reason"] for no, row in by_id(quality.assess_quality(docs)).items() if not row["kept"]}
     assert rejected == dict.fromkeys(range(len(good), len(rows)), "repetitive")
     assert sorted(by_id(quality.drop_low_quality(docs.repartition(3)))) == list(range(len(good)))
+
+
+def ratio_of(data):
+    return len(zstandard.compress(data, 3)) / len(data)
+
+
+def plain_limits(peers, lang, size):
+    """The lowest and highest ratio for a language and size, among unrelated sound (bytes, lang) of one script."""
+    outer = quality.QualityRules().band
+
+    def scatter(texts):
+        offsets = np.round([math.log(ratio_of(text) / math.sqrt(math.prod(outer(len(text))))) for text in texts], 3)
+        mid, n = np.median(offsets), len(texts)
+        return n / (n + 5), mid, max(1.4826 * np.median(abs(offsets - mid)), 0.015) * (1 + n**-0.5)
+
+    languages = {own: scatter([text for text, other in peers if other == own]) for own in {own for _, own in peers}}
+    votes, mids, deviations = np.array(list(languages.values())).T
+    mean = np.average(mids, weights=votes)
+    pooled = math.sqrt(np.average(deviations**2 + (mids - mean) ** 2, weights=votes))
+    alike = [text for text, own in peers if own == lang and len(text).bit_length() == size.bit_length()]
+    limits, middle = np.log(outer(size)), np.log(outer(size)).mean()
+    levels = [(votes.sum() / (votes.sum() + 1), mean, pooled), languages[lang], *([scatter(alike)] if alike else [])]
+    for weight, mid, deviation in levels:
+        limits += weight * (middle + mid + np.array([-3, 6]) * deviation - limits)
+    return np.clip(np.exp(limits), *outer(size))
+
+
+def test_limits_and_verdicts_equal_plain_python(spark):
+    # Made-up prose in three languages, some of it padded with symbols throughout or in one half.
+    texts = [prose(no, 40 + 17 * no) for no in range(50)]
+    texts += [prose(no, 300).replace(" ", " | ", no * 5) for no in range(51, 57)]
+    texts += [f"{prose(60, 200).replace(' ', ' || ')} {NOISE[:700]} {prose(61, 100)}"]
+    rows = [(no, text, "cc" if no == 7 else "bb" if no % 9 == 4 else "aa") for no, text in enumerate(texts)]
+    found = by_id(quality.assess_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    peers = [(text.encode(), lang) for _, text, lang in rows]
+    for no, (text, lang) in enumerate(peers):
+        (low, high), (chunk_low, chunk_high) = (plain_limits(peers, lang, size) for size in (len(text), 1024))
+        chunks = [text[:stop][-1024:] for stop in range(1024, len(text) + 1024, 1024) if len(text) >= 1024]
+        odd = sum(not chunk_low <= ratio_of(chunk) <= chunk_high for chunk in chunks)
+        kept = low <= ratio_of(text) <= high and odd <= 0.3 * len(chunks)
+        expected = {"min_ratio": pytest.approx(low), "max_ratio": pytest.approx(high), "n_odd_chunks": odd, "kept": kept}
+        assert {name: found[no][name] for name in expected} == expected
+    assert {row["kept"] for row in found.values()} == {True, False}
+
+
+def test_a_band_narrows_smoothly_from_one_peer_to_a_hundred(spark):
+    rows = [(size * 1000 + no, prose(no, 400), str(size)) for size in range(1, 101) for no in range(size)]
+    found = by_id(quality.assess_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    lows = np.array([found[size * 1000]["min_ratio"] for size in range(1, 101)])
+    assert lows[0] < lows[-1] and lows[0] > 0.9 * lows[-1] and abs(np.diff(lows)).max() < 0.005
