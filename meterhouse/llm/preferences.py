@@ -52,7 +52,7 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), *, turns_per_row: int = 1024
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), *, turns_per_part: int = 1024
 ) -> DataFrame:
     """Pair two tables of (conv_id, turn, role, text) by ``conv_id``, and render each pair.
 
@@ -61,30 +61,48 @@ def format_preferences(
     ``start`` to ``stop`` in them that count for the loss. A pair is ``usable`` if both masks have
     some, so two equal conversations are not, and neither is one that lacks a side.
 
-    A pair is one row, with ``part`` 0. Only one of more than ``turns_per_row`` turns a side goes on in
-    further parts, each with masks of its own; joined in order, they give the whole three texts.
+    A pair is one row at every length. One of more than ``turns_per_part`` turns is compared and
+    rendered in parts by many tasks, and only the finished texts are joined, with the same result.
 
     Rows without a ``conv_id`` are left out, and repeated rows count once. A null text is empty and a
     null role is ``unknown``. Null turn numbers come first, and ties go by role, then text. Other
     columns are ignored, texts of any length are rendered whole, and no rows give no rows.
     """
     turns = _turns(chosen, "chosen").union(_turns(rejected, "rejected"))
-    long_pairs = heavy_keys(turns, "conv_id", limit=turns_per_row)
+    long_pairs = heavy_keys(turns, "conv_id", limit=turns_per_part)
     if long_pairs is None:
-        pairs = _gathered(turns.withColumn("part", F.lit(0)))
+        pairs = _rendered(_gathered(turns.withColumn("part", F.lit(0))), template).drop("part")
     else:
-        pairs = _gathered(turns.join(long_pairs, "conv_id", "left_anti").withColumn("part", F.lit(0)))
-        pairs = pairs.unionByName(_in_parts(turns.join(long_pairs, "conv_id", "left_semi"), turns_per_row))
+        short = _gathered(turns.join(long_pairs, "conv_id", "left_anti").withColumn("part", F.lit(0)))
+        parts = _in_parts(turns.join(long_pairs, "conv_id", "left_semi"), turns_per_part)
+        pairs = _rendered(short, template).drop("part").unionByName(_joined(_rendered(parts, template)))
+    return pairs.select("*", *named(usable="size(chosen_mask) > 0 AND size(rejected_mask) > 0"))
 
+
+def _rendered(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     rests = {side: F.expr(f"slice({side}, shared + 1, size({side}))") for side in _SIDES}
-    rendered = pairs.select(
+    return parts.select(
         "conv_id",
         "part",
         *named(prompt_turns="shared", prompt=template.render(F.expr("slice(chosen, 1, shared)"))),
         *(template.render(rest).alias(side) for side, rest in rests.items()),
         *(template.mask(rest).alias(f"{side}_mask") for side, rest in rests.items()),
     )
-    return rendered.select("*", *named(usable="size(chosen_mask) > 0 AND size(rejected_mask) > 0"))
+
+
+def _joined(rendered: DataFrame) -> DataFrame:
+    """One row for all parts of a pair, each mask moved on by the length of the parts before it."""
+    before = "int(sum(length({0})) OVER (PARTITION BY conv_id ORDER BY part) - length({0}))"
+    moved = "transform({0}_mask, span -> struct(span.start + {0}_before AS start, span.stop + {0}_before AS stop))"
+    placed = rendered.select("*", *named(**{f"{side}_before": before.format(side) for side in _SIDES}))
+    placed = placed.withColumns({f"{side}_mask": F.expr(moved.format(side)) for side in _SIDES})
+    parts = F.sort_array(F.collect_list(F.struct(*rendered.drop("conv_id").columns)))
+    pairs = placed.groupBy("conv_id").agg(*named(prompt_turns="int(sum(prompt_turns))", parts=parts))
+    return pairs.select(
+        *("conv_id", "prompt_turns"),
+        *named(**{text: f"array_join(parts.{text}, '')" for text in ("prompt", *_SIDES)}),
+        *named(**{f"{side}_mask": f"flatten(parts.{side}_mask)" for side in _SIDES}),
+    )
 
 
 def _turns(conversations: DataFrame, side: str) -> DataFrame:
@@ -106,10 +124,10 @@ def _gathered(turns: DataFrame) -> DataFrame:
     return turns.groupBy("conv_id", "part").agg(*named(**lists)).select("*", *named(shared=shared))
 
 
-def _in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Like :func:`_gathered`, for pairs too long for one row. Nothing is shared after the part where they fork."""
     numbered = with_preceding(turns.distinct(), ["turn", "role", "text"], within=["conv_id", "side"], sums={"n": "1"})
-    parts = stage(_gathered(numbered.select("*", *named(part=f"int(n_before div {turns_per_row})"))))
+    parts = stage(_gathered(numbered.select("*", *named(part=f"int(n_before div {turns_per_part})"))))
     fork = "min(part) FILTER (WHERE shared < greatest(size(chosen), size(rejected)))"
     forks = stage(parts.groupBy("conv_id").agg(*named(fork=fork, turns="sum(size(chosen) + size(rejected))")))
     placed = look_up(parts, forks, "conv_id", "inner", uses="turns", spread_by="part")

@@ -1,9 +1,9 @@
 import random
 import re
-from collections import defaultdict
 
 import pyarrow as pa
 
+from meterhouse.llm import queries
 from meterhouse.llm.preferences import ChatTemplate, format_preferences
 from tests.llm.samples import by_id, pairs_of, table, with_clashing_columns
 
@@ -44,30 +44,40 @@ def expected(chosen, rejected):
     return {"prompt_turns": shared, **texts, **learnt}
 
 
-def joined(rows):
-    texts = {name: "".join(row[name] for row in rows) for name in ("prompt", "chosen", "rejected")}
+def read_out(row):
     learnt = {
-        f"{name}_mask": [row[name][start:stop] for row in rows for start, stop in pairs_of(row[f"{name}_mask"])]
+        f"{name}_mask": [row[name][start:stop] for start, stop in pairs_of(row[f"{name}_mask"])]
         for name in ("chosen", "rejected")
     }
-    return {"prompt_turns": sum(row["prompt_turns"] for row in rows), **texts, **learnt}
+    return {name: row[name] for name in ("prompt_turns", "prompt", "chosen", "rejected")} | learnt
 
 
 def test_pairs_equal_plain_rendering_and_never_leave_the_jvm(spark, capsys):
     result = format_preferences(*sides(spark, PAIRS))
     found = by_id(result, "conv_id")
-    assert {no: joined([row]) for no, row in found.items()} == {no: expected(*pair) for no, pair in PAIRS.items()}
+    assert {no: read_out(row) for no, row in found.items()} == {no: expected(*pair) for no, pair in PAIRS.items()}
     assert all(row["usable"] == bool(row["chosen_mask"] and row["rejected_mask"]) for row in found.values())
     result.explain()
     assert not re.search("Python|Pandas|InArrow", capsys.readouterr().out)
 
 
-def test_a_pair_too_long_for_one_row_goes_on_in_parts(spark):
-    parts = defaultdict(list)
-    for row in format_preferences(*sides(spark, PAIRS), turns_per_row=3).orderBy("part").toArrow().to_pylist():
-        assert (row["prompt"] + row["chosen"]).count("<|im_start|>") <= 3
-        parts[row["conv_id"]].append(row)
-    assert {no: joined(rows) for no, rows in parts.items()} == {no: expected(*pair) for no, pair in PAIRS.items()}
+def test_rendering_in_parts_changes_no_row(spark):
+    whole, in_parts = (format_preferences(*sides(spark, PAIRS), turns_per_part=size) for size in (1024, 3))
+    assert in_parts.dtypes == whole.dtypes and by_id(in_parts, "conv_id") == by_id(whole, "conv_id")
+
+
+def test_stored_pairs_with_a_long_prompt_or_a_long_side_are_one_usable_row_each(spark, tmp_path):
+    # Made-up turns.
+    chat = [(("user", "assistant")[no % 2], f"turn {no}") for no in range(1100)]
+    pairs = {
+        1: ([*chat[:1025], ("assistant", "good")], [*chat[:1025], ("assistant", "bad")]),
+        2: (chat, [chat[0], ("assistant", "bad")]),
+    }
+    for name, turns in zip(("chosen", "rejected"), sides(spark, pairs)):
+        turns.write.parquet(f"{tmp_path}/{name}.parquet")
+    found = by_id(queries.preference_pairs(spark, str(tmp_path)), "conv_id")
+    assert {no: read_out(row) for no, row in found.items()} == {no: expected(*pair) for no, pair in pairs.items()}
+    assert all(row["usable"] for row in found.values())
 
 
 def test_nulls_ties_repeats_and_other_columns(spark):
@@ -77,7 +87,7 @@ def test_nulls_ties_repeats_and_other_columns(spark):
     rejected = table(spark, [*start[::-1], (1, 1, "bot", "bad")], TURNS)
     rejected = with_clashing_columns(rejected, "side", "part", "chosen")
     found = by_id(format_preferences(chosen, rejected, ChatTemplate("[", "] ", "'\\", ("bot",))), "conv_id")
-    assert joined([found[1]]) == {
+    assert read_out(found[1]) == {
         "prompt_turns": 3,
         "prompt": "[unknown] first'\\[system] s'\\[user] '\\",
         "chosen": "[bot] good'\\",
