@@ -8,6 +8,8 @@ without replacement in proportion to the weights (Xie et al., 2023).
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,50 +32,69 @@ _BUCKETS_PER_BLOCK = 4096
 _BLOCKS = "block long, counts array<long>"
 
 
-def fit_log_ratios(
-    raw: DataFrame, target: DataFrame, *, bucket_bits: int = 20, shrinkage: float = 2.0, ceiling: float = np.inf
-) -> np.ndarray:
-    """For each of ``2 ** bucket_bits`` buckets, the log of its probability in the target over that in the raw text.
+class NgramModels(NamedTuple):
+    """Each bucket's count in the ``target``, and that ``expected`` in as much raw text. One is added to both."""
+
+    target: np.ndarray
+    expected: np.ndarray
+
+    @property
+    def log_ratios(self) -> np.ndarray:
+        """The log of each bucket's probability in the target over that in the raw text."""
+        return np.log(self.target / self.expected)
+
+    def shortfalls(self, margin: float = 2.0) -> np.ndarray:
+        """How far each log ratio lies below 0, beyond the ``margin`` of standard errors that chance explains.
 
-    Every row of both is counted. The raw counts are scaled to the size of the target, and one is added
-    to both. Each log ratio is then moved towards 0 by ``shrinkage`` standard errors, or the chance
-    differences of many ordinary words would drown a few telling ones. Without any target text all are 0.
+        A few abusive words hardly move the ratio of a long and otherwise sound text. Against a target
+        without abuse, this leaves only such words, and so can screen a sample for them.
+        """
+        return np.maximum(-self.log_ratios - margin / np.sqrt(self.expected), 0)
 
-    No log ratio exceeds ``ceiling``. Pass 0 to clean a corpus rather than to shift its topics: words that
-    the target favours then cannot make up for those that it shuns.
+
+def fit_models(raw: DataFrame, target: DataFrame, *, bucket_bits: int = 20) -> NgramModels:
+    """Count the features of both corpora into ``2 ** bucket_bits`` buckets.
+
+    Every row's whole text counts, repeated rows included. A null text has no features, and other columns
+    are ignored. Without any target text all log ratios are 0.
     """
     raw_counts, target_counts = (_bucket_counts(docs, bucket_bits) for docs in (raw, target))
-    expected = raw_counts * (target_counts.sum() / max(raw_counts.sum(), 1)) + 1
-    log_ratios, margin = np.log((target_counts + 1) / expected), shrinkage / np.sqrt(expected)
-    return np.minimum(log_ratios - np.clip(log_ratios, -margin, margin), ceiling)
+    return NgramModels(target_counts + 1, raw_counts * (target_counts.sum() / max(raw_counts.sum(), 1)) + 1)
 
 
-def importance_weights(docs: DataFrame, log_ratios: np.ndarray, *, example_features: int = 512) -> DataFrame:
+def importance_weights(
+    docs: DataFrame, log_ratios: np.ndarray, *, example_features: int = 512, **further: np.ndarray
+) -> DataFrame:
     """The ``log_weight`` of each ``doc_id``, from all the ``n_features`` of its text.
 
     A ratio of probabilities grows with the length of a text, so each gets the weight of an
-    average stretch of ``example_features``. A text without words has a null weight. Rows without
-    an id are left out, and of rows sharing one the greatest text counts. No documents give no rows.
-    Texts of any length are read whole, and other columns are ignored.
+    average stretch of ``example_features``. ``further`` values per bucket give like columns of their own.
+
+    A text without words has a null weight. Rows without an id are left out, and of rows sharing one the
+    greatest text counts. No documents give no rows. Texts of any length are read whole, and other
+    columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
-    schema = "doc_id long, n_features long, total double"
-    sums = map_batches(_valid_texts(identified(docs)), _weigh, schema, ratios=shared)
-    log_weight = f"{example_features} * try_divide(total, n_features)"
-    return stage(sums.select("doc_id", "n_features", *named(log_weight=log_weight)))
+    values = {"log_weight": log_ratios, **further}
+    schema = ", ".join(["doc_id long", "n_features long", *(f"{name} double" for name in values)])
+    shared = docs.sparkSession.sparkContext.broadcast(values)
+    sums = map_batches(_valid_texts(identified(docs)), _weigh, schema, values=shared)
+    weights = {name: f"{example_features} * try_divide({name}, n_features)" for name in values}
+    return stage(sums.select("doc_id", "n_features", *named(**weights)))
 
 
 def resample(weights: DataFrame, size: int, *, seed: int = 0) -> DataFrame:
-    """Add each document's ``sample_rank`` from 1, and mark the first ``size`` as ``kept``.
+    """Add each row's ``sample_rank`` from 1 by its ``log_weight``, and mark the first ``size`` as ``kept``.
 
-    The noise is a hash of the id and the seed, so a rerun or a retried task draws the same sample.
-    Null weights come last, and ties go to the smaller id. Ranking is by ranges, so ``size`` may be most
-    of the corpus.
+    The noise is a hash of the ``doc_id`` and the seed, so a rerun or a retried task draws the same sample.
+    Null weights come last, ties go to the smaller id, and repeated rows take neighbouring ranks. Other
+    columns pass through whatever their names, but for the two that are set. No rows give no rows.
+    Ranking is by ranges, so ``size`` may be most of the corpus.
     """
     uniform = f"(shiftrightunsigned(xxhash64(doc_id, {seed}L), 12) + 0.5D) / {2**52}"
-    noisy = weights.select("*", *named(sample_key=f"log_weight - ln(-ln({uniform}))"))
+    carried = named(sample_key=f"log_weight - ln(-ln({uniform}))", original="struct(*)")
+    noisy = weights.drop("sample_rank", "kept").select("doc_id", *carried)
     ranked = with_preceding(noisy, [F.desc("sample_key"), "doc_id"], sums={"docs": "1"})
-    return ranked.select(*weights.columns, *named(sample_rank="docs_before + 1", kept=f"docs_before < {size}"))
+    return ranked.select("original.*", *named(sample_rank="docs_before + 1", kept=f"docs_before < {size}"))
 
 
 def _valid_texts(docs: DataFrame) -> DataFrame:
@@ -126,9 +147,9 @@ def _as_blocks(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({"block": list(blocks), "counts": list(blocks.values())})
 
 
-def _weigh(batches: Batches, ratios: Broadcast[np.ndarray]) -> Batches:
+def _weigh(batches: Batches, values: Broadcast[dict[str, np.ndarray]]) -> Batches:
     for chunk in chunks(batches, _CHUNK_BYTES):
-        buckets, owners = _features(chunk["text"], len(ratios.value).bit_length() - 1)
-        totals = np.bincount(owners, ratios.value[buckets], len(chunk)).astype(float)
+        buckets, owners = _features(chunk["text"], len(values.value["log_weight"]).bit_length() - 1)
+        totals = {name: np.bincount(owners, own[buckets], len(chunk)) * 1.0 for name, own in values.value.items()}
         counts = np.bincount(owners, minlength=len(chunk))
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "n_features": counts, "total": totals})
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "n_features": counts, **totals})

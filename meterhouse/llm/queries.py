@@ -14,12 +14,14 @@ from meterhouse.llm import (
     language_id,
     line_dedup,
     packing,
+    preferences,
     quality,
     simhash,
     suffix_dedup,
     token_alignment,
     warc,
 )
+from meterhouse.operators.ordered import with_preceding
 from meterhouse.operators.skew import broadcast_if_few
 from meterhouse.scratch import new_folder, staged
 
@@ -92,20 +94,32 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_contamination(docs, benchmark).select("doc_id", "n_words", "n_hit", *digests, "spans")
 
 
-def resampled_documents(spark: SparkSession, folder: str, share: float | None = None) -> DataFrame:
-    """Weigh all documents against those labelled as good and not toxic, and sample a ``share`` of them.
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample the documents that look like those labelled good and not toxic, and screen the sample for abuse.
 
-    By default that is the share of such documents among the labelled ones, and all without labels.
-    A label without a quality says nothing, and a document with several must be good in all.
+    ``sampled`` marks the top of the ``sample_rank`` by ``log_weight``, as large a share as the labels show
+    to be of good quality. Of those, the ones with the highest ``shortfall`` are ``toxic``, again as many as
+    the labels suggest, and the others are ``kept``. Without labels all are. A label without a quality says
+    nothing, and a document with several must pass in all.
     """
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").where("doc_id IS NOT NULL AND quality IS NOT NULL")
-    with staged(labels.groupBy("doc_id").agg(*named(good="every(quality = 1 AND NOT toxic <=> 1)"))) as verdicts:
+    judged = named(sound="every(quality = 1)", good="every(quality = 1 AND NOT toxic <=> 1)")
+    with staged(labels.groupBy("doc_id").agg(*judged)) as verdicts:
         target = docs.join(broadcast_if_few(verdicts.where("good").select("doc_id")), "doc_id", "left_semi")
-        log_ratios = importance.fit_log_ratios(docs, target, ceiling=0)
-        share = verdicts.selectExpr("nvl(avg(int(good)), 1)").first()[0] if share is None else share
-    weights = importance.importance_weights(docs, log_ratios)
-    return importance.resample(weights, round(share * weights.count()))
+        models = importance.fit_models(docs, target)
+        shares = verdicts.selectExpr("nvl(avg(int(sound)), 1)", "nvl(avg(int(good)), 1)").first()
+    weights = importance.importance_weights(docs, models.log_ratios, shortfall=models.shortfalls())
+    n_sound, n_good = (round(share * weights.count()) for share in shares)
+    sample = importance.resample(weights, n_sound).withColumnRenamed("kept", "sampled")
+    screened = with_preceding(sample, ["shortfall", "sample_rank"], within=["sampled"], sums={"milder": "1"})
+    toxic = f"sampled AND milder_before >= {n_good}"
+    return screened.select(*sample.columns, *named(toxic=toxic, kept=f"sampled AND NOT ({toxic})"))
+
+
+def preference_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversations of the tables ``chosen`` and ``rejected``, each pair as a prompt and two completions."""
+    return preferences.format_preferences(*(read_table(spark, folder, side) for side in ("chosen", "rejected")))
 
 
 def language_model_scores(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:

@@ -1,9 +1,12 @@
 import math
+import random
+import string
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from meterhouse.llm import importance, queries
 from tests.llm.samples import (
@@ -23,29 +26,46 @@ def features(text):
     return [*words, *zip(words, words[1:]), *((size, word[:size]) for word in words for size in (4, 6))]
 
 
-@pytest.mark.parametrize(("shrinkage", "ceiling"), [(0, math.inf), (2, math.inf), (0, 0)])
-def test_weights_equal_the_ratio_of_plainly_counted_models(spark, shrinkage, ceiling):
+@pytest.mark.parametrize("margin", [0, 2])
+def test_weights_equal_the_ratio_of_plainly_counted_models(spark, margin):
     raw = dict(enumerate([*ODD_TEXTS, prose(1, 40), prose(2, 40), "Buy NOW " * 100_000]))
     target = {0: prose(1, 40), 1: prose(3, 20), 2: None}
     in_raw, in_target = (Counter(seen for text in texts.values() for seen in features(text)) for texts in (raw, target))
     scale = in_target.total() / in_raw.total()
 
     def log_ratio(feature):
-        expected = in_raw[feature] * scale + 1
-        plain = math.log((in_target[feature] + 1) / expected)
-        return min(math.copysign(max(abs(plain) - shrinkage / math.sqrt(expected), 0), plain), ceiling)
+        return math.log((in_target[feature] + 1) / (in_raw[feature] * scale + 1))
 
-    def log_weight(text):
-        return 512 * np.mean([log_ratio(seen) for seen in features(text)]) if features(text) else None
+    def shortfall(feature):
+        return max(-log_ratio(feature) - margin / math.sqrt(in_raw[feature] * scale + 1), 0)
 
-    corpora = documents(spark, raw), documents(spark, target)
-    log_ratios = importance.fit_log_ratios(*corpora, shrinkage=shrinkage, ceiling=ceiling)
+    def weight(text, value):
+        return 512 * np.mean([value(seen) for seen in features(text)]) if features(text) else None
+
+    models = importance.fit_models(documents(spark, raw), documents(spark, target))
     docs = with_clashing_columns(documents(spark, untidy_rows(raw)), "log_weight", "block", "total")
-    found = by_id(importance.importance_weights(docs, log_ratios))
+    found = by_id(importance.importance_weights(docs, models.log_ratios, shortfall=models.shortfalls(margin)))
     assert {no: row["n_features"] for no, row in found.items()} == {no: len(features(text)) for no, text in raw.items()}
-    assert {no: row["log_weight"] for no, row in found.items()} == pytest.approx(
-        {no: log_weight(text) for no, text in raw.items()}
-    )
+    for name, value in {"log_weight": log_ratio, "shortfall": shortfall}.items():
+        expected = {no: weight(text, value) for no, text in raw.items()}
+        assert {no: row[name] for no, row in found.items()} == pytest.approx(expected)
+
+
+def test_ranks_equal_a_plain_gumbel_top_k_with_ties_nulls_and_clashing_columns(spark):
+    def precedence(row):
+        doc_id, log_weight = row
+        hashed = xxh64_intdigest((7).to_bytes(8, "little"), xxh64_intdigest(doc_id.to_bytes(8, "little"), 42))
+        noise = -math.log(-math.log(((hashed >> 12) + 0.5) / 2**52))
+        return (log_weight is None, 0 if log_weight is None else -(log_weight + noise), doc_id)
+
+    # So large a weight swallows its noise, which makes ties.
+    rows = [(no, [None, 1e300, 0.0, no / 50][no % 4]) for no in range(200)] + [(2, 0.0)]
+    weights = spark.createDataFrame(rows, "doc_id long, log_weight double")
+    weights = with_clashing_columns(weights, "sample_key", "original", "range_no", "docs_before", "sample_rank")
+    found = importance.resample(weights, 70, seed=7).orderBy("sample_rank").collect()
+    expected = [(*row, rank, rank <= 70) for rank, row in enumerate(sorted(rows, key=precedence), 1)]
+    assert [(row.doc_id, row.log_weight, row.sample_rank, row.kept) for row in found] == expected
+    assert {row.sample_key for row in found} == {"extra"}
 
 
 def test_the_sample_follows_the_weights_and_depends_on_the_seed_alone(spark):
@@ -65,11 +85,16 @@ def test_held_out_good_text_is_kept_and_junk_and_toxic_text_are_not(spark, data_
     data_dir = str(Path(data_dir).with_name(scale))
     labels = queries.read_table(spark, data_dir, "labels")
     labels.where("doc_id % 3 > 0").write.parquet(f"{tmp_path}/labels.parquet")
-    (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
-    held_out = queries.resampled_documents(spark, str(tmp_path)).join(labels.where("doc_id % 3 = 0"), "doc_id")
+    # Made-up documents of random letters, which neither model knows.
+    noise = {-no: "".join(random.Random(no).choices(string.ascii_lowercase + " " * 5, k=1500)) for no in range(1, 101)}
+    docs = queries.read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs.union(documents(spark, noise).limit(docs.count() // 100)).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.resampled_documents(spark, str(tmp_path)).drop("toxic")
+    held_out = result.join(labels.where("doc_id % 3 = 0"), "doc_id")
     kinds = held_out.selectExpr("if(quality = 0, 'junk', if(toxic = 1, 'toxic', 'good')) AS kind", "int(kept) AS kept")
     kept = dict(kinds.groupBy("kind").avg("kept").collect())
     assert kept["junk"] < 0.05 and kept["toxic"] < most_toxic and kept["good"] > 0.93
+    assert result.where("doc_id < 0").selectExpr("avg(int(sampled))").first()[0] <= 0.05
 
 
 def test_a_stem_condemns_forms_of_a_word_that_each_occur_once(spark):
@@ -78,20 +103,20 @@ def test_a_stem_condemns_forms_of_a_word_that_each_occur_once(spark):
     clean = {no: prose(no, 400) for no in range(40)}
     rude = {no: " ".join([prose(no, 400), *(f"grumbl{next(endings)}" for _ in range(8))]) for no in range(40, 50)}
     docs = documents(spark, clean | rude)
-    log_ratios = importance.fit_log_ratios(docs, docs.where("doc_id < 20"), ceiling=0)
-    kept = importance.resample(importance.importance_weights(docs, log_ratios), len(clean)).where("kept")
+    shortfalls = importance.fit_models(docs, docs.where("doc_id < 20")).shortfalls()
+    kept = importance.resample(importance.importance_weights(docs, -shortfalls), len(clean)).where("kept")
     assert set(by_id(kept)) == set(clean)
 
 
 def test_bytes_that_are_no_utf8_count_as_characters(spark):
     # Text corrupted on purpose.
     docs = spark.sql("SELECT 1L AS doc_id, string(X'61ff8020e4b8') AS text")
-    log_ratios = importance.fit_log_ratios(docs, docs, bucket_bits=4)
+    log_ratios = importance.fit_models(docs, docs, bucket_bits=4).log_ratios
     assert importance.importance_weights(docs, log_ratios).collect() == [(1, 7, 0)]
 
 
 def test_empty_tables_give_even_ratios_and_no_rows(spark):
     nothing = documents(spark, {})
-    log_ratios = importance.fit_log_ratios(documents(spark, {1: "some text"}), nothing, bucket_bits=4)
-    assert log_ratios.tolist() == [0] * 16 == importance.fit_log_ratios(nothing, nothing, bucket_bits=4).tolist()
+    log_ratios = importance.fit_models(documents(spark, {1: "some text"}), nothing, bucket_bits=4).log_ratios
+    assert log_ratios.tolist() == [0] * 16 == importance.fit_models(nothing, nothing, bucket_bits=4).log_ratios.tolist()
     assert importance.resample(importance.importance_weights(nothing, log_ratios), 5).isEmpty()
