@@ -90,13 +90,19 @@ def drop_repeated_lines(
     min_words: int = 50,
     boilerplate_docs: int | None = 20,
     boilerplate_words: int = 5,
+    min_words_left: int = 1,
+    min_share_left: float = 0.0,
 ) -> DataFrame:
     """The documents with all their columns and the text that :func:`remove_repeated_lines` leaves.
 
-    A document that loses all its lines goes.
+    A document that loses lines goes if fewer than ``min_words_left`` of its words are left, or less than
+    ``min_share_left`` of them. Such a scrap is all that remains of a near copy, and no later comparison of
+    whole texts could tell where it came from.
     """
     edited = _edited(identified(docs), min_lines, min_words, boilerplate_docs, boilerplate_words)
-    left = edited.where("edited.n_removed = 0 OR edited.n_removed < edited.n_lines")
+    before, after = (F.regexp_count(f"{version}.text", F.lit(r"\S+")) for version in ("original", "edited"))
+    is_enough = after >= F.greatest(F.lit(min_words_left), before * min_share_left)
+    left = edited.where((F.col("edited.n_removed") == 0) | is_enough)
     return left.select(F.col("original").withField("text", F.col("edited.text")).alias("row")).select("row.*")
 
 
