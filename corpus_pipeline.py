@@ -25,30 +25,51 @@ from meterhouse.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive or incompressible."""
+    """Drop the documents that are too short, too repetitive or incompressible.
+
+    Null and empty texts go. Every row is judged by its whole text, whether its id is null or repeated,
+    and keeps all its columns. No rows give no rows.
+    """
     return quality.drop_low_quality(docs)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred earlier, drop documents that lose all, and keep ``n_chars`` true."""
-    edited = line_dedup.drop_repeated_lines(docs)
+    """Delete runs of lines that occurred earlier, and keep ``n_chars`` true.
+
+    A document goes whole if that leaves it under a fifth of its words, as a near copy is left, or fewer
+    than the quality rules ask for. Null and empty texts stay. Rows without an id go, and of rows sharing
+    one that with the greatest text stays, with all its columns. No rows give no rows.
+    """
+    edited = line_dedup.drop_repeated_lines(docs, min_words_left=quality.QualityRules().min_words, min_share_left=0.2)
     if "n_chars" not in docs.columns:
         return edited
     return edited.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose SimHashes of 3-word shingles lie within 2 bits."""
+    """Keep the smallest id of each group whose SimHashes of 3-word shingles lie within 2 bits.
+
+    Texts without words, null ones included, form one group. Rows without an id go, and of rows sharing
+    one that with the greatest text counts. Those that stay keep all their columns. No rows give no rows.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay. Rows without an id go, and of rows sharing one that with the greatest
+    text counts. Those that stay keep all their columns. No rows give no rows.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the training sequences, with their token ids, steps and devices."""
+    """The pieces of the training sequences, with their token ids, steps and devices.
+
+    A null or empty text is the end id alone, and a long one spans several sequences. Rows without an id
+    go, and of rows sharing one the greatest text is packed. Other columns are ignored. No rows give no rows.
+    """
     return scheduled_pieces(packing.pack_documents(docs, default_tokenizer(), end_id=END_OF_DOCUMENT))
 
 
