@@ -68,6 +68,9 @@ def balance_steps(pieces: DataFrame, *, devices: int = 8, tokens_per_device: int
     All steps but the last of a tier hold the same number of tokens. A step lasts as long as its
     slowest device, so it takes sequences of like ``attention_cost``, the sum of their pieces'
     squared lengths, and deals them back and forth. Ties go by sequence id.
+
+    Every row counts as a piece, repeated or not, and one of null length costs nothing. Sequences without
+    a tier get no step. Other columns are ignored, and no pieces give no rows.
     """
     sequences = pieces.groupBy("tier", "sequence_id").agg(*named(attention_cost="sum(length * length)"))
     ranked = with_preceding(sequences, [F.desc("attention_cost"), "sequence_id"], within=["tier"], sums={"rank": "1"})
@@ -84,7 +87,11 @@ def balance_steps(pieces: DataFrame, *, devices: int = 8, tokens_per_device: int
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence, with its unpadded ``ids`` and the ``offsets`` at which attention starts anew."""
+    """One row per sequence, with its unpadded ``ids`` and the ``offsets`` at which attention starts anew.
+
+    Pieces go by offset, then by their ids. A repeated piece is repeated, and one with null ids makes those
+    of its sequence null. Other columns are ignored, and no pieces give no rows.
+    """
     in_order = pieces.groupBy("sequence_id", "tier").agg(*named(parts="sort_array(collect_list(struct(offset, ids)))"))
     joined = "aggregate(parts, X'', (so_far, part) -> concat(so_far, part.ids))"
     return in_order.select("sequence_id", "tier", *named(offsets="parts.offset", ids=joined))

@@ -104,3 +104,43 @@ def test_what_one_block_leaves_over_is_packed_with_the_next(spark, small_batches
 def test_no_documents_give_no_pieces(spark):
     nothing = packing.pack_documents(documents(spark, {}), str(tokenizer_file()), end_id=1)
     assert nothing.isEmpty() and packing.balance_steps(nothing).isEmpty()
+
+
+def plain_packing(lengths, tiers):
+    """The tier and piece lengths of each sequence, from one flat list of what waits."""
+    waiting = [min(tiers[-1], length - start) for length in lengths for start in range(0, length, tiers[-1])]
+    sequences = []
+
+    def take(length, most):
+        waiting.remove(length)
+        waiting.extend([length - most] * (length > most))
+        return min(length, most)
+
+    for shorter, tier in reversed(list(zip((0, *tiers), tiers))):
+        while max(waiting, default=0) > shorter and sum(waiting) >= tier:
+            sequence = [take(max(waiting), tier)]
+            while gap := tier - sum(sequence):
+                sequence.append(take(max((length for length in waiting if length <= gap), default=min(waiting)), gap))
+            sequences.append((tier, sequence))
+    return sequences + [(tiers[0], sorted(waiting))] * bool(waiting)
+
+
+def test_routing_and_gap_filling_equal_a_plain_packer(spark):
+    docs = documents(spark, {no: "a " * (size * 3 - 1) for no, size in enumerate(SIZES)}, partitions=1)
+    found = defaultdict(list)
+    for piece in sorted(packing.pack_documents(docs, str(tokenizer_file()), end_id=1, tiers=TIERS).collect()):
+        found[piece.sequence_id, piece.tier].append(piece.length)
+    assert [(tier, own) for (_, tier), own in found.items()] == plain_packing([size * 3 for size in SIZES], TIERS)
+
+
+def test_steps_and_sequences_of_untidy_and_of_no_pieces(spark):
+    rows = [(1, 64, 0, 2, b"ab"), (1, 64, 0, 2, b"ab"), (2, 64, 0, None, None), (3, None, 0, 1, b"c")]
+    untidy = spark.createDataFrame(rows, "sequence_id long, tier long, offset long, length long, ids binary")
+    untidy = with_clashing_columns(untidy, "step", "parts", "attention_cost")
+    assert sorted(packing.balance_steps(untidy).collect()) == [(1, 64, 8, 0, 0), (2, 64, None, 0, 1)]
+    assert {row.sequence_id: row.ids for row in packing.assemble_sequences(untidy).collect()} == {
+        1: b"abab",
+        2: None,
+        3: b"c",
+    }
+    assert packing.balance_steps(untidy.limit(0)).isEmpty() and packing.assemble_sequences(untidy.limit(0)).isEmpty()

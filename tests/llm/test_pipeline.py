@@ -1,4 +1,5 @@
 import zlib
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -21,6 +22,9 @@ TEXTS = {
     7: f"{prose(7, 100)} {QUESTION} {prose(8, 100)}",
     8: None,
     9: prose(9, 60_000),
+    10: f"Changed {prose(5, 3000)}",
+    11: prose(5, 3000).replace("\n", " changed\n", 5),
+    12: f"{FOOTER}\n{prose(12, 10)}",
 }
 
 
@@ -40,7 +44,7 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
         docs = stage(step(spark, docs, folder))
         assert docs.dtypes == columns
         survivors.append(sorted(by_id(docs)))
-    assert survivors == [[1, 2, 4, 5, 6, 7, 9], [1, 2, 5, 6, 7, 9], [1, 2, 5, 7, 9], [1, 2, 5, 9]]
+    assert survivors == [[1, 2, 4, 5, 6, 7, 9, 10, 11, 12], [1, 2, 5, 6, 7, 9], [1, 2, 5, 7, 9], [1, 2, 5, 9]]
     expected = {1: TEXTS[1], 2: prose(2, 300), 5: TEXTS[5], 9: TEXTS[9]}
     assert {no: (row["text"], row["n_chars"]) for no, row in by_id(docs).items()} == {
         no: (text, len(text)) for no, text in expected.items()
@@ -70,11 +74,18 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_
         corpus_pipeline.run_resumably(spark, str(tmp_path), f"{tmp_path}/work")
 
 
+EVERY_ID = [-1, *range(len(ODD_TEXTS))]
+UNTIDY_SURVIVORS = {"quality_rules": [-1, -1, None], "simhash_near_dedup": [-1, 0, *EVERY_ID[4:]]}
+
+
 @pytest.mark.parametrize(("name", "step"), corpus_pipeline.STAGES)
 def test_every_stage_takes_untidy_and_empty_input(spark, folder, name, step):
-    rows = untidy_rows({-1: prose(1, 100), **dict(enumerate(ODD_TEXTS))})
+    texts = {-1: prose(1, 100), **dict(enumerate(ODD_TEXTS))}
+    rows = untidy_rows(texts)
     docs = stage(with_clashing_columns(documents(spark, rows), "runs", "component_id", "n_hit", "sequence_id"))
     result = step(spark, docs, folder)
     assert name == "packing" or result.columns == docs.columns
-    assert -1 in {row.doc_id for row in result.collect()}
+    left = result.collect()
+    assert Counter(row.doc_id for row in left) == Counter(UNTIDY_SURVIVORS.get(name, EVERY_ID))
+    assert name == "packing" or all(row.text == texts.get(row.doc_id, texts[-1]) for row in left)
     assert step(spark, docs.where("doc_id = 1000"), folder).isEmpty()
