@@ -93,7 +93,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _sample_windows(labelled: DataFrame, training: Training, max_windows: int) -> pa.Table:
     """A window from each of many texts. Only a language with few texts gets several from each."""
     rows = labelled.select(*named(lang="string(lang)", text="string(text)"))
-    rows = rows.where(f"lang IS NOT NULL AND {_HAS_LETTER}").withColumn("draw", F.xxhash64("text", F.lit(training.seed)))
+    rows = rows.where(f"lang IS NOT NULL AND {_HAS_LETTER}")
+    rows = rows.withColumn("draw", F.xxhash64("text", F.lit(training.seed)))
     with staged(rows.groupBy("lang").agg(*named(n_texts="approx_count_distinct(draw)"))) as sizes:
         share = max_windows // max(sizes.count(), 1)
         if share < 1:

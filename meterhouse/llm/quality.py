@@ -190,7 +190,8 @@ def _scatter(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """
     sound = measured.where("base_fault IS NULL AND ratio BETWEEN outer_low AND outer_high")
     # Copies and near copies count once, or a text with enough of them would set the norm.
-    peers = sound.groupBy(*_CELL, "family").agg(*named(offset="round(avg(ln(ratio / sqrt(outer_low * outer_high))), 3)"))
+    offset = "round(avg(ln(ratio / sqrt(outer_low * outer_high))), 3)"
+    peers = sound.groupBy(*_CELL, "family").agg(*named(offset=offset))
     counts = peers.selectExpr(*_KIND, f"explode(array(bin, {_ANY_LENGTH})) AS bin", "offset")
     counts = counts.groupBy(*_CELL, "offset").agg(*named(n="count(*)"))
     centered = counts.withColumn("mid", F.expr("percentile(offset, 0.5, n)").over(Window.partitionBy(*_CELL)))

@@ -124,8 +124,8 @@ def test_the_alignment_is_the_least_of_all_edit_scripts(costs):
 def test_bands_and_blocks_lose_no_alignment(costs, block):
     rng = random.Random(2)
     for initials, faults in (letters(rng, 24) for _ in range(300)):
-        cuts = list(pairwise([*range(0, len(faults), block), len(faults)]))
-        chosen = chain(align_stretch(initials[a:b], faults[a:b], a == 0, b == len(faults), costs) for a, b in cuts[::-1])
+        cuts = list(pairwise([*range(0, len(faults), block), len(faults)]))[::-1]
+        chosen = chain(align_stretch(initials[a:b], faults[a:b], a == 0, b == len(faults), costs) for a, b in cuts)
         prices, audits, targets, *_ = zip(*chosen)
         assert (sum(prices), "".join(audits), "".join(targets)) == by_walking_the_grammar(initials, faults, costs)
 

@@ -82,7 +82,8 @@ def test_unseen_texts_are_told_apart_by_the_order_of_their_letters_even_in_a_rar
 
 def test_a_long_text_is_judged_by_all_of_it(spark, model):
     mixed = f"{speech('fore', 1, 150_000)} {speech('back', 2, 350_000)}"
-    assert identify_languages(documents(spark, {1: mixed}), model).collect() == [(1, "back", pytest.approx(0.7, abs=0.01))]
+    found = identify_languages(documents(spark, {1: mixed}), model).collect()
+    assert found == [(1, "back", pytest.approx(0.7, abs=0.01))]
 
 
 def test_every_row_gets_its_own_result(spark, model):

@@ -148,8 +148,8 @@ def test_limits_and_verdicts_equal_plain_python(spark):
         chunks = [text[:stop][-1024:] for stop in range(1024, len(text) + 1024, 1024) if len(text) >= 1024]
         odd = sum(not chunk_low <= ratio_of(chunk) <= chunk_high for chunk in chunks)
         kept = low <= ratio_of(text) <= high and odd <= 0.3 * len(chunks)
-        expected = {"min_ratio": pytest.approx(low), "max_ratio": pytest.approx(high), "n_odd_chunks": odd, "kept": kept}
-        assert {name: found[no][name] for name in expected} == expected
+        expected = {"min_ratio": low, "max_ratio": high, "n_odd_chunks": odd, "kept": bool(kept)}
+        assert {name: found[no][name] for name in expected} == pytest.approx(expected)
     assert {row["kept"] for row in found.values()} == {True, False}
 
 

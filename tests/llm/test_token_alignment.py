@@ -35,6 +35,7 @@ TEXTS = [
     prose(1, 300),
     prose(2, 400_000),
 ]
+CHARACTERS = st.sampled_from("  the's1.,\n\t\xa0\x85\u3000é中😀") | st.characters(codec="utf-8")
 
 
 def files():
@@ -63,7 +64,8 @@ def plain_groups(text):
     """A text's groups, each as its A ids and its B ids."""
     a, b = libraries()
     encoding, pieces = a.encode(f" {text}", add_special_tokens=False), b.encode(text or "")
-    spellings = [bytes(map(BYTE_OF.get, entry)) for entry in encoding.tokens], list(map(piece_bytes, b.id_to_piece(pieces)))
+    a_bytes = [bytes(map(BYTE_OF.get, entry)) for entry in encoding.tokens]
+    spellings = a_bytes, list(map(piece_bytes, b.id_to_piece(pieces)))
     if not text or any(b"".join(spelling) != f" {text}".encode() for spelling in spellings):
         return []
     a_ends, b_ends = ({end: done for done, end in enumerate(accumulate(map(len, own), initial=0))} for own in spellings)
@@ -122,7 +124,7 @@ def test_bytes_that_are_no_utf8_have_no_tokens(spark):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(st.sampled_from("  the's1.,\n\t\xa0\x85　é中😀") | st.characters(codec="utf-8"), min_size=1)))
+@given(st.lists(st.text(CHARACTERS, min_size=1)))
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(texts):
     a, b = libraries()
     plain = [a.encode(f" {text}", add_special_tokens=False).ids for text in texts], list(map(b.encode, texts))
