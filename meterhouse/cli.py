@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from meterhouse import tables
 from meterhouse.days import Days
 from meterhouse.operators import gaps, quality
-from meterhouse.plans import ingest, layers, recovery, reload, repair, reports, runs
+from meterhouse.plans import backups, ingest, layers, recovery, reload, repair, reports, runs, statements, upkeep
+from meterhouse.plans.aggregates import build_aggregates
 from meterhouse.plans.bookkeeping import book_loads
 from meterhouse.plans.export import export_dashboard
 from meterhouse.scratch import leaving_nothing_behind
@@ -23,16 +24,18 @@ from meterhouse.sinks.csv_files import write_csv
 from meterhouse.sources.landing import Landing, LiveSource
 from meterhouse.streaming import aggregates, loads
 from meterhouse.streaming.layers import ALL_LAYERS
+from meterhouse.streaming.progress import MEASURED_LOGS
 from meterhouse.vocabulary import BUSINESS_ZONE
-from meterhouse.warehouse import Warehouse
+from meterhouse.warehouse import FILE_BYTES, Warehouse
 
 SHOWN_ROWS = 100
 
-EXPORTABLE = {table.name: table for table in tables.ALL_LAYERS}
+EXPORTABLE = {table.name: table for table in (*tables.ALL_LAYERS, tables.DWS_USER_STATEMENT)}
 
 STREAMS = {
     "all-layers": ALL_LAYERS,
     "raw-logs": loads.RAW_LOGS,
+    "measured-raw-logs": MEASURED_LOGS,
     "user-snapshots": loads.USER_SNAPSHOTS,
     "detail-logs": loads.DETAIL_LOGS,
     "user-daily": aggregates.USER_DAILY,
@@ -77,6 +80,13 @@ OPTIONS = {
     "--files-per-batch": {"type": int, "help": "the most files to take in one batch"},
     "--output": {"help": "a new folder for the whole result as Parquet; by default its first rows are shown"},
     "--stored": {"action": "store_true", "help": "read raw logs from the warehouse, not from the landing folder"},
+    "--backups": {"required": True, "help": "the folder that holds the backups"},
+    "--keep-days": {"type": int, "default": backups.KEEP_DAYS, "help": "let older backups expire (%(default)s)"},
+    "--expired": {"action": "store_true", "help": "list the expired backups instead, which may be removed"},
+    "--file-mb": {"type": int, "default": FILE_BYTES >> 20, "help": "the size of file to aim for (%(default)s)"},
+    "--grace-days": {"type": float, "default": upkeep.GRACE_DAYS, "help": "how long files stay in use (%(default)s)"},
+    "--version": {"type": int, "help": "read the tables as this commit left them; by default as they are"},
+    "--raw": {"action": "store_true", "help": "give the user's stored raw logs instead"},
     "--set": {
         "type": _query_parameter,
         "action": "append",
@@ -89,6 +99,8 @@ OPTIONS = {
     "end_time": {"help": "local time, 'YYYY-MM-DD HH:MM:SS', included"},
     "first_id": {"type": int},
     "last_id": {"type": int},
+    "user_id": {"type": int},
+    "backup": {"help": "the path of a backup, as the command backups lists it"},
     "table": {"choices": EXPORTABLE, "metavar": "table", "help": "one of: %(choices)s"},
     "folder": {"help": "a folder that does not exist yet"},
     "statement": {"help": "for example 'SELECT * FROM ads_daily_summary'"},
@@ -144,6 +156,7 @@ def _status(args: Namespace) -> None:
     overview = quality.sync_overview(*map(args.warehouse.read, tables.RAW_LAYER), args.zone)
     raw_tables = reports.raw_status(args.warehouse).drop("loaded_count").orderBy("table_name", "scope", "type")
     _show(overview, raw_tables, reports.all_layers(args.warehouse))
+    print(f"version: {args.warehouse.version}")
 
 
 def _verify(args: Namespace) -> int:
@@ -203,7 +216,7 @@ def _replay_users(args: Namespace) -> None:
 
 def _build_aggregates(args: Namespace) -> None:
     """build the daily aggregates and the lifecycle"""
-    layers.build_aggregates(args.warehouse, Days(args.start, args.end), args.today)
+    build_aggregates(args.warehouse, Days(args.start, args.end), args.today)
     _show(reports.aggregate_layer(args.warehouse))
 
 
@@ -225,6 +238,62 @@ def _daily(args: Namespace) -> None:
     _show(reports.headline(args.warehouse))
 
 
+def _night(args: Namespace) -> None:
+    """run one night, on the pages fetched before 03:00, as a single commit, and record its figures"""
+    _show(runs.run_night(args.warehouse, args.landing, args.today, args.document))
+
+
+def _build_statements(args: Namespace) -> None:
+    """build or update every account's statement; later runs then keep them current"""
+    statements.update_statements(args.warehouse)
+
+
+def _statement(args: Namespace) -> None:
+    """look up one account's statement or raw logs"""
+    look_up = statements.raw_logs_of if args.raw else statements.statement_of
+    rows = look_up(args.warehouse, args.user_id, Days(args.start, args.end))
+    _deliver(rows.orderBy(["created_at", "id"] if args.raw else "entry_no"), args.output)
+
+
+def _progress(args: Namespace) -> None:
+    """show how far the stream measured-raw-logs has come, by fetch times and by the wall clock"""
+    checks, batches = map(args.warehouse.frozen().read, (tables.SYNC_CHECKS, tables.SYNC_BATCHES))
+    _show(checks.orderBy("check_time", ascending=False), batches.orderBy("finished_at", ascending=False))
+
+
+def _compact(args: Namespace) -> None:
+    """merge the small files and the deltas of all tables"""
+    for table, partitions in upkeep.compact(args.warehouse, args.file_mb << 20).items():
+        print(f"{table}: {partitions} partitions compacted")
+
+
+def _unused(args: Namespace) -> None:
+    """list the folders of superseded files, which may be removed"""
+    for folder in upkeep.unused_folders(args.warehouse, args.grace_days):
+        print(folder)
+
+
+def _adopt(args: Namespace) -> None:
+    """take in raw partitions that were copied into the warehouse's folders"""
+    upkeep.adopt_partitions(args.warehouse)
+
+
+def _backup(args: Namespace) -> None:
+    """back up all tables as of one moment"""
+    print(backups.back_up(args.warehouse, args.backups, args.keep_days).path)
+
+
+def _backups(args: Namespace) -> None:
+    """list the backups, oldest first"""
+    for backup in backups.list_backups(build_session(), args.backups, args.expired):
+        print(backup.path)
+
+
+def _restore(args: Namespace) -> None:
+    """put all tables back as a backup has them"""
+    backups.restore(args.warehouse, args.backup, args.document)
+
+
 def _repair(args: Namespace) -> None:
     """find and mend gaps between the layers"""
     found = repair.repair_warehouse(args.warehouse, args.warehouse.read(tables.ODS_LOGS), args.today, args.document)
@@ -262,7 +331,8 @@ def _query(args: Namespace) -> None:
 
 def _sql(args: Namespace) -> None:
     """run Spark SQL on the warehouse's tables"""
-    _deliver(args.warehouse.sql(args.statement), args.output)
+    warehouse = args.warehouse if args.version is None else args.warehouse.as_of(args.version)
+    _deliver(warehouse.sql(args.statement), args.output)
 
 
 # An option in brackets may be left out.
@@ -288,13 +358,23 @@ COMMANDS = {
     "build-metrics": (_build_metrics, "--warehouse --start --end --today"),
     "full-load": (_full_load, "--warehouse --landing --today --document"),
     "daily": (_daily, "--warehouse --landing --today --document"),
+    "night": (_night, "--warehouse --landing --today --document"),
     "repair": (_repair, "--warehouse --today --document"),
     "backfill": (_backfill, "--warehouse --today --document day"),
     "dashboard": (_dashboard, "--warehouse --document"),
     "export-csv": (_export_csv, "--warehouse --start --end table folder"),
     "stream": (_stream, "--warehouse --landing --stored --poll-seconds --files-per-batch stream"),
     "query": (_query, "[--warehouse] --landing --set --output query"),
-    "sql": (_sql, "--warehouse --output statement"),
+    "sql": (_sql, "--warehouse --version --output statement"),
+    "build-statements": (_build_statements, "--warehouse"),
+    "statement": (_statement, "--warehouse --start --end --raw --output user_id"),
+    "progress": (_progress, "--warehouse"),
+    "compact": (_compact, "--warehouse --file-mb"),
+    "unused": (_unused, "--warehouse --grace-days"),
+    "adopt": (_adopt, "--warehouse"),
+    "backup": (_backup, "--warehouse --backups --keep-days"),
+    "backups": (_backups, "--backups --expired"),
+    "restore": (_restore, "--warehouse --document backup"),
 }
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import os
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
@@ -30,6 +31,14 @@ class Files:
         if not system.mkdirs(located):
             raise OSError(f"cannot create the folder {path}")
 
+    def make_own_folder(self, path: str) -> Callable[[], None]:
+        """Make a folder that must not exist yet, and return a function that removes it again."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self.make_folder(path)
+        system, located = self._locate(path)
+        return lambda: system.delete(located, True)
+
     def folder_until_exit(self, parent: str) -> str:
         """Make a folder with a new name, which is removed when the application ends."""
         folder = f"{parent}/meterhouse-{uuid4().hex}"
@@ -55,6 +64,12 @@ class Files:
             if not name.startswith(("_", ".")):
                 yield name
 
+    def extents(self, folder: str) -> dict[str, tuple[int, int]]:
+        """How many files and bytes there are under each of the :meth:`names` in a folder."""
+        system, located = self._locate(folder)
+        summaries = {name: system.getContentSummary(self._path(located, name)) for name in self.names(folder)}
+        return {name: (summary.getFileCount(), summary.getLength()) for name, summary in summaries.items()}
+
     def read_note(self, path: str) -> str:
         """The text of a small file, or '' if there is none."""
         return self.read_bytes(path).decode() if self.exists(path) else ""
@@ -72,6 +87,21 @@ class Files:
         self.write_note(f"{path}.new", text)
         self.publish(f"{path}.new", path)
 
+    def create_note(self, path: str, text: str) -> bool:
+        """Write a file whole unless it exists, and say whether it was written. Of several who try, one succeeds."""
+        system, located = self._locate(path)
+        with self.temporary_folder(self.parent(path)) as folder:
+            self.write_note(f"{folder}/note", text)
+            draft = self._path(f"{folder}/note")
+            if system.getUri().getScheme() != "file":
+                return not system.exists(located) and system.rename(draft, located)
+            # A local rename would take the place of an existing file, but a link does not.
+            try:
+                os.link(*(system.makeQualified(own).toUri().getPath() for own in (draft, located)))
+            except FileExistsError:
+                return False
+            return True
+
     def write_bytes(self, path: str, content: bytes) -> None:
         system, located = self._locate(path)
         stream = system.create(located, True)
@@ -107,15 +137,11 @@ class Files:
         context.rename(system.makeQualified(self._path(source)), system.makeQualified(located), options)
 
     @contextmanager
-    def temporary_folder(self, parent: str, keep_on_failure: bool = False) -> Iterator[str]:
+    def temporary_folder(self, parent: str) -> Iterator[str]:
         """Make a folder with a new name and remove it again when the block ends."""
         folder = f"{parent}/tmp-{uuid4().hex}"
-        self.make_folder(folder)
-        keep = keep_on_failure
+        remove = self.make_own_folder(folder)
         try:
             yield folder
-            keep = False
         finally:
-            if not keep:
-                system, located = self._locate(folder)
-                system.delete(located, True)
+            remove()

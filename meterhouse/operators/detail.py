@@ -26,9 +26,9 @@ LACKS = f"""concat_ws(',', if(user_id IS NULL, 'user_id', NULL), if(type IS NULL
     CASE WHEN created_at IS NULL THEN 'created_at' WHEN NOT ({HAS_TIME}) THEN 'representable_time' END)"""
 
 
-def clean_logs(raw_logs: DataFrame, zone: str = BUSINESS_ZONE) -> DataFrame:
-    """The detail row of every convertible raw row. This is a projection: repeats pass through."""
-    return with_billing_fields(raw_logs.where(CONVERTIBLE)).select(*_detail_columns(zone))
+def clean_logs(raw_logs: DataFrame, zone: str = BUSINESS_ZONE, *kept: str) -> DataFrame:
+    """The detail row of every convertible raw row, with any ``kept`` columns. Repeats pass through."""
+    return with_billing_fields(raw_logs.where(CONVERTIBLE)).select(*_detail_columns(zone), *kept)
 
 
 def once_each(logs: DataFrame, *text_columns: str) -> DataFrame:

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.expressions import named
 
+# A sieve has 2^25 bits, and so at most 524,288 rows of two numbers.
+_SIEVE_BITS = 25
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """For each key, the whole row with the least value of the column ``order``."""
@@ -56,6 +59,22 @@ def not_in_bitmaps(rows: DataFrame, bitmaps: DataFrame, id_column: str = "id") -
     return rows.join(known, F.expr(" AND ".join(terms)), "left_anti")
 
 
+def sifted(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows that match one of ``keys`` and, by chance, a few others. None of them is shuffled.
+
+    The keys' hashes are broadcast as a bitmap of fixed size, however many there are. Pass staged keys.
+    """
+    slot = f"shiftrightunsigned(xxhash64({', '.join(on)}), {64 - _SIEVE_BITS})"
+    sieve = F.broadcast(id_bitmaps(keys.selectExpr(f"{slot} AS id")).toDF("sieve_word", "sieve_bits"))
+    is_set = f"shiftright({slot}, 6) = sieve_word AND getbit(sieve_bits, int({slot} & 63)) = 1"
+    return rows.join(sieve, F.expr(is_set), "left_semi")
+
+
+def among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Exactly the rows that match one of ``keys``. Only those that pass :func:`sifted` reach the join."""
+    return sifted(rows, keys, on).join(keys.select(*on), list(on), "left_semi")
+
+
 def count_ids(rows: DataFrame, by: Sequence[str] = (), **extremes: str) -> DataFrame:
     """The exact number of distinct ids of each group, as ``id_count``.
 

@@ -1,4 +1,4 @@
-"""Cutting a load into day files and dropping its repeats in a single shuffle.
+"""How rows are dealt to files and ordered in them, and which ids a load spans.
 
 Logs are the widest and longest tables. Dropping repeats by id and then gathering each day's rows
 for writing would shuffle them twice, but copies agree in their day too, so one shuffle does both.
@@ -7,12 +7,17 @@ for writing would shuffle them twice, but copies agree in their day too, so one
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from meterhouse.functions.expressions import named
-from meterhouse.tables import Table
+from meterhouse.tables import Split, Table
+
+IdSpan = tuple[int, int]
 
 # A load too small to give every core a full file is cut finer, down to a quarter of this.
 ROWS_PER_FILE = 1_000_000
@@ -20,44 +25,136 @@ ROWS_PER_FILE = 1_000_000
 # Blocks of 2^12 consecutive ids stay in one file, so that its ids pack into full bitmaps when probed.
 BLOCK_BITS = 12
 
+# So many spans describe a set of ids, so that a few stray ones do not stretch one over all history.
+MAX_SPANS = 8
+
+# The units in which a lookup can skip rows of a clustered table.
+ROWS_PER_GROUP = 100_000
+ROWS_PER_PAGE = 2_000
+
 
 @dataclass(frozen=True)
 class LoadSize:
-    """Each day's files and span of ids, and whether copies of a few rows would overfill a file."""
+    """Each day's files and spans of ids, and whether copies of a few rows would overfill a file."""
 
     files_per_day: dict[int, int]
-    ids_per_day: dict[int, tuple[int, int]]
+    ids_per_day: dict[int, list[IdSpan]]
     is_flooded: bool
 
 
 def measure_load(table: Table, rows: DataFrame) -> LoadSize:
     """Size up a load from its day and id columns alone."""
-    blocks = rows.groupBy(*named(day=f"unix_date({table.date_column})", block=_block(table))).agg(
-        *named(size="count(*)", low=f"min({table.key[0]})", high=f"max({table.key[0]})")
+    ids = table.key[0]
+    blocks = rows.groupBy(*named(day=table.partition_number, stretch=_stretch(ids), block=_block(table)))
+    extent = {"size": "sum(size)", "low": "min(low)", "high": "max(high)"}
+    stretches = (
+        blocks.agg(*named(size="count(*)", low=f"min({ids})", high=f"max({ids})"))
+        .groupBy("day", "stretch")
+        .agg(*named(**extent, fullest_block="max(size)"))
     )
-    totals = named(size="sum(size)", fullest_block="max(size)", low="min(low)", high="max(high)")
-    days = blocks.groupBy("day").agg(*totals).collect()
+    days = _by_day(stretches, size="sum(size)", fullest_block="max(fullest_block)")
     per_core = sum(row.size for row in days) / rows.sparkSession.sparkContext.defaultParallelism
     per_file = min(ROWS_PER_FILE, max(per_core, ROWS_PER_FILE / 4))
     return LoadSize(
         {row.day: math.ceil(row.size / per_file) for row in days},
-        {row.day: (row.low, row.high) for row in days},
+        {row.day: _spans_between(row.low, row.high, row.gaps) for row in days},
         is_flooded=any(row.fullest_block > per_file / 2 for row in days),
     )
 
 
+def id_spans(rows: DataFrame, ids: str, day: str = "0") -> dict[int, list[IdSpan]]:
+    """For each value of the expression ``day``, a few spans that cover the column ``ids`` but for its widest gaps."""
+    stretches = rows.where(f"{ids} IS NOT NULL").groupBy(*named(day=day, stretch=_stretch(ids)))
+    days = _by_day(stretches.agg(*named(low=f"min({ids})", high=f"max({ids})")))
+    return {row.day: _spans_between(row.low, row.high, row.gaps) for row in days}
+
+
+def fewest_spans(spans: Iterable[IdSpan], most: int = MAX_SPANS) -> list[IdSpan]:
+    """Cover some spans with at ``most`` so many, by closing the narrowest gaps."""
+    if not (spans := sorted(map(tuple, spans))):
+        return []
+    reached = list(accumulate((high for _, high in spans), max))
+    gaps = sorted((low - after, after, low) for after, (low, _) in zip(reached, spans[1:]))
+    return _spans_between(spans[0][0], reached[-1], gaps[::-1][: most - 1])
+
+
 def into_day_files(table: Table, rows: DataFrame, size: LoadSize) -> DataFrame:
     """One copy of each row, partitioned and sorted for writing. Large days are split evenly."""
-    large_days = ", ".join(f"{day}, {files}" for day, files in size.files_per_day.items() if files > 1)
-    files_that_day = f"coalesce(map({large_days})[unix_date({table.date_column})], 1)" if large_days else "1"
-    numbered = rows.selectExpr("*", f"pmod(hash({_block(table)}), {files_that_day}) AS file_no")
-
-    file = (table.date_column, "file_no")
-    tasks = min(sum(size.files_per_day.values()), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    same_row = ", ".join(dict.fromkeys((*file, *table.key)))
+    same_row = ", ".join(dict.fromkeys((table.date_column, *table.cluster_by, "file_no", *table.key)))
     copy_no = f"row_number() OVER (PARTITION BY {same_row} ORDER BY file_no) AS copy_no"
-    return numbered.repartition(max(tasks, 1), *file).selectExpr("*", copy_no).where("copy_no = 1").select(rows.columns)
+    most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = _numbered(table, rows, size.files_per_day, _block(table))
+    dealt = dealt.repartition(min(sum(size.files_per_day.values()), most_tasks), table.date_column, "file_no")
+    return dealt.selectExpr("*", copy_no).where("copy_no = 1").select(rows.columns)
+
+
+def into_files(table: Table, rows: DataFrame, files: Mapping[int, int]) -> DataFrame:
+    """Rows sorted for writing, in no more than so many ``files`` for each partition number."""
+    spread_by = _block(table) if table.tracks_ids else ", ".join(table.key)
+    firsts = dict(zip(files, accumulate(files.values(), initial=0)))
+    task = F.expr(f"int(file_no + {_for_partition(table, firsts)})")
+    dealt = _numbered(table, rows, files, spread_by).repartitionById(sum(files.values()), task)
+    return in_file_order(table, dealt.drop("file_no"))
+
+
+def rebalanced(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows sorted for writing, in tasks that merge small partitions and split large ones."""
+    if table.split == Split.NONE:
+        return in_file_order(table, rows.hint("rebalance"))
+    rows = rows.withColumn(table.partition_column, F.expr(table.partition))
+    return rows.hint("rebalance", table.partition_column).sortWithinPartitions(*_file_order(table))
+
+
+def parquet_options(table: Table) -> dict[str, object]:
+    """Sorting gives the first of a table's cluster columns narrow bounds, and Bloom filters serve the others."""
+    if not table.cluster_by:
+        return {}
+    options = {"parquet.block.row.count.limit": ROWS_PER_GROUP, "parquet.page.row.count.limit": ROWS_PER_PAGE}
+    for column in table.cluster_by[1:]:
+        options[f"parquet.bloom.filter.enabled#{column}"] = True
+        options[f"parquet.bloom.filter.expected.ndv#{column}"] = ROWS_PER_GROUP
+    return options
+
+
+def in_file_order(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows with their partition column, sorted for writing within the tasks that hold them."""
+    return rows.withColumn(table.partition_column, F.expr(table.partition)).sortWithinPartitions(*_file_order(table))
+
+
+def _file_order(table: Table) -> list[str]:
+    return list(dict.fromkeys((table.partition_column, *table.cluster_by, *table.key)))
+
+
+def _numbered(table: Table, rows: DataFrame, files: Mapping[int, int], spread_by: str) -> DataFrame:
+    several = {partition: count for partition, count in files.items() if count > 1}
+    count = f"coalesce({_for_partition(table, several)}, 1)" if several else "1"
+    return rows.selectExpr("*", f"pmod(hash({spread_by}), {count}) AS file_no")
+
+
+def _for_partition(table: Table, values: Mapping[int, int]) -> str:
+    return f"map({', '.join(f'{partition}, {value}' for partition, value in values.items())})[{table.partition_number}]"
 
 
 def _block(table: Table) -> str:
     return f"shiftright({table.key[0]}, {BLOCK_BITS})"
+
+
+def _stretch(ids: str) -> str:
+    """SQL for an id's ten leading bits, in their place. There are under 60,000 such values."""
+    dropped = f"greatest(int(log2(abs(double({ids})) + 1)) - 9, 0)"
+    return f"shiftleft(shiftright({ids}, {dropped}), {dropped})"
+
+
+def _by_day(stretches: DataFrame, **totals: str) -> list[Row]:
+    """Each day's ``low`` and ``high`` id, and the widest ``gaps`` between its stretches."""
+    extent = named(low="min(low)", high="max(high)", runs="sort_array(collect_list(struct(low, high)))")
+    gap = "(run, before) -> struct(double(run.low) - runs[before].high AS width, runs[before].high AS after, run.low)"
+    widest = f"slice(sort_array(transform(slice(runs, 2, size(runs)), {gap}), false), 1, {MAX_SPANS - 1})"
+    days = stretches.groupBy("day").agg(*extent, *named(**totals))
+    return days.selectExpr("day", "low", "high", *totals, f"{widest} AS gaps").collect()
+
+
+def _spans_between(low: int, high: int, gaps: Iterable[tuple[float, int, int]]) -> list[IdSpan]:
+    edges = (bound for _, after, before in gaps if before > after + 1 for bound in (after, before))
+    bounds = sorted([low, high, *edges])
+    return list(zip(bounds[::2], bounds[1::2]))

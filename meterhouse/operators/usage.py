@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from meterhouse.functions.expressions import named, ratio
 from meterhouse.vocabulary import CALL
 
-_SUBTOTALS = {
+SUBTOTALS = {
     "calls": "count(*)",
     **{name: f"sum({name})" for name in ("quota", "prompt_tokens", "completion_tokens", "use_time")},
     "timed_calls": "count(use_time)",
@@ -26,13 +26,21 @@ _MEAN_TIME = ratio("sum(use_time)", "sum(timed_calls)")
 def call_tallies(logs: DataFrame, by: Sequence[str] = ("model_name", "channel_id", "channel_name")) -> DataFrame:
     """Subtotals of the calls per day, user and the columns ``by``."""
     calls = logs.where(f"log_type = {CALL}")
-    return calls.groupBy(*named(stat_date="log_date"), "user_id", *by).agg(*named(**_SUBTOTALS))
+    return calls.groupBy(*named(stat_date="log_date"), "user_id", *by).agg(*named(**SUBTOTALS))
+
+
+def single_calls(logs: DataFrame) -> DataFrame:
+    """Each call as a tally of its own."""
+    calls = logs.where(f"log_type = {CALL}").withColumnRenamed("log_date", "stat_date")
+    tokens = {name: f"bigint({name})" for name in ("prompt_tokens", "completion_tokens")}
+    subtotals = named(calls="1L", **tokens, timed_calls="bigint(use_time IS NOT NULL)")
+    return calls.select("log_id", "stat_date", "user_id", "model_name", "channel_id", "quota", "use_time", *subtotals)
 
 
 def merge_tallies(tallies: DataFrame) -> DataFrame:
     """One tally in place of all that are for the same day, user and other keys."""
-    keys = tallies.drop(*_SUBTOTALS).columns
-    return tallies.groupBy(*keys).agg(*named(**{name: f"sum({name})" for name in _SUBTOTALS}))
+    keys = tallies.drop(*SUBTOTALS).columns
+    return tallies.groupBy(*keys).agg(*named(**{name: f"sum({name})" for name in SUBTOTALS}))
 
 
 def user_daily(tallies: DataFrame) -> DataFrame:
@@ -52,15 +60,18 @@ def user_daily(tallies: DataFrame) -> DataFrame:
     )
 
 
-def model_daily(tallies: DataFrame) -> DataFrame:
-    """Demand for each model name each day. Calls without a name are left out; '' is a name."""
+def model_daily(tallies: DataFrame, user_count: str = "count(DISTINCT user_id)") -> DataFrame:
+    """Demand for each model name each day. Calls without a name are left out; '' is a name.
+
+    Tallies that are not by user need their own SQL for the ``user_count``.
+    """
     return (
         tallies.where("model_name IS NOT NULL")
         .groupBy("stat_date", "model_name")
         .agg(
             *named(
                 call_count="sum(calls)",
-                user_count="count(DISTINCT user_id)",
+                user_count=user_count,
                 total_quota="sum(quota)",
                 total_tokens=_TOKENS,
                 avg_tokens_per_call=ratio(_TOKENS, "sum(calls)"),

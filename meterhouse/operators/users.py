@@ -71,7 +71,12 @@ def full_activity(logs: DataFrame, *by: str) -> DataFrame:
 
 def profiles(activity: DataFrame) -> DataFrame:
     """Each user's first touch, last use, lifetime totals and paying segment."""
-    return merge_activity(activity, "user_id").select(
+    return as_profiles(merge_activity(activity, "user_id"))
+
+
+def as_profiles(lifetimes: DataFrame) -> DataFrame:
+    """Like :func:`profiles`, for activity that has one row per user already."""
+    return lifetimes.select(
         *named(
             user_id="user_id",
             first_use_date="CAST(first_call.log_datetime AS date)",
@@ -88,10 +93,10 @@ def profiles(activity: DataFrame) -> DataFrame:
     )
 
 
-def lifecycle(activity: DataFrame, as_of: date) -> DataFrame:
+def lifecycle(user_profiles: DataFrame, as_of: date) -> DataFrame:
     """The profiles with their age and recency on the day ``as_of``."""
     idle_days = f"datediff(DATE '{as_of}', last_use_date)"
-    aged = profiles(activity).select(
+    aged = user_profiles.select(
         "*",
         *named(
             days_since_first=f"datediff(DATE '{as_of}', first_use_date)",

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from meterhouse.days import Days
 from meterhouse.operators.inventory import load_totals, loads
 from meterhouse.tables import RAW_LAYER, SYNC_LOADS, SYNC_RECORDS, Table
-from meterhouse.warehouse import Warehouse
+from meterhouse.warehouse import Warehouse, atomic
 
 
+@atomic
 def book_loads(warehouse: Warehouse, loaded: Mapping[Table, DataFrame]) -> None:
     """Add whole daily loads of raw tables to the stored totals.
 
@@ -24,6 +25,7 @@ def book_loads(warehouse: Warehouse, loaded: Mapping[Table, DataFrame]) -> None:
     warehouse.replace(SYNC_RECORDS, load_totals(warehouse.read(SYNC_LOADS)))
 
 
+@atomic
 def book_new_loads(warehouse: Warehouse) -> None:
     """Book the stored loads that were written since they were last booked, and strike those left empty."""
     with ExitStack() as following:

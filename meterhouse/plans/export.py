@@ -20,7 +20,7 @@ from meterhouse.warehouse import Warehouse
 def export_dashboard(warehouse: Warehouse, path: str | None = None) -> str:
     """Write the document from the stored tables, by default inside the warehouse, and return its path."""
     path = path or f"{warehouse.root}/dashboard/dashboard.json"
-    write_document(warehouse.spark, dashboard_layout(warehouse.read, warehouse.zone), path)
+    write_document(warehouse.spark, dashboard_layout(warehouse.frozen().read, warehouse.zone), path)
     return path
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,17 +14,20 @@ from pyspark.sql import functions as F
 from meterhouse import tables
 from meterhouse.days import Days, days_in
 from meterhouse.functions.expressions import named
-from meterhouse.operators.quality import highest_id
+from meterhouse.ledger import Piece
 from meterhouse.operators.skew import broadcast_if_few
-from meterhouse.scratch import Stager, stage, staged, workspace
+from meterhouse.plans.intake import take_new_pages
+from meterhouse.scratch import stage, staged, workspace
 from meterhouse.session import in_parallel
 from meterhouse.sources import pages as paged
 from meterhouse.sources.landing import Landing
-from meterhouse.tables import ODS_LOGS, Table
-from meterhouse.warehouse import Warehouse
+from meterhouse.tables import FETCHES, ODS_LOGS, Table
+from meterhouse.warehouse import Warehouse, atomic
 
 log = logging.getLogger(__name__)
 
+_Load = Callable[[Warehouse, DataFrame], object]
+
 SNAPSHOT_SOURCES = {tables.USER_PAGES: paged.USER_ITEM, tables.CHANNEL_PAGES: paged.CHANNEL_ITEM}
 
 
@@ -49,10 +53,11 @@ class LogLoad:
 
 @dataclass(frozen=True)
 class Sync:
-    """The outcome of loading logs and both snapshots."""
+    """The outcome of loading logs and both snapshots, and how many pages of all three kinds were new."""
 
     logs: LogLoad
     snapshot_changes: DataFrame
+    new_pages: int
 
     def loaded_rows(self) -> dict[str, int]:
         """How many rows of each raw table were appended or replaced."""
@@ -71,36 +76,49 @@ def import_raw_tables(warehouse: Warehouse, landing: Landing, *raw_tables: Table
 
 
 def sync_full(warehouse: Warehouse, landing: Landing) -> Sync:
-    """Sweep all pages: add every log that the store lacks, however old, and refresh the snapshots."""
-    return _sync(warehouse, landing, load_logs)
+    """Sweep all log pages, consumed or not: add every log that the store lacks, and refresh the snapshots."""
+    return _sync(warehouse, landing, lambda draft, _: load_logs(draft, landing.read(tables.LOG_PAGES)))
 
 
-def sync_incremental(warehouse: Warehouse, landing: Landing) -> Sync:
-    """The nightly sync: add the logs above the store's highest id, and refresh the snapshots."""
-    return _sync(warehouse, landing, load_new_logs)
+def sync_incremental(warehouse: Warehouse, landing: Landing, until: datetime | None = None) -> Sync:
+    """The nightly sync: add the logs above the store's highest id, and refresh the snapshots.
 
+    Only pages that no earlier sync has consumed are read, and with ``until`` only those fetched before that UTC time.
+    """
+    return _sync(warehouse, landing, load_new_logs, until)
+
+
+def _sync(warehouse: Warehouse, landing: Landing, load: _Load, until: datetime | None = None) -> Sync:
+    loads = {tables.LOG_PAGES: load, **_SNAPSHOT_LOADS}
+    (logs, users, channels), new_pages = _consume(warehouse, landing, loads, until)
+    return Sync(logs, users.union(channels), new_pages)
 
-def _sync(warehouse: Warehouse, landing: Landing, load: Callable[[Warehouse, DataFrame], LogLoad]) -> Sync:
-    """Load logs and snapshots side by side, so that a failure of one leaves the other in place."""
-    logs, snapshot_changes = in_parallel(
-        warehouse.spark,
-        lambda: load(warehouse, landing.read(tables.LOG_PAGES)),
-        lambda: refresh_snapshots(warehouse, landing),
-    )
-    return Sync(logs, snapshot_changes)
 
+def _consume(
+    warehouse: Warehouse, landing: Landing, loads: Mapping[Table, _Load], until: datetime | None = None
+) -> tuple[tuple, int]:
+    """Each load's result on the new pages of its kind, and their number. One is committed even if another fails."""
 
-def load_logs(warehouse: Warehouse, pages: DataFrame, above: int | None = None, keep_ids: Stager = stage) -> LogLoad:
+    def consume(source: Table) -> tuple:
+        with warehouse.transaction() as draft:
+            intake = take_new_pages(draft, landing, source, until)
+            return loads[source](draft, intake.pages), intake.count
+
+    results, counts = zip(*in_parallel(warehouse.spark, *(partial(consume, source) for source in loads)))
+    return results, sum(counts)
+
+
+@atomic
+def load_logs(warehouse: Warehouse, pages: DataFrame, above: int | None = None) -> LogLoad:
     """Append the first copy of each log that the store lacks, if need be only ids ``above`` a mark.
 
     The choice is made on ids alone. Only the pages that hold a chosen copy are then parsed in full.
-    The ids that are returned are staged with ``keep_ids``.
     """
     with workspace(warehouse.spark) as keep:
         stamps = keep(paged.page_items(pages, paged.LOG_STAMP))
         counts = count_pages(stamps)
         wanted = stamps.where(F.col("id").isNotNull() if above is None else F.col("id") > above)
-        chosen = keep_ids(warehouse.missing(ODS_LOGS, wanted).groupBy("id").agg(*named(fetch_order="min(fetch_order)")))
+        chosen = stage(warehouse.missing(ODS_LOGS, wanted).groupBy("id").agg(*named(fetch_order="min(fetch_order)")))
         ids = chosen.select("id")
         if added := ids.count():
             page_ids = broadcast_if_few(chosen.select("fetch_order.page_id").distinct(), added)
@@ -112,26 +130,11 @@ def load_logs(warehouse: Warehouse, pages: DataFrame, above: int | None = None,
     return load
 
 
+@atomic
 def load_new_logs(warehouse: Warehouse, pages: DataFrame) -> LogLoad:
-    """Append the logs above the store's highest id.
-
-    A stop while files are being committed could raise that id past logs that never landed. The
-    mark is therefore noted until the load is complete, and a rerun starts from the noted one.
-    """
-    note = f"{warehouse.path(ODS_LOGS)}/_unfinished_above"
-    noted = warehouse.files.read_note(note)
-    mark = int(noted) if noted else _highest_stored_id(warehouse)
-    if not noted:
-        warehouse.files.write_note(note, str(mark))
-    load = load_logs(warehouse, pages, above=mark)
-    warehouse.files.write_note(note, "")
-    return load
-
-
-def _highest_stored_id(warehouse: Warehouse) -> int:
-    """The last load nearly always has it, and with that as a bound the ledger rules out the others."""
-    (bound,) = warehouse.read_last_partition(ODS_LOGS).agg(F.max("id")).first()
-    return highest_id(warehouse.read(ODS_LOGS) if bound is None else warehouse.read_ids(ODS_LOGS, low=bound))
+    """Append the logs above the store's highest id, which its ledger knows, or above 0 if it is empty."""
+    highest = max((high for piece in warehouse.ledger(ODS_LOGS).pieces() for _, high in piece.spans), default=0)
+    return load_logs(warehouse, pages, above=highest)
 
 
 def count_pages(items: DataFrame) -> PageCounts:
@@ -149,27 +152,37 @@ def count_pages(items: DataFrame) -> PageCounts:
 
 
 def refresh_snapshots(warehouse: Warehouse, landing: Landing) -> DataFrame:
-    """Load the user and channel lists. One is stored even if the other fails."""
-
-    def load(source: Table) -> DataFrame:
-        return load_snapshot(warehouse, landing.read(source), SNAPSHOT_SOURCES[source])
-
-    users, channels = in_parallel(warehouse.spark, *(partial(load, source) for source in SNAPSHOT_SOURCES))
+    """Load the new pages of the user and channel lists. One list is stored even if the other fails."""
+    (users, channels), _ = _consume(warehouse, landing, _SNAPSHOT_LOADS)
     return users.union(channels)
 
 
+@atomic
 def load_snapshot(warehouse: Warehouse, pages: DataFrame, shape: paged.ItemShape) -> DataFrame:
     """Upsert each item's last copy of a day into that day's snapshot, and count the changes per day."""
-    table = shape.table
+    table, before = shape.table, warehouse.frozen()
     with staged(paged.last_fetched(paged.page_items(pages, shape), shape)) as rows:
-        stored = warehouse.read(table, Days.of(days_in(rows, "sync_date"))).selectExpr(*table.key, "true AS was_stored")
-        changes = stage(
-            rows.join(stored, list(table.key), "left")
-            .groupBy(*named(table_name=f"'{table.name}'"), "sync_date")
-            .agg(*named(inserted_count="count_if(was_stored IS NULL)", replaced_count="count(was_stored)"))
-        )
-        warehouse.upsert(table, rows)
-    return changes
+        written = upsert_snapshot(warehouse, table, rows)
+    stored = before.read(table, Days.of(piece.day for piece in written)).selectExpr(*table.key, "true AS was_stored")
+    return (
+        warehouse.read_pieces(table, written)
+        .join(stored, list(table.key), "left")
+        .groupBy(*named(table_name=f"'{table.name}'"), "sync_date")
+        .agg(*named(inserted_count="count_if(was_stored IS NULL)", replaced_count="count(was_stored)"))
+    )
+
+
+@atomic
+def upsert_snapshot(warehouse: Warehouse, table: Table, rows: DataFrame) -> list[Piece]:
+    """Upsert staged rows with a ``fetch_order``, except where a later fetch of the same day landed first."""
+    if warehouse.is_written(FETCHES[table]):
+        fetches = warehouse.read(FETCHES[table], Days.of(days_in(rows, "sync_date")))
+        rows = rows.join(fetches.withColumnRenamed("fetch_order", "standing"), list(table.key), "left")
+        rows = rows.where("standing IS NULL OR standing <= fetch_order")
+    return in_parallel(warehouse.spark, *(partial(warehouse.upsert, own, rows) for own in (table, FETCHES[table])))[0]
+
+
+_SNAPSHOT_LOADS = {source: partial(load_snapshot, shape=shape) for source, shape in SNAPSHOT_SOURCES.items()}
 
 
 def load_lookups(warehouse: Warehouse, pages: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""Building the detail, aggregate and metric layers, each from the one below."""
+"""Building the detail layer from the raw one, and the metrics from the aggregates."""
 
 from __future__ import annotations
 
@@ -12,39 +12,39 @@ from pyspark.sql import functions as F
 from meterhouse import tables
 from meterhouse.days import ALL_DAYS, Days
 from meterhouse.functions.expressions import named
-from meterhouse.functions.times import today_in
-from meterhouse.operators import dashboard, detail, metrics, usage, users
-from meterhouse.operators.totals import daily_totals
+from meterhouse.ledger import Piece
+from meterhouse.operators import dashboard, detail, metrics
+from meterhouse.plans import aggregates
 from meterhouse.scratch import staged
 from meterhouse.session import in_parallel, log_rows
 from meterhouse.tables import Table
-from meterhouse.warehouse import Warehouse
+from meterhouse.warehouse import Warehouse, atomic
 
 log = logging.getLogger(__name__)
 
-DAILY_USAGE = {
-    tables.DWS_USER_DAILY: usage.user_daily,
-    tables.DWS_MODEL_DAILY: usage.model_daily,
-    tables.DWS_CHANNEL_DAILY: usage.channel_daily,
-}
-
-# The names under which jobs follow the ledgers of the raw and the detail logs.
-DETAIL, USAGE, AGGREGATES = "detail", "usage", "aggregates"
+# The name under which the detail layer follows the ledger of the raw logs.
+DETAIL = "detail"
 
 # Analyses of the present state. Each run adds its own under the latest day and keeps earlier ones.
 DATED_ANALYSES = (tables.ADS_ACTIVATION_ANALYSIS, tables.ADS_REPURCHASE_ANALYSIS)
 
 
-def convert_logs(warehouse: Warehouse, raw_logs: DataFrame) -> None:
-    """Append the logs that the detail table lacks, whatever their id, and set unusable ones aside."""
-    in_parallel(warehouse.spark, lambda: add_to_detail(warehouse, raw_logs), lambda: set_aside(warehouse, raw_logs))
+@atomic
+def convert_logs(warehouse: Warehouse, raw_logs: DataFrame) -> list[Piece]:
+    """Append the logs that the detail table lacks, whatever their id, and set unusable ones aside.
+
+    Returns the pieces that the detail table gained.
+    """
+    steps = (partial(step, warehouse, raw_logs) for step in (add_to_detail, set_aside))
+    return in_parallel(warehouse.spark, *steps)[0]
 
 
-def add_to_detail(warehouse: Warehouse, raw_logs: DataFrame) -> None:
+def add_to_detail(warehouse: Warehouse, raw_logs: DataFrame) -> list[Piece]:
     """Clean and append each convertible log that the detail table lacks."""
-    warehouse.insert_missing(tables.DWD_LOGS, detail.clean_logs(raw_logs, warehouse.zone))
+    return warehouse.insert_missing(tables.DWD_LOGS, detail.clean_logs(raw_logs, warehouse.zone))
 
 
+@atomic
 def set_aside(warehouse: Warehouse, raw_logs: DataFrame) -> None:
     """Note each log that cannot be converted, so that every raw log is either a detail log or a rejected one.
 
@@ -56,27 +56,33 @@ def set_aside(warehouse: Warehouse, raw_logs: DataFrame) -> None:
         now = raw_logs.selectExpr("id AS log_id", f"{detail.LACKS} AS lacks_now")
         changed = warehouse.read_around(table, now).join(now, "log_id").where("lacks <> lacks_now")
         if not changed.isEmpty():
-            warehouse.replace(table, warehouse.read(table).join(changed.select("log_id"), "log_id", "left_anti"))
+            warehouse.delete(table, changed)
     warehouse.insert_missing(table, warehouse.missing(tables.DWD_LOGS, detail.rejected_logs(raw_logs)))
 
 
+@atomic
+def take_back(warehouse: Warehouse, raw_logs: DataFrame) -> None:
+    """Delete what the detail layer made of earlier forms of some raw logs, so that they can be converted again."""
+    ids = raw_logs.selectExpr("id AS log_id")
+    for table in (tables.DWD_LOGS, tables.DWD_REJECTED_LOGS):
+        warehouse.delete(table, warehouse.read_around(table, ids).join(ids, "log_id", "left_semi"))
+
+
 def convert_load(warehouse: Warehouse, raw_logs: DataFrame) -> DataFrame:
     """:func:`convert_logs`, reporting per day the rows added and those that came under a passed id."""
-    before = warehouse.read(tables.DWD_LOGS)
-    (passed_id,) = before.agg(F.max("log_id")).first()
-    convert_logs(warehouse, raw_logs)
-    after = warehouse.read(tables.DWD_LOGS)
-    signed = after.withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
-    late = F.when(F.col("log_id") < F.lit(passed_id), F.col("sign")).otherwise(0)
-    changes = signed.groupBy("log_date").agg(*named(added_count="sum(sign)", late_count=F.sum(late)))
-    return changes.where("added_count > 0")
+    (passed_id,) = warehouse.read(tables.DWD_LOGS).agg(F.max("log_id")).first()
+    added = warehouse.read_pieces(tables.DWD_LOGS, convert_logs(warehouse, raw_logs))
+    counts = named(added_count="count(*)", late_count=F.count_if(F.col("log_id") < F.lit(passed_id)))
+    return added.groupBy("log_date").agg(*counts)
 
 
-def convert_pending_loads(warehouse: Warehouse) -> None:
-    """Convert the raw partitions that were written since they were last converted. A stopped run is done again."""
-    with warehouse.ledger(tables.ODS_LOGS).following(DETAIL) as loads:
-        if loads:
-            convert_logs(warehouse, warehouse.read(tables.ODS_LOGS, Days.of(loads)))
+@atomic
+def convert_pending_loads(warehouse: Warehouse) -> list[Piece]:
+    """:func:`convert_logs` for the raw logs that were written since it last did, without opening the others."""
+    ledger = warehouse.ledger(tables.ODS_LOGS)
+    with ledger.following(DETAIL):
+        written = ledger.unseen(DETAIL)
+        return convert_logs(warehouse, warehouse.read_pieces(tables.ODS_LOGS, written)) if written else []
 
 
 def convert_users(warehouse: Warehouse, snapshots: DataFrame, used: DataFrame) -> None:
@@ -87,6 +93,7 @@ def convert_users(warehouse: Warehouse, snapshots: DataFrame, used: DataFrame) -
     warehouse.upsert(tables.DWD_USERS, detail.masked_users(detail.latest_snapshot(snapshots), used))
 
 
+@atomic
 def replay_user_snapshots(warehouse: Warehouse, snapshots: DataFrame, raw_logs: DataFrame) -> None:
     """Leave the user table as if each snapshot had been converted on the night it was taken."""
     (newest,) = snapshots.agg(F.max("sync_date")).first()
@@ -103,43 +110,6 @@ def build_detail(warehouse: Warehouse, raw_logs: DataFrame, snapshots: DataFrame
     convert_users(warehouse, snapshots, detail.use_dates(warehouse.read(tables.DWD_LOGS)))
 
 
-def unaggregated_days(warehouse: Warehouse) -> set[int]:
-    """The days whose detail logs were written since the aggregate layer last took them in."""
-    return warehouse.ledger(tables.DWD_LOGS).pending(AGGREGATES)
-
-
-def build_usage(warehouse: Warehouse, days: Days) -> None:
-    """Replace ``days`` of the usage per user, model and channel, from one pass over their logs."""
-    with (
-        warehouse.ledger(tables.DWD_LOGS).following(USAGE, days),
-        staged(usage.call_tallies(warehouse.read(tables.DWD_LOGS, days))) as tallies,
-    ):
-        writes = (partial(warehouse.replace, table, roll_up(tallies), days) for table, roll_up in DAILY_USAGE.items())
-        in_parallel(warehouse.spark, *writes)
-
-
-def build_aggregates(warehouse: Warehouse, days: Days = ALL_DAYS, as_of: date | None = None) -> None:
-    """Replace ``days`` of the daily aggregates, and rebuild the lifecycle as of a day, by default today.
-
-    Only the logs of ``days`` are read; lifetime figures come from the stored daily activity.
-    """
-    warehouse.create(*tables.AGGREGATE_LAYER)
-    spark, as_of = warehouse.spark, as_of or today_in(warehouse.zone)
-
-    def build_lifetimes() -> None:
-        logs = warehouse.read(tables.DWD_LOGS, days)
-        warehouse.replace(tables.DWS_USER_ACTIVITY, users.full_activity(logs, "stat_date", "user_id"), days)
-        activity = warehouse.read(tables.DWS_USER_ACTIVITY)
-        in_parallel(
-            spark,
-            lambda: warehouse.replace(tables.DWS_USER_LIFECYCLE, users.lifecycle(activity, as_of)),
-            lambda: warehouse.replace(tables.DWS_DAILY_TOTALS, daily_totals(activity)),
-        )
-
-    with warehouse.ledger(tables.DWD_LOGS).following(AGGREGATES, days):
-        in_parallel(spark, lambda: build_usage(warehouse, days), build_lifetimes)
-
-
 def metric_tables(totals: DataFrame, activity: DataFrame, profiles: DataFrame) -> dict[Table, DataFrame]:
     """The rows of each metric table, over all days."""
     return {
@@ -153,16 +123,17 @@ def metric_tables(totals: DataFrame, activity: DataFrame, profiles: DataFrame) -
     }
 
 
-def current_metrics(warehouse: Warehouse) -> dict[Table, DataFrame]:
-    """What each metric table should hold, going by the stored aggregates."""
-    inputs = (tables.DWS_DAILY_TOTALS, tables.DWS_USER_ACTIVITY, tables.DWS_USER_LIFECYCLE)
-    return metric_tables(*map(warehouse.read, inputs))
+def current_metrics(warehouse: Warehouse, days: Days = ALL_DAYS) -> dict[Table, DataFrame]:
+    """What each metric table should hold on ``days``, going by the stored aggregates."""
+    totals, profiles = map(warehouse.read, (tables.DWS_DAILY_TOTALS, tables.DWS_USER_LIFECYCLE))
+    return metric_tables(totals, warehouse.read(tables.DWS_USER_ACTIVITY, days), profiles)
 
 
+@atomic
 def build_metrics(warehouse: Warehouse, days: Days = ALL_DAYS, only: tuple[Table, ...] = tables.METRIC_LAYER) -> None:
     """Replace ``days`` of the daily metric tables, and add the current activation and repurchase rows."""
     warehouse.create(*tables.METRIC_LAYER)
-    rows = current_metrics(warehouse)
+    rows = current_metrics(warehouse, days)
 
     def write(table: Table) -> None:
         if table in DATED_ANALYSES:
@@ -175,8 +146,8 @@ def build_metrics(warehouse: Warehouse, days: Days = ALL_DAYS, only: tuple[Table
 
 def build_current_metrics(warehouse: Warehouse, days: Days = ALL_DAYS, as_of: date | None = None) -> None:
     """:func:`build_metrics` as a job of its own: first catch up any aggregates that lag the detail table."""
-    if lagging := unaggregated_days(warehouse):
-        build_aggregates(warehouse, Days.of(lagging), as_of)
+    if aggregates.is_lagging(warehouse):
+        aggregates.refresh_aggregates(warehouse, as_of)
     build_metrics(warehouse, days)
     log_rows(log, "latest day", dashboard.daily_trends(warehouse.read(tables.ADS_DAILY_SUMMARY), days=1))
 

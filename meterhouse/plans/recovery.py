@@ -11,7 +11,7 @@ from meterhouse import tables
 from meterhouse.days import Days, days_in
 from meterhouse.operators.gaps import compare_by_day
 from meterhouse.operators.missing import recovery_plan
-from meterhouse.plans import layers, runs
+from meterhouse.plans import aggregates, layers, runs
 from meterhouse.plans.export import export_dashboard
 from meterhouse.plans.reload import reload_time_range
 from meterhouse.scratch import stage
@@ -57,8 +57,8 @@ def restate_stale_metrics(warehouse: Warehouse, as_of: date | None = None, docum
     Returns what was found before restating, per table and day.
     """
     layers.convert_pending_loads(warehouse)
-    if lagging := layers.unaggregated_days(warehouse):
-        layers.build_aggregates(warehouse, Days.of(lagging), as_of)
+    if aggregates.is_lagging(warehouse):
+        aggregates.refresh_aggregates(warehouse, as_of)
 
     def restate(table: Table, true_rows: DataFrame) -> DataFrame:
         found = stage(compare_by_day(table, warehouse.read(table), conform(table, true_rows)))

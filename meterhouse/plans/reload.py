@@ -15,7 +15,7 @@ from meterhouse.functions.times import epoch_of
 from meterhouse.operators.keyed import last_per_key
 from meterhouse.scratch import stage
 from meterhouse.tables import ODS_LOGS
-from meterhouse.warehouse import Warehouse
+from meterhouse.warehouse import Warehouse, atomic
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +35,7 @@ def reload_id_range(warehouse: Warehouse, refetched: DataFrame, first_id: int, l
     return reload_logs(warehouse, refetched.where(F.col("id").between(first_id, last_id)))
 
 
+@atomic
 def reload_logs(warehouse: Warehouse, refetched: DataFrame) -> DataFrame:
     """Store the latest fetch of each log in place of any stored row; columns it lacks become null.
 

@@ -15,9 +15,9 @@ from meterhouse.functions.times import day_bounds
 from meterhouse.operators import gaps
 from meterhouse.operators.detail import clean_logs
 from meterhouse.operators.keyed import within_id_span, without_copies
-from meterhouse.plans import layers
+from meterhouse.plans import aggregates, layers
 from meterhouse.plans.export import export_dashboard
-from meterhouse.scratch import stage, staged
+from meterhouse.scratch import stage, workspace
 from meterhouse.session import in_parallel
 from meterhouse.warehouse import Warehouse
 
@@ -52,7 +52,7 @@ def repair_warehouse(
     lacking, _ = in_parallel(
         warehouse.spark,
         lambda: stage(gaps.days_without_funnel(logs, funnel)),
-        lambda: layers.build_aggregates(warehouse, Days.of(layers.unaggregated_days(warehouse)), as_of),
+        lambda: aggregates.refresh_aggregates(warehouse, as_of),
     )
     layers.build_metrics(warehouse)
     export_dashboard(warehouse, document)
@@ -71,28 +71,35 @@ def _narrowed_to(raw_logs: DataFrame, wanted: DataFrame) -> DataFrame:
 def backfill_day(
     warehouse: Warehouse, raw_logs: DataFrame, day: date, as_of: date | None = None, document: str | None = None
 ) -> list[str]:
-    """Rebuild one day's detail rows, aggregates and funnel row from the raw logs.
+    """Rebuild one day's detail rows, aggregates and funnel row from the raw logs, all or nothing.
 
-    Other days stay as they are. If a correction moved a log to or from this day, it now counts twice
-    or not at all. The days that need a backfill for that reason are returned, and logged.
+    A log that a correction moved into this day loses its row on the old one, so none counts twice. Otherwise
+    other days stay as they are. Those that gave or should gain a log are returned and logged, since they
+    need a backfill too.
     """
     logs = clean_logs(raw_logs.where(F.col("created_at").between(*day_bounds(day, warehouse.zone))), warehouse.zone)
     that_day = Days(day, day)
-    related = _days_sharing_logs(warehouse, raw_logs, logs, that_day)
+    with warehouse.transaction() as draft:
+        related = _settle_moves(draft, raw_logs, logs, that_day)
+        draft.replace(tables.DWD_LOGS, without_copies(logs, ["log_id"]), that_day)
+        aggregates.refresh_aggregates(draft, as_of)
+        layers.build_metrics(draft, that_day, only=(tables.ADS_FUNNEL_DAILY,))
     if related:
         log.warning("logs have moved between %s and other days; backfill these too: %s", day, ", ".join(related))
-    warehouse.replace(tables.DWD_LOGS, without_copies(logs, ["log_id"]), that_day)
-    layers.build_aggregates(warehouse, Days.of({day} | layers.unaggregated_days(warehouse)), as_of)
-    layers.build_metrics(warehouse, that_day, only=(tables.ADS_FUNNEL_DAILY,))
     export_dashboard(warehouse, document)
     return related
 
 
-def _days_sharing_logs(warehouse: Warehouse, raw_logs: DataFrame, rebuilt: DataFrame, days: Days) -> list[str]:
-    """The other days that still hold a log which the ``rebuilt`` ones gain, or should hold one that they lose."""
+def _settle_moves(warehouse: Warehouse, raw_logs: DataFrame, rebuilt: DataFrame, days: Days) -> list[str]:
+    """Delete from other days the logs that the ``rebuilt`` ones gain. Name those days, and where lost logs belong."""
     before, after = warehouse.read(tables.DWD_LOGS, days).select("log_id"), rebuilt.select("log_id")
-    with staged(after.subtract(before).union(before.subtract(after))) as moved:
-        raw_rows = within_id_span(raw_logs, moved.toDF("id"), "id")
-        places = warehouse.read_around(tables.DWD_LOGS, moved).unionByName(clean_logs(raw_rows, warehouse.zone))
-        others = places.where(~days.cover("log_date")).join(moved, "log_id", "left_semi")
+    elsewhere = ~days.cover("log_date")
+    with workspace(warehouse.spark) as keep:
+        gained, lost = keep(after.subtract(before)), keep(before.subtract(after))
+        stored = warehouse.read_around(tables.DWD_LOGS, gained).where(elsewhere)
+        former_rows = keep(stored.join(gained, "log_id", "left_semi"))
+        if not former_rows.isEmpty():
+            warehouse.delete(tables.DWD_LOGS, former_rows)
+        candidates = clean_logs(within_id_span(raw_logs, lost.toDF("id"), "id"), warehouse.zone).where(elsewhere)
+        others = former_rows.unionByName(candidates.join(lost, "log_id", "left_semi"))
         return sorted(row[0] for row in others.selectExpr("string(log_date)").distinct().collect())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable
 from functools import partial, reduce
 
@@ -14,8 +15,8 @@ from meterhouse.operators import dashboard, quality
 from meterhouse.operators.inventory import log_types, table_extent
 from meterhouse.operators.keyed import count_ids, merged_extremes, side_by_side
 from meterhouse.operators.skew import broadcast_if_few
+from meterhouse.plans.aggregates import DAILY_USAGE
 from meterhouse.plans.ingest import Sync
-from meterhouse.plans.layers import DAILY_USAGE
 from meterhouse.plans.repair import Repair
 from meterhouse.scratch import stage
 from meterhouse.session import in_parallel
@@ -40,6 +41,8 @@ USER_TOTALS = {
     tables.ADS_REPURCHASE_ANALYSIS: "total_paying_users",
 }
 
+_DAY_TOTALS = {"total_quota": "nvl(sum(quota), 0)", "revenue": money("sum(topup_amount)")}
+
 
 def all_layers(warehouse: Warehouse) -> DataFrame:
     """Rows and date span of every table of the four layers."""
@@ -139,6 +142,31 @@ def detail_and_funnel_days(warehouse: Warehouse, *funnel_columns: str) -> DataFr
     return days.join(funnel, "log_date", "left")
 
 
+def raw_and_detail_days(warehouse: Warehouse) -> DataFrame:
+    """Each day's raw and detail logs, charge, revenue and funnel row. Undated raw logs form a null day."""
+    raw = warehouse.read(tables.ODS_LOGS).select(*named(log_date=local_date("created_at", warehouse.zone)), "id")
+    logs = warehouse.read(tables.DWD_LOGS).select("log_date", "log_id", "quota", "topup_amount")
+    totals = named(raw_logs="count(id)", detail_logs="count(log_id)", **_DAY_TOTALS)
+    days = raw.unionByName(logs, allowMissingColumns=True).groupBy("log_date").agg(*totals)
+    funnel = warehouse.read(tables.ADS_FUNNEL_DAILY).selectExpr("stat_date AS log_date", "active_users", "new_users")
+    return days.join(funnel, "log_date", "left")
+
+
+def compacted_days(before: Warehouse, after: Warehouse) -> DataFrame:
+    """Control totals of each detail day after a compaction, and its number of files before and after."""
+
+    def files(warehouse: Warehouse) -> str:
+        counts = Counter()
+        for piece in warehouse.ledger(tables.DWD_LOGS).pieces():
+            counts[piece.day] += piece.files
+        pairs = ", ".join(f"{day}, {count}L" for day, count in counts.items())
+        return f"map({pairs})[unix_date(log_date)]" if pairs else "0L"
+
+    totals = named(log_count="count(*)", min_id="min(log_id)", max_id="max(log_id)", **_DAY_TOTALS)
+    days = after.read(tables.DWD_LOGS).groupBy("log_date").agg(*totals)
+    return days.select("*", *named(files_before=files(before), files_after=files(after)))
+
+
 def repaired_days(warehouse: Warehouse, repair: Repair) -> DataFrame:
     """Each detail day after a repair: the logs it had and gained, and its funnel row."""
     funnel_columns = ("active_users", "new_users", "paying_users")

@@ -1,4 +1,4 @@
-"""The two end-to-end runs: the first load and the nightly update."""
+"""The end-to-end runs: the first load and the nightly update."""
 
 from __future__ import annotations
 
@@ -7,14 +7,20 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import DataFrame
 
 from meterhouse import tables
 from meterhouse.days import ALL_DAYS, Days, days_back
-from meterhouse.functions.times import today_in
-from meterhouse.plans import ingest, layers
+from meterhouse.functions.expressions import money, named
+from meterhouse.functions.times import epoch_of, today_in
+from meterhouse.ledger import Piece
+from meterhouse.operators.keyed import side_by_side
+from meterhouse.plans import aggregates, ingest, layers
 from meterhouse.plans.bookkeeping import book_new_loads
 from meterhouse.plans.export import export_dashboard
+from meterhouse.plans.statements import update_statements
 from meterhouse.session import in_parallel
 from meterhouse.sources.landing import Landing
 from meterhouse.warehouse import Warehouse
@@ -25,12 +31,16 @@ log = logging.getLogger(__name__)
 AGGREGATE_DAYS = 7
 METRIC_DAYS = 30
 
+# The local time at which a night's pages are complete.
+NIGHT_ENDS = "03:00:00"
+
 
 @dataclass(frozen=True)
 class Night:
-    """What a nightly update loaded, and the days whose metrics it restated."""
+    """What a nightly update loaded, the pieces that it added to the detail logs, and the metric days it restated."""
 
     sync: ingest.Sync
+    converted: list[Piece]
     metric_days: Days
 
 
@@ -48,14 +58,18 @@ def build_all(warehouse: Warehouse, as_of: date | None = None) -> None:
     """Build the three later layers from the stored raw tables, over all days."""
     with _step("detail logs"):
         layers.convert_pending_loads(warehouse)
-    _build_above_detail(warehouse, ALL_DAYS, ALL_DAYS, as_of)
+    with _step("aggregates"):
+        aggregates.build_aggregates(warehouse, ALL_DAYS, as_of)
+    _build_on_aggregates(warehouse, ALL_DAYS)
 
 
 def catch_up(warehouse: Warehouse, as_of: date | None = None) -> None:
     """Carry whatever has changed in the raw logs through the later layers, and restate all metrics."""
     with _step("detail logs"):
         layers.convert_pending_loads(warehouse)
-    _build_above_detail(warehouse, Days.of(layers.unaggregated_days(warehouse)), ALL_DAYS, as_of)
+    with _step("aggregates"):
+        aggregates.refresh_aggregates(warehouse, as_of)
+    _build_on_aggregates(warehouse, ALL_DAYS)
 
 
 def nightly_ingest(warehouse: Warehouse, landing: Landing) -> ingest.Sync:
@@ -71,38 +85,86 @@ def daily_update(
     """Load the new pages, restate recent days in place and export the dashboard.
 
     Aggregates are also restated on any older day that gained logs. Metrics of older days stay as
-    they were published. Old partitions of the logs are opened only if they can hold a new log's id.
+    they were published. Old logs are opened only where they can hold a new log's id. Each layer is
+    committed as it is finished, so a run that was stopped goes on from there.
     """
-    today = today or today_in(warehouse.zone)
-    night = Night(_load_new_pages(warehouse, landing), Days(today - timedelta(days=METRIC_DAYS), today))
-    with _step("detail logs and bookkeeping"):
-        in_parallel(warehouse.spark, lambda: layers.convert_pending_loads(warehouse), lambda: book_new_loads(warehouse))
-    aggregate_days = days_back(today, AGGREGATE_DAYS) | layers.unaggregated_days(warehouse)
-    log.info("restating the aggregates of %d days", len(aggregate_days))
-    _build_above_detail(warehouse, Days.of(aggregate_days), night.metric_days, today)
+    night = _update_layers(warehouse, landing, today or today_in(warehouse.zone))
     with _step("dashboard"):
         export_dashboard(warehouse, document)
     return night
 
 
-def _load_new_pages(warehouse: Warehouse, landing: Landing) -> ingest.Sync:
+def run_night(
+    warehouse: Warehouse, landing: Landing, today: date | None = None, document: str | None = None
+) -> DataFrame:
+    """:func:`daily_update` for the pages fetched before the night of ``today`` ended, as a single commit.
+
+    Later pages wait for their own night, so missed nights can be made up in turn. The run's figures are
+    added to ``sync_nights`` in the same commit, and returned.
+    """
+    today = today or today_in(warehouse.zone)
+    until = datetime(1970, 1, 1) + timedelta(seconds=epoch_of(f"{today} {NIGHT_ENDS}", warehouse.zone))
+    with warehouse.transaction() as draft:
+        night = _update_layers(draft, landing, today, until)
+        recorded = draft.append(tables.SYNC_NIGHTS, _figures(draft, night, today))
+    with _step("dashboard"):
+        export_dashboard(warehouse, document)
+    return warehouse.read_pieces(tables.SYNC_NIGHTS, recorded)
+
+
+def _load_new_pages(warehouse: Warehouse, landing: Landing, until: datetime | None = None) -> ingest.Sync:
     with _step("raw layer"):
-        sync = ingest.sync_incremental(warehouse, landing)
-    log.info("loaded %d logs, %d users and %d channels", *sync.loaded_rows().values())
+        sync = ingest.sync_incremental(warehouse, landing, until)
+    if log.isEnabledFor(logging.INFO):
+        log.info("loaded %d logs, %d users and %d channels", *sync.loaded_rows().values())
     return sync
 
 
-def _build_above_detail(warehouse: Warehouse, aggregate_days: Days, metric_days: Days, as_of: date | None) -> None:
+def _update_layers(warehouse: Warehouse, landing: Landing, today: date, until: datetime | None = None) -> Night:
+    sync = _load_new_pages(warehouse, landing, until)
+    with _step("detail logs and bookkeeping"):
+        converted, _ = in_parallel(
+            warehouse.spark, lambda: layers.convert_pending_loads(warehouse), lambda: book_new_loads(warehouse)
+        )
     with _step("aggregates"):
-        layers.build_aggregates(warehouse, aggregate_days, as_of)
+        aggregates.refresh_aggregates(warehouse, today, republished=days_back(today, AGGREGATE_DAYS))
+    night = Night(sync, converted, Days(today - timedelta(days=METRIC_DAYS), today))
+    _build_on_aggregates(warehouse, night.metric_days)
+    return night
+
+
+def _build_on_aggregates(warehouse: Warehouse, metric_days: Days) -> None:
+    """Statements are kept current only where they have been asked for once."""
     # The lifecycle has every user's dates of use, which spares the user table a scan of all logs.
     used = warehouse.read(tables.DWS_USER_LIFECYCLE)
+    steps = [
+        lambda: layers.convert_users(warehouse, warehouse.read_last_partition(tables.ODS_USERS), used),
+        lambda: layers.build_metrics(warehouse, metric_days),
+    ]
+    if warehouse.is_written(tables.DWS_USER_STATEMENT):
+        steps.append(lambda: update_statements(warehouse))
     with _step("detail users and metrics"):
-        in_parallel(
-            warehouse.spark,
-            lambda: layers.convert_users(warehouse, warehouse.read_last_partition(tables.ODS_USERS), used),
-            lambda: layers.build_metrics(warehouse, metric_days),
-        )
+        in_parallel(warehouse.spark, *steps)
+
+
+def _figures(warehouse: Warehouse, night: Night, today: date) -> DataFrame:
+    """What a night loaded, and control totals of the tables as it leaves them."""
+    logs = night.sync.logs
+    counts = dict(zip(("logs_added", "users_loaded", "channels_loaded"), night.sync.loaded_rows().values()))
+    counts |= {"pages_read": night.sync.new_pages, "mark": logs.mark, "items_skipped": logs.pages.items - logs.added}
+    of_users = named(
+        total_users="count(*)",
+        total_calls="nvl(sum(total_call_count), 0)",
+        total_revenue=money("sum(total_topup_amount)"),
+        active_7d_users="nvl(sum(is_active_7d), 0)",
+    )
+    totals = side_by_side(
+        warehouse.read_pieces(tables.DWD_LOGS, night.converted).agg(*named(changed_users="count(DISTINCT user_id)")),
+        warehouse.read(tables.DWS_USER_LIFECYCLE).agg(*of_users),
+        warehouse.read(tables.ADS_DAILY_SUMMARY).agg(*named(summary_user_days="nvl(sum(active_users), 0)")),
+    )
+    known = {name: str(count) for name, count in counts.items()}
+    return totals.select("*", *named(**known, run_date=f"DATE '{today}'", finished_at="current_timestamp()"))
 
 
 @contextmanager

@@ -47,8 +47,8 @@ def user_lifecycle(
     spark: SparkSession, data_dir: str, as_of: date | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Each user's first touch, lifetime totals, paying segment, and recency on ``as_of``, by default today."""
-    activity = users.full_activity(detail_logs(spark, data_dir, "model_name"), "user_id")
-    rows = users.lifecycle(activity, as_of or today_in(BUSINESS_ZONE))
+    profiles = first_touches(detail_logs(spark, data_dir, "model_name"))
+    rows = users.lifecycle(profiles, as_of or today_in(BUSINESS_ZONE))
     return stored(tables.DWS_USER_LIFECYCLE, rows, warehouse=warehouse)
 
 

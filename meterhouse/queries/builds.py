@@ -5,14 +5,20 @@ A run takes place today unless it is given another day.
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterhouse import tables
-from meterhouse.plans import layers, recovery, reports, runs
+from meterhouse.days import Days
+from meterhouse.operators import layout
+from meterhouse.operators.detail import clean_logs
+from meterhouse.operators.keyed import without_copies
+from meterhouse.plans import aggregates, layers, recovery, reports, runs, statements, upkeep
 from meterhouse.queries.inputs import imported_warehouse, landed, new_warehouse, source
-from meterhouse.warehouse import Warehouse
+from meterhouse.warehouse import FILE_BYTES, Warehouse
 
 
 def detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +56,40 @@ def nightly_summary(spark: SparkSession, data_dir: str, today: date | None = Non
     return warehouse.read(tables.ADS_DAILY_SUMMARY).withColumn("refreshed", night.metric_days.cover("stat_date"))
 
 
+def nightly_series(spark: SparkSession, data_dir: str, days: Days) -> DataFrame:
+    """Build a warehouse from the raw tables, run the nights of a range of days in turn, and give each one's figures."""
+    if not (days.start and days.end):
+        raise ValueError("the range of nights needs both ends")
+    warehouse = imported_warehouse(spark, data_dir)
+    runs.build_all(warehouse, days.start)
+    for later in range((days.end - days.start).days + 1):
+        runs.run_night(warehouse, source(spark, data_dir), days.start + timedelta(days=later))
+    return warehouse.read(tables.SYNC_NIGHTS).drop("finished_at")
+
+
+def user_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's masked logs in order, with their calls, charges and payments so far."""
+    warehouse = new_warehouse(spark)
+    layers.add_to_detail(warehouse, landed(spark, data_dir))
+    statements.update_statements(warehouse)
+    return warehouse.read(tables.DWS_USER_STATEMENT)
+
+
+def compacted_detail(spark: SparkSession, data_dir: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Store the detail logs in the files that their daily loads would leave, compact them, and describe each day."""
+    warehouse, by_load = new_warehouse(spark), replace(tables.DWD_LOGS, date_column="sync_date")
+    logs = clean_logs(landed(spark, data_dir), warehouse.zone, "sync_date")
+    if tasks := layout.measure_load(by_load, logs).files_per_day:
+        loads = layout.into_files(by_load, without_copies(logs, by_load.key), tasks)
+        warehouse.append(tables.DWD_LOGS, loads, rebalance=False)
+    before = warehouse.frozen()
+    upkeep.compact(warehouse, file_bytes)
+
+    days = reports.compacted_days(before, warehouse)
+    load_counts = logs.groupBy("log_date").agg(F.count_distinct("sync_date").alias("load_count"))
+    return days.join(load_counts, "log_date").select(*days.columns[:-2], "load_count", *days.columns[-2:])
+
+
 def stale_metrics(spark: SparkSession, data_dir: str, today: date | None = None) -> DataFrame:
     """Restate the metric days that a nightly update leaves out of date, and count what was wrong on each day."""
     warehouse, _ = _after_a_night(spark, data_dir, today)
@@ -73,5 +113,5 @@ def _after_a_night(spark: SparkSession, data_dir: str, today: date | None) -> tu
 def _aggregated(spark: SparkSession, data_dir: str, as_of: date | None = None) -> Warehouse:
     warehouse = new_warehouse(spark)
     layers.convert_logs(warehouse, landed(spark, data_dir))
-    layers.build_aggregates(warehouse, as_of=as_of)
+    aggregates.build_aggregates(warehouse, as_of=as_of)
     return warehouse

@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.days import Days
 from meterhouse.queries import aggregates, builds, learning, raw
 from meterhouse.sources.filters import LogFilter
 from meterhouse.vocabulary import CALL, TOPUP
@@ -64,6 +65,11 @@ def nightly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return builds.nightly_summary(spark, data_dir, LAST_NIGHT)
 
 
+def nightly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three nights after the export, and a fourth on which nothing new had been fetched."""
+    return builds.nightly_series(spark, data_dir, Days(date(2025, 3, 1), date(2025, 3, 4)))
+
+
 def stale_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the update of the last night leaves out of date."""
     return builds.stale_metrics(spark, data_dir, LAST_NIGHT)

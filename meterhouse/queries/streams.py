@@ -7,17 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse import tables
 from meterhouse.plans import reports, runs
 from meterhouse.queries.inputs import imported_warehouse, new_warehouse, source
-from meterhouse.streaming import aggregates, layers, loads
+from meterhouse.streaming import aggregates, layers, loads, progress
 
 
 def ingested_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs that streaming the pages adds to the raw store, as stored."""
     warehouse = imported_warehouse(spark, data_dir, tables.ODS_LOGS)
     loads.RAW_LOGS.drain(warehouse, source(spark, data_dir))
-    added = loads.ingested_ids(warehouse)
+    added = warehouse.read(tables.FETCHES[tables.ODS_LOGS]).select("id")
     return warehouse.read_around(tables.ODS_LOGS, added).join(added, "id", "left_semi")
 
 
+def ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each run of the page stream had come every five seconds, how fast, and how long it had left."""
+    warehouse = imported_warehouse(spark, data_dir, tables.ODS_LOGS)
+    return progress.MEASURED_LOGS.drain(warehouse, source(spark, data_dir)).drop("last_fetch")
+
+
 def user_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """All user snapshots after streaming the account pages into them."""
     warehouse = imported_warehouse(spark, data_dir, tables.ODS_USERS)

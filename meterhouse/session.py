@@ -9,9 +9,12 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 log = logging.getLogger(__name__)
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
 # No result depends on these; the jobs also run on a session with Spark's defaults.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,6 +24,11 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streams' state grows with the logs. RocksDB keeps it outside the heap, and uploads only what a batch changes.
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -44,6 +52,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would pass over any that is a week older than the newest."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def log_rows(logger: logging.Logger, title: str, rows: DataFrame, most: int = 100) -> None:
     """Log the first rows of a report, one line of JSON each."""
     for (line,) in rows.selectExpr("to_json(struct(*))").take(most):

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.session import file_stream
 from meterhouse.tables import RAW_LAYER, Table
 from meterhouse.warehouse import Warehouse
 
@@ -17,16 +21,33 @@ class Landing:
     spark: SparkSession
     folder: str
 
+    def path(self, table: Table) -> str:
+        return f"{self.folder}/{table.name}.parquet"
+
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(f"{self.folder}/{table.name}.parquet")
+        return self.spark.read.schema(table.schema).parquet(self.path(table))
+
+    def list_files(self, table: Table) -> DataFrame:
+        """Each file's ``path`` as a URI, its ``size`` and when it was ``modified``, as of now. None is opened."""
+        files = self.spark.read.format("binaryFile").option("ignoreMissingFiles", True).load(self.path(table))
+        listed = files.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        return listed.toDF("path", "size", "modified")
+
+    def read_files(self, table: Table, paths: Sequence[str], skip_damaged: bool = False) -> DataFrame:
+        """The rows of some of the listed files, each with its ``path``."""
+        patterns = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for path in paths)
+        rows = self.spark.read.schema(table.schema).option("ignoreCorruptFiles", skip_damaged).parquet(*patterns)
+        return rows.selectExpr(*table.columns, "_metadata.file_path AS path")
 
-    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    def position(self) -> int:
+        """What a stream notes when it first starts, and passes as its ``origin`` ever after."""
+        return 0
+
+    def stream(self, table: Table, files_per_batch: int | None = None, origin: int = 0) -> DataFrame:
         """The table's files as they arrive, at most ``files_per_batch`` at a time."""
-        reader = self.spark.readStream.schema(table.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
-        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
+        pattern = f"{self.folder}/{{{table.name}.parquet}}"
+        return file_stream(self.spark, table.schema, files_per_batch).parquet(pattern)
 
 
 @dataclass(frozen=True)
@@ -38,6 +59,9 @@ class LiveSource(Landing):
     def read(self, table: Table) -> DataFrame:
         return self.warehouse.read(table) if table in RAW_LAYER else super().read(table)
 
-    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        source = self.warehouse if table in RAW_LAYER else super()
+    def position(self) -> int:
+        return self.warehouse.version
+
+    def stream(self, table: Table, files_per_batch: int | None = None, origin: int = 0) -> DataFrame:
+        source = self.warehouse.as_of(origin) if table in RAW_LAYER else super()
         return source.stream(table, files_per_batch)

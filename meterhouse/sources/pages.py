@@ -82,8 +82,8 @@ def open_pages(pages: DataFrame, shape: ItemShape) -> DataFrame:
     )
 
 
-def page_items(pages: DataFrame, shape: ItemShape) -> DataFrame:
-    """One typed row per item, with its page's ``status`` and its ``fetch_order``.
+def page_items(pages: DataFrame, shape: ItemShape, *of_page: str) -> DataFrame:
+    """One typed row per item, with its ``fetch_order``, its page's status and any other columns ``of_page``.
 
     Nothing is dropped: an item without an id has a null ``id``, and so has the one row that
     stands for a page without items.
@@ -92,6 +92,7 @@ def page_items(pages: DataFrame, shape: ItemShape) -> DataFrame:
     items = opened.select("*", F.posexplode_outer("items").alias("position", "item"))
     return items.select(
         *(name for name in pages.columns if name in shape.table.columns),
+        *of_page,
         *named(**{name: _field_value(name, kind, shape) for name, kind in shape.fields.items()}),
         *named(
             sync_time="fetched_at",

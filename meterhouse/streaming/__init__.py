@@ -1,6 +1,6 @@
 """Keeping tables current as files land, with Structured Streaming.
 
-Logs can come weeks late and repeat at any distance, so no watermark could bound a state store
-without losing rows. The streams keep compact Parquet state instead, and their results do not
-depend on arrival order, batch boundaries or restarts.
+Logs can come weeks late and repeat at any distance, so no watermark could bound the state without
+losing rows. It is kept per key in Spark's state store, where a batch reads and writes only its own keys.
+The results do not depend on arrival order, batch boundaries or restarts.
 """

@@ -1,11 +1,15 @@
 """Streams that keep aggregates and metrics current from raw logs.
 
-Each batch is reduced to additive subtotals, and a day is restated from its subtotals. No log is
-read a second time, however late the others of its day arrive.
+Spark's state store holds the ids seen so far and a running aggregate for each key. A batch yields just
+the keys that it changes, and only those are stored. No log is read a second time, however late the
+others of its day arrive. Distinct users are counted by the batch in which each is first seen.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 
 from meterhouse import tables
@@ -14,114 +18,115 @@ from meterhouse.functions.expressions import named
 from meterhouse.functions.labels import numbered_type_name
 from meterhouse.operators import metrics, usage, users
 from meterhouse.operators.detail import clean_logs
-from meterhouse.operators.keyed import count_ids, merged_extremes
+from meterhouse.operators.keyed import among
 from meterhouse.operators.quality import LOG_EXTENT
 from meterhouse.operators.totals import SAME_DAY_TOTALS
 from meterhouse.session import in_parallel
 from meterhouse.streaming.runner import Stream
-from meterhouse.streaming.state import BatchState, Memory
-from meterhouse.vocabulary import CALL
+from meterhouse.streaming.state import THIS_BATCH, first_seen, with_batch
+from meterhouse.tables import ODS_LOGS, STREAMED_DAYS, STREAMED_FIRST_CALLS, STREAMED_MODELS, Table
+from meterhouse.vocabulary import CALL, TOPUP
 from meterhouse.warehouse import Warehouse
 
-_SHARED_COLUMNS = ("log_id AS id", "log_date", "log_type", "user_id", "model_name", "channel_id", "quota")
-_PROGRESS_EXTREMES = {**LOG_EXTENT, "last_sync_time": "max(sync_time)"}
-_NEWCOMERS = {"signups": "sum(signups)", "first_callers": "sum(first_callers)"}
-
-_DAY = "unix_date(stat_date)"
-_USER_BUCKET = tables.bucket_of("user_id")
-_TALLIES = Memory("subtotals", _DAY, usage.merge_tallies)
-_DAILY_ACTIVITY = Memory("subtotals", _DAY, lambda rows: users.merge_activity(rows, "stat_date", "user_id"))
-_LIFETIMES = Memory("users", _USER_BUCKET, lambda rows: users.merge_activity(rows, "user_id"))
-_FIRST_DAYS = Memory(
-    "users",
-    _USER_BUCKET,
-    lambda rows: rows.groupBy("user_id").agg(*named(signup="min(signup)", first_use="min(first_use)")),
-)
-
+_MODEL_DAY = ["stat_date", "model_name"]
+_USER_COUNTS = ("active_users", "payers", "signups", "first_callers")
+_DAY_SUMS = {name: total for name, total in SAME_DAY_TOTALS.items() if name not in _USER_COUNTS}
 
-def update_user_daily(warehouse: Warehouse, state: BatchState, logs: DataFrame) -> None:
-    """Restate the usage per user on the days that the batch touches."""
-    _, tallies = state.add(_TALLIES, usage.call_tallies(state.unseen(logs), by=["model_name", "channel_id"]))
-    warehouse.replace(tables.DWS_USER_DAILY, usage.user_daily(tallies), _days_of(tallies))
-
-
-def update_model_daily(warehouse: Warehouse, state: BatchState, logs: DataFrame) -> None:
-    """Restate the usage per model on the days that the batch touches."""
-    _, tallies = state.add(_TALLIES, usage.call_tallies(state.unseen(logs), by=["model_name"]))
-    warehouse.replace(tables.DWS_MODEL_DAILY, usage.model_daily(tallies), _days_of(tallies))
 
+def _user_days(raw_logs: DataFrame, zone: str) -> DataFrame:
+    return usage.user_daily(_once_each(usage.single_calls(clean_logs(raw_logs, zone))))
 
-def update_profiles(warehouse: Warehouse, state: BatchState, logs: DataFrame) -> None:
-    """Add the batch to its users' lifetime totals, and restate the buckets that those users are in."""
-    _, lifetimes = state.add(_LIFETIMES, users.full_activity(state.unseen(logs), "user_id"))
-    warehouse.upsert(tables.DWS_USER_PROFILE, users.profiles(lifetimes))
 
+def _profiles(raw_logs: DataFrame, zone: str) -> DataFrame:
+    return users.profiles(users.log_activity(_once_each(clean_logs(raw_logs, zone))))
 
-def update_summary(warehouse: Warehouse, state: BatchState, logs: DataFrame) -> None:
-    """Add the batch to the activity of its days, and restate the daily summary."""
-    _, activity = state.add(_DAILY_ACTIVITY, users.full_activity(state.unseen(logs), "stat_date", "user_id"))
-    restate_summary(warehouse, state, activity, _days_of(activity))
 
+def _log_types(raw_logs: DataFrame, _: str) -> DataFrame:
+    figures = named(log_count="count(*)", **LOG_EXTENT, last_sync_time="max(sync_time)")
+    counted = raw_logs.dropDuplicates(["id"]).groupBy("type").agg(*figures)
+    return counted.select("*", *named(type_name=numbered_type_name("type")))
 
-def restate_summary(warehouse: Warehouse, state: BatchState, activity: DataFrame, days: Days) -> None:
-    """Restate the daily summary, given the whole ``activity`` of the ``days`` that have changed.
 
-    Only those days, and the buckets of their users, are counted again. A late log also moves its user's
-    first day and every later running total, so the summary, one row per day, is then derived anew.
-    """
+def _model_changes(raw_logs: DataFrame, zone: str) -> DataFrame:
+    """The running subtotals of each model's days that change, and a row for each user who is new to one."""
+    calls = usage.single_calls(clean_logs(raw_logs, zone)).where("model_name IS NOT NULL")
+    subtotals = usage.merge_tallies(_once_each(calls).select(*_MODEL_DAY, *usage.SUBTOTALS))
+    return _stacked(subtotals, first_seen(calls, *_MODEL_DAY, "user_id").selectExpr(*_MODEL_DAY, "1L AS user_count"))
 
-    def count_days() -> DataFrame:
-        counted = activity.groupBy("stat_date").agg(*named(**SAME_DAY_TOTALS))
-        return state.carry("days", counted, lambda old, new: old.where(~days.cover("stat_date")).union(new))
 
-    def count_newcomers() -> DataFrame:
-        seen = activity.selectExpr("user_id", "stat_date AS signup", "last_call_date AS first_use")
-        _, first_days = state.add(_FIRST_DAYS, _FIRST_DAYS.merge(seen))
-        events = first_days.selectExpr(
-            f"{_USER_BUCKET} AS bucket",
-            "stack(2, signup, 1, 0, first_use, 0, 1) AS (stat_date, signups, first_callers)",
+def _update_models(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Restate the usage per model on the days that the batch touches."""
+    days = Days.of(days_in(changes, "stat_date"))
+    latest = {name: f"max_by({name}, calls)" for name in usage.SUBTOTALS}
+    both = _stacked(warehouse.read(STREAMED_MODELS, days), changes)
+    models = both.groupBy(_MODEL_DAY).agg(*named(**latest, user_count="sum(user_count)"))
+    models = warehouse.read_pieces(STREAMED_MODELS, warehouse.upsert(STREAMED_MODELS, models))
+    warehouse.replace(tables.DWS_MODEL_DAILY, usage.model_daily(models, user_count="sum(user_count)"), days)
+
+
+def _summary_changes(raw_logs: DataFrame, zone: str) -> DataFrame:
+    """The running sums of each day that changes, and a row for each user who newly counts on a day."""
+    logs = clean_logs(raw_logs, zone)
+    sums = users.log_activity(_once_each(logs)).groupBy("stat_date").agg(*named(**_DAY_SUMS))
+    visits = first_seen(logs.where(f"log_type IN ({CALL}, {TOPUP})"), "log_date", "user_id", "log_type").select(
+        *named(stat_date="log_date", active_users=f"bigint(log_type = {CALL})", payers=f"bigint(log_type = {TOPUP})")
+    )
+    of_calls = f"FILTER (WHERE log_type = {CALL})"
+    known = with_batch(logs).groupBy("user_id").agg(
+        *named(
+            signup="min(log_date)",
+            seen_in="min(batch)",
+            called_in=f"min(batch) {of_calls}",
+            first_call=f"min(struct(log_date, batch)) {of_calls}",
         )
-        counted = events.groupBy("bucket", "stat_date").agg(*named(**_NEWCOMERS))
-        return state.carry("newcomers", counted, lambda old, new: old.join(new, "bucket", "left_anti").union(new))
-
-    same_day, per_bucket = in_parallel(warehouse.spark, count_days, count_newcomers)
-    newcomers = per_bucket.groupBy("stat_date").agg(*named(**_NEWCOMERS))
-    totals = same_day.join(newcomers, "stat_date", "left").fillna(0, list(_NEWCOMERS))
-    warehouse.replace(tables.ADS_DAILY_SUMMARY, metrics.daily_summary(totals))
-
+    )
+    # Sign-ups are only ever added up over all days, so they need not move when an earlier log turns up.
+    newcomers = known.where(f"{THIS_BATCH} IN (seen_in, first_call.batch)").select(
+        "user_id",
+        *named(
+            stat_date="nvl(first_call.log_date, signup)",
+            signups=f"bigint(seen_in = {THIS_BATCH})",
+            first_callers="bigint(first_call IS NOT NULL)",
+            had_called=f"called_in <> {THIS_BATCH}",
+        ),
+    )
+    return _stacked(sums, visits, newcomers)
 
-def update_progress(warehouse: Warehouse, state: BatchState, raw_logs: DataFrame) -> None:
-    """Publish how many logs of each type have landed so far, and the ids and times they span."""
 
-    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
-        merged = named(id_count="sum(id_count)", **merged_extremes(_PROGRESS_EXTREMES))
-        return old.union(new).groupBy("type").agg(*merged)
+def _update_summary(warehouse: Warehouse, changes: DataFrame) -> None:
+    """A late log can move its user's first day and all later running totals, so every day is derived anew."""
+    moved, terms = changes.where("had_called"), [warehouse.read(STREAMED_DAYS), changes]
+    if not moved.isEmpty():
+        former = among(warehouse.read_around(STREAMED_FIRST_CALLS, moved), moved, ["user_id"])
+        terms.append(former.selectExpr("stat_date", "-1L AS first_callers"))
 
-    totals = state.carry("types", count_ids(state.unseen(raw_logs), ["type"], **_PROGRESS_EXTREMES), merge)
-    figures = totals.select("*", *named(type_name=numbered_type_name("type"), log_count="id_count"))
-    warehouse.replace(tables.SYNC_PROGRESS, figures)
+    def restate() -> None:
+        latest = {name: f"max_by({name}, log_count)" for name in _DAY_SUMS}
+        counts = {name: f"nvl(sum({name}), 0)" for name in _USER_COUNTS}
+        warehouse.replace(STREAMED_DAYS, _stacked(*terms).groupBy("stat_date").agg(*named(**latest, **counts)))
+        warehouse.replace(tables.ADS_DAILY_SUMMARY, metrics.daily_summary(warehouse.read(STREAMED_DAYS)))
 
+    first_calls = changes.where("first_callers = 1")
+    in_parallel(warehouse.spark, restate, lambda: warehouse.upsert(STREAMED_FIRST_CALLS, first_calls))
 
-def _calls(warehouse: Warehouse, raw_logs: DataFrame) -> DataFrame:
-    calls = clean_logs(raw_logs, warehouse.zone).where(f"log_type = {CALL}")
-    return calls.selectExpr(*_SHARED_COLUMNS, "prompt_tokens", "completion_tokens", "use_time")
 
+def _once_each(logs: DataFrame) -> DataFrame:
+    return logs.dropDuplicates(["log_id"])
 
-def _all_logs(warehouse: Warehouse, raw_logs: DataFrame) -> DataFrame:
-    logs = clean_logs(raw_logs, warehouse.zone)
-    return logs.selectExpr(*_SHARED_COLUMNS, "log_id", "log_datetime", "total_tokens", "topup_amount")
 
+def _stacked(*parts: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
-def _stamps(_: Warehouse, raw_logs: DataFrame) -> DataFrame:
-    return raw_logs.select("id", "type", "created_at", "sync_time")
 
+def _keeping(target: Table, aggregate: Callable[[DataFrame, str], DataFrame]) -> Stream:
+    """A stream whose running aggregates are the rows of its target."""
+    return Stream(ODS_LOGS, target, lambda warehouse, changed: warehouse.upsert(target, changed), aggregate)
 
-def _days_of(subtotals: DataFrame) -> Days:
-    return Days.of(days_in(subtotals, "stat_date"))
 
-
-USER_DAILY = Stream(tables.ODS_LOGS, tables.DWS_USER_DAILY, update_user_daily, _calls)
-MODEL_DAILY = Stream(tables.ODS_LOGS, tables.DWS_MODEL_DAILY, update_model_daily, _calls)
-USER_PROFILES = Stream(tables.ODS_LOGS, tables.DWS_USER_PROFILE, update_profiles, _all_logs)
-DAILY_SUMMARY = Stream(tables.ODS_LOGS, tables.ADS_DAILY_SUMMARY, update_summary, _all_logs)
-SYNC_PROGRESS = Stream(tables.ODS_LOGS, tables.SYNC_PROGRESS, update_progress, _stamps)
+USER_DAILY = _keeping(tables.DWS_USER_DAILY, _user_days)
+USER_PROFILES = _keeping(tables.DWS_USER_PROFILE, _profiles)
+SYNC_PROGRESS = _keeping(tables.SYNC_PROGRESS, _log_types)
+MODEL_DAILY = Stream(ODS_LOGS, tables.DWS_MODEL_DAILY, _update_models, _model_changes, working=(STREAMED_MODELS,))
+DAILY_SUMMARY = Stream(
+    ODS_LOGS, tables.ADS_DAILY_SUMMARY, _update_summary, _summary_changes, working=(STREAMED_DAYS, STREAMED_FIRST_CALLS)
+)

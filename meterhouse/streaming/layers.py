@@ -1,8 +1,8 @@
-"""One stream that carries landed pages through the raw and detail tables to the usage and the summary.
+"""One stream that carries landed pages through the raw and detail tables to the aggregates and the summary.
 
-Each stage finds its work in the ledger of the table below it, so a stop anywhere is made up for when
-the batch runs again. The warehouse may have been built by the batch jobs, and they can take over
-again: the lifecycle and the other metrics wait for the next of them.
+A batch passes all stages in one commit, so the layers always agree. Each stage finds its work in the
+ledger of the table below it. The warehouse may have been built by the batch jobs, and they can take
+over again: the lifecycle and the other metrics wait for the next of them.
 """
 
 from __future__ import annotations
@@ -11,40 +11,28 @@ from pyspark.sql import DataFrame
 
 from meterhouse import tables
 from meterhouse.days import Days, days_in
-from meterhouse.operators.users import daily_activity
-from meterhouse.plans import ingest, layers
-from meterhouse.scratch import staged, workspace
-from meterhouse.session import in_parallel
-from meterhouse.streaming.aggregates import restate_summary
+from meterhouse.operators.metrics import daily_summary
+from meterhouse.plans import aggregates, layers
+from meterhouse.streaming.loads import ingest_log_pages
 from meterhouse.streaming.runner import Stream
-from meterhouse.streaming.state import BatchState
 from meterhouse.warehouse import Warehouse
 
+_FETCH_DATE = "CAST(fetched_at AS date)"
 
-def carry_through(warehouse: Warehouse, state: BatchState, pages: DataFrame) -> None:
-    """Take the pages through all stages, one UTC fetch date at a time and the earliest first."""
-    fetch_date = "CAST(fetched_at AS date)"
-    for day in sorted(days_in(pages, fetch_date)):
-        with workspace(warehouse.spark) as keep:
-            ingest.load_logs(warehouse, pages.where(Days.of([day]).cover(fetch_date)), keep_ids=keep)
-        layers.convert_pending_loads(warehouse)
-        in_parallel(warehouse.spark, lambda: _update_usage(warehouse), lambda: _update_summary(warehouse, state.folder))
 
+def by_fetch_date(pages: DataFrame) -> list[DataFrame]:
+    """The pages of each UTC fetch date, the earliest first."""
+    return [pages.where(Days.of([day]).cover(_FETCH_DATE)) for day in sorted(days_in(pages, _FETCH_DATE))]
 
-def _update_usage(warehouse: Warehouse) -> None:
-    if days := warehouse.ledger(tables.DWD_LOGS).pending(layers.USAGE):
-        layers.build_usage(warehouse, Days.of(days))
 
+def carry_through(warehouse: Warehouse, pages: DataFrame) -> None:
+    """A log that an earlier fetch supersedes is converted again, and its old share leaves every aggregate."""
+    superseded = ingest_log_pages(warehouse, pages).superseded
+    if superseded is not None:
+        layers.take_back(warehouse, superseded)
+    layers.convert_pending_loads(warehouse)
+    aggregates.take_in_changes(warehouse)
+    warehouse.replace(tables.ADS_DAILY_SUMMARY, daily_summary(warehouse.read(tables.DWS_DAILY_TOTALS)))
 
-def _update_summary(warehouse: Warehouse, folder: str) -> None:
-    """The first time, this takes in every stored day. Its state counts steps, as a batch may make several."""
-    with warehouse.ledger(tables.DWD_LOGS).following("streamed-summary") as days:
-        if not days:
-            return
-        step = int(warehouse.files.read_note(f"{folder}/_steps") or 0)
-        with staged(daily_activity(warehouse.read(tables.DWD_LOGS, Days.of(days))).drop("first_call")) as activity:
-            restate_summary(warehouse, BatchState(warehouse.spark, folder, step), activity, Days.of(days))
-        warehouse.files.replace_note(f"{folder}/_steps", str(step + 1))
 
-
-ALL_LAYERS = Stream(tables.LOG_PAGES, tables.ADS_DAILY_SUMMARY, carry_through, name="all_layers")
+ALL_LAYERS = Stream(tables.LOG_PAGES, tables.ADS_DAILY_SUMMARY, carry_through, split=by_fetch_date, name="all_layers")

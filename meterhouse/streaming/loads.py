@@ -2,69 +2,76 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from meterhouse import tables
 from meterhouse.functions.expressions import named
-from meterhouse.plans.ingest import count_pages
+from meterhouse.operators.keyed import last_per_key
+from meterhouse.plans.ingest import count_pages, upsert_snapshot
 from meterhouse.plans.layers import convert_logs
 from meterhouse.scratch import staged
+from meterhouse.session import in_parallel
 from meterhouse.sources.pages import LOG_ITEM, USER_ITEM, first_fetched, last_fetched, page_items
 from meterhouse.streaming.runner import Stream
-from meterhouse.streaming.state import BatchState, Memory, id_range
+from meterhouse.tables import FETCHES, ODS_LOGS, Table
 from meterhouse.warehouse import Warehouse
 
-# The fetch that each log added by the stream came from, and that of each account in each day's snapshot.
-_LOG_FETCHES = Memory(
-    "fetches", id_range("id", 22), lambda rows: rows.groupBy("id").agg(*named(fetch_order="min(fetch_order)"))
-)
-_USER_FETCHES = Memory(
-    "fetches",
-    "unix_date(sync_date)",
-    lambda rows: rows.groupBy("id", "sync_date").agg(*named(fetch_order="max(fetch_order)")),
-)
-
 
-def ingest_log_pages(warehouse: Warehouse, state: BatchState, pages: DataFrame) -> None:
-    """Add each new log to the raw store once.
+@dataclass(frozen=True)
+class Ingested:
+    """How many logs a batch ``added``, and the stored rows by which it ``superseded`` later fetches, if any."""
 
-    The earliest fetch of a log stands even if it arrives last, so the stream remembers which
-    fetch each of its rows came from. Rows that it did not add itself never change. Its choices
-    are recorded before the store is touched, because afterwards its own rows look like any other.
-    """
-    with staged(page_items(pages, LOG_ITEM)) as items:
-        count_pages(items)
-        offered = items.where("id IS NOT NULL").groupBy("id").agg(*named(fetch_order="min(fetch_order)"))
-        standing = state.recall(_LOG_FETCHES, offered).withColumnRenamed("fetch_order", "standing")
-        earlier_fetches = offered.join(standing, "id").where("fetch_order < standing")
-        unstored = warehouse.missing(tables.ODS_LOGS, offered)
-        taken = state.decide("taken", earlier_fetches.unionByName(unstored, allowMissingColumns=True))
-        state.add(_LOG_FETCHES, taken.drop("standing"))
+    added: int
+    superseded: DataFrame | None
 
-        rows = first_fetched(items, LOG_ITEM)
-        warehouse.append(tables.ODS_LOGS, rows.join(unstored, "id", "left_semi"))
-        superseding = taken.where("standing IS NOT NULL")
-        if not superseding.isEmpty():
-            warehouse.upsert(tables.ODS_LOGS, rows.join(superseding, "id", "left_semi"))
 
+def ingest_log_items(warehouse: Warehouse, items: DataFrame) -> Ingested:
+    """Add each new log among the staged items of some pages to the raw store once.
 
-def ingested_ids(warehouse: Warehouse) -> DataFrame:
-    """The ``id`` of every log that the page stream has taken into the raw store."""
-    return BatchState(warehouse.spark, RAW_LOGS.folder(warehouse), 0).everything(_LOG_FETCHES, "id bigint")
+    The earliest fetch of a log stands even if it arrives last, so the stream notes which fetch each
+    of its rows came from. Rows that it did not add itself never change.
+    """
+    count_pages(items)
+    offered, fetches = items.where("id IS NOT NULL"), FETCHES[ODS_LOGS]
+    standing = warehouse.read_around(fetches, offered).select("id", *named(standing="fetch_order"))
+    earliest = first_fetched(items, LOG_ITEM)
+    earlier = earliest.join(standing, "id").where("fetch_order < standing")
+    with staged(earlier.unionByName(warehouse.missing(ODS_LOGS, earliest), allowMissingColumns=True)) as taken:
+        added, superseding = taken.selectExpr("count_if(standing IS NULL)", "count(standing)").first()
+
+        def store(table: Table) -> DataFrame | None:
+            if added:
+                warehouse.append(table, taken.where("standing IS NULL"))
+            if not superseding:
+                return None
+            return warehouse.read_pieces(table, warehouse.upsert(table, taken.where("standing IS NOT NULL")))
+
+        superseded, _ = in_parallel(warehouse.spark, partial(store, ODS_LOGS), partial(store, fetches))
+    return Ingested(added, superseded)
+
+
+def ingest_log_pages(warehouse: Warehouse, pages: DataFrame) -> Ingested:
+    with staged(page_items(pages, LOG_ITEM)) as items:
+        return ingest_log_items(warehouse, items)
 
 
-def upsert_user_pages(warehouse: Warehouse, state: BatchState, pages: DataFrame) -> None:
+def upsert_user_pages(warehouse: Warehouse, pages: DataFrame) -> None:
     """Upsert accounts into their day's snapshot, unless a later fetch of that day came first."""
     with staged(last_fetched(page_items(pages, USER_ITEM), USER_ITEM)) as rows:
-        _, latest = state.add(_USER_FETCHES, rows.select("id", "sync_date", "fetch_order"))
-        warehouse.upsert(tables.ODS_USERS, rows.join(latest, latest.columns, "left_semi"))
+        upsert_snapshot(warehouse, tables.ODS_USERS, rows)
 
 
-def convert_raw_logs(warehouse: Warehouse, _: BatchState, raw_logs: DataFrame) -> None:
-    """Clean logs into the detail table, which itself tells what has been converted."""
-    convert_logs(warehouse, raw_logs)
+def convert_raw_logs(warehouse: Warehouse, raw_logs: DataFrame) -> None:
+    """Clean logs into the detail table, which itself tells what has been converted.
+
+    A batch of the warehouse's own raw table may hold a log beside its replacement. The later write then counts.
+    """
+    convert_logs(warehouse, last_per_key(raw_logs, ["id"], "write") if "write" in raw_logs.columns else raw_logs)
 
 
-RAW_LOGS = Stream(tables.LOG_PAGES, tables.ODS_LOGS, ingest_log_pages)
+RAW_LOGS = Stream(tables.LOG_PAGES, ODS_LOGS, ingest_log_pages)
 USER_SNAPSHOTS = Stream(tables.USER_PAGES, tables.ODS_USERS, upsert_user_pages)
-DETAIL_LOGS = Stream(tables.ODS_LOGS, tables.DWD_LOGS, convert_raw_logs)
+DETAIL_LOGS = Stream(ODS_LOGS, tables.DWD_LOGS, convert_raw_logs)

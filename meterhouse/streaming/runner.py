@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from meterhouse.plans.backups import last_restore
+from meterhouse.scratch import shared_folder
 from meterhouse.sources.landing import Landing
-from meterhouse.streaming.state import BatchState
 from meterhouse.tables import Table
 from meterhouse.warehouse import Warehouse
 
@@ -18,18 +20,22 @@ from meterhouse.warehouse import Warehouse
 class Stream:
     """A stream that keeps ``target`` current by handing each batch of ``source`` to ``apply``.
 
-    Its checkpoint and state live in the warehouse, so starting it again resumes it. Spark cannot
-    prune a batch once it has handed it over, so filters and projections belong in ``narrow``.
+    ``aggregate`` first turns the source into a stream of the keys that change, and ``split`` cuts a batch
+    into parts. All that ``apply`` writes is committed together with the number of its batch and part,
+    so none counts twice. The checkpoint lives in the warehouse, and starting a stream again resumes it.
+    After a restore it begins anew, with its ``working`` tables emptied.
     """
 
     source: Table
     target: Table
-    apply: Callable[[Warehouse, BatchState, DataFrame], None]
-    narrow: Callable[[Warehouse, DataFrame], DataFrame] | None = None
+    apply: Callable[[Warehouse, DataFrame], object]
+    aggregate: Callable[[DataFrame, str], DataFrame] | None = None
+    split: Callable[[DataFrame], Iterable[DataFrame]] | None = None
+    working: tuple[Table, ...] = ()
     name: str | None = None
 
     def folder(self, warehouse: Warehouse) -> str:
-        return f"{warehouse.root}/streams/{self.name or self.target.name}"
+        return f"{warehouse.root}/{self._section(warehouse)}"
 
     def start(
         self,
@@ -39,17 +45,43 @@ class Stream:
         poll_seconds: int | None = None,
     ) -> StreamingQuery:
         """Look for new files every ``poll_seconds``, or else stop after those that are there now."""
-        folder = self.folder(warehouse)
+        section = self._section(warehouse)
+        with warehouse.transaction() as draft:
+            if not draft.notes(section):
+                draft.note(section, origin=landing.position(), done=[-1, 0])
+                for table in filter(draft.is_written, self.working):
+                    draft.replace(table, draft.read_pieces(table, []))
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            self.apply(warehouse, BatchState(warehouse.spark, folder, batch_id), batch)
+            with _evaluated(warehouse, batch) if self.aggregate else nullcontext(batch) as rows:
+                for part_no, part in enumerate(self.split(rows) if self.split else [rows]):
+                    self._commit(warehouse, section, part, [batch_id, part_no])
 
-        rows = landing.stream(self.source, files_per_batch)
-        writer = (self.narrow(warehouse, rows) if self.narrow else rows).writeStream.foreachBatch(on_batch)
+        rows = landing.stream(self.source, files_per_batch, warehouse.notes(section)["origin"])
+        writer = (self.aggregate(rows, warehouse.zone) if self.aggregate else rows).writeStream.foreachBatch(on_batch)
         trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-        return writer.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint").start()
+        return writer.trigger(**trigger).start(outputMode="update", checkpointLocation=self.folder(warehouse))
 
     def drain(self, warehouse: Warehouse, landing: Landing, files_per_batch: int | None = None) -> DataFrame:
         """Process all that has landed and return the target table."""
         self.start(warehouse, landing, files_per_batch).awaitTermination()
         return warehouse.read(self.target)
+
+    def _section(self, warehouse: Warehouse) -> str:
+        return f"streams/{self.name or self.target.name}/{last_restore(warehouse)}"
+
+    def _commit(self, warehouse: Warehouse, section: str, rows: DataFrame, step: list[int]) -> None:
+        with warehouse.transaction() as draft:
+            if self._section(draft) != section:
+                raise RuntimeError("the warehouse has been restored; start the stream again")
+            if step > draft.notes(section)["done"]:
+                self.apply(draft, rows)
+                draft.note(section, done=step)
+
+
+@contextmanager
+def _evaluated(warehouse: Warehouse, batch: DataFrame) -> Iterator[DataFrame]:
+    """A written copy of a batch. One that updates state must be computed exactly once, and in full."""
+    with warehouse.files.temporary_folder(shared_folder(warehouse.spark)) as folder:
+        batch.write.parquet(f"{folder}/rows")
+        yield warehouse.spark.read.schema(batch.schema).parquet(f"{folder}/rows")

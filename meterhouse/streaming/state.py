@@ -1,123 +1,25 @@
-"""What a stream remembers between micro-batches.
-
-State is kept in shards, such as days or buckets of users, and a batch reads and rewrites only
-those that it touches. So neither the number of folders nor the cost of a batch grows with the
-number of batches before it.
-
-Spark may run the last batch again after a stop. Every shard therefore has two slots, and a batch
-writes to the one that its predecessor did not leave current. A second attempt finds exactly what
-the first one found, and a kill at any moment loses nothing.
-"""
+"""State that Spark keeps for a stream, one entry per key."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from meterhouse.files import Files
 from meterhouse.functions.expressions import named
-from meterhouse.operators.keyed import id_bitmaps, not_in_bitmaps
-from meterhouse.scratch import staged
-
-# Ranges of ids share a shard beyond this many, however widely ids are scattered.
-_MAX_ID_SHARDS = 4096
-
-
-@dataclass(frozen=True)
-class Memory:
-    """One kind of state. ``shard`` is SQL for a row's shard, a whole number, and ``merge`` condenses rows."""
-
-    name: str
-    shard: str
-    merge: Callable[[DataFrame], DataFrame]
-
-
-def id_range(column: str, bits: int) -> str:
-    """SQL for a shard that holds ranges of ``2 ** bits`` consecutive ids."""
-    return f"pmod(shiftright({column}, {bits}), {_MAX_ID_SHARDS})"
-
-
-_IDS = Memory("ids", id_range("word", 20), lambda words: words.groupBy("word").agg(*named(bits="bit_or(bits)")))
-
-
-class BatchState:
-    """A stream's state in ``folder``, as the batch ``batch_id`` sees it."""
-
-    def __init__(self, spark: SparkSession, folder: str, batch_id: int) -> None:
-        self.folder = folder
-        self._spark = spark
-        self._files = Files(spark)
-        self._batch_id = batch_id
-
-    def recall(self, memory: Memory, like: DataFrame) -> DataFrame:
-        """What earlier batches left in the shards of some rows, which are ``like`` those remembered."""
-        return self._read(memory, self._earlier_slots(memory), self._shards(memory, like), like.schema)
-
-    def add(self, memory: Memory, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Merge ``rows`` into their shards, and return those as they were before and are now.
-
-        Every batch must add to each of its memories once, if only no rows.
-        """
-        slots = self._earlier_slots(memory)
-        with staged(rows) as rows:
-            touched = self._shards(memory, rows)
-            before = self._read(memory, slots, touched, rows.schema)
-            slots |= {shard: 1 - slots.get(shard, 1) for shard in touched}
-            slot = F.col("shard").isin([shard for shard in touched if slots[shard]]).cast("int")
-            merged = memory.merge(before.union(rows)).withColumn("shard", F.expr(memory.shard)).withColumn("slot", slot)
-            writer = merged.hint("rebalance", "shard").write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(f"{self.folder}/{memory.name}", "overwrite", partitionBy=["shard", "slot"])
-        note = json.dumps({"batch": self._batch_id, "slots": list(slots.items())})
-        self._files.replace_note(f"{self.folder}/{memory.name}/_slots_{self._batch_id % 2}", note)
-        return before, self._read(memory, slots, touched, rows.schema)
-
-    def everything(self, memory: Memory, schema: StructType | str) -> DataFrame:
-        """All shards, as the latest batch left them."""
-        notes = self._slots_by_batch(memory)
-        slots = notes[max(notes)] if notes else {}
-        return self._read(memory, slots, slots, schema)
-
-    def decide(self, name: str, rows: DataFrame) -> DataFrame:
-        """Keep and return ``rows``, unless an earlier attempt at this batch kept its own."""
-        path = f"{self.folder}/{name}"
-        if self._files.read_note(f"{path}/_batch") != str(self._batch_id):
-            rows.write.parquet(path, "overwrite")
-            self._files.replace_note(f"{path}/_batch", str(self._batch_id))
-        return self._spark.read.schema(rows.schema).parquet(path)
 
-    def carry(self, name: str, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        """Keep and return ``merge(previous, rows)`` as a small running value; the first batch keeps ``rows``."""
-        reader = self._spark.read.schema(rows.schema)
-        current, previous = (f"{self.folder}/{name}/{(self._batch_id - back) % 2}" for back in (0, 1))
-        value = merge(reader.parquet(previous), rows) if self._batch_id else rows
-        value.write.parquet(current, "overwrite")
-        return reader.parquet(current)
+# SQL for a value that names the running batch. Spark fixes it in the checkpoint, so a second attempt has the same.
+THIS_BATCH = "current_timestamp()"
 
-    def unseen(self, logs: DataFrame) -> DataFrame:
-        """One copy of each log whose ``id`` no earlier batch had. Ids are kept as bitmaps, 64 to a row."""
-        seen, _ = self.add(_IDS, id_bitmaps(logs))
-        return not_in_bitmaps(logs.distinct(), seen) if self._batch_id else logs.distinct()
 
-    def _shards(self, memory: Memory, rows: DataFrame) -> list[int]:
-        return [row[0] for row in rows.selectExpr(memory.shard).distinct().collect()]
+def with_batch(rows: DataFrame) -> DataFrame:
+    """Add the ``batch`` that brought each row."""
+    return rows.select("*", *named(batch=THIS_BATCH))
 
-    def _slots_by_batch(self, memory: Memory) -> dict[int, dict[int, int]]:
-        notes = (self._files.read_note(f"{self.folder}/{memory.name}/_slots_{parity}") for parity in (0, 1))
-        return {note["batch"]: dict(note["slots"]) for note in map(json.loads, filter(None, notes))}
 
-    def _earlier_slots(self, memory: Memory) -> dict[int, int]:
-        slots = {-1: {}, **self._slots_by_batch(memory)}.get(self._batch_id - 1)
-        if slots is None:
-            raise RuntimeError(f"{self.folder}/{memory.name} lacks the state of batch {self._batch_id - 1}")
-        return slots
+def first_seen(rows: DataFrame, *key: str) -> DataFrame:
+    """Each value of ``key`` once, in the batch that first has it.
 
-    def _read(
-        self, memory: Memory, slots: dict[int, int], shards: Iterable[int], schema: StructType | str
-    ) -> DataFrame:
-        paths = (f"{self.folder}/{memory.name}/shard={shard}/slot={slots[shard]}" for shard in shards if shard in slots)
-        return self._spark.read.schema(schema).parquet(*paths)
+    Unlike ``dropDuplicates`` on a stream, this combines equal keys before the shuffle, so a frequent one
+    overloads no task.
+    """
+    earliest = with_batch(rows).groupBy(*key).agg(*named(batch="min(batch)"))
+    return earliest.where(f"batch = {THIS_BATCH}").drop("batch")

@@ -6,18 +6,13 @@ The layers are: ``ods`` raw records as the gateway gave them, ``dwd`` cleaned an
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 
-# Of a table split by key, and of what the streams remember per user.
+# Of a table that is split by key.
 BUCKETS = 32
 
 
-def bucket_of(key: str) -> str:
-    """SQL for the bucket of an id."""
-    return f"pmod(hash({key}), {BUCKETS})"
-
-
 class Split(Enum):
     """What one partition of a table holds: a day of its date column, a bucket of its ids, or all its rows."""
 
@@ -30,7 +25,8 @@ class Split(Enum):
 class Table:
     """A declared table. In ``schema``, a space follows only the commas between columns.
 
-    A table that ``has_ledger`` is split by day, and its writers note which days and ids they touch.
+    A table that ``tracks_ids`` is split by day, and its ledger notes which ids each piece spans. The rows
+    of a file are sorted by ``cluster_by``, so that a lookup by those columns skips most of them.
     """
 
     name: str
@@ -38,12 +34,23 @@ class Table:
     key: tuple[str, ...]
     date_column: str | None = None
     split: Split = Split.NONE
-    has_ledger: bool = False
+    tracks_ids: bool = False
+    cluster_by: tuple[str, ...] = ()
+
+    @property
+    def partition_column(self) -> str:
+        return self.date_column if self.split == Split.DAY else "part"
 
     @property
-    def part(self) -> str:
-        """SQL for a row's partition, if the table is not split by day."""
-        return bucket_of(self.key[0]) if self.split == Split.BUCKET else "'all'"
+    def partition(self) -> str:
+        """SQL for the value that names a row's partition."""
+        bucket = f"pmod(hash({self.key[0]}), {BUCKETS})"
+        return {Split.DAY: self.date_column, Split.BUCKET: bucket, Split.NONE: "'all'"}[self.split]
+
+    @property
+    def partition_number(self) -> str:
+        """SQL for a row's partition as a whole number."""
+        return {Split.DAY: f"unix_date({self.date_column})", Split.BUCKET: self.partition, Split.NONE: "0"}[self.split]
 
     @property
     def types(self) -> dict[str, str]:
@@ -77,7 +84,8 @@ ODS_LOGS = Table(
     key=("id",),
     date_column="sync_date",
     split=Split.DAY,
-    has_ledger=True,
+    tracks_ids=True,
+    cluster_by=("user_id", "token_id"),
 )
 ODS_USERS = Table(
     "ods_users",
@@ -87,7 +95,6 @@ ODS_USERS = Table(
     key=("id", "sync_date"),
     date_column="sync_date",
     split=Split.DAY,
-    has_ledger=True,
 )
 ODS_CHANNELS = Table(
     "ods_channels",
@@ -96,7 +103,6 @@ ODS_CHANNELS = Table(
     key=("id", "sync_date"),
     date_column="sync_date",
     split=Split.DAY,
-    has_ledger=True,
 )
 ODS_LOOKUPS = Table(
     "ods_lookups",
@@ -118,7 +124,7 @@ DWD_LOGS = Table(
     key=("log_id",),
     date_column="log_date",
     split=Split.DAY,
-    has_ledger=True,
+    tracks_ids=True,
 )
 DWD_REJECTED_LOGS = Table(
     "dwd_rejected_logs",
@@ -179,15 +185,40 @@ DWS_USER_PROFILE = Table(
     "total_topup_amount decimal(28,6), user_segment string",
     key=("user_id",),
     date_column="first_use_date",
+)
+DWS_USER_STATEMENT = Table(
+    "dws_user_statement",
+    "user_id bigint, entry_no bigint, log_id bigint, log_datetime timestamp_ntz, log_type int, "
+    "token_id bigint, model_name string, ip_masked string, quota bigint, topup_amount decimal(18,6), "
+    "calls_to_date bigint, quota_to_date bigint, paid_to_date decimal(28,6)",
+    key=("user_id", "entry_no"),
     split=Split.BUCKET,
+    cluster_by=("user_id",),
 )
 
-# Working aggregates. They let lifetime and cumulative figures be rebuilt without rereading logs.
+# Working aggregates. They let new logs be added to every figure without rereading old ones.
+_FIRST_CALL = "first_call struct<log_datetime:timestamp_ntz,log_id:bigint,model_name:string,channel_id:bigint>"
+_SUBTOTALS = (
+    "calls bigint, quota bigint, prompt_tokens bigint, completion_tokens bigint, use_time bigint, timed_calls bigint"
+)
+DWS_CALL_TALLIES = Table(
+    "dws_call_tallies",
+    f"stat_date date, user_id bigint, model_name string, channel_id bigint, channel_name string, {_SUBTOTALS}",
+    key=("stat_date", "user_id", "model_name", "channel_id", "channel_name"),
+    date_column="stat_date",
+    split=Split.DAY,
+)
+DWS_USER_HISTORY = Table(
+    "dws_user_history",
+    "user_id bigint, log_count bigint, call_count bigint, topup_count bigint, topup_amount decimal(28,6), "
+    f"known_quota bigint, charged_days bigint, {_FIRST_CALL}, "
+    "days array<struct<stat_date:date,called:boolean,topup_count:bigint>>",
+    key=("user_id",),
+)
 DWS_USER_ACTIVITY = Table(
     "dws_user_activity",
     "stat_date date, user_id bigint, log_count bigint, call_count bigint, call_quota bigint, "
-    "call_tokens bigint, topup_count bigint, topup_amount decimal(28,6), last_call_date date, "
-    "first_call struct<log_datetime:timestamp_ntz,log_id:bigint,model_name:string,channel_id:bigint>",
+    f"call_tokens bigint, topup_count bigint, topup_amount decimal(28,6), last_call_date date, {_FIRST_CALL}",
     key=("stat_date", "user_id"),
     date_column="stat_date",
     split=Split.DAY,
@@ -282,8 +313,81 @@ SYNC_PROGRESS = Table(
     "min_created_at bigint, max_created_at bigint, last_sync_time timestamp_ntz",
     key=("type",),
 )
+SYNC_NIGHTS = Table(
+    "sync_nights",
+    "run_date date, pages_read bigint, mark bigint, logs_added bigint, items_skipped bigint, "
+    "users_loaded bigint, channels_loaded bigint, changed_users bigint, total_users bigint, total_calls bigint, "
+    "total_revenue decimal(28,6), active_7d_users bigint, summary_user_days bigint, finished_at timestamp",
+    key=("run_date", "finished_at"),
+    date_column="run_date",
+)
+_SPEEDS = (
+    "rows_added bigint, stored_logs bigint, run_seen bigint, source_total bigint, "
+    "rows_per_second double, progress_pct double, eta_seconds double"
+)
+SYNC_CHECKS = Table(
+    "sync_checks",
+    f"run_start timestamp_ntz, check_time timestamp_ntz, {_SPEEDS}, last_fetch timestamp_ntz",
+    key=("run_start", "check_time"),
+)
+SYNC_BATCHES = Table(
+    "sync_batches", f"finished_at timestamp, seconds double, run_start timestamp_ntz, {_SPEEDS}", key=("finished_at",)
+)
+
+# Which ids the measured ingest met at which fetch time. A null id stands for a page or an item without one.
+SYNC_SIGHTINGS = Table(
+    "sync_sightings",
+    f"id bigint, source_total bigint, {_LANDED}",
+    key=("id", "sync_time", "source_total"),
+    date_column="sync_date",
+    split=Split.DAY,
+    tracks_ids=True,
+)
+
+# What the streams count outside Spark's state store.
+STREAMED_MODELS = Table(
+    "streamed_models",
+    f"stat_date date, model_name string, {_SUBTOTALS}, user_count bigint",
+    key=("stat_date", "model_name"),
+    date_column="stat_date",
+)
+STREAMED_DAYS = Table(
+    "streamed_days",
+    "stat_date date, log_count bigint, total_calls bigint, total_quota bigint, total_tokens bigint, "
+    "revenue decimal(28,6), active_users bigint, payers bigint, signups bigint, first_callers bigint",
+    key=("stat_date",),
+)
+STREAMED_FIRST_CALLS = Table("streamed_first_calls", "user_id bigint, stat_date date", key=("user_id",))
 
 RAW_LAYER = (ODS_LOGS, ODS_USERS, ODS_CHANNELS)
+
+# For each kind of page, the landed files and the pages that the batch jobs have consumed.
+CONSUMED_FILES = {
+    pages: Table(f"consumed_files_of_{pages.name}", "path string, size bigint, modified timestamp", key=("path",))
+    for pages in (LOG_PAGES, USER_PAGES, CHANNEL_PAGES)
+}
+CONSUMED_PAGES = {
+    pages: Table(
+        f"consumed_{pages.name}",
+        "page_id bigint, fetched_at timestamp_ntz, fetch_date date",
+        key=("page_id", "fetched_at", "fetch_date"),
+        date_column="fetch_date",
+        split=Split.DAY,
+    )
+    for pages in CONSUMED_FILES
+}
+
+# For each raw table, the fetch that a row came from, by which one that lands out of turn is judged.
+FETCHES = {
+    raw: replace(
+        raw,
+        name=f"fetches_of_{raw.name}",
+        schema="id bigint, fetch_order struct<fetched_at:timestamp_ntz,page_id:bigint,position:int>, sync_date date",
+        cluster_by=(),
+    )
+    for raw in RAW_LAYER
+}
+
 DETAIL_LAYER = (DWD_LOGS, DWD_USERS)
 AGGREGATE_LAYER = (DWS_USER_DAILY, DWS_MODEL_DAILY, DWS_CHANNEL_DAILY, DWS_USER_LIFECYCLE)
 METRIC_LAYER = (
@@ -296,13 +400,11 @@ METRIC_LAYER = (
     ADS_REPURCHASE_ANALYSIS,
 )
 ALL_LAYERS = RAW_LAYER + DETAIL_LAYER + AGGREGATE_LAYER + METRIC_LAYER
-SUPPORTING_TABLES = (
-    ODS_LOOKUPS,
-    DWD_REJECTED_LOGS,
-    DWS_USER_PROFILE,
-    DWS_USER_ACTIVITY,
-    DWS_DAILY_TOTALS,
-    SYNC_LOADS,
-    SYNC_RECORDS,
-    SYNC_PROGRESS,
+STORED_TABLES = (
+    *ALL_LAYERS,
+    *(ODS_LOOKUPS, DWD_REJECTED_LOGS, DWS_USER_PROFILE, DWS_USER_STATEMENT),
+    *(DWS_CALL_TALLIES, DWS_USER_ACTIVITY, DWS_USER_HISTORY, DWS_DAILY_TOTALS),
+    *(SYNC_LOADS, SYNC_RECORDS, SYNC_PROGRESS, SYNC_NIGHTS, SYNC_CHECKS, SYNC_BATCHES, SYNC_SIGHTINGS),
+    *(STREAMED_MODELS, STREAMED_DAYS, STREAMED_FIRST_CALLS),
+    *(*CONSUMED_FILES.values(), *CONSUMED_PAGES.values(), *FETCHES.values()),
 )

@@ -1,47 +1,105 @@
-"""Reading and writing the warehouse: one folder of Parquet files per declared table.
+"""Reading and writing the warehouse: Parquet files under one folder per declared table.
 
-Rewrites use Spark's dynamic partition overwrite, which swaps partitions in only once the whole
-job has succeeded. A job may therefore read the table it rewrites, and a failed job leaves the
-old rows in place. Tables that are not split get the same guarantee from having the single
-partition ``part=all``. A table takes one writer at a time.
+Every write goes to a new folder, ``<table>/write=<number>-<id>/<partition>``, and counts once a
+commit has entered it in the table's ledger. No stored file is ever changed or removed. A reader
+therefore sees a table wholly as before a write or wholly as after it, a job may read what it
+rewrites, and a stop at any moment leaves the last commit intact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from contextlib import AbstractContextManager, nullcontext
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from copy import copy
+from functools import wraps
+from typing import Any, TypeVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.days import ALL_DAYS, Days, day_number, days_in
+from meterhouse.commits import CommitLog, Draft
+from meterhouse.days import ALL_DAYS, Days
 from meterhouse.files import Files
-from meterhouse.ledger import Ledger
-from meterhouse.operators.keyed import id_bitmaps, last_per_key, not_in_bitmaps, without_copies
-from meterhouse.operators.layout import LoadSize, into_day_files, measure_load
-from meterhouse.tables import ALL_LAYERS, SUPPORTING_TABLES, Split, Table
+from meterhouse.ledger import Ledger, Piece
+from meterhouse.operators import layout
+from meterhouse.operators.keyed import id_bitmaps, not_in_bitmaps, without_copies
+from meterhouse.operators.layout import IdSpan
+from meterhouse.session import file_stream
+from meterhouse.tables import STORED_TABLES, Split, Table
 from meterhouse.vocabulary import BUSINESS_ZONE
 
+FILE_BYTES = 128 << 20
+
+# A load is probed for with no more spans of ids than this, which reach the scan as one filter.
+_PROBED_SPANS = 32
+
+_Job = TypeVar("_Job", bound=Callable)
+
+
+def atomic(job: _Job) -> _Job:
+    """Make a job whose first argument is a warehouse store all of its writes in one commit, or none."""
+
+    @wraps(job)
+    def in_transaction(warehouse: Warehouse, *args: Any, **kwargs: Any) -> Any:
+        with warehouse.transaction() as draft:
+            return job(draft, *args, **kwargs)
+
+    return in_transaction
+
 
 class Warehouse:
     """The tables under ``root``, whose business days are those of the time zone ``zone``.
 
     Writes may read the key and date columns of ``rows`` more than once: stage rows whose keys are
-    costly to compute.
+    costly to compute. Each returns the pieces that it wrote, for :meth:`read_pieces`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, zone: str = BUSINESS_ZONE) -> None:
+    def __init__(self, spark: SparkSession, root: str, zone: str = BUSINESS_ZONE, compression: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.zone = zone
+        self.compression = compression
         self.files = Files(spark)
+        self.commits = CommitLog(self.files, f"{self.root}/_commits")
+        self._view: CommitLog | Draft = self.commits
 
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
+    @property
+    def version(self) -> int:
+        """The number of the last commit that can be seen from here."""
+        return self._view.current().number
+
+    def as_of(self, version: int) -> Warehouse:
+        """All tables as one commit left them, for reading."""
+        return self._seeing(Draft(self.commits.version(version)))
+
+    def frozen(self) -> Warehouse:
+        """All tables as they are now, for reading several that must agree."""
+        return self._seeing(Draft(self._view.current()))
+
+    @contextmanager
+    def transaction(self) -> Iterator[Warehouse]:
+        """The warehouse as it is now. What the block writes through it is committed together at the end.
+
+        If another writer has changed one of the same tables meanwhile, that raises ``ConcurrentWriteError``.
+        """
+        with self._view.transaction() as draft:
+            yield self._seeing(draft)
+
     def ledger(self, table: Table) -> Ledger:
-        """What has been written to each day of a table that ``has_ledger``."""
-        return Ledger(self.files, self.path(table), lambda: self._day_folders(table))
+        return Ledger(self._view, table.name)
+
+    def notes(self, section: str) -> dict[str, Any]:
+        """What jobs have noted under a name of their own, such as the last batch of a stream."""
+        return self._view.current().sections.get(section, {})
+
+    @atomic
+    def note(self, section: str, **notes: Any) -> None:
+        self._view.note(section, notes)
 
     def create(self, *tables: Table) -> None:
         """Create the tables that do not exist yet, empty, each with its declared schema in ``_schema``."""
@@ -51,182 +109,242 @@ class Warehouse:
                 self.files.write_note(declaration, table.schema)
 
     def is_written(self, table: Table) -> bool:
-        """Whether any job has stored rows in the table."""
-        return any(self.files.names(self.path(table)))
+        """Whether the table has any stored files."""
+        return bool(self.ledger(table).pieces())
 
     def read(self, table: Table, days: Days = ALL_DAYS) -> DataFrame:
         """The stored rows under the declared schema. Only the partitions of ``days`` are listed."""
-        return self._scan(table, self._partitions(table, days)).where(days.cover(table.date_column))
+        return self.read_pieces(table, self._pieces(table, days)).where(days.cover(table.date_column))
 
     def read_last_partition(self, table: Table) -> DataFrame:
         """The rows of the latest day of a table that is split by day, without listing any others."""
-        return self._scan(table, [folder for _, folder in sorted(self._day_folders(table).items())[-1:]])
+        return self.read(table, Days.of(sorted(piece.day for piece in self._pieces(table))[-1:]))
 
-    def read_ids(self, table: Table, low: int = -(2**63), high: int = 2**63 - 1) -> DataFrame:
-        """The rows whose key begins with an id in a span. With a ledger, only days that can hold one are listed."""
-        days = Days.of(self.ledger(table).days_with_ids(low, high)) if table.has_ledger else ALL_DAYS
-        return self._scan(table, self._partitions(table, days)).where(F.col(table.key[0]).between(low, high))
+    def read_bucket(self, table: Table, key: int) -> DataFrame:
+        """The rows whose key begins with one id, from the one bucket of such a table that can hold them."""
+        (bucket,) = self.spark.sql(f"SELECT {table.partition} FROM VALUES ({key:d}L) AS ids({table.key[0]})").first()
+        pieces = [piece for piece in self._pieces(table) if _partition_number(table, piece) == bucket]
+        return self.read_pieces(table, pieces).where(F.col(table.key[0]) == key)
+
+    def read_ids(self, table: Table, spans: Sequence[IdSpan]) -> DataFrame:
+        """The rows whose key begins with an id in some spans. Pieces that are known to hold none stay closed."""
+        pieces = [piece for piece in self._pieces(table) if not table.tracks_ids or piece.can_hold(spans)]
+        in_spans = " OR ".join(f"{table.key[0]} BETWEEN {low}L AND {high}L" for low, high in spans)
+        return self.read_pieces(table, pieces).where(in_spans or "false")
 
     def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows that can match the id of any of ``rows``."""
-        low, high = rows.selectExpr(f"min({table.key[0]})", f"max({table.key[0]})").first()
-        return self._scan(table, []) if low is None else self.read_ids(table, low, high)
+        return self.read_ids(table, layout.id_spans(rows, table.key[0]).get(0, []) if self.is_written(table) else [])
+
+    def read_pieces(self, table: Table, pieces: Sequence[Piece]) -> DataFrame:
+        """The rows of some pieces, less those that a later delta among them replaces or deletes."""
+        return self._unsuperseded(table, pieces).where("is_deleted IS NOT TRUE").selectExpr(*table.columns)
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of a raw table as they are stored. Those of a day that is rewritten come again."""
-        self.create(table)
-        reader = self.spark.readStream.schema(table.schema).option("ignoreMissingFiles", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.path(table))
+        """The rows that a raw table has in this version, then all that are written to it, each with its ``write``.
+
+        Rows that are merged or replaced come again, so a reader must drop repeated ids.
+        """
+        ledger = self.ledger(table)
+        reader = file_stream(self.spark, _file_schema(table), files_per_batch).option("ignoreMissingFiles", True)
+        rows = reader.option("basePath", self.path(table)).parquet(f"{self.path(table)}/write=*")
+        folder = F.expr(f"concat('write=', write, '/{table.partition_column}=', {table.partition_column})")
+        is_later = F.expr(f"bigint(split_part(write, '-', 1)) > {ledger.last_write}")
+        rows = rows.where(is_later | folder.isin([piece.folder for piece in ledger.pieces()]))
+        if deltas := [own for own in _deltas(ledger.pieces()) if self.files.exists(f"{self.path(table)}/{own.folder}")]:
+            rows = _without_superseded(table, rows, self._scan(table, deltas))
+        return rows.where("is_deleted IS NOT TRUE").selectExpr(*table.columns, "write")
 
     def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL in which the tables go by their names. Only those it names are listed."""
-        for table in ALL_LAYERS + SUPPORTING_TABLES:
+        """Run Spark SQL in which the tables, all of one version, go by their names. Only those it names are listed."""
+        frozen = self.frozen()
+        for table in STORED_TABLES:
             if table.name in statement.lower():
-                self.read(table).createOrReplaceTempView(table.name)
+                frozen.read(table).createOrReplaceTempView(table.name)
         return self.spark.sql(statement)
 
     def missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key, which must begin with an id, is not stored."""
         return _not_among(table, rows, self.read_around(table, rows)) if self.is_written(table) else rows
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        rows = conform(table, rows)
-        with self._noting(table, rows):
-            self._write(table, _rebalanced(table, rows), "append")
+    @atomic
+    def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> list[Piece]:
+        """Add rows. Unless they are rebalanced, each of their tasks writes its own file to each partition."""
+        arrange = layout.rebalanced if rebalance else layout.in_file_order
+        return self._add(table, arrange(table, conform(table, rows)))
 
-    def insert_missing(self, table: Table, rows: DataFrame) -> None:
+    @atomic
+    def insert_missing(self, table: Table, rows: DataFrame) -> list[Piece]:
         """Store one copy of each of ``rows`` that the table lacks. Stored rows never change."""
         rows = conform(table, rows)
         if table.split != Split.DAY:
-            self.append(table, self.missing(table, without_copies(rows, table.key)))
-            return
-        size = measure_load(table, rows)
+            return self.append(table, self.missing(table, without_copies(rows, table.key)))
+        size = layout.measure_load(table, rows)
         if not size.ids_per_day:
-            return
+            return []
         if size.is_flooded:
             rows = without_copies(rows, table.key)
         if self.is_written(table):
-            lows, highs = zip(*size.ids_per_day.values())
-            rows = _not_among(table, rows, self.read_ids(table, min(lows), max(highs)))
-        with self._noting(table, rows, size):
-            self._write(table, into_day_files(table, rows, size), "append")
-
-    def replace(self, table: Table, rows: DataFrame, days: Days = ALL_DAYS) -> None:
+            spans = (span for spans in size.ids_per_day.values() for span in spans)
+            if table.date_column in table.key:
+                rows = _not_among(table, rows, self.read(table, Days.of(size.ids_per_day)))
+            else:
+                rows = _not_among(table, rows, self.read_ids(table, layout.fewest_spans(spans, _PROBED_SPANS)))
+        return self._add(table, layout.into_day_files(table, rows, size), size.ids_per_day)
+
+    @atomic
+    def replace(self, table: Table, rows: DataFrame, days: Days = ALL_DAYS) -> list[Piece]:
         """Make ``rows`` the table's whole content on ``days``. Other days stay as they are."""
-        covered = days.cover(table.date_column)
+        covered, old = days.cover(table.date_column), self._pieces(table, days)
         rows = conform(table, rows).where(covered)
-        folders = self._partitions(table, days)
-        if folders and table.split != Split.DAY and days != ALL_DAYS:
-            rows = rows.union(self._scan(table, folders).where(~covered.eqNullSafe(True)))
-        # Spark passes over a partition that gets no new rows; an old file that survives reveals it.
-        old_files = {folder: next(self.files.names(folder), None) for folder in folders}
-        with self._noting(table, rows, replaced=folders):
-            self._write(table, _rebalanced(table, rows), "overwrite")
-            for folder, name in old_files.items():
-                if name and self.files.exists(f"{folder}/{name}"):
-                    self._scan(table, []).drop(_partition_column(table)).write.parquet(folder, "overwrite")
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
+        if old and table.split != Split.DAY and days != ALL_DAYS:
+            rows = rows.union(self.read_pieces(table, old).where(~covered.eqNullSafe(True)))
+        pieces = self._with_spans(table, self._store(table, layout.rebalanced(table, rows)))
+        self.ledger(table).enter(pieces, instead_of=old)
+        return pieces
+
+    @atomic
+    def upsert(self, table: Table, rows: DataFrame, delete_where: str = "false") -> list[Piece]:
         """Store ``rows``, one per key, each replacing whole any stored row with its key.
 
-        Only the partitions that gain or lose a row are rewritten.
+        A row for which the SQL condition ``delete_where`` holds only takes that row away. Nothing but
+        ``rows`` is written, as a delta that readers merge in. Where a key moves to another day, its old
+        day gets a row that marks it as deleted.
         """
-        rows = conform(table, rows)
-        if table.split == Split.DAY:
-            self._upsert_by_day(table, rows)
+        changes = conform(table, rows, f"({delete_where}) IS TRUE AS is_deleted")
+        if table.split == Split.DAY and table.date_column not in table.key and self.is_written(table):
+            moves = changes.selectExpr(*table.key, f"{table.date_column} AS new_day")
+            moved = self.read_around(table, rows).join(moves, list(table.key)).where(f"{table.date_column} <> new_day")
+            marks = moved.selectExpr(*table.key, table.date_column, "true AS is_deleted")
+            changes = changes.unionByName(marks, allowMissingColumns=True)
+        return self._add(table, layout.rebalanced(table, changes), is_delta=True)
+
+    def delete(self, table: Table, rows: DataFrame) -> list[Piece]:
+        """Take some of the stored rows out of the table."""
+        return self.upsert(table, rows, delete_where="true")
+
+    @atomic
+    def merge(self, table: Table, runs: Sequence[Sequence[Piece]], file_bytes: int = FILE_BYTES) -> None:
+        """Rewrite each run, the newest or all of a partition's pieces, as one piece. No row changes."""
+        self._rewrite(table, runs, file_bytes, source=self)
+
+    @atomic
+    def copy_from(self, source: Warehouse, table: Table) -> None:
+        """Make a table, and what its followers have dealt with, the same as in another warehouse."""
+        self.ledger(table).take_over(source.ledger(table))
+        runs = [partition.pieces for partition in self.ledger(table).partitions().values() if partition.pieces]
+        self._rewrite(table, runs, FILE_BYTES, source)
+
+    def _seeing(self, view: Draft) -> Warehouse:
+        seen = copy(self)
+        seen._view = view
+        return seen
+
+    def _pieces(self, table: Table, days: Days = ALL_DAYS) -> list[Piece]:
+        return self.ledger(table).pieces(days if table.split == Split.DAY else ALL_DAYS)
+
+    def _scan(self, table: Table, pieces: Sequence[Piece]) -> DataFrame:
+        if not pieces:
+            columns = (column.split(" ") for column in _file_schema(table).split(", "))
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns)
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
+        reader = self.spark.read.schema(_file_schema(table)).option("basePath", self.path(table))
+        return reader.parquet(*(f"{self.path(table)}/{piece.folder}" for piece in pieces))
+
+    def _unsuperseded(self, table: Table, pieces: Sequence[Piece]) -> DataFrame:
+        """Each key's last word in some pieces, be it a deletion. Only partitions with deltas take part in a join."""
+        if not (deltas := _deltas(pieces)):
+            return self._scan(table, pieces)
+        revised = {piece.partition for piece in deltas}
+        rows = self._scan(table, [piece for piece in pieces if piece.partition in revised])
+        if len(revised) < sum(piece.partition in revised for piece in pieces):
+            rows = _without_superseded(table, rows, self._scan(table, deltas))
+        plain = [piece for piece in pieces if piece.partition not in revised]
+        return rows.union(self._scan(table, plain)) if plain else rows
+
+    def _add(
+        self, table: Table, rows: DataFrame, spans: dict[int, list[IdSpan]] | None = None, is_delta: bool = False
+    ) -> list[Piece]:
+        """Untidy partitions are merged first, so that the new pieces stay apart for those who follow the table."""
+        due = [run for own in self.ledger(table).partitions().values() if (run := own.due_for_merging())]
+        self.merge(table, due)
+        pieces = [own._replace(is_delta=is_delta) for own in self._with_spans(table, self._store(table, rows), spans)]
+        self.ledger(table).enter(pieces)
+        return pieces
+
+    def _rewrite(self, table: Table, runs: Sequence[Sequence[Piece]], file_bytes: int, source: Warehouse) -> None:
+        if not runs:
             return
-        if self.is_written(table):
-            parts = {f"{self.path(table)}/part={row[0]}" for row in rows.selectExpr(table.part).distinct().collect()}
-            old = self._scan(table, [folder for folder in self._partitions(table, ALL_DAYS) if folder in parts])
-            both = old.withColumn("is_new", F.lit(False)).union(rows.withColumn("is_new", F.lit(True)))
-            rows = last_per_key(both, table.key, "is_new").drop("is_new")
-        self._write(table, _rebalanced(table, rows), "overwrite")
+        numbered, stored = {_partition_number(table, run[0]): run for run in runs}, self.ledger(table).partitions()
+        # A deletion must stay on record for as long as older pieces are left.
+        unfinished = [number for number, run in numbered.items() if len(run) < len(stored[run[0].partition].pieces)]
+        rows = source._unsuperseded(table, [piece for run in runs for piece in run])
+        rows = rows.where(F.expr("is_deleted IS NOT TRUE") | F.expr(table.partition_number).isin(unfinished))
+        files = {number: files_needed(run, file_bytes) for number, run in numbered.items()}
+        merged = self._store(table, layout.into_files(table, rows.selectExpr(*table.columns, "is_deleted"), files))
+        self.ledger(table).enter_merge(runs, merged)
 
-    def _upsert_by_day(self, table: Table, rows: DataFrame) -> None:
-        """Rewrite the days that change, from a copy that is kept until they are all in place.
+    def _store(self, table: Table, rows: DataFrame) -> list[Piece]:
+        """Write rows to a new folder, which goes again if it stays empty or the transaction fails."""
+        number = self.ledger(table).next_write()
+        write = f"write={number:010}-{uuid4().hex[:12]}"
+        folder = f"{self.path(table)}/{write}"
+        discard = self.files.make_own_folder(folder)
+        self._view.on_failure(discard)
+        self._write(table, rows, folder)
+        pieces = [Piece(write, name, number, number, *extent) for name, extent in self.files.extents(folder).items()]
+        if not pieces:
+            discard()
+        return pieces
 
-        These are the raw tables, which cannot be rebuilt, and a kill in the middle of swapping a
-        partition can lose it. The next upsert then puts back from the copy whatever is missing.
-        """
-        note, reader = f"{self.path(table)}/_rewriting_from", self.spark.read.schema(table.schema)
-        if copy := self.files.read_note(note):
-            self.insert_missing(table, reader.parquet(self.root + copy))
-            self.files.write_note(note, "")
-        days = Days.of(self._days_holding(table, rows))
-        if not self._partitions(table, days):
-            self.append(table, rows)
-            return
-        kept = self.read(table, days).join(rows.select(*table.key), list(table.key), "left_anti")
-        with self.files.temporary_folder(f"{self.path(table)}/_copies", keep_on_failure=True) as folder:
-            rows.unionByName(kept).write.parquet(f"{folder}/rows")
-            self.files.write_note(note, f"{folder}/rows".removeprefix(self.root))
-            self.replace(table, reader.parquet(f"{folder}/rows"), days)
-            self.files.write_note(note, "")
-
-    def _days_holding(self, table: Table, rows: DataFrame) -> set[int]:
-        """The days of ``rows`` and of the stored rows that they replace."""
-        dates = rows.select(table.date_column)
-        if table.date_column not in table.key:
-            replaced = self.read_around(table, rows).join(rows.select(*table.key), list(table.key), "left_semi")
-            dates = dates.union(replaced.select(table.date_column))
-        return days_in(dates, table.date_column)
-
-    def _noting(
-        self, table: Table, rows: DataFrame, size: LoadSize | None = None, replaced: Iterable[str] = ()
-    ) -> AbstractContextManager[None]:
-        """Enter a write of ``rows``, in place of the ``replaced`` folders, in the table's ledger."""
-        if not table.has_ledger:
-            return nullcontext()
-        ledger = self.ledger(table)
-        if unknown := ledger.unknown_days():
-            ledger.adopt(measure_load(table, self.read(table, Days.of(unknown))).ids_per_day)
-        return ledger.writing((size or measure_load(table, rows)).ids_per_day, list(map(_day_of, replaced)))
+    def _write(self, table: Table, rows: DataFrame, folder: str) -> None:
+        writer = rows.write.options(**layout.parquet_options(table))
+        writer.parquet(folder, "append", partitionBy=table.partition_column, compression=self.compression)
 
-    def _partitions(self, table: Table, days: Days) -> list[str]:
-        """The stored partition folders that can hold rows of ``days``."""
-        names = (name for name in self.files.names(self.path(table)) if name.startswith(f"{_partition_column(table)}="))
-        return [f"{self.path(table)}/{name}" for name in names if table.split != Split.DAY or _day_of(name) in days]
+    def _with_spans(
+        self, table: Table, pieces: list[Piece], spans: dict[int, list[IdSpan]] | None = None
+    ) -> list[Piece]:
+        if not (pieces and table.tracks_ids):
+            return pieces
+        spans = spans or layout.id_spans(self._scan(table, pieces), table.key[0], table.partition_number)
+        return [piece._replace(spans=spans.get(piece.day, ())) for piece in pieces]
 
-    def _day_folders(self, table: Table) -> dict[int, str]:
-        return {_day_of(folder): folder for folder in self._partitions(table, ALL_DAYS)}
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items())
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(table.schema).option("basePath", self.path(table))
-        return reader.parquet(*folders).selectExpr(*table.columns)
+def conform(table: Table, rows: DataFrame, *further: str) -> DataFrame:
+    """The columns of ``rows`` as the table stores them, and any ``further`` SQL expressions."""
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()), *further)
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table), mode, partitionBy=_partition_column(table))
 
+def files_needed(pieces: Sequence[Piece], file_bytes: int) -> int:
+    """Into how many files some pieces are merged: as their size calls for, but no more than they have."""
+    return min(math.ceil(sum(piece.size for piece in pieces) / file_bytes), sum(piece.files for piece in pieces))
 
-def conform(table: Table, rows: DataFrame) -> DataFrame:
-    """The columns of ``rows`` as the table stores them."""
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()))
 
+def _deltas(pieces: Sequence[Piece]) -> list[Piece]:
+    return [piece for piece in pieces if piece.is_delta]
 
-def _not_among(table: Table, rows: DataFrame, stored: DataFrame) -> DataFrame:
-    id_column, *rest = table.key
-    return not_in_bitmaps(rows, id_bitmaps(stored.selectExpr(f"{id_column} AS id", *rest), rest), id_column)
 
+def _file_schema(table: Table) -> str:
+    """What a scan gives, in Spark's order: the columns in the files, and then those in the folders' names."""
+    in_files = [f"{name} {kind}" for name, kind in table.types.items() if name != table.partition_column]
+    partition = f"{table.partition_column} {table.types.get(table.partition_column, 'string')}"
+    return ", ".join([*in_files, "is_deleted boolean", "write string", partition])
 
-def _rebalanced(table: Table, rows: DataFrame) -> DataFrame:
-    """Rows with their partition column, in tasks that merge small partitions and split large ones."""
-    partition = _partition_column(table)
-    if table.split == Split.NONE:
-        return rows.hint("rebalance").withColumn(partition, F.expr(table.part))
-    if table.split == Split.BUCKET:
-        rows = rows.withColumn(partition, F.expr(table.part))
-    return rows.hint("rebalance", partition).sortWithinPartitions(*dict.fromkeys((partition, *table.key)))
 
+def _partition_number(table: Table, piece: Piece) -> int:
+    if table.split == Split.DAY:
+        return piece.day
+    return int(piece.partition.removeprefix("part=")) if table.split == Split.BUCKET else 0
 
-def _partition_column(table: Table) -> str:
-    return table.date_column if table.split == Split.DAY else "part"
 
+def _without_superseded(table: Table, rows: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Only the deltas' keys are joined, so Spark broadcasts them while they are small."""
+    key = list(dict.fromkeys((*table.key, table.partition_column)))
+    later = deltas.selectExpr(*(f"{name} AS later_{name}" for name in (*key, "write")))
+    same_key = " AND ".join(f"{name} <=> later_{name}" for name in key)
+    return rows.join(later, F.expr(f"{same_key} AND write < later_write"), "left_anti")
 
-def _day_of(folder: str) -> int:
-    return day_number(folder.rpartition("=")[2])
+
+def _not_among(table: Table, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    id_column, *rest = table.key
+    return not_in_bitmaps(rows, id_bitmaps(stored.selectExpr(f"{id_column} AS id", *rest), rest), id_column)

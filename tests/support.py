@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from meterhouse import tables
+from meterhouse import Days, tables
 from meterhouse.queries.definitions import definition
 
 LANDED_TABLES = (
@@ -141,7 +141,23 @@ def contents(warehouse, layer=tables.ALL_LAYERS):
 
 
 def data_files(warehouse, table):
-    return {str(path.relative_to(warehouse.path(table))) for path in Path(warehouse.path(table)).rglob("*.parquet")}
+    """The files that make up a table, each named by its partition, its write and itself."""
+    return {
+        f"{piece.partition}/{piece.write}/{path.name}"
+        for piece in warehouse.ledger(table).pieces()
+        for path in Path(warehouse.path(table), piece.folder).glob("*.parquet")
+    }
+
+
+def corrupt(warehouse, table, *days):
+    """Deliberately spoil a table's files, or those of some days, so that opening any of them fails."""
+    for piece in warehouse.ledger(table).pieces(Days.of(days) if days else Days()):
+        for path in Path(warehouse.path(table), piece.folder).glob("*.parquet"):
+            path.write_bytes(b"not Parquet")
+
+
+def rows_in_files(paths):
+    return sum(pq.read_metadata(path).num_rows for path in paths if path.suffix == ".parquet")
 
 
 class Stop(Exception):
@@ -153,9 +169,9 @@ def stop_at_write(monkeypatch, warehouse, table, after=False):
     write = warehouse._write
     stops = [Stop(table.name)]
 
-    def stopping(target, rows, mode):
+    def stopping(target, rows, folder):
         if target != table or not stops or after:
-            write(target, rows, mode)
+            write(target, rows, folder)
         if target == table and stops:
             raise stops.pop()
 

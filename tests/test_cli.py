@@ -21,7 +21,7 @@ def test_a_warehouse_is_run_from_the_command_line(warehouse, land, tmp_path, cap
 
     def run(command, *arguments):
         used.add(command)
-        places = {"--warehouse": warehouse.root, "--landing": landing.folder}
+        places = {"--warehouse": warehouse.root, "--landing": landing.folder, "--backups": tmp_path / "backups"}
         needed = [f"{option}={folder}" for option, folder in places.items() if option in cli.COMMANDS[command][1]]
         return cli.main([command, *needed, *arguments])
 
@@ -46,6 +46,14 @@ def test_a_warehouse_is_run_from_the_command_line(warehouse, land, tmp_path, cap
         ["repair"],
         ["full-load"],
         ["daily", "--today", "2025-01-12"],
+        ["build-statements"],
+        ["night", "--today", "2025-01-13"],
+        ["statement", "1", "--end", "2025-01-10", "--output", f"{tmp_path}/statement"],
+        ["statement", "2", "--raw"],
+        ["adopt"],
+        ["compact", "--file-mb", "64"],
+        ["unused", "--grace-days", "0"],
+        ["progress"],
         ["recover", "2025-01-10 00:00:00", "2025-01-11 00:00:00"],
         ["restate"],
         ["book-loads"],
@@ -58,7 +66,9 @@ def test_a_warehouse_is_run_from_the_command_line(warehouse, land, tmp_path, cap
         ["sql", "SELECT sum(topup_amount) AS paid FROM DWD_LOGS", "--output", f"{tmp_path}/paid"],
     ]
     assert [run(*step) for step in steps] == [0] * len(steps)
+    assert [run("backup"), run("backups"), run("restore", *map(str, (tmp_path / "backups").iterdir()))] == [0, 0, 0]
     assert used == set(cli.COMMANDS)
+    assert rows_of(warehouse.spark.read.parquet(f"{tmp_path}/statement"), "entry_no", "paid_to_date")[-1] == (4, 12)
     assert rows_of(warehouse.read(tables.DWD_LOGS), "log_id") == [(1,), (2,), (3,), (4,), (5,)]
     assert [row["total_calls"] for row in json.loads((tmp_path / "board.json").read_bytes())["daily_trends"]] == [3, 1]
     assert rows_of(warehouse.spark.read.parquet(f"{tmp_path}/paid")) == [(12,)]

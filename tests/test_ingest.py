@@ -39,7 +39,7 @@ def test_the_nightly_sync_looks_only_above_the_mark(warehouse, landing):
     assert rows_of(sync.snapshot_changes) == [("ods_channels", fetch_day, 1, 0), ("ods_users", fetch_day, 1, 1)]
     assert ingest.sync_incremental(warehouse, landing).logs.added == 0
     assert rows_of(warehouse.read(ODS_LOGS), "id") == [(1,), (5,), (6,), (7,)]
-    assert [name.partition("/")[0] for name in old_files & data_files(warehouse, ODS_USERS)] == ["sync_date=2025-01-09"]
+    assert [name.partition("/")[0] for name in old_files ^ data_files(warehouse, ODS_USERS)] == ["sync_date=2025-01-11"]
 
 
 def test_the_nightly_sync_stages_no_full_item_at_or_below_the_mark(warehouse, landing, monkeypatch):
@@ -61,17 +61,18 @@ def test_the_mark_holds_when_the_last_load_brought_only_late_logs(spark, warehou
     assert ingest.load_new_logs(warehouse, landing.read(tables.LOG_PAGES)).mark == 5
 
 
-def test_a_nightly_sync_that_stops_half_committed_leaves_no_hole(warehouse, landing, monkeypatch):
-    append = warehouse.append
+def test_a_nightly_sync_that_stops_half_written_leaves_no_hole(warehouse, landing, monkeypatch):
+    write = warehouse._write
 
-    def commit_only_the_highest(table, rows):
-        append(table, rows.where("id = 7"))
-        raise Stop
+    def write_only_the_highest(table, rows, folder):
+        write(table, rows.where("id = 7") if table == ODS_LOGS else rows, folder)
+        if table == ODS_LOGS:
+            raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(warehouse, "append", commit_only_the_highest)
-        ingest.load_new_logs(warehouse, landing.read(tables.LOG_PAGES))
-    assert ingest.load_new_logs(warehouse, landing.read(tables.LOG_PAGES)).mark == 5
+        patch.setattr(warehouse, "_write", write_only_the_highest)
+        ingest.sync_incremental(warehouse, landing)
+    assert ingest.sync_incremental(warehouse, landing).logs.mark == 5
     assert rows_of(warehouse.read(ODS_LOGS), "id") == [(1,), (5,), (6,), (7,)]
 
 

@@ -2,12 +2,16 @@
 
 import shutil
 
+from hypothesis import given
+from hypothesis import strategies as st
+
 from meterhouse import tables
 from meterhouse.days import day_number
-from meterhouse.plans import layers, reload
+from meterhouse.operators.layout import fewest_spans, id_spans
+from meterhouse.plans import aggregates, layers, reload, upkeep
 from meterhouse.plans.bookkeeping import book_new_loads
 from meterhouse.tables import DWD_LOGS, DWD_REJECTED_LOGS, ODS_LOGS
-from tests.support import call, day, frame, rows_of
+from tests.support import call, corrupt, day, frame, rows_of
 
 
 def store(warehouse, *logs):
@@ -36,11 +40,11 @@ def test_every_raw_log_is_either_converted_or_rejected_whatever_reloads_do(wareh
 
 def test_a_detail_day_that_is_rewritten_with_as_many_rows_awaits_aggregation(warehouse):
     reload_and_convert(warehouse, call(1, quota=1))
-    with warehouse.ledger(DWD_LOGS).following(layers.AGGREGATES) as days:
+    with warehouse.ledger(DWD_LOGS).following(aggregates.FOLLOWER) as days:
         assert days == {day_number("2025-01-10")}
-    assert not layers.unaggregated_days(warehouse)
+    assert not aggregates.unaggregated_days(warehouse)
     warehouse.replace(DWD_LOGS, warehouse.read(DWD_LOGS).replace(1, 9, "quota"))
-    assert layers.unaggregated_days(warehouse) == days
+    assert aggregates.unaggregated_days(warehouse) == days
 
 
 def test_a_write_during_a_job_stays_pending(warehouse):
@@ -53,12 +57,52 @@ def test_a_write_during_a_job_stays_pending(warehouse):
 def test_a_partition_that_was_copied_in_is_neither_skipped_nor_duplicated(spark, warehouse):
     store(warehouse, call(7))
     folder = warehouse.path(ODS_LOGS)
-    shutil.copytree(f"{folder}/sync_date=2025-01-10", f"{folder}/sync_date=2025-01-02")
-    ledger, copied = warehouse.ledger(ODS_LOGS), day_number("2025-01-02")
-    assert copied in ledger.pending("job") and ledger.days_with_ids(99, 99) == {copied}
-    warehouse.insert_missing(ODS_LOGS, frame(spark, ODS_LOGS, [call(7), call(99, synced="2025-01-11")]))
-    assert warehouse.read(ODS_LOGS).count() == 3
-    assert ledger.days_with_ids(8, 99) == {day_number("2025-01-11")}
+    (piece,) = warehouse.ledger(ODS_LOGS).pieces()
+    shutil.copytree(f"{folder}/{piece.folder}", f"{folder}/sync_date=2025-01-02")
+    frame(spark, ODS_LOGS, [call(3)]).drop("sync_date").write.parquet(f"{folder}/sync_date=2025-01-02", "append")
+    for _ in range(2):
+        upkeep.adopt_partitions(warehouse)
+    assert day_number("2025-01-02") in warehouse.ledger(ODS_LOGS).pending("job")
+    warehouse.insert_missing(ODS_LOGS, frame(spark, ODS_LOGS, [call(3), call(7), call(99, synced="2025-01-11")]))
+    assert rows_of(warehouse.read(ODS_LOGS), "id") == [(3,), (7,), (99,)]
+
+
+def test_stray_ids_open_only_the_days_that_can_hold_them(spark, warehouse):
+    days = {no: f"2025-01-0{no}" for no in range(1, 6)}
+    strays = [call(no, synced=days[3]) for no in (-(2**63), 7, 2**63 - 1)]
+    store(warehouse, *strays, *(call(no * 1000 + at, synced=days[no]) for no in days for at in range(20)))
+    corrupt(warehouse, ODS_LOGS, days[2], days[3], days[4])
+    load = frame(spark, ODS_LOGS, [call(no, synced="2025-01-06") for no in (1005, 1500, 5019, 5020)])
+    assert rows_of(warehouse.missing(ODS_LOGS, load), "id") == [(1500,), (5020,)]
+    added = warehouse.insert_missing(ODS_LOGS, load)
+    assert rows_of(warehouse.read_pieces(ODS_LOGS, added), "id") == [(1500,), (5020,)]
+
+
+def test_spans_leave_out_the_widest_gaps(spark):
+    ids = [-(2**63), -1025, -1024, *range(1000, 9000), 10**6, 10**9, 10**9 + 5, 10**12, 10**15, 10**16, 2**63 - 1, None]
+    (spans,) = id_spans(frame(spark, ODS_LOGS, [{"id": no} for no in ids]), "id").values()
+    singles = [(no, no) for no in (-(2**63), 10**6, 10**12, 10**15, 10**16, 2**63 - 1)]
+    assert spans == sorted([*singles, (-1025, 8999), (10**9, 10**9 + 5)])
+
+
+@given(st.lists(st.tuples(st.integers(-50, 50), st.integers(0, 9))), st.integers(1, 60))
+def test_fewer_spans_still_cover_every_id(starts_and_lengths, most):
+    def ids(spans):
+        return [no for low, high in spans for no in range(low, high + 1)]
+
+    spans = [(start, start + length) for start, length in starts_and_lengths]
+    fewer = fewest_spans(spans, most)
+    assert len(fewer) <= most and ids(fewer) == sorted({*ids(fewer), *ids(spans)})
+    assert len(spans) > most or set(ids(fewer)) == set(ids(spans))
+
+
+def test_only_the_new_pieces_of_a_day_are_converted(warehouse):
+    store(warehouse, call(1))
+    layers.convert_pending_loads(warehouse)
+    corrupt(warehouse, ODS_LOGS)
+    store(warehouse, call(2))
+    layers.convert_pending_loads(warehouse)
+    assert rows_of(warehouse.read(DWD_LOGS), "log_id") == [(1,), (2,)]
 
 
 def test_a_load_that_a_reload_empties_leaves_the_books(warehouse):

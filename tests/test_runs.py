@@ -20,6 +20,7 @@ from tests.support import (
     call,
     connect,
     contents,
+    corrupt,
     data_files,
     day,
     frame,
@@ -89,8 +90,8 @@ def updated(spark, template, tmp_path_factory):
 
 def test_nightly_update_restates_an_old_day_that_gained_logs_and_no_other(template, updated):
     assert rows_of(updated.read(tables.DWS_USER_DAILY, Days(end=day("2025-01-05"))), "user_id") == [(1,), (3,)]
-    untouched = data_files(template[1], tables.DWS_USER_DAILY) & data_files(updated, tables.DWS_USER_DAILY)
-    assert sorted(name.partition("/")[0] for name in untouched) == ["stat_date=2025-01-06", "stat_date=2025-02-20"]
+    changed = data_files(template[1], tables.DWS_USER_DAILY) ^ data_files(updated, tables.DWS_USER_DAILY)
+    assert sorted(name.partition("/")[0] for name in changed) == ["stat_date=2025-01-05", "stat_date=2025-03-02"]
 
 
 def test_nightly_update_keeps_deleted_users_and_sets_rejected_logs_aside(updated):
@@ -174,14 +175,16 @@ def test_a_backfill_names_the_days_between_which_a_correction_moved_a_log(spark,
     moved = [call(10, 1, "2025-01-09 10:00"), call(20, 2, "2025-01-05 12:00")]
     raw_logs = frame(spark, tables.ODS_LOGS, moved + STORED_LOGS[2:])
     assert repair.backfill_day(built, raw_logs, day("2025-01-05")) == ["2025-01-06", "2025-01-09"]
+    assert rows_of(built.read(tables.DWD_LOGS), "log_id") == [(20,), (30,), (40,)]
+    assert rows_of(built.read(tables.DWS_USER_DAILY).where("user_id = 2"), "stat_date") == [(day("2025-01-05"),)]
 
 
-def test_a_nightly_update_opens_no_old_partition_that_it_does_not_touch(built, landing, updated):
+def test_a_nightly_update_opens_no_old_log_and_no_old_subtotal_that_it_does_not_touch(built, landing, updated):
     book_new_loads(built)
-    # Deliberately corrupt those files, so that opening any of them fails the run.
-    for partition in ("ods_logs/sync_date=2025-01-10", "dwd_logs/log_date=2025-01-06", "dwd_logs/log_date=2025-02-20"):
-        (path,) = Path(built.root, partition).glob("*.parquet")
-        path.write_bytes(b"not Parquet")
+    corrupt(built, tables.ODS_LOGS)
+    corrupt(built, tables.DWD_LOGS)
+    for table in (tables.DWS_CALL_TALLIES, tables.DWS_USER_ACTIVITY):
+        corrupt(built, table, "2025-01-06")
     night = runs.daily_update(built, landing, TODAY)
     assert night.sync.loaded_rows() == {"ods_logs": 3, "ods_users": 2, "ods_channels": 0}
     kept = (*tables.AGGREGATE_LAYER, *tables.METRIC_LAYER, tables.SYNC_RECORDS)

@@ -6,12 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from meterhouse import Landing, LiveSource, tables
-from meterhouse.plans import reports
+from meterhouse import Landing, LiveSource, Warehouse, tables
+from meterhouse.plans import reload, reports, runs, upkeep
 from meterhouse.plans.ingest import import_raw_tables
 from meterhouse.queries.definitions import definition
-from meterhouse.streaming import aggregates, layers, loads
-from meterhouse.streaming.state import BatchState, Memory
+from meterhouse.streaming import aggregates, layers, loads, progress
+from meterhouse.streaming.runner import Stream
 from tests.awkward import awkward_tables
 from tests.support import (
     Stop,
@@ -20,9 +20,13 @@ from tests.support import (
     assert_matches_sql,
     call,
     connect,
+    contents,
+    corrupt,
     data_files,
     day,
+    frame,
     page,
+    rows_in_files,
     rows_of,
     stop_at_write,
     topup,
@@ -41,6 +45,19 @@ STREAMS = {
 }
 
 
+def stop_after_a_commit(monkeypatch, stream, *places, **settings):
+    """Stop a stream when its tables have a batch that its checkpoint lacks."""
+    commit = Stream._commit
+
+    def commit_and_stop(*arguments):
+        commit(*arguments)
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stop"):
+        patch.setattr(Stream, "_commit", commit_and_stop)
+        stream.drain(*places, **settings)
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_batches_with_stops_and_replays_give_the_batch_result(spark, warehouse, tmp_path, monkeypatch, name):
     stream, rows = STREAMS[name], awkward_tables(seed=2)
@@ -61,6 +78,7 @@ def test_shuffled_batches_with_stops_and_replays_give_the_batch_result(spark, wa
     add_file(tmp_path, stream.source, arrivals[2::3])
     with pytest.raises(StreamingQueryException, match="Stop"):
         replace(stream, apply=apply_and_stop).drain(warehouse, landing)
+    stop_after_a_commit(monkeypatch, stream, warehouse, landing)
 
     expected = f"SELECT {', '.join(stream.target.columns)} FROM ({definition(name)})"
     assert_matches_sql(stream.drain(warehouse, landing), connect(tmp_path), expected)
@@ -78,30 +96,43 @@ def test_a_batch_rewrites_only_the_days_it_touches(warehouse, land, stream):
 
     table = stream.drain(warehouse, landing, files_per_batch=1)
     assert rows_of(table, "stat_date", "call_count") == [(day("2025-01-01"), 2), (day("2025-01-15"), 1)]
-    (untouched,) = before & data_files(warehouse, stream.target)
-    assert untouched.startswith("stat_date=2025-01-15")
+    changed = before ^ data_files(warehouse, stream.target)
+    assert {name.partition("/")[0] for name in changed} == {"stat_date=2025-01-01"}
+
 
+@pytest.mark.parametrize("stream", [aggregates.USER_PROFILES, aggregates.DAILY_SUMMARY])
+def test_a_batch_of_200_users_writes_as_much_however_many_are_stored(spark, tmp_path, land, stream):
+    def written(users):
+        warehouse = Warehouse(spark, tmp_path / str(users))
+        landing = land(ods_logs=[call(no, no) for no in range(users)])
+        stream.drain(warehouse, landing)
+        before = set(Path(warehouse.root).rglob("*"))
+        add_file(landing.folder, tables.ODS_LOGS, [call(-no, no, "2025-01-09 12:00") for no in range(1, 201)])
+        stream.drain(warehouse, landing)
+        new = set(Path(warehouse.root).rglob("*")) - before
+        return rows_in_files(new), sum(path.stat().st_size for path in new if path.suffix == ".changelog")
 
-def test_a_batch_of_one_user_leaves_the_other_profiles_and_their_state_alone(warehouse, land):
-    def files():
-        return set(Path(warehouse.root).rglob("*.parquet"))
+    (few_rows, few_bytes), (many_rows, many_bytes) = written(1000), written(100_000)
+    assert 200 <= few_rows == many_rows < 210 and few_bytes > 0 and many_bytes == pytest.approx(few_bytes, rel=0.1)
 
-    landing = land(ods_logs=[call(no, user_id=no) for no in range(300)])
-    aggregates.USER_PROFILES.drain(warehouse, landing)
-    before = files()
-    add_file(landing.folder, tables.ODS_LOGS, [call(300, user_id=7)])
-    profiles = aggregates.USER_PROFILES.drain(warehouse, landing)
-    assert rows_of(profiles, "user_id", "total_call_count") == [(no, 1 + (no == 7)) for no in range(300)]
-    assert len(before) > 2 * tables.BUCKETS and len(files() - before) == 3
 
+def test_a_stream_of_the_stored_logs_sees_each_once_through_reloads_compaction_and_a_stop(
+    spark, warehouse, land, monkeypatch
+):
+    def store(*ids):
+        warehouse.append(tables.ODS_LOGS, frame(spark, tables.ODS_LOGS, [call(no, no, model_name="m") for no in ids]))
 
-def test_state_does_not_grow_with_the_number_of_batches(spark, tmp_path):
-    memory = Memory("sums", "key", lambda rows: rows.groupBy("key").sum("value").toDF("key", "value"))
-    for batch_id in range(50):
-        state = BatchState(spark, str(tmp_path), batch_id)
-        state.add(memory, spark.range(1, numPartitions=1).selectExpr(f"{batch_id % 3} AS key", "1L AS value"))
-    assert rows_of(state.everything(memory, "key int, value bigint")) == [(0, 17), (1, 17), (2, 16)]
-    assert len(list(tmp_path.rglob("*.parquet"))) == 2 * 3
+    source = LiveSource(spark, land().folder, warehouse)
+    store(1, 2, 3)
+    for no, synced in ((1, "2025-01-10"), (2, "2025-01-12")):
+        upkeep.compact(warehouse)
+        reload.reload_logs(warehouse, frame(spark, tables.LOG_REFETCH, [call(no, no, synced=synced, model_name="new")]))
+    store(4)
+    stop_after_a_commit(monkeypatch, aggregates.MODEL_DAILY, warehouse, source)
+    store(5)
+    upkeep.compact(warehouse)
+    usage = aggregates.MODEL_DAILY.drain(warehouse, source)
+    assert rows_of(usage, "model_name", "call_count", "user_count") == [("m", 3, 3), ("new", 2, 2)]
 
 
 def test_a_landed_page_reaches_the_aggregates_by_streams_alone(spark, warehouse, land):
@@ -128,7 +159,7 @@ def test_one_stream_feeds_all_layers_through_a_stop_in_each(warehouse, land, mon
     landing = land(ods_logs=stored, log_pages=[fetched(2, call(7, 9), call(1, 2, "2025-01-05 08:00")), first])
     import_raw_tables(warehouse, landing, tables.ODS_LOGS)
     for table in (tables.ODS_LOGS, tables.DWD_LOGS, tables.DWS_MODEL_DAILY, tables.ADS_DAILY_SUMMARY):
-        stop_at_write(monkeypatch, warehouse, table, after=table.has_ledger)
+        stop_at_write(monkeypatch, warehouse, table, after=table.tracks_ids)
         with pytest.raises(StreamingQueryException, match="Stop"):
             layers.ALL_LAYERS.drain(warehouse, landing)
     layers.ALL_LAYERS.drain(warehouse, landing)
@@ -138,7 +169,65 @@ def test_one_stream_feeds_all_layers_through_a_stop_in_each(warehouse, land, mon
 
     assert_matches_sql(reports.layers_by_day(warehouse), connect(landing.folder), definition("streams/all_layers"))
     assert rows_of(warehouse.read(tables.DWD_REJECTED_LOGS), "log_id") == [(8,)]
-    assert len(before - data_files(warehouse, tables.DWS_USER_DAILY)) == 1
+    assert len(before ^ data_files(warehouse, tables.DWS_USER_DAILY)) == 1
+
+    corrupt(warehouse, tables.ODS_LOGS)
+    corrupt(warehouse, tables.DWD_LOGS)
+    add_file(landing.folder, tables.LOG_PAGES, [fetched(3, call(10, 3, "2025-01-06 12:00")) | {"page_id": 4}])
+    summary = layers.ALL_LAYERS.drain(warehouse, landing)
+    assert (day("2025-01-06"), 2, 3) in rows_of(summary, "stat_date", "active_users", "total_calls")
+
+
+def test_all_layers_take_the_earliest_fetch_of_a_log_even_if_it_lands_last(spark, warehouse, land, tmp_path):
+    def fetched(no, time, *logs):
+        return page(no, [as_item(log | {"model_name": "m", "channel": no}) for log in logs], time)
+
+    later = [call(7, quota=999), call(8, 5, "2025-01-08"), call(9, None), call(10, 6), topup(11, 1, "2025-01-09", 3)]
+    earlier = [call(7, quota=100), call(8, 2, "2025-01-07 10:00"), call(9, 3), call(10, None)]
+    landing = land(ods_logs=[call(1)], log_pages=[fetched(1, "2025-01-11 11:00", *later)])
+    out_of_turn = [fetched(2, "2025-01-11 10:00", *earlier), fetched(3, "2025-01-10", call(11))]
+    add_file(landing.folder, tables.LOG_PAGES, out_of_turn)
+    import_raw_tables(warehouse, landing, tables.ODS_LOGS)
+    layers.ALL_LAYERS.drain(warehouse, landing, files_per_batch=1)
+
+    at_once = Warehouse(spark, tmp_path / "at once")
+    import_raw_tables(at_once, landing, tables.ODS_LOGS)
+    runs.full_load(at_once, landing)
+    kept = (tables.ODS_LOGS, tables.DWD_LOGS, tables.DWD_REJECTED_LOGS, *tables.AGGREGATE_LAYER[:3])
+    kept += (tables.DWS_USER_HISTORY, tables.DWS_DAILY_TOTALS, tables.ADS_DAILY_SUMMARY)
+    assert contents(warehouse, kept) == contents(at_once, kept)
+    assert rows_of(warehouse.read(tables.ADS_DAILY_SUMMARY), "total_quota") == [(0,), (100,)]
+
+
+def test_progress_does_not_depend_on_batches_their_order_or_stops(warehouse, land, monkeypatch):
+    def fetched(no, time, *ids, **fields):
+        return page(no, [{"id": log_id} for log_id in ids], f"2025-01-11 {time}", **fields)
+
+    def assert_current():
+        checks = warehouse.read(tables.SYNC_CHECKS).drop("last_fetch")
+        assert_matches_sql(checks, connect(landing.folder), definition("streams/ingest_progress"))
+
+    large_total = '{"data":{"total":50,"items":[{"id":4},{"id":2}]}}'
+    first = [fetched(1, "10:00:00", 1, 2, 3), fetched(2, "10:00:06", body=large_total), fetched(3, "11:30:00", 3, 8)]
+    arrivals = [
+        [fetched(4, "11:30:02", 9, None), fetched(5, "11:30:05", body="<html>")],
+        [fetched(6, "11:30:21.5", 8, 10, 1)],
+        # These move the first run's start, take a log from a later fetch, and join both runs into one.
+        [fetched(7, "09:59:58", 4), fetched(8, "11:00:06", 11)],
+    ]
+    landing = land(ods_logs=[call(1), call(1)], log_pages=first)
+    import_raw_tables(warehouse, landing, tables.ODS_LOGS)
+    stop_after_a_commit(monkeypatch, progress.MEASURED_LOGS, warehouse, landing)
+    assert rows_of(warehouse.read(tables.SYNC_CHECKS), "stored_logs", "eta_seconds") == [(3, 0), (4, 230)]
+    for pages in arrivals:
+        add_file(landing.folder, tables.LOG_PAGES, pages)
+        progress.MEASURED_LOGS.drain(warehouse, landing)
+        assert_current()
+
+    batches = warehouse.read(tables.SYNC_BATCHES).orderBy("finished_at").collect()
+    assert [batch.rows_added for batch in batches] == [3, 1, 1, 1, 0, 1]
+    assert all(batch.rows_per_second == batch.rows_added / batch.seconds for batch in batches)
+    assert batches[0].eta_seconds == pytest.approx(46 / 4 * batches[0].seconds)
 
 
 def test_a_running_stream_restates_every_day_that_late_logs_affect(warehouse, land):

@@ -7,7 +7,7 @@ import pytest
 from meterhouse import Days, tables
 from meterhouse.analysis.accounts import quota_reconciliation
 from meterhouse.operators import quality
-from meterhouse.plans import ingest, layers, runs
+from meterhouse.plans import aggregates, ingest, layers, runs
 from tests.support import account, as_item, call, day, frame, page, rows_of
 
 
@@ -42,7 +42,7 @@ def test_a_stamp_in_milliseconds_gets_a_day_of_its_own_in_every_layer(warehouse,
     expected = [("+57107-10-20", 2), ("-1199-02-15", 1), ("2025-02-20", 1)]
     detail_days = warehouse.read(tables.DWD_LOGS).selectExpr("string(log_date) AS day")
     assert rows_of(detail_days.groupBy("day").count()) == expected
-    for table in layers.DAILY_USAGE:
+    for table in aggregates.DAILY_USAGE:
         assert rows_of(warehouse.read(table).selectExpr("string(stat_date)", "call_count")) == expected
     assert rows_of(warehouse.read(tables.ADS_DAILY_SUMMARY).selectExpr("string(stat_date)", "total_calls")) == expected
     assert rows_of(warehouse.read(tables.DWD_LOGS, Days(start=day("2026-01-01"))), "log_id") == [(2,), (5,)]

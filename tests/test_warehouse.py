@@ -1,5 +1,6 @@
 """Table writes, scratch space and parallel steps."""
 
+import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,10 +8,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from meterhouse import Days, scratch
+from meterhouse import Days, Warehouse, ledger, scratch
+from meterhouse.commits import Draft
+from meterhouse.plans.upkeep import compact_table
 from meterhouse.session import in_parallel
 from meterhouse.tables import Split, Table
-from tests.support import Stop, data_files, frame, rows_of
+from tests.support import Stop, data_files, frame, rows_in_files, rows_of, stop_at_write
 
 JAN_1, JAN_2, JAN_3, FEB_1 = date(2025, 1, 1), date(2025, 1, 2), date(2025, 1, 3), date(2025, 2, 1)
 STORED = [(1, JAN_1, "old"), (2, JAN_2, "old"), (3, JAN_3, "old"), (4, FEB_1, "old")]
@@ -66,10 +69,32 @@ def test_partitions_outside_the_range_are_not_rewritten(warehouse, table, rows):
     assert len(before & data_files(warehouse, table)) == {Split.DAY: 3, Split.BUCKET: 0, Split.NONE: 0}[table.split]
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_change(warehouse, table, rows):
-    before = data_files(warehouse, table)
+def test_an_upsert_writes_only_its_rows(warehouse, table, rows):
+    before = set(Path(warehouse.root).rglob("*"))
     warehouse.upsert(table, rows((4, FEB_1, "new")))
-    assert len(before - data_files(warehouse, table)) == 1
+    after = set(Path(warehouse.root).rglob("*"))
+    assert before < after and rows_in_files(after - before) == 1
+
+
+def test_the_last_writer_wins_before_and_after_any_merge(warehouse, table, rows, monkeypatch):
+    monkeypatch.setattr(ledger, "MAX_PIECES", 3)
+    rng, expected = random.Random(1), {row[0]: row for row in STORED}
+    # A large piece, which merging the small ones after it leaves alone. Its notes are made up.
+    large = {no: (no, JAN_1, rng.randbytes(20_000).hex()) for no in range(5, 9)}
+    expected |= large
+    warehouse.replace(table, rows(*expected.values()))
+    for step in range(7):
+        ids = rng.sample(range(9), 4)
+        changes = {no: (no, rng.choice([JAN_1, JAN_2]), rng.choice([str(step), None])) for no in ids}
+        warehouse.upsert(table, rows(*changes.values()), delete_where="note IS NULL")
+        expected = {no: row for no, row in (expected | changes).items() if row[2]}
+        assert rows_of(warehouse.read(table)) == sorted(expected.values())
+    warehouse.insert_missing(table, rows(*((no, JAN_1, "back") for no in range(9))))
+    assert max(len(partition.pieces) for partition in warehouse.ledger(table).partitions().values()) <= 3
+    for _ in range(2):
+        assert rows_of(warehouse.read(table)) == [expected.get(no, (no, JAN_1, "back")) for no in range(9)]
+        compact_table(warehouse, table)
+    assert not any(piece.is_delta for piece in warehouse.ledger(table).pieces())
 
 
 def test_a_failed_rewrite_leaves_the_old_rows(warehouse, table, rows):
@@ -79,19 +104,14 @@ def test_a_failed_rewrite_leaves_the_old_rows(warehouse, table, rows):
     assert rows_of(warehouse.read(table)) == STORED
 
 
-@pytest.mark.parametrize("table", [Split.DAY], indirect=True)
-def test_an_upsert_killed_while_swapping_a_day_loses_no_row(warehouse, table, rows, monkeypatch):
-    replace = warehouse.replace
-
-    def lose_the_day(table, _, days):
-        replace(table, rows(), days)
-        raise Stop
-
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(warehouse, "replace", lose_the_day)
-        warehouse.upsert(table, rows((5, JAN_2, "new")))
-    assert warehouse.read(table, Days.of([JAN_2])).isEmpty()
-    warehouse.upsert(table, rows((5, JAN_2, "newer")))
+def test_an_upsert_killed_before_its_commit_loses_no_row_and_blocks_nobody(warehouse, table, rows, monkeypatch):
+    # A killed job cannot clear its files away.
+    monkeypatch.setattr(Draft, "on_failure", lambda *_: None)
+    stop_at_write(monkeypatch, warehouse, table, after=True)
+    with pytest.raises(Stop):
+        warehouse.upsert(table, rows((5, JAN_2, "new"), (2, JAN_2, "new")))
+    assert rows_of(warehouse.read(table)) == STORED
+    Warehouse(warehouse.spark, warehouse.root).upsert(table, rows((5, JAN_2, "newer")))
     assert rows_of(warehouse.read(table)) == [*STORED, (5, JAN_2, "newer")]
 
 
