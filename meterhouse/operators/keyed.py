@@ -62,7 +62,8 @@ def not_in_bitmaps(rows: DataFrame, bitmaps: DataFrame, id_column: str = "id") -
 def sifted(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows that match one of ``keys`` and, by chance, a few others. None of them is shuffled.
 
-    The keys' hashes are broadcast as a bitmap of fixed size, however many there are. Pass staged keys.
+    The keys' hashes are broadcast as a bitmap of fixed size, however many there are. Each million of
+    them lets some 3% of the other rows through. Pass staged keys.
     """
     slot = f"shiftrightunsigned(xxhash64({', '.join(on)}), {64 - _SIEVE_BITS})"
     sieve = F.broadcast(id_bitmaps(keys.selectExpr(f"{slot} AS id")).toDF("sieve_word", "sieve_bits"))

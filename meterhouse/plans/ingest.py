@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -16,7 +16,7 @@ from meterhouse.days import Days, days_in
 from meterhouse.functions.expressions import named
 from meterhouse.ledger import Piece
 from meterhouse.operators.skew import broadcast_if_few
-from meterhouse.plans.intake import take_new_pages
+from meterhouse.plans.intake import PageLoad, consume_new_pages
 from meterhouse.scratch import stage, staged, workspace
 from meterhouse.session import in_parallel
 from meterhouse.sources import pages as paged
@@ -26,8 +26,6 @@ from meterhouse.warehouse import Warehouse, atomic
 
 log = logging.getLogger(__name__)
 
-_Load = Callable[[Warehouse, DataFrame], object]
-
 SNAPSHOT_SOURCES = {tables.USER_PAGES: paged.USER_ITEM, tables.CHANNEL_PAGES: paged.CHANNEL_ITEM}
 
 
@@ -88,23 +86,18 @@ def sync_incremental(warehouse: Warehouse, landing: Landing, until: datetime | N
     return _sync(warehouse, landing, load_new_logs, until)
 
 
-def _sync(warehouse: Warehouse, landing: Landing, load: _Load, until: datetime | None = None) -> Sync:
+def _sync(warehouse: Warehouse, landing: Landing, load: PageLoad, until: datetime | None = None) -> Sync:
     loads = {tables.LOG_PAGES: load, **_SNAPSHOT_LOADS}
     (logs, users, channels), new_pages = _consume(warehouse, landing, loads, until)
     return Sync(logs, users.union(channels), new_pages)
 
 
 def _consume(
-    warehouse: Warehouse, landing: Landing, loads: Mapping[Table, _Load], until: datetime | None = None
+    warehouse: Warehouse, landing: Landing, loads: Mapping[Table, PageLoad], until: datetime | None = None
 ) -> tuple[tuple, int]:
     """Each load's result on the new pages of its kind, and their number. One is committed even if another fails."""
-
-    def consume(source: Table) -> tuple:
-        with warehouse.transaction() as draft:
-            intake = take_new_pages(draft, landing, source, until)
-            return loads[source](draft, intake.pages), intake.count
-
-    results, counts = zip(*in_parallel(warehouse.spark, *(partial(consume, source) for source in loads)))
+    steps = (partial(consume_new_pages, warehouse, landing, source, load, until) for source, load in loads.items())
+    results, counts = zip(*in_parallel(warehouse.spark, *steps))
     return results, sum(counts)
 
 

@@ -7,64 +7,75 @@ rewritten, and a page that lands again in another file.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 from datetime import datetime
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.days import Days, days_in
 from meterhouse.operators.skew import broadcast_if_few
 from meterhouse.session import in_parallel
 from meterhouse.sources.landing import Landing
 from meterhouse.tables import CONSUMED_FILES, CONSUMED_PAGES, Table
-from meterhouse.warehouse import Warehouse
+from meterhouse.warehouse import Warehouse, atomic
 
+PageLoad = Callable[[Warehouse, DataFrame], Any]
 
-@dataclass(frozen=True)
-class Intake:
-    """The ``pages`` that a job has been given to load, and their ``count``."""
 
-    pages: DataFrame
-    count: int
+@atomic
+def consume_new_pages(
+    warehouse: Warehouse, landing: Landing, source: Table, load: PageLoad, until: datetime | None = None
+) -> tuple[Any, int]:
+    """Hand ``load`` the pages not consumed yet that were fetched before a UTC time. Return its result and their number.
 
-
-def take_new_pages(warehouse: Warehouse, landing: Landing, source: Table, until: datetime | None = None) -> Intake:
-    """Record as consumed, and return, the pages not consumed yet that were fetched before a UTC time.
-
-    Call this in the transaction that loads them, so that a stop takes back both. A consumed file may
-    be damaged or removed without harm. If it changes, it is searched for pages that are new.
+    They are recorded in the same commit as all that it writes, so a stop neither loses nor repeats one. A
+    consumed file may be damaged or removed without harm. If it changes, it is searched for new pages.
     """
     file_record, page_record = CONSUMED_FILES[source], CONSUMED_PAGES[source]
-    nothing = Intake(warehouse.read_pieces(source, []), 0)
-    if warehouse.is_written(file_record) and not warehouse.files.exists(landing.path(source)):
-        return nothing
-    recorded = warehouse.read(file_record).selectExpr("path", "struct(size, modified) AS recorded")
-    files = landing.list_files(source).join(recorded, "path", "left").where("NOT recorded <=> struct(size, modified)")
-    was_consumed = dict(files.selectExpr("path", "recorded IS NOT NULL").collect())
+    was_consumed = {}
+    if warehouse.files.exists(landing.path(source)) or not warehouse.is_written(file_record):
+        recorded = warehouse.read(file_record).selectExpr("path", "struct(size, modified) AS recorded")
+        files = landing.list_files(source).join(recorded, "path", "left")
+        files = files.where("NOT recorded <=> struct(size, modified)")
+        was_consumed = dict(files.selectExpr("path", "recorded IS NOT NULL").collect())
     if not was_consumed:
-        return nothing
+        return load(warehouse, warehouse.read_pieces(source, [])), 0
 
     pages = landing.read_files(source, [path for path in was_consumed if not was_consumed[path]])
     if changed := [path for path in was_consumed if was_consumed[path]]:
         pages = pages.union(landing.read_files(source, changed, skip_damaged=True))
     is_due = F.expr(f"fetched_at < TIMESTAMP_NTZ '{until}'" if until else "true")
+    due = pages.where(is_due).withColumn("fetch_date", F.col("fetched_at").cast("date"))
+    new, count = _unconsumed(warehouse, page_record, due)
+    result, *_ = in_parallel(
+        warehouse.spark,
+        lambda: load(warehouse, new.select(source.columns)),
+        lambda: warehouse.append(page_record, new.select(*page_record.key).distinct()),
+        lambda: warehouse.upsert(file_record, _finished(files, pages, is_due) if until or changed else files),
+    )
+    return result, count
+
 
-    def record_files() -> None:
-        finished = files
-        if until or changed:
-            # A changed file that yields no page may only have been unreadable for the moment, so it is tried again.
-            read = pages.groupBy("path").agg(F.every(is_due).alias("is_finished"))
-            finished = files.join(read, "path", "left").where("nvl(is_finished, recorded IS NULL)")
-        warehouse.upsert(file_record, finished)
+def _unconsumed(warehouse: Warehouse, record: Table, pages: DataFrame) -> tuple[DataFrame, int]:
+    """Those of some pages that the record lacks, and their number. Bodies are joined only if it has any of them."""
+    key = list(record.key)
+    days = days_in(pages, "fetch_date") if warehouse.is_written(record) else ()
+    consumed = warehouse.read(record, Days.of(days)).withColumn("is_repeat", F.lit(True))
+    stamps = pages.select(key).join(consumed, key, "left")
+    is_new = "FILTER (WHERE is_repeat IS NULL)"
+    found = stamps.selectExpr("count(is_repeat)", f"count(*) {is_new}", f"string(min(fetched_at) {is_new})")
+    repeats, count, earliest = found.first()
+    if not count:
+        return pages.limit(0), 0
+    if repeats:
+        repeated = broadcast_if_few(stamps.where("is_repeat"), repeats)
+        pages = pages.where(f"fetched_at >= TIMESTAMP_NTZ '{earliest}'").join(repeated, key, "left_anti")
+    return pages, count
 
-    def record_pages() -> Intake:
-        due = pages.where(is_due).withColumn("fetch_date", F.to_date("fetched_at"))
-        taken = warehouse.read_pieces(page_record, warehouse.insert_missing(page_record, due)).drop("fetch_date")
-        count, first, last = taken.selectExpr("count(*)", "string(min(fetched_at))", "string(max(fetched_at))").first()
-        if not count:
-            return nothing
-        recent = pages.where(f"fetched_at BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")
-        new = recent.join(broadcast_if_few(taken, count), taken.columns, "left_semi")
-        return Intake(new.select(source.columns), count)
 
-    return in_parallel(warehouse.spark, record_pages, record_files)[0]
+def _finished(files: DataFrame, pages: DataFrame, is_due: Column) -> DataFrame:
+    """The files with no page left. A changed one that yields none may be unreadable just now, and is tried again."""
+    read = pages.groupBy("path").agg(F.every(is_due).alias("is_finished"))
+    return files.join(read, "path", "left").where("nvl(is_finished, recorded IS NULL)")

@@ -8,7 +8,7 @@ import pytest
 
 from meterhouse import Landing, tables
 from meterhouse.plans import ingest, runs
-from meterhouse.plans.intake import take_new_pages
+from meterhouse.plans.intake import consume_new_pages
 from meterhouse.tables import LOG_PAGES, ODS_LOGS, ODS_USERS, USER_PAGES
 from tests.support import Stop, add_file, arrow_table, as_item, call, data_files, day, page, rows_of, stop_at_write
 
@@ -27,9 +27,11 @@ def opened(monkeypatch):
 
 
 def taken(warehouse, landing, until=None):
-    intake = take_new_pages(warehouse, landing, LOG_PAGES, until and datetime.fromisoformat(until))
-    ids = [no for (no,) in rows_of(intake.pages, "page_id")]
-    assert intake.count == len(ids)
+    def page_ids(_, pages):
+        return [no for (no,) in rows_of(pages, "page_id")]
+
+    ids, count = consume_new_pages(warehouse, landing, LOG_PAGES, page_ids, until and datetime.fromisoformat(until))
+    assert count == len(ids)
     return ids
 
 
