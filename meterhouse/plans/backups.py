@@ -1,6 +1,6 @@
 """Backing up a whole warehouse, and returning to a backup.
 
-A backup is itself a warehouse, compacted and compressed with Zstandard. It needs nothing of the
+A backup is itself a warehouse, without deltas and compressed with Zstandard. It needs nothing of the
 original, and can be queried where it lies.
 """
 

@@ -12,7 +12,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import copy
-from functools import wraps
+from functools import partial, wraps
 from typing import Any, TypeVar
 from uuid import uuid4
 
@@ -53,7 +53,8 @@ class Warehouse:
     """The tables under ``root``, whose business days are those of the time zone ``zone``.
 
     Writes may read the key and date columns of ``rows`` more than once: stage rows whose keys are
-    costly to compute. Each returns the pieces that it wrote, for :meth:`read_pieces`.
+    costly to compute. Each returns the pieces that it wrote, for :meth:`read_pieces`. Files get the
+    codec ``compression``, by default that of the session.
     """
 
     def __init__(self, spark: SparkSession, root: str, zone: str = BUSINESS_ZONE, compression: str | None = None):
@@ -226,14 +227,15 @@ class Warehouse:
     @atomic
     def merge(self, table: Table, runs: Sequence[Sequence[Piece]], file_bytes: int = FILE_BYTES) -> None:
         """Rewrite each run, the newest or all of a partition's pieces, as one piece. No row changes."""
-        self._rewrite(table, runs, file_bytes, source=self)
+        files = {_partition_number(table, run[0]): files_needed(run, file_bytes) for run in runs}
+        self._rewrite(table, runs, self, partial(layout.into_files, files=files))
 
     @atomic
     def copy_from(self, source: Warehouse, table: Table) -> None:
-        """Make a table, and what its followers have dealt with, the same as in another warehouse."""
+        """Make a table, and what its followers have dealt with, as in another warehouse. Only deltas need a join."""
         self.ledger(table).take_over(source.ledger(table))
         runs = [partition.pieces for partition in self.ledger(table).partitions().values() if partition.pieces]
-        self._rewrite(table, runs, FILE_BYTES, source)
+        self._rewrite(table, runs, source, layout.in_file_order)
 
     def _seeing(self, view: Draft) -> Warehouse:
         seen = copy(self)
@@ -272,16 +274,21 @@ class Warehouse:
         self.ledger(table).enter(pieces)
         return pieces
 
-    def _rewrite(self, table: Table, runs: Sequence[Sequence[Piece]], file_bytes: int, source: Warehouse) -> None:
+    def _rewrite(
+        self,
+        table: Table,
+        runs: Sequence[Sequence[Piece]],
+        source: Warehouse,
+        arrange: Callable[[Table, DataFrame], DataFrame],
+    ) -> None:
         if not runs:
             return
-        numbered, stored = {_partition_number(table, run[0]): run for run in runs}, self.ledger(table).partitions()
         # A deletion must stay on record for as long as older pieces are left.
-        unfinished = [number for number, run in numbered.items() if len(run) < len(stored[run[0].partition].pieces)]
+        oldest = {own.pieces[0].folder for own in self.ledger(table).partitions().values() if own.pieces}
+        unfinished = [_partition_number(table, run[0]) for run in runs if run[0].folder not in oldest]
         rows = source._unsuperseded(table, [piece for run in runs for piece in run])
         rows = rows.where(F.expr("is_deleted IS NOT TRUE") | F.expr(table.partition_number).isin(unfinished))
-        files = {number: files_needed(run, file_bytes) for number, run in numbered.items()}
-        merged = self._store(table, layout.into_files(table, rows.selectExpr(*table.columns, "is_deleted"), files))
+        merged = self._store(table, arrange(table, rows.selectExpr(*table.columns, "is_deleted")))
         self.ledger(table).enter_merge(runs, merged)
 
     def _store(self, table: Table, rows: DataFrame) -> list[Piece]:
