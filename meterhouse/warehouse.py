@@ -146,6 +146,7 @@ class Warehouse:
 
         Rows that are merged or replaced come again, so a reader must drop repeated ids.
         """
+        self.create(table)
         ledger = self.ledger(table)
         reader = file_stream(self.spark, _file_schema(table), files_per_batch).option("ignoreMissingFiles", True)
         rows = reader.option("basePath", self.path(table)).parquet(f"{self.path(table)}/write=*")
