@@ -141,4 +141,4 @@ class PieceTokenizer(ByteTokenizer):
 
 def byte_tokenizer(definition: bytes) -> ByteTokenizer:
     """The tokenizer that a file of either kind defines."""
-    return ByteLevelTokenizer(definition) if definition.startswith(b"{") else PieceTokenizer(definition)
+    return ByteLevelTokenizer(definition) if definition.lstrip().startswith(b"{") else PieceTokenizer(definition)
