@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,18 +20,19 @@ from meterhouse.warehouse import Warehouse, atomic
 
 FOLLOWER = "statements"
 
+_ENTRY_DAY = "date(log_datetime)"
+
 
 @atomic
 def update_statements(warehouse: Warehouse) -> None:
     """Bring the statements up to date with the detail logs.
 
-    If logs were only added, each of their users' statements is rewritten from that user's earliest new
-    log on, and no other. The first time, and after logs were changed or taken away, all are built.
+    The first time, all are built. After that a user's statement is rewritten only from their earliest new
+    log on, or from their first entry on a day that lost or changed logs.
     """
-    ledger = warehouse.ledger(DWD_LOGS)
-    with ledger.following(FOLLOWER) as days:
-        if days and warehouse.is_written(DWS_USER_STATEMENT) and days == ledger.only_grown(FOLLOWER):
-            _extend(warehouse, warehouse.read_pieces(DWD_LOGS, ledger.unseen(FOLLOWER)), min(days))
+    with warehouse.ledger(DWD_LOGS).following(FOLLOWER) as days:
+        if days and warehouse.is_written(DWS_USER_STATEMENT):
+            _restate_ends(warehouse, days)
         elif days:
             warehouse.replace(DWS_USER_STATEMENT, statements.entries(warehouse.read(DWD_LOGS)))
 
@@ -39,7 +42,7 @@ def statement_of(warehouse: Warehouse, user_id: int, days: Days = ALL_DAYS) -> D
 
     Only the user's bucket is opened, and its files are sorted by user, so most of those are skipped too.
     """
-    return warehouse.read_bucket(DWS_USER_STATEMENT, user_id).where(days.cover("date(log_datetime)"))
+    return warehouse.read_bucket(DWS_USER_STATEMENT, user_id).where(days.cover(_ENTRY_DAY))
 
 
 def raw_logs_of(warehouse: Warehouse, user_id: int, days: Days = ALL_DAYS) -> DataFrame:
@@ -48,16 +51,25 @@ def raw_logs_of(warehouse: Warehouse, user_id: int, days: Days = ALL_DAYS) -> Da
     return logs.withColumn("day", local_date("created_at", warehouse.zone)).where(days.cover("day")).drop("day")
 
 
-def _extend(warehouse: Warehouse, new_logs: DataFrame, first_day: int) -> None:
+def _restate_ends(warehouse: Warehouse, days: set[int]) -> None:
     if aggregates.unaggregated_days(warehouse):
         aggregates.take_in_changes(warehouse)
-    later_days = Days.of(piece.day for piece in warehouse.ledger(DWD_LOGS).pieces() if piece.day >= first_day)
-    logs = warehouse.read(DWD_LOGS, later_days).select(statements.LOG_COLUMNS)
+    ledger, stored = warehouse.ledger(DWD_LOGS), warehouse.read(DWS_USER_STATEMENT)
+    touched = warehouse.read_pieces(DWD_LOGS, ledger.unseen(FOLLOWER)).select("user_id", "log_datetime")
+    if revised := days - ledger.only_grown(FOLLOWER):
+        touched = touched.union(stored.where(Days.of(revised).cover(_ENTRY_DAY)).select(touched.columns))
+    logs = warehouse.read(DWD_LOGS, Days.of(piece.day for piece in ledger.pieces() if piece.day >= min(days)))
+
     with workspace(warehouse.spark) as keep:
-        starts = keep(new_logs.groupBy("user_id").agg(*named(since="min(log_datetime)")))
+        starts = keep(touched.groupBy("user_id").agg(*named(since="min(log_datetime)")))
         histories = sifted(warehouse.read(DWS_USER_HISTORY).drop("days", "first_call"), starts, ["user_id"])
-        changed = keep(histories.join(starts, "user_id"))
-        bounds = changed.select("user_id", "since", "log_count")
-        theirs = look_up(logs, bounds, "user_id", "inner", uses="log_count", spread_by="log_id")
-        last_logs = keep(theirs.where("log_datetime >= since"))
-        warehouse.upsert(DWS_USER_STATEMENT, statements.closing_entries(last_logs, changed))
+        changed = keep(starts.join(histories, "user_id", "left").fillna(0))
+        bounds = changed.selectExpr("user_id", "since", "log_count", "log_count AS last_entry")
+        with_bounds = partial(look_up, lookup=bounds, key="user_id", how="inner", uses="log_count", spread_by="log_id")
+
+        last_logs = keep(with_bounds(logs.select(statements.LOG_COLUMNS)).where("log_datetime >= since"))
+        entries = statements.closing_entries(last_logs, changed)
+        if revised:
+            surplus = with_bounds(stored).where("entry_no > last_entry").select(*DWS_USER_STATEMENT.key)
+            entries = entries.unionByName(surplus, allowMissingColumns=True)
+        warehouse.upsert(DWS_USER_STATEMENT, entries, delete_where="log_id IS NULL")

@@ -11,6 +11,7 @@ from meterhouse.plans import aggregates, layers, statements, upkeep
 from meterhouse.tables import DWD_LOGS, DWS_USER_STATEMENT, ODS_LOGS
 from tests.support import (
     assert_as_defined,
+    at,
     call,
     contents,
     corrupt,
@@ -93,22 +94,23 @@ def test_only_rows_of_changed_keys_pass_to_a_shuffle(spark, capsys):
 
 
 def test_statements_follow_late_and_deleted_logs_also_for_a_heavy_user(warehouse, tmp_path_factory, monkeypatch):
-    def assert_current(logs):
+    def rows_written_for(logs):
+        before = set(Path(warehouse.path(DWS_USER_STATEMENT)).rglob("*"))
         statements.update_statements(warehouse)
         folder = write_landing(tmp_path_factory.mktemp("logs"), ods_logs=logs)
         assert_as_defined(warehouse.read(DWS_USER_STATEMENT), folder, "builds/user_statements")
+        return rows_in_files(set(Path(warehouse.path(DWS_USER_STATEMENT)).rglob("*")) - before)
 
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
     logs = [*random_logs(1, range(80)), *(log | {"user_id": 99} for log in random_logs(2, range(100, 180)))]
     add(warehouse, logs)
-    assert_current(logs)
+    assert rows_written_for(logs) == len(logs)
 
-    before = set(Path(warehouse.path(DWS_USER_STATEMENT)).rglob("*"))
     late = [call(500, 99, "2025-01-08 10:00:01", quota=3), topup(501, 3, "2025-01-19", 2.5), call(502, 77)]
     add(warehouse, late)
-    assert_current(logs + late)
     renumbered = sum(log["user_id"] == 99 and log["created_at"] >= late[0]["created_at"] for log in logs)
-    assert rows_in_files(set(Path(warehouse.path(DWS_USER_STATEMENT)).rglob("*")) - before) == renumbered + 3
+    assert rows_written_for(logs + late) == renumbered + 3
 
-    warehouse.delete(DWD_LOGS, warehouse.read(DWD_LOGS).where("log_id >= 150"))
-    assert_current([log for log in logs if log["id"] < 150])
+    warehouse.delete(DWD_LOGS, warehouse.read(DWD_LOGS, Days(day("2025-01-10"))).where("log_id >= 150"))
+    left = [log for log in logs + late if log["id"] < 150 or log["created_at"] < at("2025-01-10")]
+    assert rows_written_for(left) == sum(log["created_at"] >= at("2025-01-10") for log in logs + late)
