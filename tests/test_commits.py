@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import pytest
 
@@ -86,3 +87,12 @@ def test_a_warehouse_works_on_another_file_system(spark, tmp_path):
     store(warehouse, ONE, 2)
     assert ids_in(warehouse, ONE) == ids_in(Warehouse(spark, tmp_path / "tables"), ONE) == [2]
     assert not warehouse.files.create_note(f"{warehouse.root}/_commits/{2:010}.json", "{}")
+
+
+def test_a_warehouse_whose_files_are_lost_begins_anew(spark, tmp_path):
+    with TemporaryDirectory(dir=tmp_path) as folder:
+        warehouse = Warehouse(spark, folder)
+        store(warehouse, ONE, 1)
+    store(warehouse, OTHER, 2)
+    reopened = Warehouse(spark, folder)
+    assert (reopened.version, ids_in(reopened, ONE), ids_in(reopened, OTHER)) == (1, [], [2])
