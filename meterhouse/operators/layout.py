@@ -42,10 +42,10 @@ class LoadSize:
     is_flooded: bool
 
 
-def measure_load(table: Table, rows: DataFrame) -> LoadSize:
-    """Size up a load from its day and id columns alone."""
+def measure_load(table: Table, rows: DataFrame, near: int = 0) -> LoadSize:
+    """Size up a load from its day and id columns alone. ``near`` is as for :func:`id_spans`."""
     ids = table.key[0]
-    blocks = rows.groupBy(*named(day=table.partition_number, stretch=_stretch(ids), block=_block(table)))
+    blocks = rows.groupBy(*named(day=table.partition_number, stretch=_stretch(ids, near), block=_block(table)))
     extent = {"size": "sum(size)", "low": "min(low)", "high": "max(high)"}
     stretches = (
         blocks.agg(*named(size="count(*)", low=f"min({ids})", high=f"max({ids})"))
@@ -62,9 +62,12 @@ def measure_load(table: Table, rows: DataFrame) -> LoadSize:
     )
 
 
-def id_spans(rows: DataFrame, ids: str, day: str = "0") -> dict[int, list[IdSpan]]:
-    """For each value of the expression ``day``, a few spans that cover the column ``ids`` but for its widest gaps."""
-    stretches = rows.where(f"{ids} IS NOT NULL").groupBy(*named(day=day, stretch=_stretch(ids)))
+def id_spans(rows: DataFrame, ids: str, near: int = 0, day: str = "0") -> dict[int, list[IdSpan]]:
+    """For each value of the expression ``day``, a few spans that cover the column ``ids`` but for its widest gaps.
+
+    A gap is found if it is wider than a 700th of its distance from the id ``near``.
+    """
+    stretches = rows.where(f"{ids} IS NOT NULL").groupBy(*named(day=day, stretch=_stretch(ids, near)))
     days = _by_day(stretches.agg(*named(low=f"min({ids})", high=f"max({ids})")))
     return {row.day: _spans_between(row.low, row.high, row.gaps) for row in days}
 
@@ -139,10 +142,10 @@ def _block(table: Table) -> str:
     return f"shiftright({table.key[0]}, {BLOCK_BITS})"
 
 
-def _stretch(ids: str) -> str:
-    """SQL for an id's ten leading bits, in their place. There are under 60,000 such values."""
-    dropped = f"greatest(int(log2(abs(double({ids})) + 1)) - 9, 0)"
-    return f"shiftleft(shiftright({ids}, {dropped}), {dropped})"
+def _stretch(ids: str, near: int) -> str:
+    """SQL for a number that rises with an id, by the logarithm of its distance. It has some 65,000 values at most."""
+    distance = f"(double({ids}) - double({near}L))"
+    return f"floor(signum({distance}) * log2(abs({distance}) + 1) * 512)"
 
 
 def _by_day(stretches: DataFrame, **totals: str) -> list[Row]:

@@ -126,8 +126,7 @@ def load_logs(warehouse: Warehouse, pages: DataFrame, above: int | None = None)
 @atomic
 def load_new_logs(warehouse: Warehouse, pages: DataFrame) -> LogLoad:
     """Append the logs above the store's highest id, which its ledger knows, or above 0 if it is empty."""
-    highest = max((high for piece in warehouse.ledger(ODS_LOGS).pieces() for _, high in piece.spans), default=0)
-    return load_logs(warehouse, pages, above=highest)
+    return load_logs(warehouse, pages, above=warehouse.ledger(ODS_LOGS).highest_id)
 
 
 def count_pages(items: DataFrame) -> PageCounts:

@@ -135,7 +135,8 @@ class Warehouse:
 
     def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows that can match the id of any of ``rows``."""
-        return self.read_ids(table, layout.id_spans(rows, table.key[0]).get(0, []) if self.is_written(table) else [])
+        spans = layout.id_spans(rows, table.key[0], self.ledger(table).highest_id) if self.is_written(table) else {}
+        return self.read_ids(table, spans.get(0, []))
 
     def read_pieces(self, table: Table, pieces: Sequence[Piece]) -> DataFrame:
         """The rows of some pieces, less those that a later delta among them replaces or deletes."""
@@ -181,17 +182,13 @@ class Warehouse:
         rows = conform(table, rows)
         if table.split != Split.DAY:
             return self.append(table, self.missing(table, without_copies(rows, table.key)))
-        size = layout.measure_load(table, rows)
+        size = layout.measure_load(table, rows, self.ledger(table).highest_id)
         if not size.ids_per_day:
             return []
         if size.is_flooded:
             rows = without_copies(rows, table.key)
         if self.is_written(table):
-            spans = (span for spans in size.ids_per_day.values() for span in spans)
-            if table.date_column in table.key:
-                rows = _not_among(table, rows, self.read(table, Days.of(size.ids_per_day)))
-            else:
-                rows = _not_among(table, rows, self.read_ids(table, layout.fewest_spans(spans, _PROBED_SPANS)))
+            rows = _not_among(table, rows, self._read_near(table, size))
         return self._add(table, layout.into_day_files(table, rows, size), size.ids_per_day)
 
     @atomic
@@ -246,6 +243,13 @@ class Warehouse:
     def _pieces(self, table: Table, days: Days = ALL_DAYS) -> list[Piece]:
         return self.ledger(table).pieces(days if table.split == Split.DAY else ALL_DAYS)
 
+    def _read_near(self, table: Table, load: layout.LoadSize) -> DataFrame:
+        """The stored rows that can share a key with a load."""
+        if table.date_column in table.key:
+            return self.read(table, Days.of(load.ids_per_day))
+        spans = (span for spans in load.ids_per_day.values() for span in spans)
+        return self.read_ids(table, layout.fewest_spans(spans, _PROBED_SPANS))
+
     def _scan(self, table: Table, pieces: Sequence[Piece]) -> DataFrame:
         if not pieces:
             columns = (column.split(" ") for column in _file_schema(table).split(", "))
@@ -314,7 +318,8 @@ class Warehouse:
     ) -> list[Piece]:
         if not (pieces and table.tracks_ids):
             return pieces
-        spans = spans or layout.id_spans(self._scan(table, pieces), table.key[0], table.partition_number)
+        near = self.ledger(table).highest_id
+        spans = spans or layout.id_spans(self._scan(table, pieces), table.key[0], near, table.partition_number)
         return [piece._replace(spans=spans.get(piece.day, ())) for piece in pieces]
 
 

@@ -2,6 +2,7 @@
 
 import shutil
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -67,15 +68,17 @@ def test_a_partition_that_was_copied_in_is_neither_skipped_nor_duplicated(spark,
     assert rows_of(warehouse.read(ODS_LOGS), "id") == [(3,), (7,), (99,)]
 
 
-def test_stray_ids_open_only_the_days_that_can_hold_them(spark, warehouse):
+@pytest.mark.parametrize("base", [0, 10**15])
+def test_stray_ids_open_only_the_days_that_can_hold_them(spark, warehouse, base):
     days = {no: f"2025-01-0{no}" for no in range(1, 6)}
-    strays = [call(no, synced=days[3]) for no in (-(2**63), 7, 2**63 - 1)]
-    store(warehouse, *strays, *(call(no * 1000 + at, synced=days[no]) for no in days for at in range(20)))
+    strays = [call(no, synced=days[3]) for no in (-(2**63), base + 7, base + 90_000)]
+    store(warehouse, call(base, synced="2024-12-31"))
+    store(warehouse, *strays, *(call(base + no * 1000 + at, synced=days[no]) for no in days for at in range(20)))
     corrupt(warehouse, ODS_LOGS, days[2], days[3], days[4])
-    load = frame(spark, ODS_LOGS, [call(no, synced="2025-01-06") for no in (1005, 1500, 5019, 5020)])
-    assert rows_of(warehouse.missing(ODS_LOGS, load), "id") == [(1500,), (5020,)]
-    added = warehouse.insert_missing(ODS_LOGS, load)
-    assert rows_of(warehouse.read_pieces(ODS_LOGS, added), "id") == [(1500,), (5020,)]
+    load = frame(spark, ODS_LOGS, [call(base + no, synced="2025-01-06") for no in (1005, 1500, 5019, 5020)])
+    new_ids = [(base + 1500,), (base + 5020,)]
+    assert rows_of(warehouse.missing(ODS_LOGS, load), "id") == new_ids
+    assert rows_of(warehouse.read_pieces(ODS_LOGS, warehouse.insert_missing(ODS_LOGS, load)), "id") == new_ids
 
 
 def test_spans_leave_out_the_widest_gaps(spark):
