@@ -67,7 +67,8 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_
     with pytest.raises(Exception, match="stopped"):
         corpus_pipeline.run_resumably(spark, folder, f"{tmp_path}/work")
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, failing), (last, decontaminate)])
-    assert sorted(by_id(corpus_pipeline.run_resumably(spark, folder, f"{tmp_path}/work"))) == [1, 2, 4, 5, 6, 9]
+    resumed = corpus_pipeline.run_resumably(spark, folder, f"{tmp_path}/work")
+    assert sorted(by_id(resumed)) == [1, 2, 4, 5, 6, 9, 10, 11, 12]
 
     (tmp_path / "documents.parquet").symlink_to(f"{folder}/documents.parquet")
     with pytest.raises(ValueError, match="holds a run over"):
