@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from meterhouse import Landing, tables
+from meterhouse import Landing, Warehouse, tables
 from meterhouse.plans import ingest, runs
 from meterhouse.plans.intake import consume_new_pages
 from meterhouse.tables import LOG_PAGES, ODS_LOGS, ODS_USERS, USER_PAGES
@@ -73,6 +73,13 @@ def test_consumed_files_may_be_damaged_copied_rewritten_or_gone(spark, warehouse
     assert taken(warehouse, Landing(spark, str(tmp_path / "emptied"))) == []
 
 
+def test_files_on_another_file_system_are_recorded_too(spark, tmp_path, land, opened):
+    local = land(log_pages=[page(1), page(2, fetched="2025-01-13")])
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.pages.link./in", f"file://{local.folder}")
+    warehouse, landing = Warehouse(spark, tmp_path), Landing(spark, "viewfs://pages/in")
+    assert [taken(warehouse, landing, f"2025-01-1{no}") for no in (2, 4, 6)] == [[1], [2], []] and len(opened) == 2
+
+
 def test_a_damaged_new_file_fails_the_sync_and_is_taken_once_it_is_whole(warehouse, land):
     landing = land(log_pages=[page(1, [{"id": 1}])])
     (file,) = Path(landing.path(LOG_PAGES)).iterdir()
