@@ -100,16 +100,17 @@ def run_night(
     """:func:`daily_update` for the pages fetched before the night of ``today`` ended, as a single commit.
 
     Later pages wait for their own night, so missed nights can be made up in turn. The run's figures are
-    added to ``sync_nights`` in the same commit, and returned.
+    added to ``sync_nights`` in the same commit, unless it is a rerun that finds no page. Returns that day's.
     """
     today = today or today_in(warehouse.zone)
     until = datetime(1970, 1, 1) + timedelta(seconds=epoch_of(f"{today} {NIGHT_ENDS}", warehouse.zone))
     with warehouse.transaction() as draft:
         night = _update_layers(draft, landing, today, until)
-        recorded = draft.append(tables.SYNC_NIGHTS, _figures(draft, night, today))
+        if night.sync.new_pages or draft.read(tables.SYNC_NIGHTS, Days(today, today)).isEmpty():
+            draft.append(tables.SYNC_NIGHTS, _figures(draft, night, today))
     with _step("dashboard"):
         export_dashboard(warehouse, document)
-    return warehouse.read_pieces(tables.SYNC_NIGHTS, recorded)
+    return warehouse.read(tables.SYNC_NIGHTS, Days(today, today))
 
 
 def _load_new_pages(warehouse: Warehouse, landing: Landing, until: datetime | None = None) -> ingest.Sync:

@@ -108,6 +108,8 @@ def test_a_night_that_is_stopped_loses_no_page_and_is_recorded_once(warehouse, l
         runs.run_night(warehouse, landing, day("2025-01-11"))
     assert warehouse.version == 0
 
+    with pytest.raises(IsADirectoryError):
+        runs.run_night(warehouse, landing, day("2025-01-11"), document=warehouse.root)
     runs.run_night(warehouse, landing, day("2025-01-11"))
     (night,) = rows_of(warehouse.read(tables.SYNC_NIGHTS).drop("finished_at"))
     assert night == (day("2025-01-11"), 1, 0, 1, 1, 0, 0, 1, 1, 1, 0, 1, 1)
