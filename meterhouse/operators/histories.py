@@ -8,13 +8,11 @@ revised, and the daily totals lose those users' old share and gain the new one.
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame
 
 from meterhouse.days import Days
 from meterhouse.functions.expressions import money, named
-from meterhouse.operators.keyed import sifted
+from meterhouse.operators.keyed import sifted, stacked
 from meterhouse.operators.totals import SAME_DAY_TOTALS, daily_totals
 from meterhouse.tables import DWS_DAILY_TOTALS
 
@@ -82,8 +80,23 @@ def with_first_calls(revisions: DataFrame, activity: DataFrame) -> DataFrame:
     return completed.selectExpr(*revisions.drop("first_call").columns, "nvl(found, first_call) AS first_call")
 
 
-def revised_totals(totals: DataFrame, revisions: DataFrame, activity: DataFrame, days: Days) -> DataFrame:
-    """The daily totals after the ``revisions``, given the whole ``activity`` of the ``days`` that changed."""
+def with_recounted_days(totals: DataFrame, activity: DataFrame, days: Days) -> DataFrame:
+    """Terms that add up to the daily totals, with what happened on ``days`` taken from their whole ``activity``."""
+    is_recounted = days.cover("stat_date")
+    return stacked(
+        totals.where(~is_recounted),
+        totals.where(is_recounted).select("stat_date", *_HISTORY_TOTALS),
+        _same_day(activity, "+"),
+    )
+
+
+def with_grown_days(totals: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Like :func:`with_recounted_days` where user-days have only gained logs, so that no others need be read."""
+    return stacked(totals, _same_day(before, "-"), _same_day(after, "+"))
+
+
+def revised_totals(terms: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Add up the ``terms`` of the daily totals, less the old share of the users with ``revisions`` and plus the new."""
 
     def share(calendar: str, sign: str) -> DataFrame:
         unused = (f"0L AS {name}" for name in ("log_count", "call_quota", "call_tokens", "topup_amount"))
@@ -91,13 +104,11 @@ def revised_totals(totals: DataFrame, revisions: DataFrame, activity: DataFrame,
         counted = daily_totals(user_days.selectExpr("*", "bigint(called) AS call_count").drop("called"))
         return counted.selectExpr("stat_date", *(f"{sign}{name} AS {name}" for name in _HISTORY_TOTALS))
 
-    terms = (
-        totals.where(~days.cover("stat_date")),
-        totals.where(days.cover("stat_date")).select("stat_date", *_HISTORY_TOTALS),
-        activity.groupBy("stat_date").agg(*named(**SAME_DAY_TOTALS)),
-        share("old_days", "-"),
-        share("days", "+"),
-    )
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), terms)
-    sums = {name: f"sum({name})" for name in totals.columns[1:]}
-    return stacked.groupBy("stat_date").agg(*named(**sums)).where("log_count > 0")
+    sums = {name: f"sum({name})" for name in DWS_DAILY_TOTALS.columns[1:]}
+    with_shares = stacked(terms, share("old_days", "-"), share("days", "+"))
+    return with_shares.groupBy("stat_date").agg(*named(**sums)).where("log_count > 0")
+
+
+def _same_day(activity: DataFrame, sign: str) -> DataFrame:
+    totals = activity.groupBy("stat_date").agg(*named(**SAME_DAY_TOTALS))
+    return totals.selectExpr("stat_date", *(f"{sign}{name} AS {name}" for name in SAME_DAY_TOTALS))

@@ -7,7 +7,7 @@ per task rather than one overloaded task.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,7 +101,12 @@ def within_id_span(stored: DataFrame, incoming: DataFrame, column: str) -> DataF
     return stored.where(id_span(incoming, column))
 
 
+def stacked(*parts: DataFrame) -> DataFrame:
+    """The rows of all ``parts``, with null in the columns that a part lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
     """Merge one-row frames with different columns into one row."""
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), single_rows)
-    return stacked.selectExpr(*(f"max({name}) AS {name}" for name in stacked.columns))
+    rows = stacked(*single_rows)
+    return rows.selectExpr(*(f"max({name}) AS {name}" for name in rows.columns))

@@ -81,8 +81,11 @@ def model_daily(tallies: DataFrame, user_count: str = "count(DISTINCT user_id)")
     )
 
 
-def channel_daily(tallies: DataFrame) -> DataFrame:
-    """Load on each upstream channel each day. Calls without a channel are left out; 0 is one."""
+def channel_daily(tallies: DataFrame, user_count: str = "count(DISTINCT user_id)") -> DataFrame:
+    """Load on each upstream channel each day. Calls without a channel are left out; 0 is one.
+
+    Tallies that are not by user need their own SQL for the ``user_count``.
+    """
     return (
         tallies.where("channel_id IS NOT NULL")
         .groupBy("stat_date", "channel_id")
@@ -90,7 +93,7 @@ def channel_daily(tallies: DataFrame) -> DataFrame:
             *named(
                 channel_name="max(channel_name)",
                 call_count="sum(calls)",
-                user_count="count(DISTINCT user_id)",
+                user_count=user_count,
                 total_quota="sum(quota)",
                 avg_response_time=_MEAN_TIME,
             )

@@ -1,8 +1,9 @@
 """Building the aggregate layer, and keeping it current at the cost of what has changed.
 
-Logs that were appended are reduced to subtotals and added to those of their users' days, so no older
-log is read. Only a day that lost or changed logs is counted again. Either way the difference goes on
-to the users' histories and the daily totals as a signed delta, in the same commit.
+Logs that were appended are reduced to subtotals and added to those of their users, models and channels,
+so no older log is read and no other user's day is shuffled. Only a day that lost or changed logs is
+counted again. Either way the difference goes on to the users' histories and the daily totals as a signed
+delta, in the same commit.
 """
 
 from __future__ import annotations
@@ -16,19 +17,23 @@ from pyspark.sql import DataFrame
 from meterhouse import tables
 from meterhouse.days import ALL_DAYS, Days, days_in
 from meterhouse.functions.times import today_in
-from meterhouse.operators import histories, usage, users
+from meterhouse.operators import histories, routes, usage, users
 from meterhouse.operators.keyed import among
 from meterhouse.operators.totals import daily_totals
-from meterhouse.scratch import staged, workspace
+from meterhouse.scratch import workspace
 from meterhouse.session import in_parallel
-from meterhouse.tables import DWD_LOGS, DWS_CALL_TALLIES, DWS_DAILY_TOTALS, DWS_USER_ACTIVITY, DWS_USER_HISTORY, Table
+from meterhouse.tables import (
+    DWD_LOGS,
+    DWS_CALL_TALLIES,
+    DWS_DAILY_TOTALS,
+    DWS_ROUTE_TOTALS,
+    DWS_USER_ACTIVITY,
+    DWS_USER_HISTORY,
+)
 from meterhouse.warehouse import Warehouse, atomic
 
-DAILY_USAGE = {
-    tables.DWS_USER_DAILY: usage.user_daily,
-    tables.DWS_MODEL_DAILY: usage.model_daily,
-    tables.DWS_CHANNEL_DAILY: usage.channel_daily,
-}
+_ROUTE_USAGE = {tables.DWS_MODEL_DAILY: usage.model_daily, tables.DWS_CHANNEL_DAILY: usage.channel_daily}
+DAILY_USAGE = (tables.DWS_USER_DAILY, *_ROUTE_USAGE)
 
 # The names under which this layer follows the detail logs, and its lifecycle the daily activity.
 FOLLOWER, _LIFECYCLE = "aggregates", "lifecycle"
@@ -83,18 +88,23 @@ def take_in_changes(warehouse: Warehouse, republished: Iterable[int] = ()) -> No
 
 @atomic
 def restate_lifecycle(warehouse: Warehouse, as_of: date | None = None) -> None:
-    """Every user's age moves with the day, so this table is projected anew from the histories."""
+    """Every user's age moves with the day, so this table is projected anew from the histories, without a shuffle."""
     profiles = users.as_profiles(histories.lifetimes(warehouse.read(DWS_USER_HISTORY)))
+    lifecycle = users.lifecycle(profiles, as_of or today_in(warehouse.zone))
     with warehouse.ledger(DWS_USER_ACTIVITY).following(_LIFECYCLE):
-        warehouse.replace(tables.DWS_USER_LIFECYCLE, users.lifecycle(profiles, as_of or today_in(warehouse.zone)))
+        warehouse.replace(tables.DWS_USER_LIFECYCLE, lifecycle, rebalance=False)
 
 
 def _count_again(warehouse: Warehouse, days: Days) -> None:
     logs = warehouse.read(DWD_LOGS, days)
 
+    def count_routes() -> None:
+        warehouse.replace(DWS_ROUTE_TOTALS, routes.subtotals(warehouse.read(DWS_CALL_TALLIES, days)), days)
+        _publish_routes(warehouse, days)
+
     def count_usage() -> None:
         warehouse.replace(DWS_CALL_TALLIES, usage.call_tallies(logs), days)
-        _publish_usage(warehouse, DAILY_USAGE, days)
+        in_parallel(warehouse.spark, count_routes, lambda: _publish_users(warehouse, days))
 
     def count_activity() -> None:
         before = warehouse.read(DWS_USER_ACTIVITY, days)
@@ -107,48 +117,56 @@ def _count_again(warehouse: Warehouse, days: Days) -> None:
                 lambda: warehouse.replace(DWS_DAILY_TOTALS, daily_totals(after)),
             )
         else:
-            _apply_delta(warehouse, before, after, days)
+            terms = histories.with_recounted_days(warehouse.read(DWS_DAILY_TOTALS), after, days)
+            _apply_delta(warehouse, before, after, terms)
 
     with warehouse.ledger(DWD_LOGS).following(FOLLOWER, days):
         in_parallel(warehouse.spark, count_usage, count_activity)
 
 
 def _add_usage(warehouse: Warehouse, logs: DataFrame, days: set[int], republished: set[int]) -> None:
-    """A user's day changes on its own. A model's or channel's counts its users, so their days are rolled up again."""
-    written = []
-    if days:
-        with staged(usage.call_tallies(logs)) as new:
-            theirs = among(warehouse.read(DWS_CALL_TALLIES, Days.of(days)), new, _USER_DAY)
-            written = warehouse.upsert(DWS_CALL_TALLIES, usage.merge_tallies(theirs.unionByName(new)))
-
-    def publish_users() -> None:
+    def add_to_users(new: DataFrame, theirs: DataFrame) -> None:
+        written = warehouse.upsert(DWS_CALL_TALLIES, usage.merge_tallies(theirs.unionByName(new)))
         if older := [piece for piece in written if piece.day not in republished]:
             warehouse.upsert(tables.DWS_USER_DAILY, usage.user_daily(warehouse.read_pieces(DWS_CALL_TALLIES, older)))
-        if republished:
-            _publish_usage(warehouse, [tables.DWS_USER_DAILY], Days.of(republished))
 
-    if touched := days | republished:
-        others = [tables.DWS_MODEL_DAILY, tables.DWS_CHANNEL_DAILY]
-        in_parallel(warehouse.spark, publish_users, lambda: _publish_usage(warehouse, others, Days.of(touched)))
+    def add_to_routes(new: DataFrame, theirs: DataFrame) -> None:
+        stored = warehouse.read(DWS_ROUTE_TOTALS, Days.of(days))
+        warehouse.upsert(DWS_ROUTE_TOTALS, routes.grown(stored, routes.subtotals(new, counted=theirs)))
+
+    if days:
+        with workspace(warehouse.spark) as keep:
+            new = keep(usage.call_tallies(logs))
+            theirs = keep(among(warehouse.read(DWS_CALL_TALLIES, Days.of(days)), new, _USER_DAY))
+            in_parallel(warehouse.spark, *(partial(add, new, theirs) for add in (add_to_users, add_to_routes)))
+    publications = ((_publish_users, republished), (_publish_routes, days | republished))
+    in_parallel(warehouse.spark, *(partial(publish, warehouse, Days.of(own)) for publish, own in publications if own))
+
 
+def _publish_users(warehouse: Warehouse, days: Days) -> None:
+    warehouse.replace(tables.DWS_USER_DAILY, usage.user_daily(warehouse.read(DWS_CALL_TALLIES, days)), days)
 
-def _publish_usage(warehouse: Warehouse, published: Iterable[Table], days: Days) -> None:
-    tallies = warehouse.read(DWS_CALL_TALLIES, days)
-    writes = (partial(warehouse.replace, table, DAILY_USAGE[table](tallies), days) for table in published)
-    in_parallel(warehouse.spark, *writes)
+
+def _publish_routes(warehouse: Warehouse, days: Days) -> None:
+    subtotals = warehouse.read(DWS_ROUTE_TOTALS, days)
+    published = {table: daily(subtotals, routes.USER_COUNT) for table, daily in _ROUTE_USAGE.items()}
+    in_parallel(warehouse.spark, *(partial(warehouse.replace, table, rows, days) for table, rows in published.items()))
 
 
 def _add_activity(warehouse: Warehouse, logs: DataFrame, days: set[int]) -> None:
     if not days:
         return
-    with staged(users.full_activity(logs, *_USER_DAY)) as new:
-        before = among(warehouse.read(DWS_USER_ACTIVITY, Days.of(days)), new, _USER_DAY)
+    with workspace(warehouse.spark) as keep:
+        new = keep(users.full_activity(logs, *_USER_DAY))
+        before = keep(among(warehouse.read(DWS_USER_ACTIVITY, Days.of(days)), new, _USER_DAY))
         written = warehouse.upsert(DWS_USER_ACTIVITY, users.merge_activity(before.unionByName(new), *_USER_DAY))
-        _apply_delta(warehouse, before, warehouse.read_pieces(DWS_USER_ACTIVITY, written), Days.of(days))
+        after = warehouse.read_pieces(DWS_USER_ACTIVITY, written)
+        terms = histories.with_grown_days(warehouse.read(DWS_DAILY_TOTALS), before, after)
+        _apply_delta(warehouse, before, after, terms)
 
 
-def _apply_delta(warehouse: Warehouse, before: DataFrame, after: DataFrame, days: Days) -> None:
-    """Carry a change that the stored activity has had on ``days`` into the histories and the daily totals."""
+def _apply_delta(warehouse: Warehouse, before: DataFrame, after: DataFrame, terms: DataFrame) -> None:
+    """Carry a change of the stored activity into the histories, and from there into the ``terms`` of the totals."""
     with workspace(warehouse.spark) as keep:
         changes = keep(histories.net_changes(before, after))
         revisions = keep(histories.revised(warehouse.read(DWS_USER_HISTORY), changes))
@@ -160,7 +178,6 @@ def _apply_delta(warehouse: Warehouse, before: DataFrame, after: DataFrame, days
             warehouse.upsert(DWS_USER_HISTORY, rows, delete_where="log_count = 0")
 
         def revise_totals() -> None:
-            totals, activity = warehouse.read(DWS_DAILY_TOTALS), warehouse.read(DWS_USER_ACTIVITY, days)
-            warehouse.replace(DWS_DAILY_TOTALS, histories.revised_totals(totals, revisions, activity, days))
+            warehouse.replace(DWS_DAILY_TOTALS, histories.revised_totals(terms, revisions))
 
         in_parallel(warehouse.spark, revise_histories, revise_totals)

@@ -208,6 +208,12 @@ DWS_CALL_TALLIES = Table(
     date_column="stat_date",
     split=Split.DAY,
 )
+DWS_ROUTE_TOTALS = Table(
+    "dws_route_totals",
+    f"stat_date date, model_name string, channel_id bigint, channel_name string, {_SUBTOTALS}, user_count bigint",
+    key=("stat_date", "model_name", "channel_id"),
+    date_column="stat_date",
+)
 DWS_USER_HISTORY = Table(
     "dws_user_history",
     "user_id bigint, log_count bigint, call_count bigint, topup_count bigint, topup_amount decimal(28,6), "
@@ -403,7 +409,7 @@ ALL_LAYERS = RAW_LAYER + DETAIL_LAYER + AGGREGATE_LAYER + METRIC_LAYER
 STORED_TABLES = (
     *ALL_LAYERS,
     *(ODS_LOOKUPS, DWD_REJECTED_LOGS, DWS_USER_PROFILE, DWS_USER_STATEMENT),
-    *(DWS_CALL_TALLIES, DWS_USER_ACTIVITY, DWS_USER_HISTORY, DWS_DAILY_TOTALS),
+    *(DWS_CALL_TALLIES, DWS_ROUTE_TOTALS, DWS_USER_ACTIVITY, DWS_USER_HISTORY, DWS_DAILY_TOTALS),
     *(SYNC_LOADS, SYNC_RECORDS, SYNC_PROGRESS, SYNC_NIGHTS, SYNC_CHECKS, SYNC_BATCHES, SYNC_SIGHTINGS),
     *(STREAMED_MODELS, STREAMED_DAYS, STREAMED_FIRST_CALLS),
     *(*CONSUMED_FILES.values(), *CONSUMED_PAGES.values(), *FETCHES.values()),

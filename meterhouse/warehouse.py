@@ -192,13 +192,14 @@ class Warehouse:
         return self._add(table, layout.into_day_files(table, rows, size), size.ids_per_day)
 
     @atomic
-    def replace(self, table: Table, rows: DataFrame, days: Days = ALL_DAYS) -> list[Piece]:
-        """Make ``rows`` the table's whole content on ``days``. Other days stay as they are."""
+    def replace(self, table: Table, rows: DataFrame, days: Days = ALL_DAYS, rebalance: bool = True) -> list[Piece]:
+        """Make ``rows`` the table's whole content on ``days``, in files as for :meth:`append`. Other days stay."""
+        arrange = layout.rebalanced if rebalance else layout.in_file_order
         covered, old = days.cover(table.date_column), self._pieces(table, days)
         rows = conform(table, rows).where(covered)
         if old and table.split != Split.DAY and days != ALL_DAYS:
             rows = rows.union(self.read_pieces(table, old).where(~covered.eqNullSafe(True)))
-        pieces = self._with_spans(table, self._store(table, layout.rebalanced(table, rows)))
+        pieces = self._with_spans(table, self._store(table, arrange(table, rows)))
         self.ledger(table).enter(pieces, instead_of=old)
         return pieces
 

@@ -160,6 +160,17 @@ def rows_in_files(paths):
     return sum(pq.read_metadata(path).num_rows for path in paths if path.suffix == ".parquet")
 
 
+def rows_shuffled(spark, action):
+    """How many rows all the jobs that an action starts write to shuffles."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    scheduler = context._jsc.sc().dagScheduler()
+    first_job = scheduler.numTotalJobs()
+    action()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {no for job in range(first_job, scheduler.numTotalJobs()) for no in tracker.getJobInfo(job).stageIds}
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(no).shuffleWriteRecords() for no in stages)
+
+
 class Stop(Exception):
     """Stands for a job being killed."""
 

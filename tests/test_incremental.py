@@ -19,12 +19,14 @@ from tests.support import (
     frame,
     rows_in_files,
     rows_of,
+    rows_shuffled,
     topup,
     write_landing,
 )
 
 AS_OF = day("2025-01-20")
-WORKING = (tables.DWS_CALL_TALLIES, tables.DWS_USER_ACTIVITY, tables.DWS_USER_HISTORY, tables.DWS_DAILY_TOTALS)
+BY_USER = (tables.DWS_CALL_TALLIES, tables.DWS_USER_ACTIVITY, tables.DWS_USER_HISTORY)
+WORKING = (*BY_USER, tables.DWS_ROUTE_TOTALS, tables.DWS_DAILY_TOTALS)
 
 
 def random_logs(seed, ids):
@@ -79,12 +81,40 @@ def test_one_late_log_costs_one_users_day(warehouse):
 
     add(warehouse, [call(1000, 7, "2025-01-01 10:00")])
     aggregates.take_in_changes(warehouse)
-    for table in (*WORKING[:3], tables.DWS_USER_DAILY):
+    for table in (*BY_USER, tables.DWS_USER_DAILY):
         assert rows_in_files(set(Path(warehouse.path(table)).rglob("*")) - before) == 1
     totals = rows_of(warehouse.read(tables.DWS_DAILY_TOTALS), "stat_date", "signups", "retained_7d_users")
     assert [row[1:] for row in totals] == [(100, 0), *[(0, 0)] * 6, (0, 100), (0, 100)]
 
 
+def test_a_user_counts_once_for_a_model_or_channel_however_many_loads_bring_them(warehouse, tmp_path):
+    def routed(no, user, model, channel, name=None, **fields):
+        return call(no, user, model_name=model, channel=channel, channel_name=name, **fields)
+
+    loads = [
+        [routed(1, 1, "a", 1, "east"), routed(2, 2, None, 1), routed(3, 3, None, None)],
+        [routed(4, 1, "a", 2, quota=5), routed(5, 1, "", 1, "west", use_time=3), routed(6, 2, "a", None)],
+        [routed(7, 1, "a", 1, "north"), routed(8, 3, "", 0), routed(9, 1, "a", 1, when="2025-01-02")],
+    ]
+    for load in loads:
+        add(warehouse, load)
+        aggregates.take_in_changes(warehouse)
+    folder = write_landing(tmp_path, ods_logs=sum(loads, []))
+    assert_as_defined(warehouse.read(tables.DWS_MODEL_DAILY), folder, "aggregates/model_daily")
+    assert_as_defined(warehouse.read(tables.DWS_CHANNEL_DAILY), folder, "aggregates/channel_daily")
+
+
+def test_new_logs_shuffle_no_more_however_many_users_share_their_day(spark, tmp_path):
+    def shuffled(users):
+        warehouse = Warehouse(spark, tmp_path / str(users))
+        add(warehouse, [call(no, no, model_name="m", channel=1) for no in range(users)])
+        aggregates.refresh_aggregates(warehouse, AS_OF)
+        add(warehouse, [call(-no, no, model_name="m", channel=2) for no in range(1, 51)])
+        return rows_shuffled(spark, lambda: aggregates.refresh_aggregates(warehouse, AS_OF))
+
+    assert 50 < shuffled(100) == shuffled(20_000)
+
+
 def test_only_rows_of_changed_keys_pass_to_a_shuffle(spark, capsys):
     rows, keys = spark.range(200_000), spark.range(0, 400_000, 100)
     passed = sifted(rows, keys, ["id"])
