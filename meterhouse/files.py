@@ -5,11 +5,19 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class Excerpt(NamedTuple):
+    """The bytes of a file from ``start`` on."""
+
+    path: str
+    start: int = 0
+
+
 class Files:
     """Hadoop's file system API, configured as the session is."""
 
@@ -110,16 +118,17 @@ class Files:
         finally:
             stream.close()
 
-    def concatenate(self, parts: Iterable[str | bytes], target: str) -> None:
-        """Write one file from ``parts``, each either bytes or the path of a file, which is streamed."""
+    def concatenate(self, parts: Iterable[bytes | Excerpt], target: str) -> None:
+        """Write one file from ``parts``, each either bytes or an excerpt of a file, which is streamed."""
         system, located = self._locate(target)
         with closing(system.create(located, True)) as stream:
             for part in parts:
                 if isinstance(part, bytes):
                     stream.write(part)
                     continue
-                system, located = self._locate(part)
+                system, located = self._locate(part.path)
                 with closing(system.open(located)) as source:
+                    source.seek(part.start)
                     source.transferTo(stream)
 
     def publish(self, source: str, target: str) -> None:

@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.files import Files
+from meterhouse.files import Excerpt, Files
 from meterhouse.functions.expressions import named
 from meterhouse.operators.ordered import with_position
 from meterhouse.session import in_parallel
@@ -127,27 +127,22 @@ def _pieces(layout: Layout) -> Iterator[str | Array | Object]:
     yield "}"
 
 
-def _render(section: Array | Object, files: Files, folder: str) -> list[bytes | str]:
-    """The text of a short section. Any other is written to ``folder``, and gives the paths of its parts in order."""
-    lines = _lines(section)
-    if isinstance(section, Object | ShortArray):
-        return [("\n".join(row.line for row in sorted(lines.collect())) + "\n").encode()]
-    ranges = lines.repartitionByRange("entry").sortWithinPartitions("entry")
-    ranges.select("line").write.option("maxRecordsPerFile", 0).text(folder, compression="none")
-    return [f"{folder}/{name}" for name in sorted(files.names(folder), key=lambda name: int(name.split("-")[1]))]
-
-
-def _lines(section: Array | Object) -> DataFrame:
+def _render(section: Array | Object, files: Files, folder: str) -> list[bytes | Excerpt]:
+    """The text of a short section. Any other is written to ``folder``, and gives its parts in order."""
     shown = ", ".join(f"`{name}`" for name in section.rows.columns if name not in section.hidden)
     text = f"to_json(struct({shown}), map('ignoreNullFields', 'false')) AS text"
     if isinstance(section, Object):
-        return section.rows.selectExpr(text).selectExpr("1 AS entry", "substring(text, 2, length(text) - 2) AS line")
+        return [f"{row.text[1:-1]}\n".encode() for row in section.rows.selectExpr(text).collect()]
     if isinstance(section, ShortArray):
-        rendered = section.rows.selectExpr(f"row_number() OVER (ORDER BY {section.order}) AS position", text)
-    else:
-        keys, order = zip(*_sort_keys(section.order))
-        rendered = with_position(section.rows.selectExpr(*keys, text), order)
-    return rendered.selectExpr("position AS entry", "if(position = 1, text, ',' || text) AS line")
+        rows = section.rows.selectExpr(f"row_number() OVER (ORDER BY {section.order})", text).collect()
+        return [("\n,".join(row.text for row in sorted(rows)) + "\n").encode()]
+    # Every entry gets a comma and the first is copied without it, so entries need no numbers.
+    keys, order = zip(*_sort_keys(section.order))
+    lines = section.rows.selectExpr(*keys, text).orderBy(*order).selectExpr("',' || text")
+    lines.write.option("maxRecordsPerFile", 0).text(folder, compression="none")
+    names = [name for name, (_, size) in files.extents(folder).items() if size]
+    names.sort(key=lambda name: int(name.split("-")[1]))
+    return [Excerpt(f"{folder}/{name}", start=0 if no else 1) for no, name in enumerate(names)]
 
 
 def _sort_keys(order: str) -> Iterator[tuple[str, Column]]:
