@@ -8,9 +8,9 @@ others of its day arrive. Distinct users are counted by the batch in which each
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterhouse import tables
 from meterhouse.days import Days, days_in
@@ -18,7 +18,7 @@ from meterhouse.functions.expressions import named
 from meterhouse.functions.labels import numbered_type_name
 from meterhouse.operators import metrics, usage, users
 from meterhouse.operators.detail import clean_logs
-from meterhouse.operators.keyed import among
+from meterhouse.operators.keyed import among, stacked
 from meterhouse.operators.quality import LOG_EXTENT
 from meterhouse.operators.totals import SAME_DAY_TOTALS
 from meterhouse.session import in_parallel
@@ -48,17 +48,23 @@ def _log_types(raw_logs: DataFrame, _: str) -> DataFrame:
 
 
 def _model_changes(raw_logs: DataFrame, zone: str) -> DataFrame:
-    """The running subtotals of each model's days that change, and a row for each user who is new to one."""
-    calls = usage.single_calls(clean_logs(raw_logs, zone)).where("model_name IS NOT NULL")
-    subtotals = usage.merge_tallies(_once_each(calls).select(*_MODEL_DAY, *usage.SUBTOTALS))
-    return _stacked(subtotals, first_seen(calls, *_MODEL_DAY, "user_id").selectExpr(*_MODEL_DAY, "1L AS user_count"))
+    """The running subtotals of each model's days that change, and a row for each user who is new to one.
+
+    A call counts under its user and under none, which stands for all, so one scan and one state serve both.
+    """
+    calls = _once_each(usage.single_calls(clean_logs(raw_logs, zone)).drop("channel_id"))
+    twice = calls.where("model_name IS NOT NULL").withColumn("user_id", F.expr("explode(array(user_id, NULL))"))
+    sums = {name: f"sum({name}) FILTER (WHERE user_id IS NULL)" for name in usage.SUBTOTALS}
+    running = with_batch(twice).groupBy(*_MODEL_DAY, "user_id").agg(*named(**sums, batch="min(batch)"))
+    changed = running.where(f"user_id IS NULL OR batch = {THIS_BATCH}")
+    return changed.select(*_MODEL_DAY, *sums, *named(user_count="bigint(user_id IS NOT NULL)"))
 
 
 def _update_models(warehouse: Warehouse, changes: DataFrame) -> None:
     """Restate the usage per model on the days that the batch touches."""
     days = Days.of(days_in(changes, "stat_date"))
     latest = {name: f"max_by({name}, calls)" for name in usage.SUBTOTALS}
-    both = _stacked(warehouse.read(STREAMED_MODELS, days), changes)
+    both = stacked(warehouse.read(STREAMED_MODELS, days), changes)
     models = both.groupBy(_MODEL_DAY).agg(*named(**latest, user_count="sum(user_count)"))
     models = warehouse.read_pieces(STREAMED_MODELS, warehouse.upsert(STREAMED_MODELS, models))
     warehouse.replace(tables.DWS_MODEL_DAILY, usage.model_daily(models, user_count="sum(user_count)"), days)
@@ -90,7 +96,7 @@ def _summary_changes(raw_logs: DataFrame, zone: str) -> DataFrame:
             had_called=f"called_in <> {THIS_BATCH}",
         ),
     )
-    return _stacked(sums, visits, newcomers)
+    return stacked(sums, visits, newcomers)
 
 
 def _update_summary(warehouse: Warehouse, changes: DataFrame) -> None:
@@ -103,7 +109,7 @@ def _update_summary(warehouse: Warehouse, changes: DataFrame) -> None:
     def restate() -> None:
         latest = {name: f"max_by({name}, log_count)" for name in _DAY_SUMS}
         counts = {name: f"nvl(sum({name}), 0)" for name in _USER_COUNTS}
-        warehouse.replace(STREAMED_DAYS, _stacked(*terms).groupBy("stat_date").agg(*named(**latest, **counts)))
+        warehouse.replace(STREAMED_DAYS, stacked(*terms).groupBy("stat_date").agg(*named(**latest, **counts)))
         warehouse.replace(tables.ADS_DAILY_SUMMARY, metrics.daily_summary(warehouse.read(STREAMED_DAYS)))
 
     first_calls = changes.where("first_callers = 1")
@@ -114,10 +120,6 @@ def _once_each(logs: DataFrame) -> DataFrame:
     return logs.dropDuplicates(["log_id"])
 
 
-def _stacked(*parts: DataFrame) -> DataFrame:
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-
-
 def _keeping(target: Table, aggregate: Callable[[DataFrame, str], DataFrame]) -> Stream:
     """A stream whose running aggregates are the rows of its target."""
     return Stream(ODS_LOGS, target, lambda warehouse, changed: warehouse.upsert(target, changed), aggregate)
