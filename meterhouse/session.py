@@ -23,6 +23,9 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # These pools start a new thread for every stage until they have 1,024, even while the others are idle.
+    "spark.sql.shuffleExchange.maxThreadThreshold": "64",
+    "spark.sql.resultQueryStage.maxThreadThreshold": "96",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams' state grows with the logs. RocksDB keeps it outside the heap, and uploads only what a batch changes.
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
