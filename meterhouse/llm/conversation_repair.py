@@ -3,7 +3,8 @@
 Faults are found and edits applied in Spark SQL; only a letter or two per turn goes to the alignment
 in :mod:`meterhouse.llm.turn_alignment`. Most conversations are shuffled once and aligned whole. A long
 one is numbered by ranges and cut into blocks, which many tasks align for every way they can begin
-and end. Chaining those gives exactly the alignment of the whole, in time that grows with its length.
+and end. Neighbouring blocks are joined level by level, and the best way through all is handed back down.
+That gives exactly the alignment of the whole, and no task ever holds more than a few hundred blocks' costs.
 """
 
 from __future__ import annotations
@@ -11,28 +12,50 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type, to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from meterhouse.functions.expressions import named
 from meterhouse.llm.batches import Batches, batched, chunks
 from meterhouse.llm.cluster import map_batches, ship_library
-from meterhouse.llm.turn_alignment import BLANK, DUPLICATE, SOUND, TRUNCATED, Alignment, EditCosts, align_stretch, chain
+from meterhouse.llm.turn_alignment import (
+    BLANK,
+    DUPLICATE,
+    SOUND,
+    TRUNCATED,
+    EditCosts,
+    Passage,
+    align_stretch,
+    join_stretches,
+)
 from meterhouse.operators.ordered import with_preceding
 from meterhouse.operators.skew import look_up
 from meterhouse.scratch import Stager, stage, workspace
 
+# So many stretches are joined into one of the next level. Three levels span half a billion turns.
+STRETCHES_PER_JOIN = 256
+
 _LEGAL_PAIRS = ("su", "ua", "au")
 _FAULTS = {"blank": BLANK, "duplicate": DUPLICATE, "truncated": TRUNCATED}
 _COUNTS = ("gaps", *_FAULTS, "illegal", "cost")
 _ALIGNMENT = pa.struct(
     {"cost": pa.int64(), **dict.fromkeys(("audit", "target", "after"), pa.string()), "sources": pa.list_(pa.int32())}
 )
+_PASSAGE = pa.struct(
+    {
+        "cost": pa.int64(),
+        "choices": pa.list_(pa.int32()),
+        "starts": pa.list_(pa.int64()),
+        "after": pa.string(),
+        "reached": pa.string(),
+        "slots": pa.int64(),
+    }
+)
 _CHUNK_BYTES = 4 << 20
 
 
@@ -114,12 +137,41 @@ def _repair_in_blocks(turns: DataFrame, costs: EditCosts, block_turns: int, keep
     )
     blocks = keep(_aligned(gathered.withColumn("seen", F.col("turns.seen")), costs))
 
-    key = ["conv_id", "block"]
-    backwards = blocks.select(*key, "alignments").repartition("conv_id").sortWithinPartitions(*map(F.desc, key))
-    key_fields = to_arrow_schema(blocks.select(key).schema)
-    choices = pa.schema([*key_fields, ("chosen", _ALIGNMENT), ("first_slot", pa.int64())])
-    chosen = map_batches(backwards, _choose, from_arrow_schema(choices), result=choices)
-    return _edited(blocks.join(chosen.hint("merge"), key).withColumn("is_whole", F.lit(False)))
+    passage = "struct(own.cost, own.after, right(own.after || own.target, 1) AS reached, length(own.target) AS slots)"
+    stretches = blocks.select("*", *named(passages=f"transform(alignments, own -> {passage})"))
+    chosen = blocks.join(_choose(stretches, keep).hint("merge"), ["conv_id", "block"])
+    return _edited(chosen.select("*", *named(chosen="alignments[choice]", is_whole="false")))
+
+
+def _choose(stretches: DataFrame, keep: Stager) -> DataFrame:
+    """Each ``block``'s ``first_slot``, and the ``choice`` among its passages that is best for its conversation."""
+
+    @F.arrow_udf(from_arrow_type(pa.list_(_PASSAGE)))
+    def join(parts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([], pa.list_(_PASSAGE)), *map(_joined, parts)])
+
+    outline = "transform(passages, own -> struct(own.cost, own.after, own.reached, own.slots)) AS passages"
+    gathered = stretches.groupBy("conv_id", *named(parent=f"block div {STRETCHES_PER_JOIN}")).agg(
+        *named(parts=f"sort_array(collect_list(struct(block, {outline}))).passages", is_last="any(is_last)")
+    )
+    parents = keep(gathered.select("conv_id", *named(block="parent", passages=join("parts")), "is_last"))
+
+    is_whole = F.expr("block = 0 AND is_last")
+    cheapest = "int(array_position(passages.cost, array_min(passages.cost)) - 1)"
+    settled = parents.where(is_whole).select("*", *named(choice=cheapest, first_slot="0L"))
+    if not (partial := parents.where(~is_whole)).isEmpty():
+        settled = settled.unionByName(partial.join(_choose(partial, keep).hint("merge"), ["conv_id", "block"]))
+    steps = "zip_with(passages[choice].choices, passages[choice].starts, (taken, start) -> struct(taken, start))"
+    return settled.selectExpr("*", f"posexplode({steps}) AS (place, step)").select(
+        "conv_id",
+        *named(block=f"block * {STRETCHES_PER_JOIN} + place"),
+        *named(choice="step.taken", first_slot="first_slot + step.start"),
+    )
+
+
+def _joined(parts: pa.ListScalar) -> pa.Array:
+    outlines = ([Passage(choices=(), starts=(), **own) for own in passages] for passages in parts.as_py())
+    return pa.array([join_stretches(outlines)], pa.list_(_PASSAGE))
 
 
 def _aligned(blocks: DataFrame, costs: EditCosts) -> DataFrame:
@@ -163,23 +215,9 @@ def _edited(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _by_conversation(batches: Batches) -> Iterator[tuple[object, Iterable[dict]]]:
-    return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("conv_id"))
-
-
-def _choose(batches: Batches, result: pa.Schema) -> Batches:
-    def choices() -> Iterator[tuple]:
-        for conv_id, blocks in _by_conversation(batches):
-            chosen = chain([Alignment(**found) for found in block["alignments"]] for block in blocks)
-            first_slots = accumulate((len(alignment.target) for alignment in chosen), initial=0)
-            yield from ((conv_id, block, *choice) for block, choice in enumerate(zip(chosen, first_slots)))
-
-    return batched(choices(), result)
-
-
 def _sum_up(batches: Batches, result: pa.Schema) -> Batches:
-    conversations = _by_conversation(chunks(batches, _CHUNK_BYTES))
-    return batched(((conv_id, *_report_on(blocks)) for conv_id, blocks in conversations), result)
+    blocks = (row for chunk in chunks(batches, _CHUNK_BYTES) for row in chunk.to_pylist())
+    return batched(((conv_id, *_report_on(own)) for conv_id, own in groupby(blocks, itemgetter("conv_id"))), result)
 
 
 def _report_on(blocks: Iterable[dict]) -> tuple:

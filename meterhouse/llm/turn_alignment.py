@@ -7,11 +7,12 @@ and only within the band of diagonals that its cost leaves open (Ukkonen, 1985).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import accumulate
 from math import inf
+from operator import attrgetter
 from typing import NamedTuple
 
 SOUND, BLANK, DUPLICATE, TRUNCATED = ".bdt"
@@ -49,9 +50,20 @@ class Alignment(NamedTuple):
     after: str
     sources: list[int | None]
 
-    @property
-    def reached(self) -> str:
-        return (self.after + self.target)[-1]
+
+class Passage(NamedTuple):
+    """The best way through a stretch from the state ``after`` to the state ``reached``, which leaves so many ``slots``.
+
+    For a stretch that is joined from parts, ``choices`` has the place of the passage that it takes through
+    each, and ``starts`` the slots before that part. Passages sort by cost, then by their choices.
+    """
+
+    cost: int
+    choices: tuple[int, ...]
+    starts: tuple[int, ...]
+    after: str
+    reached: str
+    slots: int
 
 
 _IMPOSSIBLE = Alignment(inf, "", "", START, [])
@@ -59,31 +71,32 @@ _IMPOSSIBLE = Alignment(inf, "", "", START, [])
 
 @lru_cache(maxsize=1 << 14)
 def align_stretch(initials: str, faults: str, is_first: bool, is_last: bool, costs: EditCosts) -> list[Alignment]:
-    """The best alignment between each two states in which a stretch can begin and end.
+    """The best alignment between each two states in which a stretch can begin and end, in the order of their audits.
 
     A whole conversation, which is both first and last, has exactly one.
     """
     stretch = _Stretch(initials, faults, costs)
     endings = [_ENDS] if is_last else _STATES
     best = (stretch.best(after, ends) for after in (START if is_first else _STATES) for ends in endings)
-    return [alignment for alignment in best if alignment.cost < inf]
-
-
-def chain(last_to_first: Iterable[Iterable[Alignment]]) -> list[Alignment]:
-    """One alignment of each stretch, in reading order, which together are the best of the whole conversation."""
-    onward = dict.fromkeys(_ENDS, (0, None))
-    for alignments in last_to_first:
-        paths = {}
-        for own in sorted(alignments, key=lambda alignment: alignment.audit):
-            cost, path = onward.get(own.reached, (inf, None))
-            if own.cost + cost < paths.get(own.after, (inf, None))[0]:
-                paths[own.after] = own.cost + cost, (own, path)
-        onward = paths
-    chosen, (_, path) = [], onward[START]
-    while path:
-        own, path = path
-        chosen.append(own)
-    return chosen
+    return sorted((alignment for alignment in best if alignment.cost < inf), key=attrgetter("audit"))
+
+
+def join_stretches(parts: Iterable[Sequence[Passage]]) -> list[Passage]:
+    """The passages through some consecutive stretches, from those through each.
+
+    Both come in the order of their audits, so places can stand in for audits when costs tie. The
+    result can therefore be joined in turn, and however stretches are grouped, the same edits win.
+    """
+    best = [Passage(0, (), (), state, state, 0) for state in _STATES]
+    for passages in parts:
+        longer = (_extended(way, by, no) for way in best for no, by in enumerate(passages) if by.after == way.reached)
+        best = {(way.after, way.reached): way for way in sorted(longer, reverse=True)}.values()
+    return sorted(best, key=attrgetter("choices"))
+
+
+def _extended(way: Passage, by: Passage, choice: int) -> Passage:
+    choices, starts = (*way.choices, choice), (*way.starts, way.slots)
+    return Passage(way.cost + by.cost, choices, starts, way.after, by.reached, way.slots + by.slots)
 
 
 class _Stretch:

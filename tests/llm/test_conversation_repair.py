@@ -8,8 +8,9 @@ from itertools import pairwise, product
 
 import pytest
 
+from meterhouse.llm import conversation_repair
 from meterhouse.llm.conversation_repair import repair_conversations
-from meterhouse.llm.turn_alignment import EditCosts, align_stretch, chain
+from meterhouse.llm.turn_alignment import EditCosts, Passage, align_stretch, join_stretches
 from meterhouse.operators import skew
 from tests.llm.samples import by_id, table, with_clashing_columns
 from tests.llm.test_preferences import TURNS
@@ -119,14 +120,25 @@ def test_the_alignment_is_the_least_of_all_edit_scripts(costs):
         assert found[:3] == by_trying_everything(*turns, costs) == by_walking_the_grammar(*turns, costs)
 
 
+def choices_by_levels(stretches, at_once):
+    """The place of each stretch's best passage, where no more than so many stretches are joined at once."""
+    parents = [join_stretches(stretches[start : start + at_once]) for start in range(0, len(stretches), at_once)]
+    taken = choices_by_levels(parents, at_once) if len(parents) > 1 else [parents[0].index(min(parents[0]))]
+    return [choice for passages, no in zip(parents, taken) for choice in passages[no].choices]
+
+
 @pytest.mark.parametrize("costs", COSTS)
-@pytest.mark.parametrize("block", [1, 3, 40])
-def test_bands_and_blocks_lose_no_alignment(costs, block):
+@pytest.mark.parametrize(("block", "at_once"), [(1, 24), (1, 2), (3, 24), (3, 3), (40, 2)])
+def test_bands_blocks_and_levels_lose_no_alignment(costs, block, at_once):
+    def passage(own):
+        return Passage(own.cost, (), (), own.after, (own.after + own.target)[-1], len(own.target))
+
     rng = random.Random(2)
     for initials, faults in (letters(rng, 24) for _ in range(300)):
-        cuts = list(pairwise([*range(0, len(faults), block), len(faults)]))[::-1]
-        chosen = chain(align_stretch(initials[a:b], faults[a:b], a == 0, b == len(faults), costs) for a, b in cuts)
-        prices, audits, targets, *_ = zip(*chosen)
+        cuts = pairwise([*range(0, len(faults), block), len(faults)])
+        blocks = [align_stretch(initials[a:b], faults[a:b], a == 0, b == len(faults), costs) for a, b in cuts]
+        choices = choices_by_levels([list(map(passage, alignments)) for alignments in blocks], at_once)
+        prices, audits, targets, *_ = zip(*(alignments[no] for alignments, no in zip(blocks, choices)))
         assert (sum(prices), "".join(audits), "".join(targets)) == by_walking_the_grammar(initials, faults, costs)
 
 
@@ -145,6 +157,11 @@ def test_a_conversation_with_most_of_the_rows_is_still_one_row(spark, monkeypatc
     assert_repaired(spark, {1: untidy_conversation(0, 10_000), 2: monologue, 3: untidy_conversation(3, 8)})
 
 
+def test_conversations_that_take_different_numbers_of_levels_are_repaired_together(spark, monkeypatch):
+    monkeypatch.setattr(conversation_repair, "STRETCHES_PER_JOIN", 3)
+    assert_repaired(spark, {no: untidy_conversation(no, 50) for no in range(60)}, COSTS[2], block_turns=2)
+
+
 def test_no_rows_give_no_rows(spark):
     repair = repair_conversations(table(spark, [], TURNS))
     assert repair.report().isEmpty() and repair.turns().isEmpty()
