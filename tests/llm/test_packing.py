@@ -126,7 +126,8 @@ def plain_packing(lengths, tiers):
 
 
 def test_routing_and_gap_filling_equal_a_plain_packer(spark):
-    docs = documents(spark, {no: "a " * (size * 3 - 1) for no, size in enumerate(SIZES)}, partitions=1)
+    # The plain packer sees all documents as one block, so other tests' small batches must not reach this session.
+    docs = documents(spark.newSession(), {no: "a " * (size * 3 - 1) for no, size in enumerate(SIZES)}, partitions=1)
     found = defaultdict(list)
     for piece in sorted(packing.pack_documents(docs, str(tokenizer_file()), end_id=1, tiers=TIERS).collect()):
         found[piece.sequence_id, piece.tier].append(piece.length)
