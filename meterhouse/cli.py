@@ -130,8 +130,8 @@ def _sync_snapshots(args: Namespace) -> None:
 
 
 def _sync_lookups(args: Namespace) -> None:
-    """load the token and price group lists"""
-    ingest.load_lookups(args.warehouse, args.landing.read(tables.LOOKUP_PAGES))
+    """load the new pages of the token and price group lists"""
+    print(f"{tables.LOOKUP_PAGES.name}: {ingest.sync_lookups(args.warehouse, args.landing)} new")
 
 
 def _reload_time(args: Namespace) -> None:

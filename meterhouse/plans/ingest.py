@@ -15,6 +15,7 @@ from meterhouse import tables
 from meterhouse.days import Days, days_in
 from meterhouse.functions.expressions import named
 from meterhouse.ledger import Piece
+from meterhouse.operators.keyed import sifted
 from meterhouse.operators.skew import broadcast_if_few
 from meterhouse.plans.intake import PageLoad, consume_new_pages
 from meterhouse.scratch import stage, staged, workspace
@@ -166,9 +167,12 @@ def load_snapshot(warehouse: Warehouse, pages: DataFrame, shape: paged.ItemShape
 
 @atomic
 def upsert_snapshot(warehouse: Warehouse, table: Table, rows: DataFrame) -> list[Piece]:
-    """Upsert staged rows with a ``fetch_order``, except where a later fetch of the same day landed first."""
+    """Upsert staged rows with a ``fetch_order``, except where a later fetch with the same key landed first."""
     if warehouse.is_written(FETCHES[table]):
-        fetches = warehouse.read(FETCHES[table], Days.of(days_in(rows, "sync_date")))
+        if "sync_date" in table.key:
+            fetches = warehouse.read(FETCHES[table], Days.of(days_in(rows, "sync_date")))
+        else:
+            fetches = sifted(warehouse.read(FETCHES[table]).drop("sync_date"), rows, table.key)
         rows = rows.join(fetches.withColumnRenamed("fetch_order", "standing"), list(table.key), "left")
         rows = rows.where("standing IS NULL OR standing <= fetch_order")
     return in_parallel(warehouse.spark, *(partial(warehouse.upsert, own, rows) for own in (table, FETCHES[table])))[0]
@@ -177,7 +181,13 @@ def upsert_snapshot(warehouse: Warehouse, table: Table, rows: DataFrame) -> list
 _SNAPSHOT_LOADS = {source: partial(load_snapshot, shape=shape) for source, shape in SNAPSHOT_SOURCES.items()}
 
 
+def sync_lookups(warehouse: Warehouse, landing: Landing) -> int:
+    """Load the pages of the token and price group lists that were not consumed yet, and return their number."""
+    _, new_pages = consume_new_pages(warehouse, landing, tables.LOOKUP_PAGES, load_lookups)
+    return new_pages
+
+
 def load_lookups(warehouse: Warehouse, pages: DataFrame) -> None:
-    """Upsert the latest copy of each token and price group into the lookup table."""
-    rows = paged.last_fetched(paged.page_items(pages, paged.LOOKUP_ITEM), paged.LOOKUP_ITEM)
-    warehouse.upsert(tables.ODS_LOOKUPS, rows)
+    """Upsert the latest copy of each token and price group, unless the lookup table has a later one."""
+    with staged(paged.last_fetched(paged.page_items(pages, paged.LOOKUP_ITEM), paged.LOOKUP_ITEM)) as rows:
+        upsert_snapshot(warehouse, tables.ODS_LOOKUPS, rows)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.days import Days, days_in
+from meterhouse.operators.keyed import without_copies
 from meterhouse.operators.skew import broadcast_if_few
 from meterhouse.session import in_parallel
 from meterhouse.sources.landing import Landing
@@ -52,27 +53,27 @@ def consume_new_pages(
     result, *_ = in_parallel(
         warehouse.spark,
         lambda: load(warehouse, new.select(source.columns)),
-        lambda: warehouse.append(page_record, new.select(*page_record.key).distinct()),
+        lambda: warehouse.append(page_record, new.select(*page_record.key)),
         lambda: warehouse.upsert(file_record, _finished(files, pages, is_due) if until or changed else files),
     )
     return result, count
 
 
 def _unconsumed(warehouse: Warehouse, record: Table, pages: DataFrame) -> tuple[DataFrame, int]:
-    """Those of some pages that the record lacks, and their number. Bodies are joined only if it has any of them."""
+    """Each of some pages that the record lacks, once, and their number. Bodies are shuffled only to drop repeats."""
     key = list(record.key)
     days = days_in(pages, "fetch_date") if warehouse.is_written(record) else ()
     consumed = warehouse.read(record, Days.of(days)).withColumn("is_repeat", F.lit(True))
     stamps = pages.select(key).join(consumed, key, "left")
     is_new = "FILTER (WHERE is_repeat IS NULL)"
-    found = stamps.selectExpr("count(is_repeat)", f"count(*) {is_new}", f"string(min(fetched_at) {is_new})")
-    repeats, count, earliest = found.first()
+    counts = ("count(is_repeat)", f"count(*) {is_new}", f"count(DISTINCT page_id, fetched_at) {is_new}")
+    repeats, copies, count, earliest = stamps.selectExpr(*counts, f"string(min(fetched_at) {is_new})").first()
     if not count:
         return pages.limit(0), 0
     if repeats:
         repeated = broadcast_if_few(stamps.where("is_repeat"), repeats)
         pages = pages.where(f"fetched_at >= TIMESTAMP_NTZ '{earliest}'").join(repeated, key, "left_anti")
-    return pages, count
+    return without_copies(pages, key) if copies > count else pages, count
 
 
 def _finished(files: DataFrame, pages: DataFrame, is_due: Column) -> DataFrame:

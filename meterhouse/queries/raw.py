@@ -34,7 +34,7 @@ def fetched_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current name of every access token and price group."""
     warehouse = new_warehouse(spark)
-    ingest.load_lookups(warehouse, landed(spark, data_dir, tables.LOOKUP_PAGES))
+    ingest.sync_lookups(warehouse, source(spark, data_dir))
     return warehouse.read(tables.ODS_LOOKUPS)
 
 

@@ -370,7 +370,7 @@ RAW_LAYER = (ODS_LOGS, ODS_USERS, ODS_CHANNELS)
 # For each kind of page, the landed files and the pages that the batch jobs have consumed.
 CONSUMED_FILES = {
     pages: Table(f"consumed_files_of_{pages.name}", "path string, size bigint, modified timestamp", key=("path",))
-    for pages in (LOG_PAGES, USER_PAGES, CHANNEL_PAGES)
+    for pages in (LOG_PAGES, USER_PAGES, CHANNEL_PAGES, LOOKUP_PAGES)
 }
 CONSUMED_PAGES = {
     pages: Table(
@@ -383,15 +383,11 @@ CONSUMED_PAGES = {
     for pages in CONSUMED_FILES
 }
 
-# For each raw table, the fetch that a row came from, by which one that lands out of turn is judged.
+# For each table of fetched items, the fetch that a row came from, by which one that lands out of turn is judged.
+_FETCH = "id bigint, fetch_order struct<fetched_at:timestamp_ntz,page_id:bigint,position:int>, sync_date date"
 FETCHES = {
-    raw: replace(
-        raw,
-        name=f"fetches_of_{raw.name}",
-        schema="id bigint, fetch_order struct<fetched_at:timestamp_ntz,page_id:bigint,position:int>, sync_date date",
-        cluster_by=(),
-    )
-    for raw in RAW_LAYER
+    raw: replace(raw, name=f"fetches_of_{raw.name}", schema=schema, cluster_by=())
+    for raw, schema in {**dict.fromkeys(RAW_LAYER, _FETCH), ODS_LOOKUPS: f"endpoint string, {_FETCH}"}.items()
 }
 
 DETAIL_LAYER = (DWD_LOGS, DWD_USERS)

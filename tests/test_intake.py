@@ -73,6 +73,30 @@ def test_consumed_files_may_be_damaged_copied_rewritten_or_gone(spark, warehouse
     assert taken(warehouse, Landing(spark, str(tmp_path / "emptied"))) == []
 
 
+def test_a_page_that_lands_twice_before_a_sync_counts_once(warehouse, land):
+    landing = land(log_pages=[page(1), page(2), page(2)])
+    add_file(landing.folder, LOG_PAGES, [page(1)])
+    assert taken(warehouse, landing) == [1, 2]
+    for _ in range(2):
+        add_file(landing.folder, LOG_PAGES, [page(2), page(3)])
+    assert taken(warehouse, landing) == [3]
+    assert rows_of(warehouse.read(tables.CONSUMED_PAGES[LOG_PAGES]), "page_id") == [(1,), (2,), (3,)]
+
+
+def test_lookup_pages_are_opened_once_and_the_latest_fetch_wins_in_any_order(warehouse, land, opened):
+    def listed(no, fetched, endpoint, **names):
+        return page(no, [{"id": own, "name": name} for name, own in names.items()], fetched, endpoint=endpoint)
+
+    landing = land(lookup_pages=[listed(1, "2025-01-11", "token", current=1, former=2)])
+    assert ingest.sync_lookups(warehouse, landing) == 1
+    out_of_turn = [listed(2, "2025-01-05", "token", stale=1, unknown=3), listed(3, "2025-01-05", "group", basic=1)]
+    add_file(landing.folder, tables.LOOKUP_PAGES, [*out_of_turn, listed(4, "2025-01-12", "token", renamed=2)])
+    assert [ingest.sync_lookups(warehouse, landing) for _ in range(2)] == [3, 0]
+    assert opened == ["lookup_pages/000.parquet", "lookup_pages/001.parquet"]
+    stored = rows_of(warehouse.read(tables.ODS_LOOKUPS), "endpoint", "id", "name")
+    assert stored == [("group", 1, "basic"), ("token", 1, "current"), ("token", 2, "renamed"), ("token", 3, "unknown")]
+
+
 def test_files_on_another_file_system_are_recorded_too(spark, tmp_path, land, opened):
     local = land(log_pages=[page(1), page(2, fetched="2025-01-13")])
     spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.pages.link./in", f"file://{local.folder}")
