@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.times import epoch_of
 from meterhouse.operators.keyed import last_per_key
 from meterhouse.scratch import stage
-from meterhouse.tables import ODS_LOGS
+from meterhouse.tables import FETCHES, ODS_LOGS
 from meterhouse.warehouse import Warehouse, atomic
 
 log = logging.getLogger(__name__)
@@ -39,6 +39,7 @@ def reload_id_range(warehouse: Warehouse, refetched: DataFrame, first_id: int, l
 def reload_logs(warehouse: Warehouse, refetched: DataFrame) -> DataFrame:
     """Store the latest fetch of each log in place of any stored row; columns it lacks become null.
 
+    The reloaded row stands from then on, even if a stream later meets an earlier fetch of its log.
     Returns each reloaded ``id`` with its ``outcome``, 'inserted' or 'replaced'.
     """
     latest = last_per_key(refetched, ["id"], "sync_time").withColumn("sync_date", F.col("sync_time").cast("date"))
@@ -47,5 +48,7 @@ def reload_logs(warehouse: Warehouse, refetched: DataFrame) -> DataFrame:
     outcome = "if(was_stored, 'replaced', 'inserted') AS outcome"
     rows = stage(latest.join(stored, "id", "left").selectExpr(*latest.columns, *absent, outcome))
     warehouse.upsert(ODS_LOGS, rows)
+    if warehouse.is_written(streamed := FETCHES[ODS_LOGS]):
+        warehouse.delete(streamed, warehouse.read_around(streamed, rows).join(rows, "id", "left_semi"))
     log.info("logs: %d reloaded", rows.count())
     return rows.select("id", "outcome")

@@ -199,6 +199,17 @@ def test_all_layers_take_the_earliest_fetch_of_a_log_even_if_it_lands_last(spark
     assert rows_of(warehouse.read(tables.ADS_DAILY_SUMMARY), "total_quota") == [(0,), (100,)]
 
 
+def test_a_fetch_that_lands_out_of_turn_does_not_undo_a_reload(spark, warehouse, land):
+    def fetched(no, time):
+        return page(no, [as_item(call(log_id, quota=no)) for log_id in (7, 8)], time)
+
+    landing = land(log_pages=[fetched(1, "2025-01-11 11:00")])
+    loads.RAW_LOGS.drain(warehouse, landing)
+    reload.reload_logs(warehouse, frame(spark, tables.LOG_REFETCH, [call(7, synced="2025-01-12", quota=50)]))
+    add_file(landing.folder, tables.LOG_PAGES, [fetched(2, "2025-01-11 10:00")])
+    assert rows_of(loads.RAW_LOGS.drain(warehouse, landing), "id", "quota") == [(7, 50), (8, 2)]
+
+
 def test_progress_does_not_depend_on_batches_their_order_or_stops(warehouse, land, monkeypatch):
     def fetched(no, time, *ids, **fields):
         return page(no, [{"id": log_id} for log_id in ids], f"2025-01-11 {time}", **fields)
