@@ -167,8 +167,12 @@ def rows_shuffled(spark, action):
     first_job = scheduler.numTotalJobs()
     action()
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    stages = {no for job in range(first_job, scheduler.numTotalJobs()) for no in tracker.getJobInfo(job).stageIds}
-    return sum(context._jsc.sc().statusStore().lastStageAttempt(no).shuffleWriteRecords() for no in stages)
+    jobs, store = range(first_job, scheduler.numTotalJobs()), context._jsc.sc().statusStore()
+    # In a long session Spark soon forgets skipped stages, which wrote nothing. All that ran must still be known.
+    stages = filter(tracker.getStageInfo, {no for job in jobs for no in tracker.getJobInfo(job).stageIds})
+    ran = [stage for stage in map(store.lastStageAttempt, stages) if stage.status().name() == "COMPLETE"]
+    assert len(ran) == sum(store.job(job).numCompletedStages() for job in jobs)
+    return sum(stage.shuffleWriteRecords() for stage in ran)
 
 
 class Stop(Exception):
