@@ -32,6 +32,9 @@ MAX_SPANS = 8
 ROWS_PER_GROUP = 100_000
 ROWS_PER_PAGE = 2_000
 
+# The fastest of the ordinary levels, since every load pays for it.
+ZSTD_LEVEL = 1
+
 
 @dataclass(frozen=True)
 class LoadSize:
@@ -110,9 +113,9 @@ def rebalanced(table: Table, rows: DataFrame) -> DataFrame:
 
 def parquet_options(table: Table) -> dict[str, object]:
     """Sorting gives the first of a table's cluster columns narrow bounds, and Bloom filters serve the others."""
-    if not table.cluster_by:
-        return {}
-    options = {"parquet.block.row.count.limit": ROWS_PER_GROUP, "parquet.page.row.count.limit": ROWS_PER_PAGE}
+    options = {"parquet.compression.codec.zstd.level": ZSTD_LEVEL}
+    if table.cluster_by:
+        options |= {"parquet.block.row.count.limit": ROWS_PER_GROUP, "parquet.page.row.count.limit": ROWS_PER_PAGE}
     for column in table.cluster_by[1:]:
         options[f"parquet.bloom.filter.enabled#{column}"] = True
         options[f"parquet.bloom.filter.expected.ndv#{column}"] = ROWS_PER_GROUP

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.times import epoch_of
-from meterhouse.operators.keyed import last_per_key
+from meterhouse.operators.keyed import last_per_key, sifted
 from meterhouse.scratch import stage
 from meterhouse.tables import FETCHES, ODS_LOGS
 from meterhouse.warehouse import Warehouse, atomic
@@ -43,7 +43,8 @@ def reload_logs(warehouse: Warehouse, refetched: DataFrame) -> DataFrame:
     Returns each reloaded ``id`` with its ``outcome``, 'inserted' or 'replaced'.
     """
     latest = last_per_key(refetched, ["id"], "sync_time").withColumn("sync_date", F.col("sync_time").cast("date"))
-    stored = warehouse.read_around(ODS_LOGS, refetched).selectExpr("id", "true AS was_stored")
+    ids = refetched.selectExpr("bigint(id) AS id")
+    stored = sifted(warehouse.read_around(ODS_LOGS, ids), ids, ["id"]).selectExpr("id", "true AS was_stored")
     absent = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in ODS_LOGS.types.items() if name not in latest.columns]
     outcome = "if(was_stored, 'replaced', 'inserted') AS outcome"
     rows = stage(latest.join(stored, "id", "left").selectExpr(*latest.columns, *absent, outcome))

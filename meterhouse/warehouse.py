@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.commits import CommitLog, Draft
+from meterhouse.copies import copy_pieces
 from meterhouse.days import ALL_DAYS, Days
 from meterhouse.files import Files
 from meterhouse.ledger import Ledger, Piece
@@ -54,10 +55,10 @@ class Warehouse:
 
     Writes may read the key and date columns of ``rows`` more than once: stage rows whose keys are
     costly to compute. Each returns the pieces that it wrote, for :meth:`read_pieces`. Files get the
-    codec ``compression``, by default that of the session.
+    codec ``compression``, or with None that of the session.
     """
 
-    def __init__(self, spark: SparkSession, root: str, zone: str = BUSINESS_ZONE, compression: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, zone: str = BUSINESS_ZONE, compression: str | None = "zstd"):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.zone = zone
@@ -231,10 +232,19 @@ class Warehouse:
 
     @atomic
     def copy_from(self, source: Warehouse, table: Table) -> None:
-        """Make a table, and what its followers have dealt with, as in another warehouse. Only deltas need a join."""
-        self.ledger(table).take_over(source.ledger(table))
-        runs = [partition.pieces for partition in self.ledger(table).partitions().values() if partition.pieces]
-        self._rewrite(table, runs, source, layout.in_file_order)
+        """Make a table, and what its followers have dealt with, as in another warehouse.
+
+        Files are copied as they are where that can be done. Other partitions, such as those with deltas, are rewritten.
+        """
+        ledger = self.ledger(table)
+        ledger.take_over(source.ledger(table))
+        runs = {name: partition.pieces for name, partition in ledger.partitions().items() if partition.pieces}
+        if plain := [piece for run in runs.values() if not _deltas(run) for piece in run]:
+            origin = source.files.uri(source.path(table))
+            codec = self.compression or self.spark.conf.get("spark.sql.parquet.compression.codec")
+            copied = self._fill(table, lambda own: copy_pieces(self.spark, plain, origin, self.files.uri(own), codec))
+            ledger.enter_merge([runs.pop(piece.partition) for piece in copied], copied)
+        self._rewrite(table, list(runs.values()), source, layout.in_file_order)
 
     def _seeing(self, view: Draft) -> Warehouse:
         seen = copy(self)
@@ -298,13 +308,16 @@ class Warehouse:
         self.ledger(table).enter_merge(runs, merged)
 
     def _store(self, table: Table, rows: DataFrame) -> list[Piece]:
-        """Write rows to a new folder, which goes again if it stays empty or the transaction fails."""
+        return self._fill(table, partial(self._write, table, rows))
+
+    def _fill(self, table: Table, put_files: Callable[[str], None]) -> list[Piece]:
+        """Have files put in a new folder, which goes again if it stays empty or the transaction fails."""
         number = self.ledger(table).next_write()
         write = f"write={number:010}-{uuid4().hex[:12]}"
         folder = f"{self.path(table)}/{write}"
         discard = self.files.make_own_folder(folder)
         self._view.on_failure(discard)
-        self._write(table, rows, folder)
+        put_files(folder)
         pieces = [Piece(write, name, number, number, *extent) for name, extent in self.files.extents(folder).items()]
         if not pieces:
             discard()
@@ -352,11 +365,15 @@ def _partition_number(table: Table, piece: Piece) -> int:
 
 
 def _without_superseded(table: Table, rows: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Only the deltas' keys are joined, so Spark broadcasts them while they are small."""
-    key = list(dict.fromkeys((*table.key, table.partition_column)))
-    later = deltas.selectExpr(*(f"{name} AS later_{name}" for name in (*key, "write")))
-    same_key = " AND ".join(f"{name} <=> later_{name}" for name in key)
-    return rows.join(later, F.expr(f"{same_key} AND write < later_write"), "left_anti")
+    """Only the deltas' keys are joined, those of logs as bitmaps, so Spark broadcasts them while they are small."""
+    key, terms = list(dict.fromkeys((*table.key, table.partition_column))), ["write < later_write"]
+    later = deltas.select(*key, "write")
+    if table.tracks_ids:
+        ids = key.pop(0)
+        later = id_bitmaps(later.withColumnRenamed(ids, "id"), [*key, "write"])
+        terms += [f"shiftright({ids}, 6) <=> later_word", f"nvl(getbit(later_bits, int({ids} & 63)), 1) = 1"]
+    terms += [f"{name} <=> later_{name}" for name in key]
+    return rows.join(later.toDF(*(f"later_{name}" for name in later.columns)), F.expr(" AND ".join(terms)), "left_anti")
 
 
 def _not_among(table: Table, rows: DataFrame, stored: DataFrame) -> DataFrame:
