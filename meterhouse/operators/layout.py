@@ -86,20 +86,17 @@ def fewest_spans(spans: Iterable[IdSpan], most: int = MAX_SPANS) -> list[IdSpan]
 
 def into_day_files(table: Table, rows: DataFrame, size: LoadSize) -> DataFrame:
     """One copy of each row, partitioned and sorted for writing. Large days are split evenly."""
-    same_row = ", ".join(dict.fromkeys((table.date_column, *table.cluster_by, "file_no", *table.key)))
-    copy_no = f"row_number() OVER (PARTITION BY {same_row} ORDER BY file_no) AS copy_no"
-    most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = _numbered(table, rows, size.files_per_day, _block(table))
-    dealt = dealt.repartition(min(sum(size.files_per_day.values()), most_tasks), table.date_column, "file_no")
-    return dealt.selectExpr("*", copy_no).where("copy_no = 1").select(rows.columns)
+    same_row = list(dict.fromkeys((table.date_column, *table.cluster_by, *table.key)))
+    is_copy = f"lag(true, 1, false) OVER (PARTITION BY {', '.join(same_row)}, file_no ORDER BY file_no) AS is_copy"
+    tasks = min(sum(size.files_per_day.values()), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = _numbered(table, rows, size.files_per_day, _block(table)).repartitionById(tasks, "file_no")
+    return dealt.selectExpr("*", is_copy).where("NOT is_copy").select(rows.columns)
 
 
 def into_files(table: Table, rows: DataFrame, files: Mapping[int, int]) -> DataFrame:
     """Rows sorted for writing, in no more than so many ``files`` for each partition number."""
     spread_by = _block(table) if table.tracks_ids else ", ".join(table.key)
-    firsts = dict(zip(files, accumulate(files.values(), initial=0)))
-    task = F.expr(f"int(file_no + {_for_partition(table, firsts)})")
-    dealt = _numbered(table, rows, files, spread_by).repartitionById(sum(files.values()), task)
+    dealt = _numbered(table, rows, files, spread_by).repartitionById(sum(files.values()), "file_no")
     return in_file_order(table, dealt.drop("file_no"))
 
 
@@ -132,13 +129,16 @@ def _file_order(table: Table) -> list[str]:
 
 
 def _numbered(table: Table, rows: DataFrame, files: Mapping[int, int], spread_by: str) -> DataFrame:
+    """Files are numbered through all partitions, so that they can be dealt to tasks in turn."""
     several = {partition: count for partition, count in files.items() if count > 1}
-    count = f"coalesce({_for_partition(table, several)}, 1)" if several else "1"
-    return rows.selectExpr("*", f"pmod(hash({spread_by}), {count}) AS file_no")
+    firsts = dict(zip(files, accumulate(files.values(), initial=0)))
+    count, first = _for_partition(table, several, 1), _for_partition(table, firsts, 0)
+    return rows.selectExpr("*", f"int({first} + pmod(hash({spread_by}), {count})) AS file_no")
 
 
-def _for_partition(table: Table, values: Mapping[int, int]) -> str:
-    return f"map({', '.join(f'{partition}, {value}' for partition, value in values.items())})[{table.partition_number}]"
+def _for_partition(table: Table, values: Mapping[int, int], otherwise: int) -> str:
+    pairs = ", ".join(f"{partition}, {value}" for partition, value in values.items() if partition is not None)
+    return f"nvl(map({pairs})[{table.partition_number}], {otherwise})" if pairs else str(otherwise)
 
 
 def _block(table: Table) -> str:

@@ -16,7 +16,6 @@ from meterhouse.days import Days, days_in
 from meterhouse.functions.expressions import named
 from meterhouse.ledger import Piece
 from meterhouse.operators.keyed import sifted
-from meterhouse.operators.skew import broadcast_if_few
 from meterhouse.plans.intake import PageLoad, consume_new_pages
 from meterhouse.scratch import stage, staged, workspace
 from meterhouse.session import in_parallel
@@ -106,19 +105,17 @@ def _consume(
 def load_logs(warehouse: Warehouse, pages: DataFrame, above: int | None = None) -> LogLoad:
     """Append the first copy of each log that the store lacks, if need be only ids ``above`` a mark.
 
-    The choice is made on ids alone. Only the pages that hold a chosen copy are then parsed in full.
+    Each page is opened once. The choice is made on ids alone, and only the chosen copies are parsed in full.
     """
-    with workspace(warehouse.spark) as keep:
-        stamps = keep(paged.page_items(pages, paged.LOG_STAMP))
-        counts = count_pages(stamps)
-        wanted = stamps.where(F.col("id").isNotNull() if above is None else F.col("id") > above)
-        chosen = stage(warehouse.missing(ODS_LOGS, wanted).groupBy("id").agg(*named(fetch_order="min(fetch_order)")))
-        ids = chosen.select("id")
+    is_wanted = F.col("id").isNotNull() if above is None else F.col("id") > above
+    with workspace(warehouse.spark, "zstd") as keep:
+        items = keep(paged.page_items(pages, paged.LOG_TEXT).withColumn("text", F.when(is_wanted, F.col("text"))))
+        counts = count_pages(items)
+        chosen = paged.first_fetched(warehouse.missing(ODS_LOGS, items.where(is_wanted)), paged.LOG_TEXT)
+        new = keep(paged.with_fields(chosen, paged.LOG_ITEM))
+        ids = stage(new.select("id"))
         if added := ids.count():
-            page_ids = broadcast_if_few(chosen.select("fetch_order.page_id").distinct(), added)
-            items = paged.page_items(pages.join(page_ids, "page_id", "left_semi"), paged.LOG_ITEM)
-            new = keep(items.join(broadcast_if_few(chosen, added), ["id", "fetch_order"], "left_semi"))
-            warehouse.append(ODS_LOGS, paged.first_fetched(new, paged.LOG_ITEM))
+            warehouse.append(ODS_LOGS, new)
     load = LogLoad(ids, added, counts.items - counts.items_without_id - added, above, counts)
     log.info("logs: %d added, %d skipped", load.added, load.skipped)
     return load

@@ -53,10 +53,10 @@ def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Stager]:
+def workspace(spark: SparkSession, compression: str | None = None) -> Iterator[Stager]:
     """A function like :func:`stage`, whose copies are all removed when the block ends."""
     with Files(spark).temporary_folder(shared_folder(spark)) as folder:
-        yield lambda rows: _copy(rows, f"{folder}/{uuid4().hex}")
+        yield lambda rows: _copy(rows, f"{folder}/{uuid4().hex}", compression)
 
 
 @contextmanager

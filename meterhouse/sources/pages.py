@@ -37,7 +37,8 @@ class ItemShape:
     """How the items of one endpoint map to the columns of a raw table.
 
     A field that an item leaves out becomes '' or 0, unless it is in ``null_if_absent``. A field
-    that is null or of the wrong kind becomes null.
+    that is null or of the wrong kind becomes null. A shape that ``keeps_text`` also gives each item's
+    JSON as ``text``, from which :func:`with_fields` reads the rest once the wanted items are known.
     """
 
     table: Table
@@ -45,6 +46,7 @@ class ItemShape:
     kept_as_json: tuple[str, ...] = ()
     bare_lists: bool = False
     only: tuple[str, ...] | None = None
+    keeps_text: bool = False
 
     @property
     def fields(self) -> dict[str, str]:
@@ -56,6 +58,7 @@ class ItemShape:
 
 LOG_ITEM = ItemShape(tables.ODS_LOGS, ("id", "user_id", "created_at", "type"), bare_lists=True)
 LOG_STAMP = replace(LOG_ITEM, only=("id", "created_at"))
+LOG_TEXT = replace(LOG_ITEM, only=("id",), keeps_text=True)
 USER_ITEM = ItemShape(tables.ODS_USERS, ("id", "role", "status", "inviter_id"))
 CHANNEL_ITEM = ItemShape(tables.ODS_CHANNELS, ("id", "type", "status"), kept_as_json=("models",))
 LOOKUP_ITEM = ItemShape(tables.ODS_LOOKUPS, ("id", "user_id"))
@@ -93,6 +96,7 @@ def page_items(pages: DataFrame, shape: ItemShape, *of_page: str) -> DataFrame:
     return items.select(
         *(name for name in pages.columns if name in shape.table.columns),
         *of_page,
+        *(["item.text"] if shape.keeps_text else []),
         *named(**{name: _field_value(name, kind, shape) for name, kind in shape.fields.items()}),
         *named(
             sync_time="fetched_at",
@@ -103,6 +107,13 @@ def page_items(pages: DataFrame, shape: ItemShape, *of_page: str) -> DataFrame:
     )
 
 
+def with_fields(items: DataFrame, shape: ItemShape) -> DataFrame:
+    """Replace the ``text`` of each item by the fields of ``shape`` that it does not have yet."""
+    kept = items.drop("text").columns
+    fields = {name: _field_value(name, kind, shape) for name, kind in shape.fields.items() if name not in kept}
+    return items.withColumn("item", _parse_item(F.col("text"), shape)).select(*kept, *named(**fields))
+
+
 def first_fetched(items: DataFrame, shape: ItemShape) -> DataFrame:
     """The earliest copy of each item that has an id. Logs are facts: the first sighting stands."""
     return first_per_key(_identified(items), shape.table.key, "fetch_order")
@@ -176,7 +187,8 @@ def _parse_item(text: Column, shape: ItemShape) -> Column:
     def parse(fields: dict[str, str]) -> Column:
         return F.from_json(text, ", ".join(f"{_field(name)} {kind}" for name, kind in fields.items()), STANDARD_JSON)
 
-    return F.struct(*named(value=parse(typed), raw=parse(raw) if raw else "NULL"))
+    kept = {"text": text} if shape.keeps_text else {}
+    return F.struct(*named(value=parse(typed), raw=parse(raw) if raw else "NULL", **kept))
 
 
 def _field(column: str) -> str:
