@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 
 from meterhouse import tables
 from meterhouse.functions.expressions import named
-from meterhouse.operators.keyed import last_per_key
+from meterhouse.operators.keyed import first_per_key, last_per_key, stacked
 from meterhouse.plans.ingest import count_pages, upsert_snapshot
 from meterhouse.plans.layers import convert_logs
-from meterhouse.scratch import staged
+from meterhouse.scratch import staged, workspace
 from meterhouse.session import in_parallel
-from meterhouse.sources.pages import LOG_ITEM, USER_ITEM, first_fetched, last_fetched, page_items
+from meterhouse.sources.pages import LOG_ITEM, LOG_TEXT, USER_ITEM, last_fetched, page_items, with_fields
 from meterhouse.streaming.runner import Stream
 from meterhouse.tables import FETCHES, ODS_LOGS, Table
 from meterhouse.warehouse import Warehouse
@@ -29,17 +29,19 @@ class Ingested:
 
 
 def ingest_log_items(warehouse: Warehouse, items: DataFrame) -> Ingested:
-    """Add each new log among the staged items of some pages to the raw store once.
+    """Add each new log among the staged item texts of some pages to the raw store once.
 
     The earliest fetch of a log stands even if it arrives last, so the stream notes which fetch each
-    of its rows came from. Rows that it did not add itself never change.
+    of its rows came from. Rows that it did not add itself never change. Only the copies that are taken
+    are parsed in full.
     """
     count_pages(items)
     offered, fetches = items.where("id IS NOT NULL"), FETCHES[ODS_LOGS]
     standing = warehouse.read_around(fetches, offered).select("id", *named(standing="fetch_order"))
-    earliest = first_fetched(items, LOG_ITEM)
-    earlier = earliest.join(standing, "id").where("fetch_order < standing")
-    with staged(earlier.unionByName(warehouse.missing(ODS_LOGS, earliest), allowMissingColumns=True)) as taken:
+    earlier = offered.join(standing, "id").where("fetch_order < standing").select("id", "standing").distinct()
+    with workspace(warehouse.spark, "zstd") as keep:
+        wanted = stacked(offered.join(keep(earlier), "id"), warehouse.missing(ODS_LOGS, offered))
+        taken = keep(with_fields(first_per_key(wanted, ["id", "standing"], "fetch_order"), LOG_ITEM))
         added, superseding = taken.selectExpr("count_if(standing IS NULL)", "count(standing)").first()
 
         def store(table: Table) -> DataFrame | None:
@@ -54,8 +56,8 @@ def ingest_log_items(warehouse: Warehouse, items: DataFrame) -> Ingested:
 
 
 def ingest_log_pages(warehouse: Warehouse, pages: DataFrame) -> Ingested:
-    with staged(page_items(pages, LOG_ITEM)) as items:
-        return ingest_log_items(warehouse, items)
+    with workspace(warehouse.spark, "zstd") as keep:
+        return ingest_log_items(warehouse, keep(page_items(pages, LOG_TEXT)))
 
 
 def upsert_user_pages(warehouse: Warehouse, pages: DataFrame) -> None:

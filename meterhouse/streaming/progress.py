@@ -18,7 +18,7 @@ from meterhouse.functions.expressions import named
 from meterhouse.operators import progress
 from meterhouse.scratch import Stager, workspace
 from meterhouse.session import in_parallel, log_rows
-from meterhouse.sources.pages import LOG_ITEM, page_items
+from meterhouse.sources.pages import LOG_TEXT, page_items
 from meterhouse.streaming.loads import ingest_log_items
 from meterhouse.streaming.runner import Stream
 from meterhouse.tables import FETCHES, LOG_PAGES, ODS_LOGS, SYNC_BATCHES, SYNC_CHECKS, SYNC_SIGHTINGS
@@ -37,8 +37,8 @@ def by_run(pages: DataFrame) -> list[DataFrame]:
 def ingest_and_measure(warehouse: Warehouse, pages: DataFrame) -> None:
     """Add the logs of some pages of one run to the raw store, and store what that does to the figures."""
     started = time.time()
-    with workspace(warehouse.spark) as keep:
-        items = keep(page_items(pages, LOG_ITEM, "source_total"))
+    with workspace(warehouse.spark, "zstd") as keep:
+        items = keep(page_items(pages, LOG_TEXT, "source_total"))
         ingested, _, (earliest,) = in_parallel(
             warehouse.spark,
             lambda: ingest_log_items(warehouse, items),

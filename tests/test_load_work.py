@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from meterhouse.operators import layout
 from meterhouse.plans import ingest
 from meterhouse.sources import pages
+from meterhouse.streaming import loads
 from meterhouse.tables import LOG_PAGES, ODS_LOGS
 from tests.support import as_item, call, frame, page, rows_of
 
@@ -25,3 +26,19 @@ def test_days_are_dealt_evenly_to_the_tasks_of_one_shuffle(spark, capsys):
     dealt.explain()
     assert capsys.readouterr().out.count("Exchange") == 1
     assert rows_of(dealt.groupBy(F.spark_partition_id()).count(), "count") == [(2,)] * 8
+
+
+def test_a_stream_parses_in_full_only_the_copies_that_it_takes(spark, warehouse, monkeypatch):
+    parsed = []
+
+    def watching(items, shape):
+        parsed.append(rows_of(items, "id"))
+        return pages.with_fields(items, shape)
+
+    monkeypatch.setattr(loads, "with_fields", watching)
+    warehouse.append(ODS_LOGS, frame(spark, ODS_LOGS, [call(1, quota=0)]))
+    for batch in ({5: [1, 2, 3], 6: [2, 3]}, {3: [1, 3], 4: [3, 4], 7: [2, 4]}):
+        fetched = [page(no, [as_item(call(log_id, quota=no)) for log_id in ids]) for no, ids in batch.items()]
+        loads.ingest_log_pages(warehouse, frame(spark, LOG_PAGES, fetched))
+    assert parsed == [[(2,), (3,)], [(3,), (4,)]]
+    assert rows_of(warehouse.read(ODS_LOGS), "id", "quota") == [(1, 0), (2, 5), (3, 3), (4, 4)]
