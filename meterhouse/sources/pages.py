@@ -28,9 +28,12 @@ _QUOTED_OBJECT = r'[\[,]\s*"\s*[{\\]'
 # Columns whose field in the gateway's answers has another name.
 FIELD_NAMES = {"group_name": "group"}
 
-# Larger inputs come in enough splits of their own, and are parsed without a shuffle.
+# Larger inputs are parsed without a shuffle, unless one task would keep the other cores waiting.
 SMALL_INPUT_BYTES = 128 * 2**20
 
+# A task gets through so many pages too soon for a shuffle to pay.
+FEW_PAGES = 100
+
 
 @dataclass(frozen=True)
 class ItemShape:
@@ -144,10 +147,14 @@ def audit_log_pages(pages: DataFrame) -> DataFrame:
 
 
 def _over_all_cores(pages: DataFrame) -> DataFrame:
-    """Pages compress so well that a night's worth can be one small file, yet parsing them is slow."""
+    """Parsing pages is slow, and a night's worth can be one small file, or lie in a few splits of a large one."""
+    cores = pages.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(pages) > SMALL_INPUT_BYTES:
-        return pages
-    return pages.repartition(pages.sparkSession.sparkContext.defaultParallelism, "page_id")
+        per_task = pages.groupBy(F.spark_partition_id()).agg(*named(size="count(*)"))
+        most, total = per_task.selectExpr("nvl(max(size), 0)", "nvl(sum(size), 0)").first()
+        if most <= max(1.5 * total / cores, FEW_PAGES):
+            return pages
+    return pages.repartition(cores, "page_id")
 
 
 def _listed(answer: Column, item: str, shape: ItemShape) -> Column:

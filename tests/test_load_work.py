@@ -42,3 +42,11 @@ def test_a_stream_parses_in_full_only_the_copies_that_it_takes(spark, warehouse,
         loads.ingest_log_pages(warehouse, frame(spark, LOG_PAGES, fetched))
     assert parsed == [[(2,), (3,)], [(3,), (4,)]]
     assert rows_of(warehouse.read(ODS_LOGS), "id", "quota") == [(1, 0), (2, 5), (3, 3), (4, 4)]
+
+
+def test_a_night_that_lies_in_one_split_of_a_large_input_is_parsed_on_all_cores(spark, monkeypatch):
+    monkeypatch.setattr(pages, "SMALL_INPUT_BYTES", 0)
+    made_up = ("TIMESTAMP_NTZ '2025-01-11' AS fetched_at", "1 AS page_no", f"'{page(0, [{'id': 1}])['body']}' AS body")
+    night = spark.range(0, 8000, 1, 4).selectExpr("id AS page_id", *made_up).where("page_id < 2000")
+    tasks = rows_of(pages.page_items(night, pages.LOG_STAMP).select(F.spark_partition_id(), "id"))
+    assert len(tasks) == 2000 and set(tasks) == {(no, 1) for no in range(spark.sparkContext.defaultParallelism)}
