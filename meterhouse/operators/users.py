@@ -16,6 +16,9 @@ from meterhouse.functions.times import seconds_since_1970
 from meterhouse.tables import DWS_USER_LIFECYCLE
 from meterhouse.vocabulary import CALL, TOPUP
 
+# So many model names are few enough to be numbered in an expression.
+LISTED_MODELS = 500
+
 _FIXED_WIDTH_TOTALS = {
     **{name: f"sum({name})" for name in ("log_count", "call_count", "call_quota", "call_tokens", "topup_count")},
     "topup_amount": money("sum(topup_amount)"),
@@ -52,21 +55,35 @@ def daily_activity(logs: DataFrame) -> DataFrame:
     return merge_activity(log_activity(logs), "stat_date", "user_id")
 
 
-def full_activity(logs: DataFrame, *by: str) -> DataFrame:
+def listed_models(logs: DataFrame) -> str | None:
+    """SQL for an array of all the model names of some calls, or None if they are too many to list."""
+    names = logs.where(f"log_type = {CALL} AND model_name IS NOT NULL").select("model_name").distinct()
+    found = [f"string(X'{name}')" for (name,) in names.selectExpr("hex(model_name)").take(LISTED_MODELS + 1)]
+    return f"CAST(array({', '.join(found)}) AS array<string>)" if len(found) <= LISTED_MODELS else None
+
+
+def full_activity(logs: DataFrame, *by: str, models: str | None = None) -> DataFrame:
     """One activity row for each value of the columns ``by``, without sorting the logs.
 
-    Spark sorts its input for the least of a struct such as ``first_call``. So the logs are first hashed
-    by model and channel too, which leaves only numbers to choose, and just those subtotals are sorted.
+    Spark sorts its input for the least of a struct such as ``first_call``, but not to choose among numbers.
+    With the :func:`listed_models` of the logs a name is a number too, and a task shuffles one row for each
+    group. Otherwise the logs are first hashed by model and channel too, and just those subtotals are sorted.
     """
     moment, log_id = "first_call.log_datetime", "first_call.log_id"
     order = f"CAST({seconds_since_1970(moment)} AS decimal(13,0)) * {2**64}BD + {log_id}"
-    subtotals = (
-        log_activity(logs)
-        .groupBy(*by, *named(model_name="first_call.model_name", channel_id="first_call.channel_id"))
-        .agg(*named(**_FIXED_WIDTH_TOTALS, log_datetime=f"min({moment})", log_id=f"min_by({log_id}, {order})"))
-    )
+    totals = named(**_FIXED_WIDTH_TOTALS, log_datetime=f"min({moment})", log_id=f"min_by({log_id}, place)")
     first_call = "if(call_count > 0, struct(log_datetime, log_id, model_name, channel_id), NULL)"
-    return merge_activity(subtotals.select("*", *named(first_call=first_call)), *by)
+    activity = log_activity(logs).select("*", *named(place=order))
+    if models is None:
+        route = named(model_name="first_call.model_name", channel_id="first_call.channel_id")
+        subtotals = activity.groupBy(*by, *route).agg(*totals)
+        return merge_activity(subtotals.select("*", *named(first_call=first_call)), *by)
+    route = named(
+        model_no=f"min_by(int(array_position({models}, first_call.model_name)), place)",
+        channel_id="min_by(first_call.channel_id, place)",
+    )
+    groups = activity.groupBy(*by).agg(*totals, *route).select("*", *named(model_name=f"get({models}, model_no - 1)"))
+    return groups.select(*by, *_FIXED_WIDTH_TOTALS, *named(first_call=first_call))
 
 
 def profiles(activity: DataFrame) -> DataFrame:

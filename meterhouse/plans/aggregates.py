@@ -108,12 +108,12 @@ def _count_again(warehouse: Warehouse, days: Days) -> None:
 
     def count_activity() -> None:
         before = warehouse.read(DWS_USER_ACTIVITY, days)
-        warehouse.replace(DWS_USER_ACTIVITY, users.full_activity(logs, *_USER_DAY), days)
+        warehouse.replace(DWS_USER_ACTIVITY, _activity(logs), days)
         after = warehouse.read(DWS_USER_ACTIVITY, days)
         if days == ALL_DAYS:
             in_parallel(
                 warehouse.spark,
-                lambda: warehouse.replace(DWS_USER_HISTORY, histories.from_activity(after)),
+                lambda: warehouse.replace(DWS_USER_HISTORY, histories.from_activity(after), rebalance=False),
                 lambda: warehouse.replace(DWS_DAILY_TOTALS, daily_totals(after)),
             )
         else:
@@ -153,11 +153,15 @@ def _publish_routes(warehouse: Warehouse, days: Days) -> None:
     in_parallel(warehouse.spark, *(partial(warehouse.replace, table, rows, days) for table, rows in published.items()))
 
 
+def _activity(logs: DataFrame) -> DataFrame:
+    return users.full_activity(logs, *_USER_DAY, models=users.listed_models(logs))
+
+
 def _add_activity(warehouse: Warehouse, logs: DataFrame, days: set[int]) -> None:
     if not days:
         return
     with workspace(warehouse.spark) as keep:
-        new = keep(users.full_activity(logs, *_USER_DAY))
+        new = keep(_activity(logs))
         before = keep(among(warehouse.read(DWS_USER_ACTIVITY, Days.of(days)), new, _USER_DAY))
         written = warehouse.upsert(DWS_USER_ACTIVITY, users.merge_activity(before.unionByName(new), *_USER_DAY))
         after = warehouse.read_pieces(DWS_USER_ACTIVITY, written)
