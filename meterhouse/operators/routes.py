@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from meterhouse.functions.expressions import named
+from meterhouse.operators.keyed import stacked
 from meterhouse.operators.usage import SUBTOTALS
 
 # SQL for the users of a model's or a channel's day, given its subtotals.
@@ -19,18 +20,19 @@ _MERGED = {"channel_name": "max(channel_name)", **{name: f"sum({name})" for name
 
 
 def subtotals(tallies: DataFrame, counted: DataFrame | None = None) -> DataFrame:
-    """What call tallies add to each route's day. ``counted`` has the earlier tallies of their users' days."""
-    rows = tallies.selectExpr("*", "true AS is_new")
+    """What call tallies add to each route's day. ``counted`` has the earlier tallies of their users' days.
+
+    The sums need not know the users, who are therefore shuffled apart from them, as bits of 64 to a word.
+    """
+    sums = tallies.groupBy(*_ROUTE_DAY, "channel_name").agg(*named(**{name: _MERGED[name] for name in SUBTOTALS}))
+    visits = tallies.selectExpr("*", "true AS is_new")
     if counted is not None:
-        rows = rows.unionByName(counted.selectExpr(*_ROUTE_DAY, "user_id", "false AS is_new"), allowMissingColumns=True)
-    both = "stack(2, model_name, NULL, NULL, NULL, channel_id, channel_name) AS (model_name, channel_id, channel_name)"
-    per_user = (
-        rows.selectExpr("stat_date", "user_id", both, *SUBTOTALS, "is_new")
-        .where("model_name IS NOT NULL OR channel_id IS NOT NULL")
-        .groupBy(*_ROUTE_DAY, "user_id")
-        .agg(*named(**_MERGED, user_count="bigint(every(is_new))"))
-    )
-    return _summed(per_user.where("calls IS NOT NULL"))
+        visits = stacked(visits, counted.selectExpr(*_ROUTE_DAY, "user_id", "false AS is_new"))
+    bit = "shiftleft(1L, int(nvl(user_id, 0) & 63))"
+    newcomers = f"bit_count(bit_or(if(is_new, {bit}, 0L)) & ~bit_or(if(is_new, 0L, {bit})))"
+    words = _by_route(visits, "user_id", "is_new").groupBy(*_ROUTE_DAY, *named(word="shiftright(user_id, 6)"))
+    users = words.agg(*named(user_count=newcomers)).groupBy(*_ROUTE_DAY).agg(*named(user_count=USER_COUNT))
+    return _summed(stacked(_by_route(sums, *SUBTOTALS), users)).where("calls IS NOT NULL")
 
 
 def grown(stored: DataFrame, gains: DataFrame) -> DataFrame:
@@ -39,5 +41,11 @@ def grown(stored: DataFrame, gains: DataFrame) -> DataFrame:
     return _summed(both, has_grown="any(has_grown)").where("has_grown").drop("has_grown")
 
 
+def _by_route(rows: DataFrame, *kept: str) -> DataFrame:
+    """Each row once for its model and once for its channel, where it has them."""
+    both = "stack(2, model_name, NULL, NULL, NULL, channel_id, channel_name) AS (model_name, channel_id, channel_name)"
+    return rows.selectExpr("stat_date", both, *kept).where("model_name IS NOT NULL OR channel_id IS NOT NULL")
+
+
 def _summed(rows: DataFrame, **further: str) -> DataFrame:
     return rows.groupBy(*_ROUTE_DAY).agg(*named(**_MERGED, user_count=USER_COUNT, **further))

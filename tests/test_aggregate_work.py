@@ -1,7 +1,8 @@
 """The aggregates shrink their rows before they shuffle them."""
 
-from meterhouse.operators import users
+from meterhouse.operators import routes, usage, users
 from meterhouse.operators.detail import clean_logs
+from meterhouse.scratch import stage
 from meterhouse.tables import ODS_LOGS
 from tests.support import call, frame, rows_of, rows_shuffled, topup
 
@@ -17,3 +18,13 @@ def test_a_task_shuffles_one_activity_row_for_a_user_day_with_many_routes(spark,
     monkeypatch.setattr(users, "LISTED_MODELS", 3)
     assert users.listed_models(logs) is None
     assert rows_of(users.full_activity(logs, "stat_date", "user_id")) == rows_of(activity)
+
+
+def test_the_users_of_a_route_are_counted_without_a_shuffled_row_for_each(spark):
+    logs = [call(no, no, model_name="m", channel=1, channel_name=f"c{no % 2}") for no in range(-640, 640)]
+    logs.append(call(1000, 0, model_name="m", channel=1, channel_name="renamed"))
+    tallies = stage(usage.call_tallies(clean_logs(frame(spark, ODS_LOGS, logs))).repartition(2))
+    subtotals = routes.subtotals(tallies, counted=tallies.where("user_id IN (-1, 63, 64)"))
+    assert rows_shuffled(spark, subtotals.collect) < 200
+    found = rows_of(subtotals, "model_name", "channel_id", "channel_name", "calls", "user_count")
+    assert found == [(None, 1, "renamed", 1281, 1277), ("m", None, None, 1281, 1277)]
