@@ -50,13 +50,18 @@ def id_bitmaps(rows: DataFrame, by: Sequence[str] = (), **measures: str) -> Data
     return rows.groupBy(*by, *named(word="shiftright(id, 6)")).agg(*named(bits=bits, **measures))
 
 
-def not_in_bitmaps(rows: DataFrame, bitmaps: DataFrame, id_column: str = "id") -> DataFrame:
-    """The rows whose id is not set in :func:`id_bitmaps`, within any groups that those have."""
-    groups = bitmaps.drop("word", "bits").columns
-    terms = [f"shiftright({id_column}, 6) = known_word", f"getbit(known_bits, int({id_column} & 63)) = 1"]
-    terms += [f"{name} = known_{name}" for name in groups]
-    known = bitmaps.toDF(*(f"known_{name}" for name in bitmaps.columns))
-    return rows.join(known, F.expr(" AND ".join(terms)), "left_anti")
+def id_blocks(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`id_bitmaps` in fewer rows, for a broadcast: ``block`` = id div 1,024, and its sixteen ``words``."""
+    words = (f"bit_or(if((shiftright(id, 6) & 15) = {no}, shiftleft(1L, int(id & 63)), 0L))" for no in range(16))
+    return rows.groupBy(*by, *named(block="shiftright(id, 10)")).agg(*named(words=f"array({', '.join(words)})"))
+
+
+def against_blocks(rows: DataFrame, blocks: DataFrame, ids: str, how: str) -> DataFrame:
+    """A semi or anti join on whether the column ``ids`` is set in :func:`id_blocks`, within any groups of those."""
+    word = f"known_words[int(shiftright({ids}, 6) & 15)]"
+    terms = [f"shiftright({ids}, 10) = known_block", f"getbit({word}, int({ids} & 63)) = 1"]
+    terms += [f"{name} = known_{name}" for name in blocks.drop("block", "words").columns]
+    return rows.join(blocks.toDF(*(f"known_{name}" for name in blocks.columns)), F.expr(" AND ".join(terms)), how)
 
 
 def sifted(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

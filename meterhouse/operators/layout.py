@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from meterhouse.functions.expressions import named
+from meterhouse.operators.keyed import stacked
 from meterhouse.tables import Split, Table
 
 IdSpan = tuple[int, int]
@@ -84,13 +85,21 @@ def fewest_spans(spans: Iterable[IdSpan], most: int = MAX_SPANS) -> list[IdSpan]
     return _spans_between(spans[0][0], reached[-1], gaps[::-1][: most - 1])
 
 
-def into_day_files(table: Table, rows: DataFrame, size: LoadSize) -> DataFrame:
-    """One copy of each row, partitioned and sorted for writing. Large days are split evenly."""
+def into_day_files(table: Table, rows: DataFrame, size: LoadSize, unwanted: DataFrame | None = None) -> DataFrame:
+    """One copy of each row, partitioned and sorted for writing. Large days are split evenly.
+
+    Those of the rows that are ``unwanted`` are left out. Just their keys go along, each sorted before its row.
+    """
     same_row = list(dict.fromkeys((table.date_column, *table.cluster_by, *table.key)))
-    is_copy = f"lag(true, 1, false) OVER (PARTITION BY {', '.join(same_row)}, file_no ORDER BY file_no) AS is_copy"
+    load, order, is_kept = rows, "file_no", "NOT is_copy"
+    if unwanted is not None:
+        marks = unwanted.selectExpr(*same_row, "true AS is_mark")
+        load = stacked(rows, marks.distinct() if size.is_flooded else marks)
+        order, is_kept = "is_mark NULLS LAST", "NOT is_copy AND is_mark IS NULL"
+    is_copy = f"lag(true, 1, false) OVER (PARTITION BY {', '.join(same_row)}, file_no ORDER BY {order}) AS is_copy"
     tasks = min(sum(size.files_per_day.values()), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = _numbered(table, rows, size.files_per_day, _block(table)).repartitionById(tasks, "file_no")
-    return dealt.selectExpr("*", is_copy).where("NOT is_copy").select(rows.columns)
+    dealt = _numbered(table, load, size.files_per_day, _block(table)).repartitionById(tasks, "file_no")
+    return dealt.selectExpr("*", is_copy).where(is_kept).select(rows.columns)
 
 
 def into_files(table: Table, rows: DataFrame, files: Mapping[int, int]) -> DataFrame:

@@ -24,10 +24,10 @@ from meterhouse.copies import copy_pieces
 from meterhouse.days import ALL_DAYS, Days
 from meterhouse.files import Files
 from meterhouse.ledger import Ledger, Piece
-from meterhouse.operators import layout
-from meterhouse.operators.keyed import id_bitmaps, not_in_bitmaps, without_copies
+from meterhouse.operators import layout, skew
+from meterhouse.operators.keyed import against_blocks, id_bitmaps, id_blocks, without_copies
 from meterhouse.operators.layout import IdSpan
-from meterhouse.session import file_stream
+from meterhouse.session import estimated_bytes, file_stream
 from meterhouse.tables import STORED_TABLES, Split, Table
 from meterhouse.vocabulary import BUSINESS_ZONE
 
@@ -169,7 +169,10 @@ class Warehouse:
 
     def missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key, which must begin with an id, is not stored."""
-        return _not_among(table, rows, self.read_around(table, rows)) if self.is_written(table) else rows
+        if not self.is_written(table):
+            return rows
+        blocks = skew.broadcast_if_few(*_key_blocks(table, self.read_around(table, rows)))
+        return against_blocks(rows, blocks, table.key[0], "left_anti")
 
     @atomic
     def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> list[Piece]:
@@ -179,18 +182,27 @@ class Warehouse:
 
     @atomic
     def insert_missing(self, table: Table, rows: DataFrame) -> list[Piece]:
-        """Store one copy of each of ``rows`` that the table lacks. Stored rows never change."""
+        """Store one copy of each of ``rows`` that the table lacks. Stored rows never change.
+
+        For a table that is split by day, whole rows are shuffled once. The stored ids are broadcast as bitmaps
+        or, if they are too many or too scattered for that, joined with the keys of the load alone.
+        """
         rows = conform(table, rows)
         if table.split != Split.DAY:
             return self.append(table, self.missing(table, without_copies(rows, table.key)))
         size = layout.measure_load(table, rows, self.ledger(table).highest_id)
         if not size.ids_per_day:
             return []
+        stored = None
+        if self.is_written(table):
+            blocks, count = _key_blocks(table, self._read_near(table, size))
+            if count <= skew.BROADCAST_ROWS:
+                rows = against_blocks(rows, F.broadcast(blocks), table.key[0], "left_anti")
+            else:
+                stored = against_blocks(rows, blocks.hint("merge"), table.key[0], "left_semi")
         if size.is_flooded:
             rows = without_copies(rows, table.key)
-        if self.is_written(table):
-            rows = _not_among(table, rows, self._read_near(table, size))
-        return self._add(table, layout.into_day_files(table, rows, size), size.ids_per_day)
+        return self._add(table, layout.into_day_files(table, rows, size, stored), size.ids_per_day)
 
     @atomic
     def replace(self, table: Table, rows: DataFrame, days: Days = ALL_DAYS, rebalance: bool = True) -> list[Piece]:
@@ -376,6 +388,8 @@ def _without_superseded(table: Table, rows: DataFrame, deltas: DataFrame) -> Dat
     return rows.join(later.toDF(*(f"later_{name}" for name in later.columns)), F.expr(" AND ".join(terms)), "left_anti")
 
 
-def _not_among(table: Table, rows: DataFrame, stored: DataFrame) -> DataFrame:
+def _key_blocks(table: Table, stored: DataFrame) -> tuple[DataFrame, int]:
+    """The keys of some stored rows as :func:`id_blocks`, and how many blocks those are."""
     id_column, *rest = table.key
-    return not_in_bitmaps(rows, id_bitmaps(stored.selectExpr(f"{id_column} AS id", *rest), rest), id_column)
+    blocks = id_blocks(stored.selectExpr(f"{id_column} AS id", *rest), rest)
+    return blocks, blocks.count() if estimated_bytes(stored) else 0

@@ -1,13 +1,14 @@
 """Loads parse and shuffle no more than they must, and share that work evenly."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from meterhouse.operators import layout
-from meterhouse.plans import ingest
+from meterhouse.operators import layout, skew
+from meterhouse.plans import ingest, layers
 from meterhouse.sources import pages
 from meterhouse.streaming import loads
-from meterhouse.tables import LOG_PAGES, ODS_LOGS
-from tests.support import as_item, call, frame, page, rows_of
+from meterhouse.tables import DWD_LOGS, LOG_PAGES, ODS_LOGS
+from tests.support import as_item, call, frame, page, rows_of, rows_shuffled
 
 
 def test_a_load_opens_its_pages_once(spark, warehouse, monkeypatch):
@@ -50,3 +51,26 @@ def test_a_night_that_lies_in_one_split_of_a_large_input_is_parsed_on_all_cores(
     night = spark.range(0, 8000, 1, 4).selectExpr("id AS page_id", *made_up).where("page_id < 2000")
     tasks = rows_of(pages.page_items(night, pages.LOG_STAMP).select(F.spark_partition_id(), "id"))
     assert len(tasks) == 2000 and set(tasks) == {(no, 1) for no in range(spark.sparkContext.defaultParallelism)}
+
+
+def test_logs_that_are_stored_already_are_not_shuffled_again(spark, warehouse):
+    logs = frame(spark, ODS_LOGS, map(call, [-(2**63), *range(-2500, 2500), 2**63 - 1]))
+    layers.add_to_detail(warehouse, logs.where("id NOT IN (-1025, -1, 63, 1024)"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert rows_shuffled(spark, lambda: layers.add_to_detail(warehouse, logs)) < 5000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert rows_of(warehouse.read(DWD_LOGS), "log_id") == rows_of(logs, "id")
+
+
+@pytest.mark.parametrize("copies", [2, 50])
+def test_stored_rows_stand_also_if_their_ids_are_too_many_to_broadcast(spark, warehouse, monkeypatch, copies):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(layout, "ROWS_PER_FILE", 40)
+    warehouse.append(ODS_LOGS, frame(spark, ODS_LOGS, [call(no, quota=0) for no in (1, 2, 3)]))
+    load = [call(1), call(2, None), call(3, 9, synced="2025-01-12"), call(4, None), call(5, synced="2025-01-12")]
+    rows = frame(spark, ODS_LOGS, load * copies)
+    assert rows_of(warehouse.missing(ODS_LOGS, rows).distinct(), "id") == [(4,), (5,)]
+    warehouse.insert_missing(ODS_LOGS, rows)
+    assert rows_of(warehouse.read(ODS_LOGS), "id", "quota") == [(1, 0), (2, 0), (3, 0), (4, None), (5, None)]
