@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 from meterhouse.functions.times import SECONDS_PER_DAY
+from meterhouse.ledger import Piece
 from meterhouse.session import in_parallel
 from meterhouse.tables import RAW_LAYER, STORED_TABLES, Table
 from meterhouse.warehouse import FILE_BYTES, Warehouse, atomic, files_needed
@@ -37,14 +38,20 @@ def compact_table(warehouse: Warehouse, table: Table, file_bytes: int = FILE_BYT
     untidy = [
         pieces
         for pieces, *_ in warehouse.ledger(table).partitions().values()
-        if sum(piece.files for piece in pieces) > files_needed(pieces, file_bytes)
-        or any(piece.is_delta for piece in pieces)
+        if _has_too_many_files(pieces, file_bytes) or any(piece.is_delta for piece in pieces)
     ]
     warehouse.merge(table, untidy, file_bytes)
     log.info("%s: %d partitions compacted", table.name, len(untidy))
     return len(untidy)
 
 
+def _has_too_many_files(pieces: Sequence[Piece], file_bytes: int) -> bool:
+    """Merging shrinks files. That is no reason to merge them again, as long as they are a third full on average."""
+    if len(pieces) == 1 and pieces[0].first < pieces[0].last and 3 * pieces[0].size >= pieces[0].files * file_bytes:
+        return False
+    return sum(piece.files for piece in pieces) > files_needed(pieces, file_bytes)
+
+
 def adopt_partitions(warehouse: Warehouse) -> None:
     """Add the rows that the raw tables lack from plain ``<table>/sync_date=<day>`` folders, which are only read.
 
